@@ -1,11 +1,13 @@
-"""Helpers for addressing columns and for the calendar."""
+"""Small helpers for building column expressions."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -13,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as a literal. `F.lit` would call into the JVM once for every element."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Raise a `ValueError` that names every required column that `df` lacks."""
     absent = [name for name in names if name not in df.columns]
@@ -23,6 +30,18 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         )
 
 
+def select_or_null(df: DataFrame, columns: Iterable[str], optional: str) -> DataFrame:
+    """Select columns; those in the DDL schema `optional` become nulls if `df` lacks them."""
+    absent = [field for field in StructType.fromDDL(optional) if field.name not in df.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return df.withColumns(nulls).select(*columns)
+
+
 def month_of(timestamp: Column | str) -> Column:
     """The first day of a timestamp's calendar month."""
     return F.trunc(F.to_date(timestamp), "month")
+
+
+def per_field(city: Column, neighbourhood: Column) -> Column:
+    """Generate two rows from one: `("cidade", city)` and `("bairro", neighbourhood)`."""
+    return F.explode(F.create_map(F.lit("cidade"), city, F.lit("bairro"), neighbourhood))

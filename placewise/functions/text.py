@@ -7,7 +7,6 @@ without leaving the JVM.
 
 from __future__ import annotations
 
-import json
 import string
 import unicodedata
 from collections.abc import Callable
@@ -16,6 +15,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placewise.functions.columns import constant
+
 # ASCII spellings of the letters and quotation marks that Unicode does not decompose.
 LOOK_ALIKES = {
     "ß": "ss",
@@ -93,18 +94,18 @@ def _look_alike(character: str) -> str:
 
 
 @cache
-def _tables(rule: Callable[[str], str]) -> tuple[str, str, str]:
-    """The two sides of a rule's one-for-one replacements, and its longer ones as JSON."""
+def _tables(rule: Callable[[str], str]) -> tuple[str, str, dict[str, str]]:
+    """The two sides of a rule's one-for-one replacements, and its longer ones."""
     changes = {old: new for old in map(chr, _DECOMPOSABLE) if (new := rule(old)) not in ("", old)}
     single = {old: new for old, new in changes.items() if len(new) == 1}
     longer = {old: new for old, new in changes.items() if len(new) > 1}
-    return "".join(single), "".join(single.values()), json.dumps(longer, ensure_ascii=False)
+    return "".join(single), "".join(single.values()), longer
 
 
 def _respell(text: Column | str, rule: Callable[[str], str]) -> Column:
     """Replace each character by the ASCII text, possibly empty, that `rule` gives for it."""
     old, new, longer = _tables(rule)
-    expansions = F.from_json(F.lit(longer), "map<string,string>")
+    expansions = constant(longer, "map<string,string>")
     # After the translation nearly every text is a single ASCII run. A character that is left
     # over either expands or finds no entry, and `array_join` skips the resulting null.
     runs = F.regexp_extract_all(F.translate(text, old, new), F.lit(r"(?s)\p{ASCII}+|."), 0)

@@ -26,6 +26,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup_joins(rows, [(table, list(keys))])
 
 
+def lookup_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Append a boolean column: whether a row's values occur in a table of distinct `keys`."""
+    flagged = lookup_join(rows, keys.withColumn(name, F.lit(True)), *keys.columns)
+    return flagged.withColumn(name, F.isnotnull(name))
+
+
+def lookup_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose values occur in a table of distinct `keys`."""
+    return lookup_flag(rows, keys, "_occurs").where("_occurs").drop("_occurs")
+
+
 def lookup_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Left join `rows` to each `(table, keys)`, appending the tables' other columns.
 

@@ -13,11 +13,19 @@ from placewise.config import LISTING_RULES, ListingRules
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.functions.columns import quoted
-from placewise.functions.text import transliterate
+from placewise.functions.text import spelling, transliterate
+from placewise.operators.approximate import approximate_nearest_join
 from placewise.operators.dictionaries import restore_spelling
-from placewise.operators.lookup import lookup_joins
+from placewise.operators.lookup import lookup_join, lookup_joins
 from placewise.operators.nearest import VECTOR, Candidates, Search
 from placewise.session import spread
+from placewise.storage.scratch import materialize
+
+# Landmarks on the distance scale: up to NEAR a name has a typing error or two, beyond FAR its
+# match is mostly wrong, and at UNRELATED two unit vectors have nothing in common.
+NEAR = 0.4
+FAR = 0.8
+UNRELATED = 2.0
 
 
 class NameMatcher:
@@ -75,6 +83,32 @@ def match_neighbourhoods(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     return matches.select(*names.columns, F.col("key").alias("bairro_estimado"), "distance")
 
 
+def match_approximately(
+    typed: DataFrame, column: str, names: DataFrame, recall: float, near: float = FAR
+) -> DataFrame:
+    """Give distinct texts a near `name` and its `distance`, for more names than can be compared.
+
+    Of the texts that have a name within `near`, at least `recall` get their nearest. Both sides are
+    reduced to their spellings first, so texts that differ only in case or accents agree.
+    """
+    texts = materialize(spread(typed).withColumn("spelling", spelling(column)))
+    queries = SPELLING.embed(spread(texts.select("spelling").distinct()), "spelling")
+    distinct_names = names.select("name").distinct()
+    spellings = distinct_names.groupBy(spelling("name")).agg(F.min("name").alias("name"))
+    candidates = SPELLING.embed(spread(spellings.select("name")), "name")
+    search = Search(SPELLING.width, ["name"])
+    matches = approximate_nearest_join(
+        materialize(queries), materialize(candidates), search, recall=recall, near=near
+    )
+    return lookup_join(texts, materialize(matches.drop("rank")), "spelling").drop("spelling")
+
+
+def with_city_key(rows: DataFrame, matcher: NameMatcher) -> DataFrame:
+    """Append the nearest `city_key` to rows that have a `cidade`, matching each name once."""
+    matches = match_cities(rows.select("cidade").distinct(), matcher)
+    return lookup_join(rows, materialize(matches.select("cidade", "city_key")), "cidade")
+
+
 def distinct_cities(city_matches: DataFrame) -> DataFrame:
     """Each matched `city_key` with its `n_listings` and the `first_row` that mentions it."""
     return (

@@ -64,6 +64,18 @@ def rounded(distances: np.ndarray) -> np.ndarray:
     return np.where(whole < 2**53 / scale, np.floor(distances * scale + 0.5) / scale, distances)
 
 
+def nearest_centres(matrix: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """Each row's `count` nearest centres. Rounding gives equal rows the same ones in any task."""
+    ranking = np.empty((len(matrix), min(count, len(centres))), np.int32)
+    lengths = squared_lengths(centres)
+    for start in range(0, len(matrix), _CHUNK_QUERIES):
+        part = slice(start, start + _CHUNK_QUERIES)
+        scores = np.round(lengths - 2 * (matrix[part] @ centres.T), DECIMALS)
+        order = scores.argmin(axis=1)[:, None] if count == 1 else scores.argsort(kind="stable")
+        ranking[part] = order[:, :count]
+    return ranking
+
+
 def first_copies(matrix: np.ndarray, copies: int) -> np.ndarray:
     """The positions of the rows that have fewer than `copies` equal rows before them."""
     seen: Counter[bytes] = Counter()

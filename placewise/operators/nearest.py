@@ -1,6 +1,6 @@
 """The exact nearest-neighbour join.
 
-Candidates that fit `spark.placewise.matrixBytes` are broadcast, and the queries are searched
+Candidates that fit `spark.placewise.taskBytes` are broadcast, and the queries are searched
 where they lie. Otherwise both sides are shuffled into tiles, each tile yields its best matches and
 a window picks the best of those. Both plans give the same rows.
 """
@@ -21,7 +21,7 @@ from placewise.functions.columns import quoted
 from placewise.operators.matrices import Block, first_copies, rounded, to_matrix, unit_rows
 from placewise.operators.sizes import measure
 from placewise.operators.tiles import map_tiles
-from placewise.session import MATRIX_BYTES, size_limit
+from placewise.session import TASK_BYTES, size_limit
 from placewise.storage.scratch import materialize
 
 VECTOR = "vector"
@@ -87,6 +87,13 @@ def without_self(matches: DataFrame, id_column: str, k: int) -> DataFrame:
     )
 
 
+def fits_a_task(candidates: DataFrame, width: int) -> bool:
+    """Whether every task can afford its own copy of a stored table of candidates."""
+    size = measure(candidates.drop(VECTOR))
+    needed = size.bytes + size.rows * width * _BYTES_PER_ELEMENT
+    return needed <= size_limit(candidates.sparkSession, TASK_BYTES)
+
+
 class Candidates:
     """A table of candidates, measured and, if it fits, broadcast once for any number of searches.
 
@@ -98,8 +105,11 @@ class Candidates:
         self._table = table.withColumnRenamed(search.group, "_group") if search.group else table
         self._fields = [f for f in self._table.schema if f.name not in (VECTOR, "_group")]
         self._shared = None
-        if broadcast and self._fits_a_task():
-            self._shared = table.sparkSession.sparkContext.broadcast(self._table.toArrow())
+        if broadcast and fits_a_task(table, search.width):
+            # Arrow refuses a null struct that has fields declared as not null.
+            nullable = self._table.schema.toNullable()
+            rows = self._table.select(*(F.col(quoted(f.name)).cast(f.dataType) for f in nullable))
+            self._shared = table.sparkSession.sparkContext.broadcast(rows.toArrow())
 
     def nearest(self, queries: DataFrame, k: int = 1) -> DataFrame:
         """Return the other columns of both sides, `distance`, and `rank` counting from 1.
@@ -125,15 +135,10 @@ class Candidates:
 
         return queries.mapInArrow(search_partition, schema)
 
-    def _fits_a_task(self) -> bool:
-        size = measure(self._table.drop(VECTOR))
-        needed = size.bytes + size.rows * self._search.width * _BYTES_PER_ELEMENT
-        return needed <= size_limit(self._table.sparkSession, MATRIX_BYTES)
-
     def _nearest_by_tiles(
         self, queries: DataFrame, key: list[str], k: int, schema: T.StructType
     ) -> DataFrame:
-        search, candidates = self._search, self._table
+        search, candidates, queries = self._search, self._table, materialize(queries)
         if search.group:
             # Wrapped in a struct, a null group is a group too: one that has no candidates.
             queries = queries.withColumn("_group", F.explode_outer("_group"))
@@ -148,7 +153,7 @@ class Candidates:
             return searcher.nearest(query_rows.drop_columns(spent))
 
         partial = map_tiles(
-            materialize(queries),
+            queries,
             candidates,
             search_tile,
             schema,

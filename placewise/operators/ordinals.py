@@ -6,12 +6,12 @@ number of rows before it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placewise.functions.columns import constant
 from placewise.operators.lookup import lookup_join
 from placewise.storage.scratch import materialize
 
@@ -51,4 +51,4 @@ def _rows_before_part(ordered: DataFrame, rows_in_part: Column) -> Column:
     offsets = [0]
     for part in range(max(counts, default=0)):
         offsets.append(offsets[-1] + counts.get(part, 0))
-    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_part")
+    return F.get(constant(offsets, "array<bigint>"), "_part")

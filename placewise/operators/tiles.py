@@ -59,7 +59,9 @@ def map_tiles(
         rows = rows.withColumn(own, block).withColumn(other, every_block)
         if symmetric:
             rows = rows.where(F.col("_left") <= F.col("_right"))
-        return rows.drop("_left_blocks", "_right_blocks").repartition(tasks, *tile)
+        rows = rows.drop("_left_blocks", "_right_blocks")
+        # A cogroup confuses the columns of two sides that stem from one table, unless renamed.
+        return rows.toDF(*rows.columns).repartition(tasks, *tile)
 
     left_columns, right_columns = left.columns, right.columns
 

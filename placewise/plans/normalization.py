@@ -79,6 +79,10 @@ class Normalization:
         """Append columns of `neighbourhood_matches` to rows that have a `bairro`."""
         return lookup_join(rows, self.neighbourhood_matches.select("bairro", *columns), "bairro")
 
+    def dictionaries(self) -> dict[str, DataFrame]:
+        """Both dictionaries by kind. With a store, they are in it once this returns."""
+        return {CITIES: self.city_dictionary, NEIGHBOURHOODS: self.neighbourhood_dictionary}
+
     def names_listed_by(self, cities: DataFrame) -> DataFrame:
         """The directory's names for any stored table of distinct `city_key` values."""
         return listed_names(cities, self.source("directory_pages"), self.directory)

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Size limits that choose between plans. Each has an exact, distributed plan beyond it.
 BROADCAST_BYTES = "spark.placewise.broadcastBytes"
-MATRIX_BYTES = "spark.placewise.matrixBytes"
+TASK_BYTES = "spark.placewise.taskBytes"
 TILE_ROWS = "spark.placewise.tileRows"
-TASK_LINKS = "spark.placewise.taskLinks"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 64 << 20,
-    MATRIX_BYTES: 256 << 20,
+    TASK_BYTES: 256 << 20,
     TILE_ROWS: 16_384,
-    TASK_LINKS: 2_000_000,
 }
 
 

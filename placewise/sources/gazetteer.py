@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions import json_values as J
+from placewise.functions import json_values
 from placewise.storage.files import write_table
 
 log = logging.getLogger(__name__)
@@ -17,15 +17,13 @@ def municipalities(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
     """One `(payload_id, pos, code, nome, uf)` row per named element, in any readable payload."""
     element = F.col("element")
     return (
-        payloads.select(
-            "payload_id", F.posexplode(_elements(payloads)).alias("pos", "element")
-        )
+        payloads.select("payload_id", F.posexplode(_elements(payloads)).alias("pos", "element"))
         .select(
             "payload_id",
             F.col("pos").cast("bigint"),
-            J.as_integer(J.member(element, "id")).alias("code"),
-            J.as_string(J.member(element, name_field)).alias("nome"),
-            J.as_string(J.member(element, "UF", "sigla")).alias("uf"),
+            json_values.as_integer(json_values.member(element, "id")).alias("code"),
+            json_values.as_string(json_values.member(element, name_field)).alias("nome"),
+            json_values.as_string(json_values.member(element, "UF", "sigla")).alias("uf"),
         )
         .where(F.isnotnull("nome"))
     )
@@ -40,5 +38,5 @@ def report_unreadable(payloads: DataFrame, path: str) -> DataFrame:
 
 
 def _elements(payloads: DataFrame) -> Column:
-    J.accept_repeated_keys(payloads.sparkSession)
-    return J.elements(J.parse_document(F.col("body")))
+    json_values.accept_repeated_keys(payloads.sparkSession)
+    return json_values.elements(json_values.parse_document(F.col("body")))

@@ -20,6 +20,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` ran to its end."""
+    return exists(spark, f"{path}/{COMMIT_MARKER}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _resolve(spark, path)

@@ -84,6 +84,6 @@ class AppendTable(_NumberedFolders):
 
     def append(self, load: int, rows: DataFrame) -> DataFrame:
         """Add the rows of a load, unless they were added before, and return them as stored."""
-        if files.exists(self.spark, f"{self.folder(load)}/{files.COMMIT_MARKER}"):
+        if files.is_committed(self.spark, self.folder(load)):
             return self._read([load])
         return self._write(load, rows)
