@@ -12,6 +12,9 @@ STATUSES = {1: "Ativo", 2: "Inativo"}
 
 ACTIVE = STATUSES[1]
 
+# The columns that normalisation adds.
+ESTIMATES = ("cidade_estimada", "bairro_estimado")
+
 
 @dataclass(frozen=True)
 class ListingRules:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import md5
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.arrays import bind, squared_length
 from placewise.functions.columns import quoted
 from placewise.functions.text import spelling
 from placewise.operators.nearest import VECTOR
 
-# Every run of three characters, overlaps included. The padding alone is one gram.
-_GRAM = r"(?s)(?=(...|^..\z))"
-
 
 @dataclass(frozen=True)
 class SpellingEncoder:
@@ -22,6 +21,9 @@ class SpellingEncoder:
 
     Case, accents and outer spaces make no difference. A name fills few buckets, so its vector is a
     map from bucket to weight: about a fifteenth of the bytes of a full array.
+
+    Names are folded in the JVM and counted on Arrow batches, where each distinct trigram is hashed
+    once. Spark's array lambdas would hash every occurrence, and take five times as long.
     """
 
     width: int = 384
@@ -31,27 +33,46 @@ class SpellingEncoder:
         return f"spelling-{self.width}"
 
     def embed(self, df: DataFrame, column: str) -> DataFrame:
-        padded = F.concat(F.lit(" "), spelling(quoted(column)), F.lit(" "))
-        buckets = F.transform(F.regexp_extract_all(padded, F.lit(_GRAM)), self._bucket)
-        return df.withColumn(VECTOR, bind(bind(buckets, _tally), _unit_length))
+        width = self.width
 
-    def _bucket(self, gram: Column) -> Column:
-        number = F.conv(F.substring(F.md5(gram), 1, 8), 16, 10).cast("bigint")
-        return F.pmod(number, self.width).cast("int")
+        @F.arrow_udf("map<int,double>")
+        def trigram_vector(spellings: pa.Array) -> pa.Array:
+            distinct = spellings.dictionary_encode()
+            return _vectors(distinct.dictionary.to_pylist(), width).take(distinct.indices)
 
+        return df.withColumn(VECTOR, trigram_vector(spelling(quoted(column))))
 
-def _tally(buckets: Column) -> Column:
-    def entry(bucket: Column) -> Column:
-        return F.struct(bucket, F.size(buckets) - F.size(F.array_remove(buckets, bucket)))
 
-    return F.map_from_entries(F.transform(F.array_distinct(buckets), entry))
+def _vectors(spellings: list[str], width: int) -> pa.MapArray:
+    rows, grams = _trigrams(spellings)
+    distinct, which = np.unique(grams, return_inverse=True)
+    buckets = np.array([_bucket(gram, width) for gram in distinct.tolist()], np.int64)[which]
+    cells, counts = np.unique(rows * width + buckets, return_counts=True)
+    rows, buckets = np.divmod(cells, width)
+    weights = counts / np.sqrt(np.bincount(rows, counts**2))[rows]
+    offsets = np.searchsorted(rows, np.arange(len(spellings) + 1))
+    return pa.MapArray.from_arrays(offsets.astype(np.int32), buckets.astype(np.int32), weights)
 
 
-def _unit_length(counts: Column) -> Column:
-    return bind(
-        F.sqrt(squared_length(F.map_values(counts))),
-        lambda length: F.transform_values(counts, lambda _, count: count / length),
-    )
+def _trigrams(spellings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bytes, as one number, of every trigram of the space-padded ASCII texts.
+
+    An empty text has its padding as its only gram, which is given as -1.
+    """
+    text = "".join(f" {name} " for name in spellings)
+    letters = np.frombuffer(f"{text}  ".encode(), np.uint8).astype(np.int64)
+    grams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+    sizes = np.array([len(name) for name in spellings], np.int64)
+    rows = np.repeat(np.arange(len(sizes)), sizes + 2)
+    left_in_row = np.cumsum(sizes + 2)[rows] - np.arange(len(rows))
+    is_gram, empty = left_in_row >= 3, np.flatnonzero(sizes == 0)
+    return np.append(rows[is_gram], empty), np.append(grams[is_gram], np.full(len(empty), -1))
+
+
+def _bucket(gram: int, width: int) -> int:
+    """The first eight hex digits of the gram's MD5, modulo `width`."""
+    digest = md5(b"  " if gram < 0 else gram.to_bytes(3), usedforsecurity=False).hexdigest()
+    return int(digest[:8], 16) % width
 
 
 SPELLING = SpellingEncoder()

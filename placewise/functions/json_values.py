@@ -2,7 +2,7 @@
 
 A variant remembers whether a value was written as a string, a number or something else, which a
 schema-driven parse forgets. So one value of the wrong type becomes null without harming the rest
-of its record.
+of its record. The functions that type a value take the SQL name of a variant column or field.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from placewise.functions.arrays import bind
 
+OBJECT = "map<string,variant>"
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the session parse objects that give a key twice; the last value counts.
@@ -21,85 +23,70 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
-    """Parse a text that is, as a whole, one JSON value; give null for any other text."""
+def parse_document(text: Column | str, data_type: str) -> Column:
+    """Parse a text that is, as a whole, one JSON value of the shape `data_type`; else give null.
+
+    Inside the value, a part that does not have its declared shape is null on its own.
+    """
     # Spark's parser stops after the first value and ignores what follows. Parsing the array
     # `[text, marker]` exposes trailing text, because the marker then is not the second element.
     marker = F.xxhash64(text)
-    pair = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]"))
-    )
     return bind(
-        pair,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == marker,
-            F.try_variant_get(parsed, "$[0]", "variant"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%s]", marker))),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == marker,
+            F.try_variant_get(pair, "$[0]", data_type),
         ),
     )
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array, or null for any other value."""
-    return _cast(value, "array<variant>")
-
-
-def members(value: Column) -> Column:
-    """The members of a JSON object as a map, or null for any other value."""
-    return _cast(value, "map<string,variant>")
-
-
-def member(value: Column, *names: str) -> Column:
-    """The value found by following exact member names, or null."""
-    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
-
-
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> Column:
     """One of `null`, `boolean`, `number`, `string`, `array` and `object`."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.isNotNull(), "number")
-    )
-
-
-def as_string(value: Column) -> Column:
+    return F.expr(f"""
+        CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'VOID' THEN 'null'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'STRING' THEN 'string'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
+            ELSE nvl2({value}, 'number', NULL)
+        END""")
+
+
+def as_string(value: str) -> Column:
     """A JSON string, decoded; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", _cast(value, "string"))
+    return _cast_if(f"schema_of_variant({value}) = 'STRING'", value, "string")
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> Column:
     """A JSON integer within 64 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", _cast(value, "bigint"))
+    return _cast_if(f"schema_of_variant({value}) = 'BIGINT'", value, "bigint")
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> Column:
     """A JSON number as a double; null for any other value."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, _cast(value, "double"))
+    return _cast_if(f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'", value, "double")
 
 
-def as_whole_number(value: Column) -> Column:
+def as_whole_number(value: str) -> Column:
     """A whole number (`2.0` counts) or a string of digits, within 64 bits; else null."""
-    kind, number = F.schema_of_variant(value), _cast(value, "double")
-    is_whole = (
-        F.when(kind == "BIGINT", True)
-        .when(kind == "STRING", _cast(value, "string").rlike(r"^[0-9]+\z"))
-        .when(kind == "DOUBLE", (number == F.rint(number)) & (number < 2.0**63))
-        .otherwise(kind.like("DECIMAL(%,0)"))
-    )
-    return F.when(is_whole, _cast(value, "bigint"))
-
-
-def as_name(value: Column) -> Column:
+    kind, number = f"schema_of_variant({value})", f"try_cast({value} AS double)"
+    is_whole = f"""
+        CASE {kind}
+            WHEN 'BIGINT' THEN true
+            WHEN 'STRING' THEN btrim(string({value}), '0123456789') = ''
+            WHEN 'DOUBLE' THEN {number} = rint({number}) AND {number} < pow(2, 63)
+            ELSE {kind} LIKE 'DECIMAL(%,0)'
+        END"""
+    return _cast_if(is_whole, value, "bigint")
+
+
+def as_name(value: str) -> Column:
     """A string unchanged, or an integer as its decimal text; else null."""
-    kind = F.schema_of_variant(value)
-    is_wide_integer = kind.like("DECIMAL(%,0)") & _cast(value, "bigint").isNull()
-    return F.when(kind.isin("STRING", "BIGINT") | is_wide_integer, _cast(value, "string"))
+    kind = f"schema_of_variant({value})"
+    is_wide_integer = f"{kind} LIKE 'DECIMAL(%,0)' AND try_cast({value} AS bigint) IS NULL"
+    return _cast_if(f"{kind} IN ('STRING', 'BIGINT') OR ({is_wide_integer})", value, "string")
 
 
-def _cast(value: Column, data_type: str) -> Column:
-    return F.try_variant_get(value, "$", data_type)
+def _cast_if(condition: str, value: str, data_type: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN try_variant_get({value}, '$', '{data_type}') END")

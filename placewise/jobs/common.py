@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from placewise.config import ESTIMATES
 from placewise.plans.normalization import Normalization
 from placewise.sources.tables import Tables
 from placewise.storage.scratch import work_folder
@@ -12,7 +13,6 @@ from placewise.storage.store import Store
 # The width of the stored name and city vectors.
 VECTOR_WIDTH = 384
 
-ESTIMATES = ("cidade_estimada", "bairro_estimado")
 CORE_COLUMNS = ("id", "id_modalidade", "status", "cidade", "bairro")
 RESULT_COLUMNS = ("row_idx", *CORE_COLUMNS, *ESTIMATES)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.config import ESTIMATES
 from placewise.encoders.base import Encoder, weight_rows
 from placewise.encoders.spelling import SPELLING
-from placewise.jobs.common import ESTIMATES, open_run, open_store
+from placewise.jobs.common import open_run, open_store
 from placewise.operators.dictionaries import CITIES, apply_edits
 from placewise.operators.matching import NameMatcher
 from placewise.plans import incremental

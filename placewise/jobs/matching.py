@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.encoders.pieces import PieceEncoder
 from placewise.jobs.common import open_run, open_store
 from placewise.operators import matching
@@ -42,9 +43,7 @@ def restore_city_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_city_candidates(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Offer the `k` nearest official cities for every typed city, for review and re-ranking."""
-    run = open_run(spark, data_dir)
-    ranked = matching.match_cities(run.typed_cities.select("cidade"), run.city_matcher, k)
-    offers = ranked.where(F.isnotnull("rank"))
+    offers = open_run(spark, data_dir).nearest_cities(k).where(F.isnotnull("rank"))
     return offers.select("cidade", "rank", "city_key", "city_name", "distance")
 
 
@@ -70,8 +69,12 @@ def match_place_jointly(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_cities_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the typed cities with the stored model, and show where spelling disagrees."""
     run = open_run(spark, data_dir)
-    encoder = PieceEncoder(run.source("model_pieces"))
-    return encoder_agreement(run, matching.NameMatcher(run.city_dictionary, encoder))
+    by_spelling, by_model = in_parallel(
+        spark,
+        lambda: run.city_matches,
+        lambda: matching.NameMatcher(run.city_dictionary, PieceEncoder(run.source("model_pieces"))),
+    )
+    return encoder_agreement(by_spelling, by_model)
 
 
 def match_cities_by_edit_distance(

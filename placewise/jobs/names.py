@@ -10,7 +10,7 @@ from placewise.encoders.pieces import PieceEncoder
 from placewise.encoders.spelling import SPELLING
 from placewise.functions.text import fold_key, slug, title_case, transliterate
 from placewise.jobs.common import open_run
-from placewise.operators.matching import place_names
+from placewise.operators.matching import place_names, typed_cities
 from placewise.operators.nearest import VECTOR
 from placewise.reports.spellings import monthly_name_counts, spelling_families
 from placewise.session import spread
@@ -51,7 +51,7 @@ def cluster_city_spellings(
     spark: SparkSession, data_dir: str, max_distance: float = 0.5
 ) -> DataFrame:
     """Group the typed cities into families of near spellings, without any dictionary."""
-    return spelling_families(open_run(spark, data_dir).typed_cities, max_distance)
+    return spelling_families(typed_cities(open_run(spark, data_dir).listings), max_distance)
 
 
 def approximate_spelling_counts(spark: SparkSession, data_dir: str) -> DataFrame:

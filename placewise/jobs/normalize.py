@@ -6,10 +6,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.config import ListingRules
+from placewise.config import ESTIMATES, ListingRules
 from placewise.encoders.sentence import onnx_encoder
 from placewise.functions.columns import select_or_null
-from placewise.jobs.common import CORE_COLUMNS, ESTIMATES, RESULT_COLUMNS, open_store
+from placewise.jobs.common import CORE_COLUMNS, RESULT_COLUMNS, open_store
 from placewise.jobs.dictionaries import merge_dictionary_edits
 from placewise.plans.runs import normalize_export_folder, normalize_table
 from placewise.sources.tables import Tables

@@ -52,11 +52,9 @@ def approximate_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def find_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find properties advertised under several ids, which differing spellings had hidden."""
-    run = open_run(spark, data_dir)
-    return market.duplicate_listings(run.with_estimates(run.listings))
+    return market.duplicate_listings(open_run(spark, data_dir).normalized)
 
 
 def market_summary_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the active listings and their median price per square metre by normalised place."""
-    run = open_run(spark, data_dir)
-    return market.price_summary(run.with_estimates(run.listings))
+    return market.price_summary(open_run(spark, data_dir).normalized)

@@ -53,7 +53,7 @@ class LearntCityMatcher:
 
     def predict(self) -> DataFrame:
         """Add the stored model's `predicted_key` to the cleaned listings; null means no city."""
-        votes = self._run.raw.sparkSession.read.parquet(self._votes_path)
+        votes = self._run.spark.read.parquet(self._votes_path)
         score = logistic.probability(_features(), self._weights_path)
         preference = F.struct(score.alias("score"), -F.col("rank"), "city_key")
         choices = (
@@ -64,17 +64,14 @@ class LearntCityMatcher:
         by_name = self._names.join(choices, "spelling").select("cidade", "predicted_key")
         return lookup_join(self._run.listings, materialize(by_name), "cidade")
 
-    @cached_property
-    def _names(self) -> DataFrame:
-        return materialize(self._run.typed_cities.withColumn("spelling", spelling("cidade")))
-
     @cached_property
     def _nearest(self) -> DataFrame:
-        spellings = self._names.groupBy(F.col("spelling").alias("cidade")).agg(
-            F.sum("n_listings").alias("n_listings")
-        )
-        nearest = match_cities(spellings, self._run.city_matcher, _NEAREST_KEYS)
-        return materialize(nearest.withColumnRenamed("cidade", "spelling"))
+        nearest = self._run.nearest_cities(_NEAREST_KEYS)
+        return materialize(nearest.withColumn("spelling", spelling("cidade")))
+
+    @property
+    def _names(self) -> DataFrame:
+        return self._nearest.where(F.zeroifnull("rank") <= 1).select("cidade", "spelling")
 
     @cached_property
     def _popularity(self) -> DataFrame:
@@ -92,7 +89,7 @@ class LearntCityMatcher:
             F.array_join(F.regexp_extract_all(key, F.lit(_INITIAL)), ""),
         )
         busiest = F.max(F.struct("popularity", key))["city_key"]
-        spellings = self._nearest.where(F.zeroifnull("rank") <= 1).select("spelling")
+        spellings = self._names.select("spelling")
         expansions = (
             self._popularity.withColumn("spelling", F.explode(short_forms))
             .groupBy("spelling")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placewise.config import LISTING_RULES, ListingRules
+from placewise.config import ESTIMATES, LISTING_RULES, ListingRules
 from placewise.functions.columns import quoted, require_columns
 
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -18,15 +18,19 @@ _PROBE_ROWS = 1000
 
 
 def clean(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:
-    """Clean the rows as `clean_rows` does, and drop the columns that hold no value.
+    """Clean the rows as `clean_rows` does, and drop the `void_columns`."""
+    return clean_rows(raw, rules).drop(*void_columns(raw, rules))
+
+
+def void_columns(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> list[str]:
+    """The columns that cleaning drops because they hold no value.
 
     Columns are judged after test records are gone and before empty strings become null. So one
     that is filled only on test records goes, and one of empty strings stays.
     """
-    require_columns(raw, rules.required_columns)
     real = exclude_ids(raw, rules.id_column, rules.excluded_ids)
-    keep = [*rules.required_columns, *rules.loader_columns]
-    return clean_rows(drop_empty_columns(real, keep), rules)
+    kept = drop_empty_columns(real, [*rules.required_columns, *rules.loader_columns, *ESTIMATES])
+    return [name for name in raw.columns if name not in kept.columns]
 
 
 def clean_rows(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:

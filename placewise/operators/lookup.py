@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.functions.columns import quoted
 from placewise.operators.sizes import measure, row_bytes
 from placewise.session import BROADCAST_BYTES, size_limit
@@ -45,10 +46,11 @@ def lookup_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     most are, and just the remaining rows are shuffled: they are few, and none of their keys is hot.
     """
     budget = size_limit(rows.sparkSession, BROADCAST_BYTES)
+    sizes = in_parallel(rows.sparkSession, *(partial(measure, table) for table, _ in lookups))
     columns, large = list(rows.columns), []
-    for table, keys in lookups:
+    for (table, keys), size in zip(lookups, sizes):
         columns += [name for name in table.columns if name not in keys]
-        if measure(table).bytes <= budget:
+        if size.bytes <= budget:
             rows = rows.join(F.broadcast(table), keys, "left")
         else:
             large.append((table, keys))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.config import LISTING_RULES, ListingRules
+from placewise.config import ESTIMATES, LISTING_RULES, ListingRules
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.functions.columns import quoted
@@ -31,7 +31,7 @@ UNRELATED = 2.0
 class NameMatcher:
     """Finds the nearest keys of one stored or materialized dictionary, for any number of tables.
 
-    Keys are embedded here unless the dictionary brings a `vector` column. With `group`, names are
+    Keys and names are embedded here unless they bring a `vector` column. With `group`, names are
     compared only with the entries that have the same value in that column.
     """
 
@@ -48,8 +48,9 @@ class NameMatcher:
 
         There is no threshold. Only a name without a vector or without any candidate gets nulls.
         """
-        queries = self._encoder.embed(spread(names), column)
-        return self._candidates.nearest(queries, k).drop("ord")
+        if VECTOR not in names.columns:
+            names = self._encoder.embed(spread(names), column)
+        return self._candidates.nearest(names, k).drop("ord")
 
 
 def place_names(listings: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:
@@ -79,8 +80,8 @@ def match_cities(names: DataFrame, matcher: NameMatcher, k: int = 1) -> DataFram
 
 def match_neighbourhoods(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     """Add `bairro_estimado` and `distance` to distinct rows that have a `bairro`."""
-    matches = matcher.match(names, "bairro")
-    return matches.select(*names.columns, F.col("key").alias("bairro_estimado"), "distance")
+    matches = matcher.match(names, "bairro").drop("value", "rank")
+    return matches.withColumnRenamed("key", "bairro_estimado")
 
 
 def match_approximately(
@@ -91,14 +92,19 @@ def match_approximately(
     Of the texts that have a name within `near`, at least `recall` get their nearest. Both sides are
     reduced to their spellings first, so texts that differ only in case or accents agree.
     """
-    texts = materialize(spread(typed).withColumn("spelling", spelling(column)))
-    queries = SPELLING.embed(spread(texts.select("spelling").distinct()), "spelling")
-    distinct_names = names.select("name").distinct()
-    spellings = distinct_names.groupBy(spelling("name")).agg(F.min("name").alias("name"))
-    candidates = SPELLING.embed(spread(spellings.select("name")), "name")
-    search = Search(SPELLING.width, ["name"])
+
+    def one_per_spelling(rows: DataFrame, text: str) -> DataFrame:
+        examples = rows.groupBy("spelling").agg(F.min(text).alias(text))
+        return materialize(SPELLING.embed(spread(examples), text))
+
+    texts = materialize(typed.withColumn("spelling", spelling(column)))
+    names = names.select("name").distinct().withColumn("spelling", spelling("name"))
     matches = approximate_nearest_join(
-        materialize(queries), materialize(candidates), search, recall=recall, near=near
+        one_per_spelling(texts, column).drop(column),
+        one_per_spelling(names, "name").drop("spelling"),
+        Search(SPELLING.width, ["name"]),
+        recall=recall,
+        near=near,
     )
     return lookup_join(texts, materialize(matches.drop("rank")), "spelling").drop("spelling")
 
@@ -118,21 +124,22 @@ def distinct_cities(city_matches: DataFrame) -> DataFrame:
     )
 
 
+def official_cities(city_matches: DataFrame, city_dictionary: DataFrame) -> DataFrame:
+    """Each typed `cidade` with its match in the official spelling, as `cidade_estimada`."""
+    official = restore_spelling(city_matches, city_dictionary, transliterate("city_key"))
+    return official.select("cidade", F.col("city").alias("cidade_estimada"))
+
+
 def add_estimates(
     listings: DataFrame,
-    city_matches: DataFrame,
-    neighbourhood_matches: DataFrame,
-    city_dictionary: DataFrame,
+    cities: DataFrame,
+    neighbourhoods: DataFrame,
     rules: ListingRules = LISTING_RULES,
 ) -> DataFrame:
-    """Append `cidade_estimada`, in its official spelling, and `bairro_estimado` to listings."""
+    """Append `cidade_estimada` and `bairro_estimado` from stored tables of the typed names."""
     city, neighbourhood = rules.city_column, rules.neighbourhood_column
-    official = restore_spelling(city_matches, city_dictionary, transliterate("city_key"))
-    cities = official.select("cidade", "city").toDF(city, "cidade_estimada")
-    neighbourhoods = neighbourhood_matches.select(
-        F.col("bairro").alias(neighbourhood), "bairro_estimado"
-    )
+    cities = cities.select(F.col("cidade").alias(city), "cidade_estimada")
+    neighbourhoods = neighbourhoods.select(F.col("bairro").alias(neighbourhood), "bairro_estimado")
     return lookup_joins(
-        listings.drop("cidade_estimada", "bairro_estimado"),
-        [(cities, [city]), (neighbourhoods, [neighbourhood])],
+        listings.drop(*ESTIMATES), [(cities, [city]), (neighbourhoods, [neighbourhood])]
     )

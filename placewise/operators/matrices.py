@@ -1,13 +1,14 @@
 """The arithmetic that a task does on the vectors that Spark has brought together.
 
-A single-precision matrix product, with its error bound, rules out nearly every pair. The few
-that are left get their distance in double precision, so the shortcut never changes a result.
+Cheap, coarse scores that can only err in a pair's favour rule out nearly every pair. The few that
+are left get their distance in double precision, so the shortcut never changes a result.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,12 @@ _LOWEST_SCORE = -1e38
 _CHUNK_QUERIES = 256
 _CHUNK_PAIRS = 1024
 
+# Sparse scores are sums of up to 63 weights of 1,024 levels each, which just fit 16 bits.
+_LEVELS = 1024
+_MAX_TERMS = 63
+
 Pairs = tuple[np.ndarray, np.ndarray]
+Scores = tuple[np.ndarray, Callable[[np.ndarray | float], np.ndarray]]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -58,36 +64,35 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def rounded(distances: np.ndarray) -> np.ndarray:
     """Round half up, as Spark's `round` does."""
-    whole = np.floor(distances)
-    scale = 10.0**DECIMALS
-    # Beyond 2**53 / scale a double has no digits to spare, and scaling it would add error.
-    return np.where(whole < 2**53 / scale, np.floor(distances * scale + 0.5) / scale, distances)
+    scaled = distances * 10.0**DECIMALS
+    # Beyond 2**53 a double has no fraction left to round.
+    return np.where(scaled < 2**53, np.floor(scaled + 0.5) / 10.0**DECIMALS, distances)
 
 
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """Each row's `count` nearest centres. Rounding gives equal rows the same ones in any task."""
     ranking = np.empty((len(matrix), min(count, len(centres))), np.int32)
     lengths = squared_lengths(centres)
-    for start in range(0, len(matrix), _CHUNK_QUERIES):
-        part = slice(start, start + _CHUNK_QUERIES)
-        scores = np.round(lengths - 2 * (matrix[part] @ centres.T), DECIMALS)
+    for start, chunk in _chunks(matrix):
+        scores = np.round(lengths - 2 * (chunk @ centres.T), DECIMALS)
         order = scores.argmin(axis=1)[:, None] if count == 1 else scores.argsort(kind="stable")
-        ranking[part] = order[:, :count]
+        ranking[start : start + len(chunk)] = order[:, :count]
     return ranking
 
 
 def first_copies(matrix: np.ndarray, copies: int) -> np.ndarray:
-    """The positions of the rows that have fewer than `copies` equal rows before them."""
-    seen: Counter[bytes] = Counter()
-    positions = []
-    for position, row in enumerate(map(np.ndarray.tobytes, matrix)):
+    """For each row, whether fewer than `copies` equal rows come before it."""
+    fingerprints = matrix @ np.sqrt(np.arange(matrix.shape[1]) + 2)
+    _, kind, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
+    is_first, seen = counts[kind] <= copies, Counter()
+    for position in np.flatnonzero(~is_first):
+        row = matrix[position].tobytes()
+        is_first[position] = seen[row] < copies
         seen[row] += 1
-        if seen[row] <= copies:
-            positions.append(position)
-    return np.array(positions, dtype=np.int64)
+    return is_first
 
 
-class Block:
+class Block(ABC):
     """A matrix of candidates, searched by squared Euclidean distance.
 
     Searches yield, chunk by chunk, the positions of queries and of their candidates.
@@ -95,11 +100,7 @@ class Block:
 
     def __init__(self, matrix: np.ndarray) -> None:
         self.matrix = matrix
-        # A score is q·c - |c|²/2. In single precision it is off by less than
-        # error · (|q|²/2 + |c|²); adding the second term makes it an optimistic figure.
-        self._error = (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
-        bias = np.maximum((self._error - 0.5) * squared_lengths(matrix), _LOWEST_SCORE)
-        self._screen = _extended(matrix, bias)
+        self._lengths = squared_lengths(matrix)
 
     def distances(self, queries: np.ndarray, pairs: Pairs) -> np.ndarray:
         """The unrounded distance of each pair."""
@@ -110,44 +111,109 @@ class Block:
         return result
 
     def contenders(self, queries: np.ndarray, k: int) -> Iterator[Pairs]:
-        """Each query's `k` nearest candidates, and all that may tie with the last of them."""
-        for start, chunk, scores in self._scored(queries):
+        """Each query's `k` nearest candidates, among a few that the scores cannot tell from them.
+
+        The true distances of the `k` best-scored candidates give a radius that holds the nearest.
+        """
+        for start, chunk in _chunks(queries):
+            scores, least_score = self._score(chunk)
             rows, radius, picks = np.arange(len(chunk)), np.zeros(len(chunk)), []
             for _ in range(min(k, len(self.matrix))):
                 picks.append(scores.argmax(axis=1))
                 radius = np.maximum(radius, self.distances(chunk, (rows, picks[-1])))
-                scores[rows, picks[-1]] = -np.inf
-            scores[rows, np.array(picks)] = np.inf
-            query, candidate = self._reachable(chunk, scores, radius)
+                scores[rows, picks[-1]] = -np.inf if scores.dtype.kind == "f" else 0
+            is_out = scores < least_score(radius + _ROUNDING_SLACK)[:, None]
+            is_out[rows, np.array(picks)] = False
+            query, candidate = _pairs_where(~is_out)
             yield query + start, candidate
 
+    @abstractmethod
+    def _score(self, queries: np.ndarray) -> Scores:
+        """A score for every pair, and the least that a query can have within a given radius."""
+
+
+class DenseBlock(Block):
+    """Scores pairs by a matrix product in single precision."""
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        super().__init__(matrix)
+        # A score is q·c - |c|²/2. In single precision it is off by less than
+        # error · (|q|²/2 + |c|²); the second term is granted here, the first in `_score`.
+        self._error = (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        bias = np.maximum((self._error - 0.5) * self._lengths, _LOWEST_SCORE)
+        self._screen = _extended(matrix, bias)
+
     def within(self, queries: np.ndarray, radius: float) -> Iterator[Pairs]:
         """Exactly the pairs whose rounded distance is at most `radius`."""
-        candidate_lengths = squared_lengths(self.matrix)
-        for start, chunk, scores in self._scored(queries):
-            query, candidate = self._reachable(chunk, scores, radius)
+        for start, chunk in _chunks(queries):
+            scores, least_score = self._score(chunk)
+            is_out = scores < least_score(radius + _ROUNDING_SLACK)[:, None]
+            query, candidate = _pairs_where(~is_out)
             lengths = squared_lengths(chunk)[query]
-            margin = self._error * (lengths + 4 * candidate_lengths[candidate]) + _ROUNDING_SLACK
+            margin = self._error * (lengths + 4 * self._lengths[candidate]) + _ROUNDING_SLACK
             is_near = lengths - 2 * scores[query, candidate] + margin < radius
             unsure = np.flatnonzero(~is_near)
             exact = self.distances(chunk, (query[unsure], candidate[unsure]))
             is_near[unsure] = rounded(exact) <= radius
             yield query[is_near] + start, candidate[is_near]
 
-    def _scored(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for start in range(0, len(queries), _CHUNK_QUERIES):
-            chunk = queries[start : start + _CHUNK_QUERIES]
-            with np.errstate(over="ignore", invalid="ignore"):
-                scores = _extended(chunk, 1.0) @ self._screen.T
-            yield start, chunk, scores
-
-    def _reachable(
-        self, queries: np.ndarray, scores: np.ndarray, radius: np.ndarray | float
-    ) -> Pairs:
-        """The pairs that the scores cannot place beyond `radius`; overflow rules nothing out."""
-        floor = ((1 - self._error) * squared_lengths(queries) - radius - _ROUNDING_SLACK) / 2
-        floor = np.where(np.abs(floor) < -_LOWEST_SCORE, floor, -np.inf).astype(np.float32)
-        return np.divmod(np.flatnonzero(~(scores < floor[:, None])), scores.shape[1])
+    def _score(self, queries: np.ndarray) -> Scores:
+        def least_score(radius: np.ndarray | float) -> np.ndarray:
+            floor = ((1 - self._error) * squared_lengths(queries) - radius) / 2
+            # Numbers too large for single precision rule nothing out.
+            return np.where(np.abs(floor) < -_LOWEST_SCORE, floor, -np.inf).astype(np.float32)
+
+        with np.errstate(over="ignore", invalid="ignore"):
+            return _extended(queries, 1.0) @ self._screen.T, least_score
+
+
+class SparseBlock(Block):
+    """Scores vectors that have a few positive weights, such as counts of character runs.
+
+    Candidate weights are rounded up to small integers, and a query's to multiples of its least
+    one. Its products with all candidates are then a sum of a few rows of integers, which takes a
+    quarter of the time of a matrix product.
+    """
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        super().__init__(matrix)
+        rows, buckets = _pairs_where(matrix != 0)
+        weights = matrix[rows, buckets]
+        self._step = weights.max(initial=_ROUNDING_SLACK) / _LEVELS
+        self._levels = np.zeros(matrix.shape[::-1], np.uint16)
+        self._levels[buckets, rows] = np.ceil(weights / self._step)
+
+    def _score(self, queries: np.ndarray) -> Scores:
+        rows, buckets = _pairs_where(queries != 0)
+        weights, units = queries[rows, buckets], np.ones(len(queries))
+        np.minimum.at(units, rows, weights)
+        repeats = np.ceil(np.minimum(weights / units[rows] - 1e-12, _MAX_TERMS + 1)).astype(int)
+        ends = np.bincount(rows, repeats, len(queries)).astype(int).cumsum()
+
+        # Scores start at 1, so that 0 can mark a candidate as picked.
+        scores = np.empty((len(queries), len(self.matrix)), np.uint16)
+        for row, terms in enumerate(np.split(np.repeat(buckets, repeats), ends[:-1])):
+            if len(terms) <= _MAX_TERMS:
+                np.add.reduce(self._levels[terms], 0, np.uint16, scores[row], initial=1)
+            else:
+                units[row] = queries[row].sum() / _MAX_TERMS
+                products = np.einsum("i,ij->j", queries[row] / units[row], self._levels)
+                scores[row] = np.ceil(products) + 1
+
+        def least_score(radius: np.ndarray | float) -> np.ndarray:
+            least_product = (squared_lengths(queries) + self._lengths.min() - radius) / 2
+            return (least_product / (units * self._step) + 1).clip(0, 2**16 - 1).astype(np.uint16)
+
+        return scores, least_score
+
+
+def _chunks(matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    return ((at, matrix[at : at + _CHUNK_QUERIES]) for at in range(0, len(matrix), _CHUNK_QUERIES))
+
+
+def _pairs_where(mask: np.ndarray) -> Pairs:
+    """Like `np.nonzero`, which is many times slower on two dimensions."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def _extended(matrix: np.ndarray, last_column: np.ndarray | float) -> np.ndarray:

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placewise.functions.columns import quoted
-from placewise.operators.matrices import Block, first_copies, rounded, to_matrix, unit_rows
+from placewise.operators.matrices import (
+    DenseBlock,
+    SparseBlock,
+    first_copies,
+    rounded,
+    to_matrix,
+    unit_rows,
+)
 from placewise.operators.sizes import measure
 from placewise.operators.tiles import map_tiles
 from placewise.session import TASK_BYTES, size_limit
@@ -34,9 +41,9 @@ _BYTES_PER_ELEMENT = 12
 class Search:
     """How queries and candidates are compared.
 
-    Both have a column `vector`: an array of `width` finite numbers, a map from position to weight,
-    or null. The distance is the squared Euclidean one or, with `cosine`, one minus the cosine,
-    rounded to 9 decimals. Ties go to the least values of the candidate columns `order_by`.
+    Both have a column `vector`: an array of `width` finite numbers, a map from position to
+    positive weight, or null. The distance is the squared Euclidean one or, with `cosine`, one minus
+    the cosine, rounded to 9 decimals. Ties go to the least candidate by the columns `order_by`.
 
     With `group`, both have that column as well, and a query sees only the candidates of its group.
     A query may give an array of distinct groups instead, to search them all.
@@ -182,11 +189,13 @@ class _Searcher:
         candidates = candidates.sort_by([(name, "ascending") for name in search.order_by])
         self._rows = _payload(candidates)
         self._groups = pc.unique(candidates["_group"]) if search.group else None
-        matrix = self._matrix(candidates)
+        block_of = SparseBlock if pa.types.is_map(candidates[VECTOR].type) else DenseBlock
         self._blocks = {}
-        for group, members in self._members(candidates):
-            members = members[first_copies(matrix[members], k)]
-            self._blocks[group] = members, Block(matrix[members])
+        for group, members, matrix in self._by_group(candidates):
+            # Equal vectors tie for every query, and only the first `k` of them can win.
+            can_win = first_copies(matrix, k)
+            kept = matrix if can_win.all() else matrix[can_win]
+            self._blocks[group] = members[can_win], block_of(kept)
 
     def nearest(self, queries: pa.Table) -> pa.Table:
         usable = np.flatnonzero(pc.is_valid(queries[VECTOR]).to_numpy())
@@ -211,22 +220,18 @@ class _Searcher:
 
     def _contenders(self, queries: pa.Table) -> tuple[np.ndarray, ...]:
         """Positions and distances of pairs among which every query's best `k` are."""
-        matrix, scale = self._matrix(queries), 0.5 if self._search.cosine else 1.0
+        scale = 0.5 if self._search.cosine else 1.0
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for group, members in self._members(queries):
+        for group, members, matrix in self._by_group(queries):
             if group in self._blocks:
-                (positions, block), vectors = self._blocks[group], matrix[members]
-                for pairs in block.contenders(vectors, self._k):
-                    distance = rounded(scale * block.distances(vectors, pairs))
+                positions, block = self._blocks[group]
+                for pairs in block.contenders(matrix, self._k):
+                    distance = rounded(scale * block.distances(matrix, pairs))
                     found.append((members[pairs[0]], positions[pairs[1]], distance))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _matrix(self, rows: pa.Table) -> np.ndarray:
-        matrix = to_matrix(rows[VECTOR], self._search.width)
-        return unit_rows(matrix) if self._search.cosine else matrix
-
-    def _members(self, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """The number of each candidate group that occurs in `rows`, and its rows' positions."""
+    def _by_group(self, rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each candidate group that occurs in `rows`: its number, row positions and vectors."""
         codes, positions = np.zeros(len(rows), np.int64), np.arange(len(rows))
         if self._groups is not None:
             groups = rows["_group"].combine_chunks()
@@ -236,7 +241,10 @@ class _Searcher:
             codes, positions = codes[codes >= 0], positions[codes >= 0]
         order = np.argsort(codes, kind="stable")
         present, starts = np.unique(codes[order], return_index=True)
-        return zip(present.tolist(), np.split(positions[order], starts[1:]))
+        vectors = rows[VECTOR].combine_chunks()
+        for group, members in zip(present.tolist(), np.split(positions[order], starts[1:])):
+            matrix = to_matrix(vectors.take(members), self._search.width)
+            yield group, members, unit_rows(matrix) if self._search.cosine else matrix
 
 
 def _payload(rows: pa.Table) -> pa.Table:

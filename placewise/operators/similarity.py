@@ -19,7 +19,7 @@ from placewise.encoders.spelling import SPELLING, SpellingEncoder
 from placewise.functions.arrays import bind
 from placewise.functions.columns import constant
 from placewise.operators.components import connected_components, unite
-from placewise.operators.matrices import DECIMALS, Block, rounded, to_matrix
+from placewise.operators.matrices import DECIMALS, DenseBlock, rounded, to_matrix
 from placewise.operators.nearest import VECTOR
 from placewise.operators.tiles import map_tiles
 from placewise.session import spread
@@ -33,7 +33,8 @@ def similar_pairs(
     width = encoder.width
 
     def pairs_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        queries, block = to_matrix(left[VECTOR], width), Block(to_matrix(right[VECTOR], width))
+        queries = to_matrix(left[VECTOR], width)
+        block = DenseBlock(to_matrix(right[VECTOR], width))
         none = np.empty((2, 0), np.int64)
         a, b = np.concatenate([none, *block.within(queries, max_distance)], axis=1)
         distance = rounded(block.distances(queries, (a, b)))
@@ -61,7 +62,8 @@ def similar_families(
     width = encoder.width
 
     def links_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        queries, block = to_matrix(left[VECTOR], width), Block(to_matrix(right[VECTOR], width))
+        queries = to_matrix(left[VECTOR], width)
+        block = DenseBlock(to_matrix(right[VECTOR], width))
         labels = np.arange(len(left) + len(right))
         for a, b in block.within(queries, max_distance):
             labels = unite(labels, a, b + len(left))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.operators.lookup import lookup_filter, lookup_flag, lookup_join
-from placewise.operators.matching import UNRELATED, NameMatcher, match_cities, match_neighbourhoods
+from placewise.operators.matching import UNRELATED, NameMatcher, match_neighbourhoods
 from placewise.operators.matrices import DECIMALS
 from placewise.plans.normalization import Normalization
+from placewise.session import spread
 from placewise.storage.scratch import materialize
 
 
@@ -27,14 +29,16 @@ def places_jointly(run: Normalization, contenders: int = 5, city_weight: float =
     Returns `(cidade, bairro, city_key, bairro_estimado, cost)`. The cost is `city_weight` times
     the city's distance plus that of its nearest neighbourhood, so the latter settles close calls.
     """
-    ranked = match_cities(run.typed_cities.select("cidade"), run.city_matcher, contenders)
-    ranked = materialize(
-        ranked.select("cidade", "city_key", "rank", F.col("distance").alias("city_distance"))
+    ranked, pairs, _ = in_parallel(
+        run.spark,
+        lambda: materialize(run.nearest_cities(contenders)),
+        lambda: materialize(spread(run.listings.select("cidade", "bairro").dropna().distinct())),
+        lambda: run.taken_pages,
     )
-    cities = materialize(ranked.select("city_key").dropna().distinct())
-    pairs = materialize(run.listings.select("cidade", "bairro").dropna().distinct())
+    ranked = ranked.select("cidade", "city_key", "rank", F.col("distance").alias("city_distance"))
     options = lookup_join(pairs, ranked, "cidade")
-    matches = _match_within_cities(options, run.names_listed_by(cities), run.encoder)
+    listed_names = run.names_listed_by(ranked.select("city_key").distinct())
+    matches = _match_within_cities(options, listed_names, run.encoder)
 
     cost = city_weight * F.col("city_distance") + F.coalesce("distance", F.lit(UNRELATED))
     option = F.struct(F.round(cost, DECIMALS).alias("cost"), "rank", "city_key", "bairro_estimado")

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from placewise.concurrency import in_parallel, stage
 from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
@@ -25,7 +25,8 @@ from placewise.operators import cleaning, dictionaries, matching
 from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS
 from placewise.operators.lookup import lookup_join
 from placewise.operators.matching import NameMatcher
-from placewise.sources.directory import listed_names
+from placewise.session import spread
+from placewise.sources.directory import listed_names, pages_until_empty, state_pages
 from placewise.sources.gazetteer import municipalities
 from placewise.sources.tables import Tables
 from placewise.storage.files import write_table
@@ -53,23 +54,20 @@ class Normalization:
     def __post_init__(self) -> None:
         require_columns(self.raw, self.rules.required_columns)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.raw.sparkSession
+
     def write(self, path: str) -> DataFrame:
         """Write the result, replacing earlier output, and return the written table."""
         return write_table(self.result(), path)
 
     def result(self) -> DataFrame:
-        """The cleaned listings, without the columns that hold no value, and both estimates."""
-        return self.with_estimates(cleaning.clean(self.raw, self.rules))
-
-    def with_estimates(self, listings: DataFrame) -> DataFrame:
-        """Append `cidade_estimada` and `bairro_estimado` to cleaned rows of this run."""
-        return matching.add_estimates(
-            listings,
-            self.city_matches,
-            self.neighbourhood_matches,
-            self.city_dictionary,
-            self.rules,
+        """The `normalized` listings without the columns that hold no value."""
+        normalized, empty = in_parallel(
+            self.spark, lambda: self.normalized, lambda: cleaning.void_columns(self.raw, self.rules)
         )
+        return normalized.drop(*empty)
 
     def with_city(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """Append columns of `city_matches` to rows that have a `cidade`."""
@@ -84,8 +82,8 @@ class Normalization:
         return {CITIES: self.city_dictionary, NEIGHBOURHOODS: self.neighbourhood_dictionary}
 
     def names_listed_by(self, cities: DataFrame) -> DataFrame:
-        """The directory's names for any stored table of distinct `city_key` values."""
-        return listed_names(cities, self.source("directory_pages"), self.directory)
+        """The directory's names for any table of distinct `city_key` values."""
+        return listed_names(cities, self.taken_pages)
 
     def source(self, name: str) -> DataFrame:
         """One of the source tables."""
@@ -93,12 +91,12 @@ class Normalization:
             raise ValueError(f"This step needs the table {name}, but the run has no sources.")
         return self.sources.read(name)
 
-    @cached_property
+    @stage
     def listings(self) -> DataFrame:
         """The cleaned listings with all their columns."""
         return cleaning.clean_rows(self.raw, self.rules)
 
-    @cached_property
+    @stage
     def city_dictionary(self) -> DataFrame:
         def build() -> DataFrame:
             payloads = self.source("municipality_payloads")
@@ -106,48 +104,81 @@ class Normalization:
 
         return self._dictionary(CITIES, build)
 
-    @cached_property
+    @stage
     def city_matcher(self) -> NameMatcher:
         return self._matcher(CITIES, self.city_dictionary)
 
-    @cached_property
+    @stage
     def typed_cities(self) -> DataFrame:
-        """`(cidade, n_listings, first_row)` for each distinct typed city."""
-        return matching.typed_cities(self.listings, self.rules)
+        """`(cidade, n_listings, first_row, vector)` for each distinct typed city."""
+        return self._embedded(matching.typed_cities(self.listings, self.rules), "cidade")
+
+    def nearest_cities(self, k: int) -> DataFrame:
+        """The typed cities with `city_key`, `city_name`, `distance` and `rank` of `k` entries."""
+        both = in_parallel(self.spark, lambda: self.typed_cities, lambda: self.city_matcher)
+        return matching.match_cities(*both, k)
 
-    @cached_property
+    @stage
     def city_matches(self) -> DataFrame:
         """The typed cities with `city_key`, `city_name` and `distance` of the nearest entry."""
-        return materialize(matching.match_cities(self.typed_cities, self.city_matcher).drop("rank"))
+        return materialize(self.nearest_cities(1).drop("rank"))
 
-    @cached_property
+    @stage
     def cities(self) -> DataFrame:
         """`(city_key, n_listings, first_row)` for each city that some listing matches."""
-        return materialize(matching.distinct_cities(self.city_matches))
+        return matching.distinct_cities(self.city_matches)
+
+    @stage
+    def pages(self) -> DataFrame:
+        """The parsed latest fetch of every directory page that a city could have."""
+        return state_pages(self.source("directory_pages"), self.directory)
 
-    @cached_property
+    @stage
+    def taken_pages(self) -> DataFrame:
+        """The pages before each place's first missing or empty one."""
+        return pages_until_empty(self.pages)
+
+    @stage
     def listed_names(self) -> DataFrame:
         """The matched cities with `page`, `pos` and `name` of each name that they list."""
-        return self.names_listed_by(self.cities)
+        return listed_names(*in_parallel(self.spark, lambda: self.cities, lambda: self.taken_pages))
 
-    @cached_property
+    @stage
     def neighbourhood_dictionary(self) -> DataFrame:
         return self._dictionary(
             NEIGHBOURHOODS, lambda: dictionaries.neighbourhood_dictionary(self.listed_names)
         )
 
-    @cached_property
+    @stage
     def neighbourhood_matcher(self) -> NameMatcher:
         return self._matcher(NEIGHBOURHOODS, self.neighbourhood_dictionary)
 
-    @cached_property
+    @stage
     def neighbourhood_matches(self) -> DataFrame:
         """`(bairro, bairro_estimado, distance)` for each distinct typed neighbourhood.
 
         All names of the dictionary compete, whatever the listing's own city.
         """
-        names = matching.typed_neighbourhoods(self.listings, self.rules)
-        return materialize(matching.match_neighbourhoods(names, self.neighbourhood_matcher))
+
+        def typed() -> DataFrame:
+            names = matching.typed_neighbourhoods(self.listings, self.rules)
+            return self._embedded(names, "bairro")
+
+        names, matcher = in_parallel(self.spark, typed, lambda: self.neighbourhood_matcher)
+        return materialize(matching.match_neighbourhoods(names, matcher))
+
+    @stage
+    def normalized(self) -> DataFrame:
+        """The cleaned listings with `cidade_estimada` and `bairro_estimado`."""
+        cities, neighbourhoods = in_parallel(
+            self.spark,
+            lambda: materialize(matching.official_cities(self.city_matches, self.city_dictionary)),
+            lambda: self.neighbourhood_matches,
+        )
+        return matching.add_estimates(self.listings, cities, neighbourhoods, self.rules)
+
+    def _embedded(self, names: DataFrame, column: str) -> DataFrame:
+        return materialize(self.encoder.embed(spread(names), column))
 
     def _dictionary(self, kind: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.store is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions import json_values
 from placewise.operators.lookup import lookup_join
-from placewise.sources.listing_files import accepted, parse_files, split_files
+from placewise.sources.listing_files import ExportSchema, accepted, parse_files, split_files
 from placewise.storage.scratch import materialize
 
 _RECORD_LAYOUTS = ("records", "lines")
@@ -15,11 +15,12 @@ _RECORD_LAYOUTS = ("records", "lines")
 
 def field_types(files: DataFrame) -> DataFrame:
     """In how many JSON records and files each top-level `field` has each `json_type`."""
-    records = split_files(files.where(F.col("layout").isin(*_RECORD_LAYOUTS)), _RECORD_LAYOUTS)
-    fields = F.explode(json_values.members(F.col("record"))).alias("field", "value")
+    json_files = files.where(F.col("layout").isin(*_RECORD_LAYOUTS))
     return (
-        records.select("file_id", fields)
-        .groupBy("field", json_values.json_type(F.col("value")).alias("json_type"))
+        split_files(json_files, _RECORD_LAYOUTS, ExportSchema(fields={}))
+        .select("file_id", F.explode_outer("record").alias("field", "value"))
+        .where(F.isnotnull("field"))
+        .groupBy("field", json_values.json_type("value").alias("json_type"))
         .agg(F.count("*").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
     )
 

@@ -30,7 +30,7 @@ def doubtful_matches(run: Normalization, max_distance: float, min_margin: float)
     margin = F.round(F.max(F.when(F.col("rank") == 2, F.col("distance"))) - best, DECIMALS)
     reason = F.when(best > max_distance, "far").when(margin < min_margin, "ambiguous")
     return (
-        match_cities(run.typed_cities, run.city_matcher, k=2)
+        run.nearest_cities(2)
         .groupBy("cidade")
         .agg(
             F.min_by("city_key", "rank").alias("city_key"),
@@ -44,9 +44,9 @@ def doubtful_matches(run: Normalization, max_distance: float, min_margin: float)
     )
 
 
-def encoder_agreement(run: Normalization, other: NameMatcher) -> DataFrame:
-    """Each typed city's `model_key` by the `other` matcher, beside the run's `spelling_key`."""
-    names = run.city_matches.select("cidade", "n_listings", F.col("city_key").alias("spelling_key"))
+def encoder_agreement(city_matches: DataFrame, other: NameMatcher) -> DataFrame:
+    """Each typed city's `model_key` by the `other` matcher, beside its `spelling_key`."""
+    names = city_matches.select("cidade", "n_listings", F.col("city_key").alias("spelling_key"))
     agree = F.coalesce(F.col("city_key") == F.col("spelling_key"), F.lit(False))
     return match_cities(names, other).select(
         "cidade",

@@ -27,12 +27,12 @@ def dictionary_entries(files: DataFrame) -> DataFrame:
     keys, so one with any other value leaves a gap.
     """
     # A variant sorts its keys. A map from `from_json` keeps them as written, repeats included.
-    as_written = F.when(_is_readable(files), F.from_json("body", "map<string,variant>"))
+    as_written = F.when(_is_readable(files), F.from_json("body", json_values.OBJECT))
     file = ["file_id", "kind", "saved_at"]
     first_seen = Window.partitionBy("file_id").orderBy("first_place")
     return (
         files.select(*file, F.posexplode(as_written).alias("place", "entry_key", "value"))
-        .withColumn("value", json_values.as_string(F.col("value")))
+        .withColumn("value", json_values.as_string("value"))
         .repartition("file_id")
         .groupBy(*file, "entry_key")
         .agg(F.max_by("value", "place").alias("entry_value"), F.min("place").alias("first_place"))
@@ -50,4 +50,4 @@ def load_entries(files: DataFrame, quarantine_path: str) -> DataFrame:
 
 def _is_readable(files: DataFrame) -> Column:
     json_values.accept_repeated_keys(files.sparkSession)
-    return F.isnotnull(json_values.members(json_values.parse_document(F.col("body"))))
+    return F.isnotnull(json_values.parse_document("body", json_values.OBJECT))

@@ -30,24 +30,24 @@ def harvest(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     return current_names(read_pages(latest_pages(fetches, directory), directory))
 
 
-def listed_names(
-    cities: DataFrame, fetches: DataFrame, directory: Directory = DIRECTORY
-) -> DataFrame:
-    """The columns of `cities` with `page`, `pos` and `name` of each name that a city lists now."""
-    pages = read_pages(pages_for_cities(cities, fetches, directory), directory)
-    taken = pages_until_empty(pages, ["city_key"])
-    return item_rows(taken, *cities.columns, "page").where(F.isnotnull("name"))
-
-
-def pages_for_cities(
-    cities: DataFrame, fetches: DataFrame, directory: Directory = DIRECTORY
-) -> DataFrame:
-    """Join a stored table of distinct `city_key` values to the latest fetches of their pages."""
-    pages = latest_pages(fetches, directory).where(F.col("state") == directory.state)
-    by_slug = cities.withColumn("slug", slug("city_key"))
+def state_pages(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
+    """The parsed latest fetch of every page in the state under which cities are looked up."""
+    latest = latest_pages(fetches, directory).where(F.col("state") == directory.state)
+    return read_pages(latest, directory)
+
+
+def pages_for_cities(cities: DataFrame, pages: DataFrame) -> DataFrame:
+    """Join distinct `city_key` values to their pages. Cities with one slug share its pages."""
+    by_slug = materialize(cities.withColumn("slug", slug("city_key")))
     return lookup_join(pages, by_slug, "slug").where(F.isnotnull("city_key"))
 
 
+def listed_names(cities: DataFrame, pages: DataFrame) -> DataFrame:
+    """The columns of `cities` with `page`, `pos` and `name` of each name on their parsed pages."""
+    items = item_rows(pages_for_cities(cities, pages), *cities.columns, "page")
+    return items.where(F.isnotnull("name"))
+
+
 def place_fetches(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     """The fetches whose URL is a page of a place, with `state`, `slug` and `page` added.
 
@@ -94,17 +94,17 @@ def item_rows(pages: DataFrame, *columns: str) -> DataFrame:
 
 def current_names(pages: DataFrame) -> DataFrame:
     """The names on the pages that count, from a stored table with one parsed row per URL."""
-    return item_rows(pages_until_empty(pages, PLACE), *PAGE).where(F.isnotnull("name"))
+    return item_rows(pages_until_empty(pages), *PAGE).where(F.isnotnull("name"))
 
 
-def pages_until_empty(pages: DataFrame, place: Sequence[str]) -> DataFrame:
+def pages_until_empty(pages: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """Keep each place's pages 1, 2, ... up to the first that is missing or has no items."""
     reach = materialize(unbroken_runs(pages, place))
     reached = lookup_join(pages, reach, *place).where(F.col("page") <= F.col("pages_done"))
     return reached.drop("pages_done")
 
 
-def unbroken_runs(pages: DataFrame, place: Sequence[str]) -> DataFrame:
+def unbroken_runs(pages: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """`pages_done` for each place whose page 1 has items: the last page before the first break.
 
     Page N spans the borders N - 1 and N. A border that only one filled page touches starts or

@@ -1,4 +1,4 @@
-"""Downloads of the national municipality list: `(payload_id, body)` rows with a JSON array each."""
+"""Downloads of the national municipality list: `(payload_id, body)` rows, each a JSON array."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions import json_values
+from placewise.functions.columns import quoted
 from placewise.storage.files import write_table
 
 log = logging.getLogger(__name__)
@@ -15,15 +16,15 @@ log = logging.getLogger(__name__)
 
 def municipalities(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
     """One `(payload_id, pos, code, nome, uf)` row per named element, in any readable payload."""
-    element = F.col("element")
+    elements = F.posexplode(_elements(payloads, name_field)).alias("pos", "element")
     return (
-        payloads.select("payload_id", F.posexplode(_elements(payloads)).alias("pos", "element"))
+        payloads.select("payload_id", elements)
         .select(
             "payload_id",
             F.col("pos").cast("bigint"),
-            json_values.as_integer(json_values.member(element, "id")).alias("code"),
-            json_values.as_string(json_values.member(element, name_field)).alias("nome"),
-            json_values.as_string(json_values.member(element, "UF", "sigla")).alias("uf"),
+            json_values.as_integer("element.id").alias("code"),
+            json_values.as_string(f"element.{quoted(name_field)}").alias("nome"),
+            json_values.as_string("element.UF.sigla").alias("uf"),
         )
         .where(F.isnotnull("nome"))
     )
@@ -37,6 +38,7 @@ def report_unreadable(payloads: DataFrame, path: str) -> DataFrame:
     return report
 
 
-def _elements(payloads: DataFrame) -> Column:
+def _elements(payloads: DataFrame, name_field: str = "nome") -> Column:
     json_values.accept_repeated_keys(payloads.sparkSession)
-    return json_values.elements(json_values.parse_document(F.col("body")))
+    element = f"struct<id variant, {quoted(name_field)} variant, UF struct<sigla variant>>"
+    return json_values.parse_document("body", f"array<{element}>")

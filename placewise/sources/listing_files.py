@@ -2,7 +2,7 @@
 
 Four layouts are known: `records` (a JSON array of objects), `columns` (a JSON object from field to
 row label to value), `lines` (one JSON object per line) and `csv`. Each is first cut into entries
-that hold a record as a JSON object, so all share one typing step and one quarantine. Everything is
+that hold a record's values untyped, so all share one typing step and one quarantine. Everything is
 a built-in expression on a single scan, without a shuffle, and works on streams too.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions import csv_values, json_values
 from placewise.functions.arrays import bind
-from placewise.functions.columns import quoted
+from placewise.functions.columns import constant, quoted
 from placewise.sources.folders import read_text_files
 from placewise.storage.files import write_table
 from placewise.storage.scratch import materialize
@@ -66,8 +66,9 @@ class ExportSchema:
 
     @property
     def untyped(self) -> str:
-        """The type of a struct that holds every field as a variant."""
-        return "struct<" + ", ".join(f"{quoted(name)} variant" for name in self.fields) + ">"
+        """The type of a record of variants: the declared fields, or all if none is declared."""
+        declared = ", ".join(f"{quoted(name)} variant" for name in self.fields)
+        return f"struct<{declared}>" if declared else json_values.OBJECT
 
 
 EXPORT_SCHEMA = ExportSchema()
@@ -95,23 +96,20 @@ def parse_files(
     files: DataFrame, layouts: Collection[str] = LAYOUTS, schema: ExportSchema = EXPORT_SCHEMA
 ) -> DataFrame:
     """One row per record, rejected record or unreadable file; see `accepted` and `rejected`."""
-    cells = F.try_variant_get("record", "$", schema.untyped)
-    rows = split_files(files, layouts, schema).withColumn("cells", cells)
-    is_rejected = F.isnull("cells")
     problem = (
         F.when(~F.col("layout").isin(*layouts), "unknown_layout")
         .when(F.isnull("pos"), "unreadable_file")
-        .when(is_rejected, "bad_record")
+        .when(F.isnull("record"), "bad_record")
     )
-    return rows.select(
+    return split_files(files, layouts, schema).select(
         "file_id",
         "pos",
         *(
-            _JSON_READERS[data_type](F.col("cells")[name]).alias(name)
+            _JSON_READERS[data_type](f"record.{quoted(name)}").alias(name)
             for name, data_type in schema.fields.items()
         ),
         problem.alias("problem"),
-        F.when(is_rejected, F.coalesce("raw_text", F.to_json("record"))).alias("raw_text"),
+        F.when(F.isnull("record"), F.col("raw_text")).alias("raw_text"),
     )
 
 
@@ -128,66 +126,62 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def split_files(
     files: DataFrame, layouts: Collection[str] = LAYOUTS, schema: ExportSchema = EXPORT_SCHEMA
 ) -> DataFrame:
-    """Cut files into `(file_id, layout, pos, record, raw_text)` with `record` as a variant.
+    """Cut files into `(file_id, layout, pos, record, raw_text)`, with `record` still untyped.
 
-    A file that cannot be cut, or is of none of the `layouts`, gives one row with its whole text.
+    `record` is null for what is not a record. A file that cannot be cut, or is of none of the
+    `layouts`, gives one row with a null `pos` and its whole text.
     """
     json_values.accept_repeated_keys(files.sparkSession)
-    body = F.col("body")
+    body, nothing = F.col("body"), F.lit(None)
     entries = F.coalesce(
         *(F.when(F.col("layout") == name, _SPLITTERS[name](body, schema)) for name in layouts),
-        F.array(_entry(raw_text=body)),
+        F.array(_entry(nothing.cast("bigint"), nothing, body)),
     )
     return files.select("file_id", "layout", F.inline(entries))
 
 
-def _entry(
-    pos: Column | None = None, record: Column | None = None, raw_text: Column | None = None
-) -> Column:
-    return F.struct(
-        F.lit(pos).cast("bigint").alias("pos"),
-        F.lit(record).cast("variant").alias("record"),
-        F.lit(raw_text).cast("string").alias("raw_text"),
-    )
+def _entry(pos: Column, record: Column, raw_text: Column | None = None) -> Column:
+    return F.struct(pos.alias("pos"), record.alias("record"), F.lit(raw_text).alias("raw_text"))
 
 
-def _split_records(body: Column, _: ExportSchema) -> Column:
-    elements = json_values.elements(json_values.parse_document(body))
-    return F.transform(elements, lambda element, pos: _entry(pos, element))
+def _split_records(body: Column, schema: ExportSchema) -> Column:
+    records = json_values.parse_document(body, f"array<{schema.untyped}>")
+    return F.transform(records, lambda record, pos: _entry(pos, record))
 
 
-def _split_lines(body: Column, _: ExportSchema) -> Column:
+def _split_lines(body: Column, schema: ExportSchema) -> Column:
     entries = F.transform(
         F.split(body, "\r?\n"),
-        lambda line, pos: _entry(pos, json_values.parse_document(line), line),
+        lambda line, pos: _entry(pos, json_values.parse_document(line, schema.untyped), line),
     )
     return F.filter(entries, lambda entry: entry["raw_text"].rlike(r"\S"))
 
 
 def _split_columns(body: Column, schema: ExportSchema) -> Column:
-    no_values = F.create_map().cast("map<string,variant>")
-
-    def labelled_entry(label: Column, row: Column) -> Column:
-        is_position = label.rlike(r"^(?:0|[1-9][0-9]{0,17})\z")
-        return F.when(is_position, _entry(label, F.to_variant_object(row)))
+    no_values = F.create_map().cast(json_values.OBJECT)
 
-    def transpose(columns: Column, labels: Column) -> Column:
+    def transpose(columns: Column, positions: Column) -> Column:
         # Zipping maps aligns their keys by hash; looking up label by label would be quadratic.
-        slots = F.map_from_arrays(labels, labels)
-        aligned = (
-            F.map_zip_with(slots, F.coalesce(columns[name], no_values), lambda _, __, value: value)
-            for name in schema.fields
-        )
-        rows = F.arrays_zip(*map(F.map_values, aligned)).cast(f"array<{schema.untyped}>")
-        return F.array_compact(F.zip_with(labels, rows, labelled_entry))
+        def align(name: Column) -> Column:
+            slots = F.map_from_arrays(positions.cast("array<string>"), positions)
+            values = F.coalesce(columns[name], no_values)
+            return F.map_values(F.map_zip_with(slots, values, lambda _, __, value: value))
+
+        def rows(aligned: Column) -> Column:
+            zipped = F.arrays_zip(*(F.get(aligned, at) for at in range(len(schema.fields))))
+            records = F.slice(zipped, 1, F.array_size(positions)).cast(f"array<{schema.untyped}>")
+            return F.zip_with(positions, records, lambda pos, record: _entry(pos, record))
+
+        return bind(F.transform(constant(list(schema.fields), "array<string>"), align), rows)
 
     def entries(columns: Column) -> Column:
         # `flatten` gives null if any field is not an object, which makes the file unreadable.
         labels = F.array_distinct(F.flatten(F.transform(F.map_values(columns), F.map_keys)))
-        return bind(labels, lambda bound: transpose(columns, bound))
+        numbers = F.filter(labels, lambda label: label.rlike(r"^(?:0|[1-9][0-9]{0,17})\z"))
+        positions = F.sort_array(numbers.cast("array<bigint>"))
+        return bind(positions, lambda bound: transpose(columns, bound))
 
-    document = json_values.parse_document(body)
-    return bind(F.try_variant_get(document, "$", "map<string,map<string,variant>>"), entries)
+    return bind(json_values.parse_document(body, f"map<string,{json_values.OBJECT}>"), entries)
 
 
 def _split_csv(body: Column, schema: ExportSchema) -> Column:
@@ -195,11 +189,11 @@ def _split_csv(body: Column, schema: ExportSchema) -> Column:
 
     def record(header: Column, fields: Column) -> Column:
         def cell(name: str, data_type: str) -> Column:
-            place = F.array_position(header, schema.csv_headers.get(name, name)).cast("int")
-            return _CSV_READERS[data_type](F.get(fields, place - 1)).alias(name)
+            place = F.array_position(header, schema.csv_headers.get(name, name))
+            return _CSV_READERS[data_type](F.get(fields, place - 1))
 
         cells = F.struct(*(cell(*declared) for declared in schema.fields.items()))
-        return F.when(F.size(fields) == F.size(header), F.to_variant_object(cells))
+        return F.when(F.size(fields) == F.size(header), cells.cast(schema.untyped))
 
     def entries(header: Column, lines: Column) -> Column:
         def entry(line: Column, pos: Column) -> Column:

@@ -84,7 +84,7 @@ def _read_json_columns(
     entries = materialize(split_files(files, ["columns"], declared))
     if not entries.where(F.isnull("pos")).isEmpty():
         raise ValueError(f"{path} is not a JSON object of columns.")
-    row = F.try_variant_get("record", "$", f"struct<{schema.toDDL()}>").alias("row")
+    row = F.col("record").try_cast(schema.toNullable()).alias("row")
     return entries.select("pos", row).select(F.col("pos").alias(row_column), "row.*")
 
 
@@ -92,8 +92,8 @@ def _infer_columns(files: DataFrame) -> StructType:
     """The fields in the order written, each with the narrowest type that holds all its values."""
     json_values.accept_repeated_keys(files.sparkSession)
     columns = F.from_json("body", "map<string,map<string,variant>>")
-    kind = F.nullif(json_values.json_type(F.col("value")), F.lit("null"))
-    is_integer = F.when(kind.isNotNull(), F.isnotnull(json_values.as_integer(F.col("value"))))
+    kind = F.nullif(json_values.json_type("value"), F.lit("null"))
+    is_integer = F.when(kind.isNotNull(), F.isnotnull(json_values.as_integer("value")))
     data_type = (
         F.when(F.every(is_integer), "bigint")
         .when(F.every(kind == "number"), "double")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewise.concurrency import in_parallel
 from placewise.config import TEST_IDS
 from placewise.operators import matching
 from placewise.operators.cleaning import clean_rows, exclude_ids, require_values
@@ -23,22 +24,24 @@ class NormalizedListings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, run: Normalization) -> None:
         super().__init__(spark, folder)
+        self._neighbourhoods, self._cities = run.neighbourhood_matcher, run.city_matcher
         self._rules, self._city_dictionary = run.rules, run.city_dictionary
-        self._cities, self._neighbourhoods = run.city_matcher, run.neighbourhood_matcher
         self._table = AppendTable(spark, f"{folder}/listings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_rows(stream, self._rules)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        rules = self._rules
-        cities = matching.match_cities(matching.typed_cities(batch, rules), self._cities)
-        neighbourhoods = matching.match_neighbourhoods(
-            matching.typed_neighbourhoods(batch, rules), self._neighbourhoods
-        )
-        normalized = matching.add_estimates(
-            batch, materialize(cities), materialize(neighbourhoods), self._city_dictionary, rules
-        )
+        def cities() -> DataFrame:
+            matches = matching.match_cities(matching.typed_cities(batch, self._rules), self._cities)
+            return materialize(matching.official_cities(matches, self._city_dictionary))
+
+        def neighbourhoods() -> DataFrame:
+            names = matching.typed_neighbourhoods(batch, self._rules)
+            return materialize(matching.match_neighbourhoods(names, self._neighbourhoods))
+
+        estimates = in_parallel(batch.sparkSession, cities, neighbourhoods)
+        normalized = matching.add_estimates(batch, *estimates, self._rules)
         self._table.append(number, normalized)
 
     def result(self) -> DataFrame:
