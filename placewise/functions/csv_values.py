@@ -39,12 +39,16 @@ def as_text(field: Column) -> Column:
 
 def as_whole_number(field: Column) -> Column:
     """Digits within 64 bits, which spreadsheets may follow with `.0`; else null."""
-    return F.regexp_extract(field, r'^("?)([0-9]+)(?:\.0)?\1\z', 2).try_cast("bigint")
+    return _numeral(field, r"([0-9]+)(?:\.0)?").try_cast("bigint")
 
 
 def as_number(field: Column) -> Column:
     """Digits with an optional minus sign and fraction; else null."""
-    return F.regexp_extract(field, r'^("?)(-?[0-9]+(?:\.[0-9]+)?)\1\z', 2).try_cast("double")
+    return _numeral(field, r"(-?[0-9]+(?:\.[0-9]+)?)").try_cast("double")
+
+
+def _numeral(field: Column, pattern: str) -> Column:
+    return F.regexp_extract(F.regexp_replace(field, '^"([^"]*+)"?', "$1"), rf"^{pattern}\z", 1)
 
 
 def _field(separator: str) -> str:

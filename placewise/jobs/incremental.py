@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.config import ESTIMATES
 from placewise.encoders.base import Encoder, weight_rows
 from placewise.encoders.spelling import SPELLING
-from placewise.jobs.common import open_run, open_store
+from placewise.jobs.common import RESULT_COLUMNS, open_run, open_store
 from placewise.operators.dictionaries import CITIES, apply_edits
 from placewise.operators.matching import NameMatcher
 from placewise.plans import incremental
@@ -34,9 +35,14 @@ def upsert_normalized_listings(
 ) -> DataFrame:
     """Merge each month's deliveries into a table with the current version of every listing."""
     work, run = work_folder(spark, work_dir), open_run(spark, data_dir)
-    write_table(run.listings.where(F.isnull("id")), f"{work}/quarantine/listings_without_id")
+    without_id = run.listings.where(F.isnull("id"))
+    normalized, _ = in_parallel(
+        spark,
+        lambda: run.normalized.select(*RESULT_COLUMNS, "delivered_at", "atualizado_em"),
+        lambda: write_table(without_id, f"{work}/quarantine/listings_without_id"),
+    )
     table = SnapshotTable(spark, f"{work}/current_listings")
-    for month, load in incremental.monthly_loads(run.result(), f"{work}/staging/listings"):
+    for month, load in incremental.monthly_loads(normalized, f"{work}/staging/listings"):
         incremental.upsert_listings(table, incremental.load_number(month), load)
     return table.read().select("id", "row_idx", "id_modalidade", "status", *ESTIMATES, "n_versions")
 

@@ -6,9 +6,11 @@ that stream to the job's class in `placewise.streaming`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.jobs.common import RESULT_COLUMNS, open_run, open_store
+from placewise.jobs.common import CORE_COLUMNS, RESULT_COLUMNS, open_run, open_store
 from placewise.operators.dictionaries import city_dictionary
 from placewise.operators.matching import NameMatcher
 from placewise.sources.gazetteer import municipalities
@@ -19,6 +21,8 @@ from placewise.streaming.counts import ActiveListings, DailyCityCounts, UnknownS
 from placewise.streaming.directory import DirectoryHarvest
 from placewise.streaming.listings import ExportFiles, NormalizedListings
 
+_COUNTED_COLUMNS = ("row_idx", "delivered_at", "atualizado_em", *CORE_COLUMNS)
+
 
 def stream_normalize_listings(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -54,7 +58,7 @@ def stream_daily_city_counts(
     """Count listing updates by city and day of the edit, showing late arrivals apart."""
     cities = NameMatcher(_city_dictionary(spark, data_dir))
     job = DailyCityCounts(spark, _folder(spark, work_dir, "daily_counts"), cities)
-    return _catch_up(job, data_dir, "listings")
+    return _catch_up(job, data_dir, "listings", _COUNTED_COLUMNS)
 
 
 def stream_unknown_spellings(
@@ -64,7 +68,7 @@ def stream_unknown_spellings(
     dictionary = _city_dictionary(spark, data_dir)
     folder = _folder(spark, work_dir, "unknown_spellings")
     job = UnknownSpellings(spark, folder, dictionary, NameMatcher(dictionary))
-    return _catch_up(job, data_dir, "listings")
+    return _catch_up(job, data_dir, "listings", _COUNTED_COLUMNS)
 
 
 def stream_active_listings(
@@ -73,7 +77,7 @@ def stream_active_listings(
     """Keep a live count of active listings by city while new versions move or withdraw them."""
     cities = NameMatcher(_city_dictionary(spark, data_dir))
     job = ActiveListings(spark, _folder(spark, work_dir, "active_listings"), cities)
-    return _catch_up(job, data_dir, "listings")
+    return _catch_up(job, data_dir, "listings", _COUNTED_COLUMNS)
 
 
 def _city_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +89,8 @@ def _folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return f"{work_folder(spark, work_dir)}/streams/{name}"
 
 
-def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+def _catch_up(
+    job: StreamJob, data_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
     path = Tables(job.spark, data_dir).path(table)
-    return job.catch_up(replay(job.spark, path, f"{job.folder}/landing"))
+    return job.catch_up(replay(job.spark, path, f"{job.folder}/landing", columns))

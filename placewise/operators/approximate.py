@@ -8,6 +8,7 @@ on the data, so it is measured: a sample of the queries is searched exactly firs
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.operators.matrices import nearest_centres, to_arrays, to_matrix
 from placewise.operators.nearest import (
     VECTOR,
@@ -50,19 +52,23 @@ def approximate_nearest_join(
     Distances are always true ones, and a candidate equal to the query is always found. Every
     candidate needs a vector. Both inputs are read more than once, so they should be stored.
     """
-    size = candidates.count()
-    is_broadcast = fits_a_task(candidates, search.width)
+    size, is_broadcast, query_count = in_parallel(
+        queries.sparkSession,
+        candidates.count,
+        lambda: fits_a_task(candidates, search.width),
+        queries.count,
+    )
     cells = min(math.isqrt(size) if is_broadcast else size // _SHUFFLED_CELL_ROWS, _MAX_CELLS)
     if cells <= k:
         return nearest_join(queries, candidates, search, k)
 
     training = _sample(candidates, size, cells * _TRAINING_ROWS_PER_CELL).select(VECTOR)
-    centres = _cell_centres(to_matrix(training.toArrow()[VECTOR], search.width), cells)
+    centres = _cell_centres(to_matrix(training.toArrow()[VECTOR], search.width), cells, k)
     placed = materialize(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
-    # No cell is empty, so `k` cells hold at least `k` candidates.
-    probes = max(k, _probes_needed(queries, placed, centres, search, k, recall, near))
-    probing = queries.withColumn("cell", _nearest_cells(centres, probes))
-    return nearest_join(probing, placed, replace(search, group="cell"), k).drop("cell")
+    sample = _sample(queries, query_count, _CALIBRATION_QUERIES)
+    probes = _probes_needed(sample, placed, centres, search, k, recall, near)
+    by_cells = replace(search, group="cell", route=_router(centres, probes))
+    return nearest_join(queries, placed, by_cells, k)
 
 
 def approximate_nearest_others(
@@ -79,18 +85,21 @@ def _sample(df: DataFrame, size: int, wanted: int) -> DataFrame:
     return df if size <= wanted else df.sample(fraction=wanted / size, seed=_SEED)
 
 
-def _cell_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Lloyd's k-means on the bounded sample. Centres that attract no vector are dropped."""
+def _cell_centres(sample: np.ndarray, cells: int, least_members: int) -> np.ndarray:
+    """Lloyd's k-means on the bounded sample.
+
+    Centres with too few members are dropped, so that any one cell can answer a query in full.
+    """
     rng = np.random.default_rng(_SEED)
     centres = sample[rng.permutation(len(sample))[:cells]]
     for _ in range(_TRAINING_STEPS):
         home = nearest_centres(sample, centres)[:, 0]
         centres = np.array([sample[home == cell].mean(axis=0) for cell in np.unique(home)])
-    return centres[np.unique(nearest_centres(sample, centres))]
+    members = np.bincount(nearest_centres(sample, centres)[:, 0], minlength=len(centres))
+    return centres[members >= min(least_members, members.max())]
 
 
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
+def _router(centres: np.ndarray, count: int) -> Callable[[pa.Array], pa.Array]:
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         is_null = vectors.is_null().to_numpy(zero_copy_only=False)
         ranking = np.zeros((len(vectors), min(count, len(centres))), np.int32)
@@ -98,11 +107,15 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
         ranking[~is_null] = nearest_centres(matrix, centres, count)
         return to_arrays(ranking, is_null)
 
-    return nearest_cells(VECTOR)
+    return nearest_cells
+
+
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    return F.arrow_udf(_router(centres, count), "array<int>")(VECTOR)
 
 
 def _probes_needed(
-    queries: DataFrame,
+    sample: DataFrame,
     placed: DataFrame,
     centres: np.ndarray,
     search: Search,
@@ -111,7 +124,6 @@ def _probes_needed(
     near: float,
 ) -> int:
     """How many cells the sampled queries must search to reach `recall`, with a safety margin."""
-    sample = _sample(queries, queries.count(), _CALIBRATION_QUERIES)
     ranked = sample.withColumn("_ranking", _nearest_cells(centres, len(centres)))
     truth = nearest_join(ranked, placed, search, k)
     inexact = truth.where((F.col("distance") > 0) & (F.col("distance") <= near))

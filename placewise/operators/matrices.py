@@ -17,10 +17,12 @@ import pyarrow as pa
 DECIMALS = 9
 
 _ROUNDING_SLACK = 4 * 10.0**-DECIMALS
-_LOWEST_SCORE = -1e38
 _CHUNK_QUERIES = 256
 _CHUNK_PAIRS = 1024
 
+# Up to this squared length, products of vectors cannot overflow in single precision.
+_SAFE_LENGTH = 1e30
+
 # Sparse scores are sums of up to 63 weights of 1,024 levels each, which just fit 16 bits.
 _LEVELS = 1024
 _MAX_TERMS = 63
@@ -140,8 +142,8 @@ class DenseBlock(Block):
         # A score is q·c - |c|²/2. In single precision it is off by less than
         # error · (|q|²/2 + |c|²); the second term is granted here, the first in `_score`.
         self._error = (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
-        bias = np.maximum((self._error - 0.5) * self._lengths, _LOWEST_SCORE)
-        self._screen = _extended(matrix, bias)
+        precision = np.float32 if self._lengths.max(initial=0) < _SAFE_LENGTH else np.float64
+        self._screen = _extended(matrix, (self._error - 0.5) * self._lengths, precision)
 
     def within(self, queries: np.ndarray, radius: float) -> Iterator[Pairs]:
         """Exactly the pairs whose rounded distance is at most `radius`."""
@@ -158,13 +160,14 @@ class DenseBlock(Block):
             yield query[is_near] + start, candidate[is_near]
 
     def _score(self, queries: np.ndarray) -> Scores:
+        lengths, precision = squared_lengths(queries), self._screen.dtype
+        is_safe = lengths < _SAFE_LENGTH
+
         def least_score(radius: np.ndarray | float) -> np.ndarray:
-            floor = ((1 - self._error) * squared_lengths(queries) - radius) / 2
-            # Numbers too large for single precision rule nothing out.
-            return np.where(np.abs(floor) < -_LOWEST_SCORE, floor, -np.inf).astype(np.float32)
+            floor = ((1 - self._error) * lengths - radius) / 2
+            return np.where(is_safe, floor, -np.inf).astype(precision)
 
-        with np.errstate(over="ignore", invalid="ignore"):
-            return _extended(queries, 1.0) @ self._screen.T, least_score
+        return _extended(queries * is_safe[:, None], 1.0, precision) @ self._screen.T, least_score
 
 
 class SparseBlock(Block):
@@ -216,7 +219,7 @@ def _pairs_where(mask: np.ndarray) -> Pairs:
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
-def _extended(matrix: np.ndarray, last_column: np.ndarray | float) -> np.ndarray:
-    result = np.empty((len(matrix), matrix.shape[1] + 1), dtype=np.float32)
+def _extended(matrix: np.ndarray, last_column: np.ndarray | float, precision: type) -> np.ndarray:
+    result = np.empty((len(matrix), matrix.shape[1] + 1), precision)
     result[:, :-1], result[:, -1] = matrix, last_column
     return result

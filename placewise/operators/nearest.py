@@ -7,7 +7,7 @@ a window picks the best of those. Both plans give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,12 +46,14 @@ class Search:
     the cosine, rounded to 9 decimals. Ties go to the least candidate by the columns `order_by`.
 
     With `group`, both have that column as well, and a query sees only the candidates of its group.
-    A query may give an array of distinct groups instead, to search them all.
+    With `route`, queries need no such column: the function gives each vector a list of distinct
+    integer groups to search.
     """
 
     width: int
     order_by: Sequence[str]
     group: str | None = None
+    route: Callable[[pa.Array], pa.Array] | None = None
     cosine: bool = False
 
 
@@ -75,7 +77,9 @@ def nearest_others(items: DataFrame, id_column: str, width: int, k: int = 1) ->
 
 def as_neighbours(items: DataFrame, id_column: str, k: int) -> DataFrame:
     """The candidates of a self-join. Of equal vectors only the first `k + 1` can be chosen."""
-    copy_no = F.row_number().over(Window.partitionBy(VECTOR).orderBy("neighbour_id"))
+    # Two 64-bit hashes stand for the vector, since sorting many equal arrays is very slow.
+    copies = Window.partitionBy(F.xxhash64(VECTOR), F.xxhash64(F.reverse(VECTOR)))
+    copy_no = F.row_number().over(copies.orderBy("neighbour_id"))
     return materialize(
         items.select(F.col(id_column).alias("neighbour_id"), VECTOR)
         .withColumn("_copy", copy_no)
@@ -127,9 +131,8 @@ class Candidates:
         fields = [field for field in queries.schema if field.name != VECTOR]
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields + self._fields])
         schema.add("distance", T.DoubleType()).add("rank", T.IntegerType())
-        if group := self._search.group:
-            is_array = isinstance(queries.schema[group].dataType, T.ArrayType)
-            queries = queries.withColumn("_group", F.col(group) if is_array else F.array(group))
+        if self._search.group and not self._search.route:
+            queries = queries.withColumn("_group", F.col(self._search.group))
         if self._shared is None:
             return self._nearest_by_tiles(queries, [field.name for field in fields], k, schema)
 
@@ -138,6 +141,8 @@ class Candidates:
         def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             searcher = _Searcher(shared.value, search, k)
             for batch in batches:
+                if search.route:
+                    batch = batch.append_column("_group", search.route(batch[VECTOR]))
                 yield from searcher.nearest(pa.Table.from_batches([batch])).to_batches()
 
         return queries.mapInArrow(search_partition, schema)
@@ -145,10 +150,14 @@ class Candidates:
     def _nearest_by_tiles(
         self, queries: DataFrame, key: list[str], k: int, schema: T.StructType
     ) -> DataFrame:
-        search, candidates, queries = self._search, self._table, materialize(queries)
+        search, candidates = self._search, self._table
+        if search.route:
+            routed = queries.withColumn("_group", F.arrow_udf(search.route, "array<int>")(VECTOR))
+            queries = materialize(routed).withColumn("_group", F.explode_outer("_group"))
+        else:
+            queries = materialize(queries)
         if search.group:
             # Wrapped in a struct, a null group is a group too: one that has no candidates.
-            queries = queries.withColumn("_group", F.explode_outer("_group"))
             queries = queries.withColumn("_group", F.struct("_group"))
             candidates = candidates.where(F.isnotnull("_group"))
             candidates = candidates.withColumn("_group", F.struct("_group"))

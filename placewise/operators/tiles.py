@@ -51,7 +51,8 @@ def map_tiles(
         sides = [lookup_join(side, blocks, group) for side in (left, right)]
 
     tile = [*([group] if group else []), "_left", "_right"]
-    tasks = min(max(task_count(spark), full_tiles), _MAX_TASKS)
+    # Tiles are hashed to tasks. With tasks to spare, few of them get more than one large tile.
+    tasks = min(max(task_count(spark), 4 * full_tiles), _MAX_TASKS)
 
     def dealt(rows: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64(*map(quoted, key)), F.col(f"{own}_blocks"))

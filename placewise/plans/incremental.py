@@ -19,6 +19,8 @@ from placewise.storage.scratch import materialize
 from placewise.storage.store import Store
 from placewise.storage.versions import SnapshotTable
 
+_NO_MONTH = date(1900, 1, 1)
+
 
 def monthly_loads(rows: DataFrame, staging_path: str) -> Iterator[tuple[date, DataFrame]]:
     """Split rows by the month of `delivered_at`, oldest first.
@@ -27,7 +29,7 @@ def monthly_loads(rows: DataFrame, staging_path: str) -> Iterator[tuple[date, Da
     No rows make one empty load, before all others, so that the target table comes to exist.
     """
     staged = write_table(rows.withColumn("month", month_of("delivered_at")), staging_path, "month")
-    for (month,) in sorted(staged.select("month").distinct().collect()) or [(date.min,)]:
+    for (month,) in sorted(staged.select("month").distinct().collect()) or [(_NO_MONTH,)]:
         yield month, staged.where(F.col("month") == month).drop("month")
 
 

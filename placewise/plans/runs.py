@@ -50,6 +50,7 @@ def normalize_export_folder(
     `pos`, and `row_idx` counts all records before cleaning drops any.
     """
     records = load_records(read_export_folder(spark, input_folder), quarantine_path)
+    options = {"rules": ListingRules(loader_columns=("file_id", "pos")), **options}
     return _normalize(number_records(records), sources_path, store_path, output_path, **options)
 
 

@@ -89,7 +89,9 @@ def read_pages(pages: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
 
 def item_rows(pages: DataFrame, *columns: str) -> DataFrame:
     """The given columns with `pos` and `name` of each item."""
-    return pages.select(*columns, F.posexplode("items").alias("pos", "name"))
+    # An inner explode would make Spark parse each page twice, once only to see if it has items.
+    rows = pages.select(*columns, F.posexplode_outer("items").alias("pos", "name"))
+    return rows.where(F.isnotnull("pos"))
 
 
 def current_names(pages: DataFrame) -> DataFrame:

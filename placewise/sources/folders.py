@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.session import task_count
+from placewise.storage.files import input_files
+from placewise.storage.scratch import materialize
+
+_TASK_INPUT_BYTES = 64 << 20
+
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return `(file_id, subfolder, modified_at, body)` for every file below `folder`.
@@ -13,17 +20,20 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     gets a stable hash of its name. `body` is null unless the file is valid UTF-8.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    filled = _identified(
-        scan.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        )
-    )
+    path, tasks = F.col("_metadata.file_path").alias("path"), task_count(spark)
+    sizes = scan.select(path, F.col("_metadata.file_size").alias("bytes"))
+    sizes = materialize(_identified(sizes).coalesce(tasks))
+    # Spark charges 4 MB for opening a file, so small files would make thousands of tiny tasks.
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    filled = scan.select(
+        path,
+        F.col("modificationTime").alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    ).coalesce(max(tasks, total // _TASK_INPUT_BYTES))
     # A scan skips files of zero bytes, yet they are failed deliveries that must be reported.
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-    empty = _identified(listed).join(filled, "file_id", "left_anti").withColumn("body", F.lit(""))
-    return filled.unionByName(empty, allowMissingColumns=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(input_files(scan), pa.string())}))
+    empty = _identified(listed).join(sizes, "file_id", "left_anti").withColumn("body", F.lit(""))
+    return _identified(filled).unionByName(empty, allowMissingColumns=True)
 
 
 def _identified(paths: DataFrame) -> DataFrame:

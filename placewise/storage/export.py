@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
@@ -31,11 +31,14 @@ _CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, row_column: str = "row_idx") -> StructType:
     """Replace the export at `path` by CSV files whose records ascend by `row_column`.
 
-    Each file holds one range of rows and has a header; file names sort in row order. Sorting
-    samples its input first, so `df` should be stored. Returns the schema to read the files with.
+    Each file holds one range of rows and has a header; file names sort in row order. Nested values
+    become JSON. Sorting samples its input first, so `df` should be stored. Returns the schema to
+    read the files with.
     """
     columns = [row_column, *(name for name in df.columns if name != row_column)]
-    ordered = df.select(*map(quoted, columns)).orderBy(quoted(row_column))
+    nested = [f.name for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested})
+    ordered = flat.select(*map(quoted, columns)).orderBy(quoted(row_column))
     ordered.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite", emptyValue="")
     return ordered.schema
 

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 COMMIT_MARKER = "_SUCCESS"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: str | None = None, **options: str | int
+) -> DataFrame:
     """Replace the table at `path` and return it as read from there.
 
     The commit marker appears last, so a write that stopped midway can be recognised.
     """
     (
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        df.write.options(**options)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .option("partitionOverwriteMode", "static")
         .parquet(path, mode="overwrite", partitionBy=partition_by)
     )
@@ -37,6 +40,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """Like `df.inputFiles()`, which calls into the JVM twice for every file."""
+    strings = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\n", df._jdf.inputFiles()).splitlines()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _resolve(spark, path)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placewise.storage.files import is_committed, write_table
+from placewise.storage.files import input_files, is_committed, write_table
+
+_LANDED_FILE_ROWS = 50_000
 
 
 class StreamJob(ABC):
@@ -58,16 +61,24 @@ class StreamJob(ABC):
         """The result after the batches committed so far."""
 
 
-def replay(spark: SparkSession, path: str, landing_folder: str, batches: int = 3) -> DataFrame:
-    """Read a Parquet table as a stream of several batches, as for a backfill.
+def replay(
+    spark: SparkSession,
+    path: str,
+    landing_folder: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
+) -> DataFrame:
+    """Read columns of a Parquet table as a stream of several batches, as for a backfill.
 
     A table of many files is streamed in place. One of too few is split into `landing_folder` first.
     """
-    table = spark.read.parquet(path)
-    files = len(table.inputFiles())
+    table = spark.read.parquet(path).select(*columns)
+    files = len(input_files(table))
     if files < batches:
-        path, files = landing_folder, batches
+        path = landing_folder
         if not is_committed(spark, path):
-            write_table(table.repartition(batches), path)
+            rows_per_file = min(math.ceil(table.count() / batches), _LANDED_FILE_ROWS)
+            write_table(table, path, maxRecordsPerFile=rows_per_file)
+        files = len(input_files(spark.read.schema(table.schema).parquet(path)))
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)

@@ -5,12 +5,12 @@ import math
 from tests.plain import guarantees, jobs
 
 
-def assert_job_result(name, result, data):
+def assert_job_result(name, rows, data):
     """Check a job's rows against its guarantees if it has any, else against the exact rows."""
     if hasattr(guarantees, name):
-        getattr(guarantees, name)(data, result.collect())
+        getattr(guarantees, name)(data, rows)
     else:
-        assert_same_rows(result.collect(), getattr(jobs, name)(data))
+        assert_same_rows(rows, getattr(jobs, name)(data))
 
 
 def assert_same_rows(actual, expected):
