@@ -4,6 +4,22 @@ import sys
 
 from pyspark import cloudpickle
 
+from placewise.config import Directory, ListingRules
+from placewise.plans.normalization import Normalization
+from placewise.plans.runs import normalize_export_folder, normalize_table
+from placewise.sources.tables import Tables
+from placewise.storage.store import Store
+
+__all__ = [
+    "Directory",
+    "ListingRules",
+    "Normalization",
+    "Store",
+    "Tables",
+    "normalize_export_folder",
+    "normalize_table",
+]
+
 # The few Python functions that run inside tasks travel with the task, so executors do not
 # need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,10 +10,13 @@ from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
 from placewise.encoders.sentence import onnx_encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.jobs.catalog import all_jobs
+from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS
 from placewise.plans.runs import normalize_table
 from placewise.session import build_session
+from placewise.sources.dictionary_files import read_dictionary
 from placewise.storage.export import write_csv
 from placewise.storage.files import write_table
+from placewise.storage.store import Store
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,6 +47,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--model", help="a folder with an ONNX sentence model; by default spelling is compared")
     option("--csv", help="also export the result, in source order, to this folder")
 
+    load = commands.add_parser("import-dictionary", help="put a JSON dictionary into a store")
+    load.set_defaults(command=_import_dictionary)
+    load.add_argument("kind", choices=[CITIES, NEIGHBOURHOODS])
+    load.add_argument("file", help="a JSON object from key to value; it replaces the stored one")
+    load.add_argument("--store", required=True)
+
     run = commands.add_parser("run", help="run one of the ready-made jobs")
     run.set_defaults(command=_run)
     option = run.add_argument
@@ -77,6 +86,11 @@ def _normalize(arguments: argparse.Namespace) -> None:
         write_csv(result, arguments.csv, rules.row_column)
 
 
+def _import_dictionary(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    Store(spark, arguments.store).save(arguments.kind, read_dictionary(spark, arguments.file))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     folders = {"work_dir": arguments.work_dir, "model_dir": arguments.model_dir}

@@ -18,7 +18,7 @@ from placewise.functions.arrays import usable_or_null
 from placewise.functions.columns import quoted
 from placewise.operators.matrices import unit_rows
 from placewise.operators.nearest import VECTOR
-from placewise.storage.files import exists
+from placewise.storage.files import arrow_uri, exists
 
 Model = Callable[[list[str]], np.ndarray]
 
@@ -68,7 +68,7 @@ def onnx_encoder(
         raise FileNotFoundError(f"{folder} must hold {' and '.join(_ONNX_FILES)}.")
     contents = spark.read.format("binaryFile").load(paths)
     digest = contents.agg(F.hex(F.bit_xor(F.xxhash64("content")))).first()[0].lower()
-    load = partial(_load_onnx, *paths, width, window_tokens)
+    load = partial(_load_onnx, *(arrow_uri(spark, path) for path in paths), width, window_tokens)
     return ModelEncoder(f"onnx-{digest}-{window_tokens}", width, load)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from hashlib import md5
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from placewise.functions.columns import quoted
 from placewise.functions.text import spelling
 from placewise.operators.nearest import VECTOR
 
+_PART_CHARACTERS = 1 << 20
+
 
 @dataclass(frozen=True)
 class SpellingEncoder:
@@ -38,11 +41,19 @@ class SpellingEncoder:
         @F.arrow_udf("map<int,double>")
         def trigram_vector(spellings: pa.Array) -> pa.Array:
             distinct = spellings.dictionary_encode()
-            return _vectors(distinct.dictionary.to_pylist(), width).take(distinct.indices)
+            parts = [_vectors(part, width) for part in _parts(distinct.dictionary.to_pylist())]
+            return pa.concat_arrays(parts).take(distinct.indices)
 
         return df.withColumn(VECTOR, trigram_vector(spelling(quoted(column))))
 
 
+def _parts(spellings: list[str]) -> list[list[str]]:
+    """Consecutive runs of whole texts, so that a batch of long ones needs little memory at once."""
+    part_of = np.cumsum([len(text) for text in spellings]) // _PART_CHARACTERS
+    borders = [0, *(np.flatnonzero(np.diff(part_of)) + 1), len(spellings)]
+    return [spellings[start:end] for start, end in pairwise(borders)]
+
+
 def _vectors(spellings: list[str], width: int) -> pa.MapArray:
     rows, grams = _trigrams(spellings)
     distinct, which = np.unique(grams, return_inverse=True)

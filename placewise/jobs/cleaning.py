@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placewise.functions.columns import select_or_null
 from placewise.jobs.common import CORE_COLUMNS
@@ -24,7 +23,7 @@ def clean_listings(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def rejected_listings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine every row that cleaning drops, with the reason, so none vanishes unexplained."""
     raw = Tables(spark, data_dir).read("listings")
-    rejected = raw.where(~cleaning.is_kept(raw)).withColumn("reason", cleaning.rejection_reason(raw))
+    rejected = cleaning.rejected_rows(raw)
     quarantine = write_table(rejected, f"{work_folder(spark, work_dir)}/quarantine/listings")
     return quarantine.select("row_idx", "id", "bairro", "reason")
 

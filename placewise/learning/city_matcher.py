@@ -15,7 +15,7 @@ from placewise.functions.text import spelling
 from placewise.learning import logistic
 from placewise.learning.reviews import reviewed_listings
 from placewise.operators.lookup import lookup_join
-from placewise.operators.matching import NEAR, UNRELATED, match_cities
+from placewise.operators.matching import NEAR, UNRELATED
 from placewise.plans.normalization import Normalization
 from placewise.storage.files import write_table
 from placewise.storage.scratch import materialize

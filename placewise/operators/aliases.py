@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.text import fold_key
 from placewise.operators.lookup import lookup_flag, lookup_join
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import materialize, scratch_table
 
 
 def resolve_chains(dictionary: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def resolve_chains(dictionary: DataFrame) -> DataFrame:
     is_open, open_before = F.isnotnull("next"), None
     while (open_now := walks.where(is_open).count()) not in (0, open_before):
         ahead = walks.toDF("next", "value_ahead", "next_ahead", "hops_ahead")
-        walks = materialize(
+        walks = scratch_table(
             lookup_join(walks, ahead, "next").select(
                 "key",
                 F.coalesce("value_ahead", "value").alias("value"),

@@ -51,13 +51,15 @@ def clean_rows(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame
     return rows
 
 
-def rejection_reason(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> Column:
-    """Why cleaning drops a row of `raw`: `excluded_id`, `empty_row` or `no_city`; else null."""
-    return (
+def rejected_rows(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:
+    """The rows that cleaning drops, with the `reason`: `excluded_id`, `empty_row` or `no_city`."""
+    require_columns(raw, rules.required_columns)
+    reason = (
         F.when(~_is_allowed(raw, rules.id_column, rules.excluded_ids), "excluded_id")
         .when(_is_empty_row(raw, [rules.row_column, *rules.loader_columns]), "empty_row")
-        .when(~_has_value(raw.schema[rules.city_column]), "no_city")
+        .otherwise("no_city")
     )
+    return raw.where(~is_kept(raw, rules)).withColumn("reason", reason)
 
 
 def is_kept(raw: DataFrame, rules: ListingRules = LISTING_RULES) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placewise.operators.lookup import lookup_join
 from placewise.operators.sizes import measure
 from placewise.session import TASK_BYTES, size_limit
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import materialize, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _are_stars(links):
             hubs = links.select("b", "b").distinct()
             return links.union(hubs).toDF("node", "component")
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = scratch_table(_small_star(materialize(_large_star(links))))
     return links.coalesce(1).mapInArrow(_label_nodes, links.schema).toDF("node", "component")
 
 

@@ -45,6 +45,12 @@ def neighbourhood_dictionary(listed_names: DataFrame) -> DataFrame:
     return dictionary.withColumn("value", interim_city("value"))
 
 
+def edits_dictionary(edits: DataFrame) -> DataFrame:
+    """The entries of dictionary files, in the order in which the files were saved."""
+    order = F.struct("saved_at", "file_id", "pos")
+    return ordered_dictionary(edits, F.col("entry_key"), "entry_value", order)
+
+
 def interim_city(city_key: Column | str) -> Column:
     """A readable form of a city key, for use until its official spelling is restored."""
     return title_case(transliterate(city_key))
@@ -76,9 +82,7 @@ def apply_edits(dictionary: DataFrame, edits: DataFrame) -> DataFrame:
     """
     if "origin" not in dictionary.columns:
         dictionary = dictionary.withColumn("origin", F.lit("built"))
-    changes = ordered_dictionary(
-        edits, F.col("entry_key"), "entry_value", F.struct("saved_at", "file_id", "pos")
-    ).toDF("key", "new_value", "edit_ord")
+    changes = edits_dictionary(edits).toDF("key", "new_value", "edit_ord")
     is_new = F.isnull("ord")
     origin = (
         F.when(is_new, "added")

@@ -1,7 +1,7 @@
 """Match free-text names to the keys of a dictionary.
 
-Listings repeat their names heavily, so every function here works on distinct names. The results
-are small enough to join back to the listings with `lookup_join`.
+Listings repeat their names heavily, so only distinct names are matched. `lookup_join`
+takes the results back to the listings.
 """
 
 from __future__ import annotations

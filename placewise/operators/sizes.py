@@ -1,7 +1,7 @@
 """Measure a table before choosing a plan for it.
 
-Spark's estimates can be far off after an explode, a UDF or a checkpoint, so nothing here is
-broadcast on the strength of an estimate.
+Spark's estimates can be far off after an explode, a UDF or a checkpoint, so the library never
+asks for a broadcast on the strength of one.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from placewise.plans.normalization import Normalization
 from placewise.sources.listing_files import load_records, read_export_folder
 from placewise.sources.listings import number_records, read_listings
 from placewise.sources.tables import Tables
+from placewise.storage.files import is_within
 from placewise.storage.store import Store
 
 
@@ -30,6 +31,7 @@ def normalize_table(
     `sources_path` is the folder with `municipality_payloads.parquet` and `directory_pages.parquet`;
     a run that finds both dictionaries in the store needs none. `options` go to `Normalization`.
     """
+    _protect(spark, output_path, input_path, store_path, sources_path)
     raw = read_listings(spark, input_path, input_format, row_column=rules.row_column)
     return _normalize(raw, sources_path, store_path, output_path, rules=rules, **options)
 
@@ -49,11 +51,19 @@ def normalize_export_folder(
     Unreadable files and records go to the quarantine. Each result row keeps its `file_id` and
     `pos`, and `row_idx` counts all records before cleaning drops any.
     """
+    for target in (output_path, quarantine_path):
+        _protect(spark, target, input_folder, store_path, sources_path)
     records = load_records(read_export_folder(spark, input_folder), quarantine_path)
     options = {"rules": ListingRules(loader_columns=("file_id", "pos")), **options}
     return _normalize(number_records(records), sources_path, store_path, output_path, **options)
 
 
+def _protect(spark: SparkSession, target: str, *inputs: str | None) -> None:
+    for path in inputs:
+        if path and is_within(spark, path, target):
+            raise ValueError(f"Replacing {target} would delete {path}; write somewhere else.")
+
+
 def _normalize(
     raw: DataFrame, sources_path: str | None, store_path: str, output_path: str, **options: Any
 ) -> DataFrame:

@@ -21,6 +21,7 @@ def build_session(app_name: str = "placewise") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -33,8 +34,11 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks to give a stage that is limited by processor time."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        # The cores of the moment may be few; the cluster grows only if tasks are waiting.
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewise.functions import json_values
+from placewise.operators.dictionaries import edits_dictionary
 from placewise.sources.folders import read_text_files
 from placewise.storage.files import write_table
 
@@ -20,6 +21,17 @@ def read_dictionary_folder(spark: SparkSession, folder: str, kind: str | None =
     )
 
 
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON file, or folder of them, at `path` as one dictionary that a store can save.
+
+    Later files override earlier ones. A file that is not a JSON object raises a `ValueError`.
+    """
+    files = read_dictionary_folder(spark, path)
+    if not files.where(~_is_readable(files)).isEmpty():
+        raise ValueError(f"Not every file in {path} is a JSON object.")
+    return edits_dictionary(dictionary_entries(files))
+
+
 def dictionary_entries(files: DataFrame) -> DataFrame:
     """One `(file_id, entry_key, kind, entry_value, pos, saved_at)` row per key with a string value.
 

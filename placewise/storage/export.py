@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
+from placewise.storage.files import arrow_uri, make_folder
 from placewise.storage.scratch import materialize
 
 # CSV as spreadsheets expect it, with nothing trimmed or rounded. Spark's defaults escape with
@@ -59,23 +61,28 @@ def write_dictionary_json(dictionary: DataFrame, path: str) -> DataFrame:
     return dictionary.sparkSession.read.json(path, dictionary.schema)
 
 
-def write_text_files(texts: DataFrame, folder: str) -> None:
+def write_text_files(texts: DataFrame, folder: str) -> int:
     """Write each `(file_id, subfolder, body)` row as the UTF-8 file `<subfolder>/<file_id>.txt`.
 
     Spark's writers choose file names and add line ends, so the tasks write these themselves. A task
     that is run again writes the same bytes to the same names. A null body gives an empty file.
+    Returns the number of files.
     """
-
-    def write_partition(rows: Iterator[Row]) -> None:
-        file_system, root = FileSystem.from_uri(folder)
-        file_system.create_dir(root)
-        for file_id, subfolder, body in rows:
-            parent = f"{root}/{_folder_name(subfolder)}"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(f"{parent}/{file_id}.txt") as file:
-                file.write((body or "").encode())
-
-    texts.select("file_id", "subfolder", "body").foreachPartition(write_partition)
+    uri = arrow_uri(texts.sparkSession, folder)
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                parent = f"{root}/{_folder_name(row['subfolder'])}"
+                file_system.create_dir(parent)
+                with file_system.open_output_stream(f"{parent}/{row['file_id']}.txt") as file:
+                    file.write((row["body"] or "").encode())
+            yield batch.select(["file_id"])
+
+    make_folder(texts.sparkSession, folder)
+    files = texts.select("file_id", "subfolder", "body")
+    return files.mapInArrow(write_partition, "file_id bigint").count()
 
 
 def _folder_name(text: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -34,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     file_system, location = _resolve(spark, pattern)
@@ -52,6 +60,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it."""
+    return f"{arrow_uri(spark, path)}/".startswith(arrow_uri(spark, folder).rstrip("/") + "/")
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full URI under which PyArrow, inside a task, finds what Spark calls `path`."""
+    file_system, location = _resolve(spark, path)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewise.storage.files import write_table
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -22,6 +24,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join a table to itself.
+
+    A checkpoint keeps Spark's size estimate, which every such join squares, until the number alone
+    stalls planning. A written table starts again from its real size.
+    """
+    return write_table(df, work_folder(df.sparkSession))
+
+
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """Return the `chosen` folder, or else a new, unused path in the shared folder."""
     return chosen or f"{_shared_folder(spark).rstrip('/')}/placewise-{uuid.uuid4().hex}"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from placewise.encoders.base import Encoder
 from placewise.operators.dictionaries import apply_edits, numbered
 from placewise.operators.nearest import VECTOR
-from placewise.session import spread
 from placewise.storage import files
 from placewise.storage.scratch import materialize
 from placewise.storage.versions import SnapshotTable
@@ -77,7 +76,7 @@ class Store:
                 "encoder_id": F.lit(encoder.encoder_id),
                 "added_by": F.lit(added_by).cast("bigint"),
             }
-            return encoder.embed(spread(new_keys), "key").withColumns(labels)
+            return encoder.embed(new_keys, "key").withColumns(labels)
 
         path = self.vectors_path(kind, encoder)
         stored = self._readable_vectors(path)

@@ -340,7 +340,7 @@ def _dictionary_files():
     chain = {f"nome {n}": f"Nome {n + 1}" for n in range(9)} | {"nome 9": "Uberlândia"}
     circle = {"ida": "Volta", "volta": "IDA", "entrada": "Ida"}
     bodies = [
-        ("cidades", 2, '{"bh": "x", "n": 1, "BH": "Beagá", "bh": "Belo Horizonte", "s\\u00e3o": ""}'),
+        ("cidades", 2, '{"bh": "x", "n": 1, "BH": "B", "bh": "Belo Horizonte", "s\\u00e3o": ""}'),
         ("cidades", 1, '{"bh": "Perdedor", "ipira": "Ipirá (BA)", "it": "Itá", "it": null}'),
         ("cidades", 2, json.dumps(chain | circle)),
         ("bairros", 0, '{"Tibery": "Uberlandia", "Centro": "Ipira", "lista": ["a"]}'),

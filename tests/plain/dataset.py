@@ -81,11 +81,8 @@ class Dataset:
                     code = files.whole_number(item["id"]) if type(item.get("id")) is int else None
                     uf = item["UF"].get("sigla") if isinstance(item.get("UF"), dict) else None
                     uf = uf if isinstance(uf, str) else None
-                    rows.append(
-                        SimpleNamespace(
-                            payload_id=payload.payload_id, pos=pos, code=code, nome=item["nome"], uf=uf
-                        )
-                    )
+                    values = {"pos": pos, "code": code, "nome": item["nome"], "uf": uf}
+                    rows.append(SimpleNamespace(payload_id=payload.payload_id, **values))
         return rows
 
     @cached_property
@@ -98,8 +95,8 @@ class Dataset:
 
     @cached_property
     def fetches(self):
-        distinct = {fetch.fetch_id: fetch for fetch in self.table("directory_pages")}
-        return [SimpleNamespace(**vars(f), items=files.page_items(f.html)) for f in distinct.values()]
+        distinct = {fetch.fetch_id: fetch for fetch in self.table("directory_pages")}.values()
+        return [SimpleNamespace(**vars(f), items=files.page_items(f.html)) for f in distinct]
 
     @cached_property
     def latest_fetches(self):

@@ -169,7 +169,8 @@ def learn_city_matcher(data, rows):
     tests = [row for row in data.kept if row.row_idx in data.reviews and row.row_idx % 5 == 0]
 
     def errors(predict):
-        return sum(spelling(predict(t)) != spelling(data.reviews[t.row_idx].city_name) for t in tests)
+        labels = (data.reviews[test.row_idx].city_name for test in tests)
+        return sum(spelling(predict(test)) != spelling(label) for test, label in zip(tests, labels))
 
     learnt = errors(lambda listing: rows[listing.row_idx].predicted_key)
     if len(tests) >= 100:

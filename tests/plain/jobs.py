@@ -351,9 +351,8 @@ def match_neighbourhoods_within_city(data):
 def match_cities_within_state(data):
     latest = [row for row in data.gazetteer if row.payload_id == data.gazetteer[-1].payload_id]
     scopes = grouped(latest, attrgetter("uf")) | {None: latest}
-    match = {
-        uf: cache(Scan(rows, lambda r: spelling_vector(r.nome)).match) for uf, rows in scopes.items()
-    }
+    scans = {uf: Scan(rows, lambda r: spelling_vector(r.nome)) for uf, rows in scopes.items()}
+    match = {uf: cache(scan.match) for uf, scan in scans.items()}
     for row in data.kept:
         uf = row.uf and row.uf.strip(" ").upper()
         uf = uf if uf in scopes else None
@@ -500,7 +499,7 @@ def sample_matches_for_review(data):
         for rows in data.by_typed_city.values()
         if rows[0].city_key is not None and not any(row.row_idx in data.reviews for row in rows)
     ]
-    bands = grouped(pool, lambda r: next(band for band in limits if r.city_distance <= limits[band]))
+    bands = grouped(pool, lambda r: next(b for b in limits if r.city_distance <= limits[b]))
     for band, rows in bands.items():
         for row in sorted(rows, key=lambda r: hashlib.md5(r.cidade.encode()).digest())[:50]:
             yield row.cidade, band, row.city_key, row.city_distance, len(rows)

@@ -54,7 +54,8 @@ def test_codes_are_compared_as_numbers(spark, data_type, codes, decoded):
 
 
 def test_any_column_names_and_numeric_places(spark):
-    rows = table(spark, [(1, 12, " ", ""), (2, None, "", "")], "n int, `a.b` int, `c d` string, `e.` string")
+    ddl = "n int, `a.b` int, `c d` string, `e.` string"
+    rows = table(spark, [(1, 12, " ", ""), (2, None, "", "")], ddl)
     cleaned = cleaning.clean(rows, ListingRules.places_only("n", "a.b", "c d"))
     assert cleaned.collect() == [(1, "12", " ", None)]
 

@@ -22,7 +22,8 @@ def test_held_out_reviews_have_no_influence(spark, odd, tmp_path, job):
 
 def test_a_stored_reduction_applies_to_other_vectors(spark, tmp_path):
     on_a_line = [([step, 2.0 * step, 5.0],) for step in (-1.0, 0.0, 1.0)]
-    Reduction.fit(table(spark, on_a_line, "vector array<double>"), 3, 1).save(spark, f"{tmp_path}/m")
+    reduction = Reduction.fit(table(spark, on_a_line, "vector array<double>"), 3, 1)
+    reduction.save(spark, f"{tmp_path}/m")
     other = table(spark, [([3.0, 6.0, 7.0],)], "vector array<double>")
     row = Reduction.load(spark, f"{tmp_path}/m").apply(other).first()
     assert (abs(row.reduced[0]), row.residual) == pytest.approx((np.sqrt(45), 4))

@@ -36,7 +36,9 @@ def assert_nearest_among_contenders(block, queries, k):
 
 
 @pytest.mark.parametrize("k", [1, 4, 200])
-@pytest.mark.parametrize(("offset", "scale"), [(0, 1), (1000, 1e-3), (0, 1e-5), (0, 1e19), (0, 1e36)])
+@pytest.mark.parametrize(
+    ("offset", "scale"), [(0, 1), (1000, 1e-3), (0, 1e-5), (0, 1e19), (0, 1e36)]
+)
 def test_single_precision_never_loses_a_match(offset, scale, k):
     rng = np.random.default_rng(0)
     points = offset + scale * rng.normal(size=(420, 12)) * rng.choice([0, 0.01, 1, 3], (420, 1))

@@ -1,13 +1,15 @@
 """A whole run, from a JSON file to the result, on a case small enough to check by eye."""
 
 import json
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from placewise.cli import main
 from placewise.config import ListingRules
-from placewise.encoders.sentence import ModelEncoder, onnx_encoder
+from placewise.encoders.sentence import ModelEncoder, onnx_encoder, sentence_transformer_encoder
 from placewise.operators.dictionaries import NEIGHBOURHOODS
 from placewise.plans.normalization import Normalization
 from placewise.plans.runs import normalize_table
@@ -45,8 +47,9 @@ def folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
     payload = json.dumps([{"nome": name} for name in CITIES])
     fetches = [(n, address, START, 200, html) for n, (address, html) in enumerate(PAGES.items())]
-    for name, rows in [("municipality_payloads", [(1, START, payload)]), ("directory_pages", fetches)]:
-        write_table(folder / f"{name}.parquet", name, rows)
+    write_table(folder / "directory_pages.parquet", "directory_pages", fetches)
+    payloads = [(1, START, payload)]
+    write_table(folder / "municipality_payloads.parquet", "municipality_payloads", payloads)
     (folder / "imoveis.json").write_text(json.dumps([dict(zip(FIELDS, row)) for row in LISTINGS]))
     return folder
 
@@ -102,6 +105,21 @@ def test_the_command_line_reuses_the_store_and_replaces_output(spark, folder, re
     ]
 
 
+def test_dictionaries_kept_as_json_can_be_imported(spark, tmp_path):
+    for kind, body in [("cidades", '{"bh": "Belo Horizonte"}'), ("bairros", '{"B": "", "b": ""}')]:
+        (tmp_path / f"{kind}.json").write_text(body)
+        main(["import-dictionary", kind, f"{tmp_path}/{kind}.json", f"--store={tmp_path}/store"])
+    raw = table(spark, [(1, "BH", "b")], "n int, city string, part string")
+    rules = ListingRules.places_only("n", "city", "part")
+    run = Normalization(raw, store=Store(spark, f"{tmp_path}/store"), rules=rules)
+    assert run.result().collect() == [(1, "BH", "b", "Belo Horizonte", "B")]
+
+
+def test_output_never_replaces_the_input(spark, folder):
+    with pytest.raises(ValueError, match="would delete"):
+        normalize_table(spark, f"{folder}/imoveis.json", store_path="s", output_path=f"{folder}/")
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd, tmp_path, capsys):
     main(["jobs"])
     assert "rejected_listings" in capsys.readouterr().out
@@ -118,7 +136,8 @@ def test_listings_are_never_shuffled(spark, odd):
 
 
 def test_an_absent_dictionary_needs_sources(spark, odd, tmp_path):
-    run = Normalization(Tables(spark, odd.folder).read("listings"), store=Store(spark, str(tmp_path)))
+    raw = Tables(spark, odd.folder).read("listings")
+    run = Normalization(raw, store=Store(spark, str(tmp_path)))
     with pytest.raises(ValueError, match="has no sources"):
         run.result()
 
@@ -135,6 +154,17 @@ def test_any_model_can_be_the_encoder(spark, folder):
     assert matches == {"a capital": "Belo Horizonte", "?": None}
 
 
+def test_a_sentence_transformer_is_loaded_by_name(monkeypatch):
+    class Model(str):
+        def encode(self, texts):
+            return [f"{self}: {text}" for text in texts]
+
+    encoder = sentence_transformer_encoder("team/model")
+    package = SimpleNamespace(SentenceTransformer=Model)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    assert (encoder.encoder_id, encoder.load()(["a"])) == ("sentence-team_model", ["team/model: a"])
+
+
 def test_an_incomplete_model_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx and tokenizer.json"):
         onnx_encoder(spark, str(tmp_path))

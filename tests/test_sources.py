@@ -58,7 +58,8 @@ def test_damaged_json_reads_like_the_json_module(spark):
     rng, files = random.Random(0), []
     for layout, body in [*bodies.items()] * 400:
         at = rng.randrange(len(body) + 1)
-        files.append((layout, body[:at] + rng.choice('[]{},:"0e-. ') + body[at + rng.randrange(2) :]))
+        stray, rest = rng.choice('[]{},:"0e-. '), at + rng.randrange(2)
+        files.append((layout, body[:at] + stray + body[rest:]))
     assert_read_like_python(spark, files)
 
 
@@ -164,7 +165,7 @@ def test_csv_export_loses_no_text_and_keeps_order(spark, tmp_path, many_partitio
     paths, records = sorted(tmp_path.glob("csv/*.csv")), []
     for path in paths:
         with path.open(encoding="utf-8", newline="") as file:
-            records += [(int(line["row_idx"]), line["text"] or None) for line in csv.DictReader(file)]
+            records += [(int(row["row_idx"]), row["text"] or None) for row in csv.DictReader(file)]
     assert len(paths) > 1 and records == [row[:2] for row in rows]
 
 

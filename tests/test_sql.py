@@ -8,7 +8,7 @@ import pytest
 from placewise.jobs.catalog import all_jobs, duckdb_sql
 from tests.comparison import assert_same_rows
 
-NAMES = sorted(path.name.removesuffix(".sql") for path in (files("placewise.jobs") / "sql").iterdir())
+NAMES = sorted(path.stem for path in (files("placewise.jobs") / "sql").iterdir())
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -92,10 +92,11 @@ def test_each_key_is_embedded_once_per_encoder(spark, store):
 
 
 def test_damaged_vectors_are_rebuilt(spark, store):
-    before = sorted(store.with_vectors(CITIES, dictionary(spark, *"abcd"), SPELLING).collect())
+    entries = dictionary(spark, *"abcd")
+    before = sorted(store.with_vectors(CITIES, entries, SPELLING).collect())
     # Deliberate damage, made up for this test.
     max(Path(store.vectors_path(CITIES, SPELLING)).glob("*.parquet")).write_text("not Parquet")
-    assert sorted(store.with_vectors(CITIES, dictionary(spark, *"abcd"), SPELLING).collect()) == before
+    assert sorted(store.with_vectors(CITIES, entries, SPELLING).collect()) == before
 
 
 def test_loads_are_atomic_and_count_once(spark, tmp_path):

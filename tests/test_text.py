@@ -27,7 +27,13 @@ def expected_forms(text):
 
 def test_examples(spark):
     assert forms(spark, ["Pingo-d’Água 1º", " Straße\xa0\t", "", None]).collect() == [
-        ("pingo-dagua 1o", "Pingo-d'Agua 1o", "Pingo-D'Agua 1O", "pingo-d'agua-1o", "pingo-d’água 1º"),
+        (
+            "pingo-dagua 1o",
+            "Pingo-d'Agua 1o",
+            "Pingo-D'Agua 1O",
+            "pingo-d'agua-1o",
+            "pingo-d’água 1º",
+        ),
         (" strae \t", " Strasse \t", " Strasse \t", "-strasse-\t", " straße"),
         ("",) * 5,
         (None,) * 5,
