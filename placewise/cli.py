@@ -6,8 +6,11 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
-from placewise.encoders.sentence import onnx_encoder
+from placewise.encoders.base import Encoder
+from placewise.encoders.sentence import onnx_encoder, sentence_transformer_encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.jobs.catalog import all_jobs
 from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS
@@ -44,8 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--places-only", action="store_true", help="the table has no id or code columns")
     option("--url-template", default=DIRECTORY.url_template, help="the URL of a directory page")
     option("--state", default=DIRECTORY.state, help="the state to look cities up in")
-    option("--model", help="a folder with an ONNX sentence model; by default spelling is compared")
     option("--csv", help="also export the result, in source order, to this folder")
+    model = normalize.add_mutually_exclusive_group().add_argument
+    model("--model-dir", help="match by this ONNX sentence model instead of by spelling")
+    model("--model-name", help="match by this model of the sentence-transformers package")
 
     load = commands.add_parser("import-dictionary", help="put a JSON dictionary into a store")
     load.set_defaults(command=_import_dictionary)
@@ -79,13 +84,19 @@ def _normalize(arguments: argparse.Namespace) -> None:
         input_format=arguments.format,
         rules=rules,
         directory=Directory(arguments.url_template, arguments.state),
-        encoder=onnx_encoder(spark, arguments.model) if arguments.model else SPELLING,
+        encoder=_encoder(spark, arguments),
         refresh=arguments.refresh,
     )
     if arguments.csv:
         write_csv(result, arguments.csv, rules.row_column)
 
 
+def _encoder(spark: SparkSession, arguments: argparse.Namespace) -> Encoder:
+    if arguments.model_dir:
+        return onnx_encoder(spark, arguments.model_dir)
+    return sentence_transformer_encoder(arguments.model_name) if arguments.model_name else SPELLING
+
+
 def _import_dictionary(arguments: argparse.Namespace) -> None:
     spark = build_session()
     Store(spark, arguments.store).save(arguments.kind, read_dictionary(spark, arguments.file))

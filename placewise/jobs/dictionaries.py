@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placewise.jobs.common import open_run, open_store
 from placewise.operators.aliases import resolve_chains
 from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS, apply_edits, city_dictionary
+from placewise.plans.runs import build_cities, build_neighbourhoods
 from placewise.reports import gazetteer
 from placewise.sources.dictionary_files import dictionary_entries, load_entries
 from placewise.sources.gazetteer import municipalities, report_unreadable
@@ -15,11 +16,13 @@ from placewise.sources.tables import Tables
 from placewise.storage.export import write_dictionary_json
 from placewise.storage.scratch import materialize, work_folder
 
+_PAYLOAD_REPORT = "quarantine/municipality_payloads"
+
 
 def read_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Unpack the municipality downloads in order, and report those that cannot be read."""
-    payloads = Tables(spark, data_dir).read("municipality_payloads")
-    report_unreadable(payloads, f"{work_folder(spark, work_dir)}/quarantine/municipality_payloads")
+    payloads = _payloads(spark, data_dir)
+    report_unreadable(payloads, f"{work_folder(spark, work_dir)}/{_PAYLOAD_REPORT}")
     return municipalities(payloads)
 
 
@@ -35,16 +38,21 @@ def build_city_dictionary(
 ) -> DataFrame:
     """Build and store the ordered dictionary from folded city name to official spelling."""
     work = work_folder(spark, work_dir)
-    entries = city_dictionary(read_gazetteer(spark, data_dir, work))
-    return open_store(spark, work).save(CITIES, entries).toDF("city_key", "city_name", "ord")
+    stored = build_cities(
+        _payloads(spark, data_dir), open_store(spark, work), f"{work}/{_PAYLOAD_REPORT}"
+    )
+    return stored.toDF("city_key", "city_name", "ord")
 
 
 def build_neighbourhood_dictionary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Build and store the ordered dictionary of the names that the listings' cities list."""
-    entries = open_run(spark, data_dir).neighbourhood_dictionary
-    return open_store(spark, work_dir).save(NEIGHBOURHOODS, entries).toDF("name", "city", "ord")
+    run, store = open_run(spark, data_dir), open_store(spark, work_dir)
+    # The first listing with each typed city stands for all the others.
+    matched = run.city_matches.withColumnRenamed("first_row", "row_idx")
+    stored = build_neighbourhoods(matched, run.source("directory_pages"), store)
+    return stored.toDF("name", "city", "ord")
 
 
 def merge_dictionary_edits(
@@ -80,13 +88,16 @@ def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gazetteer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipalities that changed between downloads, which make a dictionary stale."""
-    return gazetteer.changes(municipalities(Tables(spark, data_dir).read("municipality_payloads")))
+    return gazetteer.changes(municipalities(_payloads(spark, data_dir)))
 
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which municipalities share one dictionary key, and which spelling wins."""
-    payloads = Tables(spark, data_dir).read("municipality_payloads")
-    return gazetteer.name_collisions(municipalities(payloads))
+    return gazetteer.name_collisions(municipalities(_payloads(spark, data_dir)))
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).read("municipality_payloads")
 
 
 def _edits(spark: SparkSession, data_dir: str, work: str) -> DataFrame:

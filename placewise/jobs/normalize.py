@@ -70,9 +70,13 @@ def normalize_with_stored_dictionaries(
 def normalize_advertiser_places(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Normalise the advertisers' addresses: the same run under other column names."""
+    """Normalise the advertisers' addresses: the same run under other column names.
+
+    It has a store of its own, because a neighbourhood dictionary covers one table's cities.
+    """
+    work = f"{work_folder(spark, work_dir)}/advertisers"
     rules = ListingRules.places_only("advertiser_id", "municipio", "localidade")
-    result = _normalize(spark, data_dir, "advertisers", work_dir, rules=rules)
+    result = _normalize(spark, data_dir, "advertisers", work, rules=rules)
     columns = ["advertiser_id", "nome", "municipio", "localidade", *ESTIMATES]
     return select_or_null(result, columns, "nome string")
 

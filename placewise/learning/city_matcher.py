@@ -61,7 +61,7 @@ class LearntCityMatcher:
             .groupBy("spelling")
             .agg(F.max(preference)["city_key"].alias("predicted_key"))
         )
-        by_name = self._names.join(choices, "spelling").select("cidade", "predicted_key")
+        by_name = lookup_join(self._names, materialize(choices), "spelling").drop("spelling")
         return lookup_join(self._run.listings, materialize(by_name), "cidade")
 
     @cached_property

@@ -1,13 +1,24 @@
-"""Entry points for a whole run between locations on shared storage."""
+"""Entry points: a whole run between locations on shared storage, or one dictionary alone."""
 
 from __future__ import annotations
 
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placewise.config import LISTING_RULES, ListingRules
+from placewise.concurrency import in_parallel
+from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
+from placewise.functions.columns import quoted
+from placewise.operators.dictionaries import (
+    CITIES,
+    NEIGHBOURHOODS,
+    city_dictionary,
+    neighbourhood_dictionary,
+)
 from placewise.plans.normalization import Normalization
+from placewise.sources.directory import listed_names, pages_until_empty, state_pages
+from placewise.sources.gazetteer import municipalities, report_unreadable
 from placewise.sources.listing_files import load_records, read_export_folder
 from placewise.sources.listings import number_records, read_listings
 from placewise.sources.tables import Tables
@@ -58,6 +69,32 @@ def normalize_export_folder(
     return _normalize(number_records(records), sources_path, store_path, output_path, **options)
 
 
+def build_cities(payloads: DataFrame, store: Store, report_path: str) -> DataFrame:
+    """Build the city dictionary anew and return it as stored; report unreadable payloads."""
+    stored, _ = in_parallel(
+        store.spark,
+        lambda: store.save(CITIES, city_dictionary(municipalities(payloads))),
+        lambda: report_unreadable(payloads, report_path),
+    )
+    return stored
+
+
+def build_neighbourhoods(
+    matched: DataFrame,
+    fetches: DataFrame,
+    store: Store,
+    row_column: str = LISTING_RULES.row_column,
+    directory: Directory = DIRECTORY,
+) -> DataFrame:
+    """Build the neighbourhood dictionary anew for listings that have their `city_key`.
+
+    Cities are taken in the order of their least `row_column`. Returns the dictionary as stored.
+    """
+    cities = matched.groupBy("city_key").agg(F.min(quoted(row_column)).alias("first_row"))
+    names = listed_names(cities, pages_until_empty(state_pages(fetches, directory)))
+    return store.save(NEIGHBOURHOODS, neighbourhood_dictionary(names))
+
+
 def _protect(spark: SparkSession, target: str, *inputs: str | None) -> None:
     for path in inputs:
         if path and is_within(spark, path, target):
