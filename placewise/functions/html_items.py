@@ -7,6 +7,7 @@ piece of text handling that runs in Python, on Arrow batches.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -49,34 +51,53 @@ def html_items(html: Column | str, directory: Directory = DIRECTORY) -> Column:
 
 def page_items(html: str, directory: Directory = DIRECTORY) -> list[str | None]:
     """The items of one page. An unclosed element ends with its parent or with the page."""
-    items: list[list[str] | None] = []
-    open_tags: list[str] = []
-    waiting: list[tuple[int, int]] = []  # depth and item of open containers without a child yet
-    reading: list[tuple[int, list[str]]] = []  # depth and text so far of open first children
-
+    page = _Page(directory)
     for _, slash, tag, attributes, text in _TOKEN.findall(html):
-        if not tag:
-            for _, parts in reading:
-                parts.append(unescape(text))
-            continue
-        tag = tag.lower()
-        if not slash:
-            if tag == directory.child and waiting:
-                reading.append((len(open_tags), []))
-                while waiting:
-                    items[waiting.pop()[1]] = reading[-1][1]
-            if tag == directory.container and _has_class(attributes, directory.css_class):
-                waiting.append((len(open_tags), len(items)))
-                items.append(None)
-            open_tags.append(tag)
-        if (slash or tag in _VOID_TAGS or attributes.endswith("/")) and tag in open_tags:
-            while open_tags.pop() != tag:
-                pass
-            while waiting and waiting[-1][0] >= len(open_tags):
-                waiting.pop()
-            while reading and reading[-1][0] >= len(open_tags):
-                reading.pop()
-    return [None if parts is None else "".join(parts).strip() for parts in items]
+        if slash:
+            page.close(tag.lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+        else:
+            page.add_text(text)
+    return [None if parts is None else "".join(parts).strip() for parts in page.items]
+
+
+class _Page:
+    """The open elements at some point of a page, and the texts of the items found so far."""
+
+    def __init__(self, directory: Directory) -> None:
+        self.items: list[list[str] | None] = []
+        self._directory = directory
+        self._open_tags: list[str] = []
+        self._open_count: dict[str, int] = defaultdict(int)
+        # By depth: the open containers that have no child yet, and the open first children.
+        self._waiting: dict[int, int] = {}
+        self._reading: dict[int, list[str]] = {}
+
+    def open(self, tag: str, attributes: str) -> None:
+        depth, directory = len(self._open_tags), self._directory
+        if tag == directory.child and self._waiting:
+            self._reading[depth] = []
+            while self._waiting:
+                self.items[self._waiting.popitem()[1]] = self._reading[depth]
+        if tag == directory.container and _has_class(attributes, directory.css_class):
+            self._waiting[depth] = len(self.items)
+            self.items.append(None)
+        self._open_tags.append(tag)
+        self._open_count[tag] += 1
+        if tag in _VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
+            self.close(tag)
+
+    def close(self, tag: str) -> None:
+        before = self._open_count[tag]
+        while before and self._open_count[tag] == before:
+            self._open_count[self._open_tags.pop()] -= 1
+            self._waiting.pop(len(self._open_tags), None)
+            self._reading.pop(len(self._open_tags), None)
+
+    def add_text(self, text: str) -> None:
+        for parts in self._reading.values():
+            parts.append(unescape(text))
 
 
 def _has_class(attributes: str, css_class: str) -> bool:

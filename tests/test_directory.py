@@ -19,6 +19,7 @@ FRAGMENTS = [
     "<div class=card&#45;header>",
     '<div class="card-header-ad" title="class=card-header">',
     '<div class="card-header"/>',
+    "<div class=card-header data-url=/centro/>",
     *"<div> </div> <strong> </STRONG> <strong/> <p> </p> <em> </em> <br> </br>".split(),
     f"<!-- {CARD}<strong> -->",
     f"<script>if (a<b) '{CARD}<strong>'</script>",
