@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.jobs.common import open_run, open_store
 from placewise.operators.aliases import resolve_chains
-from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS, apply_edits, city_dictionary
+from placewise.operators.dictionaries import CITIES, apply_edits, city_dictionary
 from placewise.plans.runs import build_cities, build_neighbourhoods
 from placewise.reports import gazetteer
 from placewise.sources.dictionary_files import dictionary_entries, load_entries
@@ -61,9 +64,13 @@ def merge_dictionary_edits(
     """Upsert the hand-made entries into both stored dictionaries, keeping their order."""
     work = work_folder(spark, work_dir)
     store = open_store(spark, work)
-    open_run(spark, data_dir, store).dictionaries()
-    edits = materialize(_edits(spark, data_dir, work))
-    return _by_kind({kind: store.merge_edits(kind, edits) for kind in (CITIES, NEIGHBOURHOODS)})
+    stored, edits = in_parallel(
+        spark,
+        open_run(spark, data_dir, store).dictionaries,
+        lambda: materialize(_edits(spark, data_dir, work)),
+    )
+    merged = in_parallel(spark, *(partial(store.merge_edits, kind, edits) for kind in stored))
+    return _by_kind(dict(zip(stored, merged)))
 
 
 def export_dictionaries_json(

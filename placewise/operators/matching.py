@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.config import ESTIMATES, LISTING_RULES, ListingRules
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
@@ -99,13 +100,13 @@ def match_approximately(
 
     texts = materialize(typed.withColumn("spelling", spelling(column)))
     names = names.select("name").distinct().withColumn("spelling", spelling("name"))
-    matches = approximate_nearest_join(
-        one_per_spelling(texts, column).drop(column),
-        one_per_spelling(names, "name").drop("spelling"),
-        Search(SPELLING.width, ["name"]),
-        recall=recall,
-        near=near,
+    queries, candidates = in_parallel(
+        typed.sparkSession,
+        lambda: one_per_spelling(texts, column).drop(column),
+        lambda: one_per_spelling(names, "name").drop("spelling"),
     )
+    search = Search(SPELLING.width, ["name"])
+    matches = approximate_nearest_join(queries, candidates, search, recall=recall, near=near)
     return lookup_join(texts, materialize(matches.drop("rank")), "spelling").drop("spelling")
 
 

@@ -18,8 +18,10 @@ from placewise.storage.scratch import materialize
 
 def neighbourhoods_within_city(run: Normalization) -> DataFrame:
     """Add `city_key`, `bairro_estimado` and `distance`, searching only the listing's own city."""
-    listings = run.with_city(run.listings, "city_key")
-    matches = _match_within_cities(listings, run.listed_names, run.encoder)
+    listed_names, listings = in_parallel(
+        run.spark, lambda: run.listed_names, lambda: run.with_city(run.listings, "city_key")
+    )
+    matches = _match_within_cities(listings, listed_names, run.encoder)
     return lookup_join(listings, matches, "city_key", "bairro")
 
 
@@ -71,16 +73,18 @@ def cities_within_state(
         "uf",
         F.explode(F.array(state, country)).alias("scope"),
     )
-    typed = listings.withColumn("uf", F.upper(F.trim("uf")))
-    scoped = (
-        lookup_flag(typed, materialize(latest.select("uf").distinct()), "in_state")
-        .withColumn("scope", F.when(F.col("in_state"), state).otherwise(country))
-        .drop("uf")
+
+    def scoped_listings() -> DataFrame:
+        typed = listings.withColumn("uf", F.upper(F.trim("uf")))
+        flagged = lookup_flag(typed, materialize(latest.select("uf").distinct()), "in_state")
+        return flagged.withColumn("scope", F.when(F.col("in_state"), state).otherwise(country))
+
+    scoped, matcher = in_parallel(
+        listings.sparkSession, scoped_listings, lambda: NameMatcher(entries, encoder, group="scope")
     )
-    matcher = NameMatcher(entries, encoder, group="scope")
     matches = matcher.match(scoped.select("cidade", "scope").distinct(), "cidade")
     matches = materialize(matches.drop("rank").withColumnRenamed("key", "nome"))
-    return lookup_join(scoped, matches, "cidade", "scope").drop("scope")
+    return lookup_join(scoped.drop("uf"), matches, "cidade", "scope").drop("scope")
 
 
 def _match_within_cities(rows: DataFrame, listed_names: DataFrame, encoder: Encoder) -> DataFrame:
@@ -90,6 +94,13 @@ def _match_within_cities(rows: DataFrame, listed_names: DataFrame, encoder: Enco
             "city_key", F.col("name").alias("key"), F.struct("page", "pos").alias("ord")
         )
     )
-    listing_cities = materialize(entries.select("city_key").distinct())
-    typed = lookup_filter(rows.select("city_key", "bairro").dropna(), listing_cities).distinct()
-    return materialize(match_neighbourhoods(typed, NameMatcher(entries, encoder, group="city_key")))
+
+    def typed() -> DataFrame:
+        listing_cities = materialize(entries.select("city_key").distinct())
+        pairs = lookup_filter(rows.select("city_key", "bairro").dropna(), listing_cities)
+        return materialize(encoder.embed(spread(pairs.distinct()), "bairro"))
+
+    pairs, matcher = in_parallel(
+        rows.sparkSession, typed, lambda: NameMatcher(entries, encoder, group="city_key")
+    )
+    return materialize(match_neighbourhoods(pairs, matcher))

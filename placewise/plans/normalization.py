@@ -11,20 +11,26 @@ columns, and once more in full to be joined to the matches and written.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewise.concurrency import in_parallel, stage
 from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.functions.columns import require_columns
-from placewise.operators import cleaning, dictionaries, matching
-from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS
-from placewise.operators.lookup import lookup_join
+from placewise.operators import cleaning, matching
+from placewise.operators.dictionaries import (
+    CITIES,
+    NEIGHBOURHOODS,
+    city_dictionary,
+    neighbourhood_dictionary,
+)
+from placewise.operators.lookup import lookup_join, lookup_joins
 from placewise.operators.matching import NameMatcher
+from placewise.plans.canon import Canon
 from placewise.session import spread
 from placewise.sources.directory import listed_names, pages_until_empty, state_pages
 from placewise.sources.gazetteer import municipalities
@@ -54,6 +60,16 @@ class Normalization:
     def __post_init__(self) -> None:
         require_columns(self.raw, self.rules.required_columns)
 
+        def cities() -> DataFrame:
+            return city_dictionary(municipalities(self.source("municipality_payloads")))
+
+        def neighbourhoods() -> DataFrame:
+            return neighbourhood_dictionary(self.listed_names)
+
+        keeping = self.encoder, self.store, self.refresh
+        self._city_canon = Canon(CITIES, cities, *keeping)
+        self._neighbourhood_canon = Canon(NEIGHBOURHOODS, neighbourhoods, *keeping)
+
     @property
     def spark(self) -> SparkSession:
         return self.raw.sparkSession
@@ -77,9 +93,19 @@ class Normalization:
         """Append columns of `neighbourhood_matches` to rows that have a `bairro`."""
         return lookup_join(rows, self.neighbourhood_matches.select("bairro", *columns), "bairro")
 
+    def with_matches(self, rows: DataFrame) -> DataFrame:
+        """Append `city_key`, `city_distance`, `bairro_estimado` and its `distance` to rows."""
+        neighbourhoods = self.neighbourhood_matches
+        distance = F.col("distance").alias("city_distance")
+        cities = self.city_matches.select("cidade", "city_key", distance)
+        return lookup_joins(rows, [(cities, ["cidade"]), (neighbourhoods, ["bairro"])])
+
     def dictionaries(self) -> dict[str, DataFrame]:
         """Both dictionaries by kind. With a store, they are in it once this returns."""
-        return {CITIES: self.city_dictionary, NEIGHBOURHOODS: self.neighbourhood_dictionary}
+        cities, neighbourhoods = in_parallel(
+            self.spark, lambda: self.city_dictionary, lambda: self.neighbourhood_dictionary
+        )
+        return {CITIES: cities, NEIGHBOURHOODS: neighbourhoods}
 
     def names_listed_by(self, cities: DataFrame) -> DataFrame:
         """The directory's names for any table of distinct `city_key` values."""
@@ -96,17 +122,14 @@ class Normalization:
         """The cleaned listings with all their columns."""
         return cleaning.clean_rows(self.raw, self.rules)
 
-    @stage
+    @property
     def city_dictionary(self) -> DataFrame:
-        def build() -> DataFrame:
-            payloads = self.source("municipality_payloads")
-            return dictionaries.city_dictionary(municipalities(payloads))
-
-        return self._dictionary(CITIES, build)
+        """From folded name to official spelling."""
+        return self._city_canon.dictionary
 
-    @stage
+    @property
     def city_matcher(self) -> NameMatcher:
-        return self._matcher(CITIES, self.city_dictionary)
+        return self._city_canon.matcher
 
     @stage
     def typed_cities(self) -> DataFrame:
@@ -143,15 +166,14 @@ class Normalization:
         """The matched cities with `page`, `pos` and `name` of each name that they list."""
         return listed_names(*in_parallel(self.spark, lambda: self.cities, lambda: self.taken_pages))
 
-    @stage
+    @property
     def neighbourhood_dictionary(self) -> DataFrame:
-        return self._dictionary(
-            NEIGHBOURHOODS, lambda: dictionaries.neighbourhood_dictionary(self.listed_names)
-        )
+        """From each listed name to the last city that lists it."""
+        return self._neighbourhood_canon.dictionary
 
-    @stage
+    @property
     def neighbourhood_matcher(self) -> NameMatcher:
-        return self._matcher(NEIGHBOURHOODS, self.neighbourhood_dictionary)
+        return self._neighbourhood_canon.matcher
 
     @stage
     def neighbourhood_matches(self) -> DataFrame:
@@ -179,13 +201,3 @@ class Normalization:
 
     def _embedded(self, names: DataFrame, column: str) -> DataFrame:
         return materialize(self.encoder.embed(spread(names), column))
-
-    def _dictionary(self, kind: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self.store is None:
-            return materialize(build())
-        return self.store.load_or_build(kind, build, self.refresh).select("key", "value", "ord")
-
-    def _matcher(self, kind: str, dictionary: DataFrame) -> NameMatcher:
-        if self.store is not None:
-            dictionary = self.store.with_vectors(kind, dictionary, self.encoder)
-        return NameMatcher(dictionary, self.encoder)

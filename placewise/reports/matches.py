@@ -91,7 +91,7 @@ def cross_city_matches(run: Normalization) -> DataFrame:
     listed = materialize(run.listed_names.select("city_key", "name").distinct())
     own_names = listed.select("city_key", fold_key("name").alias("folded")).distinct()
     estimates = (
-        run.with_neighbourhood(run.with_city(run.listings, "city_key"), "bairro_estimado")
+        run.with_matches(run.listings)
         .where(F.isnotnull("bairro_estimado"))
         .groupBy("city_key", "bairro_estimado")
         .count()
@@ -161,8 +161,7 @@ def review_sample(run: Normalization, reviews: DataFrame, per_band: int = 50) ->
 
 def monthly_distance_quantiles(run: Normalization) -> DataFrame:
     """Estimate `p50`, `p90` and `p99` of the inexact matches' distances by field and month."""
-    rows = run.with_city(run.listings, F.col("distance").alias("city_distance"))
-    rows = run.with_neighbourhood(rows, "distance")
+    rows = run.with_matches(run.listings)
     by_field = per_field(F.col("city_distance"), F.col("distance")).alias("field", "distance")
     quantiles = F.percentile_approx("distance", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (

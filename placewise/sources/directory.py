@@ -38,8 +38,7 @@ def state_pages(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFra
 
 def pages_for_cities(cities: DataFrame, pages: DataFrame) -> DataFrame:
     """Join distinct `city_key` values to their pages. Cities with one slug share its pages."""
-    by_slug = materialize(cities.withColumn("slug", slug("city_key")))
-    return lookup_join(pages, by_slug, "slug").where(F.isnotnull("city_key"))
+    return pages.join(cities.withColumn("slug", slug("city_key")), "slug")
 
 
 def listed_names(cities: DataFrame, pages: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ class Store:
         """The versions of one dictionary."""
         return SnapshotTable(self.spark, f"{self.path}/dictionaries/{kind}")
 
+    def has_dictionary(self, kind: str) -> bool:
+        """Whether some write of this dictionary ran to its end."""
+        return bool(self.dictionary(kind).loads())
+
     def save(self, kind: str, dictionary: DataFrame) -> DataFrame:
         """Store a dictionary with its entries numbered, and return it as stored."""
         return self.dictionary(kind).replace(numbered(dictionary))
@@ -42,8 +46,9 @@ class Store:
 
         A build that fails raises its error and leaves the store as it was.
         """
-        stored = self.dictionary(kind)
-        return self.save(kind, build()) if refresh or not stored.loads() else stored.read()
+        if refresh or not self.has_dictionary(kind):
+            return self.save(kind, build())
+        return self.dictionary(kind).read()
 
     def merge_edits(self, kind: str, edits: DataFrame) -> DataFrame:
         """Upsert the hand-made entries of this kind into the stored dictionary, and return it."""

@@ -62,9 +62,12 @@ class ExportFiles(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         parsed = materialize(batch)
-        self.quarantine.append(number, rejected(parsed))
         kept = require_values(exclude_ids(accepted(parsed), "id", TEST_IDS), ["cidade"])
-        self._records.append(number, with_city_key(kept, self._cities))
+        in_parallel(
+            batch.sparkSession,
+            lambda: self._records.append(number, with_city_key(kept, self._cities)),
+            lambda: self.quarantine.append(number, rejected(parsed)),
+        )
 
     def result(self) -> DataFrame:
         return self._records.read()
