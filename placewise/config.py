@@ -49,7 +49,7 @@ class ListingRules:
 class Directory:
     """Where a paginated neighbourhood directory lives and how its pages mark a name.
 
-    `url_template` holds `{state}`, `{slug}` and `{page}` once each. Cities are looked up under
+    `url_template` holds `{slug}`, `{page}` and optionally `{state}`. Cities are looked up under
     `state`. A name is the text of the first `child` element in a `container` of `css_class`.
     """
 
@@ -59,6 +59,10 @@ class Directory:
     css_class: str = "card-header"
     child: str = "strong"
 
+    def __post_init__(self) -> None:
+        if any(self.url_template.count(part) != 1 for part in ("{slug}", "{page}")):
+            raise ValueError(f"{self.url_template} must hold {{slug}} and {{page}} once each.")
+
 
 LISTING_RULES = ListingRules()
 DIRECTORY = Directory()

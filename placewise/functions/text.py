@@ -58,16 +58,13 @@ def title_case(ascii_text: Column | str) -> Column:
         first = F.translate(F.substring(run, 1, 1), string.ascii_lowercase, string.ascii_uppercase)
         return F.concat(first, F.substr(run, F.lit(2)))
 
-    runs = F.split(_lower_ascii(ascii_text), "(?<=[^a-z])")
-    return F.array_join(F.transform(runs, capitalise), "")
+    lowered = F.translate(ascii_text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_join(F.transform(F.split(lowered, "(?<=[^a-z])"), capitalise), "")
 
 
 def lookup_key(text: Column | str) -> Column:
     """Lower-case and strip trailing white space of any kind; accents and leading space stay."""
-    # `lower` spends seconds on loading case tables in each new JVM; ASCII text needs none.
-    is_ascii = F.length(text) == F.octet_length(text)
-    lowered = F.when(is_ascii, _lower_ascii(text)).otherwise(F.lower(text))
-    return F.rtrim(lowered, F.lit(_WHITE_SPACE))
+    return F.rtrim(F.lower(text), F.lit(_WHITE_SPACE))
 
 
 def slug(text: Column | str) -> Column:
@@ -77,10 +74,6 @@ def slug(text: Column | str) -> Column:
     )
 
 
-def _lower_ascii(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _ascii_part(text: str) -> str:
     return "".join(filter(str.isascii, unicodedata.normalize("NFKD", text)))
 

@@ -119,13 +119,15 @@ def _lloyd_step(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, fl
     k, width = centres.shape
 
     def cluster_totals(matrix: np.ndarray) -> np.ndarray:
-        membership = np.eye(k)[nearest_centres(matrix, centres)[:, 0]].T
-        return membership @ np.column_stack([matrix, np.ones(len(matrix)), squared_lengths(matrix)])
+        cluster = nearest_centres(matrix, centres)[:, 0]
+        offsets = matrix - centres[cluster]
+        terms = np.column_stack([offsets, np.ones(len(matrix)), squared_lengths(offsets)])
+        return np.eye(k)[cluster].T @ terms
 
     totals = _matrix_sum(vectors, width, cluster_totals, (k, width + 2))
     sums, counts, squares = totals[:, :width], totals[:, [width]], totals[:, -1]
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
-    return means, squares.sum() - np.vdot(sums, means)
+    shifts = sums / np.maximum(counts, 1)
+    return centres + shifts, squares.sum() - np.vdot(sums, shifts)
 
 
 def _matrix_sum(

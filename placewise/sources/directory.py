@@ -61,6 +61,7 @@ def place_fetches(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataF
         if name
     }
     values["page"] = values["page"].try_cast("int")
+    values.setdefault("state", F.lit(directory.state))
     return fetches.where(F.col("url").rlike(pattern)).withColumns(values)
 
 

@@ -1,6 +1,6 @@
 """A small data folder that is mostly awkward cases.
 
-Every name, firm, page and damaged text here is made up for the tests.
+Every listing, firm, page and damaged text here is made up for the tests.
 """
 
 import json

@@ -63,8 +63,14 @@ def test_a_run_of_pages_ends_at_the_first_break(spark, either_plan):
     assert dict(counts.collect()) == {"full": 3, "gap": 1, "long": 299, "empty": 1}
 
 
-def test_another_directory_layout(spark):
-    directory = Directory("http://lista.example/p{page}?{slug}+{state}", "sp", "li", "item", "a")
+def test_a_url_template_needs_slug_and_page():
+    with pytest.raises(ValueError, match="once each"):
+        Directory("https://directory.example/{slug}/")
+
+
+@pytest.mark.parametrize("state", ["{state}", "sp"])
+def test_another_directory_layout(spark, state):
+    directory = Directory("http://lista.example/p{page}?{slug}+" + state, "sp", "li", "item", "a")
     urls = page_urls(table(spark, [("sao  jose",)], "city_key string"), 2, directory)
     first, second = (row.url for row in urls.orderBy("page").collect())
     assert second == "http://lista.example/p2?sao--jose+sp"

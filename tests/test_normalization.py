@@ -1,4 +1,7 @@
-"""A whole run, from a JSON file to the result, on a case small enough to check by eye."""
+"""A whole run, from a JSON file to the result, on a case small enough to check by eye.
+
+The listings and directory pages are made up for the test.
+"""
 
 import json
 import sys
