@@ -118,5 +118,5 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name:36}{purpose}" for name, purpose in purposes.items()))

@@ -30,10 +30,12 @@ LOOK_ALIKES = {
     "’": "'",
 }
 
-# No character beyond the first two Unicode planes decomposes into ASCII, and none beyond the
-# ideographic space is white space.
+# No character beyond the first two Unicode planes decomposes into ASCII.
 _DECOMPOSABLE = range(0x20000)
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+# Unicode white space and the four ASCII separators. Starting only where a run of them starts keeps
+# the search linear.
+_TRAILING_SPACE = r"(?U)(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++\z"
 
 
 def fold_key(text: Column | str) -> Column:
@@ -64,7 +66,7 @@ def title_case(ascii_text: Column | str) -> Column:
 
 def lookup_key(text: Column | str) -> Column:
     """Lower-case and strip trailing white space of any kind; accents and leading space stay."""
-    return F.rtrim(F.lower(text), F.lit(_WHITE_SPACE))
+    return F.regexp_replace(F.lower(text), _TRAILING_SPACE, "")
 
 
 def slug(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,16 +87,21 @@ def _split_joins(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> Dat
 
 
 def _frequent_part(table: DataFrame, rows: DataFrame, keys: list[str], budget: int) -> DataFrame:
-    """The entries of the keys whose share of `rows` is at least their share of the budget.
+    """The entries that serve the most rows per byte, as many as fit into `budget` bytes.
 
-    The shares of the rows sum to at most 1, so these entries take at most `budget` bytes.
+    Keys are taken in bands of a factor of two. A key that is left out has a share of the rows
+    below twice its share of the budget, so it cannot be hot.
     """
     names = [quoted(key) for key in keys]
-    uses = materialize(rows.groupBy(*names).agg(F.count("*").alias("_uses")))
-    total = uses.agg(F.sum("_uses")).first()[0] or 1
+    uses = rows.groupBy(*names).agg(F.count("*").alias("_uses"))
     sizes = table.groupBy(*names).agg(F.sum(row_bytes(table.schema)).alias("_bytes"))
-    frequent = uses.join(sizes, keys).where(F.col("_uses") * (budget / total) >= F.col("_bytes"))
-    return materialize(table.join(frequent, keys, "left_semi"))
+    band = F.floor(F.log2(F.col("_uses") / F.col("_bytes")))
+    used = materialize(uses.join(sizes.hint("merge"), keys).withColumn("_band", band))
+
+    bands = sorted(used.groupBy("_band").sum("_bytes").collect(), reverse=True)
+    totals = accumulate(size for _, size in bands)
+    fitting = [number for (number, _), total in zip(bands, totals) if total <= budget]
+    return materialize(table.join(used.where(F.col("_band").isin(fitting)), keys, "left_semi"))
 
 
 def _packed(table: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions import json_values
 from placewise.operators.dictionaries import edits_dictionary
+from placewise.session import task_count
 from placewise.sources.folders import read_text_files
 from placewise.storage.files import write_table
 
@@ -42,10 +43,11 @@ def dictionary_entries(files: DataFrame) -> DataFrame:
     as_written = F.when(_is_readable(files), F.from_json("body", json_values.OBJECT))
     file = ["file_id", "kind", "saved_at"]
     first_seen = Window.partitionBy("file_id").orderBy("first_place")
+    # One shuffle by file serves the parsing, the grouping and the window.
     return (
-        files.select(*file, F.posexplode(as_written).alias("place", "entry_key", "value"))
+        files.repartition(task_count(files.sparkSession), "file_id")
+        .select(*file, F.posexplode(as_written).alias("place", "entry_key", "value"))
         .withColumn("value", json_values.as_string("value"))
-        .repartition("file_id")
         .groupBy(*file, "entry_key")
         .agg(F.max_by("value", "place").alias("entry_value"), F.min("place").alias("first_place"))
         .withColumn("pos", F.row_number().over(first_seen).cast("bigint") - 1)

@@ -10,6 +10,7 @@ from placewise.operators import matching
 from placewise.operators.cleaning import clean_rows, exclude_ids, require_values
 from placewise.operators.matching import NameMatcher, with_city_key
 from placewise.plans.normalization import Normalization
+from placewise.session import spread
 from placewise.sources.listing_files import accepted, parse_files, rejected
 from placewise.storage.scratch import materialize
 from placewise.storage.versions import AppendTable
@@ -58,7 +59,7 @@ class ExportFiles(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_files(stream)
+        return parse_files(spread(stream))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         parsed = materialize(batch)

@@ -54,6 +54,11 @@ def test_arbitrary_text(spark, texts):
     assert forms(spark, texts).collect() == [expected_forms(text) for text in texts]
 
 
+def test_exactly_the_white_space_that_python_strips_is_stripped(spark):
+    texts = [f"a{chr(code)}" for code in [*range(0x3100), 0xFEFF] if not chr(code).isalpha()]
+    assert [row[-1] for row in forms(spark, texts).collect()] == [t.lower().rstrip() for t in texts]
+
+
 def test_forms_stay_in_the_jvm(spark):
     text = spark.range(1).selectExpr("string(id) AS text")
     assert "Python" not in plan_of(text.select(fold_key("text"), slug("text"), lookup_key("text")))
