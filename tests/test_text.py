@@ -55,8 +55,9 @@ def test_arbitrary_text(spark, texts):
 
 
 def test_exactly_the_white_space_that_python_strips_is_stripped(spark):
-    texts = [f"a{chr(code)}" for code in [*range(0x3100), 0xFEFF] if not chr(code).isalpha()]
-    assert [row[-1] for row in forms(spark, texts).collect()] == [t.lower().rstrip() for t in texts]
+    characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code <= 0xDFFF]
+    stripped = table(spark, zip(characters), "text string").where(lookup_key("text") == "")
+    assert {row.text for row in stripped.collect()} == set(filter(str.isspace, characters))
 
 
 def test_forms_stay_in_the_jvm(spark):
