@@ -1,16 +1,15 @@
 """A city matcher trained on reviews, for what spelling alone gets wrong.
 
 Each typed spelling has a few options: its nearest keys, the busiest city that it could be short
-for, the cities that reviews gave it, and no city at all. A logistic model scores the options.
+for, the city that most reviews gave it, and no city at all. A logistic model scores the options.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel, stage
 from placewise.functions.text import spelling
 from placewise.learning import logistic
 from placewise.learning.reviews import reviewed_listings
@@ -36,7 +35,11 @@ class LearntCityMatcher:
 
     def train(self, reviews: DataFrame) -> None:
         """Learn from all the given reviews."""
-        votes = write_table(self._votes(reviews), self._votes_path)
+        votes, _ = in_parallel(
+            self._run.spark,
+            lambda: write_table(self._votes(reviews), self._votes_path),
+            lambda: self._offers,
+        )
         # An example must not see its own vote, or the model would learn that votes never err.
         for_it, against = F.col("votes_for"), F.col("votes_against")
         outcomes = F.array(
@@ -64,7 +67,7 @@ class LearntCityMatcher:
         by_name = lookup_join(self._names, materialize(choices), "spelling").drop("spelling")
         return lookup_join(self._run.listings, materialize(by_name), "cidade")
 
-    @cached_property
+    @stage
     def _nearest(self) -> DataFrame:
         nearest = self._run.nearest_cities(_NEAREST_KEYS)
         return materialize(nearest.withColumn("spelling", spelling("cidade")))
@@ -73,13 +76,13 @@ class LearntCityMatcher:
     def _names(self) -> DataFrame:
         return self._nearest.where(F.zeroifnull("rank") <= 1).select("cidade", "spelling")
 
-    @cached_property
+    @stage
     def _popularity(self) -> DataFrame:
         """How many listings clearly name each city."""
         clear = self._nearest.where((F.col("rank") == 1) & (F.col("distance") <= NEAR))
         return materialize(clear.groupBy("city_key").agg(F.sum("n_listings").alias("popularity")))
 
-    @cached_property
+    @stage
     def _offers(self) -> DataFrame:
         """The options that every spelling has, whether or not it was ever reviewed."""
         key = F.col("city_key")
@@ -133,8 +136,11 @@ class LearntCityMatcher:
                 {
                     "least_distance": F.min("distance").over(siblings),
                     "votes_against": F.sum("votes_for").over(siblings) - F.col("votes_for"),
+                    "is_favourite": F.max("votes_for").over(siblings) == F.col("votes_for"),
                 }
             )
+            # The stray votes on a very common spelling would swamp all other examples.
+            .where(F.col("is_offered") | F.col("is_favourite"))
         )
         return lookup_join(options, self._popularity, "city_key")
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.functions.text import spelling
 from placewise.learning import logistic
 from placewise.learning.reviews import is_right, reviewed_listings
-from placewise.operators.lookup import lookup_flag, lookup_joins
+from placewise.operators.lookup import lookup_flag, lookup_join
 from placewise.plans.normalization import Normalization
 from placewise.storage.scratch import materialize
 
@@ -19,20 +20,25 @@ def match_evidence(run: Normalization) -> DataFrame:
     That is the distance of both matches, and whether the listing's own city lists the estimate, or
     anything at all. It depends on the two typed names alone.
     """
-    listed = materialize(
-        run.listed_names.select("city_key", spelling("name").alias("estimate")).distinct()
-    )
-    cities = lookup_flag(
-        run.city_matches.select("cidade", "city_key", F.col("distance").alias("city_distance")),
-        materialize(listed.select("city_key").distinct()),
-        "city_is_covered",
+
+    def own_names() -> DataFrame:
+        names = run.listed_names.select("city_key", spelling("name").alias("estimate"))
+        return materialize(names.distinct())
+
+    def estimates() -> DataFrame:
+        keys = run.neighbourhood_dictionary.select(F.col("key").alias("bairro_estimado"))
+        return materialize(keys.withColumn("estimate", spelling("bairro_estimado")))
+
+    rows = run.listings.select("row_idx", "cidade", "bairro")
+    matched, listed, spelled = in_parallel(
+        run.spark, lambda: run.with_matches(rows), own_names, estimates
     )
-    neighbourhoods = run.neighbourhood_matches.withColumn("estimate", spelling("bairro_estimado"))
-    matched = lookup_joins(
-        run.listings.select("row_idx", "cidade", "bairro"),
-        [(materialize(cities), ["cidade"]), (materialize(neighbourhoods), ["bairro"])],
+    covered = materialize(listed.select("city_key").distinct())
+    return (
+        lookup_join(matched.where(F.isnotnull("bairro_estimado")), spelled, "bairro_estimado")
+        .transform(lookup_flag, listed, "city_lists_it")
+        .transform(lookup_flag, covered, "city_is_covered")
     )
-    return lookup_flag(matched.where(F.isnotnull("bairro_estimado")), listed, "city_lists_it")
 
 
 def train_confidence(evidence: DataFrame, reviews: DataFrame, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,7 @@ def train(examples: DataFrame, features: Sequence[Column], path: str) -> None:
 def probability(features: Sequence[Column], path: str) -> Column:
     """The stored model as a plain expression, which Spark compiles along with the rest."""
     model = LogisticRegressionModel.load(path)
-    terms = (
-        float(weight) * feature.cast("double")
-        for weight, feature in zip(model.coefficients.toArray(), features, strict=True)
-    )
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks finished; scores should not.
+    intercept, *weights = np.round([model.intercept, *model.coefficients.toArray()], 6).tolist()
+    terms = (w * feature.cast("double") for w, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

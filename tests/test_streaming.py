@@ -72,3 +72,21 @@ def test_pages_bring_in_and_withdraw_the_pages_after_them(spark, tmp_path):
         batch = table(spark, [(fetch_id, url("ipira", page_number), START, html)], ddl)
         job.apply(job.prepare(batch), number)
         assert sorted(row.name for row in job.result().collect()) == names
+
+
+def test_counts_follow_a_listing_from_batch_to_batch(spark, run, tmp_path):
+    job = ActiveListings(spark, f"{tmp_path}/job", run.city_matcher)
+    ddl = (
+        "row_idx bigint, id bigint, id_modalidade int, status int, cidade string, bairro string, "
+        "atualizado_em timestamp_ntz"
+    )
+    far_future = START.replace(year=9000)
+    steps = [
+        ((5, -7, 1, 1, "Ipirá", None, None), ("ipira", 1, 1)),
+        ((2, -7, 1, 2, "Uberlândia", None, far_future), ("uberlandia", 1, 0)),
+        ((9, -7, 1, 1, "Ipirá", None, START), ("uberlandia", 1, 0)),
+    ]
+    for version, counts in steps:
+        table(spark, [version], ddl).write.parquet(f"{tmp_path}/inbox", mode="append")
+        stream = spark.readStream.schema(ddl).parquet(f"{tmp_path}/inbox")
+        assert job.catch_up(stream).collect() == [counts]
