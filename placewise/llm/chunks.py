@@ -49,7 +49,7 @@ class ChunkCache:
         chunks = as_bytes(distinct)
         results = list(map(self._known.get, chunks))
         missing = [at for at, result in enumerate(results) if result is None]
-        computed = self._compute([chunks[at].decode(errors="replace") for at in missing])
+        computed = self._compute([chunks[at].decode() for at in missing])
         for at, result in zip(missing, computed, strict=True):
             results[at] = result
             if len(chunks[at]) <= _CACHED_CHUNK_BYTES:

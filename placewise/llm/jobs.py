@@ -5,25 +5,36 @@ Each takes `(spark, data_dir)`, where `data_dir` holds the tables as `<name>.par
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.llm.jaccard import jaccard_join
 from placewise.llm.models import tokenizer_file
 from placewise.llm.packing import packing_manifest
+from placewise.llm.piece_sampling import decode_pieces, sample_pieces
+from placewise.llm.quality import MIN_GOOD_SCORE, fit_quality_model, score_quality
+from placewise.llm.search import search
+from placewise.llm.search_index import build_index
 from placewise.llm.secret_scan import SHAPE_KINDS, scan_secrets, vocabulary_words
 from placewise.llm.sharding import shard_documents
 from placewise.llm.token_counts import count_tokens
+from placewise.llm.vector_dedup import cosine_join
 from placewise.llm.warc_archive import archive_pages, describe_records, read_archive
 from placewise.sources.tables import Tables
 from placewise.storage.scratch import work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKEN_LIMIT = 1024
+QUERY_EVERY = 100
+HITS_PER_QUERY = 10
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +51,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    groups = jaccard_join(_documents(spark, data_dir)).groups()
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into few training sequences, and say where each piece goes."""
     vocabulary = tokenizer_file(WORD_VOCABULARY)
@@ -47,6 +64,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
+def related_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Index all documents, and search them with the whole text of every hundredth."""
+    docs, path = _documents(spark, data_dir), f"{work_folder(spark, work_dir)}/index"
+    build_index(docs, path)
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    return search(queries, path, HITS_PER_QUERY, id_col="doc_id")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's secrets, without repeating them.
 
@@ -70,17 +95,59 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that point nearly the same way, and keep the first of each group."""
+    groups = cosine_join(Tables(spark, data_dir).read("embeddings")).groups()
+    kept = (F.col("id") == F.col("component_id")).alias("kept")
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document in bytes and tokens, and flag those too long for the context."""
     counts = count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_VOCABULARY))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, holding a third of the labels out to judge the scores by."""
+    docs = _documents(spark, data_dir)
+    scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample a segmentation of each document, and confirm that it decodes to the same text."""
+    model = tokenizer_file(PIECE_MODEL)
+    decoded = decode_pieces(sample_pieces(_documents(spark, data_dir), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "ids",
+        F.crc32("text").alias("decoded_crc32"),
+        (F.sha2("text", 256) == F.col("text_sha256")).alias("round_trip"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive the web pages as WARC records, and list the records that the archive gives back."""
     path = f"{work_folder(spark, work_dir)}/archive"
     archive_pages(Tables(spark, data_dir).read("pages"), path)
-    return describe_records(read_archive(spark, path))
+    return describe_records(read_archive(spark, path)).drop("target_uri", "record_bytes")
+
+
+def duckdb_sql(job_name: str) -> str:
+    """A statement of a job's result in DuckDB's SQL, over views named after the input tables."""
+    return (files(__package__) / "sql" / f"{job_name}.sql").read_text(encoding="utf-8")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return Tables(spark, data_dir).read("labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,20 +20,22 @@ BATCH_ROWS = 1 << 14
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Just `doc_id` and `text`, so that no other column can clash. A null text becomes empty."""
-    return docs.select(
-        F.col(quoted(id_col)).cast("long").alias("doc_id"),
-        F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).alias("text"),
-    )
+    """Just `doc_id` and `text`, so that no other column can clash.
+
+    A null text becomes empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    text = F.make_valid_utf8(F.col(quoted(text_col)).cast("string"))
+    doc_id = F.col(quoted(id_col)).cast("long")
+    return docs.select(doc_id.alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
 
 
 def text_batches(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], max_rows: int = BATCH_ROWS
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of at most `max_bytes` of `text` and `BATCH_ROWS` rows. A longer text comes alone."""
+    """Slices of at most `BATCH_BYTES` of `text` and `max_rows` rows. A longer text comes alone."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in slices_within(np.maximum(sizes, -(-max_bytes // BATCH_ROWS)), max_bytes):
+        for rows in slices_within(np.maximum(sizes, -(-BATCH_BYTES // max_rows)), BATCH_BYTES):
             yield batch[rows]
 
 
