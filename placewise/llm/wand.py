@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from placewise.llm.arrays import offsets_of, owners_of, runs
+from placewise.llm.texts import binary_array
 
 # A posting's score is a whole multiple of this, so sums are exact in any order and ties are ties.
 SCORE_UNIT = 2.0**-30
@@ -21,7 +22,10 @@ _BLOCK_BITS = 6
 
 # Lists before the pivot may use up this share of the threshold. With all of it, nearly every
 # document of the other lists would remain a candidate for a long query.
-_SKIPPED_SHARE = 0.3
+_SKIPPED_SHARE = 0.5
+
+# Looking one posting up takes about as long as reading this many in a row.
+_LOOK_UP_COST = 4
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,9 @@ class ShardSearcher:
         self._scores *= np.repeat(idf * (bm25.k1 + 1) / SCORE_UNIT, self._lengths)
         np.ceil(self._scores, out=self._scores)
         self._list_max = np.maximum.reduceat(self._scores, self._offsets[:-1])
-        self._doc_lists, self._score_lists = (
-            pa.LargeListArray.from_arrays(self._offsets, values).view(pa.large_list(pa.int64()))
-            for values in (self._docs, self._scores.view(np.int64))
-        )
+        # As binaries, any choice of lists is gathered by one copy per list.
+        self._doc_lists = binary_array(self._docs, self._offsets)
+        self._score_lists = binary_array(self._scores, self._offsets)
         self._cut_blocks()
 
     def _cut_blocks(self) -> None:
@@ -105,7 +108,7 @@ class ShardSearcher:
         needed = np.repeat(threshold - block_bounds, 1 << _BLOCK_BITS)[: len(partial)]
         docs = np.flatnonzero(partial >= needed)
 
-        if len(docs) * len(skipped) < self._lengths[skipped].sum():
+        if _LOOK_UP_COST * len(docs) * len(skipped) < self._lengths[skipped].sum():
             scores = partial[docs] + self._look_up(skipped, docs)
         else:
             scores = partial[docs] + self._read(skipped)[docs]
@@ -113,9 +116,10 @@ class ShardSearcher:
 
     def _read(self, lists: np.ndarray) -> np.ndarray:
         """What these lists give to every document."""
-        docs = self._doc_lists.take(lists).values.to_numpy()
-        scores = self._score_lists.take(lists).values.to_numpy().view(np.float64)
-        self.scored += len(docs)
+        chosen, count = pa.array(lists), self._lengths[lists].sum()
+        docs = np.frombuffer(self._doc_lists.take(chosen).buffers()[-1], np.intp, count)
+        scores = np.frombuffer(self._score_lists.take(chosen).buffers()[-1], np.float64, count)
+        self.scored += count
         return np.bincount(docs, scores, len(self.doc_ids)).astype(np.float64, copy=False)
 
     def _look_up(self, long: np.ndarray, docs: np.ndarray) -> np.ndarray:

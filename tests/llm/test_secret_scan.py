@@ -27,6 +27,7 @@ REDACTIONS = {
     "password = changeme123, pwd=P@ssw0rd1999, pwd: qwertyuiop, pwd=************": None,
     "password = ${DB_PASSWORD_X9} token: <paste it> secret = os.environ['SECRET']": None,
     "word " * 200_000 + HEX: "word " * 200_000 + "#",
+    "a" * 3001: "#",
 }
 
 
