@@ -9,21 +9,24 @@ import pyarrow as pa
 
 from placewise.llm.texts import Words, as_bytes, binary_array, flat_bytes
 
-_SPACE, _NEWLINE = b" \n"
-_CACHED_CHUNKS = 600_000
+_SPACE, _NEWLINE, _STOP, _COMMA = b" \n.,"
+_CACHED_CHUNKS = 1 << 20
 _CACHED_CHUNK_BYTES = 48
 
 
 def split_chunks(texts: pa.Array) -> Words:
     """Cut texts into words that keep the white space before them. Joined, they are the text.
 
-    A cut lies before a space that touches a visible ASCII character, or before a line break that
-    follows one. Other characters might be white space themselves, so nothing is cut beside them.
+    A cut lies before a space that touches a visible ASCII character, before a line break that
+    follows one, and between a small letter and a stop or comma. Other characters might be white
+    space themselves, so nothing is cut beside them.
     """
     data, offsets = flat_bytes(texts)
     visible, space = (data > 0x20) & (data < 0x7F), data == _SPACE
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & (space[1:] | (data[1:] == _NEWLINE))
+    is_small, is_mark = (data >= ord("a")) & (data <= ord("z")), (data == _STOP) | (data == _COMMA)
+    is_cut[1:-1] |= is_small[:-1] & is_mark[1:]
     is_cut[:-2] |= space[:-1] & visible[1:]
     return chunks_between(data, offsets, is_cut)
 
@@ -37,7 +40,10 @@ def chunks_between(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) ->
 
 
 class ChunkCache:
-    """Remembers what `compute` gave for short chunks, and starts afresh when it is full."""
+    """Remembers what `compute` gave for short chunks.
+
+    When it is full it forgets the newest quarter: frequent words were among the first to be seen.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Sequence]) -> None:
         self._compute = compute
@@ -45,7 +51,8 @@ class ChunkCache:
 
     def __call__(self, distinct: pa.Array) -> list:
         if len(self._known) > _CACHED_CHUNKS:
-            self._known.clear()
+            while len(self._known) > _CACHED_CHUNKS * 3 // 4:
+                self._known.popitem()
         chunks = as_bytes(distinct)
         results = list(map(self._known.get, chunks))
         missing = [at for at, result in enumerate(results) if result is None]

@@ -6,7 +6,9 @@ code maps them into memory.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from placewise.storage.scratch import scratch_table
 
 TOKEN_ID = np.dtype("<u4")
 
+_RUN_CHUNKS = 256
 _PROBE = "It's  12 o'clock.\n\n  Olá, São João!\n x = (y)\n"
 
 
@@ -133,7 +136,9 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._chunk_ids = ChunkCache(self._encode_chunks)
-        if [self.encode(pa.array([_PROBE]))[0].tobytes()] != self._encode_chunks([_PROBE]):
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        if [self.encode(pa.array([probe]))[0].tobytes()] != self._encode_run([probe]):
             raise ValueError("This tokenizer does not encode each word on its own.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,5 +149,13 @@ class _Encoder:
         return data.view(TOKEN_ID), offsets[chunks.offsets] // TOKEN_ID.itemsize
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(chunk, add_special_tokens=False) for chunk in chunks)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        """A call costs as much as a word, so chunks that may follow any other are strung together."""
+        breaks = [at for at, chunk in enumerate(chunks) if not " !" <= chunk[:2] <= " ~"]
+        starts = sorted({*breaks, *range(0, len(chunks), _RUN_CHUNKS), len(chunks)})
+        return [ids for run in pairwise(starts) for ids in self._encode_run(chunks[slice(*run)])]
+
+    def _encode_run(self, chunks: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode("".join(chunks), add_special_tokens=False)
+        ids, token_ends = np.array(encoding.ids, TOKEN_ID), [end for _, end in encoding.offsets]
+        cuts = (bisect_right(token_ends, end) for end in accumulate(map(len, chunks), initial=0))
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]

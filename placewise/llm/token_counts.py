@@ -66,7 +66,9 @@ class TokenCounter:
         alphabet = {ord(letter): ids[letter] for letter in ByteLevel.alphabet()}
         self._symbols = np.array([alphabet.get(point, -1) for point in range(max(alphabet) + 1)])
 
-        specials = sorted((token["content"] for token in definition["added_tokens"]), reverse=True)
+        specials = sorted(token["content"] for token in definition["added_tokens"])[::-1]
+        if len(split_chunks(pa.array(specials, pa.string())).codes) > len(specials):
+            raise ValueError("A special token must not span several words.")
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._chunk_counts = ChunkCache(self._count_chunks)
 
