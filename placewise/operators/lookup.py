@@ -39,12 +39,18 @@ def lookup_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_flag(rows, keys, "_occurs").where("_occurs").drop("_occurs")
 
 
+def fits_a_broadcast(table: DataFrame) -> bool:
+    """Whether `lookup_joins` serves this table without a shuffle."""
+    return measure(table).bytes <= size_limit(table.sparkSession, BROADCAST_BYTES)
+
+
 def lookup_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Left join `rows` to each `(table, keys)`, appending the tables' other columns.
 
     Each table is measured first, so it should be stored or materialized. One that fits
     `spark.placewise.broadcastBytes` is broadcast. Of a larger one only the keys that `rows` uses
-    most are, and just the remaining rows are shuffled: they are few, and none of their keys is hot.
+    most are, whether the table has them or not. Just the remaining rows are shuffled: they are
+    few, and none of their keys is hot.
     """
     budget = size_limit(rows.sparkSession, BROADCAST_BYTES)
     sizes = in_parallel(rows.sparkSession, *(partial(measure, table) for table, _ in lookups))
@@ -65,9 +71,10 @@ def _split_joins(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> Dat
     slots = {f"_found_{number}": lookup for number, lookup in enumerate(lookups)}
     probed, missed = rows, {}
     for slot, (table, keys) in slots.items():
-        frequent = _frequent_part(table, rows, keys, budget)
-        probed = probed.join(F.broadcast(_packed(frequent, keys, slot)), keys, "left")
-        missed[slot] = F.isnull(slot) & _all_present(keys)
+        frequent = _frequent_keys(table, rows, keys, budget).withColumn(f"{slot}_known", F.lit(True))
+        answers = materialize(frequent.join(_packed(table, keys, slot).hint("merge"), keys, "left"))
+        probed = probed.join(F.broadcast(answers), keys, "left")
+        missed[slot] = F.isnull(f"{slot}_known") & _all_present(keys)
     any_missed = reduce(operator.or_, missed.values())
 
     # A row may be here for one rare key while its other key is hot. In the join on the hot key it
@@ -86,8 +93,8 @@ def _split_joins(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> Dat
     return joined.select(*map(quoted, rows.columns), *(f"{slot}.*" for slot in slots))
 
 
-def _frequent_part(table: DataFrame, rows: DataFrame, keys: list[str], budget: int) -> DataFrame:
-    """The entries that serve the most rows per byte, as many as fit into `budget` bytes.
+def _frequent_keys(table: DataFrame, rows: DataFrame, keys: list[str], budget: int) -> DataFrame:
+    """The keys of `rows` whose answers serve the most rows per byte, as many as fit `budget`.
 
     Keys are taken in bands of a factor of two. A key that is left out has a share of the rows
     below twice its share of the budget, so it cannot be hot.
@@ -96,12 +103,14 @@ def _frequent_part(table: DataFrame, rows: DataFrame, keys: list[str], budget: i
     uses = rows.groupBy(*names).agg(F.count("*").alias("_uses"))
     sizes = table.groupBy(*names).agg(F.sum(row_bytes(table.schema)).alias("_bytes"))
     band = F.floor(F.log2(F.col("_uses") / F.col("_bytes")))
-    used = materialize(uses.join(sizes.hint("merge"), keys).withColumn("_band", band))
+    sized = uses.where(_all_present(keys)).join(sizes.hint("merge"), keys, "left")
+    sized = sized.withColumn("_bytes", F.coalesce("_bytes", row_bytes(uses.schema)))
+    used = materialize(sized.withColumn("_band", band))
 
     bands = sorted(used.groupBy("_band").sum("_bytes").collect(), reverse=True)
     totals = accumulate(size for _, size in bands)
     fitting = [number for (number, _), total in zip(bands, totals) if total <= budget]
-    return materialize(table.join(used.where(F.col("_band").isin(fitting)), keys, "left_semi"))
+    return used.where(F.col("_band").isin(fitting)).select(*names)
 
 
 def _packed(table: DataFrame, keys: list[str], name: str) -> DataFrame:

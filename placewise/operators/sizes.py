@@ -7,12 +7,14 @@ asks for a broadcast on the strength of one.
 from __future__ import annotations
 
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placewise.functions.columns import quoted
+from placewise.storage.scratch import materialize
 
 _FIELD_BYTES = 16
 
@@ -22,10 +24,37 @@ class Size(NamedTuple):
     bytes: int
 
 
-def measure(df: DataFrame) -> Size:
-    """Count the rows and their uncompressed bytes. This runs `df`, so it should be stored."""
-    rows, total = df.agg(F.count("*"), F.sum(row_bytes(df.schema))).collect()[0]
-    return Size(rows, total or 0)
+_known_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+
+
+def measure(df: DataFrame, *ignored: str) -> Size:
+    """Count the rows and their uncompressed bytes. This runs `df`, so it should be stored.
+
+    A table that comes from `measured` or `no_larger_than` is not run again.
+    """
+    if df in _known_sizes:
+        return _known_sizes[df]
+    return Size(*df.agg(*_totals(df.drop(*ignored).schema)).first())
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but the table is measured on its way into the checkpoint."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *_totals(df.schema)))
+    _known_sizes[stored] = Size(**observation.get)
+    return stored
+
+
+def no_larger_than(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Return `df`, letting the size of the `source` that it was narrowed from stand for its own."""
+    if source in _known_sizes:
+        _known_sizes[df] = _known_sizes[source]
+    return df
+
+
+def _totals(schema: T.StructType) -> list[Column]:
+    total_bytes = F.coalesce(F.sum(row_bytes(schema)), F.lit(0))
+    return [F.count("*").alias("rows"), total_bytes.alias("bytes")]
 
 
 def row_bytes(schema: T.StructType) -> Column:

@@ -4,6 +4,7 @@ import random
 from itertools import pairwise, product
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from placewise.operators.aliases import resolve_chains
@@ -49,6 +50,16 @@ def test_a_hot_key_never_meets_in_one_task(spark, tiny_limits, many_partitions):
     assert max(size for _, size in sizes) < 24_000 / 6
 
 
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_hot_key_that_the_table_lacks_is_spread_too(spark, tiny_limits, configure, hot_key):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = f"if(id % 10 > 0, {hot_key}, id % 2000) AS key"
+    rows = spark.range(80_000, numPartitions=8).selectExpr(key)
+    joined = lookup_join(rows, spark.range(2000).selectExpr("id AS key", "id AS value"), "key")
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 80_000 and max(sizes.values()) <= 10_000
+
+
 def test_ordinals_have_no_gaps_across_partitions(spark, many_partitions):
     rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS place").repartition(5)
     numbered = with_ordinal(rows, ["place"], "ord")
