@@ -15,7 +15,8 @@ from placewise.operators.approximate import approximate_nearest_join, approximat
 from placewise.operators.dictionaries import city_dictionary
 from placewise.operators.matching import FAR
 from placewise.operators.matrices import DECIMALS
-from placewise.operators.nearest import VECTOR, Search, nearest_join, nearest_others
+from placewise.operators.nearest import VECTOR, Search, nearest_join
+from placewise.operators.neighbours import nearest_others
 from placewise.reports.gazetteer import vector_cache_verdicts
 from placewise.sources.gazetteer import municipalities
 from placewise.sources.tables import Tables
@@ -32,13 +33,18 @@ def nearest_city_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_nearest_city_vector(
-    spark: SparkSession, data_dir: str, recall: float = 0.9
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, recall: float = 0.9
 ) -> DataFrame:
-    """Match name vectors to city vectors with far fewer comparisons, at a stated recall."""
-    tables = Tables(spark, data_dir)
-    cities = materialize(_cities(tables).drop("city_key"))
-    names = _all_names(tables)
-    matches = approximate_nearest_join(names, cities, _BY_DISTANCE, recall=recall, near=FAR)
+    """Match name vectors to city vectors with far fewer comparisons, at a stated recall.
+
+    With a `work_dir`, the index is kept there and reused for as long as the cities stay the same.
+    """
+    tables, path = Tables(spark, data_dir), None
+    cities, names = _cities(tables).drop("city_key"), _all_names(tables)
+    if work_dir:
+        digest = cities.agg(F.hex(F.bit_xor(F.xxhash64(*cities.columns)))).first()[0]
+        path = f"{work_dir}/models/city_cells/{digest}-{recall}"
+    matches = approximate_nearest_join(names, cities, _BY_DISTANCE, 1, recall, FAR, path)
     return matches.drop("rank")
 
 

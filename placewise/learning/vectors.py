@@ -5,7 +5,7 @@ Only sums leave the tasks: a few rows of `width` numbers each, however many vect
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.operators.kmeans import draw_centres, lloyd_step, matrix_sum
 from placewise.operators.matrices import nearest_centres, squared_lengths, to_arrays, to_matrix
 from placewise.operators.nearest import VECTOR
 from placewise.storage.files import write_table
 
-_SEED_CANDIDATES = 4096
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -34,9 +33,9 @@ class Clustering:
         Each step is one pass over `vectors`, which should be stored or materialized.
         """
         centres = _starting_centres(vectors, width, k)
-        means, cost = _lloyd_step(vectors, centres)
+        means, cost = lloyd_step(vectors, centres)
         while True:
-            next_means, next_cost = _lloyd_step(vectors, means)
+            next_means, next_cost = lloyd_step(vectors, means)
             if cost - next_cost <= tolerance * abs(cost):
                 return cls(centres, means)
             centres, means, cost = means, next_means, next_cost
@@ -71,7 +70,7 @@ class Reduction:
             extended = np.column_stack([matrix, np.ones(len(matrix))])
             return extended.T @ extended
 
-        totals = _matrix_sum(vectors, width, moments, (width + 1, width + 1))
+        totals = matrix_sum(vectors, width, moments, (width + 1, width + 1))
         sums, count = totals[-1, :-1], max(totals[-1, -1], 1)
         _, eigenvectors = np.linalg.eigh(totals[:-1, :-1] - np.outer(sums, sums) / count)
         return cls(sums / count, eigenvectors.T[::-1][:dimensions])
@@ -101,53 +100,14 @@ class Reduction:
 
 
 def _starting_centres(vectors: DataFrame, width: int, k: int) -> np.ndarray:
-    """Seed by k-means++ (Arthur and Vassilvitskii, 2007) among a bounded sample."""
-    share = min(1.0, _SEED_CANDIDATES / max(vectors.count(), 1))
-    sample = to_matrix(vectors.select(VECTOR).sample(share, seed=0).toArrow()[VECTOR], width)
-    if not len(sample):
-        return np.zeros((1, width))
-    rng, centres = np.random.default_rng(0), [sample[0]]
-    gaps = squared_lengths(sample - centres[0])
-    while len(centres) < k and gaps.any():
-        centres.append(sample[rng.choice(len(sample), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, squared_lengths(sample - centres[-1]))
-    return np.array(centres)
-
-
-def _lloyd_step(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the clusters around `centres`, and the clusters' cost about those means."""
-    k, width = centres.shape
-
-    def cluster_totals(matrix: np.ndarray) -> np.ndarray:
-        cluster = nearest_centres(matrix, centres)[:, 0]
-        offsets = matrix - centres[cluster]
-        terms = np.column_stack([offsets, np.ones(len(matrix)), squared_lengths(offsets)])
-        return np.eye(k)[cluster].T @ terms
-
-    totals = _matrix_sum(vectors, width, cluster_totals, (k, width + 2))
-    sums, counts, squares = totals[:, :width], totals[:, [width]], totals[:, -1]
-    shifts = sums / np.maximum(counts, 1)
-    return centres + shifts, squares.sum() - np.vdot(sums, shifts)
-
-
-def _matrix_sum(
-    vectors: DataFrame,
-    width: int,
-    summarise: Callable[[np.ndarray], np.ndarray],
-    shape: tuple[int, int],
-) -> np.ndarray:
-    """Sum `summarise` over all batches: first within each task, then cell by cell in Spark."""
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (summarise(to_matrix(batch[VECTOR], width)) for batch in batches)
-        total = sum(parts, np.zeros(shape)).ravel()
-        yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
-
-    partials = vectors.select(VECTOR).mapInArrow(partial_sum, "cell bigint, value double")
-    cells, values = partials.groupBy("cell").sum("value").toArrow().columns
-    result = np.zeros(shape)
-    result.flat[cells.to_numpy()] = values.to_numpy()
-    return result
+    """Seed as k-means++ does (Arthur and Vassilvitskii, 2007), doubling the centres per pass."""
+    centres = np.zeros((0, width))
+    while len(centres) < k:
+        drawn = draw_centres(vectors, centres, min(max(len(centres), 1), k - len(centres)))
+        if not len(drawn):
+            break
+        centres = np.vstack([centres, drawn])
+    return centres if len(centres) else np.zeros((1, width))
 
 
 def _with_columns(

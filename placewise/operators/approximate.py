@@ -1,42 +1,112 @@
 """A nearest-neighbour join that trades a stated share of its matches for speed.
 
 Candidates are divided into cells around k-means centres, and a query searches only the cells
-nearest to it (an inverted-file index; Sivic and Zisserman, 2003). How many cells that takes depends
-on the data, so it is measured: a sample of the queries is searched exactly first.
+nearest to it (an inverted-file index; Sivic and Zisserman, 2003). There are as many cells as the
+square root of the number of candidates, and they are fitted to all of them. How many a query must
+search depends on the data, so it is measured against the exact join. Neither size limits nor
+partitioning change the answers.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.concurrency import in_parallel
-from placewise.operators.matrices import nearest_centres, to_arrays, to_matrix
-from placewise.operators.nearest import (
-    VECTOR,
-    Search,
-    as_neighbours,
-    fits_a_task,
-    nearest_join,
-    without_self,
-)
+from placewise.functions.columns import quoted
+from placewise.operators.kmeans import fit_centres
+from placewise.operators.matrices import VECTOR, nearest_centres, to_arrays, to_matrix
+from placewise.operators.nearest import Search, nearest_join
+from placewise.operators.neighbours import as_neighbours, without_self
+from placewise.storage.files import is_committed, write_table
 from placewise.storage.scratch import materialize
 
-_SEED = 7
-_MAX_CELLS = 2048
-_TRAINING_ROWS_PER_CELL = 32
-_TRAINING_STEPS = 8
-_CALIBRATION_QUERIES = 1500
+_TRAINING_STEPS = 3
 _STANDARD_ERRORS = 4
 
-# Sending a query to another task costs about as much as comparing it with this many candidates.
-_SHUFFLED_CELL_ROWS = 2048
+# Recall is measured on this many times the square root of the number of queries.
+_CALIBRATION_FACTOR = 24
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Candidates with their `cell`, the cells' centres, and how many of them a query searches."""
+
+    placed: DataFrame
+    centres: np.ndarray
+    probes: int
+
+    @classmethod
+    def fit(
+        cls,
+        queries: DataFrame,
+        candidates: DataFrame,
+        search: Search,
+        k: int,
+        recall: float,
+        near: float,
+    ) -> CellIndex:
+        """Build the index that `approximate_nearest_join` needs for such queries."""
+        size, query_count = in_parallel(queries.sparkSession, candidates.count, queries.count)
+        centres = np.zeros((1, search.width))
+        if size:
+            centres = fit_centres(candidates, search.width, math.isqrt(size), _TRAINING_STEPS)
+        if size and k > 1:
+            # Centres with too few members go, so that any one cell can answer a query in full.
+            members = dict(candidates.groupBy(_nearest_cells(centres, 1)[0]).count().collect())
+            least = min(k, max(members.values()))
+            centres = centres[sorted(cell for cell in members if members[cell] >= least)]
+        placed = materialize(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        every_cell = cls(placed, centres, len(centres))
+
+        identity = F.xxhash64(*map(quoted, queries.drop(VECTOR).columns))
+        share = _CALIBRATION_FACTOR / math.sqrt(max(query_count, 1))
+        measured = queries.where(F.pmod(identity, F.lit(2**40)) < share * 2**40)
+        return replace(every_cell, probes=every_cell._probes_for(measured, search, k, recall, near))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, width: int) -> CellIndex | None:
+        """What `save` wrote, or None if no complete index is there."""
+        if not is_committed(spark, f"{path}/cells"):
+            return None
+        cells = spark.read.parquet(f"{path}/cells").toArrow().sort_by("cell")
+        placed = spark.read.parquet(f"{path}/candidates")
+        return cls(placed, to_matrix(cells[VECTOR], width), cells["probes"][0].as_py())
+
+    def save(self, path: str) -> None:
+        """Write the candidates, and then the cells."""
+        numbers = np.arange(len(self.centres))
+        cells = pa.table({"cell": numbers, VECTOR: to_arrays(self.centres)})
+        cells = self.placed.sparkSession.createDataFrame(cells)
+        write_table(self.placed, f"{path}/candidates")
+        write_table(cells.withColumn("probes", F.lit(self.probes)), f"{path}/cells")
+
+    def nearest(self, queries: DataFrame, search: Search, k: int = 1) -> DataFrame:
+        """Give each query the `k` nearest candidates in the cells that it searches."""
+        by_cells = replace(search, group="cell", route=_router(self.centres, self.probes))
+        return nearest_join(queries, self.placed, by_cells, k)
+
+    def _probes_for(
+        self, queries: DataFrame, search: Search, k: int, recall: float, near: float
+    ) -> int:
+        """How many cells these queries must search to reach `recall`, with a safety margin."""
+        ranked = queries.withColumn("_ranking", _nearest_cells(self.centres, self.probes))
+        truth = nearest_join(ranked, self.placed, search, k)
+        inexact = truth.where((F.col("distance") > 0) & (F.col("distance") <= near))
+        depth = F.array_position("_ranking", F.col("cell"))
+        matches_by_depth = sorted(inexact.groupBy(depth).count().collect())
+        total, found = sum(count for _, count in matches_by_depth), 0
+        wanted = recall * total + _STANDARD_ERRORS * math.sqrt(recall * (1 - recall) * k * total)
+        for probes, count in matches_by_depth:
+            if (found := found + count) >= wanted:
+                return probes
+        return self.probes
 
 
 def approximate_nearest_join(
@@ -46,29 +116,22 @@ def approximate_nearest_join(
     k: int = 1,
     recall: float = 0.9,
     near: float = math.inf,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Like `nearest_join`, finding at least `recall` of the true matches no farther than `near`.
 
     Distances are always true ones, and a candidate equal to the query is always found. Every
     candidate needs a vector. Both inputs are read more than once, so they should be stored.
+
+    An index at `index_path` is used as it is, and a new one is left there. The caller must give
+    other candidates or settings another path.
     """
-    size, is_broadcast, query_count = in_parallel(
-        queries.sparkSession,
-        candidates.count,
-        lambda: fits_a_task(candidates, search.width),
-        queries.count,
-    )
-    cells = min(math.isqrt(size) if is_broadcast else size // _SHUFFLED_CELL_ROWS, _MAX_CELLS)
-    if cells <= k:
-        return nearest_join(queries, candidates, search, k)
-
-    training = _sample(candidates, size, cells * _TRAINING_ROWS_PER_CELL).select(VECTOR)
-    centres = _cell_centres(to_matrix(training.toArrow()[VECTOR], search.width), cells, k)
-    placed = materialize(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
-    sample = _sample(queries, query_count, _CALIBRATION_QUERIES)
-    probes = _probes_needed(sample, placed, centres, search, k, recall, near)
-    by_cells = replace(search, group="cell", route=_router(centres, probes))
-    return nearest_join(queries, placed, by_cells, k)
+    index = CellIndex.load(queries.sparkSession, index_path, search.width) if index_path else None
+    if index is None:
+        index = CellIndex.fit(queries, candidates, search, k, recall, near)
+        if index_path:
+            index.save(index_path)
+    return index.nearest(queries, search, k)
 
 
 def approximate_nearest_others(
@@ -81,24 +144,6 @@ def approximate_nearest_others(
     return without_self(matches, id_column, k)
 
 
-def _sample(df: DataFrame, size: int, wanted: int) -> DataFrame:
-    return df if size <= wanted else df.sample(fraction=wanted / size, seed=_SEED)
-
-
-def _cell_centres(sample: np.ndarray, cells: int, least_members: int) -> np.ndarray:
-    """Lloyd's k-means on the bounded sample.
-
-    Centres with too few members are dropped, so that any one cell can answer a query in full.
-    """
-    rng = np.random.default_rng(_SEED)
-    centres = sample[rng.permutation(len(sample))[:cells]]
-    for _ in range(_TRAINING_STEPS):
-        home = nearest_centres(sample, centres)[:, 0]
-        centres = np.array([sample[home == cell].mean(axis=0) for cell in np.unique(home)])
-    members = np.bincount(nearest_centres(sample, centres)[:, 0], minlength=len(centres))
-    return centres[members >= min(least_members, members.max())]
-
-
 def _router(centres: np.ndarray, count: int) -> Callable[[pa.Array], pa.Array]:
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         is_null = vectors.is_null().to_numpy(zero_copy_only=False)
@@ -112,23 +157,3 @@ def _router(centres: np.ndarray, count: int) -> Callable[[pa.Array], pa.Array]:
 
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
     return F.arrow_udf(_router(centres, count), "array<int>")(VECTOR)
-
-
-def _probes_needed(
-    sample: DataFrame,
-    placed: DataFrame,
-    centres: np.ndarray,
-    search: Search,
-    k: int,
-    recall: float,
-    near: float,
-) -> int:
-    """How many cells the sampled queries must search to reach `recall`, with a safety margin."""
-    ranked = sample.withColumn("_ranking", _nearest_cells(centres, len(centres)))
-    truth = nearest_join(ranked, placed, search, k)
-    inexact = truth.where((F.col("distance") > 0) & (F.col("distance") <= near))
-    depths = inexact.select(F.array_position("_ranking", F.col("cell"))).toArrow()[0].to_numpy()
-    if not len(depths):
-        return len(centres)
-    target = recall + _STANDARD_ERRORS * math.sqrt(recall * (1 - recall) * k / len(depths))
-    return len(centres) if target >= 1 else int(np.quantile(depths, target, method="higher"))

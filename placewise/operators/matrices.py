@@ -13,6 +13,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+# The column that holds a row's vector.
+VECTOR = "vector"
+
 # Distances are rounded before they are compared, so that ties do not depend on summation order.
 DECIMALS = 9
 

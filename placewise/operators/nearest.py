@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from placewise.functions.columns import quoted
 from placewise.operators.matrices import (
+    VECTOR,
     DenseBlock,
     SparseBlock,
     first_copies,
@@ -31,8 +32,6 @@ from placewise.operators.tiles import map_tiles
 from placewise.session import TASK_BYTES, size_limit
 from placewise.storage.scratch import materialize
 
-VECTOR = "vector"
-
 # A task holds each element of a candidate in double and in single precision.
 _BYTES_PER_ELEMENT = 12
 
@@ -64,43 +63,9 @@ def nearest_join(
     return Candidates(candidates, search).nearest(queries, k)
 
 
-def nearest_others(items: DataFrame, id_column: str, width: int, k: int = 1) -> DataFrame:
-    """Give each `(id_column, vector)` row its `k` nearest other rows, with nothing broadcast.
-
-    Returns `id_column`, `neighbour_id`, `distance` and `rank`; a row without any has no result.
-    """
-    items = materialize(items.select(id_column, VECTOR))
-    candidates = as_neighbours(items, id_column, k)
-    found = Candidates(candidates, Search(width, ["neighbour_id"]), broadcast=False)
-    return without_self(found.nearest(items, k + 1), id_column, k)
-
-
-def as_neighbours(items: DataFrame, id_column: str, k: int) -> DataFrame:
-    """The candidates of a self-join. Of equal vectors only the first `k + 1` can be chosen."""
-    # Two 64-bit hashes stand for the vector, since sorting many equal arrays is very slow.
-    copies = Window.partitionBy(F.xxhash64(VECTOR), F.xxhash64(F.reverse(VECTOR)))
-    copy_no = F.row_number().over(copies.orderBy("neighbour_id"))
-    return materialize(
-        items.select(F.col(id_column).alias("neighbour_id"), VECTOR)
-        .withColumn("_copy", copy_no)
-        .where(F.col("_copy") <= k + 1)
-        .drop("_copy")
-    )
-
-
-def without_self(matches: DataFrame, id_column: str, k: int) -> DataFrame:
-    """Reduce the `k + 1` matches of each row in a self-join to the `k` best other rows."""
-    best_first = Window.partitionBy(id_column).orderBy("rank")
-    return (
-        matches.where(F.col("neighbour_id") != F.col(id_column))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-    )
-
-
 def fits_a_task(candidates: DataFrame, width: int) -> bool:
     """Whether every task can afford its own copy of a stored table of candidates."""
-    size = measure(candidates.drop(VECTOR))
+    size = measure(candidates, VECTOR)
     needed = size.bytes + size.rows * width * _BYTES_PER_ELEMENT
     return needed <= size_limit(candidates.sparkSession, TASK_BYTES)
 

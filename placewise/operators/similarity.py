@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +38,17 @@ def similar_pairs(
         block = DenseBlock(to_matrix(right[VECTOR], width))
         none = np.empty((2, 0), np.int64)
         a, b = np.concatenate([none, *block.within(queries, max_distance)], axis=1)
+        # A pair is reported only in the first bucket that it shares.
+        is_first = ~(_earlier(left, width)[a] & _earlier(right, width)[b]).any(axis=1)
+        a, b = a[is_first], b[is_first]
         distance = rounded(block.distances(queries, (a, b)))
-        return pa.table(
-            {"a": left["name"].take(a), "b": right["name"].take(b), "distance": distance}
-        )
-
-    schema = "a string, b string, distance double"
-    return (
-        _compare(names, column, max_distance, encoder, pairs_in_tile, schema)
-        .where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.min("distance").alias("distance"))
-    )
+        pairs = pa.table({"a": left["name"].take(a), "b": right["name"].take(b), "d": distance})
+        meets_itself = len(left) and pc.index(right["name"], left["name"][0]).as_py() >= 0
+        return pairs.filter(pc.less(pairs["a"], pairs["b"])) if meets_itself else pairs
+
+    schema = "a string, b string, d double"
+    pairs = _compare(names, column, max_distance, encoder, pairs_in_tile, schema)
+    return pairs.select(F.least("a", "b"), F.greatest("a", "b"), "d").toDF("a", "b", "distance")
 
 
 def similar_families(
@@ -90,13 +90,22 @@ def _compare(
         raise ValueError(f"Every pair of names lies within {max_distance}; choose less than 2.")
     items = materialize(encoder.embed(spread(names.select(F.col(column).alias("name"))), "name"))
     prefix = _prefix(_rarity(items, encoder.width), 1 - least_cosine**2)
-    sent = materialize(items.withColumn("bucket", F.explode(prefix)))
+    buckets = items.withColumn("earlier", prefix).select("*", F.posexplode("earlier"))
+    earlier = F.slice("earlier", 1, F.col("pos")).alias("earlier")
+    sent = materialize(buckets.select("name", VECTOR, earlier, F.col("col").alias("bucket")))
     key = ["name"]
     return map_tiles(
         sent, sent, work, schema, left_key=key, right_key=key, group="bucket", symmetric=True
     )
 
 
+def _earlier(rows: pa.Table, width: int) -> np.ndarray:
+    """For each row of a tile, a bit for every rarer bucket to which it was sent as well."""
+    lists, is_sent = rows["earlier"].combine_chunks(), np.zeros((len(rows), width), bool)
+    is_sent[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = True
+    return np.packbits(is_sent, axis=1)
+
+
 def _rarity(items: DataFrame, width: int) -> Column:
     """An array with each bucket's place among the `width` buckets, from rarest to commonest."""
     counts = np.zeros(width)

@@ -7,12 +7,13 @@ import pytest
 
 from placewise.operators.approximate import approximate_nearest_join
 from placewise.operators.matrices import DenseBlock, SparseBlock, rounded, unit_rows
-from placewise.operators.nearest import Search, nearest_join, nearest_others
+from placewise.operators.nearest import Search, nearest_join
+from placewise.operators.neighbours import cells_within_reach, nearest_others
 from placewise.operators.similarity import similar_families, similar_pairs
 from placewise.operators.tiles import map_tiles
 from placewise.session import TASK_BYTES
 from tests.comparison import assert_same_rows
-from tests.helpers import plan_of, table
+from tests.helpers import files_below, plan_of, table
 from tests.plain.text import Scan, spelling_vector
 
 QUERIES = "q int, side string, vector array<double>"
@@ -89,6 +90,14 @@ def test_nearest_others_among_many_copies(spark, tiny_limits):
     assert_same_rows(nearest_others(table(spark, rows, QUERIES), "q", 3, k=2).collect(), expected)
 
 
+def test_a_row_visits_only_the_cells_within_its_reach(spark):
+    centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 30.0]])
+    rows = [([1.0, 0.0], 0, reach) for reach in (15.9, 16.0, 224.0, float("inf"))]
+    searched = table(spark, rows, "vector array<double>, cell int, reach double")
+    visited = searched.select("reach", cells_within_reach(centres)).orderBy("reach").collect()
+    assert [cells for _, cells in visited] == [[], [1], [1], [1, 2]]
+
+
 def test_a_hot_group_is_cut_into_bounded_tiles(spark, tiny_limits):
     rows = spark.range(300).selectExpr("id", "if(id < 200, 0, id) AS g")
     schema = "id bigint, g bigint"
@@ -102,15 +111,23 @@ def test_a_hot_group_is_cut_into_bounded_tiles(spark, tiny_limits):
     assert sum(left * right for left, right in tiles) == 200**2 + 100
 
 
-def test_approximate_join_over_shuffled_cells(spark, configure):
+def test_approximate_join_is_the_same_under_any_plan(spark, configure, tmp_path):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(9000, 6))
     probes = points[:2500] + rng.normal(0, 0.2, (2500, 6))
     candidates = table(spark, enumerate(points.tolist()), "c int, vector array<double>")
     queries = table(spark, enumerate([*probes.tolist(), None]), "q int, vector array<double>")
+
+    def joined(partitions, **options):
+        sides = queries.repartition(partitions), candidates.repartition(partitions)
+        return sorted(approximate_nearest_join(*sides, Search(6, ["c"]), **options).collect())
+
+    first = joined(2, recall=0.9, index_path=str(tmp_path))
+    index = files_below(tmp_path)
+    assert joined(2, index_path=str(tmp_path)) == first and files_below(tmp_path) == index
     configure({TASK_BYTES: "0"})
-    result = approximate_nearest_join(queries, candidates, Search(6, ["c"]), recall=0.9)
-    *rows, unmatched = sorted(result.collect())
+    *rows, unmatched = joined(5, recall=0.9)
+    assert [*rows, unmatched] == first
     scan = Scan(range(len(points)), points.__getitem__)
     assert np.mean([row.c == scan.nearest(probes[row.q])[0] for row in rows]) >= 0.9
     assert len(rows) == len(probes) and unmatched == (len(probes), None, None, None)
@@ -128,7 +145,7 @@ def test_prefix_filtering_misses_no_pair(spark, either_plan):
     assert_same_rows(pairs.collect(), expected)
 
 
-def test_families_follow_chains_of_near_names(spark):
+def test_families_follow_chains_of_near_names(spark, either_plan):
     letters = "abcdefghijklmnopqrstuvwxyz0123456789"
     chain = [letters[start : start + 16] for start in range(20)]
     names = table(spark, zip([*chain, "outro"]), "name string")
