@@ -14,10 +14,10 @@ from placewise.encoders.sentence import onnx_encoder, sentence_transformer_encod
 from placewise.encoders.spelling import SPELLING
 from placewise.jobs.catalog import all_jobs
 from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS
-from placewise.plans.runs import normalize_table
+from placewise.plans.runs import load_exported_dictionaries, normalize_table
 from placewise.session import build_session
 from placewise.sources.dictionary_files import read_dictionary
-from placewise.storage.export import write_csv
+from placewise.storage.export import write_csv, write_dictionary_json
 from placewise.storage.files import write_table
 from placewise.storage.store import Store
 
@@ -58,13 +58,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file", help="a JSON object from key to value; it replaces the stored one")
     load.add_argument("--store", required=True)
 
+    for name, command, purpose in [
+        ("export-dictionaries", _export_dictionaries, "write both dictionaries out for editing"),
+        ("load-dictionaries", _load_dictionaries, "replace both by their edited export"),
+    ]:
+        exchange = commands.add_parser(name, help=purpose)
+        exchange.set_defaults(command=command)
+        exchange.add_argument("folder", help="holds one folder of JSON Lines for each dictionary")
+        exchange.add_argument("--store", required=True)
+
     run = commands.add_parser("run", help="run one of the ready-made jobs")
     run.set_defaults(command=_run)
     option = run.add_argument
     option("job", choices=all_jobs(), metavar="JOB", help="a name from the `jobs` command")
     option("data_dir", help="the folder with the input tables")
     option("--work-dir", help="the folder for the job's store, output and quarantine")
-    option("--model-dir", help="the sentence model, for the job that needs one")
+    option("--model-dir", help="an ONNX sentence model, for the job that takes one")
     option("--output", help="write the returned rows here instead of showing the first few")
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
@@ -102,6 +111,16 @@ def _import_dictionary(arguments: argparse.Namespace) -> None:
     Store(spark, arguments.store).save(arguments.kind, read_dictionary(spark, arguments.file))
 
 
+def _export_dictionaries(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store)
+    for kind in (CITIES, NEIGHBOURHOODS):
+        write_dictionary_json(store.dictionary(kind).read(), f"{arguments.folder}/{kind}")
+
+
+def _load_dictionaries(arguments: argparse.Namespace) -> None:
+    load_exported_dictionaries(Store(build_session(), arguments.store), arguments.folder)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     folders = {"work_dir": arguments.work_dir, "model_dir": arguments.model_dir}

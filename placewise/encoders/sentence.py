@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from hashlib import sha256
 
 import numpy as np
 from pyarrow.fs import FileSystem
@@ -18,6 +18,7 @@ from placewise.functions.arrays import usable_or_null
 from placewise.functions.columns import quoted
 from placewise.operators.matrices import unit_rows
 from placewise.operators.nearest import VECTOR
+from placewise.session import TASK_BYTES, size_limit
 from placewise.storage.files import arrow_uri, exists
 
 Model = Callable[[list[str]], np.ndarray]
@@ -68,10 +69,35 @@ def onnx_encoder(
         raise FileNotFoundError(f"{folder} must hold {' and '.join(_ONNX_FILES)}.")
     contents = spark.read.format("binaryFile").load(paths)
     digest = contents.agg(F.hex(F.bit_xor(F.xxhash64("content")))).first()[0].lower()
-    load = partial(_load_onnx, *(arrow_uri(spark, path) for path in paths), width, window_tokens)
+    uris = [arrow_uri(spark, path) for path in paths]
+
+    def load() -> Model:
+        return _load_onnx(*map(_read_bytes, uris), width, window_tokens)
+
     return ModelEncoder(f"onnx-{digest}-{window_tokens}", width, load)
 
 
+def table_encoder(models: DataFrame, width: int = 384, window_tokens: int = 256) -> ModelEncoder:
+    """Like `onnx_encoder`, for the `network` and `tokenizer` of a table's greatest `model_id`.
+
+    The model is broadcast, so it must fit `spark.placewise.taskBytes`.
+    """
+    spark, size = models.sparkSession, F.octet_length("network") + F.octet_length("tokenizer")
+    model_id, model_bytes = models.agg(F.max("model_id"), F.max_by(size, "model_id")).first()
+    if model_id is None:
+        raise ValueError("The table holds no sentence model.")
+    if model_bytes > size_limit(spark, TASK_BYTES):
+        raise ValueError(f"Model {model_id} exceeds {TASK_BYTES}; give it as a folder of files.")
+    chosen = models.where(F.col("model_id") == model_id).first()
+    contents = bytes(chosen.network), chosen.tokenizer.encode()
+    shared, digest = spark.sparkContext.broadcast(contents), sha256(b"".join(contents)).hexdigest()
+
+    def load() -> Model:
+        return _load_onnx(*shared.value, width, window_tokens)
+
+    return ModelEncoder(f"onnx-{digest[:16]}-{window_tokens}", width, load)
+
+
 def sentence_transformer_encoder(name: str, width: int = 384) -> ModelEncoder:
     """A model of the `sentence-transformers` package, which the executors must have installed."""
 
@@ -85,15 +111,15 @@ def sentence_transformer_encoder(name: str, width: int = 384) -> ModelEncoder:
     return ModelEncoder("sentence-" + re.sub(r"[^\w.-]", "_", name), width, load)
 
 
-def _load_onnx(model_path: str, tokenizer_path: str, width: int, window_tokens: int) -> Model:
+def _load_onnx(network: bytes, vocabulary: bytes, width: int, window_tokens: int) -> Model:
     import onnxruntime
     from tokenizers import Tokenizer
 
     options = onnxruntime.SessionOptions()
     # Spark already runs one task on each core.
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(_read_bytes(model_path), options)
-    tokenizer = Tokenizer.from_buffer(_read_bytes(tokenizer_path))
+    session = onnxruntime.InferenceSession(network, options)
+    tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_padding()
     tokenizer.enable_truncation(window_tokens)
 

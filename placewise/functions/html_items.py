@@ -29,6 +29,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -97,11 +98,18 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         for parts in self._reading.values():
-            parts.append(unescape(text))
+            parts.append(_decoded(text))
+
+
+def _decoded(text: str) -> str:
+    """Decode entities. `unescape` fails on very long numbers; eight digits are beyond Unicode."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text)
+    return unescape(text)
 
 
 def _has_class(attributes: str, css_class: str) -> bool:
     if css_class not in attributes and "&" not in attributes:
         return False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return css_class in unescape(values.get("class", "")).split()
+    return css_class in _decoded(values.get("class", "")).split()

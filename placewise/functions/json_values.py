@@ -1,92 +1,159 @@
-"""Strict JSON parsing and typing on top of Spark's VARIANT type.
+"""Strict JSON parsing, and typing that lets no value harm the rest of its record.
 
-A variant remembers whether a value was written as a string, a number or something else, which a
-schema-driven parse forgets. So one value of the wrong type becomes null without harming the rest
-of its record. The functions that type a value take the SQL name of a variant column or field.
+A parsed value is a struct of its `kind` and its `text`. It remembers whether it was written as a
+string, a number or something else, which a schema-driven parse forgets. The kinds are `null`,
+`boolean`, `integer`, `real`, `string`, `array` and `object`; the last two have JSON as their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from placewise.functions.arrays import bind
+from placewise.functions.json_parser import parse_documents
+
+VALUE = "struct<kind string, text string>"
+OBJECT = f"map<string,{VALUE}>"
+NUMBER_KINDS = ("integer", "real")
 
-OBJECT = "map<string,variant>"
+# Numerals that a variant would round, or of which it would forget whether they are integers.
+_LONG_NUMERAL = "[0-9](?:[0-9]{18}|[0-9.]{15,40}[eE])"
+_VARIANT_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the session parse objects that give a key twice; the last value counts.
+def with_documents(df: DataFrame, documents: Mapping[str, tuple[Column, str]]) -> DataFrame:
+    """For each `name: (texts, shape)`, add the array of parsed `texts` as the column `name`.
 
-    Spark offers this only as a session setting. Without it `parse_document` rejects them.
+    A text counts only if it is, as a whole, one JSON value of the `shape`; else it gives null.
+    Inside it, a part that does not have its declared shape is null on its own.
+
+    Texts are parsed in the JVM, as variants. Those have limits on size, depth and precision, so
+    whatever fails there gets a second reading by `parse_unlimited`. Both give the same values.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    first, second = [], {}
+    for name, (texts, shape) in documents.items():
+        first.append(_parse_variants(texts, shape).alias(name))
+        failed = F.zip_with(texts, name, lambda text, parsed: F.when(parsed.isNull(), text))
+        second[name] = F.zip_with(name, parse_unlimited(failed, shape), F.nvl)
+    # Coming from a generator, the first reading is not copied into filters on the result.
+    return df.select("*", F.inline(F.array(F.struct(*first)))).withColumns(second) if first else df
 
 
-def parse_document(text: Column | str, data_type: str) -> Column:
-    """Parse a text that is, as a whole, one JSON value of the shape `data_type`; else give null.
+def parse_unlimited(texts: Column, shape: str) -> Column:
+    """Parse an array of texts in Python. Unlike a variant, this keeps the order of keys."""
+    data_type = T.DataType.fromDDL(shape)
+    arrow_type = to_arrow_type(data_type)
 
-    Inside the value, a part that does not have its declared shape is null on its own.
-    """
-    # Spark's parser stops after the first value and ignores what follows. Parsing the array
-    # `[text, marker]` exposes trailing text, because the marker then is not the second element.
-    marker = F.xxhash64(text)
-    return bind(
-        F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%s]", marker))),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == marker,
-            F.try_variant_get(pair, "$[0]", data_type),
-        ),
-    )
+    @F.arrow_udf(T.ArrayType(data_type))
+    def parse_json(lists: pa.Array) -> pa.Array:
+        parsed = parse_documents(lists.values, arrow_type)
+        return pa.ListArray.from_arrays(lists.offsets, parsed)
+
+    return parse_json(texts)
+
+
+def value_of(kind: str, content: Column) -> Column:
+    """A typed column as a parsed value."""
+    value = F.struct(F.lit(kind).alias("kind"), content.cast("string").alias("text"))
+    return bind(value, lambda bound: F.when(bound["text"].isNotNull(), bound))
 
 
-def json_type(value: str) -> Column:
+def json_type(value: Column) -> Column:
     """One of `null`, `boolean`, `number`, `string`, `array` and `object`."""
-    return F.expr(f"""
-        CASE substring_index(schema_of_variant({value}), '<', 1)
-            WHEN 'VOID' THEN 'null'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'STRING' THEN 'string'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE nvl2({value}, 'number', NULL)
-        END""")
-
-
-def as_string(value: str) -> Column:
+    return F.when(value["kind"].isin(*NUMBER_KINDS), "number").otherwise(value["kind"])
+
+
+def as_string(value: Column) -> Column:
     """A JSON string, decoded; null for any other value."""
-    return _cast_if(f"schema_of_variant({value}) = 'STRING'", value, "string")
+    return _text_if(value, "string")
+
+
+def as_boolean(value: Column) -> Column:
+    """JSON's `true` or `false`; null for any other value."""
+    return _text_if(value, "boolean").cast("boolean")
 
 
-def as_integer(value: str) -> Column:
+def as_integer(value: Column) -> Column:
     """A JSON integer within 64 bits; null for any other value."""
-    return _cast_if(f"schema_of_variant({value}) = 'BIGINT'", value, "bigint")
+    return _text_if(value, "integer").try_cast("bigint")
 
 
-def as_number(value: str) -> Column:
+def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value."""
-    return _cast_if(f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'", value, "double")
+    return _text_if(value, *NUMBER_KINDS).try_cast("double")
 
 
-def as_whole_number(value: str) -> Column:
+def as_whole_number(value: Column) -> Column:
     """A whole number (`2.0` counts) or a string of digits, within 64 bits; else null."""
-    kind, number = f"schema_of_variant({value})", f"try_cast({value} AS double)"
-    is_whole = f"""
-        CASE {kind}
-            WHEN 'BIGINT' THEN true
-            WHEN 'STRING' THEN btrim(string({value}), '0123456789') = ''
-            WHEN 'DOUBLE' THEN {number} = rint({number}) AND {number} < pow(2, 63)
-            ELSE {kind} LIKE 'DECIMAL(%,0)'
-        END"""
-    return _cast_if(is_whole, value, "bigint")
-
-
-def as_name(value: str) -> Column:
-    """A string unchanged, or an integer as its decimal text; else null."""
-    kind = f"schema_of_variant({value})"
-    is_wide_integer = f"{kind} LIKE 'DECIMAL(%,0)' AND try_cast({value} AS bigint) IS NULL"
-    return _cast_if(f"{kind} IN ('STRING', 'BIGINT') OR ({is_wide_integer})", value, "string")
+    text, rough = value["text"], _text_if(value, "real").try_cast("double")
+    is_digits = (value["kind"] == "integer") | (F.btrim(as_string(value), F.lit("0123456789")) == "")
+    exact = text.try_cast("decimal(38,19)")
+    return (
+        F.when(is_digits, text.try_cast("bigint"))
+        .when(rough == 0, 0)
+        .when((rough == F.rint(rough)) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    )
 
 
-def _cast_if(condition: str, value: str, data_type: str) -> Column:
-    return F.expr(f"CASE WHEN {condition} THEN try_variant_get({value}, '$', '{data_type}') END")
+def as_name(value: Column) -> Column:
+    """A string unchanged, or an integer as its decimal text; else null."""
+    return _text_if(value, "string", "integer")
+
+
+def as_variant(value: Column) -> Column:
+    """Any value but JSON's null. What a variant cannot hold exactly is kept as its JSON text."""
+    text = value["text"]
+    would_round = value["kind"].isin(*NUMBER_KINDS) & text.rlike("[0-9.]{39}|[0-9.]{19}[eE]")
+    parsed = F.when((value["kind"] != "string") & ~would_round, F.try_parse_json(text))
+    return F.coalesce(parsed, text.cast("variant"))
+
+
+def _text_if(value: Column, *kinds: str) -> Column:
+    return F.when(value["kind"].isin(*kinds), value["text"])
+
+
+def _parse_variants(texts: Column, shape: str) -> Column:
+    data_type = T.DataType.fromDDL(shape.replace(VALUE, "variant"))
+
+    def parse(text: Column) -> Column:
+        # Spark's parser stops after the first value and ignores what follows. Parsing the array
+        # `[text, marker]` exposes trailing text, because the marker then is not the second element.
+        marker = F.xxhash64(text)
+        pair = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%s]", marker)))
+        document = bind(
+            F.when(~text.rlike(_LONG_NUMERAL), pair),
+            lambda bound: F.when(
+                F.try_variant_get(bound, "$[1]", "bigint") == marker,
+                F.try_variant_get(bound, "$[0]", shape.replace(VALUE, "variant")),
+            ),
+        )
+        return bind(document, lambda bound: _without_variants(bound, data_type))
+
+    return F.transform(texts, parse)
+
+
+def _without_variants(column: Column, shape: T.DataType) -> Column:
+    if isinstance(shape, T.ArrayType):
+        return F.transform(column, lambda item: _without_variants(item, shape.elementType))
+    if isinstance(shape, T.MapType):
+        return F.transform_values(column, lambda _, item: _without_variants(item, shape.valueType))
+    if isinstance(shape, T.StructType):
+        fields = [_without_variants(column[f.name], f.dataType).alias(f.name) for f in shape]
+    else:
+        names = [F.lit(name) for pair in _VARIANT_KINDS.items() for name in pair]
+        kind = F.create_map(*names)[F.substring_index(F.schema_of_variant(column), "<", 1)]
+        fields = [F.nvl(kind, F.lit("real")).alias("kind"), column.cast("string").alias("text")]
+    return F.when(column.isNotNull(), F.struct(*fields))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewise.config import ESTIMATES
 from placewise.plans.normalization import Normalization
@@ -17,6 +18,15 @@ CORE_COLUMNS = ("id", "id_modalidade", "status", "cidade", "bairro")
 RESULT_COLUMNS = ("row_idx", *CORE_COLUMNS, *ESTIMATES)
 
 
+def by_kind(dictionaries: dict[str, DataFrame]) -> DataFrame:
+    """The rows about both dictionaries in one table, each with its `kind`."""
+    cities, neighbourhoods = (
+        entries.select(F.lit(kind).alias("kind"), "*") for kind, entries in dictionaries.items()
+    )
+    both = cities.union(neighbourhoods)
+    return both.withColumnsRenamed({"key": "entry_key", "value": "entry_value"})
+
+
 def open_store(spark: SparkSession, work_dir: str | None) -> Store:
     """The store of a work folder."""
     return Store(spark, f"{work_folder(spark, work_dir)}/store")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.concurrency import in_parallel
-from placewise.jobs.common import open_run, open_store
+from placewise.jobs.common import by_kind, open_run, open_store
 from placewise.operators.aliases import resolve_chains
 from placewise.operators.dictionaries import CITIES, apply_edits, city_dictionary
 from placewise.plans.runs import build_cities, build_neighbourhoods
@@ -70,7 +70,7 @@ def merge_dictionary_edits(
         lambda: materialize(_edits(spark, data_dir, work)),
     )
     merged = in_parallel(spark, *(partial(store.merge_edits, kind, edits) for kind in stored))
-    return _by_kind(dict(zip(stored, merged)))
+    return by_kind(dict(zip(stored, merged)))
 
 
 def export_dictionaries_json(
@@ -79,7 +79,7 @@ def export_dictionaries_json(
     """Export both dictionaries as ordered JSON Lines for curators, and return what is written."""
     work = work_folder(spark, work_dir)
     stored = open_run(spark, data_dir, open_store(spark, work)).dictionaries()
-    return _by_kind(
+    return by_kind(
         {kind: write_dictionary_json(stored[kind], f"{work}/json/{kind}") for kind in stored}
     )
 
@@ -110,11 +110,3 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def _edits(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     files = Tables(spark, data_dir).read("dictionary_files")
     return load_entries(files, f"{work}/quarantine/dictionary_files")
-
-
-def _by_kind(dictionaries: dict[str, DataFrame]) -> DataFrame:
-    cities, neighbourhoods = (
-        entries.select(F.lit(kind).alias("kind"), "*") for kind, entries in dictionaries.items()
-    )
-    both = cities.union(neighbourhoods)
-    return both.withColumnsRenamed({"key": "entry_key", "value": "entry_value"})

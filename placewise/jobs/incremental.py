@@ -13,6 +13,7 @@ from placewise.jobs.common import RESULT_COLUMNS, open_run, open_store
 from placewise.operators.dictionaries import CITIES, apply_edits
 from placewise.operators.matching import NameMatcher
 from placewise.plans import incremental
+from placewise.plans.growth import GrowingDictionary
 from placewise.sources.dictionary_files import dictionary_entries
 from placewise.sources.tables import Tables
 from placewise.storage.files import write_table
@@ -41,9 +42,9 @@ def upsert_normalized_listings(
         lambda: run.normalized.select(*RESULT_COLUMNS, "delivered_at", "atualizado_em"),
         lambda: write_table(without_id, f"{work}/quarantine/listings_without_id"),
     )
-    table = SnapshotTable(spark, f"{work}/current_listings")
-    for month, load in incremental.monthly_loads(normalized, f"{work}/staging/listings"):
-        incremental.upsert_listings(table, incremental.load_number(month), load)
+    table = incremental.current_listings(spark, f"{work}/current_listings")
+    for load in incremental.monthly_loads(normalized, f"{work}/loads/listings", table.loads()):
+        incremental.upsert_listings(table, load.number, load.rows)
     return table.read().select("id", "row_idx", "id_modalidade", "status", *ESTIMATES, "n_versions")
 
 
@@ -52,13 +53,29 @@ def extend_match_cache(
 ) -> DataFrame:
     """Grow a table of city matches month by month, so each load matches only unseen names."""
     work, run = work_folder(spark, work_dir), open_run(spark, data_dir)
-    cache = SnapshotTable(spark, f"{work}/match_cache")
-    deliveries = run.listings.select("cidade", "delivered_at")
-    for month, load in incremental.monthly_loads(deliveries, f"{work}/staging/typed_cities"):
-        incremental.extend_cache(cache, month, load, run.city_matcher)
+    cache = incremental.match_cache(spark, f"{work}/match_cache")
+    deliveries = run.listings.select("row_idx", "cidade", "delivered_at")
+    for load in incremental.monthly_loads(deliveries, f"{work}/loads/typed_cities", cache.loads()):
+        incremental.extend_cache(cache, load, run.city_matcher)
     return cache.read()
 
 
+def grow_neighbourhood_dictionary(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Extend the neighbourhood dictionary by each month's new cities, and revise the matches.
+
+    It has a store of its own, because its dictionary is in the order of the deliveries.
+    """
+    work = f"{work_folder(spark, work_dir)}/growing"
+    run = open_run(spark, data_dir, open_store(spark, work))
+    growing = GrowingDictionary(run, work)
+    deliveries = run.listings.select("row_idx", "cidade", "bairro", "delivered_at")
+    for load in incremental.monthly_loads(deliveries, f"{work}/loads", growing.listings.loads()):
+        growing.add(*load)
+    return growing.result()
+
+
 def rematch_after_dictionary_change(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewise.config import ESTIMATES, ListingRules
-from placewise.encoders.sentence import onnx_encoder
-from placewise.functions.columns import select_or_null
+from placewise.encoders.sentence import onnx_encoder, table_encoder
+from placewise.functions.columns import constant, select_or_null
 from placewise.jobs.common import CORE_COLUMNS, RESULT_COLUMNS, open_store
 from placewise.jobs.dictionaries import merge_dictionary_edits
-from placewise.plans.runs import normalize_export_folder, normalize_table
+from placewise.plans.runs import ALL_FIELDS, normalize_export_folder, normalize_table
+from placewise.sources.listing_files import EXPORT_SCHEMA, ExportSchema
 from placewise.sources.tables import Tables
 from placewise.storage.export import read_csv, write_csv, write_text_files
 from placewise.storage.scratch import work_folder
 
+_RECORD_COLUMNS = ("row_idx", "file_id", "pos", *CORE_COLUMNS)
+
 
 def normalize_listings(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -35,18 +39,41 @@ def normalize_listing_files(
 
     Each row keeps its file and position, so that an estimate can be traced to its delivery.
     """
-    work = work_folder(spark, work_dir)
-    archive = Tables(spark, data_dir).read_spread("listing_files")
-    write_text_files(archive.withColumnRenamed("layout", "subfolder"), f"{work}/exports")
-    result = normalize_export_folder(
-        spark,
-        f"{work}/exports",
-        sources_path=data_dir,
-        store_path=open_store(spark, work).path,
-        output_path=f"{work}/normalized/listing_files",
-        quarantine_path=f"{work}/quarantine/listing_files",
+    result = _normalize_exports(spark, data_dir, work_dir, EXPORT_SCHEMA)
+    return result.select(*_RECORD_COLUMNS, *ESTIMATES)
+
+
+def normalize_files_with_all_fields(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Normalise the export files, carrying every field that any record has into the result.
+
+    The written table has them all. Returned are their names as `further_columns`, and a few that
+    listings usually have, each null unless it has its usual type.
+    """
+    result = _normalize_exports(spark, data_dir, work_dir, ALL_FIELDS)
+    further = sorted(set(result.columns) - {*_RECORD_COLUMNS, "preco", *ESTIMATES})
+
+    def field(name: str, path: str = "$") -> Column:
+        stored = F.col(name) if name in result.columns else F.lit(None)
+        return F.try_variant_get(stored.cast("variant"), path, "variant")
+
+    def typed(value: Column, kinds: str, data_type: str) -> Column:
+        return F.when(F.schema_of_variant(value).rlike(f"^(?:{kinds})"), value.try_cast(data_type))
+
+    rooms = field("detalhes", "$.quartos")
+    is_whole = typed(rooms, "BIGINT|DECIMAL|DOUBLE", "double") % 1 == 0
+    return result.select(
+        *_RECORD_COLUMNS,
+        typed(field("preco"), "DOUBLE", "double").alias("preco"),
+        typed(field("descricao"), "STRING", "string").alias("descricao"),
+        typed(field("tipo"), "STRING", "string").alias("tipo"),
+        F.when(is_whole, rooms.try_cast("bigint")).alias("quartos"),
+        typed(field("comodidades"), "ARRAY<(?:STRING|VOID)>", "array<string>").alias("comodidades"),
+        typed(field("destaque"), "BOOLEAN", "boolean").alias("destaque"),
+        *ESTIMATES,
+        constant(further, "array<string>").alias("further_columns"),
     )
-    return result.select("row_idx", "file_id", "pos", *CORE_COLUMNS, *ESTIMATES)
 
 
 def normalize_with_stored_dictionaries(
@@ -82,10 +109,16 @@ def normalize_advertiser_places(
 
 
 def normalize_with_sentence_model(
-    spark: SparkSession, data_dir: str, model_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Normalise the listings by meaning, with the ONNX sentence model in `model_dir`."""
-    encoder = onnx_encoder(spark, model_dir)
+    """Normalise the listings with a transformer sentence model as the encoder.
+
+    It is the ONNX export in `model_dir`, or else the latest of the table `sentence_models`.
+    """
+    if model_dir:
+        encoder = onnx_encoder(spark, model_dir)
+    else:
+        encoder = table_encoder(Tables(spark, data_dir).read("sentence_models"))
     result = _normalize(spark, data_dir, "listings", work_dir, encoder=encoder)
     return result.select(*RESULT_COLUMNS)
 
@@ -101,6 +134,23 @@ def export_results_csv(
     return select_or_null(exported, columns, "preco double, descricao string")
 
 
+def _normalize_exports(
+    spark: SparkSession, data_dir: str, work_dir: str | None, schema: ExportSchema
+) -> DataFrame:
+    work = work_folder(spark, work_dir)
+    archive = Tables(spark, data_dir).read_spread("listing_files")
+    write_text_files(archive.withColumnRenamed("layout", "subfolder"), f"{work}/exports")
+    return normalize_export_folder(
+        spark,
+        f"{work}/exports",
+        sources_path=data_dir,
+        store_path=open_store(spark, work).path,
+        output_path=f"{work}/normalized/listing_files",
+        quarantine_path=f"{work}/quarantine/listing_files",
+        schema=schema,
+    )
+
+
 def _normalize(
     spark: SparkSession, data_dir: str, table: str, work_dir: str | None, **options: Any
 ) -> DataFrame:

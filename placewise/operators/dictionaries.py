@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placewise.functions.text import fold_key, lookup_key, title_case, transliterate
 from placewise.operators.lookup import lookup_join
 from placewise.operators.ordinals import with_ordinal
+from placewise.operators.sizes import no_larger_than
 
 CITIES = "cidades"
 NEIGHBOURHOODS = "bairros"
@@ -67,12 +68,27 @@ def restore_spelling(df: DataFrame, dictionary: DataFrame, text: Column | str) -
     A hit gives the entry's value as `city`, and a miss the lower-cased text that was looked up.
     """
     entries = dictionary.select(F.col("key").alias("lookup_text"), F.col("value").alias("city"))
-    hits = lookup_join(df.withColumn("lookup_text", lookup_key(text)), entries, "lookup_text")
+    texts = df.withColumn("lookup_text", lookup_key(text))
+    hits = lookup_join(texts, no_larger_than(entries, dictionary), "lookup_text")
     return hits.withColumns(
         {"city": F.coalesce("city", "lookup_text"), "found": F.isnotnull("city")}
     )
 
 
+def dictionary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each key of either version with both values and places, and the `change` between them."""
+    old = old.select("key", F.col("value").alias("old_value"), F.col("ord").alias("old_ord"))
+    new = new.select("key", F.col("value").alias("new_value"), F.col("ord").alias("new_ord"))
+    change = (
+        F.when(F.isnull("old_ord"), "added")
+        .when(F.isnull("new_ord"), "removed")
+        .when(F.col("old_value").eqNullSafe(F.col("new_value")), "kept")
+        .otherwise("changed")
+    )
+    both = old.join(new, "key", "full")
+    return both.select("key", "old_value", "new_value", "old_ord", "new_ord", change.alias("change"))
+
+
 def apply_edits(dictionary: DataFrame, edits: DataFrame) -> DataFrame:
     """Upsert hand-made entries, in the order in which their files were saved.
 

@@ -17,8 +17,9 @@ from placewise.functions.columns import quoted
 from placewise.functions.text import spelling, transliterate
 from placewise.operators.approximate import approximate_nearest_join
 from placewise.operators.dictionaries import restore_spelling
-from placewise.operators.lookup import lookup_join, lookup_joins
+from placewise.operators.lookup import Lookup, lookup_join, lookup_joins
 from placewise.operators.nearest import VECTOR, Candidates, Search
+from placewise.operators.sizes import measured, no_larger_than
 from placewise.session import spread
 from placewise.storage.scratch import materialize
 
@@ -41,7 +42,7 @@ class NameMatcher:
     ) -> None:
         self._encoder = encoder
         if VECTOR not in dictionary.columns:
-            dictionary = encoder.embed(dictionary, "key")
+            dictionary = no_larger_than(encoder.embed(dictionary, "key"), dictionary)
         self._candidates = Candidates(dictionary, Search(encoder.width, ["ord"], group))
 
     def match(self, names: DataFrame, column: str, k: int = 1) -> DataFrame:
@@ -113,7 +114,7 @@ def match_approximately(
 def with_city_key(rows: DataFrame, matcher: NameMatcher) -> DataFrame:
     """Append the nearest `city_key` to rows that have a `cidade`, matching each name once."""
     matches = match_cities(rows.select("cidade").distinct(), matcher)
-    return lookup_join(rows, materialize(matches.select("cidade", "city_key")), "cidade")
+    return lookup_join(rows, measured(matches.select("cidade", "city_key")), "cidade")
 
 
 def distinct_cities(city_matches: DataFrame) -> DataFrame:
@@ -138,9 +139,13 @@ def add_estimates(
     rules: ListingRules = LISTING_RULES,
 ) -> DataFrame:
     """Append `cidade_estimada` and `bairro_estimado` from stored tables of the typed names."""
-    city, neighbourhood = rules.city_column, rules.neighbourhood_column
-    cities = cities.select(F.col("cidade").alias(city), "cidade_estimada")
-    neighbourhoods = neighbourhoods.select(F.col("bairro").alias(neighbourhood), "bairro_estimado")
-    return lookup_joins(
-        listings.drop(*ESTIMATES), [(cities, [city]), (neighbourhoods, [neighbourhood])]
-    )
+
+    def lookup(matches: DataFrame, typed: str, column: str, estimate: str) -> Lookup:
+        narrow = matches.select(F.col(typed).alias(column), estimate)
+        return no_larger_than(narrow, matches), [column]
+
+    lookups = [
+        lookup(cities, "cidade", rules.city_column, "cidade_estimada"),
+        lookup(neighbourhoods, "bairro", rules.neighbourhood_column, "bairro_estimado"),
+    ]
+    return lookup_joins(listings.drop(*ESTIMATES), lookups)

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from placewise.concurrency import in_parallel, stage
+from placewise.concurrency import stage
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.operators.matching import NameMatcher
-from placewise.storage.scratch import materialize
+from placewise.operators.sizes import measured, no_larger_than
 from placewise.storage.store import Store
 
 
@@ -29,29 +29,28 @@ class Canon:
     store: Store | None = None
     refresh: bool = False
 
+    @stage
+    def entries(self) -> DataFrame:
+        """The `(key, value, ord)` entries, which are usable before a new dictionary is stored."""
+        if self._is_new:
+            return measured(self.build())
+        return self.store.dictionary(self.kind).read().select("key", "value", "ord")
+
     @stage
     def dictionary(self) -> DataFrame:
-        """The `(key, value, ord)` entries."""
-        if self.store is None:
-            return self._built
-        stored = self.store.load_or_build(self.kind, lambda: self._built, self.refresh)
-        return stored.select("key", "value", "ord")
+        """The entries, once they are in the store, if there is one."""
+        if self.store is None or not self._is_new:
+            return self.entries
+        return self.store.load_or_build(self.kind, lambda: self.entries, self.refresh)
 
     @stage
     def matcher(self) -> NameMatcher:
-        """The matcher for the entries. Their vectors are made while new entries are stored."""
+        """The matcher for the entries."""
         if self.store is None:
-            return NameMatcher(self._built, self.encoder)
-        is_new = self.refresh or not self.store.has_dictionary(self.kind)
-        entries = self._built if is_new else self.dictionary
-
-        def prepare() -> NameMatcher:
-            embedded = self.store.with_vectors(self.kind, entries, self.encoder)
-            return NameMatcher(embedded, self.encoder)
-
-        matcher, _ = in_parallel(self.store.spark, prepare, lambda: self.dictionary)
-        return matcher
+            return NameMatcher(self.entries, self.encoder)
+        embedded = self.store.with_vectors(self.kind, self.entries, self.encoder)
+        return NameMatcher(no_larger_than(embedded, self.entries), self.encoder)
 
     @stage
-    def _built(self) -> DataFrame:
-        return materialize(self.build())
+    def _is_new(self) -> bool:
+        return self.store is None or self.refresh or not self.store.has_dictionary(self.kind)

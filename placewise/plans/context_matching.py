@@ -35,7 +35,7 @@ def places_jointly(run: Normalization, contenders: int = 5, city_weight: float =
         run.spark,
         lambda: materialize(run.nearest_cities(contenders)),
         lambda: materialize(spread(run.listings.select("cidade", "bairro").dropna().distinct())),
-        lambda: run.taken_pages,
+        lambda: run.latest_pages,
     )
     ranked = ranked.select("cidade", "city_key", "rank", F.col("distance").alias("city_distance"))
     options = lookup_join(pairs, ranked, "cidade")

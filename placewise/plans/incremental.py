@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.encoders.base import Encoder
@@ -17,25 +18,39 @@ from placewise.sources.gazetteer import municipalities
 from placewise.storage.files import write_table
 from placewise.storage.scratch import materialize
 from placewise.storage.store import Store
-from placewise.storage.versions import SnapshotTable
+from placewise.storage.versions import AppendTable, MergedTable, SnapshotTable
 
 _NO_MONTH = date(1900, 1, 1)
 
 
-def monthly_loads(rows: DataFrame, staging_path: str) -> Iterator[tuple[date, DataFrame]]:
-    """Split rows by the month of `delivered_at`, oldest first.
+class Load(NamedTuple):
+    number: int
+    month: date
+    rows: DataFrame
 
-    They are staged in one folder per month, so that all loads together read them only once.
-    No rows make one empty load, before all others, so that the target table comes to exist.
-    """
-    staged = write_table(rows.withColumn("month", month_of("delivered_at")), staging_path, "month")
-    for (month,) in sorted(staged.select("month").distinct().collect()) or [(_NO_MONTH,)]:
-        yield month, staged.where(F.col("month") == month).drop("month")
 
+def monthly_loads(rows: DataFrame, folder: str, done: Collection[int]) -> Iterator[Load]:
+    """Split the rows that no earlier load had by the month of `delivered_at`, oldest first.
 
-def load_number(month: date) -> int:
-    """The number under which a month's load is recorded, such as 202403."""
-    return 100 * month.year + month.month
+    A ledger in `folder` records each load's `row_idx` values before it is handed out. So late rows
+    of a merged month make a further load, and a recorded load that is not `done` comes again. A
+    first call without rows makes one empty load, so that the target table comes to exist.
+    """
+    ledger = AppendTable(rows.sparkSession, f"{folder}/ledger")
+    rows, recorded = rows.withColumn("month", month_of("delivered_at")), ledger.loads()
+    for number in sorted(set(recorded) - set(done)):
+        entries = rows.sparkSession.read.parquet(ledger.folder(number))
+        month = entries.agg(F.max("month")).first()[0] or _NO_MONTH
+        yield Load(number, month, rows.join(entries, "row_idx", "left_semi").drop("month"))
+
+    new = rows.join(ledger.read(), "row_idx", "left_anti") if recorded else rows
+    # With one folder per month, all loads together read the new rows only once.
+    staged = write_table(new, f"{folder}/staging", "month")
+    months = sorted(month for (month,) in staged.select("month").distinct().collect())
+    for number, month in enumerate(months if recorded or months else [_NO_MONTH], len(recorded)):
+        own = staged.where(F.col("month") == month)
+        ledger.append(number, own.select("row_idx", "month"))
+        yield Load(number, month, own.drop("month"))
 
 
 def version_order() -> Column:
@@ -55,38 +70,43 @@ def current_versions(listings: DataFrame) -> DataFrame:
     )
 
 
-def upsert_listings(table: SnapshotTable, load: int, listings: DataFrame) -> DataFrame:
-    """Merge a load into the table of current versions. An older version never replaces a newer."""
-    return table.merge(load, listings.withColumn("n_versions", F.lit(1)), current_versions)
+def current_listings(spark: SparkSession, path: str) -> MergedTable:
+    """The table of current versions at `path`."""
+    return MergedTable(spark, path, ["id"], current_versions)
+
+
+def upsert_listings(table: MergedTable, load: int, listings: DataFrame) -> DataFrame:
+    """Merge a load into the `current_listings`. An older version never replaces a newer one."""
+    return table.merge(load, listings.withColumn("n_versions", F.lit(1)))
 
 
-def extend_cache(
-    cache: SnapshotTable, month: date, listings: DataFrame, matcher: NameMatcher
-) -> DataFrame:
-    """Merge a month's listings into the table of typed cities, matching only the new names."""
+def match_cache(spark: SparkSession, path: str) -> MergedTable:
+    """The table of typed cities at `path`. Only a name's first load stores its match."""
 
     def combine(entries: DataFrame) -> DataFrame:
-        merged = materialize(
-            entries.groupBy("cidade").agg(
-                F.max("city_key").alias("city_key"),
-                F.max("distance").alias("distance"),
-                F.min("first_month").alias("first_month"),
-                F.max("last_month").alias("last_month"),
-                F.sum("n_listings").alias("n_listings"),
-            )
+        return entries.groupBy("cidade").agg(
+            F.max("city_key").alias("city_key"),
+            F.max("distance").alias("distance"),
+            F.min("first_month").alias("first_month"),
+            F.max("last_month").alias("last_month"),
+            F.sum("n_listings").alias("n_listings"),
         )
-        is_new = F.col("first_month") == month
-        matched = match_cities(merged.where(is_new).drop("city_key", "distance"), matcher)
-        return merged.where(~is_new).union(matched.select(*merged.columns))
-
-    names = listings.groupBy("cidade").agg(
-        F.lit(None).cast("string").alias("city_key"),
-        F.lit(None).cast("double").alias("distance"),
-        F.lit(month).alias("first_month"),
-        F.lit(month).alias("last_month"),
+
+    return MergedTable(spark, path, ["cidade"], combine)
+
+
+def extend_cache(cache: MergedTable, load: Load, matcher: NameMatcher) -> DataFrame:
+    """Merge a load of listings into the `match_cache`, matching only the names that it lacks."""
+    if load.number in cache.loads():
+        return cache.read()
+    names = load.rows.groupBy("cidade").agg(
+        F.lit(load.month).alias("first_month"),
+        F.lit(load.month).alias("last_month"),
         F.count("*").alias("n_listings"),
     )
-    return cache.merge(load_number(month), names, combine)
+    new = names.join(cache.read(), "cidade", "left_anti") if cache.loads() else names
+    matches = match_cities(new.select("cidade"), matcher).select("cidade", "city_key", "distance")
+    return cache.merge(load.number, names.join(matches, "cidade", "left"))
 
 
 def refresh_city_vectors(store: Store, payloads: DataFrame, encoder: Encoder) -> DataFrame:

@@ -30,9 +30,10 @@ from placewise.operators.dictionaries import (
 )
 from placewise.operators.lookup import lookup_join, lookup_joins
 from placewise.operators.matching import NameMatcher
+from placewise.operators.sizes import measured
 from placewise.plans.canon import Canon
 from placewise.session import spread
-from placewise.sources.directory import listed_names, pages_until_empty, state_pages
+from placewise.sources.directory import city_pages, listed_names, pages_until_empty, state_pages
 from placewise.sources.gazetteer import municipalities
 from placewise.sources.tables import Tables
 from placewise.storage.files import write_table
@@ -109,7 +110,11 @@ class Normalization:
 
     def names_listed_by(self, cities: DataFrame) -> DataFrame:
         """The directory's names for any table of distinct `city_key` values."""
-        return listed_names(cities, self.taken_pages)
+        return listed_names(cities, pages_until_empty(self.pages_of(cities)))
+
+    def pages_of(self, cities: DataFrame) -> DataFrame:
+        """The parsed latest fetch of every page of these cities. No other page is parsed."""
+        return city_pages(cities, self.source("directory_pages"), self.latest_pages, self.directory)
 
     def source(self, name: str) -> DataFrame:
         """One of the source tables."""
@@ -152,19 +157,15 @@ class Normalization:
         return matching.distinct_cities(self.city_matches)
 
     @stage
-    def pages(self) -> DataFrame:
-        """The parsed latest fetch of every directory page that a city could have."""
+    def latest_pages(self) -> DataFrame:
+        """The latest fetch, without its HTML, of every page that a city could have."""
         return state_pages(self.source("directory_pages"), self.directory)
 
-    @stage
-    def taken_pages(self) -> DataFrame:
-        """The pages before each place's first missing or empty one."""
-        return pages_until_empty(self.pages)
-
     @stage
     def listed_names(self) -> DataFrame:
         """The matched cities with `page`, `pos` and `name` of each name that they list."""
-        return listed_names(*in_parallel(self.spark, lambda: self.cities, lambda: self.taken_pages))
+        cities, _ = in_parallel(self.spark, lambda: self.cities, lambda: self.latest_pages)
+        return self.names_listed_by(cities)
 
     @property
     def neighbourhood_dictionary(self) -> DataFrame:
@@ -187,15 +188,19 @@ class Normalization:
             return self._embedded(names, "bairro")
 
         names, matcher = in_parallel(self.spark, typed, lambda: self.neighbourhood_matcher)
-        return materialize(matching.match_neighbourhoods(names, matcher))
+        return measured(matching.match_neighbourhoods(names, matcher))
 
     @stage
     def normalized(self) -> DataFrame:
-        """The cleaned listings with `cidade_estimada` and `bairro_estimado`."""
-        cities, neighbourhoods = in_parallel(
+        """The cleaned listings with `cidade_estimada` and `bairro_estimado`.
+
+        New dictionaries are stored while the names are being matched.
+        """
+        cities, neighbourhoods, _ = in_parallel(
             self.spark,
-            lambda: materialize(matching.official_cities(self.city_matches, self.city_dictionary)),
+            lambda: measured(matching.official_cities(self.city_matches, self._city_canon.entries)),
             lambda: self.neighbourhood_matches,
+            self.dictionaries,
         )
         return matching.add_estimates(self.listings, cities, neighbourhoods, self.rules)
 

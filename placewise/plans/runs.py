@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.concurrency import in_parallel
-from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
+from placewise.config import DIRECTORY, ESTIMATES, LISTING_RULES, Directory, ListingRules
 from placewise.functions.columns import quoted
+from placewise.operators.cleaning import exclude_ids
 from placewise.operators.dictionaries import (
     CITIES,
     NEIGHBOURHOODS,
@@ -17,14 +21,18 @@ from placewise.operators.dictionaries import (
     neighbourhood_dictionary,
 )
 from placewise.plans.normalization import Normalization
-from placewise.sources.directory import listed_names, pages_until_empty, state_pages
+from placewise.sources.dictionary_files import read_dictionary_export
+from placewise.sources.directory import city_pages, listed_names, pages_until_empty, state_pages
+from placewise.sources.further_fields import discover_fields, expand_fields
 from placewise.sources.gazetteer import municipalities, report_unreadable
-from placewise.sources.listing_files import load_records, read_export_folder
-from placewise.sources.listings import number_records, read_listings
+from placewise.sources.listing_files import ExportSchema, load_records, read_export_folder
+from placewise.sources.listings import read_listings
 from placewise.sources.tables import Tables
 from placewise.storage.files import is_within
 from placewise.storage.store import Store
 
+ALL_FIELDS = ExportSchema(keeps_further=True)
+
 
 def normalize_table(
     spark: SparkSession,
@@ -55,18 +63,43 @@ def normalize_export_folder(
     output_path: str,
     quarantine_path: str,
     sources_path: str | None = None,
+    schema: ExportSchema = ALL_FIELDS,
+    further_fields: Mapping[str, str] | None = None,
+    rules: ListingRules = LISTING_RULES,
     **options: Any,
 ) -> DataFrame:
     """Like `normalize_table`, for raw exports laid out as `<layout>/<file_id>.<extension>`.
 
     Unreadable files and records go to the quarantine. Each result row keeps its `file_id` and
     `pos`, and `row_idx` counts all records before cleaning drops any.
+
+    If `schema` keeps further fields, each becomes a column. `further_fields` gives their names and
+    types; by default all are found that have a value outside the test records.
     """
     for target in (output_path, quarantine_path):
         _protect(spark, target, input_folder, store_path, sources_path)
-    records = load_records(read_export_folder(spark, input_folder), quarantine_path)
-    options = {"rules": ListingRules(loader_columns=("file_id", "pos")), **options}
-    return _normalize(number_records(records), sources_path, store_path, output_path, **options)
+    files = read_export_folder(spark, input_folder)
+    records = load_records(files, quarantine_path, schema=schema, numbered=True)
+    if schema.keeps_further:
+        if further_fields is None:
+            real = exclude_ids(records, rules.id_column, rules.excluded_ids)
+            further_fields = discover_fields(real)
+        records = expand_fields(records, further_fields, ESTIMATES)
+    # Cleaning may drop only declared columns for being empty; the others have been judged.
+    judged = tuple(name for name in records.columns if name not in schema.fields)
+    rules = replace(rules, loader_columns=judged)
+    return _normalize(records, sources_path, store_path, output_path, rules=rules, **options)
+
+
+def load_exported_dictionaries(store: Store, folder: str) -> dict[str, DataFrame]:
+    """Replace both stored dictionaries by the exports in `<folder>/<kind>`, and return them.
+
+    Both are read in full first, so an unreadable file leaves the store as it was.
+    """
+    kinds, spark = (CITIES, NEIGHBOURHOODS), store.spark
+    reads = (partial(read_dictionary_export, spark, f"{folder}/{kind}") for kind in kinds)
+    saves = [partial(store.save, *loaded) for loaded in zip(kinds, in_parallel(spark, *reads))]
+    return dict(zip(kinds, in_parallel(spark, *saves)))
 
 
 def build_cities(payloads: DataFrame, store: Store, report_path: str) -> DataFrame:
@@ -91,7 +124,8 @@ def build_neighbourhoods(
     Cities are taken in the order of their least `row_column`. Returns the dictionary as stored.
     """
     cities = matched.groupBy("city_key").agg(F.min(quoted(row_column)).alias("first_row"))
-    names = listed_names(cities, pages_until_empty(state_pages(fetches, directory)))
+    pages = city_pages(cities, fetches, state_pages(fetches, directory), directory)
+    names = listed_names(cities, pages_until_empty(pages))
     return store.save(NEIGHBOURHOODS, neighbourhood_dictionary(names))
 
 

@@ -17,10 +17,10 @@ def field_types(files: DataFrame) -> DataFrame:
     """In how many JSON records and files each top-level `field` has each `json_type`."""
     json_files = files.where(F.col("layout").isin(*_RECORD_LAYOUTS))
     return (
-        split_files(json_files, _RECORD_LAYOUTS, ExportSchema(fields={}))
+        split_files(json_files, _RECORD_LAYOUTS, ExportSchema(keeps_further=True))
         .select("file_id", F.explode_outer("record").alias("field", "value"))
         .where(F.isnotnull("field"))
-        .groupBy("field", json_values.json_type("value").alias("json_type"))
+        .groupBy("field", json_values.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
     )
 

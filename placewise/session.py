@@ -9,22 +9,31 @@ BROADCAST_BYTES = "spark.placewise.broadcastBytes"
 TASK_BYTES = "spark.placewise.taskBytes"
 TILE_ROWS = "spark.placewise.tileRows"
 
+# The most stored bytes that a replayed stream takes in one batch.
+BATCH_BYTES = "spark.placewise.batchBytes"
+
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 64 << 20,
     TASK_BYTES: 256 << 20,
     TILE_ROWS: 16_384,
+    BATCH_BYTES: 256 << 30,
+}
+
+# What `build_session` sets. Results do not depend on the last three, which only save time.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "placewise") -> SparkSession:
     """Return a session for batch use; the master and resources come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -33,12 +42,13 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Return how many tasks to give a stage that is limited by processor time."""
-    cores = spark.sparkContext.defaultParallelism
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        # The cores of the moment may be few; the cluster grows only if tasks are waiting.
-        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return cores
+    """Return how many tasks to give a stage that is limited by processor time.
+
+    A session is sized for its data by its shuffle partitions, so if those are set they count,
+    with the cores as a floor.
+    """
+    sized_for = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return max(spark.sparkContext.defaultParallelism, sized_for)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions import json_values
-from placewise.operators.dictionaries import edits_dictionary
-from placewise.session import task_count
+from placewise.operators.dictionaries import edits_dictionary, ordered_dictionary
 from placewise.sources.folders import read_text_files
 from placewise.storage.files import write_table
+from placewise.storage.scratch import scratch_table
+
+# On a local disk Hadoop keeps a checksum beside each file, which an edit by hand would break.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_dictionary_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
@@ -27,10 +33,31 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
     Later files override earlier ones. A file that is not a JSON object raises a `ValueError`.
     """
-    files = read_dictionary_folder(spark, path)
-    if not files.where(~_is_readable(files)).isEmpty():
+    files = scratch_table(_parsed(read_dictionary_folder(spark, path)))
+    if not files.where(F.isnull("entries")).isEmpty():
         raise ValueError(f"Not every file in {path} is a JSON object.")
-    return edits_dictionary(dictionary_entries(files))
+    return edits_dictionary(_entry_rows(files))
+
+
+def read_dictionary_export(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON Lines of `write_dictionary_json`, edited or not, as a dictionary for a store.
+
+    Entries count in the order of the file names and lines; any `ord` in them is ignored. A line
+    that is neither blank nor an object with the strings `key` and `value` raises a `ValueError`.
+    """
+    lines = spark.read.options(**_NO_LOCAL_CHECKSUMS).text(path, lineSep="\n")
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    located = lines.select(F.struct(*place).alias("place"), F.col("value").alias("line"))
+    shape = f"struct<key {json_values.VALUE}, value {json_values.VALUE}>"
+    parsed = json_values.with_documents(
+        located.where(F.col("line").rlike(r"\S")),
+        {"entries": (F.array(F.try_validate_utf8("line")), shape)},
+    )
+    texts = [json_values.as_string(F.get("entries", 0)[n]).alias(n) for n in ("key", "value")]
+    entries = scratch_table(parsed.select("place", *texts))
+    if unreadable := entries.where(F.isnull("key") | F.isnull("value")).first():
+        raise ValueError(f"Not every line of {unreadable.place.file_path} is a dictionary entry.")
+    return ordered_dictionary(entries, F.col("key"), "value", F.col("place"))
 
 
 def dictionary_entries(files: DataFrame) -> DataFrame:
@@ -39,29 +66,26 @@ def dictionary_entries(files: DataFrame) -> DataFrame:
     A key given twice keeps its first place and takes its last value. `pos` counts a file's distinct
     keys, so one with any other value leaves a gap.
     """
-    # A variant sorts its keys. A map from `from_json` keeps them as written, repeats included.
-    as_written = F.when(_is_readable(files), F.from_json("body", json_values.OBJECT))
-    file = ["file_id", "kind", "saved_at"]
-    first_seen = Window.partitionBy("file_id").orderBy("first_place")
-    # One shuffle by file serves the parsing, the grouping and the window.
-    return (
-        files.repartition(task_count(files.sparkSession), "file_id")
-        .select(*file, F.posexplode(as_written).alias("place", "entry_key", "value"))
-        .withColumn("value", json_values.as_string("value"))
-        .groupBy(*file, "entry_key")
-        .agg(F.max_by("value", "place").alias("entry_value"), F.min("place").alias("first_place"))
-        .withColumn("pos", F.row_number().over(first_seen).cast("bigint") - 1)
-        .where(F.isnotnull("entry_value"))
-        .select("file_id", "entry_key", "kind", "entry_value", "pos", "saved_at")
-    )
+    return _entry_rows(_parsed(files))
 
 
 def load_entries(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Quarantine the files that are not a JSON object, and return the entries of the others."""
-    write_table(files.where(~_is_readable(files)), quarantine_path)
-    return dictionary_entries(files)
+    parsed = scratch_table(_parsed(files))
+    write_table(parsed.where(F.isnull("entries")).drop("entries"), quarantine_path)
+    return _entry_rows(parsed)
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    entries = json_values.parse_unlimited(F.array("body"), json_values.OBJECT)[0]
+    return files.withColumn("entries", entries)
 
 
-def _is_readable(files: DataFrame) -> Column:
-    json_values.accept_repeated_keys(files.sparkSession)
-    return F.isnotnull(json_values.parse_document("body", json_values.OBJECT))
+def _entry_rows(parsed: DataFrame) -> DataFrame:
+    entry = F.posexplode_outer("entries").alias("pos", "entry_key", "value")
+    return (
+        parsed.select("file_id", "kind", "saved_at", entry)
+        .withColumn("entry_value", json_values.as_string(F.col("value")))
+        .where(F.isnotnull("entry_value"))
+        .select("file_id", "entry_key", "kind", "entry_value", F.col("pos").cast("long"), "saved_at")
+    )

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from placewise.config import DIRECTORY, Directory
 from placewise.functions.html_items import html_items
 from placewise.functions.text import slug
-from placewise.operators.lookup import lookup_join
+from placewise.operators.lookup import fits_a_broadcast, lookup_join
+from placewise.operators.sizes import measured, no_larger_than
 from placewise.session import spread
-from placewise.storage.scratch import materialize
 
 PLACE = ("state", "slug")
 PAGE = (*PLACE, "page")
@@ -27,13 +27,21 @@ PAGE = (*PLACE, "page")
 
 def harvest(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     """Every place's current names as `(state, slug, page, pos, name)`."""
-    return current_names(read_pages(latest_pages(fetches, directory), directory))
+    return current_names(read_pages(fetches, latest_pages(fetches, directory), directory))
 
 
 def state_pages(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
-    """The parsed latest fetch of every page in the state under which cities are looked up."""
-    latest = latest_pages(fetches, directory).where(F.col("state") == directory.state)
-    return read_pages(latest, directory)
+    """The `latest_pages` of the state under which cities are looked up."""
+    in_state = place_fetches(fetches, directory).where(F.col("state") == directory.state)
+    return latest_pages(in_state.drop(*PAGE), directory)
+
+
+def city_pages(
+    cities: DataFrame, fetches: DataFrame, latest: DataFrame, directory: Directory = DIRECTORY
+) -> DataFrame:
+    """Parse those of the `latest` pages of the state that belong to a `city_key` of `cities`."""
+    wanted = latest.join(cities.select(slug("city_key").alias("slug")), "slug", "left_semi")
+    return read_pages(fetches, no_larger_than(wanted, latest), directory)
 
 
 def pages_for_cities(cities: DataFrame, pages: DataFrame) -> DataFrame:
@@ -73,8 +81,8 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def latest_pages(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
-    """The latest fetch of every page of a place."""
-    return place_fetches(latest_fetches(fetches), directory)
+    """The latest fetch of every page of a place, chosen without reading any `html`."""
+    return measured(place_fetches(latest_fetches(fetches.drop("html")), directory))
 
 
 def with_items(pages: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
@@ -82,9 +90,18 @@ def with_items(pages: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     return pages.withColumn("items", html_items("html", directory)).drop("html")
 
 
-def read_pages(pages: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
-    """Parse pages on all cores, once, however often the result is used."""
-    return materialize(with_items(spread(pages), directory))
+def read_pages(fetches: DataFrame, pages: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
+    """Add `items` to some `latest_pages`, parsing them once, however often the result is used.
+
+    Their HTML crosses one shuffle: to all cores if `pages` can be broadcast, else for the join.
+    """
+    html = fetches.select("fetch_id", "html")
+    if fits_a_broadcast(pages):
+        chosen = spread(html.join(F.broadcast(pages), "fetch_id"))
+    else:
+        chosen = html.join(pages.hint("shuffle_hash"), "fetch_id")
+    # Copies of a fetch are removed after parsing, when a page has shrunk to its names.
+    return measured(with_items(chosen, directory).distinct())
 
 
 def item_rows(pages: DataFrame, *columns: str) -> DataFrame:
@@ -101,7 +118,9 @@ def current_names(pages: DataFrame) -> DataFrame:
 
 def pages_until_empty(pages: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """Keep each place's pages 1, 2, ... up to the first that is missing or has no items."""
-    reach = materialize(unbroken_runs(pages, place))
+    reach = no_larger_than(unbroken_runs(pages, place), pages)
+    if not fits_a_broadcast(reach):
+        reach = measured(reach)
     reached = lookup_join(pages, reach, *place).where(F.col("page") <= F.col("pages_done"))
     return reached.drop("pages_done")
 

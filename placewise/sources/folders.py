@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.session import task_count
-from placewise.storage.files import input_files
+from placewise.storage.files import input_paths
 from placewise.storage.scratch import materialize
 
 _TASK_INPUT_BYTES = 64 << 20
@@ -31,13 +30,13 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     ).coalesce(max(tasks, total // _TASK_INPUT_BYTES))
     # A scan skips files of zero bytes, yet they are failed deliveries that must be reported.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(input_files(scan), pa.string())}))
-    empty = _identified(listed).join(sizes, "file_id", "left_anti").withColumn("body", F.lit(""))
+    listed = _identified(input_paths(scan))
+    empty = listed.join(sizes, "file_id", "left_anti").withColumn("body", F.lit(""))
     return _identified(filled).unionByName(empty, allowMissingColumns=True)
 
 
 def _identified(paths: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", r"/([0-9]+)(?:\.[^/]*)?\z", 1).try_cast("bigint")
+    number = F.regexp_extract("path", r"/(-?[0-9]+)(?:\.[^/]*)?\z", 1).try_cast("bigint")
     short_path = F.substring_index("path", "/", -2)
     return paths.select(
         F.coalesce(number, F.xxhash64(short_path)).alias("file_id"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions import json_values
 from placewise.functions.columns import quoted
+from placewise.functions.json_values import VALUE
 from placewise.storage.files import write_table
 
 log = logging.getLogger(__name__)
@@ -16,15 +17,16 @@ log = logging.getLogger(__name__)
 
 def municipalities(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
     """One `(payload_id, pos, code, nome, uf)` row per named element, in any readable payload."""
-    elements = F.posexplode(_elements(payloads, name_field)).alias("pos", "element")
+    element = F.col("element")
     return (
-        payloads.select("payload_id", elements)
+        _parsed(payloads, name_field)
+        .select("payload_id", F.posexplode(F.get("parsed", 0)).alias("pos", "element"))
         .select(
             "payload_id",
             F.col("pos").cast("bigint"),
-            json_values.as_integer("element.id").alias("code"),
-            json_values.as_string(f"element.{quoted(name_field)}").alias("nome"),
-            json_values.as_string("element.UF.sigla").alias("uf"),
+            json_values.as_integer(element["id"]).alias("code"),
+            json_values.as_string(element[name_field]).alias("nome"),
+            json_values.as_string(element["UF"]["sigla"]).alias("uf"),
         )
         .where(F.isnotnull("nome"))
     )
@@ -32,13 +34,12 @@ def municipalities(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
 
 def report_unreadable(payloads: DataFrame, path: str) -> DataFrame:
     """Write the payloads that are not a JSON array to `path`, and warn if there are any."""
-    report = write_table(payloads.where(F.isnull(_elements(payloads))), path)
+    report = write_table(_parsed(payloads).where(F.isnull(F.get("parsed", 0))).drop("parsed"), path)
     if not report.isEmpty():
         log.warning("Some municipality payloads cannot be read; they are listed in %s", path)
     return report
 
 
-def _elements(payloads: DataFrame, name_field: str = "nome") -> Column:
-    json_values.accept_repeated_keys(payloads.sparkSession)
-    element = f"struct<id variant, {quoted(name_field)} variant, UF struct<sigla variant>>"
-    return json_values.parse_document("body", f"array<{element}>")
+def _parsed(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
+    shape = f"array<struct<id {VALUE}, {quoted(name_field)} {VALUE}, UF struct<sigla {VALUE}>>>"
+    return json_values.with_documents(payloads, {"parsed": (F.array("body"), shape)})

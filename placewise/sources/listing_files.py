@@ -2,13 +2,13 @@
 
 Four layouts are known: `records` (a JSON array of objects), `columns` (a JSON object from field to
 row label to value), `lines` (one JSON object per line) and `csv`. Each is first cut into entries
-that hold a record's values untyped, so all share one typing step and one quarantine. Everything is
-a built-in expression on a single scan, without a shuffle, and works on streams too.
+that hold a record's values untyped, so all share one typing step and one quarantine. That takes a
+single scan without a shuffle, and works on streams too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from placewise.functions import csv_values, json_values
 from placewise.functions.arrays import bind
 from placewise.functions.columns import constant, quoted
+from placewise.operators.ordinals import with_row_index
 from placewise.sources.folders import read_text_files
 from placewise.storage.files import write_table
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import scratch_table
 
 LAYOUTS = ("records", "columns", "lines", "csv")
 
+# The column that maps a record's undeclared fields to their untyped values.
+FURTHER = "_further"
+
 # The fields of a listing record with their types, and the CSV header that holds each of them.
 RECORD_FIELDS = {
     "id": "bigint",
@@ -39,6 +43,7 @@ CSV_HEADERS = {
     "cidade": "municipio",
     "bairro": "localidade",
     "preco": "valor",
+    "descricao": "texto",
 }
 
 _JSON_READERS = {
@@ -46,10 +51,9 @@ _JSON_READERS = {
     "double": json_values.as_number,
     "string": json_values.as_name,
 }
-_CSV_READERS = {
-    "bigint": csv_values.as_whole_number,
-    "double": csv_values.as_number,
-    "string": csv_values.as_text,
+_CSV_NUMBERS = {
+    "bigint": ("integer", csv_values.as_whole_number),
+    "double": ("real", csv_values.as_number),
 }
 
 
@@ -57,18 +61,27 @@ _CSV_READERS = {
 class ExportSchema:
     """The fields to read, each `bigint`, `double` or `string`, and how CSV files name them.
 
-    A field without an entry in `csv_headers` is looked for under its own name.
+    A field without an entry in `csv_headers` is looked for under its own name. With
+    `keeps_further`, all other fields are read too, into the column `FURTHER`.
     """
 
     fields: Mapping[str, str] = field(default_factory=lambda: RECORD_FIELDS)
     csv_headers: Mapping[str, str] = field(default_factory=lambda: CSV_HEADERS)
     csv_separator: str = ";"
+    keeps_further: bool = False
 
     @property
     def untyped(self) -> str:
-        """The type of a record of variants: the declared fields, or all if none is declared."""
-        declared = ", ".join(f"{quoted(name)} variant" for name in self.fields)
-        return f"struct<{declared}>" if declared else json_values.OBJECT
+        """The type of a record of untyped values: a map of all fields, or the declared ones."""
+        declared = ", ".join(f"{quoted(name)} {json_values.VALUE}" for name in self.fields)
+        return json_values.OBJECT if self.keeps_further else f"struct<{declared}>"
+
+    def record(self, names: Column, values: Column) -> Column:
+        """A record of type `untyped`. Unless further fields are kept, `names` are the declared."""
+        if self.keeps_further:
+            return F.map_from_arrays(names, values)
+        fields = list(enumerate(self.fields))
+        return bind(values, lambda row: F.struct(*(row[at].alias(name) for at, name in fields)))
 
 
 EXPORT_SCHEMA = ExportSchema()
@@ -85,11 +98,18 @@ def load_records(
     quarantine_path: str,
     layouts: Collection[str] = LAYOUTS,
     schema: ExportSchema = EXPORT_SCHEMA,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Parse the files once, write what cannot be read to a quarantine, and return the records."""
-    parsed = materialize(parse_files(files, layouts, schema))
+    """Parse the files once, write what cannot be read to a quarantine, and return the records.
+
+    If `numbered`, they begin with `row_idx`, which counts them by `file_id` and then `pos`.
+    """
+    parsed = scratch_table(parse_files(files, layouts, schema))
     write_table(rejected(parsed), quarantine_path)
-    return accepted(parsed)
+    if not numbered:
+        return accepted(parsed)
+    indexed = with_row_index(parsed.where(F.isnull("problem")), ["file_id"], "_nth")
+    return indexed.select("row_idx", *map(quoted, accepted(parsed).columns))
 
 
 def parse_files(
@@ -101,21 +121,19 @@ def parse_files(
         .when(F.isnull("pos"), "unreadable_file")
         .when(F.isnull("record"), "bad_record")
     )
-    return split_files(files, layouts, schema).select(
-        "file_id",
-        "pos",
-        *(
-            _JSON_READERS[data_type](f"record.{quoted(name)}").alias(name)
-            for name, data_type in schema.fields.items()
-        ),
-        problem.alias("problem"),
-        F.when(F.isnull("record"), F.col("raw_text")).alias("raw_text"),
-    )
+    record = F.col("record")
+    fields = [_JSON_READERS[kind](record[name]).alias(name) for name, kind in schema.fields.items()]
+    if schema.keeps_further:
+        further = F.map_filter(record, lambda name, _: ~name.isin(*schema.fields))
+        fields.append(further.alias(FURTHER))
+    raw_text = F.when(record.isNull(), F.col("raw_text")).alias("raw_text")
+    entries = split_files(files, layouts, schema)
+    return entries.select("file_id", "pos", *fields, problem.alias("problem"), raw_text, "_nth")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The records: `file_id`, `pos` and the declared fields."""
-    return parsed.where(F.isnull("problem")).drop("problem", "raw_text")
+    return parsed.where(F.isnull("problem")).drop("problem", "raw_text", "_nth")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -129,38 +147,55 @@ def split_files(
     """Cut files into `(file_id, layout, pos, record, raw_text)`, with `record` still untyped.
 
     `record` is null for what is not a record. A file that cannot be cut, or is of none of the
-    `layouts`, gives one row with a null `pos` and its whole text.
+    `layouts`, gives one row with a null `pos` and its whole text. `_nth` counts a file's records.
     """
-    json_values.accept_repeated_keys(files.sparkSession)
     body, nothing = F.col("body"), F.lit(None)
+    lines = F.split(body, "\r?\n")
+    documents = {
+        "records": (F.array(body), f"array<{schema.untyped}>"),
+        "columns": (F.array(body), f"map<string,{json_values.OBJECT}>"),
+        "lines": (lines, schema.untyped),
+    }
+    splitters = {
+        "records": lambda: F.transform(F.get("records", 0), lambda item, pos: _entry(pos, item)),
+        "columns": lambda: _split_columns(F.get("columns", 0), schema),
+        "lines": lambda: _split_lines(lines, F.col("lines")),
+        "csv": lambda: _split_csv(body, schema),
+    }
+    wanted = {
+        layout: (F.when(F.col("layout") == layout, texts), shape)
+        for layout, (texts, shape) in documents.items()
+        if layout in layouts
+    }
     entries = F.coalesce(
-        *(F.when(F.col("layout") == name, _SPLITTERS[name](body, schema)) for name in layouts),
+        *(F.when(F.col("layout") == layout, splitters[layout]()) for layout in layouts),
         F.array(_entry(nothing.cast("bigint"), nothing, body)),
     )
-    return files.select("file_id", "layout", F.inline(entries))
+    numbered = F.posexplode(bind(entries, _records_first)).alias("_nth", "entry")
+    parsed = json_values.with_documents(files.select("file_id", "layout", "body"), wanted)
+    return parsed.select("file_id", "layout", numbered).select("*", "entry.*").drop("entry")
 
 
 def _entry(pos: Column, record: Column, raw_text: Column | None = None) -> Column:
     return F.struct(pos.alias("pos"), record.alias("record"), F.lit(raw_text).alias("raw_text"))
 
 
-def _split_records(body: Column, schema: ExportSchema) -> Column:
-    records = json_values.parse_document(body, f"array<{schema.untyped}>")
-    return F.transform(records, lambda record, pos: _entry(pos, record))
+def _records_first(entries: Column) -> Column:
+    records = F.filter(entries, lambda entry: entry["record"].isNotNull())
+    return F.concat(records, F.filter(entries, lambda entry: entry["record"].isNull()))
 
 
-def _split_lines(body: Column, schema: ExportSchema) -> Column:
-    entries = F.transform(
-        F.split(body, "\r?\n"),
-        lambda line, pos: _entry(pos, json_values.parse_document(line, schema.untyped), line),
-    )
+def _split_lines(lines: Column, records: Column) -> Column:
+    entries = F.transform(lines, lambda line, pos: _entry(pos, F.get(records, pos), line))
     return F.filter(entries, lambda entry: entry["raw_text"].rlike(r"\S"))
 
 
-def _split_columns(body: Column, schema: ExportSchema) -> Column:
+def _split_columns(columns: Column, schema: ExportSchema) -> Column:
     no_values = F.create_map().cast(json_values.OBJECT)
+    declared = constant(list(schema.fields), "array<string>")
+    names = F.map_keys(columns) if schema.keeps_further else declared
 
-    def transpose(columns: Column, positions: Column) -> Column:
+    def transpose(positions: Column) -> Column:
         # Zipping maps aligns their keys by hash; looking up label by label would be quadratic.
         def align(name: Column) -> Column:
             slots = F.map_from_arrays(positions.cast("array<string>"), positions)
@@ -168,32 +203,35 @@ def _split_columns(body: Column, schema: ExportSchema) -> Column:
             return F.map_values(F.map_zip_with(slots, values, lambda _, __, value: value))
 
         def rows(aligned: Column) -> Column:
-            zipped = F.arrays_zip(*(F.get(aligned, at) for at in range(len(schema.fields))))
-            records = F.slice(zipped, 1, F.array_size(positions)).cast(f"array<{schema.untyped}>")
-            return F.zip_with(positions, records, lambda pos, record: _entry(pos, record))
+            def row(pos: Column, at: Column) -> Column:
+                values = F.transform(aligned, lambda column: F.get(column, at))
+                return _entry(pos, schema.record(names, values))
 
-        return bind(F.transform(constant(list(schema.fields), "array<string>"), align), rows)
+            return F.transform(positions, row)
 
-    def entries(columns: Column) -> Column:
-        # `flatten` gives null if any field is not an object, which makes the file unreadable.
-        labels = F.array_distinct(F.flatten(F.transform(F.map_values(columns), F.map_keys)))
-        numbers = F.filter(labels, lambda label: label.rlike(r"^(?:0|[1-9][0-9]{0,17})\z"))
-        positions = F.sort_array(numbers.cast("array<bigint>"))
-        return bind(positions, lambda bound: transpose(columns, bound))
+        return bind(F.transform(names, align), rows)
 
-    return bind(json_values.parse_document(body, f"map<string,{json_values.OBJECT}>"), entries)
+    # `flatten` gives null if any field is not an object, which makes the file unreadable.
+    labels = F.array_distinct(F.flatten(F.transform(F.map_values(columns), F.map_keys)))
+    numbers = F.filter(labels, lambda label: label.rlike(r"^(?:0|[1-9][0-9]{0,17})\z"))
+    return bind(F.sort_array(numbers.cast("array<bigint>")), transpose)
 
 
 def _split_csv(body: Column, schema: ExportSchema) -> Column:
     separator = schema.csv_separator
 
-    def record(header: Column, fields: Column) -> Column:
-        def cell(name: str, data_type: str) -> Column:
-            place = F.array_position(header, schema.csv_headers.get(name, name))
-            return _CSV_READERS[data_type](F.get(fields, place - 1))
+    def cell(name: Column, written: Column) -> Column:
+        value = json_values.value_of("string", csv_values.as_text(written))
+        for data_type, (kind, read) in _CSV_NUMBERS.items():
+            typed = [field for field, own in schema.fields.items() if own == data_type]
+            number = json_values.value_of(kind, read(written))
+            value = F.when(name.isin(typed), number).otherwise(value)
+        return value
 
-        cells = F.struct(*(cell(*declared) for declared in schema.fields.items()))
-        return F.when(F.size(fields) == F.size(header), cells.cast(schema.untyped))
+    def record(header: Column, fields: Column) -> Column:
+        names = header if schema.keeps_further else constant(list(schema.fields), "array<string>")
+        cells = F.transform(names, lambda n: cell(n, F.get(fields, F.array_position(header, n) - 1)))
+        return F.when(F.size(fields) == F.size(header), schema.record(names, cells))
 
     def entries(header: Column, lines: Column) -> Column:
         def entry(line: Column, pos: Column) -> Column:
@@ -204,14 +242,27 @@ def _split_csv(body: Column, schema: ExportSchema) -> Column:
 
     def with_header(lines: Column) -> Column:
         header = F.transform(csv_values.fields(F.get(lines, 0), separator), csv_values.as_text)
-        return bind(header, lambda bound: entries(bound, lines))
+        return bind(_field_names(header, schema), lambda bound: entries(bound, lines))
 
     return bind(csv_values.records(body, separator), with_header)
 
 
-_SPLITTERS: dict[str, Callable[[Column, ExportSchema], Column]] = {
-    "records": _split_records,
-    "columns": _split_columns,
-    "lines": _split_lines,
-    "csv": _split_csv,
-}
+def _field_names(header: Column, schema: ExportSchema) -> Column:
+    """The field that each CSV column holds. One whose name is taken gets `#` and its position."""
+    sources = dict(zip(schema.fields, schema.fields)) | dict(schema.csv_headers)
+    fields = constant({source: name for name, source in sources.items()}, "map<string,string>")
+
+    def numbered(name: Column, at: Column) -> Column:
+        return F.concat_ws("#", F.nvl(name, F.lit("")), at + 1)
+
+    def renamed(name: Column, at: Column) -> Column:
+        is_free = ~name.isin(*schema.fields) & ~name.rlike(r"#[0-9]+\z")
+        return F.coalesce(fields[name], F.when(is_free, name), numbered(name, at))
+
+    def distinct(names: Column) -> Column:
+        def first_only(name: Column, at: Column) -> Column:
+            return F.when(F.array_position(names, name) > at, name).otherwise(numbered(name, at))
+
+        return F.transform(names, first_only)
+
+    return bind(F.transform(header, renamed), distinct)

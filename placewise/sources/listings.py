@@ -10,7 +10,7 @@ from placewise.functions import json_values
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
 from placewise.sources.listing_files import ExportSchema, read_export_folder, split_files
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import materialize, scratch_table
 
 # Spark's source and options for the text formats. `json` is an array of records.
 _TEXT_FORMATS = {
@@ -60,18 +60,11 @@ def read_listings(
     )
     if file_format != "parquet":
         # This pins the positions, and spares the later passes from parsing the text again.
-        located = materialize(located)
+        located = scratch_table(located)
     indexed = with_row_index(located, ["_source"], "_position", row_column)
     return indexed.select(*map(quoted, [row_column, *table.columns]))
 
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Put `row_idx` before the records from `load_records`, counting by `file_id`, then `pos`."""
-    # A file's records lie together and in order, so the increasing id closes the gaps in `pos`.
-    located = records.withColumn("_position", F.monotonically_increasing_id())
-    return with_row_index(located, ["file_id"], "_position").select("row_idx", *records.columns)
-
-
 def _read_json_columns(
     spark: SparkSession, path: str, schema: StructType | None, row_column: str
 ) -> DataFrame:
@@ -81,19 +74,19 @@ def _read_json_columns(
         raise ValueError(f"Row labels are unique within one file only, but {path} is not one file.")
     schema = schema or _infer_columns(files)
     declared = ExportSchema({field.name: field.dataType.simpleString() for field in schema})
-    entries = materialize(split_files(files, ["columns"], declared))
+    entries = scratch_table(split_files(files, ["columns"], declared))
     if not entries.where(F.isnull("pos")).isEmpty():
         raise ValueError(f"{path} is not a JSON object of columns.")
-    row = F.col("record").try_cast(schema.toNullable()).alias("row")
-    return entries.select("pos", row).select(F.col("pos").alias(row_column), "row.*")
+    values = [json_values.as_variant(F.col("record")[field.name]) for field in schema]
+    typed = [value.try_cast(f.dataType).alias(f.name) for value, f in zip(values, schema)]
+    return entries.select(F.col("pos").alias(row_column), *typed)
 
 
 def _infer_columns(files: DataFrame) -> StructType:
     """The fields in the order written, each with the narrowest type that holds all its values."""
-    json_values.accept_repeated_keys(files.sparkSession)
-    columns = F.from_json("body", "map<string,map<string,variant>>")
-    kind = F.nullif(json_values.json_type("value"), F.lit("null"))
-    is_integer = F.when(kind.isNotNull(), F.isnotnull(json_values.as_integer("value")))
+    columns = json_values.parse_unlimited(F.array("body"), f"map<string,{json_values.OBJECT}>")[0]
+    kind = F.nullif(json_values.json_type(F.col("value")), F.lit("null"))
+    is_integer = F.when(kind.isNotNull(), F.isnotnull(json_values.as_integer(F.col("value"))))
     data_type = (
         F.when(F.every(is_integer), "bigint")
         .when(F.every(kind == "number"), "double")

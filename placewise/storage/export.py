@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
 from placewise.storage.files import arrow_uri, make_folder
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import scratch_table
 
 # CSV as spreadsheets expect it, with nothing trimmed or rounded. Spark's defaults escape with
 # backslashes, strip white space and cut timestamps to milliseconds.
@@ -51,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     located = records.withColumns(
         {"_file": F.col("_metadata.file_name"), "_position": F.monotonically_increasing_id()}
     )
-    numbered = with_row_index(materialize(located), ["_file"], "_position", "record_no")
+    numbered = with_row_index(scratch_table(located), ["_file"], "_position", "record_no")
     return numbered.drop("_file", "_position")
 
 

@@ -48,10 +48,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """Like `df.inputFiles()`, which calls into the JVM twice for every file."""
-    strings = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\n", df._jdf.inputFiles()).splitlines()
+def input_paths(df: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for a scan. The list never leaves the JVM."""
+    spark, java = df.sparkSession, df.sparkSession._jvm
+    paths = java.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    table = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("path")
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,12 @@ from placewise.storage.versions import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+# What Spark says of files that are damaged, as opposed to out of reach for the moment.
+_DAMAGE = re.compile(
+    "is not a Parquet file|corrupted file|ChecksumException|ParquetDecodingException"
+    "|TProtocolException|FAILED_TO_UNCOMPRESS|UNABLE_TO_INFER_SCHEMA|UNRESOLVED_COLUMN"
+)
+
 
 class Store:
     """A folder with `dictionaries/<kind>` and `vectors/<kind>/<encoder_id>`."""
@@ -26,6 +33,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._sound_vectors: set[str] = set()
 
     def dictionary(self, kind: str) -> SnapshotTable:
         """The versions of one dictionary."""
@@ -61,7 +69,7 @@ class Store:
         The dictionary decides which keys take part, so the vectors of removed keys do no harm.
         """
         vectors = self.refresh_vectors(kind, dictionary, encoder)
-        return materialize(dictionary.join(vectors.select("key", VECTOR), "key"))
+        return dictionary.join(vectors.select("key", VECTOR), "key")
 
     def vectors_path(self, kind: str, encoder: Encoder) -> str:
         """The folder of one encoder's vectors; those of another encoder are never read."""
@@ -73,7 +81,8 @@ class Store:
         """Embed and append those of the distinct `key` values that the store lacks.
 
         Returns all `(key, vector, encoder_id, added_by)` rows. An append that stops midway leaves
-        only whole files, and the next one adds the rest. A table that cannot be read is rebuilt.
+        only whole files, and the next one adds the rest. A damaged table is rebuilt; any other
+        error in reading it is raised and leaves it as it is.
         """
 
         def embedded(new_keys: DataFrame) -> DataFrame:
@@ -86,7 +95,9 @@ class Store:
         path = self.vectors_path(kind, encoder)
         stored = self._readable_vectors(path)
         if stored is None:
-            return files.write_table(embedded(keys.select("key")), path)
+            stored = files.write_table(embedded(keys.select("key")), path)
+            self._sound_vectors.add(path)
+            return stored
         missing = materialize(keys.select("key").join(stored, "key", "left_anti"))
         if missing.isEmpty():
             return stored
@@ -94,12 +105,17 @@ class Store:
         return self.spark.read.schema(stored.schema).parquet(path)
 
     def _readable_vectors(self, path: str) -> DataFrame | None:
+        """The stored vectors unless they are absent or damaged. Each table is checked once."""
         if not files.exists(self.spark, path):
             return None
         try:
             stored = self.spark.read.parquet(path)
-            stored.select("key", VECTOR).write.format("noop").mode("append").save()
+            if path not in self._sound_vectors:
+                stored.select("key", VECTOR).write.format("noop").mode("append").save()
         except (PySparkException, Py4JJavaError) as error:
+            if not _DAMAGE.search(str(error)):
+                raise
             log.warning("Rebuilding the unreadable vectors in %s (%s)", path, type(error).__name__)
             return None
+        self._sound_vectors.add(path)
         return stored

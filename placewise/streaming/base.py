@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any
@@ -10,9 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placewise.storage.files import input_files, is_committed, write_table
+from placewise.session import BATCH_BYTES, size_limit
+from placewise.storage.files import stored_bytes
 
-_LANDED_FILE_ROWS = 50_000
+_LANDED_FILE_ROWS = 500_000
+
+# By default a stream passes over files that are a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -62,23 +66,27 @@ class StreamJob(ABC):
 
 
 def replay(
-    spark: SparkSession,
-    path: str,
-    landing_folder: str,
-    columns: Sequence[str] = ("*",),
-    batches: int = 3,
+    spark: SparkSession, path: str, landing_folder: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Read columns of a Parquet table as a stream of several batches, as for a backfill.
 
-    A table of many files is streamed in place. One of too few is split into `landing_folder` first.
+    A stream cannot split a file, so each call first copies the files that are new since the last
+    one into `landing_folder`, exactly once and cut into pieces. A batch takes pieces of at most
+    `spark.placewise.batchBytes`, and of at most half the table.
     """
-    table = spark.read.parquet(path).select(*columns)
-    files = len(input_files(table))
-    if files < batches:
-        path = landing_folder
-        if not is_committed(spark, path):
-            rows_per_file = min(math.ceil(table.count() / batches), _LANDED_FILE_ROWS)
-            write_table(table, path, maxRecordsPerFile=rows_per_file)
-        files = len(input_files(spark.read.schema(table.schema).parquet(path)))
+    table, landed = spark.read.parquet(path).select(*columns), f"{landing_folder}/rows"
+    # Only as a pattern may the path of a stream name a single file as well as a folder.
+    parent, slash, name = re.sub(r"[\\*?{}\[\],]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    (
+        spark.readStream.schema(table.schema)
+        .option("maxFileAge", _ANY_AGE)
+        .parquet(f"{parent}{slash}{{{name}}}")
+        .writeStream.option("checkpointLocation", f"{landing_folder}/checkpoint")
+        .option("maxRecordsPerFile", min(table.count() // 3 + 1, _LANDED_FILE_ROWS))
+        .trigger(availableNow=True)
+        .start(landed, "parquet")
+        .awaitTermination()
+    )
+    batch_bytes = min(size_limit(spark, BATCH_BYTES), stored_bytes(spark, landed) // 2)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(landed)

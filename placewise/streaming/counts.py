@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from placewise.config import ACTIVE
 from placewise.functions.text import spelling
 from placewise.operators.cleaning import clean_rows
-from placewise.operators.lookup import lookup_filter, lookup_flag
+from placewise.operators.lookup import lookup_flag
 from placewise.operators.matching import NameMatcher, match_cities, with_city_key
 from placewise.plans.incremental import version_order
 from placewise.storage.scratch import materialize
-from placewise.storage.versions import AppendTable, SnapshotTable
+from placewise.storage.versions import AppendTable, MergedTable
 from placewise.streaming.base import StreamJob
 
 
@@ -24,7 +24,7 @@ class DailyCityCounts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._cities, self._late_after_hours = cities, late_after_hours
-        self._counts = SnapshotTable(spark, f"{folder}/counts")
+        self._counts = _totals_table(spark, f"{folder}/counts", "day", "city_key")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deadline = F.timestamp_add("HOUR", F.lit(self._late_after_hours), "atualizado_em")
@@ -41,7 +41,7 @@ class DailyCityCounts(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         updates = with_city_key(batch, self._cities).drop("cidade")
-        self._counts.merge(number, updates, lambda rows: _totals(rows, "day", "city_key"))
+        self._counts.merge(number, updates)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -103,7 +103,8 @@ class ActiveListings(StreamJob):
         super().__init__(spark, folder)
         self._cities = cities
         self._changes = AppendTable(spark, f"{folder}/changes")
-        self._counts = SnapshotTable(spark, f"{folder}/counts")
+        self._current = MergedTable(spark, f"{folder}/current", ["id"], _newest_versions)
+        self._counts = _totals_table(spark, f"{folder}/counts", "city_key")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_active = F.col("status").eqNullSafe(ACTIVE).alias("is_active")
@@ -111,7 +112,7 @@ class ActiveListings(StreamJob):
         return listings.select("id", "cidade", version_order().alias("order"), is_active)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changes = self._changes.append(number, self._changes_of(batch, number))
+        changes = self._changes.append(number, self._changes_of(batch))
         signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "version")
         differences = (
             changes.select(signed)
@@ -122,26 +123,30 @@ class ActiveListings(StreamJob):
                 (F.col("sign") * F.col("version.is_active").cast("int")).alias("n_active"),
             )
         )
-        self._counts.merge(
-            number, differences, lambda rows: _totals(rows, "city_key").where("n_current > 0")
-        )
+        self._current.merge(number, changes.select("id", F.col("new").alias("version")))
+        self._counts.merge(number, differences)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().where("n_current > 0")
 
-    def _changes_of(self, batch: DataFrame, number: int) -> DataFrame:
+    def _changes_of(self, batch: DataFrame) -> DataFrame:
         version = F.struct("order", "city_key", "is_active")
         arrived = with_city_key(batch, self._cities).groupBy("id").agg(F.max(version).alias("new"))
-        earlier = self._changes.read_before(number)
-        if earlier is None:
+        if not self._current.loads():
             return arrived.withColumn("old", F.lit(None).cast(arrived.schema["new"].dataType))
         arrived = materialize(arrived)
-        known = lookup_filter(earlier, arrived.select("id"))
-        current = known.groupBy("id").agg(F.max("new").alias("old"))
+        current = self._current.read_matching(arrived.select("id")).toDF("id", "old")
         is_newer = F.isnull("old") | (F.col("new.order") > F.col("old.order"))
         return arrived.join(current, "id", "left").where(is_newer)
 
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    counts = rows.drop(*keys).columns
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("version").alias("version"))
+
+
+def _totals_table(spark: SparkSession, path: str, *keys: str) -> MergedTable:
+    def totals(rows: DataFrame) -> DataFrame:
+        counts = rows.drop(*keys).columns
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return MergedTable(spark, path, keys, totals)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewise.config import DIRECTORY, Directory
-from placewise.session import spread
-from placewise.sources.directory import current_names, latest_fetches, place_fetches, with_items
-from placewise.storage.versions import SnapshotTable
+from placewise.operators.sizes import measured
+from placewise.sources import directory as pages
+from placewise.sources.directory import PAGE, PLACE
+from placewise.storage.versions import MergedTable, latest_by
 from placewise.streaming.base import StreamJob
 
 
@@ -15,22 +17,26 @@ class DirectoryHarvest(StreamJob):
     """Merges fetches into a table with the parsed latest fetch of each page, and lists the names.
 
     Pages beyond a gap or an empty page stay in that table, so they come back when the gap is
-    filled. Both tables are as large as the directory, however often it is crawled.
+    filled. A batch works out and writes the names of only those places that it has pages of.
     """
 
     def __init__(self, spark: SparkSession, folder: str, directory: Directory = DIRECTORY) -> None:
         super().__init__(spark, folder)
         self._directory = directory
-        self._pages = SnapshotTable(spark, f"{folder}/pages")
-        self._names = SnapshotTable(spark, f"{folder}/names")
+        self._pages = MergedTable(spark, f"{folder}/pages", PAGE, pages.latest_fetches)
+        self._names = MergedTable(spark, f"{folder}/names", PAGE, latest_by(*PAGE))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return place_fetches(stream, self._directory)
+        return pages.place_fetches(stream, self._directory).drop(*PAGE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = with_items(spread(latest_fetches(batch)), self._directory)
-        pages = self._pages.merge(number, arrived, latest_fetches)
-        self._names.replace(current_names(pages))
+        latest = pages.latest_pages(batch, self._directory)
+        self._pages.merge(number, pages.read_pages(batch, latest, self._directory))
+        touched = measured(self._pages.read_matching(latest.select(*PLACE).distinct()))
+        taken = pages.pages_until_empty(touched).select("url", "items")
+        # A page that no longer counts is written without items, which withdraws its names.
+        listed = touched.select("url", *PAGE).join(taken, "url", "left")
+        self._names.merge(number, listed.select(*PAGE, "items", F.lit(number).alias("load")))
 
     def result(self) -> DataFrame:
-        return self._names.read()
+        return pages.item_rows(self._names.read(), *PAGE).where(F.isnotnull("name"))

@@ -9,10 +9,10 @@ from placewise.config import TEST_IDS
 from placewise.operators import matching
 from placewise.operators.cleaning import clean_rows, exclude_ids, require_values
 from placewise.operators.matching import NameMatcher, with_city_key
+from placewise.operators.sizes import measured
 from placewise.plans.normalization import Normalization
-from placewise.session import spread
 from placewise.sources.listing_files import accepted, parse_files, rejected
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import scratch_table
 from placewise.storage.versions import AppendTable
 from placewise.streaming.base import StreamJob
 
@@ -25,7 +25,9 @@ class NormalizedListings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, run: Normalization) -> None:
         super().__init__(spark, folder)
-        self._neighbourhoods, self._cities = run.neighbourhood_matcher, run.city_matcher
+        self._neighbourhoods, self._cities, _ = in_parallel(
+            spark, lambda: run.neighbourhood_matcher, lambda: run.city_matcher, run.dictionaries
+        )
         self._rules, self._city_dictionary = run.rules, run.city_dictionary
         self._table = AppendTable(spark, f"{folder}/listings")
 
@@ -35,11 +37,11 @@ class NormalizedListings(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         def cities() -> DataFrame:
             matches = matching.match_cities(matching.typed_cities(batch, self._rules), self._cities)
-            return materialize(matching.official_cities(matches, self._city_dictionary))
+            return measured(matching.official_cities(matches, self._city_dictionary))
 
         def neighbourhoods() -> DataFrame:
             names = matching.typed_neighbourhoods(batch, self._rules)
-            return materialize(matching.match_neighbourhoods(names, self._neighbourhoods))
+            return measured(matching.match_neighbourhoods(names, self._neighbourhoods))
 
         estimates = in_parallel(batch.sparkSession, cities, neighbourhoods)
         normalized = matching.add_estimates(batch, *estimates, self._rules)
@@ -59,10 +61,10 @@ class ExportFiles(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_files(spread(stream))
+        return parse_files(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        parsed = materialize(batch)
+        parsed = scratch_table(batch)
         kept = require_values(exclude_ids(accepted(parsed), "id", TEST_IDS), ["cidade"])
         in_parallel(
             batch.sparkSession,

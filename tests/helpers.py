@@ -1,9 +1,11 @@
 """Small tools for building inputs and looking at plans."""
 
-import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager
+from unittest import mock
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,9 +19,28 @@ def table(spark, rows, ddl):
 
 def plan_of(df):
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as output:
-        df.explain("formatted")
-    return output.getvalue()
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def stored_plans(check=None):
+    """The plans of all that is checkpointed or written meanwhile, or `check` applied to them."""
+    plans, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
+    note = check or plans.append
+
+    def noting_checkpoint(df):
+        note(plan_of(df))
+        return checkpoint(df)
+
+    def noting_parquet(writer, *arguments, **options):
+        note(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    with (
+        mock.patch.object(DataFrame, "checkpoint", noting_checkpoint),
+        mock.patch.object(DataFrameWriter, "parquet", noting_parquet),
+    ):
+        yield plans
 
 
 def files_below(folder):

@@ -141,9 +141,10 @@ def _tables():
     near_cities = [(city + rng.normal(0, 0.02, WIDTH)).tolist() for city in cities[:50]]
     keys = ["belo horizonte", "ipira", "ipira", "ita", *(f"antiga {n}" for n in range(58))]
     keys += ["uberlandia"] * len(cities)
+    exports = enumerate(_exports(), start=-2)
     return {
         "listings": _listings(),
-        "listing_files": [(3 * n, kind, START, body) for n, (kind, body) in enumerate(_exports())],
+        "listing_files": [(3 * n, kind, START, body) for n, (kind, body) in exports],
         "advertisers": [
             (1, "Lar Feliz", "sao joao del rei", "fabricas"),
             (2, "", "Belo Horizont", ""),
@@ -272,6 +273,7 @@ def _fetches():
         (url("ipira", 1), 2, 503, ""),
         (url("ipira", 1, "sc"), 2, 200, page("centro", "Savassi")),
         (url("contagem", 1), 3, 200, page("Eldorado", "")),
+        (url("contagem", 2), 3, 200, page(f"Vila &#{'9' * 5000};", f"&#{'0' * 5000}65;lto")),
     ]
     rows = [
         (n, address, START + timedelta(days=day), status, html)
@@ -305,11 +307,20 @@ def _exports():
         "x;;;;;;\n"
         ';"Uberlândia";"42";"7";Tibery;1.5'
     )
-    line = json.dumps(good)
+    further = [
+        {"tipo": "Casa", "detalhes": {"quartos": 3.0}, "comodidades": ["b", "a"], "destaque": True},
+        {"tipo": 7, "detalhes": {"quartos": "3"}, "comodidades": ["a", 1], "destaque": "true"},
+        {"tipo": "", "detalhes": {"quartos": 2.5}, "comodidades": [], "descricao": "", "nada": None},
+        {"detalhes": [2], "comodidades": "a", "cidade": None, "em.branco": ""},
+        {"id": 15, "so_teste": 1},
+    ]
+    line, numerals = json.dumps(good), ("7" * 39, "0" * 20)
     return [
         ("records", json.dumps(records)),
         ("records", json.dumps(records)),
         ("records", ' [{"cidade": "x", "cidade": "Ipirá", "id": 1e2, "n": {"a": 1, "a": 2}}]\n'),
+        ("records", '[{"id": 9007199254740993e0, "cidade": %s, "bairro": 1%s.0}]' % numerals),
+        ("records", json.dumps([good | fields for fields in further])),
         ("records", f"[{line}] resto"),
         ("records", f"[{line}]]"),
         ("records", f"[{line}], []"),

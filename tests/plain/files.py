@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+from decimal import Decimal
 from html.parser import HTMLParser
 
 CODES = ("id", "id_modalidade", "status")
@@ -15,7 +16,7 @@ def load_json(text, expected_type):
         raise ValueError(constant)
 
     try:
-        value = json.loads(text or "", parse_constant=refuse)
+        value = json.loads(text or "", parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         return None
     return value if isinstance(value, expected_type) else None
@@ -51,7 +52,7 @@ def records(layout, body):
             pos,
             *(whole_number(record.get(name)) for name in CODES),
             *(_name(record.get(name)) for name in ("cidade", "bairro")),
-            float(record["preco"]) if type(record.get("preco")) in (int, float) else None,
+            float(record["preco"]) if type(record.get("preco")) in (int, Decimal) else None,
         )
         for pos, record in json_objects(layout, body)
     ]
@@ -59,7 +60,7 @@ def records(layout, body):
 
 def whole_number(value):
     is_digits = isinstance(value, str) and re.fullmatch("[0-9]+", value)
-    if is_digits or (type(value) in (int, float) and value.is_integer()):
+    if is_digits or (type(value) in (int, Decimal) and value == int(value)):
         return int(value) if -(2**63) <= int(value) < 2**63 else None
     return None
 
@@ -68,16 +69,35 @@ def _name(value):
     return str(value) if type(value) in (str, int) else None
 
 
-def _csv_records(body):
+def csv_cells(body):
+    """The `(pos, cells by header)` pairs of a CSV export."""
     lines = [line for line in csv.reader(io.StringIO(body, newline=""), delimiter=";") if line]
+    rows = enumerate(lines[1:])
+    return [(pos, dict(zip(lines[0], line))) for pos, line in rows if len(line) == len(lines[0])]
+
+
+def further_fields(layout, body):
+    """For each `pos` of an export, the undeclared fields that have a value."""
+    if layout == "csv":
+        renamed = {"texto": "descricao"}
+        return {
+            pos: {renamed.get(k, k): v for k, v in cells.items() if v and k not in CSV_ORDER}
+            for pos, cells in csv_cells(body or "")
+        }
+    declared = (*CODES, "cidade", "bairro", "preco")
+    return {
+        pos: {k: v for k, v in record.items() if v is not None and k not in declared}
+        for pos, record in json_objects(layout, body)
+    }
+
+
+def _csv_records(body):
     rows = []
-    for pos, line in enumerate(lines[1:]):
-        if len(line) == len(lines[0]):
-            cells = dict(zip(lines[0], line))
-            *codes, city, neighbourhood, price = (cells.get(name, "") for name in CSV_ORDER)
-            codes = [whole_number(code.removesuffix(".0")) for code in codes]
-            price = float(price) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", price) else None
-            rows.append((pos, *codes, city or None, neighbourhood or None, price))
+    for pos, cells in csv_cells(body):
+        *codes, city, neighbourhood, price = (cells.get(name, "") for name in CSV_ORDER)
+        codes = [whole_number(code.removesuffix(".0")) for code in codes]
+        price = float(price) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", price) else None
+        rows.append((pos, *codes, city or None, neighbourhood or None, price))
     return rows
 
 
@@ -118,7 +138,8 @@ class TreeBuilder(HTMLParser):
 
 def page_items(html):
     builder = TreeBuilder()
-    builder.feed(html or "")
+    # The standard parser cannot convert very long numbers; any beyond Unicode means the same.
+    builder.feed(re.sub("(?<=&#)[0-9]+", lambda n: str(min(Decimal(n[0]), 0x110000)), html or ""))
     builder.close()
     return [
         next((inner.text().strip() for inner in card.descendants() if inner.tag == "strong"), None)

@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from functools import cache
 from itertools import pairwise
 from operator import attrgetter
@@ -41,6 +42,10 @@ def _columns(rows, names):
     return list(map(attrgetter(*names.split()), rows))
 
 
+def _typed(value, *types):
+    return value if type(value) in types else None
+
+
 def _ratio(part, whole):
     return part / whole if whole else None
 
@@ -70,6 +75,27 @@ def normalize_listings(data):
     return _columns(data.normalized, f"row_idx {_CORE} {_ESTIMATES}")
 
 
+def normalize_files_with_all_fields(data):
+    fields = {f.file_id: files.further_fields(f.layout, f.body) for f in data.table("listing_files")}
+    real = [fields[row.file_id][row.pos] for row in data.file_listings if not is_test_record(row)]
+    names = sorted({f"{n}_" if n.lower() in _CORE.split() else n for own in real for n in own})
+    for row in data.normalize(data.file_listings):
+        own = fields[row.file_id][row.pos]
+        rooms = _typed((_typed(own.get("detalhes"), dict) or {}).get("quartos"), int, Decimal)
+        amenities = _typed(own.get("comodidades"), list)
+        yield (
+            *_columns([row], f"row_idx file_id pos {_CORE} preco")[0],
+            _typed(own.get("descricao"), str) or None,
+            _typed(own.get("tipo"), str) or None,
+            files.whole_number(rooms),
+            amenities if all(isinstance(item, str | None) for item in amenities or ()) else None,
+            _typed(own.get("destaque"), bool),
+            row.cidade_estimada,
+            row.bairro_estimado,
+            names,
+        )
+
+
 def normalize_listing_files(data):
     return _columns(data.normalize(data.file_listings), f"row_idx file_id pos {_CORE} {_ESTIMATES}")
 
@@ -179,6 +205,19 @@ def export_dictionaries_json(data):
     return cities + [("bairros", *entry) for entry in build_neighbourhood_dictionary(data)]
 
 
+def grow_neighbourhood_dictionary(data):
+    names, history = {}, []
+    for first_day, rows in sorted(grouped(data.kept, lambda row: month(row.delivered_at)).items()):
+        names |= {name: None for row in rows for name in data.listed(row.city_key).items}
+        history.append((first_day, rows, cache(Scan(names).match)))
+    for at, (_, rows, _) in enumerate(history):
+        for row in rows:
+            estimates = [(first_day, match(row.bairro)[0]) for first_day, _, match in history[at:]]
+            revised = [day for (_, old), (day, new) in pairwise(estimates) if old != new]
+            first, last = estimates[0][1], estimates[-1][1]
+            yield row.row_idx, row.city_key, row.bairro, first, last, max(revised, default=None)
+
+
 def merge_dictionary_edits(data):
     for kind, built in [("cidades", data.cities), ("bairros", data.neighbourhoods)]:
         edits = data.edits_of(kind)

@@ -1,14 +1,18 @@
 """Reading names out of directory pages. All markup here is made up for the tests."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placewise.config import Directory
+from placewise.functions import html_items
 from placewise.functions.html_items import page_items
+from placewise.jobs.common import open_run
 from placewise.jobs.directory import extract_directory_items
 from placewise.sources.directory import harvest, page_urls, pages_until_empty
-from tests.helpers import plan_of, table
+from tests.helpers import plan_of, stored_plans, table
 from tests.odd_tables import START
 from tests.plain import files as plain
 
@@ -78,3 +82,18 @@ def test_another_directory_layout(spark, state):
     ddl = "fetch_id bigint, url string, fetched_at timestamp_ntz, html string"
     fetches = table(spark, [(1, first, START, "<li class=item><a>Centro</a>")], ddl)
     assert harvest(fetches, directory).collect() == [("sp", "sao--jose", 1, 0, "Centro")]
+
+
+def test_only_wanted_pages_are_parsed_after_one_shuffle(spark, odd, monkeypatch, either_plan):
+    def refusing(html, directory):
+        if any(name in html for name in ("Eldorado", "Antigo", ">centro<")):
+            raise ValueError("A page of another city or state, or an old fetch, was parsed.")
+        return page_items(html, directory)
+
+    # Under the library's name, the function travels to the tasks with the library's own code.
+    refusing.__module__ = html_items.__name__
+    monkeypatch.setattr(html_items, "page_items", refusing)
+    with stored_plans() as plans:
+        names = {row.name for row in open_run(spark, odd.folder).listed_names.collect()}
+    assert names == set(odd.neighbourhoods)
+    assert len(re.findall(r"\) Exchange\nInput .*\bhtml#", "".join(plans))) == 1

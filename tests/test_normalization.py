@@ -129,7 +129,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, odd, tmp_path, capsys):
     main(["run", "profile_listing_columns", odd.folder, f"--output={tmp_path}/profile"])
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 15
     with pytest.raises(SystemExit, match="model_dir"):
-        main(["run", "normalize_with_sentence_model", odd.folder])
+        main(["run", "clean_listings", odd.folder, "--model-dir=model"])
 
 
 def test_listings_are_never_shuffled(spark, odd):

@@ -27,10 +27,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         work_folder(cluster_session({}))
 
 
-def test_a_cluster_that_can_grow_gets_more_tasks_than_it_has_cores():
-    fixed = {"spark.sql.shuffle.partitions": "500"}
-    growing = fixed | {"spark.dynamicAllocation.enabled": "true"}
-    assert (task_count(cluster_session(fixed)), task_count(cluster_session(growing))) == (2, 500)
+def test_tasks_follow_the_shuffle_partitions_with_the_cores_as_a_floor():
+    settings = [{}, *({"spark.sql.shuffle.partitions": count} for count in ("1", "500"))]
+    assert [task_count(cluster_session(own)) for own in settings] == [2, 2, 500]
 
 
 def test_a_stage_runs_once_however_many_steps_ask_for_it(spark):

@@ -6,9 +6,13 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from placewise.sources.dictionary_files import load_entries, read_dictionary_folder
-from placewise.sources.gazetteer import report_unreadable
+from placewise.cli import main
+from placewise.functions import json_values
+from placewise.sources.dictionary_files import dictionary_entries, load_entries, read_dictionary_folder
+from placewise.sources.further_fields import discover_fields, expand_fields
+from placewise.sources.gazetteer import municipalities, report_unreadable
 from placewise.sources.listing_files import (
     ExportSchema,
     accepted,
@@ -18,8 +22,9 @@ from placewise.sources.listing_files import (
 )
 from placewise.sources.listings import read_listings
 from placewise.storage.export import read_csv, write_csv, write_dictionary_json
+from placewise.storage.store import Store
 from tests.comparison import assert_same_rows
-from tests.helpers import plan_of, table
+from tests.helpers import files_below, plan_of, table
 from tests.odd_tables import DESCRIPTIONS
 from tests.plain import files as plain
 
@@ -105,9 +110,78 @@ def test_very_long_fields_are_read_whole(spark):
     assert accepted(parse_files(files)).first().cidade == text.replace('""', '"')
 
 
-def test_parsing_is_one_scan_in_the_jvm(spark, odd):
+def test_parsing_is_one_scan_and_only_rejected_texts_leave_the_jvm(spark, odd, monkeypatch):
     plan = plan_of(parse_files(spark.read.parquet(f"{odd.folder}/listing_files.parquet")))
-    assert plan.count("ReadSchema") == 1 and "Exchange" not in plan and "Python" not in plan
+    assert plan.count("ReadSchema") == 1 and "Exchange" not in plan
+    assert plan.count(") ArrowEvalPython") == 1 and plan.count("parseJson") == 3
+
+    sent, parse = spark.sparkContext.accumulator(0), json_values.parse_documents
+    monkeypatch.setattr(
+        json_values,
+        "parse_documents",
+        lambda texts, shape: sent.add(len(texts.drop_null())) or parse(texts, shape),
+    )
+    files = [(1, "records", "[{}]"), (2, "lines", "{}\n{\n{}"), (3, "columns", '{"a": {"0": 1}}')]
+    assert len(parse_files(table(spark, files, FILES)).collect()) == 5 and sent.value == 1
+
+
+@pytest.mark.parametrize(
+    "field",
+    [
+        pytest.param('"x": ' + "7" * 5001, id="long number"),
+        pytest.param('"x": ' + '[{"y":' * 20_000 + "0" + "}]" * 20_000, id="deep nesting"),
+        pytest.param(f'"{"k" * 50_001}": 1', id="long key"),
+        pytest.param(f'"x": ["{"s" * 20_000_001}"]', id="long string"),
+    ],
+)
+def test_no_parser_limit_costs_a_file_its_records(spark, field):
+    record = '{%s, "cidade": "Ipirá", "nome": "Ipirá"}' % field
+    bodies = {
+        "records": f"[{record}, 7, {{}}]",
+        "lines": f"{record}\n{record[:-1]}\n{{}}",
+        "columns": '{"cidade": {"0": "Ipirá"}, "outra": {"2": {%s}}}' % field,
+    }
+    files = table(spark, [(n, *file) for n, file in enumerate(bodies.items())], FILES)
+    found = accepted(parse_files(files)).select("file_id", "pos", "cidade").collect()
+    assert sorted(found) == [(n, *row) for n in range(3) for row in [(0, "Ipirá"), (2, None)]]
+
+    payloads = table(spark, [(1, bodies["records"])], "payload_id int, body string")
+    assert municipalities(payloads).collect() == [(1, 0, None, "Ipirá", None)]
+    edits = table(spark, [(1, "", 0, record)], "file_id int, kind string, saved_at int, body string")
+    assert [row.pos for row in dictionary_entries(edits).collect()] == [1, 2]
+
+
+def test_an_array_of_over_128_mib_gives_all_its_records(spark):
+    record = json.dumps({"id": 20, "descricao": "x" * 4000})
+    body = F.concat(F.lit("["), F.repeat(F.lit(f"{record},"), F.col("id").cast("int")), F.lit("{}]"))
+    files = spark.range(35_000, 35_001).select("id", F.lit("records"), body)
+    records = accepted(parse_files(files.toDF("file_id", "layout", "body"), ["records"]))
+    assert records.agg(F.count("*"), F.sum("id"), F.max("pos")).first() == (35_001, 700_000, 35_000)
+
+
+def test_damage_deep_inside_is_still_found(spark):
+    bodies = ["[" * 30_000 + inner + "]" * 30_000 for inner in ("1", "NaN", "1,", "[}", '"', "-[]")]
+    files = table(spark, [(n, "records", body) for n, body in enumerate(bodies)], FILES)
+    problems = [row.problem for row in parse_files(files).orderBy("file_id").collect()]
+    assert problems == ["bad_record"] + ["unreadable_file"] * 5
+
+
+def test_further_fields_lose_no_value(spark):
+    lines = [
+        '{"n": 1, "x": 1.5, "mixed": 1, "Cidade": "a", "pos": true, "big": 1, "o": {"b": [1]}}',
+        '{"n": "", "x": 2, "mixed": "1", "N": 3, "big": %s, "": "nameless"}' % ("9" * 50),
+    ]
+    files = [(1, "lines", "\n".join(lines)), (2, "csv", "municipio;cidade;y;y;texto\nA;B;C;D;E")]
+    schema = ExportSchema(keeps_further=True)
+    records = accepted(parse_files(table(spark, files, FILES), schema=schema))
+    expanded = expand_fields(records, discover_fields(records)).orderBy("file_id", "pos")
+    assert [json.loads(row) for row in expanded.drop("file_id", "pos").toJSON().collect()] == [
+        {"n": 1, "x": 1.5, "mixed": 1, "Cidade_": "a", "pos_": True, "big": 1, "o": {"b": [1]}},
+        {"x": 2, "mixed": "1", "N_": 3, "big": "9" * 50, "_": "nameless"},
+        {"cidade": "A", "cidade#2": "B", "y": "C", "y#4": "D", "descricao": "E"},
+    ]
+    declared = expand_fields(records, {"o": "struct<b array<int>>"})
+    assert [row.o.b for row in declared.dropna(subset="o").collect()] == [[1]]
 
 
 def test_dictionary_folder(spark, tmp_path):
@@ -179,3 +253,28 @@ def test_dictionary_export_leaves_accents_readable(spark, tmp_path):
     dictionary = table(spark, [("ipira", "Ipirá", 0)], "key string, value string, ord bigint")
     write_dictionary_json(dictionary, f"{tmp_path}/json")
     assert "Ipirá" in "".join(path.read_text("utf-8") for path in tmp_path.glob("json/*.json"))
+
+
+def test_exported_dictionaries_can_be_edited_and_loaded_again(spark, tmp_path, many_partitions):
+    store, keys = Store(spark, f"{tmp_path}/store"), [*DESCRIPTIONS[:-1], "São", "SÃO", "🏠\u2028"]
+    entries = [(key, key[::-1], place) for place, key in enumerate(keys)]
+    for kind in ("cidades", "bairros"):
+        store.save(kind, table(spark, entries, "key string, value string, ord bigint"))
+
+    def loaded():
+        main(["load-dictionaries", f"{tmp_path}/json", f"--store={store.path}"])
+        return store.dictionary("cidades").read().orderBy("ord").collect()
+
+    main(["export-dictionaries", f"{tmp_path}/json", f"--store={store.path}"])
+    assert loaded() == entries
+
+    first = min(tmp_path.glob("json/cidades/*.json"))
+    lines = first.read_bytes().split(b"\n")
+    first.write_bytes(b"\r\n".join([b'{"key": "bh", "value": "BH"}', b"", *lines[1:]]))
+    assert loaded() == [("bh", "BH", 0), *entries[1:]]
+
+    before = files_below(tmp_path / "store")
+    max(tmp_path.glob("json/bairros/*.json")).write_text('{"key": "cut off')
+    with pytest.raises(ValueError, match="is a dictionary entry"):
+        loaded()
+    assert files_below(tmp_path / "store") == before

@@ -5,14 +5,27 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from placewise.encoders.spelling import SPELLING
+from placewise.jobs.catalog import all_jobs
 from placewise.operators.dictionaries import CITIES
 from placewise.operators.matching import NameMatcher
-from placewise.plans.incremental import extend_cache, rematch, upsert_listings
+from placewise.plans.incremental import (
+    Load,
+    current_listings,
+    extend_cache,
+    match_cache,
+    monthly_loads,
+    rematch,
+    upsert_listings,
+)
 from placewise.storage.store import Store
 from placewise.storage.versions import SnapshotTable
+from tests import odd_tables
+from tests.comparison import assert_job_result
 from tests.helpers import files_below, table
 from tests.odd_tables import START
 
@@ -96,11 +109,61 @@ def test_damaged_vectors_are_rebuilt(spark, store):
     before = sorted(store.with_vectors(CITIES, entries, SPELLING).collect())
     # Deliberate damage, made up for this test.
     max(Path(store.vectors_path(CITIES, SPELLING)).glob("*.parquet")).write_text("not Parquet")
-    assert sorted(store.with_vectors(CITIES, entries, SPELLING).collect()) == before
+    next_run = Store(spark, store.path)
+    assert sorted(next_run.with_vectors(CITIES, entries, SPELLING).collect()) == before
+
+
+def test_a_passing_read_error_leaves_the_vectors_intact(spark, store, tmp_path, monkeypatch):
+    store.refresh_vectors(CITIES, dictionary(spark, *"abcd"), SPELLING)
+    before = files_below(tmp_path)
+
+    def time_out(writer):
+        raise PySparkException("java.net.SocketTimeoutException: Read timed out")
+
+    monkeypatch.setattr(DataFrameWriter, "save", time_out)
+    with pytest.raises(PySparkException, match="timed out"):
+        Store(spark, store.path).refresh_vectors(CITIES, dictionary(spark, "a"), SPELLING)
+    assert files_below(tmp_path) == before
+    # The run that has checked the table once does not read all of it again.
+    assert store.refresh_vectors(CITIES, dictionary(spark, "a"), SPELLING).count() == 4
+
+
+@pytest.mark.parametrize("name", ["upsert_normalized_listings", "extend_match_cache"])
+def test_late_rows_of_merged_months_are_merged(spark, odd, tmp_path, name):
+    job, rows = all_jobs()[name], odd_tables.rows_of("listings")
+    early = [row for row in rows if row[0] < 100 or row[5] != "Belo Horizonte"]
+    job(spark, odd_tables.write_tables(tmp_path, listings=early), f"{tmp_path}/work")
+    for _ in range(2):
+        assert_job_result(name, job(spark, odd.folder, f"{tmp_path}/work").collect(), odd)
+
+
+def test_a_recorded_load_that_was_not_done_comes_again(spark, tmp_path):
+    def loads(count, done):
+        rows = [(number, START) for number in range(count)]
+        rows = table(spark, rows, "row_idx int, delivered_at timestamp_ntz")
+        found = monthly_loads(rows, str(tmp_path), done)
+        return [(load.number, sorted(row.row_idx for row in load.rows.collect())) for load in found]
+
+    assert loads(2, done=[]) == [(0, [0, 1])]
+    assert loads(3, done=[]) == [(0, [0, 1]), (1, [2])]
+    assert loads(3, done=[0, 1]) == []
+
+
+def test_small_loads_leave_the_large_one_alone_and_are_compacted(spark, tmp_path):
+    versions = spark.range(50_000).selectExpr("id", "id AS row_idx", "id AS atualizado_em")
+    upsert_listings(current_listings(spark, str(tmp_path)), 0, versions)
+    large = files_below(tmp_path)
+    for load in range(1, 10):
+        merged = upsert_listings(current_listings(spark, str(tmp_path)), load, versions.limit(load))
+    assert merged.agg(F.count("*"), F.sum("n_versions")).first() == (50_000, 50_045)
+
+    added = files_below(tmp_path).items() - large.items()
+    assert sum(path.stat().st_size for path, _ in added) < sum(p.stat().st_size for p in large) / 10
+    assert len({Path(path).parent for path in merged.inputFiles()}) <= 5
 
 
 def test_loads_are_atomic_and_count_once(spark, tmp_path):
-    current = SnapshotTable(spark, f"{tmp_path}/table")
+    current = current_listings(spark, f"{tmp_path}/table")
     newer, older = table(spark, [(7, 1, START)], VERSIONS), table(spark, [(7, 2, None)], VERSIONS)
     upsert_listings(current, 1, newer)
     with pytest.raises(Exception, match="is not true"):
@@ -114,11 +177,12 @@ def test_loads_are_atomic_and_count_once(spark, tmp_path):
 
 
 def test_the_cache_matches_only_unseen_names(spark, tmp_path):
-    encoder, cache = RecordingEncoder(), SnapshotTable(spark, str(tmp_path))
+    encoder, cache = RecordingEncoder(), match_cache(spark, str(tmp_path))
     matcher = NameMatcher(dictionary(spark, "ipira"), encoder)
     may, june = date(2024, 5, 1), date(2024, 6, 1)
     for month, names in [(may, ["Ipirá"]), (june, ["Ipirá", "IPIRA"]), (june, ["Ipirá", "IPIRA"])]:
-        extend_cache(cache, month, table(spark, zip(names), "cidade string"), matcher)
+        load = Load(month.month, month, table(spark, zip(names), "cidade string"))
+        extend_cache(cache, load, matcher)
     assert encoder.seen == ["ipira", "Ipirá", "IPIRA"]
     assert sorted(cache.read().collect()) == [
         ("IPIRA", "ipira", 0, june, june, 1),

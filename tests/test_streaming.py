@@ -1,11 +1,13 @@
 """Streams lose and double nothing when they crash and restart."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from placewise.jobs.common import RESULT_COLUMNS, open_run
+from placewise.jobs.catalog import all_jobs
+from placewise.jobs.common import RESULT_COLUMNS, open_run, open_store
 from placewise.streaming.counts import ActiveListings, DailyCityCounts, UnknownSpellings
 from placewise.streaming.directory import DirectoryHarvest
 from placewise.streaming.listings import ExportFiles, NormalizedListings
@@ -59,6 +61,25 @@ def test_restart_after_a_batch_was_written_but_not_committed(spark, odd, run, tm
     assert_job_result(name, result.select(*COMPARED_COLUMNS.get(name, ["*"])).collect(), odd)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_job_called_again_takes_in_just_the_new_files(spark, odd, tmp_path, name):
+    source, data, work = STREAMS[name][1], tmp_path / "data", f"{tmp_path}/work"
+    (data / f"{source}.parquet").mkdir(parents=True)
+    for other in odd_tables.SCHEMAS.keys() - {source}:
+        (data / f"{other}.parquet").symlink_to(f"{odd.folder}/{other}.parquet")
+    if name == "stream_normalize_listings":
+        open_run(spark, odd.folder, open_store(spark, work)).dictionaries()
+
+    for number in range(3):
+        path = data / f"{source}.parquet" / f"{number}.parquet"
+        odd_tables.write_table(path, source, odd_tables.rows_of(source)[number::3])
+        if number == 2:
+            os.utime(path, (1e9, 1e9))
+        result = all_jobs()[name](spark, str(data), work)
+    assert_job_result(name, result.collect(), odd)
+    assert len(list(tmp_path.glob("work/streams/*/checkpoint/commits/[0-9]*"))) > 3
+
+
 def test_pages_bring_in_and_withdraw_the_pages_after_them(spark, tmp_path):
     job = DirectoryHarvest(spark, str(tmp_path))
     ddl = "fetch_id bigint, url string, fetched_at timestamp_ntz, html string"
