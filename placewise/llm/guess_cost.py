@@ -51,8 +51,7 @@ PART_BITS = log2(5)
 
 # Longer walks and repeats are covered by several parts.
 _LONGEST_WALK = 32
-_LONGEST_UNIT = 16
-_MOST_REPEATS = 64
+_REPEATS = [re.compile(rf"(.{{1,16}}{lazy})\1{{1,63}}", re.DOTALL) for lazy in ("?", "")]
 
 
 class Part(NamedTuple):
@@ -153,14 +152,13 @@ def _walks(value: str, start: int) -> Iterator[Part]:
 
 
 def _repeats(value: str, start: int, units: list[Part]) -> Iterator[Part]:
-    """A repeat costs its unit, as one of `units` or by brute force, and its count."""
-    second = start
-    while (second := value.find(value[start], second + 1, start + _LONGEST_UNIT + 1)) >= 0:
-        if not value.startswith(unit := value[start:second], second):
-            continue
-        costs = [sum(map(brute_bits, unit)), *(part.bits for part in units if part.end == second)]
-        for count in range(2, _MOST_REPEATS + 1):
-            end = start + count * len(unit)
-            yield Part("repeat", start, end, min(costs) + log2(count))
-            if not value.startswith(unit, end):
-                break
+    """The repeats of the shortest and of the longest unit.
+
+    A repeat costs its unit, as one of `units` or by brute force, and its count.
+    """
+    for pattern in _REPEATS:
+        if repeat := pattern.match(value, start):
+            costs = [part.bits for part in units if part.end == repeat.end(1)]
+            unit_bits = min([sum(map(brute_bits, repeat[1])), *costs])
+            count = len(repeat[0]) // len(repeat[1])
+            yield Part("repeat", start, repeat.end(), unit_bits + log2(count))

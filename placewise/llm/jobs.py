@@ -151,4 +151,4 @@ def _is_held_out() -> Column:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("documents")
+    return Tables(spark, data_dir).read_spread("documents")

@@ -69,7 +69,8 @@ class SimilarityJoin:
             "n_links": F.zeroifnull("n_links"),
             "component_id": F.coalesce("component_id", "id"),
         }
-        return lookup_join(self.rows, named, "fingerprint").withColumns(defaults).drop("fingerprint")
+        joined = lookup_join(self.rows, named, "fingerprint")
+        return joined.withColumns(defaults).drop("fingerprint")
 
     def pairs(self) -> DataFrame:
         """`left_id`, `right_id` and `similarity`, once for each two representatives that link."""
@@ -83,8 +84,8 @@ class SimilarityJoin:
 
     def members(self) -> DataFrame:
         """Every row's `id` and `representative_id`, the least id with the same content."""
-        repeated = self.contents.where("copies > 1").select("fingerprint", F.col("id").alias("least"))
-        joined = lookup_join(self.rows, repeated, "fingerprint")
+        repeated = self.contents.where("copies > 1").select("fingerprint", "id")
+        joined = lookup_join(self.rows, repeated.toDF("fingerprint", "least"), "fingerprint")
         return joined.select("id", F.coalesce("least", "id").alias("representative_id"))
 
 

@@ -149,7 +149,7 @@ class _Encoder:
         return data.view(TOKEN_ID), offsets[chunks.offsets] // TOKEN_ID.itemsize
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """A call costs as much as a word, so chunks that may follow any other are strung together."""
+        """A call costs as much as a word, so chunks that may follow any other share one."""
         breaks = [at for at, chunk in enumerate(chunks) if not " !" <= chunk[:2] <= " ~"]
         starts = sorted({*breaks, *range(0, len(chunks), _RUN_CHUNKS), len(chunks)})
         return [ids for run in pairwise(starts) for ids in self._encode_run(chunks[slice(*run)])]

@@ -166,7 +166,7 @@ def _surface(piece: str) -> bytes:
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's scores as they are. A BPE model's are ranks, to which Zipf's law applies."""
+    """A unigram model's scores as they are. A BPE model's are ranks, read by Zipf's law."""
     if (scores != scores.round()).any():
         return scores
     weights = 1 / (1 + np.minimum(-scores, len(scores)))

@@ -7,7 +7,7 @@ what a text is about and how it is written count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +37,7 @@ _BLOCK_ROWS = 128
 _POWER_STEPS = 4
 _TIE = 1e-9
 
-# A word's shape writes each byte as its class: small or non-ASCII letter, capital, digit, or itself.
+# A word's shape writes each byte as its class: small or non-ASCII, capital, digit, or itself.
 _BYTE_CLASSES = np.arange(256, dtype=np.uint8)
 _BYTE_CLASSES[ord("a") : ord("z") + 1] = _BYTE_CLASSES[0x80:] = ord("a")
 _BYTE_CLASSES[ord("A") : ord("Z") + 1] = ord("A")
@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
-    """A row of hashed term counts for each of at most 65,536 texts."""
+    """A row of hashed term counts for each text."""
     words = split_words(texts)
     rows, codes = owners_of(words.counts), words.codes
 
@@ -170,7 +170,9 @@ def _shapes(words: pa.Array) -> pa.Array:
     return binary_array(classes[starts_run[:-1]], offsets_of(starts_run)[offsets])
 
 
-def _counted_blocks(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _counted_blocks(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in text_batches(batches, max_rows=16 * _BLOCK_ROWS):
         counts = term_counts(batch["text"])
         for start in range(0, len(counts), _BLOCK_ROWS):

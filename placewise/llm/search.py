@@ -127,10 +127,12 @@ class _QueryBlock:
         terms, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         idf = np.zeros(len(terms))
         idf[terms.searchsorted(known["term"].to_numpy())] = bm25.idf(known["n_docs"].to_numpy())
-        offsets = offsets_of(lists.value_lengths())
-        return cls(table["query_id"].to_numpy(), offsets, codes.astype(np.int32), terms, idf, bm25, k)
+        ids, offsets = table["query_id"].to_numpy(), offsets_of(lists.value_lengths())
+        return cls(ids, offsets, codes.astype(np.int32), terms, idf, bm25, k)
 
-    def search(self, batches: Iterator[pa.RecordBatch], floors: np.ndarray):
+    def search(
+        self, batches: Iterator[pa.RecordBatch], floors: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         """The best hits in a task's shards. Each shard raises the thresholds for the next."""
         thresholds, best = floors.copy(), {}
         for shard in (shard for batch in batches for shard in batch.to_struct_array()):

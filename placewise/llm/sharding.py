@@ -108,7 +108,7 @@ def _group_ends(keyed: DataFrame) -> DataFrame:
     own = [f"own_{total}" for total in Border._fields]
     ordered = materialize(groups.orderBy("group").withColumn("part", F.spark_partition_id()))
     parts = {part: sums for part, *sums in ordered.groupBy("part").sum(*own).collect()}
-    within_part = Window.partitionBy("part").orderBy("group").rowsBetween(Window.unboundedPreceding, 0)
+    within_part = Window.partitionBy("part").orderBy("group")
 
     def running(field: int) -> Column:
         sums = (parts[part][field] if part in parts else 0 for part in range(max(parts, default=0)))
@@ -179,7 +179,8 @@ def _fetch_borders(ends: DataFrame, stretches: list[tuple[Border, Border]]) -> s
         length = end.groups - start.groups
         margin = max(0, _BORDERS_PER_CUT - length) // 2
         steps.append([start.groups - margin, end.groups + margin, -(-length // _BORDERS_PER_CUT)])
-    numbers = F.transform(constant(steps, "array<array<long>>"), lambda s: F.sequence(s[0], s[1], s[2]))
+    ranges = constant(steps, "array<array<long>>")
+    numbers = F.transform(ranges, lambda step: F.sequence(step[0], step[1], step[2]))
     wanted = ends.sparkSession.range(1).select(F.explode(F.flatten(numbers)).alias("groups"))
     found = ends.join(F.broadcast(wanted), "groups", "left_semi").select(*Border._fields)
     return {Border(*row) for row in found.collect()}

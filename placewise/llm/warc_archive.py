@@ -102,7 +102,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def describe_records(records: DataFrame) -> DataFrame:
     """List the rows of `read_archive`, with the page ids that `archive_pages` wrote into them."""
-    header = F.substring("record", 1, F.octet_length("header"))
+    header = F.substring_index(F.col("record").cast("string"), RECORD_END.decode(), 1)
     return records.select(
         page_id_of(header_field(header, "WARC-Record-ID")).alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),

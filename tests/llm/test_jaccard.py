@@ -60,10 +60,17 @@ def test_groups_pairs_and_members_in_small_tiles(spark):
     least = {frozenset(shingles(text)): key for key, text in reversed(rows)}
     members = [(key, least[frozenset(shingles(text))]) for key, text in rows]
     assert bag(join.members().collect()) == bag(members)
-    scored = [(a, b, similarity(rows[a][1], rows[b][1])) for a, b in combinations(sorted(least.values()), 2)]
+    pairs = combinations(sorted(least.values()), 2)
+    scored = [(a, b, similarity(rows[a][1], rows[b][1])) for a, b in pairs]
     assert bag(join.pairs().collect()) == bag((a, b, float(s)) for a, b, s in scored if s >= 0.75)
 
 
+def test_a_hot_text_and_a_chain_beyond_every_size_limit(spark, tiny_limits):
+    chain = prose(200, "chain").split()
+    texts = [" ".join(chain[at : at + 100]) for at in range(0, 60, 10)]
+    assert_exact(spark, list(enumerate(texts + texts[:1] * 60 + ["other"] * 9)))
+
+
 def test_odd_rows(spark):
     nearly_long = ODD_TEXTS[-1].upper() + " and more"
     rows = [(50, nearly_long), (51, "two\x0bwords"), (52, "no id at all"), (52, "one"), (53, "É")]

@@ -62,7 +62,9 @@ def test_the_plan_stays_small_for_a_trillion_items():
     assert len(plan) < 20_000 and sum(entry.n_items for entry in plan) == sum(counts.values())
 
 
-@pytest.mark.parametrize(("vocabulary", "capacity"), [(WORD_VOCABULARY, 2048), (BYTE_VOCABULARY, 300)])
+@pytest.mark.parametrize(
+    ("vocabulary", "capacity"), [(WORD_VOCABULARY, 2048), (BYTE_VOCABULARY, 300)]
+)
 def test_pieces_and_sequences(spark, data_root, many_partitions, vocabulary, capacity):
     rows = ODD_ROWS + sample_rows(data_root, scale="sf0.001")
     rows += [(900 + extra, "a" + " a" * (capacity + extra)) for extra in (-3, -2, -1)]
@@ -87,6 +89,6 @@ def test_clashing_columns_are_kept_or_replaced(spark):
 def test_empty_table_and_bad_lengths(spark):
     pieces = cut_pieces(documents(spark, []), tokenizer_file(WORD_VOCABULARY), 8, 0)
     assert pack_pieces(pieces, 8).collect() == []
-    unfit = table(spark, [(1, 0, 9), (2, 0, None), (3, 0, 0)], "doc_id long, piece int, length long")
+    unfit = table(spark, [(1, 0, 9), (2, 0, None), (3, 0, 0)], "doc_id int, piece int, length int")
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(unfit, 8)

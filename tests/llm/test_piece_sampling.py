@@ -1,4 +1,4 @@
-"""Sampled segmentations follow the lattice's distribution, repeat exactly, and decode losslessly."""
+"""Sampled segmentations follow the lattice's distribution, repeat, and decode losslessly."""
 
 from collections import Counter
 

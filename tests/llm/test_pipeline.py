@@ -11,6 +11,7 @@ from tests.helpers import table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashes
 from tests.llm.test_packing import plain_pieces
 from tests.llm.test_quality import labelled
+from tests.llm.test_secret_scan import plain_spans
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -33,11 +34,12 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).collect()
     stages = [spark.read.parquet(f"{tmp_path}/work/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
-    good, distinct, redacted = ({row.doc_id: row for row in stage.collect()} for stage in stages[:-1])
+    good, distinct, redacted = ({r.doc_id: r for r in stage.collect()} for stage in stages[:-1])
 
     assert all((key in good) == quality for key, _, quality in known)
     assert {400, 401, 402, 403} <= set(good) and set(good) - set(distinct) - {3} == {401, 402}
-    assert [key for key in distinct if distinct[key].text != redacted[key].text] == [403]
+    changed = {key for key in distinct if distinct[key].text != redacted[key].text}
+    assert changed == {key for key in distinct if plain_spans(distinct[key].text)}
     assert redacted[403].text.endswith('token = "[REDACTED]" end')
     assert redacted[403].n_chars == len(redacted[403].text)
     pieces = plain_pieces([row[:2] for row in redacted.values()], jobs.WORD_VOCABULARY, 2048)

@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents
 COST, SCANNER = GuessCost(["correct", "horse"]), Scanner()
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX, ACCESS = "0123456789abcdef", "AKIA" + "MADEUPMADEUP42"
+FRAGMENTS = ["TOKEN", "api_key", "=", ": ", '"', " ", "é", "abc123", HEX, ACCESS]
 
 REDACTIONS = {
     f'🙂 é Token = "{HEX}" end': '🙂 é Token = "#" end',
@@ -59,7 +60,7 @@ def test_patterns_are_recognised(value, patterns):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["my", "K3y", "1999", "12", "qwe", "a", "ab", "!", "é"]), max_size=7))
+@given(st.lists(st.sampled_from("my K3y 1999 12 qwe a ab ! é".split()), max_size=7))
 def test_no_segmentation_is_cheaper(fragments):
     value = "".join(fragments)
 
@@ -74,7 +75,7 @@ def test_no_segmentation_is_cheaper(fragments):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["TOKEN", "api_key", "=", ": ", '"', " ", "é", "abc123", HEX, ACCESS])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_known_shapes_follow_their_patterns(fragments):
     text = "".join(fragments)
     assert [s[:3] for s in SCANNER.spans(text) if s.kind in SHAPE_KINDS] == plain_spans(text)

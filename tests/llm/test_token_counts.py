@@ -12,7 +12,7 @@ from placewise.llm.token_counts import TokenCounter, count_tokens
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x85", "'s", "'", "a", "é", "the", "0", "=", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\x85'aé0=.,", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
