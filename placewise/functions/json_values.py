@@ -99,10 +99,10 @@ def as_number(value: Column) -> Column:
 def as_whole_number(value: Column) -> Column:
     """A whole number (`2.0` counts) or a string of digits, within 64 bits; else null."""
     text, rough = value["text"], _text_if(value, "real").try_cast("double")
-    is_digits = (value["kind"] == "integer") | (F.btrim(as_string(value), F.lit("0123456789")) == "")
+    is_digits = F.btrim(as_string(value), F.lit("0123456789")) == ""
     exact = text.try_cast("decimal(38,19)")
     return (
-        F.when(is_digits, text.try_cast("bigint"))
+        F.when((value["kind"] == "integer") | is_digits, text.try_cast("bigint"))
         .when(rough == 0, 0)
         .when((rough == F.rint(rough)) & (exact == F.floor(exact)), exact.try_cast("bigint"))
     )

@@ -85,8 +85,8 @@ def dictionary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("old_value").eqNullSafe(F.col("new_value")), "kept")
         .otherwise("changed")
     )
-    both = old.join(new, "key", "full")
-    return both.select("key", "old_value", "new_value", "old_ord", "new_ord", change.alias("change"))
+    both = old.join(new, "key", "full").withColumn("change", change)
+    return both.select("key", "old_value", "new_value", "old_ord", "new_ord", "change")
 
 
 def apply_edits(dictionary: DataFrame, edits: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placewise.operators.matrices import (
     VECTOR,
@@ -51,7 +50,8 @@ def draw_centres(vectors: DataFrame, known: np.ndarray, count: int) -> np.ndarra
             best, times = np.vstack([best, matrix])[first[:count]], times[:count]
         yield pa.record_batch({"time": times, VECTOR: to_arrays(best)})
 
-    runners = vectors.select(VECTOR).mapInArrow(front_runners, f"time double, {VECTOR} array<double>")
+    schema = f"time double, {VECTOR} array<double>"
+    runners = vectors.select(VECTOR).mapInArrow(front_runners, schema)
     winners = runners.distinct().orderBy("time", VECTOR).limit(count)
     return to_matrix(winners.toArrow()[VECTOR], width)
 

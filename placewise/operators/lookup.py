@@ -71,10 +71,10 @@ def _split_joins(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> Dat
     slots = {f"_found_{number}": lookup for number, lookup in enumerate(lookups)}
     probed, missed = rows, {}
     for slot, (table, keys) in slots.items():
-        frequent = _frequent_keys(table, rows, keys, budget).withColumn(f"{slot}_known", F.lit(True))
+        frequent = _frequent_keys(table, rows, keys, budget).withColumn(f"{slot}_seen", F.lit(True))
         answers = materialize(frequent.join(_packed(table, keys, slot).hint("merge"), keys, "left"))
         probed = probed.join(F.broadcast(answers), keys, "left")
-        missed[slot] = F.isnull(f"{slot}_known") & _all_present(keys)
+        missed[slot] = F.isnull(f"{slot}_seen") & _all_present(keys)
     any_missed = reduce(operator.or_, missed.values())
 
     # A row may be here for one rare key while its other key is hot. In the join on the hot key it

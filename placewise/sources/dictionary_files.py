@@ -87,5 +87,6 @@ def _entry_rows(parsed: DataFrame) -> DataFrame:
         parsed.select("file_id", "kind", "saved_at", entry)
         .withColumn("entry_value", json_values.as_string(F.col("value")))
         .where(F.isnotnull("entry_value"))
-        .select("file_id", "entry_key", "kind", "entry_value", F.col("pos").cast("long"), "saved_at")
+        .withColumn("pos", F.col("pos").cast("long"))
+        .select("file_id", "entry_key", "kind", "entry_value", "pos", "saved_at")
     )

@@ -229,8 +229,11 @@ def _split_csv(body: Column, schema: ExportSchema) -> Column:
         return value
 
     def record(header: Column, fields: Column) -> Column:
+        def own_cell(name: Column) -> Column:
+            return cell(name, F.get(fields, F.array_position(header, name) - 1))
+
         names = header if schema.keeps_further else constant(list(schema.fields), "array<string>")
-        cells = F.transform(names, lambda n: cell(n, F.get(fields, F.array_position(header, n) - 1)))
+        cells = F.transform(names, own_cell)
         return F.when(F.size(fields) == F.size(header), schema.record(names, cells))
 
     def entries(header: Column, lines: Column) -> Column:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.session import spread, task_count
-from placewise.storage.files import stored_bytes
+from placewise.session import spread
+from placewise.storage.files import file_count, stored_bytes
 
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -28,9 +28,10 @@ class Tables:
     def read_spread(self, name: str) -> DataFrame:
         """Read a table whose rows are costly to process.
 
-        A scan cannot split a row group, so a table too small to have one for every core is dealt
-        out first. A larger one is processed where it lies.
+        A scan cannot split a row group, so a table with too few bytes and files to have one for
+        every core is dealt out first. Any other is processed where it lies.
         """
-        enough = task_count(self.spark) * _ROW_GROUP_BYTES
-        table = self.read(name)
-        return spread(table) if stored_bytes(self.spark, self.path(name)) < enough else table
+        cores, table = self.spark.sparkContext.defaultParallelism, self.read(name)
+        is_small = stored_bytes(self.spark, self.path(name)) < cores * _ROW_GROUP_BYTES
+        has_few_files = file_count(self.spark, self.path(name)) < cores
+        return spread(table) if is_small and has_few_files else table

@@ -62,6 +62,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or below `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or lies below it."""
     return f"{arrow_uri(spark, path)}/".startswith(arrow_uri(spark, folder).rstrip("/") + "/")

@@ -310,8 +310,8 @@ def _exports():
     further = [
         {"tipo": "Casa", "detalhes": {"quartos": 3.0}, "comodidades": ["b", "a"], "destaque": True},
         {"tipo": 7, "detalhes": {"quartos": "3"}, "comodidades": ["a", 1], "destaque": "true"},
-        {"tipo": "", "detalhes": {"quartos": 2.5}, "comodidades": [], "descricao": "", "nada": None},
-        {"detalhes": [2], "comodidades": "a", "cidade": None, "em.branco": ""},
+        {"tipo": "", "detalhes": {"quartos": 2.5}, "comodidades": [], "descricao": ""},
+        {"detalhes": [2], "comodidades": "a", "cidade": None, "em.branco": "", "nada": None},
         {"id": 15, "so_teste": 1},
     ]
     line, numerals = json.dumps(good), ("7" * 39, "0" * 20)

@@ -76,7 +76,8 @@ def normalize_listings(data):
 
 
 def normalize_files_with_all_fields(data):
-    fields = {f.file_id: files.further_fields(f.layout, f.body) for f in data.table("listing_files")}
+    exports = data.table("listing_files")
+    fields = {file.file_id: files.further_fields(file.layout, file.body) for file in exports}
     real = [fields[row.file_id][row.pos] for row in data.file_listings if not is_test_record(row)]
     names = sorted({f"{n}_" if n.lower() in _CORE.split() else n for own in real for n in own})
     for row in data.normalize(data.file_listings):

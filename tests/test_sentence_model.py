@@ -26,12 +26,14 @@ def models(spark, data):
 @pytest.fixture(scope="module")
 def plain_vectors(data):
     model = data.table("sentence_models")[-1]
-    session, tokenizer = onnxruntime.InferenceSession(model.network), Tokenizer.from_str(model.tokenizer)
+    session = onnxruntime.InferenceSession(model.network)
+    tokenizer = Tokenizer.from_str(model.tokenizer)
     tokenizer.enable_padding()
 
     def encode(texts):
         encodings = tokenizer.encode_batch(texts)
-        ids, mask = (np.array([getattr(e, part) for e in encodings]) for part in ("ids", "attention_mask"))
+        ids = np.array([encoding.ids for encoding in encodings])
+        mask = np.array([encoding.attention_mask for encoding in encodings])
         inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": 0 * ids}
         sums = (session.run(None, inputs)[0] * mask[:, :, None]).sum(axis=1)
         return sums / np.linalg.norm(sums, axis=1, keepdims=True)
@@ -46,7 +48,8 @@ def test_vectors_from_a_table_and_from_a_folder(spark, data, models, plain_vecto
     names = spark.createDataFrame(list(enumerate([*TEXTS, None])), "n int, name string")
     for encoder in (table_encoder(models), onnx_encoder(spark, str(tmp_path))):
         *vectors, of_null = (row.vector for row in encoder.embed(names, "name").sort("n").collect())
-        assert np.array(vectors) == pytest.approx(plain_vectors(TEXTS), abs=1e-5) and of_null is None
+        assert np.array(vectors) == pytest.approx(plain_vectors(TEXTS), abs=1e-5)
+        assert of_null is None
 
 
 def test_text_beyond_the_model_window_counts(models):

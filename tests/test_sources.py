@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from placewise.cli import main
 from placewise.functions import json_values
-from placewise.sources.dictionary_files import dictionary_entries, load_entries, read_dictionary_folder
+from placewise.sources.dictionary_files import (
+    dictionary_entries,
+    load_entries,
+    read_dictionary_folder,
+)
 from placewise.sources.further_fields import discover_fields, expand_fields
 from placewise.sources.gazetteer import municipalities, report_unreadable
 from placewise.sources.listing_files import (
@@ -147,13 +151,13 @@ def test_no_parser_limit_costs_a_file_its_records(spark, field):
 
     payloads = table(spark, [(1, bodies["records"])], "payload_id int, body string")
     assert municipalities(payloads).collect() == [(1, 0, None, "Ipirá", None)]
-    edits = table(spark, [(1, "", 0, record)], "file_id int, kind string, saved_at int, body string")
+    edits = table(spark, [(1, 0, 0, record)], "file_id int, kind int, saved_at int, body string")
     assert [row.pos for row in dictionary_entries(edits).collect()] == [1, 2]
 
 
 def test_an_array_of_over_128_mib_gives_all_its_records(spark):
     record = json.dumps({"id": 20, "descricao": "x" * 4000})
-    body = F.concat(F.lit("["), F.repeat(F.lit(f"{record},"), F.col("id").cast("int")), F.lit("{}]"))
+    body = F.format_string("[%s{}]", F.repeat(F.lit(f"{record},"), F.col("id").cast("int")))
     files = spark.range(35_000, 35_001).select("id", F.lit("records"), body)
     records = accepted(parse_files(files.toDF("file_id", "layout", "body"), ["records"]))
     assert records.agg(F.count("*"), F.sum("id"), F.max("pos")).first() == (35_001, 700_000, 35_000)
