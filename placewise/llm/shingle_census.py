@@ -16,6 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from placewise.llm.arrays import mix, offsets_of, owners_of, runs, spans
 from placewise.llm.shingles import ShingleSets, shingle_sets
 from placewise.llm.texts import BATCH_ROWS, binary_array, flat_bytes, text_batches
+from placewise.session import task_count
 from placewise.storage.scratch import scratch_table
 
 # The hash space is cut into ranges, each with the shingles of about this much text.
@@ -30,18 +32,18 @@ _RANGE_BYTES = 8 << 20
 _MIN_RANGES = 128
 
 # More holders of a shingle within one batch are sent as a single crowd, so no shingle is hot.
-_CROWD = 4
+_MAX_LISTED_HOLDERS = 4
 
 _ROW_BITS = (BATCH_ROWS - 1).bit_length()
 _SIGN = -(1 << 63)
 
 # One pass over the texts gives three kinds of rows, each of which fills only its own columns.
 _DOCUMENT = {"id": pa.int64(), "fingerprint": pa.binary(), "n_shingles": pa.int64()}
-_MEMBER = {"crowd": pa.int64(), "member": pa.int64()}
+_CROWD = {"crowd": pa.int64(), "batch": pa.int64(), "members": pa.binary()}
 _POSTINGS = {"shingles": pa.binary(), "holders": pa.binary()}
 _TALLY = {"holder": pa.int64(), "label": pa.int64(), "weight": pa.int64()}
-_POSTED = pa.schema({"range": pa.int64()} | _DOCUMENT | _MEMBER | _POSTINGS)
-_COUNTED = pa.schema(_DOCUMENT | _MEMBER | _TALLY)
+_POSTED = pa.schema({"range": pa.int32()} | _DOCUMENT | _CROWD | _POSTINGS)
+_COUNTED = pa.schema(_DOCUMENT | _CROWD | _TALLY)
 
 
 def holder_of(doc_id: str) -> Column:
@@ -61,7 +63,8 @@ class ShingleCensus:
             for batch in text_batches(batches):
                 yield from _post(batch, shingle_sets(batch["text"], width), ranges)
 
-        posted = texts.mapInArrow(post, from_arrow_schema(_POSTED))
+        tasks = max(task_count(texts.sparkSession), total_bytes // _RANGE_BYTES)
+        posted = texts.mapInArrow(post, from_arrow_schema(_POSTED)).repartitionById(tasks, "range")
         counted = posted.groupBy("range").applyInArrow(_count_range, from_arrow_schema(_COUNTED))
         self._counted = scratch_table(counted)
 
@@ -72,9 +75,13 @@ class ShingleCensus:
     def families(self, contents: DataFrame, threshold: Fraction) -> DataFrame:
         """Repeat each of the distinct `documents` once for every `label` that it must keep."""
         tallies = self._counted.where(F.isnotnull("weight")).select(*_TALLY)
-        members = self._counted.where(F.isnotnull("crowd")).select(*_MEMBER).distinct()
+        crowds = self._counted.where(F.isnotnull("crowd")).select(*_CROWD)
         of_crowds = tallies.where("holder >= 0").groupBy("holder", "label").sum("weight")
-        of_members = members.join(of_crowds.toDF("crowd", "label", "weight"), "crowd").drop("crowd")
+        of_members = (
+            crowds.join(of_crowds.toDF("crowd", "label", "weight"), "crowd")
+            .groupBy("batch")
+            .applyInArrow(_credit_members, from_arrow_schema(pa.schema(_TALLY)))
+        )
         weights = (
             tallies.where("holder < 0")
             .union(of_members)
@@ -97,17 +104,23 @@ class ShingleCensus:
 
 
 def _post(batch: pa.RecordBatch, sets: ShingleSets, ranges: int) -> Iterator[pa.RecordBatch]:
-    own = batch["holder"].to_numpy()
-    document = {"id": batch["doc_id"], "fingerprint": sets.fingerprints(), "n_shingles": sets.sizes}
+    own, fingerprints = batch["holder"].to_numpy(), sets.fingerprints()
+    document = {"id": batch["doc_id"], "fingerprint": fingerprints, "n_shingles": sets.sizes}
     yield _rows(_POSTED, range=own % ranges, **document)
 
+    # Of equal sets, only the one with the least id can be a representative and needs labels.
+    by_id = pc.sort_indices(batch["doc_id"]).to_numpy()
+    is_least = np.zeros(len(batch), bool)
+    is_least[by_id[pc.index_in(fingerprints, fingerprints.take(by_id)).to_numpy()]] = True
+
     # With its row in the lowest bits, one plain sort brings each shingle's holders together.
-    entries = np.sort(sets.hashes >> _ROW_BITS << _ROW_BITS | owners_of(sets.sizes).view(np.uint64))
+    entries = sets.hashes >> _ROW_BITS << _ROW_BITS | owners_of(sets.sizes).view(np.uint64)
+    entries = np.sort(entries[np.repeat(is_least, sets.sizes)])
     shingles, rows = entries >> _ROW_BITS, entries.view(np.int64) & (1 << _ROW_BITS) - 1
     holders, is_sent = own[rows], np.ones(len(rows), bool)
 
     starts, counts = runs(shingles)
-    starts, counts = starts[counts > _CROWD], counts[counts > _CROWD]
+    starts, counts = (column[counts > _MAX_LISTED_HOLDERS] for column in (starts, counts))
     crowded, firsts = spans(starts, counts), offsets_of(counts)[:-1]
     members = holders[crowded]
     least = np.minimum.reduceat(members, firsts)
@@ -117,9 +130,15 @@ def _post(batch: pa.RecordBatch, sets: ShingleSets, ranges: int) -> Iterator[pa.
     holders[starts], holders[starts + 1] = least, crowds
 
     _, new = np.unique(crowds, return_index=True)
-    crowd, member = np.repeat(crowds[new], counts[new]), members[spans(firsts[new], counts[new])]
-    listed = _rows(_POSTED, range=crowd % ranges, crowd=crowd, member=member)
-    yield listed.filter(member != np.repeat(least[new], counts[new]))
+    listed = members[spans(firsts[new], counts[new])]
+    others = listed != np.repeat(least[new], counts[new])
+    yield _rows(
+        _POSTED,
+        range=crowds[new] % ranges,
+        crowd=crowds[new],
+        batch=np.full(len(new), own[0]),
+        members=binary_array(listed[others], offsets_of(others)[offsets_of(counts[new])]),
+    )
 
     # A shingle's upper bits choose its range, and its lower 32 tell it apart there.
     in_range = ((entries[is_sent] >> 32) * np.uint64(ranges) >> 32).view(np.int64)
@@ -142,15 +161,28 @@ def _count_range(posted: pa.Table) -> pa.Table:
     holders = holders[entries[spans(starts, counts)].astype(np.uint32)]
     labels = np.repeat(np.minimum.reduceat(holders, offsets_of(counts)[:-1]), counts)
 
-    order = np.lexsort((labels, holders))
-    holders, labels = holders[order], labels[order]
-    firsts, weights = runs(holders, labels)
-    tallies = _rows(_COUNTED, holder=holders[firsts], label=labels[firsts], weight=weights)
-    others = posted.select([*_DOCUMENT, *_MEMBER]).filter(posted["shingles"].is_null())
+    tallies = _rows(_COUNTED, **_tally(holders, labels, np.ones_like(labels)))
+    others = posted.select([*_DOCUMENT, *_CROWD]).filter(posted["shingles"].is_null())
     passed = {name: others[name].combine_chunks() for name in others.column_names}
     return pa.Table.from_batches([tallies, _rows(_COUNTED, **passed)])
 
 
+def _credit_members(crowds: pa.Table) -> pa.Table:
+    """Give the tallies of one batch's crowds to each of their members."""
+    data, offsets = flat_bytes(crowds["members"].combine_chunks())
+    sizes = np.diff(offsets) // 8
+    labels, weights = (np.repeat(crowds[name].to_numpy(), sizes) for name in ("label", "weight"))
+    return pa.table(_tally(data.view(np.int64), labels, weights))
+
+
+def _tally(holders: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    order = np.lexsort((labels, holders))
+    holders, labels = holders[order], labels[order]
+    firsts, _ = runs(holders, labels)
+    totals = np.add.reduceat(weights[order], firsts)
+    return {"holder": holders[firsts], "label": labels[firsts], "weight": totals}
+
+
 def _rows(schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """A batch with the given columns, and nulls in the schema's others."""
     size = len(next(iter(columns.values())))
