@@ -18,8 +18,9 @@ import numpy as np
 from placewise.llm.arrays import owners_of, runs, slices_within, spans
 from placewise.llm.links import Links
 
-# Bounds are loosened by this much cosine, so that rounding never prunes a true pair.
-_ROUNDING = 1e-9
+# Centres are compared in single precision, and only points in double. A bound is loosened by this
+# much cosine for each term that was rounded, so that no true pair is ever pruned.
+_ROUNDING = 2.0**-22
 _SMALLEST_RADIUS = 2.0**-10
 _CENTRES_AT_ONCE = 256
 _MATRIX_CELLS = 1 << 18
@@ -41,9 +42,9 @@ def chord(cosine: float) -> float:
     return math.sqrt(2 - 2 * cosine)
 
 
-def least_cosine(threshold: float, radii: np.ndarray) -> np.ndarray:
+def least_cosine(threshold: float, radii: np.ndarray, width: int) -> np.ndarray:
     """The cosine that two centres need for balls of these summed radii to hold a close pair."""
-    return 1 - _ROUNDING - (chord(threshold) + radii) ** 2 / 2
+    return 1 - _ROUNDING * (width + 16) - (chord(threshold) + radii) ** 2 / 2
 
 
 def build_tree(points: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -64,21 +65,22 @@ def build_tree(points: np.ndarray, threshold: float) -> tuple[np.ndarray, np.nda
 
 def tree_levels(points: np.ndarray, depths: np.ndarray, threshold: float) -> list[Level]:
     """Unfold a stored tree. Each radius is the true distance to the node's farthest point."""
-    levels = []
-    for level in range(len(_level_radii(threshold)) + 2):
+    levels, last = [], len(_level_radii(threshold)) + 1
+    for level in range(last + 1):
         starts, inner = np.flatnonzero(depths <= level), np.flatnonzero(depths > level)
         node, radii = np.searchsorted(starts, inner) - 1, np.zeros(len(starts))
         np.maximum.at(radii, node, np.linalg.norm(points[inner] - points[starts[node]], axis=1))
         below = np.flatnonzero(depths <= level + 1)
         first_child = np.searchsorted(below, starts)
         children = np.diff(first_child, append=len(below))
-        levels.append(Level(points[starts], radii, first_child, children))
+        centres = points if level == last else points[starts].astype(np.float32)
+        levels.append(Level(centres, radii.astype(np.float32), first_child, children))
     return levels
 
 
 def close_pairs(left: list[Level], right: list[Level], threshold: float) -> Iterator[Links]:
     """All pairs of points whose cosine reaches the threshold; each once if the trees are one."""
-    last = len(left) - 1
+    last, width = len(left) - 1, left[0].centres.shape[1]
 
     def descend(level: int, a: np.ndarray, b: np.ndarray) -> Iterator[Links]:
         for a, b, cosines in _child_pairs(left[level - 1 :], right[level - 1 :], a, b):
@@ -86,10 +88,10 @@ def close_pairs(left: list[Level], right: list[Level], threshold: float) -> Iter
                 keep = cosines >= threshold
             else:
                 radii = left[level].radii[a] + right[level].radii[b]
-                keep = cosines >= least_cosine(threshold, radii)
+                keep = cosines >= least_cosine(threshold, radii, width)
             if left is right:
                 keep &= a < b if level == last else a <= b
-            kept = np.nonzero(keep)
+            kept = np.unravel_index(np.flatnonzero(keep), keep.shape)
             a, b = (np.broadcast_to(nodes, keep.shape)[kept] for nodes in (a, b))
             if level == last:
                 yield a, b, cosines[kept]
@@ -124,7 +126,9 @@ def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
     return centre
 
 
-def _child_pairs(left: list[Level], right: list[Level], a: np.ndarray, b: np.ndarray):
+def _child_pairs(
+    left: list[Level], right: list[Level], a: np.ndarray, b: np.ndarray
+) -> Iterator[Links]:
     """The cosines between the children of node pairs on the first given level, in portions.
 
     Nodes with many children get a matrix product each. The rest are gathered into flat arrays.
@@ -144,4 +148,4 @@ def _child_pairs(left: list[Level], right: list[Level], a: np.ndarray, b: np.nda
         pairs = small[portion]
         pair, cell = pairs[owners_of(cells[pairs])], spans(np.zeros_like(pairs), cells[pairs])
         i, j = first_row[pair] + cell // columns[pair], first_column[pair] + cell % columns[pair]
-        yield i, j, np.einsum("ij,ij->i", left_centres[i], right_centres[j])
+        yield i, j, np.einsum("ij,ij->i", left_centres.take(i, 0), right_centres.take(j, 0))

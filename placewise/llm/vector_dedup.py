@@ -96,8 +96,8 @@ def _tree_pairs(forest: DataFrame, threshold: float) -> DataFrame:
         i = j = np.zeros(0, int)
         if left.num_rows and right.num_rows:
             radii = np.add.outer(left["root_radius"].to_numpy(), right["root_radius"].to_numpy())
-            cosines = _unit_vectors(left) @ _unit_vectors(right).T
-            i, j = np.nonzero(cosines >= least_cosine(threshold, radii))
+            a, b = _unit_vectors(left), _unit_vectors(right)
+            i, j = np.nonzero(a @ b.T >= least_cosine(threshold, radii, a.shape[1]))
         return pa.table({"left": left["tree"].take(i), "right": right["tree"].take(j)})
 
     width = F.size("vector").alias("width")

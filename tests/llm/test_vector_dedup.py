@@ -53,7 +53,7 @@ def test_levels_are_nested_covers_with_halving_radii():
     assert len(levels[0].centres) == 1 and len(levels[-1].centres) == 800
     for depth, (level, below) in enumerate(zip(levels, levels[1:])):
         assert level.radii.max() <= 2.0 ** (1 - depth) + 1e-9
-        assert np.array_equal(level.centres, below.centres[level.first_child])
+        assert np.array_equal(level.centres, below.centres[level.first_child].astype(np.float32))
 
 
 def test_odd_rows_in_many_trees(spark):
