@@ -67,9 +67,10 @@ def assign_shards(
 ) -> DataFrame:
     """Append `shard` and `slot`, which counts a shard's rows from 0 by `group`, then `order`.
 
-    Each shard is a run of whole groups, and no other such split has a smaller largest shard. A
-    group too large for a fair share stands alone, and the rest are balanced among themselves. No
-    shard is empty unless there are fewer groups than shards; an empty table stays empty.
+    Each shard is a run of whole groups, and no other such split has a smaller largest shard. No two
+    differ by more than the largest group. A group too large for a fair share stands alone, and the
+    rest are balanced among themselves. No shard is empty unless there are fewer groups than shards;
+    an empty table stays empty.
 
     The null group comes first. A size that is null or below 1 counts as 1. Rows that tie get
     neighbouring slots. Columns named `shard` or `slot` are replaced. No group or shard has to fit
@@ -126,26 +127,27 @@ def _shard_starts(ends: DataFrame, shards: int) -> list[Border]:
     capacity found is never too high. Where the fill cuts such a stretch, `_BORDERS_PER_CUT` of its
     borders are fetched. Once it cuts none, the capacity is the true least one.
     """
-    # Only the largest groups can exceed a feasible capacity; the last ones fill spare shards.
+    # Only the largest groups can exceed a feasible capacity, and the last one ends at the total.
     largest = ends.orderBy(F.desc("own_size"), "groups").limit(shards)
-    known = {Border(0, 0, 0)}
-    for end in largest.union(ends.orderBy(F.desc("groups")).limit(shards)).collect():
+    known, sizes = {Border(0, 0, 0)}, [0]
+    for end in largest.union(ends.orderBy(F.desc("groups")).limit(1)).collect():
         known.add(Border(end.size, end.groups, end.rows))
         known.add(Border(end.size - end.own_size, end.groups - 1, end.rows - end.own_rows))
+        sizes.append(end.own_size)
+    shards = max(1, min(shards, max(known).groups))
 
     while True:
         borders = sorted(known)
-        cuts = _fill(borders, _least_capacity(borders, shards), shards)
-        before = [_border_before(borders, cut) for cut in cuts]
-        unknown = {at for at, cut in zip(before, cuts) if borders[at].size < cut}
+        capacity = _least_capacity(borders, shards)
+        greedy = _fill(borders, capacity, shards)
+        floor = max(1, capacity - max(size for size in sizes if size <= capacity))
+        cuts = _top_up(borders, greedy, floor, capacity)
+        before = {cut: _border_before(borders, cut) for cut in greedy + cuts}
+        unknown = {at for cut, at in before.items() if borders[at].size < cut}
         if not unknown:
-            break
+            return [borders[0], *(borders[before[cut]] for cut in cuts[:-1])]
         known |= _fetch_borders(ends, [(borders[at], borders[at + 1]) for at in unknown])
 
-    used = min(shards, borders[-1].groups)
-    latest_starts = borders[-used:-1]
-    return [borders[0], *(min(borders[at], latest) for at, latest in zip(before, latest_starts))]
-
 
 def _least_capacity(borders: list[Border], shards: int) -> int:
     total = borders[-1].size
@@ -158,7 +160,7 @@ def _fill(borders: list[Border], capacity: int, shards: int) -> list[int]:
     for _ in range(shards):
         reach = min(placed + capacity, borders[-1].size)
         at = _border_before(borders, reach)
-        if at + 1 == len(borders) or borders[at + 1].groups - borders[at].groups > 1:
+        if not _starts_known_group(borders, at):
             placed = reach
         elif borders[at].size > placed:
             placed = borders[at].size
@@ -168,6 +170,23 @@ def _fill(borders: list[Border], capacity: int, shards: int) -> list[int]:
     return cuts
 
 
+def _top_up(borders: list[Border], greedy: list[int], floor: int, capacity: int) -> list[int]:
+    """A greedy fill leaves the last shards short. Move cuts back until each holds `floor`."""
+    cuts = list(greedy)
+    for shard in range(len(cuts) - 1, 0, -1):
+        end = cuts[shard]
+        at = _border_before(borders, start := max(end - floor, 0))
+        if _starts_known_group(borders, at):
+            overflows = end - borders[at].size > capacity and borders[at + 1].size < end
+            start = borders[at + 1].size if overflows else borders[at].size
+        cuts[shard - 1] = min(cuts[shard - 1], start)
+    return cuts
+
+
+def _starts_known_group(borders: list[Border], at: int) -> bool:
+    return at + 1 < len(borders) and borders[at + 1].groups == borders[at].groups + 1
+
+
 def _border_before(borders: list[Border], size: int) -> int:
     return bisect_right(borders, size, key=lambda border: border.size) - 1
 

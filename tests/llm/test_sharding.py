@@ -53,6 +53,7 @@ def test_the_largest_shard_is_minimal(spark, many_partitions, monkeypatch, group
     assert [row.shard for row in rows] == sorted(row.shard for row in rows)
     assert set(loads(rows)) == set(range(min(groups, shards)))
     assert max(loads(rows).values()) == least_capacity(sizes, shards)
+    assert max(loads(rows).values()) - min(loads(rows).values()) <= max(sizes)
     assert_gapless_slots(rows)
 
 
