@@ -55,7 +55,7 @@ _CONTEXT = re.compile(
     _ANY_CASE,
 )
 # Code that fetches a credential, and marks that stand for one: ${NAME}, <key>, env["KEY"], f(x).
-_REFERENCE = re.compile(r"\$?\{.*|<.*>|\[.*\]\.?|\$[A-Z_]+|[A-Za-z_.]+[(\[][\w.]*[)\]]?")
+_STAND_IN = re.compile(r"\$?\{.*|<.*>|\[.*\]\.?|\$[A-Z_]+|[A-Za-z_.]+[(\[][\w.]*[)\]]?")
 _ANY_SIGN = f"(?i:{_ASSIGNED}|{_HEADER})|{_URL_USER}|{_ACCESS}|{_HEX}"
 
 _SPANS = pa.list_(
@@ -147,7 +147,7 @@ class Scanner:
         known = {(span.start, span.end) for span in spans}
         for match in _CONTEXT.finditer(text):
             value, place = match[match.lastindex], match.span(match.lastindex)
-            if place in known or _REFERENCE.fullmatch(value):
+            if place in known or _STAND_IN.fullmatch(value):
                 continue
             if (bits := self._cost.bits(value)) >= self._min_bits:
                 spans.append(Span("credential", *place, bits))
