@@ -29,7 +29,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
-_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
+_LONG_ENTITY = re.compile(r"&#([0-9]{8,})")
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -104,7 +104,7 @@ class _Page:
 def _decoded(text: str) -> str:
     """Decode entities. `unescape` fails on very long numbers; eight digits are beyond Unicode."""
     if "&#" in text:
-        text = _LONG_REFERENCE.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text)
+        text = _LONG_ENTITY.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text)
     return unescape(text)
 
 

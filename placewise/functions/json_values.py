@@ -16,37 +16,32 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from placewise.functions.arrays import bind
+from placewise.functions.columns import quoted
 from placewise.functions.json_parser import parse_documents
 
 VALUE = "struct<kind string, text string>"
 OBJECT = f"map<string,{VALUE}>"
 NUMBER_KINDS = ("integer", "real")
 
-# Numerals that a variant would round, or of which it would forget whether they are integers.
-_LONG_NUMERAL = "[0-9](?:[0-9]{18}|[0-9.]{15,40}[eE])"
-_VARIANT_KINDS = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "BIGINT": "integer",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# The kinds by the first letters of a variant's type. Any other type is a decimal or a double.
+_VARIANT_KINDS = """map(
+    'STRI', 'string', 'BIGI', 'integer', 'VOID', 'null', 'BOOL', 'boolean', 'ARRA', 'array',
+    'OBJE', 'object')"""
 
 
-def with_documents(df: DataFrame, documents: Mapping[str, tuple[Column, str]]) -> DataFrame:
+def with_documents(df: DataFrame, documents: Mapping[str, tuple[str, str]]) -> DataFrame:
     """For each `name: (texts, shape)`, add the array of parsed `texts` as the column `name`.
 
-    A text counts only if it is, as a whole, one JSON value of the `shape`; else it gives null.
-    Inside it, a part that does not have its declared shape is null on its own.
+    `texts` is the SQL of an array. A text counts only if it is, as a whole, one JSON value of the
+    `shape`; else it gives null. A part that does not have its declared shape is null on its own.
 
     Texts are parsed in the JVM, as variants. Those have limits on size, depth and precision, so
     whatever fails there gets a second reading by `parse_unlimited`. Both give the same values.
     """
     first, second = [], {}
     for name, (texts, shape) in documents.items():
-        first.append(_parse_variants(texts, shape).alias(name))
-        failed = F.zip_with(texts, name, lambda text, parsed: F.when(parsed.isNull(), text))
+        first.append(F.expr(_parse_variants(texts, shape)).alias(name))
+        failed = F.expr(f"zip_with({texts}, {name}, (text, parsed) -> nvl2(parsed, NULL, text))")
         second[name] = F.zip_with(name, parse_unlimited(failed, shape), F.nvl)
     # Coming from a generator, the first reading is not copied into filters on the result.
     return df.select("*", F.inline(F.array(F.struct(*first)))).withColumns(second) if first else df
@@ -125,35 +120,48 @@ def _text_if(value: Column, *kinds: str) -> Column:
     return F.when(value["kind"].isin(*kinds), value["text"])
 
 
-def _parse_variants(texts: Column, shape: str) -> Column:
-    data_type = T.DataType.fromDDL(shape.replace(VALUE, "variant"))
-
-    def parse(text: Column) -> Column:
-        # Spark's parser stops after the first value and ignores what follows. Parsing the array
-        # `[text, marker]` exposes trailing text, because the marker then is not the second element.
-        marker = F.xxhash64(text)
-        pair = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%s]", marker)))
-        document = bind(
-            F.when(~text.rlike(_LONG_NUMERAL), pair),
-            lambda bound: F.when(
-                F.try_variant_get(bound, "$[1]", "bigint") == marker,
-                F.try_variant_get(bound, "$[0]", shape.replace(VALUE, "variant")),
-            ),
+def _parse_variants(texts: str, shape: str) -> str:
+    """Written as SQL, since building so many lambdas call by call takes longer than a small job."""
+    of_variants = shape.replace(VALUE, "variant")
+    data_type = T.DataType.fromDDL(of_variants)
+    # Spark's parser stops after the first value and ignores what follows. Parsing the array
+    # `[text, marker]` exposes trailing text, because the marker then is not the second element.
+    steps = [
+        "struct(try_parse_json('[' || x || ',' || xxhash64(x) || ']') pair, xxhash64(x) marker)",
+        f"""CASE WHEN try_variant_get(x.pair, '$[1]', 'bigint') = x.marker
+            THEN try_cast(try_variant_get(x.pair, '$[0]') AS {of_variants}) END""",
+        _without_variants("x", data_type),
+        f"if({_has_rounded_number('x', data_type)}, NULL, x)",
+    ]
+    for step in steps:
+        texts = f"transform({texts}, x -> {step})"
+    return texts
+
+
+def _without_variants(value: str, shape: T.DataType) -> str:
+    if isinstance(shape, T.ArrayType):
+        return f"transform({value}, x -> {_without_variants('x', shape.elementType)})"
+    if isinstance(shape, T.MapType):
+        return f"transform_values({value}, (_, x) -> {_without_variants('x', shape.valueType)})"
+    if isinstance(shape, T.StructType):
+        fields = ", ".join(
+            f"{_without_variants(f'{value}.{quoted(f.name)}', f.dataType)} AS {quoted(f.name)}"
+            for f in shape
         )
-        return bind(document, lambda bound: _without_variants(bound, data_type))
-
-    return F.transform(texts, parse)
+    else:
+        kind = f"{_VARIANT_KINDS}[left(schema_of_variant({value}), 4)]"
+        fields = f"coalesce({kind}, 'real') AS kind, string({value}) AS text"
+    return f"nvl2({value}, struct({fields}), NULL)"
 
 
-def _without_variants(column: Column, shape: T.DataType) -> Column:
+def _has_rounded_number(value: str, shape: T.DataType) -> str:
+    """Whether a variant may have made some number whole, or forgotten that it was an integer."""
     if isinstance(shape, T.ArrayType):
-        return F.transform(column, lambda item: _without_variants(item, shape.elementType))
+        return f"exists({value}, x -> {_has_rounded_number('x', shape.elementType)})"
     if isinstance(shape, T.MapType):
-        return F.transform_values(column, lambda _, item: _without_variants(item, shape.valueType))
+        return f"exists(map_values({value}), x -> {_has_rounded_number('x', shape.valueType)})"
     if isinstance(shape, T.StructType):
-        fields = [_without_variants(column[f.name], f.dataType).alias(f.name) for f in shape]
-    else:
-        names = [F.lit(name) for pair in _VARIANT_KINDS.items() for name in pair]
-        kind = F.create_map(*names)[F.substring_index(F.schema_of_variant(column), "<", 1)]
-        fields = [F.nvl(kind, F.lit("real")).alias("kind"), column.cast("string").alias("text")]
-    return F.when(column.isNotNull(), F.struct(*fields))
+        fields = (_has_rounded_number(f"{value}.{quoted(f.name)}", f.dataType) for f in shape)
+        return " OR ".join(fields)
+    is_doubtful = f"abs(double({value}.text)) >= {2**53} OR endswith({value}.text, '.0')"
+    return f"if({value}.kind = 'real', {is_doubtful}, false)"

@@ -104,7 +104,7 @@ def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("municipality_payloads")
+    return Tables(spark, data_dir).read_spread("municipality_payloads")
 
 
 def _edits(spark: SparkSession, data_dir: str, work: str) -> DataFrame:

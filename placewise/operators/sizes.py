@@ -37,10 +37,10 @@ def measure(df: DataFrame, *ignored: str) -> Size:
     return Size(*df.agg(*_totals(df.drop(*ignored).schema)).first())
 
 
-def measured(df: DataFrame) -> DataFrame:
+def measured(df: DataFrame, *ignored: str) -> DataFrame:
     """Like `materialize`, but the table is measured on its way into the checkpoint."""
     observation = Observation()
-    stored = materialize(df.observe(observation, *_totals(df.schema)))
+    stored = materialize(df.observe(observation, *_totals(df.drop(*ignored).schema)))
     _known_sizes[stored] = Size(**observation.get)
     return stored
 

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from placewise.concurrency import stage
+from placewise.concurrency import in_parallel, stage
 from placewise.encoders.base import Encoder
 from placewise.encoders.spelling import SPELLING
 from placewise.operators.matching import NameMatcher
+from placewise.operators.matrices import VECTOR
 from placewise.operators.sizes import measured, no_larger_than
 from placewise.storage.store import Store
 
@@ -33,7 +34,7 @@ class Canon:
     def entries(self) -> DataFrame:
         """The `(key, value, ord)` entries, which are usable before a new dictionary is stored."""
         if self._is_new:
-            return measured(self.build())
+            return no_larger_than(self._built.drop(VECTOR), self._built)
         return self.store.dictionary(self.kind).read().select("key", "value", "ord")
 
     @stage
@@ -41,16 +42,27 @@ class Canon:
         """The entries, once they are in the store, if there is one."""
         if self.store is None or not self._is_new:
             return self.entries
-        return self.store.load_or_build(self.kind, lambda: self.entries, self.refresh)
+        steps = [lambda: self.store.load_or_build(self.kind, lambda: self.entries, self.refresh)]
+        if VECTOR in self._built.columns:
+            steps.append(lambda: self.store.refresh_vectors(self.kind, self._built, self.encoder))
+        return in_parallel(self.store.spark, *steps)[0]
 
     @stage
     def matcher(self) -> NameMatcher:
         """The matcher for the entries."""
-        if self.store is None:
-            return NameMatcher(self.entries, self.encoder)
+        if self.store is None or (self._is_new and VECTOR in self._built.columns):
+            return NameMatcher(self._built, self.encoder)
         embedded = self.store.with_vectors(self.kind, self.entries, self.encoder)
         return NameMatcher(no_larger_than(embedded, self.entries), self.encoder)
 
+    @stage
+    def _built(self) -> DataFrame:
+        """New entries; with their vectors if the store has none, so that matching need not wait."""
+        entries = self.build()
+        if self.store and not self.store.has_vectors(self.kind, self.encoder):
+            entries = self.encoder.embed(entries, "key")
+        return measured(entries, VECTOR)
+
     @stage
     def _is_new(self) -> bool:
         return self.store is None or self.refresh or not self.store.has_dictionary(self.kind)

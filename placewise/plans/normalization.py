@@ -62,7 +62,7 @@ class Normalization:
         require_columns(self.raw, self.rules.required_columns)
 
         def cities() -> DataFrame:
-            return city_dictionary(municipalities(self.source("municipality_payloads")))
+            return city_dictionary(municipalities(spread(self.source("municipality_payloads"))))
 
         def neighbourhoods() -> DataFrame:
             return neighbourhood_dictionary(self.listed_names)

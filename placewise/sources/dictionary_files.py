@@ -51,7 +51,7 @@ def read_dictionary_export(spark: SparkSession, path: str) -> DataFrame:
     shape = f"struct<key {json_values.VALUE}, value {json_values.VALUE}>"
     parsed = json_values.with_documents(
         located.where(F.col("line").rlike(r"\S")),
-        {"entries": (F.array(F.try_validate_utf8("line")), shape)},
+        {"entries": ("array(try_validate_utf8(line))", shape)},
     )
     texts = [json_values.as_string(F.get("entries", 0)[n]).alias(n) for n in ("key", "value")]
     entries = scratch_table(parsed.select("place", *texts))

@@ -42,4 +42,4 @@ def report_unreadable(payloads: DataFrame, path: str) -> DataFrame:
 
 def _parsed(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
     shape = f"array<struct<id {VALUE}, {quoted(name_field)} {VALUE}, UF struct<sigla {VALUE}>>>"
-    return json_values.with_documents(payloads, {"parsed": (F.array("body"), shape)})
+    return json_values.with_documents(payloads, {"parsed": ("array(body)", shape)})

@@ -150,20 +150,20 @@ def split_files(
     `layouts`, gives one row with a null `pos` and its whole text. `_nth` counts a file's records.
     """
     body, nothing = F.col("body"), F.lit(None)
-    lines = F.split(body, "\r?\n")
+    lines = r"split(body, '\r?\n')"
     documents = {
-        "records": (F.array(body), f"array<{schema.untyped}>"),
-        "columns": (F.array(body), f"map<string,{json_values.OBJECT}>"),
+        "records": ("array(body)", f"array<{schema.untyped}>"),
+        "columns": ("array(body)", f"map<string,{json_values.OBJECT}>"),
         "lines": (lines, schema.untyped),
     }
     splitters = {
         "records": lambda: F.transform(F.get("records", 0), lambda item, pos: _entry(pos, item)),
         "columns": lambda: _split_columns(F.get("columns", 0), schema),
-        "lines": lambda: _split_lines(lines, F.col("lines")),
+        "lines": lambda: _split_lines(F.expr(lines), F.col("lines")),
         "csv": lambda: _split_csv(body, schema),
     }
     wanted = {
-        layout: (F.when(F.col("layout") == layout, texts), shape)
+        layout: (f"if(layout = '{layout}', {texts}, NULL)", shape)
         for layout, (texts, shape) in documents.items()
         if layout in layouts
     }

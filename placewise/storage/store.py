@@ -71,6 +71,10 @@ class Store:
         vectors = self.refresh_vectors(kind, dictionary, encoder)
         return dictionary.join(vectors.select("key", VECTOR), "key")
 
+    def has_vectors(self, kind: str, encoder: Encoder) -> bool:
+        """Whether any run has begun to store vectors of this kind and encoder."""
+        return files.exists(self.spark, self.vectors_path(kind, encoder))
+
     def vectors_path(self, kind: str, encoder: Encoder) -> str:
         """The folder of one encoder's vectors; those of another encoder are never read."""
         return f"{self.path}/vectors/{kind}/{encoder.encoder_id}"
@@ -80,25 +84,28 @@ class Store:
     ) -> DataFrame:
         """Embed and append those of the distinct `key` values that the store lacks.
 
-        Returns all `(key, vector, encoder_id, added_by)` rows. An append that stops midway leaves
-        only whole files, and the next one adds the rest. A damaged table is rebuilt; any other
-        error in reading it is raised and leaves it as it is.
+        Keys that bring their `vector` are not embedded again. Returns all `(key, vector,
+        encoder_id, added_by)` rows. An append that stops midway leaves only whole files, and the
+        next one adds the rest. A damaged table is rebuilt; any other error in reading it is raised
+        and leaves it as it is.
         """
+        is_embedded = VECTOR in keys.columns
+        keys = keys.select("key", VECTOR) if is_embedded else keys.select("key")
 
         def embedded(new_keys: DataFrame) -> DataFrame:
             labels = {
                 "encoder_id": F.lit(encoder.encoder_id),
                 "added_by": F.lit(added_by).cast("bigint"),
             }
-            return encoder.embed(new_keys, "key").withColumns(labels)
+            return (new_keys if is_embedded else encoder.embed(new_keys, "key")).withColumns(labels)
 
         path = self.vectors_path(kind, encoder)
         stored = self._readable_vectors(path)
         if stored is None:
-            stored = files.write_table(embedded(keys.select("key")), path)
+            stored = files.write_table(embedded(keys), path)
             self._sound_vectors.add(path)
             return stored
-        missing = materialize(keys.select("key").join(stored, "key", "left_anti"))
+        missing = materialize(keys.join(stored, "key", "left_anti"))
         if missing.isEmpty():
             return stored
         embedded(missing).write.parquet(path, mode="append")
