@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from placewise.llm.texts import Words, as_bytes, binary_array, flat_bytes
+from placewise.llm.texts import Words, as_bytes, binary_array, flat_bytes, hash_strings
 
 _SPACE, _NEWLINE, _STOP, _COMMA = b" \n.,"
-_CACHED_CHUNKS = 1 << 20
-_CACHED_CHUNK_BYTES = 48
+_CACHE_BYTES = 32 << 20
 
 
 def split_chunks(texts: pa.Array) -> Words:
@@ -40,25 +40,42 @@ def chunks_between(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) ->
 
 
 class ChunkCache:
-    """Remembers what `compute` gave for short chunks.
+    """Remembers what `compute` gave for each chunk, in arrays of a bounded size.
 
     When it is full it forgets the newest quarter: frequent words were among the first to be seen.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence]) -> None:
-        self._compute = compute
-        self._known: dict[bytes, object] = {}
-
-    def __call__(self, distinct: pa.Array) -> list:
-        if len(self._known) > _CACHED_CHUNKS:
-            while len(self._known) > _CACHED_CHUNKS * 3 // 4:
-                self._known.popitem()
-        chunks = as_bytes(distinct)
-        results = list(map(self._known.get, chunks))
-        missing = [at for at, result in enumerate(results) if result is None]
-        computed = self._compute([chunks[at].decode() for at in missing])
-        for at, result in zip(missing, computed, strict=True):
-            results[at] = result
-            if len(chunks[at]) <= _CACHED_CHUNK_BYTES:
-                self._known[chunks[at]] = result
+    def __init__(self, compute: Callable[[list[str]], Sequence], result_type: pa.DataType) -> None:
+        self._compute, self._lasting_rows = compute, 1
+        # The empty chunk never occurs. It gives every search a row to land on.
+        self._known = pa.record_batch({"chunk": [b""], "result": pa.nulls(1, result_type)})
+        self._hashes, self._rows = np.zeros(1, np.uint32), np.zeros(1, np.int32)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The result for each chunk. A hash only finds the row, whose chunk must then be equal."""
+        hashes = hash_strings(distinct).astype(np.uint32)
+        order = np.argsort(hashes)
+        places, rows = self._hashes.searchsorted(hashes[order]), np.empty(len(order), np.int32)
+        rows[order] = self._rows.take(places, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._known["chunk"].take(rows), distinct))
+
+        new = distinct.filter(is_new)
+        computed = self._compute([chunk.decode() for chunk in as_bytes(new)])
+        rows[is_new] = len(self._known) + np.arange(len(new))
+        added = pa.record_batch([new, computed], schema=self._known.schema)
+        self._known = pa.concat_batches([self._known, added])
+        places, order = places[is_new[order]], order[is_new[order]]
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+
+        results = self._known["result"].take(rows)
+        self._make_room()
         return results
+
+    def _make_room(self) -> None:
+        if self._known.nbytes <= _CACHE_BYTES * 3 // 4:
+            self._lasting_rows = len(self._known)
+        elif self._known.nbytes > _CACHE_BYTES:
+            stays = self._rows < self._lasting_rows
+            self._known = self._known[: self._lasting_rows]
+            self._hashes, self._rows = self._hashes[stays], self._rows[stays]

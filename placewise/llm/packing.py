@@ -135,7 +135,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._chunk_ids = ChunkCache(self._encode_chunks)
+        self._chunk_ids = ChunkCache(self._encode_chunks, pa.binary())
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, *(token.content for token in added)])
         if [self.encode(pa.array([probe]))[0].tobytes()] != self._encode_run([probe]):
@@ -144,8 +144,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offsets of each text."""
         chunks = split_chunks(texts)
-        distinct_ids = pa.array(self._chunk_ids(chunks.distinct), pa.large_binary())
-        data, offsets = flat_bytes(distinct_ids.take(chunks.codes))
+        data, offsets = flat_bytes(self._chunk_ids(chunks.distinct).take(chunks.codes))
         return data.view(TOKEN_ID), offsets[chunks.offsets] // TOKEN_ID.itemsize
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:

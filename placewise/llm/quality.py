@@ -36,6 +36,7 @@ _TERMS = _WORD_TERMS + _SHAPE_TERMS + _REPEAT_TERMS
 _BLOCK_ROWS = 128
 _POWER_STEPS = 4
 _TIE = 1e-9
+_NOISE = 1e-4
 
 # A word's shape writes each byte as its class: small or non-ASCII, capital, digit, or itself.
 _BYTE_CLASSES = np.arange(256, dtype=np.uint8)
@@ -108,14 +109,7 @@ def fit_quality_model(
 
     schema = "doc_id long, label double, counts binary"
     counted = labelled.agg(F.max("text").alias("text")).mapInArrow(count, schema)
-    examples = counted.toArrow().sort_by("doc_id")
-    counts = flat_bytes(examples["counts"].combine_chunks())[0].view(np.float32).reshape(-1, _TERMS)
-
-    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _unit_rows(np.sqrt(counts, dtype=np.float64) * idf)
-    basis = _leading_directions(weighted, dimensions)
-    vectors = _unit_rows(weighted @ basis)
-    return QualityModel(idf[:, None] * basis, vectors, examples["label"].to_numpy(), neighbours)
+    return _fit(*_collect_examples(counted), dimensions, neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -160,6 +154,25 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _collect_examples(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The square roots of the term counts, and the labels, in the order of the ids."""
+    examples = counted.toArrow()
+    order = pc.sort_indices(examples["doc_id"])
+    roots = np.empty((len(examples), _TERMS), np.float32)
+    for row, at in zip(roots, order.to_pylist()):
+        np.sqrt(np.frombuffer(examples["counts"][at].as_buffer(), np.float32), out=row)
+    return roots, examples["label"].take(order).to_numpy()
+
+
+def _fit(roots: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> QualityModel:
+    idf = 1 + np.log((1 + len(roots)) / (1 + np.count_nonzero(roots, axis=0)))
+    weighted = _unit_rows(np.multiply(roots, idf, out=roots))
+    basis = _leading_directions(weighted, dimensions).astype(np.float64)
+    blocks = np.array_split(weighted, len(weighted) // _BLOCK_ROWS + 1)
+    vectors = _unit_rows(np.vstack([block @ basis for block in blocks]))
+    return QualityModel(idf[:, None] * basis, vectors, labels, neighbours)
+
+
 def _shapes(words: pa.Array) -> pa.Array:
     """Each run of bytes of one class as that class: `Hello!!` becomes `Aa!`."""
     data, offsets = flat_bytes(words)
@@ -173,7 +186,7 @@ def _shapes(words: pa.Array) -> pa.Array:
 def _counted_blocks(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in text_batches(batches, max_rows=16 * _BLOCK_ROWS):
+    for batch in text_batches(batches, max_rows=8 * _BLOCK_ROWS):
         counts = term_counts(batch["text"])
         for start in range(0, len(counts), _BLOCK_ROWS):
             yield batch[start : start + _BLOCK_ROWS], counts[start : start + _BLOCK_ROWS]
@@ -181,15 +194,15 @@ def _counted_blocks(
 
 def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
     """The leading right singular vectors as columns, by subspace iteration (Halko et al., 2011)."""
-    subspace = np.random.default_rng(0).standard_normal((matrix.shape[1], 2 * count))
+    subspace = np.random.default_rng(0).standard_normal((matrix.shape[1], 2 * count), matrix.dtype)
     for _ in range(_POWER_STEPS):
         subspace = np.linalg.qr(matrix.T @ (matrix @ subspace)).Q
     _, strengths, directions = np.linalg.svd(matrix @ subspace, full_matrices=False)
-    return subspace @ directions[strengths > _TIE][:count].T
+    return subspace @ directions[strengths > _NOISE][:count].T
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale the rows in place. One that is zero but for rounding becomes zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    matrix /= np.where(lengths > _TIE, lengths, np.inf)[:, None]
+    matrix /= np.where(lengths > _NOISE, lengths, np.inf)[:, None]
     return matrix

@@ -70,12 +70,12 @@ class TokenCounter:
         if len(split_chunks(pa.array(specials, pa.string())).codes) > len(specials):
             raise ValueError("A special token must not span several words.")
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._chunk_counts = ChunkCache(self._count_chunks)
+        self._chunk_counts = ChunkCache(self._count_chunks, pa.int32())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks = split_chunks(texts)
-        counts = np.array(self._chunk_counts(chunks.distinct), np.int64)
+        counts = self._chunk_counts(chunks.distinct).to_numpy()
         return np.diff(offsets_of(counts[chunks.codes])[chunks.offsets])
 
     def _count_chunks(self, chunks: list[str]) -> list[int]:
