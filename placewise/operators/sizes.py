@@ -6,6 +6,7 @@ asks for a broadcast on the strength of one.
 
 from __future__ import annotations
 
+from threading import Thread
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,7 @@ from placewise.functions.columns import quoted
 from placewise.storage.scratch import materialize
 
 _FIELD_BYTES = 16
+_REPORT_SECONDS = 5
 
 
 class Size(NamedTuple):
@@ -41,7 +43,14 @@ def measured(df: DataFrame, *ignored: str) -> DataFrame:
     """Like `materialize`, but the table is measured on its way into the checkpoint."""
     observation = Observation()
     stored = materialize(df.observe(observation, *_totals(df.drop(*ignored).schema)))
-    _known_sizes[stored] = Size(**observation.get)
+
+    def note_size() -> None:
+        _known_sizes[stored] = Size(**observation.get)
+
+    # The size comes as an event, which a busy application may drop. Then `measure` runs the table.
+    waiter = Thread(target=note_size, daemon=True)
+    waiter.start()
+    waiter.join(_REPORT_SECONDS)
     return stored
 
 
