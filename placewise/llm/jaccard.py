@@ -9,13 +9,14 @@ overlap from above (Sandes et al., 2020). Pairs that pass are intersected as sor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -33,6 +34,27 @@ MIN_JACCARD = 0.75
 _BLOCK_SHINGLES = 1 << 20
 
 
+@dataclass(frozen=True)
+class JaccardJoin(SimilarityJoin):
+    """`seats` has each set once for every band in which it is compared."""
+
+    seats: DataFrame
+
+    def components(self) -> DataFrame:
+        """The `groups` without their `n_links`, in linear time even for a huge set of near copies.
+
+        Each block first meets only the first block of its band, which connects most of such a
+        group. Links within that component can change nothing, so only the sets outside it then
+        meet all the others.
+        """
+        seats = scratch_table(self.seats)
+        tallies = self._tallies(_tiles(seats, _dealt(F.col("blocks")), F.lit(1)))
+        if not (crowded := seats.where("blocks > 1")).isEmpty():
+            rest = _unsettled_tiles(crowded, scratch_table(self._components_of(tallies)))
+            tallies = tallies.union(self._tallies(rest))
+        return self._groups_of(tallies).drop("n_links")
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = MIN_JACCARD,
@@ -40,7 +62,7 @@ def jaccard_join(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_rows: int = 1024,
-) -> SimilarityJoin:
+) -> JaccardJoin:
     """Link the texts whose sets of `width`-word shingles reach the Jaccard `threshold`.
 
     Words are runs without ASCII white space, with A to Z lower-cased. A text of fewer words has
@@ -61,16 +83,42 @@ def jaccard_join(
     contents = scratch_table(distinct_contents(census.documents(), "n_shingles"))
     seated = _seats(census.families(contents, ratio), ratio, block_rows)
     sets = _with_shingles(lookup_join(texts, seated, "holder").where(F.isnotnull("seats")), width)
+    seats = sets.select("*", F.col("seats.label").alias("labels"), F.inline("seats")).drop("seats")
+    tiles = _tiles(seats, _dealt(F.col("blocks")), F.col("blocks"))
+    return JaccardJoin(census.documents(), contents, tiles, partial(_tile_links, ratio), seats)
+
 
-    tiles = (
-        sets.select("*", F.col("seats.label").alias("labels"), F.inline("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("fingerprint"), blocks)
+
+
+def _tiles(seats: DataFrame, block: Column, open_blocks: Column) -> GroupedData:
+    """Pair each of the first `open_blocks` of a band with all its `blocks`."""
+    partners = F.when(F.col("block") < open_blocks, F.col("blocks")).otherwise(open_blocks)
+    return (
+        seats.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("seats", "blocks", "other")
         .groupBy("label", "band", "left", "right")
     )
-    return SimilarityJoin(census.documents(), contents, tiles, partial(_tile_links, ratio))
+
+
+def _unsettled_tiles(seats: DataFrame, components: DataFrame) -> GroupedData:
+    """Tiles for all pairs of a band but those within its largest component."""
+    placed, size = seats.join(components, "fingerprint", "left"), F.col("count")
+    linked = F.when(F.isnotnull("component"), size)
+    settled_blocks = F.max("blocks") * F.coalesce(F.max(linked), F.lit(0)) / F.sum(size)
+    sizes = placed.groupBy("label", "band", "blocks", "component").count()
+    bands = sizes.groupBy("label", "band").agg(
+        F.max_by("component", linked).alias("largest"),
+        F.ceil(F.max("blocks") - settled_blocks).alias("open"),
+        F.ceil(settled_blocks).alias("settled"),
+    )
+    opened, settled = F.col("open"), F.col("settled")
+    is_settled = F.col("component") == F.col("largest")
+    block = F.when(is_settled, opened + _dealt(settled)).otherwise(_dealt(opened))
+    placed = lookup_join(placed, scratch_table(bands), "label", "band").where(opened > 0)
+    return _tiles(placed.withColumn("blocks", opened + settled), block, opened)
 
 
 def _band(size: Column) -> Column:

@@ -53,8 +53,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
-    groups = jaccard_join(_documents(spark, data_dir)).groups()
-    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    return jaccard_join(_documents(spark, data_dir)).components().withColumnRenamed("id", "doc_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, holding a third of the labels out to judge the scores by."""
+    """Score every document's quality, holding a third of the labels out to test the scores by."""
     docs = _documents(spark, data_dir)
     scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")

@@ -48,12 +48,36 @@ class SimilarityJoin:
 
         No pairs are written: a tile reports each linked content once.
         """
+        return self._groups_of(self._tallies(self.tiles))
+
+    def pairs(self) -> DataFrame:
+        """`left_id`, `right_id` and `similarity`, once for each two representatives that link."""
         find_links = self.find_links
-        schema = "fingerprint binary, root binary, links long"
-        tallies = scratch_table(self.tiles.applyInArrow(lambda t: _tally(t, find_links(t)), schema))
-        components = connected_components(tallies.select("fingerprint", "root").toDF("a", "b"))
+        schema = "a long, b long, similarity double"
+        return self.tiles.applyInArrow(lambda t: _pairs(t, find_links(t)), schema).select(
+            F.when(F.col("a") < F.col("b"), F.col("a")).otherwise(F.col("b")).alias("left_id"),
+            F.when(F.col("a") < F.col("b"), F.col("b")).otherwise(F.col("a")).alias("right_id"),
+            "similarity",
+        )
+
+    def members(self) -> DataFrame:
+        """Every row's `id` and `representative_id`, the least id with the same content."""
+        repeated = self.contents.where("copies > 1").select("fingerprint", "id")
+        joined = lookup_join(self.rows, repeated.toDF("fingerprint", "least"), "fingerprint")
+        return joined.select("id", F.coalesce("least", "id").alias("representative_id"))
+
+    def _tallies(self, tiles: GroupedData) -> DataFrame:
+        find_links, schema = self.find_links, "fingerprint binary, root binary, links long"
+        return scratch_table(tiles.applyInArrow(lambda t: _tally(t, find_links(t)), schema))
+
+    @staticmethod
+    def _components_of(tallies: DataFrame) -> DataFrame:
+        links = tallies.select("fingerprint", "root").toDF("a", "b")
+        return connected_components(links).toDF("fingerprint", "component")
+
+    def _groups_of(self, tallies: DataFrame) -> DataFrame:
         linked = scratch_table(
-            self.contents.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+            self.contents.join(self._components_of(tallies), "fingerprint", "left")
             .join(tallies.groupBy("fingerprint").sum("links"), "fingerprint", "left")
             .select(
                 "fingerprint",
@@ -72,22 +96,6 @@ class SimilarityJoin:
         joined = lookup_join(self.rows, named, "fingerprint")
         return joined.withColumns(defaults).drop("fingerprint")
 
-    def pairs(self) -> DataFrame:
-        """`left_id`, `right_id` and `similarity`, once for each two representatives that link."""
-        find_links = self.find_links
-        schema = "a long, b long, similarity double"
-        return self.tiles.applyInArrow(lambda t: _pairs(t, find_links(t)), schema).select(
-            F.when(F.col("a") < F.col("b"), F.col("a")).otherwise(F.col("b")).alias("left_id"),
-            F.when(F.col("a") < F.col("b"), F.col("b")).otherwise(F.col("a")).alias("right_id"),
-            "similarity",
-        )
-
-    def members(self) -> DataFrame:
-        """Every row's `id` and `representative_id`, the least id with the same content."""
-        repeated = self.contents.where("copies > 1").select("fingerprint", "id")
-        joined = lookup_join(self.rows, repeated.toDF("fingerprint", "least"), "fingerprint")
-        return joined.select("id", F.coalesce("least", "id").alias("representative_id"))
-
 
 def _tally(tile: pa.Table, found: Iterator[Links]) -> pa.Table:
     """For each linked content, the rows that it links to and one content of its local group."""

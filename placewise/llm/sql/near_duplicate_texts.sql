@@ -22,6 +22,5 @@ reached AS (
 SELECT
     doc_id,
     len(shingles) AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = shingled.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = shingled.doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = shingled.doc_id) AS component_id
 FROM shingled

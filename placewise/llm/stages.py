@@ -26,7 +26,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words link with nothing and all stay. Of rows that share an id, the one with the
     least text stays. Rows with a null id are compared with nothing and all stay.
     """
-    groups = jaccard_join(docs.where(F.isnotnull("doc_id"))).groups()
+    groups = jaccard_join(docs.where(F.isnotnull("doc_id"))).components()
     verdicts = groups.groupBy(F.col("id").alias("doc_id")).agg(
         F.max(F.col("id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
     )

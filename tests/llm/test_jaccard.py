@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from placewise.llm import jaccard
 from placewise.llm.jaccard import jaccard_join
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, documents, linked_groups, prose
 
@@ -49,6 +50,7 @@ def assert_exact(spark, rows, threshold=0.75, width=5, partitions=3, **options):
     assert bag((row.id, row.n_links, row.component_id) for row in found) == bag(wanted)
     sizes = [(key, len(shingles(text, width))) for key, text in rows]
     assert bag((row.id, row.n_shingles) for row in found) == bag(sizes)
+    assert bag(join.components().collect()) == bag((*row[:2], row.component_id) for row in found)
     return join
 
 
@@ -71,6 +73,19 @@ def test_a_hot_text_and_a_chain_beyond_every_size_limit(spark, tiny_limits):
     assert_exact(spark, list(enumerate(texts + texts[:1] * 60 + ["other"] * 9)))
 
 
+def test_a_huge_group_of_near_copies_needs_linearly_many_tiles(spark, monkeypatch):
+    rows = [(at, f"{prose(200, 'original')} copy{at}") for at in range(600)]
+    join, counts, tiles_of = jaccard_join(documents(spark, rows), block_rows=20), [], jaccard._tiles
+
+    def counting(*arguments):
+        counts.append(tiles_of(*arguments).count().count())
+        return tiles_of(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting)
+    assert {row.component_id for row in join.components().collect()} == {0}
+    assert counts == [30, 0] and join.tiles.count().count() == 30 * 31 // 2
+
+
 def test_odd_rows(spark):
     nearly_long = ODD_TEXTS[-1].upper() + " and more"
     rows = [(50, nearly_long), (51, "two\x0bwords"), (52, "no id at all"), (52, "one"), (53, "É")]
