@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from placewise.operators.dictionaries import NEIGHBOURHOODS, neighbourhood_dictionary
 from placewise.operators.lookup import lookup_join
 from placewise.operators.matching import NameMatcher, match_neighbourhoods, with_city_key
+from placewise.operators.matrices import VECTOR
+from placewise.operators.sizes import measured, no_larger_than
 from placewise.plans.normalization import Normalization
-from placewise.storage.scratch import scratch_table
 from placewise.storage.versions import AppendTable, MergedTable, latest_by
 
 _MATCH = ("bairro", "bairro_estimado", "distance")
@@ -37,23 +38,23 @@ class GrowingDictionary:
         if load in self.listings.loads():
             return
         run = self._run
-        matched = scratch_table(with_city_key(listings, run.city_matcher))
+        matched = with_city_key(listings, run.city_matcher)
         added = self._harvest_new_cities(load, matched)
         if not (run.store.has_dictionary(NEIGHBOURHOODS) and added.isEmpty()):
             run.store.save(NEIGHBOURHOODS, self._names.read())
 
         typed = matched.select("bairro").dropna().distinct()
-        changes = self._changed_matches(typed, added).withColumn("changed_month", F.lit(month))
+        changes = self._changed_matches(load, typed).withColumn("changed_month", F.lit(month))
         self._matches.merge(load, changes.withColumn("load", F.lit(load)))
         estimates = self._matches.read().join(typed, "bairro").select("bairro", "bairro_estimado")
-        rows = lookup_join(matched, scratch_table(estimates), "bairro")
+        rows = lookup_join(matched, measured(estimates), "bairro")
         first = F.col("bairro_estimado").alias("first_estimate")
         own_load = F.lit(load).alias("first_load")
         self.listings.append(load, rows.select("row_idx", "city_key", "bairro", first, own_load))
 
     def result(self) -> DataFrame:
         """Every listing with its first and its current estimate, and when that last changed."""
-        rows = lookup_join(self.listings.read(), scratch_table(self._matches.read()), "bairro")
+        rows = lookup_join(self.listings.read(), measured(self._matches.read()), "bairro")
         revised = F.when(F.col("load") > F.col("first_load"), F.col("changed_month"))
         columns = ["row_idx", "city_key", "bairro", "first_estimate", "bairro_estimado"]
         return rows.select(*columns, revised.alias("revised_month"))
@@ -70,15 +71,11 @@ class GrowingDictionary:
         order = F.struct(F.lit(load).alias("load"), "ord")
         return unseen(neighbourhood_dictionary(listed).withColumn("ord", order), self._names, "key")
 
-    def _changed_matches(self, typed: DataFrame, added: DataFrame) -> DataFrame:
+    def _changed_matches(self, load: int, typed: DataFrame) -> DataFrame:
         """New names meet the whole dictionary; known ones only the added names, which lose ties."""
-        run = self._run
-
-        def matcher(entries: DataFrame) -> NameMatcher:
-            embedded = run.store.with_vectors(NEIGHBOURHOODS, entries, run.encoder)
-            return NameMatcher(embedded, run.encoder)
-
-        whole = matcher(self._names.read())
+        store, encoder = self._run.store, self._run.encoder
+        entries = measured(store.with_vectors(NEIGHBOURHOODS, self._names.read(), encoder), VECTOR)
+        whole = NameMatcher(entries, encoder)
         if not self._matches.loads():
             return match_neighbourhoods(typed, whole).select(*_MATCH)
         known = self._matches.read()
@@ -86,5 +83,6 @@ class GrowingDictionary:
         inexact = known.where(~F.col("distance").eqNullSafe(0.0))
         inexact = inexact.select("bairro", F.col("distance").alias("old_distance"))
         is_nearer = F.coalesce(F.col("distance") < F.col("old_distance"), F.isnotnull("distance"))
-        moved = match_neighbourhoods(inexact, matcher(added)).where(is_nearer)
+        added = no_larger_than(entries.where(F.col("ord.load") == load), entries)
+        moved = match_neighbourhoods(inexact, NameMatcher(added, encoder)).where(is_nearer)
         return new.select(*_MATCH).union(moved.select(*_MATCH))

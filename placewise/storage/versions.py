@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from placewise.operators.lookup import lookup_filter
 from placewise.storage import files
@@ -104,6 +104,7 @@ class MergedTable:
     ) -> None:
         self.spark, self.path = spark, path
         self._key, self._combine = key, combine
+        self._fields: dict[str, StructField] = {}
 
     def loads(self) -> list[int]:
         """The numbers of the committed loads, ascending."""
@@ -135,7 +136,9 @@ class MergedTable:
             rows = self._rows_of(folded).unionByName(rows, allowMissingColumns=True)
         first_load = folded[0].first_load if folded else load
         folder = self._folder(first_load, load)
-        files.write_table(self._combine(rows).sortWithinPartitions(*self._key), folder)
+        written = files.write_table(self._combine(rows).sortWithinPartitions(*self._key), folder)
+        if self._fields or not kept:
+            self._fields |= {field.name: field for field in written.schema}
         self._runs[kept:] = [_Run(first_load, load, files.stored_bytes(self.spark, folder))]
         self._first_loads[load] = first_load
         return self.read()
@@ -172,7 +175,11 @@ class MergedTable:
         if not runs:
             raise FileNotFoundError(f"No complete table is stored at {self.path}.")
         folders = [self._folder(run.first_load, run.last_load) for run in runs]
-        return self.spark.read.parquet(*folders, mergeSchema=len(runs) > 1)
+        if not self._fields:
+            every = [self._folder(run.first_load, run.last_load) for run in self._runs]
+            schema = self.spark.read.parquet(*every, mergeSchema=True).schema
+            self._fields = {field.name: field for field in schema}
+        return self.spark.read.schema(StructType([*self._fields.values()])).parquet(*folders)
 
 
 def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
