@@ -25,7 +25,7 @@ pytest.register_assert_rewrite("tests.comparison", "tests.plain.guarantees")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -56,16 +56,19 @@ def odd(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    changed = []
+    earlier = {}
 
     def set_all(settings):
-        changed.extend(settings)
         for setting, value in settings.items():
+            earlier.setdefault(setting, spark.conf.get(setting, None))
             spark.conf.set(setting, value)
 
     yield set_all
-    for setting in changed:
-        spark.conf.unset(setting)
+    for setting, value in earlier.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
 
 
 @pytest.fixture
@@ -77,6 +80,7 @@ def tiny_limits(configure):
 def many_partitions(configure):
     """Keep Spark from merging the tests' tiny shuffle partitions into one."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "8"})
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
