@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from placewise.functions.text import fold_key, lookup_key, title_case, transliterate
 from placewise.operators.lookup import lookup_join
 from placewise.operators.ordinals import with_ordinal
-from placewise.operators.sizes import no_larger_than
+from placewise.operators.sizes import is_known_to_fit, no_larger_than
+from placewise.session import BROADCAST_BYTES, size_limit
 
 CITIES = "cidades"
 NEIGHBOURHOODS = "bairros"
@@ -58,7 +59,13 @@ def interim_city(city_key: Column | str) -> Column:
 
 
 def numbered(dictionary: DataFrame) -> DataFrame:
-    """Replace `ord` by numbers from 0 without gaps."""
+    """Replace `ord` by numbers from 0 without gaps.
+
+    A dictionary that is small enough for every task to hold a copy needs no range sort.
+    """
+    if is_known_to_fit(dictionary, size_limit(dictionary.sparkSession, BROADCAST_BYTES)):
+        in_order = dictionary.coalesce(1).sortWithinPartitions("ord")
+        return in_order.withColumn("ord", F.monotonically_increasing_id())
     return with_ordinal(dictionary, ["ord"], "ord")
 
 

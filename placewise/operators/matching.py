@@ -74,6 +74,17 @@ def typed_neighbourhoods(listings: DataFrame, rules: ListingRules = LISTING_RULE
     return listings.where(name.isNotNull()).select(name.alias("bairro")).distinct()
 
 
+def typed_places(listings: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:
+    """`(is_city, name, n_listings, first_row)` for the typed names of both kinds, in one scan."""
+    both = F.array(quoted(rules.city_column), quoted(rules.neighbourhood_column))
+    return (
+        listings.select(F.col(quoted(rules.row_column)).alias("row"), F.posexplode(both))
+        .where(F.isnotnull("col"))
+        .groupBy((F.col("pos") == 0).alias("is_city"), F.col("col").alias("name"))
+        .agg(F.count("*").alias("n_listings"), F.min("row").alias("first_row"))
+    )
+
+
 def match_cities(names: DataFrame, matcher: NameMatcher, k: int = 1) -> DataFrame:
     """Add `city_key`, `city_name`, `distance` and `rank` to rows with distinct `cidade`."""
     matches = matcher.match(names, "cidade", k)

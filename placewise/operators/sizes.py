@@ -61,6 +61,11 @@ def no_larger_than(df: DataFrame, source: DataFrame) -> DataFrame:
     return df
 
 
+def is_known_to_fit(df: DataFrame, limit: int) -> bool:
+    """Whether a table has already been measured at no more than `limit` bytes. Runs nothing."""
+    return df in _known_sizes and _known_sizes[df].bytes <= limit
+
+
 def _totals(schema: T.StructType) -> list[Column]:
     total_bytes = F.coalesce(F.sum(row_bytes(schema)), F.lit(0))
     return [F.count("*").alias("rows"), total_bytes.alias("bytes")]

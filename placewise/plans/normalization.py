@@ -30,6 +30,7 @@ from placewise.operators.dictionaries import (
 )
 from placewise.operators.lookup import lookup_join, lookup_joins
 from placewise.operators.matching import NameMatcher
+from placewise.operators.matrices import VECTOR
 from placewise.operators.sizes import measured
 from placewise.plans.canon import Canon
 from placewise.session import spread
@@ -48,6 +49,9 @@ class Normalization:
     `sources` holds the tables `municipality_payloads` and `directory_pages`. With a `store`,
     dictionaries and key vectors are kept there and reused, and the sources are read only for a
     dictionary that is absent or on `refresh`. Without one they last for this run.
+
+    With `single_scan`, both name columns are read and embedded together. That saves a pass over the
+    listings unless only one of them is needed.
     """
 
     raw: DataFrame
@@ -57,6 +61,7 @@ class Normalization:
     rules: ListingRules = LISTING_RULES
     directory: Directory = DIRECTORY
     refresh: bool = False
+    single_scan: bool = False
 
     def __post_init__(self) -> None:
         require_columns(self.raw, self.rules.required_columns)
@@ -114,7 +119,7 @@ class Normalization:
 
     def pages_of(self, cities: DataFrame) -> DataFrame:
         """The parsed latest fetch of every page of these cities. No other page is parsed."""
-        return city_pages(cities, self.source("directory_pages"), self.latest_pages, self.directory)
+        return city_pages(cities, self.fetches, self.latest_pages, self.directory)
 
     def source(self, name: str) -> DataFrame:
         """One of the source tables."""
@@ -139,8 +144,19 @@ class Normalization:
     @stage
     def typed_cities(self) -> DataFrame:
         """`(cidade, n_listings, first_row, vector)` for each distinct typed city."""
+        if self.single_scan:
+            cities = self._typed_places.where("is_city").drop("is_city")
+            return cities.withColumnRenamed("name", "cidade")
         return self._embedded(matching.typed_cities(self.listings, self.rules), "cidade")
 
+    @stage
+    def typed_neighbourhoods(self) -> DataFrame:
+        """`(bairro, vector)` for each distinct typed neighbourhood."""
+        if self.single_scan:
+            names = self._typed_places.where("not is_city")
+            return names.select(F.col("name").alias("bairro"), VECTOR)
+        return self._embedded(matching.typed_neighbourhoods(self.listings, self.rules), "bairro")
+
     def nearest_cities(self, k: int) -> DataFrame:
         """The typed cities with `city_key`, `city_name`, `distance` and `rank` of `k` entries."""
         both = in_parallel(self.spark, lambda: self.typed_cities, lambda: self.city_matcher)
@@ -156,10 +172,15 @@ class Normalization:
         """`(city_key, n_listings, first_row)` for each city that some listing matches."""
         return matching.distinct_cities(self.city_matches)
 
+    @stage
+    def fetches(self) -> DataFrame:
+        """The crawler's fetches, whose files are listed once per run."""
+        return self.source("directory_pages")
+
     @stage
     def latest_pages(self) -> DataFrame:
         """The latest fetch, without its HTML, of every page that a city could have."""
-        return state_pages(self.source("directory_pages"), self.directory)
+        return state_pages(self.fetches, self.directory)
 
     @stage
     def listed_names(self) -> DataFrame:
@@ -182,12 +203,9 @@ class Normalization:
 
         All names of the dictionary compete, whatever the listing's own city.
         """
-
-        def typed() -> DataFrame:
-            names = matching.typed_neighbourhoods(self.listings, self.rules)
-            return self._embedded(names, "bairro")
-
-        names, matcher = in_parallel(self.spark, typed, lambda: self.neighbourhood_matcher)
+        names, matcher = in_parallel(
+            self.spark, lambda: self.typed_neighbourhoods, lambda: self.neighbourhood_matcher
+        )
         return measured(matching.match_neighbourhoods(names, matcher))
 
     @stage
@@ -204,5 +222,9 @@ class Normalization:
         )
         return matching.add_estimates(self.listings, cities, neighbourhoods, self.rules)
 
+    @stage
+    def _typed_places(self) -> DataFrame:
+        return self._embedded(matching.typed_places(self.listings, self.rules), "name")
+
     def _embedded(self, names: DataFrame, column: str) -> DataFrame:
         return materialize(self.encoder.embed(spread(names), column))

@@ -140,4 +140,5 @@ def _normalize(
 ) -> DataFrame:
     spark = raw.sparkSession
     sources = Tables(spark, sources_path) if sources_path else None
-    return Normalization(raw, sources, Store(spark, store_path), **options).write(output_path)
+    run = Normalization(raw, sources, Store(spark, store_path), single_scan=True, **options)
+    return run.write(output_path)

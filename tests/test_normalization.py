@@ -4,6 +4,7 @@ The listings and directory pages are made up for the test.
 """
 
 import json
+import re
 import sys
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from placewise.plans.normalization import Normalization
 from placewise.plans.runs import normalize_table
 from placewise.sources.tables import Tables
 from placewise.storage.store import Store
-from tests.helpers import files_below, plan_of, table
+from tests.helpers import files_below, plan_of, stored_plans, table
 from tests.odd_tables import START, page, url, write_table
 
 CITIES = ["Belo Horizonte", "São João del Rei", "Pingo-d'Água", "Ipirá", "Uberlândia", "Ipira"]
@@ -138,6 +139,15 @@ def test_listings_are_never_shuffled(spark, odd):
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_a_whole_run_scans_the_names_once_and_takes_few_checkpoints(spark, odd, tmp_path):
+    paths = {"store_path": str(tmp_path / "store"), "output_path": str(tmp_path / "out")}
+    with stored_plans() as plans:
+        normalize_table(spark, f"{odd.folder}/listings.parquet", sources_path=odd.folder, **paths)
+    checkpoints = len(plans) - len(list(tmp_path.rglob("_SUCCESS")))
+    assert len(re.findall("ReadSchema: .*cidade", "\n".join(plans))) == 2
+    assert checkpoints <= 8
+
+
 def test_an_absent_dictionary_needs_sources(spark, odd, tmp_path):
     raw = Tables(spark, odd.folder).read("listings")
     run = Normalization(raw, store=Store(spark, str(tmp_path)))

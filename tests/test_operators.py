@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from placewise.operators.aliases import resolve_chains
 from placewise.operators.components import connected_components
-from placewise.operators.dictionaries import restore_spelling
+from placewise.operators.dictionaries import numbered, restore_spelling
 from placewise.operators.edit_distance import nearest_by_edits
 from placewise.operators.lookup import lookup_join, lookup_joins
 from placewise.operators.medians import exact_medians
 from placewise.operators.ordinals import with_ordinal, with_row_index
+from placewise.operators.sizes import measured
 from tests.comparison import assert_same_rows
 from tests.helpers import plan_of, table
 from tests.plain.dataset import grouped
@@ -62,9 +63,15 @@ def test_a_hot_key_that_the_table_lacks_is_spread_too(spark, tiny_limits, config
 
 def test_ordinals_have_no_gaps_across_partitions(spark, many_partitions):
     rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS place").repartition(5)
-    numbered = with_ordinal(rows, ["place"], "ord")
-    assert "SinglePartition" not in plan_of(numbered)
-    assert sorted(numbered.collect()) == [(number, number) for number in range(1000)]
+    counted = with_ordinal(rows, ["place"], "ord")
+    assert "SinglePartition" not in plan_of(counted)
+    assert sorted(counted.collect()) == [(number, number) for number in range(1000)]
+
+
+def test_a_measured_dictionary_is_numbered_alike_at_any_size(spark, either_plan):
+    entries = spark.range(500).selectExpr("id * 7 % 500 AS key", "struct(-key) AS ord")
+    found = numbered(measured(entries.repartition(5))).collect()
+    assert sorted(found) == [(key, 499 - key) for key in range(500)]
 
 
 def test_row_index_continues_from_source_to_source(spark, many_partitions):
