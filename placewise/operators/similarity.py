@@ -2,8 +2,9 @@
 
 They use prefix filtering (Bayardo et al., 2007). Put the buckets in one order, rarest first. Two
 unit vectors can be near only if the first bucket that they share comes early in both, because the
-rest of either is too short to make up the cosine. So a name is sent only to its few rarest buckets
-and compared with the names that it meets there.
+cosine is at most the product of the lengths that are left of the two from there on. So a name is
+sent only to its few rarest buckets. One of a near pair must even have the square root of the cosine
+left: it leads in that bucket. Two names that do not lead there are never compared.
 """
 
 from __future__ import annotations
@@ -89,14 +90,22 @@ def _compare(
     if least_cosine <= 0:
         raise ValueError(f"Every pair of names lies within {max_distance}; choose less than 2.")
     items = materialize(encoder.embed(spread(names.select(F.col(column).alias("name"))), "name"))
-    prefix = _prefix(_rarity(items, encoder.width), 1 - least_cosine**2)
-    buckets = items.withColumn("earlier", prefix).select("*", F.posexplode("earlier"))
-    earlier = F.slice("earlier", 1, F.col("pos")).alias("earlier")
-    sent = materialize(buckets.select("name", VECTOR, earlier, F.col("col").alias("bucket")))
-    key = ["name"]
-    return map_tiles(
-        sent, sent, work, schema, left_key=key, right_key=key, group="bucket", symmetric=True
-    )
+    rarity = _rarity(items, encoder.width)
+    prefixes = {
+        "earlier": _prefix(rarity, 1 - least_cosine**2),
+        "led": F.size(_prefix(rarity, 1 - least_cosine)),
+    }
+    buckets = items.withColumns(prefixes).select("*", F.posexplode("earlier").alias("at", "bucket"))
+    earlier = F.slice("earlier", 1, F.col("at")).alias("earlier")
+    leads = (F.col("at") < F.col("led")).alias("leads")
+    sent = materialize(buckets.select("name", VECTOR, earlier, leads, "bucket"))
+
+    # A bucket's leaders meet each other in one group, and its other names in a second.
+    leaders = sent.where("leads").withColumn("leads", F.explode(F.lit([True, False])))
+    party = 2 * F.col("bucket") + F.col("leads").cast("int")
+    left, right = (rows.withColumn("party", party).drop("bucket") for rows in (leaders, sent))
+    keys = {"left_key": ["name"], "right_key": ["name"]}
+    return map_tiles(left, right, work, schema, group="party", symmetric=F.col("leads"), **keys)
 
 
 def _earlier(rows: pa.Table, width: int) -> np.ndarray:

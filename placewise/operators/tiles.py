@@ -34,13 +34,13 @@ def map_tiles(
     left_key: Sequence[str],
     right_key: Sequence[str],
     group: str | None = None,
-    symmetric: bool = False,
+    symmetric: Column | bool = False,
 ) -> DataFrame:
     """Run `work` on every tile; each left row meets each right row of its group exactly once.
 
     The keys identify a row and decide its block. Either side of a tile may be empty. Both inputs
-    are counted first, so they should be stored or materialized. With `symmetric`, for a table
-    against itself, two rows of different blocks meet in only one of their two orders.
+    are counted first, so they should be stored or materialized. `symmetric` marks the groups that
+    have the same rows on both sides. There, two rows of different blocks meet in only one order.
     """
     spark = left.sparkSession
     if group is None:
@@ -58,8 +58,7 @@ def map_tiles(
         block = F.pmod(F.xxhash64(*map(quoted, key)), F.col(f"{own}_blocks"))
         every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1))
         rows = rows.withColumn(own, block).withColumn(other, every_block)
-        if symmetric:
-            rows = rows.where(F.col("_left") <= F.col("_right"))
+        rows = rows.where(~F.lit(symmetric) | (F.col("_left") <= F.col("_right")))
         rows = rows.drop("_left_blocks", "_right_blocks")
         # A cogroup confuses the columns of two sides that stem from one table, unless renamed.
         return rows.toDF(*rows.columns).repartition(tasks, *tile)

@@ -1,6 +1,7 @@
 """The nearest-neighbour and similarity joins against comparing every pair."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -145,6 +146,17 @@ def test_prefix_filtering_misses_no_pair(spark, either_plan):
     assert_same_rows(pairs.collect(), expected)
 
 
+def test_names_that_share_only_a_late_bucket_are_not_compared(spark):
+    rng = random.Random(1)
+    names = {"".join(rng.choices("abcdefgh", k=14)) for _ in range(600)}
+    with mock.patch("placewise.operators.similarity.map_tiles", wraps=map_tiles) as tiles:
+        similar_pairs(table(spark, zip(names), "name string"), "name", 0.5)
+    left, right = (dict(side.groupBy("party").count().collect()) for side in tiles.call_args[0][:2])
+    compared = sum(size * right.get(party, 0) for party, size in left.items())
+    bucket_sizes = np.bincount(np.array(list(right)) // 2, list(right.values()))
+    assert compared < 0.7 * (bucket_sizes**2).sum()
+
+
 def test_families_follow_chains_of_near_names(spark, either_plan):
     letters = "abcdefghijklmnopqrstuvwxyz0123456789"
     chain = [letters[start : start + 16] for start in range(20)]
