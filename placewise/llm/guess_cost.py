@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import re
 import string
+from collections import deque
 from collections.abc import Iterable, Iterator
-from math import inf, log2
+from math import log2
 from typing import NamedTuple
 
 # Stock passwords and the words of placeholders, roughly the likeliest first.
@@ -71,31 +72,37 @@ class GuessCost:
         self._prefixes = {word[:end] for word in ranked for end in range(1, len(word) + 1)}
 
     def bits(self, value: str) -> float:
-        """The cost of the cheapest segmentation; 0 for the empty value."""
-        return float(sum(part.bits + PART_BITS for part in self.segment(value)))
+        """The cost of the cheapest segmentation, in constant memory; 0 for the empty value."""
+        return deque(self._cheapest_prefixes(value), maxlen=1)[0][0] if value else 0.0
 
     def segment(self, value: str) -> list[Part]:
-        """The cheapest segmentation, by dynamic programming in time linear in the length.
+        """The cheapest segmentation."""
+        last = [part for _, part in self._cheapest_prefixes(value)]
+        parts, end = [], len(value)
+        while end:
+            parts.append(last[end - 1])
+            end = parts[-1].start
+        return parts[::-1]
+
+    def _cheapest_prefixes(self, value: str) -> Iterator[tuple[float, Part]]:
+        """The least cost of the first 1, 2, ... characters, and the part that ends them.
 
-        `least[i]` is the least cost of the first `i` characters, and `last[i]` the part that ends
-        them. A brute-force span costs the sum of its characters, so only the cheapest one that
-        reaches the current position is carried along.
+        This is dynamic programming in time linear in the length. `ahead` has the best offers for
+        the positions that parts have reached so far. A brute-force span costs the sum of its
+        characters, so only the cheapest one that reaches the current position is carried along.
         """
-        least, last = [0.0] + [inf] * len(value), {}
-        brute = Part("brute_force", 0, 0, 0.0)
+        ahead: dict[int, tuple[float, Part]] = {}
+        least, before_brute, brute = 0.0, 0.0, Part("brute_force", 0, 0, 0.0)
         for start, character in enumerate(value):
-            if least[start] < least[brute.start] + brute.bits:
-                brute = Part("brute_force", start, start, 0.0)
+            if least < before_brute + brute.bits:
+                before_brute, brute = least, Part("brute_force", start, start, 0.0)
             brute = Part("brute_force", brute.start, start + 1, brute.bits + brute_bits(character))
             for part in (brute, *self.patterns_at(value, start)):
-                if (cost := least[part.start] + part.bits + PART_BITS) < least[part.end]:
-                    least[part.end], last[part.end] = cost, part
-
-        parts, end = [], len(value)
-        while end:
-            parts.append(last[end])
-            end = last[end].start
-        return parts[::-1]
+                cost = (before_brute if part is brute else least) + part.bits + PART_BITS
+                if part.end not in ahead or cost < ahead[part.end][0]:
+                    ahead[part.end] = cost, part
+            least, last = ahead.pop(start + 1)
+            yield least, last
 
     def patterns_at(self, value: str, start: int) -> Iterator[Part]:
         """Every word, date, keyboard walk and repeat that begins at `start`."""

@@ -1,6 +1,8 @@
 """Secrets are found and redacted. Every key and password here is made up for the tests."""
 
+import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -85,6 +87,15 @@ def test_a_very_long_value_is_costed_whole():
     assert COST.bits("x" * 5000) < 1000 < COST.bits("x" * 5000 + "".join(map(chr, range(300, 900))))
 
 
+def test_costing_a_long_value_takes_no_memory_per_character():
+    value = "".join(random.Random(0).choices(HEX, k=10_000))
+    tracemalloc.start()
+    bits, (_, peak) = COST.bits(value), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert bits == pytest.approx(sum(part.bits + PART_BITS for part in COST.segment(value)))
+    assert peak < 20 * len(value)
+
+
 def test_scanning_and_redacting_a_table(spark):
     rows = ODD_ROWS + list(enumerate(REDACTIONS, 100))
     docs = documents(spark, rows)
