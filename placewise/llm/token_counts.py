@@ -66,6 +66,11 @@ class TokenCounter:
         alphabet = {ord(letter): ids[letter] for letter in ByteLevel.alphabet()}
         self._symbols = np.array([alphabet.get(point, -1) for point in range(max(alphabet) + 1)])
 
+        # Which two of those characters some merge puts side by side.
+        self._joins = np.zeros((len(self._symbols),) * 2, bool)
+        for left, right in pairs:
+            self._joins[ord(left[-1]), ord(right[0])] = True
+
         specials = sorted(token["content"] for token in definition["added_tokens"])[::-1]
         if len(split_chunks(pa.array(specials, pa.string())).codes) > len(specials):
             raise ValueError("A special token must not span several words.")
@@ -82,12 +87,24 @@ class TokenCounter:
         parts = [self._special.split(chunk) for chunk in chunks]
         split = self._splitter.pre_tokenize_str
         pre_tokens = [[token for part in own for token, _ in split(part)] for own in parts]
-        flat = list(chain.from_iterable(pre_tokens))
-        symbols = self._symbols[np.frombuffer("".join(flat).encode("utf-32-le"), "<u4")]
-        surviving = offsets_of(self._surviving_symbols(symbols, _lengths(flat)))
+        surviving = self._tokens_before(list(chain.from_iterable(pre_tokens)))
         specials = _lengths(parts) - 1
         return (np.diff(surviving[offsets_of(_lengths(pre_tokens))]) + specials).tolist()
 
+    def _tokens_before(self, pre_tokens: list[str]) -> np.ndarray:
+        """How many tokens precede each pre-token, followed by the total.
+
+        A sequence takes a step for each rank that it uses, so pre-tokens are first cut between
+        bytes that no merge joins. The two sides of such a cut cannot affect each other.
+        """
+        letters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
+        borders, is_cut = offsets_of(_lengths(pre_tokens)), np.ones(len(letters) + 1, bool)
+        is_cut[1:-1] = ~self._joins[letters[:-1], letters[1:]]
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        surviving = self._surviving_symbols(self._symbols[letters], np.diff(cuts))
+        return offsets_of(surviving)[cuts.searchsorted(borders)]
+
     def _surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge ragged sequences until no pair has a rank, and return their final lengths.
 

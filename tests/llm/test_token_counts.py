@@ -1,5 +1,8 @@
 """Counts equal those of the `tokenizers` library."""
 
+import random
+import string
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -37,6 +40,12 @@ def test_any_batch_of_texts(counter, plain_count, texts):
     assert counter.count(pa.array(texts)).tolist() == list(map(plain_count, texts))
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.digits, "東京都é", "=-"])
+def test_a_very_long_word(counter, plain_count, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=100_000))
+    assert counter.count(pa.array([word])).tolist() == [plain_count(word)]
+
+
 def test_odd_and_sample_rows(spark, data_root, vocabulary, plain_count):
     rows = ODD_ROWS + sample_rows(data_root, scale="sf0.001") + [(1, prose(500_000, "huge"))]
     wanted = [(key, len((text or "").encode()), plain_count(text)) for key, text in rows]
