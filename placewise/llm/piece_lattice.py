@@ -8,6 +8,7 @@ in step, and the forward pass only on the distinct ones.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -146,18 +147,17 @@ class PieceModel:
             source[edge] = np.where(depth[at] > 0, at - 1, len(data))
 
         # The logarithm of the weight that reaches each byte's end; the last is a chunk's start.
-        reaching, chance = np.zeros(len(data) + 1), alpha * self.log_probabilities[piece]
+        reaching, weights = np.zeros(len(data) + 1), alpha * self.log_probabilities[piece]
         nodes = nodes[arriving[nodes] > 0]
-        for first, count in zip(*runs(depth[nodes])):
-            here = nodes[first : first + count]
-            starts, counts = first_edge[here], arriving[here]
-            edges = slice(starts[0], starts[-1] + counts[-1])
-            weights = chance[edges] + reaching[source[edges]]
-            peak = np.maximum.reduceat(weights, starts - starts[0])
-            weights = np.exp(weights - np.repeat(peak, counts))
-            total = np.add.reduceat(weights, starts - starts[0])
-            reaching[here], chance[edges] = peak + np.log(total), weights / np.repeat(total, counts)
-        chance[first_edge[nodes] + arriving[nodes] - 1] = np.inf
+        starts = offsets_of(arriving[nodes])
+        for first, end in pairwise([*runs(depth[nodes])[0].tolist(), len(nodes)]):
+            edges = slice(starts[first], starts[end])
+            weights[edges] += reaching[source[edges]]
+            totals = np.logaddexp.reduceat(weights[edges], starts[first:end] - edges.start)
+            reaching[nodes[first:end]] = totals
+        weights -= np.repeat(reaching[nodes], arriving[nodes])
+        chance = np.exp(weights, out=weights)
+        chance[starts[1:] - 1] = np.inf
         return Lattice(first_edge, piece, length, chance)
 
 

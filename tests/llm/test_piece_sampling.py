@@ -59,6 +59,13 @@ def test_any_text_survives_the_round_trip(model, library, texts):
     assert [library.decode(own) for own in ids.to_pylist()] == texts
 
 
+def test_a_lattice_that_never_falls_apart_is_sampled_whole(model, library):
+    texts = ["=" * 30_000, "short"]
+    together = model.sample(pa.array(texts), np.arange(2), 0.5).to_pylist()
+    assert library.decode(together) == texts and len(set(together[0])) > 2
+    assert together[:1] == model.sample(pa.array(texts[:1]), np.arange(1), 0.5).to_pylist()
+
+
 def test_samples_depend_on_key_and_seed_but_not_on_partitioning(spark, path):
     rows = ODD_ROWS + [(100 + at, "Several considerably longer expressions") for at in range(30)]
 
