@@ -22,6 +22,8 @@ from placewise.llm.models import broadcast_model
 from placewise.llm.search_index import LOTS, count_terms
 from placewise.llm.texts import keyed_texts, text_batches
 from placewise.llm.wand import SCORE_UNIT, Bm25, ShardSearcher, best_of
+from placewise.operators.lookup import lookup_join
+from placewise.operators.sizes import measured
 from placewise.storage.files import is_committed
 from placewise.storage.scratch import scratch_table
 
@@ -43,9 +45,9 @@ def search(
 ) -> DataFrame:
     """Return `query_id`, `rank` (from 1), `doc_id` and `score` for each query's best `k` documents.
 
-    Each distinct term of a query's whole text counts once, and ties go to the lesser `doc_id`. The
-    queries are measured, and broadcast in blocks of at most `block_terms` terms; the index is read
-    once per block and never shuffled.
+    Each distinct term of a query's whole text counts once, and ties go to the lesser `doc_id`.
+    Queries with the same terms share one search. The distinct ones are measured, and broadcast in
+    blocks of at most `block_terms` terms; the index is read once per block and never shuffled.
 
     Only documents that share a term with a query are returned, so a null or blank query, or an
     empty index, gives no rows. Queries with a null id are left out, and of several with one id the
@@ -61,12 +63,17 @@ def search(
     bm25 = Bm25(n_docs or 0, n_words or 0, k1, b)
 
     parsed = _query_terms(keyed_texts(queries, id_col, text_col))
-    blocks = (_QueryBlock.load(block, terms, bm25, k) for block in _blocks(parsed, block_terms))
-    hits = reduce(DataFrame.union, [_search_block(shards, block) for block in blocks])
+    least = (F.min(name).alias(name) for name in ("query_id", "terms"))
+    distinct = scratch_table(parsed.groupBy("digest").agg(*least, F.count("*").alias("copies")))
+    blocks = (_QueryBlock.load(block, terms, bm25, k) for block in _blocks(distinct, block_terms))
+    found = reduce(DataFrame.union, [_search_block(shards, block) for block in blocks])
+    hits = found.unionByName(_hits_of_copies(found, distinct, parsed))
     return hits.select("query_id", "rank", "doc_id", (F.col("score") * SCORE_UNIT).alias("score"))
 
 
 def _query_terms(texts: DataFrame) -> DataFrame:
+    """Each `query_id` with its distinct `terms`, and a `digest` that is equal for equal sets."""
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             postings = count_terms(batch["text"])
@@ -75,7 +82,17 @@ def _query_terms(texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"query_id": batch["doc_id"], "terms": terms})
 
     distinct = texts.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max("text").alias("text"))
-    return scratch_table(distinct.mapInArrow(parse, "query_id long, terms array<long>"))
+    parsed = distinct.mapInArrow(parse, "query_id long, terms array<long>")
+    digest = F.unhex(F.sha2(F.to_json(F.sort_array("terms")), 256))
+    return scratch_table(parsed.withColumn("digest", digest))
+
+
+def _hits_of_copies(found: DataFrame, searched: DataFrame, queries: DataFrame) -> DataFrame:
+    """Hand what was `found` for each of the `searched` queries to the others with its terms."""
+    repeated = searched.where("copies > 1").select("query_id", "digest")
+    shared = measured(found.join(repeated, "query_id").withColumnRenamed("query_id", "searched_id"))
+    answered = lookup_join(queries.select("query_id", "digest"), shared, "digest")
+    return answered.where("query_id != searched_id").select(*found.columns)
 
 
 def _blocks(queries: DataFrame, block_terms: int) -> Iterator[DataFrame]:
@@ -122,7 +139,7 @@ class _QueryBlock:
     def load(cls, queries: DataFrame, corpus_terms: DataFrame, bm25: Bm25, k: int) -> _QueryBlock:
         used = queries.select(F.explode("terms").alias("term")).distinct()
         known = corpus_terms.join(F.broadcast(used), "term", "left_semi").toArrow()
-        table = queries.toArrow().sort_by("query_id")
+        table = queries.select("query_id", "terms").toArrow().sort_by("query_id")
         lists = table["terms"].combine_chunks()
         terms, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         idf = np.zeros(len(terms))

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import regex
 
-from placewise.llm.search import search
+from placewise.llm.search import _search_block, search
 from placewise.llm.search_index import build_index
 from placewise.llm.wand import Bm25, ShardSearcher
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -50,6 +51,16 @@ def test_the_ranking_is_exact_in_any_layout(spark, tmp_path, shard_postings, blo
     assert found == list(plain_search(docs, queries, 5))
 
 
+def test_queries_with_the_same_terms_share_one_search(spark, tmp_path, either_plan):
+    docs = [(at, "w1 w2 w3" if at % 3 == 0 else prose(20, at)) for at in range(300)]
+    texts = ["w1 w2 w3", "W3, w1 w2 w2", "w1 w2", None]
+    queries = [(at, texts[at % 4]) for at in range(120)]
+    build_index(documents(spark, docs), str(tmp_path))
+    with mock.patch("placewise.llm.search._search_block", wraps=_search_block) as searches:
+        assert searched(spark, tmp_path, queries, 4) == list(plain_search(docs, queries, 4))
+    assert [call.args[1].ids.tolist() for call in searches.call_args_list] == [[0, 2, 3]]
+
+
 def test_long_lists_are_skipped(spark, tmp_path):
     docs = [(at, prose(60, at)) for at in range(3000)]
     build_index(documents(spark, docs, 1), str(tmp_path))
