@@ -21,7 +21,6 @@ from placewise.session import TILE_ROWS, size_limit, task_count
 from placewise.storage.scratch import materialize
 
 _MAX_TASKS = 200_000
-_MIN_BLOCK_ROWS = 1024
 _TILES_PER_CORE = 4
 
 
@@ -35,16 +34,18 @@ def map_tiles(
     right_key: Sequence[str],
     group: str | None = None,
     symmetric: Column | bool = False,
+    least_block_rows: int = 1024,
 ) -> DataFrame:
     """Run `work` on every tile; each left row meets each right row of its group exactly once.
 
     The keys identify a row and decide its block. Either side of a tile may be empty. Both inputs
     are counted first, so they should be stored or materialized. `symmetric` marks the groups that
     have the same rows on both sides. There, two rows of different blocks meet in only one order.
+    Small tables without groups get smaller blocks, to fill the cores, down to `least_block_rows`.
     """
     spark = left.sparkSession
     if group is None:
-        blocks, full_tiles = _whole_table_blocks(left, right)
+        blocks, full_tiles = _whole_table_blocks(left, right, least_block_rows)
         sides = [side.withColumns(blocks) for side in (left, right)]
     else:
         blocks, full_tiles = _group_blocks(left, right, group)
@@ -73,11 +74,13 @@ def map_tiles(
     return left_tiles.cogroup(right_tiles).applyInArrow(work_on_tile, schema)
 
 
-def _whole_table_blocks(left: DataFrame, right: DataFrame) -> tuple[dict[str, Column], int]:
-    """Block counts for both sides, and the number of tiles. Small inputs get smaller blocks."""
+def _whole_table_blocks(
+    left: DataFrame, right: DataFrame, least_rows: int
+) -> tuple[dict[str, Column], int]:
+    """Block counts for both sides, and the number of tiles."""
     spark, sizes = left.sparkSession, (left.count(), right.count())
     to_fill_cores = math.isqrt(math.prod(sizes) // (_TILES_PER_CORE * task_count(spark)))
-    rows = min(size_limit(spark, TILE_ROWS), max(to_fill_cores, _MIN_BLOCK_ROWS))
+    rows = min(size_limit(spark, TILE_ROWS), max(to_fill_cores, least_rows))
     counts = [max(1, math.ceil(size / rows)) for size in sizes]
     return {"_left_blocks": F.lit(counts[0]), "_right_blocks": F.lit(counts[1])}, math.prod(counts)
 
