@@ -6,30 +6,22 @@ code maps them into memory.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from placewise.functions.columns import quoted
 from placewise.llm.arrays import owners_of, spans
 from placewise.llm.best_fit import Placement, best_fit_decreasing
-from placewise.llm.chunks import ChunkCache, split_chunks
+from placewise.llm.encoding import TextEncoder
 from placewise.llm.models import broadcast_model
-from placewise.llm.texts import binary_array, flat_bytes, keyed_texts, text_batches
+from placewise.llm.texts import binary_array, keyed_texts, text_batches
 from placewise.operators.ordinals import with_ordinal
 from placewise.storage.scratch import scratch_table
 
-TOKEN_ID = np.dtype("<u4")
-
-_RUN_CHUNKS = 256
-_PROBE = "It's  12 o'clock.\n\n  Olá, São João!\n x = (y)\n"
-
 
 def cut_pieces(
     docs: DataFrame,
@@ -49,7 +41,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    encoder = broadcast_model(docs.sparkSession, _Encoder(tokenizer_path))
+    encoder = broadcast_model(docs.sparkSession, TextEncoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -126,35 +118,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
-
-
-class _Encoder:
-    """Gives a tokenizer's ids for whole texts while running it only on words not seen before."""
-
-    def __init__(self, tokenizer_path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._chunk_ids = ChunkCache(self._encode_chunks, pa.binary())
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = " ".join([_PROBE, *(token.content for token in added)])
-        if [self.encode(pa.array([probe]))[0].tobytes()] != self._encode_run([probe]):
-            raise ValueError("This tokenizer does not encode each word on its own.")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and the offsets of each text."""
-        chunks = split_chunks(texts)
-        data, offsets = flat_bytes(self._chunk_ids(chunks.distinct).take(chunks.codes))
-        return data.view(TOKEN_ID), offsets[chunks.offsets] // TOKEN_ID.itemsize
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """A call costs as much as a word, so chunks that may follow any other share one."""
-        breaks = [at for at, chunk in enumerate(chunks) if not " !" <= chunk[:2] <= " ~"]
-        starts = sorted({*breaks, *range(0, len(chunks), _RUN_CHUNKS), len(chunks)})
-        return [ids for run in pairwise(starts) for ids in self._encode_run(chunks[slice(*run)])]
-
-    def _encode_run(self, chunks: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode("".join(chunks), add_special_tokens=False)
-        ids, token_ends = np.array(encoding.ids, TOKEN_ID), [end for _, end in encoding.offsets]
-        cuts = (bisect_right(token_ends, end) for end in accumulate(map(len, chunks), initial=0))
-        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]

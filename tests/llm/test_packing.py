@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from placewise.llm.best_fit import best_fit_decreasing
+from placewise.llm.encoding import TOKEN_ID
 from placewise.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from placewise.llm.models import tokenizer_file
-from placewise.llm.packing import TOKEN_ID, assemble_sequences, cut_pieces, pack_pieces
+from placewise.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.helpers import table
 from tests.llm.corpus import ODD_ROWS, bag, documents, sample_rows
 
