@@ -8,14 +8,14 @@ from placewise.functions.columns import select_or_null
 from placewise.jobs.common import CORE_COLUMNS
 from placewise.operators import cleaning
 from placewise.sources.tables import Tables
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import work_folder
 
 
 def clean_listings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Drop test records and rows without a city, decode the codes and write the cleaned table."""
     raw = Tables(spark, data_dir).read("listings")
-    cleaned = write_table(cleaning.clean(raw), f"{work_folder(spark, work_dir)}/cleaned/listings")
+    cleaned = publish_table(cleaning.clean(raw), f"{work_folder(spark, work_dir)}/cleaned/listings")
     details = ["uf", "id_anunciante", "tipo", "preco", "area_m2", "descricao", "obs"]
     return select_or_null(cleaned, ["row_idx", *CORE_COLUMNS, *details], raw.schema.toDDL())
 
@@ -24,7 +24,7 @@ def rejected_listings(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Quarantine every row that cleaning drops, with the reason, so none vanishes unexplained."""
     raw = Tables(spark, data_dir).read("listings")
     rejected = cleaning.rejected_rows(raw)
-    quarantine = write_table(rejected, f"{work_folder(spark, work_dir)}/quarantine/listings")
+    quarantine = publish_table(rejected, f"{work_folder(spark, work_dir)}/quarantine/listings")
     return quarantine.select("row_idx", "id", "bairro", "reason")
 
 

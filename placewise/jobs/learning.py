@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placewise.jobs.common import open_run
 from placewise.learning import confidence, reviews
 from placewise.learning.city_matcher import LearntCityMatcher
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import work_folder
 
 
@@ -27,7 +27,7 @@ def learn_place_aliases(
     """Write new aliases: typed texts that most reviews resolve to one differently written name."""
     run = open_run(spark, data_dir)
     aliases = reviews.majority_aliases(run.listings, run.source("match_reviews"))
-    return write_table(aliases, f"{work_folder(spark, work_dir)}/aliases")
+    return publish_table(aliases, f"{work_folder(spark, work_dir)}/aliases")
 
 
 def learn_city_matcher(

@@ -15,7 +15,7 @@ from placewise.operators.nearest import VECTOR
 from placewise.reports.spellings import monthly_name_counts, spelling_families
 from placewise.session import spread
 from placewise.sources.tables import Tables
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import work_folder
 
 
@@ -40,7 +40,7 @@ def embed_with_model(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Run the stored word-piece model over every typed name and write the vectors."""
     encoder = PieceEncoder(Tables(spark, data_dir).read("model_pieces"))
     vectors = encoder.infer(_names(spark, data_dir), "name")
-    written = write_table(
+    written = publish_table(
         vectors.withColumn("encoder_id", F.lit(encoder.encoder_id)),
         f"{work_folder(spark, work_dir)}/name_vectors",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placewise.jobs.common import open_run
 from placewise.operators.matching import FAR
 from placewise.reports import market, matches
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import work_folder
 
 
@@ -20,7 +20,7 @@ def queue_doubtful_matches(
 ) -> DataFrame:
     """Write a review queue of the city matches that are too far or too close a call to trust."""
     queue = matches.doubtful_matches(open_run(spark, data_dir), max_distance, min_margin)
-    return write_table(queue, f"{work_folder(spark, work_dir)}/review_queue")
+    return publish_table(queue, f"{work_folder(spark, work_dir)}/review_queue")
 
 
 def sample_matches_for_review(spark: SparkSession, data_dir: str, per_band: int = 50) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from placewise.operators.kmeans import draw_centres, lloyd_step, matrix_sum
 from placewise.operators.matrices import nearest_centres, squared_lengths, to_arrays, to_matrix
 from placewise.operators.nearest import VECTOR
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 
 
 @dataclass(frozen=True)
@@ -124,4 +124,4 @@ def _with_columns(
 
 def _save_matrix(spark: SparkSession, matrix: np.ndarray, path: str) -> None:
     rows = pa.table({"position": np.arange(len(matrix), dtype=np.int32), VECTOR: to_arrays(matrix)})
-    write_table(spark.createDataFrame(rows), path)
+    publish_table(spark.createDataFrame(rows), path)

@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
 from placewise.storage.files import arrow_uri, make_folder
+from placewise.storage.outputs import replacing
 from placewise.storage.scratch import scratch_table
 
 # CSV as spreadsheets expect it, with nothing trimmed or rounded. Spark's defaults escape with
@@ -39,9 +40,12 @@ def write_csv(df: DataFrame, path: str, row_column: str = "row_idx") -> StructTy
     """
     columns = [row_column, *(name for name in df.columns if name != row_column)]
     nested = [f.name for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    variants = [f.name for f in df.schema if isinstance(f.dataType, VariantType)]
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested})
+    flat = flat.withColumns({name: F.col(quoted(name)).cast("string") for name in variants})
     ordered = flat.select(*map(quoted, columns)).orderBy(quoted(row_column))
-    ordered.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite", emptyValue="")
+    with replacing(df.sparkSession, path) as draft:
+        ordered.write.options(**_CSV_OPTIONS).csv(draft, emptyValue="")
     return ordered.schema
 
 
@@ -57,7 +61,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_dictionary_json(dictionary: DataFrame, path: str) -> DataFrame:
     """Export a dictionary in order as JSON Lines, accents unescaped, and return it as read back."""
-    dictionary.orderBy("ord").write.json(path, mode="overwrite")
+    with replacing(dictionary.sparkSession, path) as draft:
+        dictionary.orderBy("ord").write.json(draft)
     return dictionary.sparkSession.read.json(path, dictionary.schema)
 
 

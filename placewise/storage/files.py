@@ -1,18 +1,27 @@
-"""Parquet tables on any file system that Spark can reach, and whether they are complete."""
+"""Parquet tables and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
+# On a local disk Hadoop keeps a checksum beside each file, and refuses a file that was altered.
+NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-def write_table(
-    df: DataFrame, path: str, partition_by: str | None = None, **options: str | int
-) -> DataFrame:
-    """Replace the table at `path` and return it as read from there.
+
+def save_table(
+    df: DataFrame, path: str, partition_by: str | list[str] | None = None, **options: str | int
+) -> None:
+    """Write a table of the library's own. Results go through `outputs.publish_table` instead.
 
     The commit marker appears last, so a write that stopped midway can be recognised.
     """
@@ -22,9 +31,21 @@ def write_table(
         .option("partitionOverwriteMode", "static")
         .parquet(path, mode="overwrite", partitionBy=partition_by)
     )
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: str | list[str] | None = None, **options: str | int
+) -> DataFrame:
+    """Like `save_table`, but return the table as read from `path`."""
+    save_table(df, path, partition_by, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unique_name() -> str:
+    """A name that was never used before. Later ones sort after earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` ran to its end."""
     return exists(spark, f"{path}/{COMMIT_MARKER}")
@@ -48,6 +69,49 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def statuses(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, the length and the time of change of each file that matches a pattern."""
+    file_system, location = _resolve(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return [(own.getPath().toString(), own.getLen(), own.getModificationTime()) for own in found]
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} exists already; is another run writing there?")
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made, under a name that it chose as unique."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def partition_columns(scan: DataFrame) -> list[str]:
+    """The columns of a table whose values are the names of its folders."""
+    paths = scan._jdf.inputFiles()
+    names = re.findall(r"([^/=]+)=[^/]*/", paths[0]) if len(paths) else []
+    return [name for name in scan.columns if name in names]
+
+
 def input_paths(df: DataFrame) -> DataFrame:
     """The `path` of each file that Spark has listed for a scan. The list never leaves the JVM."""
     spark, java = df.sparkSession, df.sparkSession._jvm
@@ -56,6 +120,16 @@ def input_paths(df: DataFrame) -> DataFrame:
     return DataFrame(table.toDF(), spark).toDF("path")
 
 
+def input_bytes(scan: DataFrame) -> int:
+    """The size of all files that Spark has listed for a scan."""
+    return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
+
+
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path, whatever signs it holds."""
+    return re.sub(r"[\\*?{}\[\],]", r"\\\g<0>", path)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _resolve(spark, path)
@@ -73,6 +147,12 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{arrow_uri(spark, path)}/".startswith(arrow_uri(spark, folder).rstrip("/") + "/")
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and without a slash after its name."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The full URI under which PyArrow, inside a task, finds what Spark calls `path`."""
     file_system, location = _resolve(spark, path)

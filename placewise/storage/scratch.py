@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder named by `spark.checkpoint.dir`.
 
-Nothing is kept only on an executor, so losing one costs no more than its running tasks.
+Nothing is kept only on an executor, so losing one costs no more than its running tasks. All tables
+of one run lie in its `run_folder`, which can be expired as a whole once the run has ended.
 """
 
 from __future__ import annotations
@@ -8,13 +9,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.storage.files import write_table
+from placewise.storage.files import delete_own, save_table, unique_name, write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RUN_NAME = f"placewise-{unique_name()}"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a reliable checkpoint, and return it with its lineage cut."""
@@ -24,18 +30,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
+def scratch_table(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `materialize`, for loops that join a table to itself.
 
     A checkpoint keeps Spark's size estimate, which every such join squares, until the number alone
-    stalls planning. A written table starts again from its real size.
+    stalls planning. A written table starts again from its real size. It can also be handed to
+    another session, the `reader`.
     """
-    return write_table(df, work_folder(df.sparkSession))
+    save_table(df, path := work_folder(df.sparkSession))
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """A `scratch_table` that is removed after the block, for steps that a stream repeats."""
+    path = work_folder(df.sparkSession)
+    try:
+        yield write_table(df, path)
+    finally:
+        delete_own(df.sparkSession, path)
 
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """Return the `chosen` folder, or else a new, unused path in the shared folder."""
-    return chosen or f"{_shared_folder(spark).rstrip('/')}/placewise-{uuid.uuid4().hex}"
+    """Return the `chosen` folder, or else a new, unused path in the `run_folder`."""
+    return chosen or f"{run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def run_folder(spark: SparkSession) -> str:
+    """This process's part of the shared folder. Its name begins with the time at which it began."""
+    return f"{_shared_folder(spark).rstrip('/')}/{_RUN_NAME}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,4 +68,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="placewise-")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placewise.session import BATCH_BYTES, size_limit
-from placewise.storage.files import stored_bytes
+from placewise.storage.files import literal_path, stored_bytes
 
 _LANDED_FILE_ROWS = 500_000
 
@@ -76,7 +75,7 @@ def replay(
     """
     table, landed = spark.read.parquet(path).select(*columns), f"{landing_folder}/rows"
     # Only as a pattern may the path of a stream name a single file as well as a folder.
-    parent, slash, name = re.sub(r"[\\*?{}\[\],]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
     (
         spark.readStream.schema(table.schema)
         .option("maxFileAge", _ANY_AGE)

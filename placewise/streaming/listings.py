@@ -12,7 +12,7 @@ from placewise.operators.matching import NameMatcher, with_city_key
 from placewise.operators.sizes import measured
 from placewise.plans.normalization import Normalization
 from placewise.sources.listing_files import accepted, parse_files, rejected
-from placewise.storage.scratch import scratch_table
+from placewise.storage.scratch import temporary_table
 from placewise.storage.versions import AppendTable
 from placewise.streaming.base import StreamJob
 
@@ -64,13 +64,13 @@ class ExportFiles(StreamJob):
         return parse_files(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        parsed = scratch_table(batch)
-        kept = require_values(exclude_ids(accepted(parsed), "id", TEST_IDS), ["cidade"])
-        in_parallel(
-            batch.sparkSession,
-            lambda: self._records.append(number, with_city_key(kept, self._cities)),
-            lambda: self.quarantine.append(number, rejected(parsed)),
-        )
+        with temporary_table(batch) as parsed:
+            kept = require_values(exclude_ids(accepted(parsed), "id", TEST_IDS), ["cidade"])
+            in_parallel(
+                batch.sparkSession,
+                lambda: self._records.append(number, with_city_key(kept, self._cities)),
+                lambda: self.quarantine.append(number, rejected(parsed)),
+            )
 
     def result(self) -> DataFrame:
         return self._records.read()

@@ -5,6 +5,7 @@ from unittest import mock
 
 import pyarrow as pa
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,3 +47,16 @@ def stored_plans(check=None):
 def files_below(folder):
     """Every file in a folder with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def write_files(folder, contents):
+    """Write each text or bytes under its name below a folder, and return the folder's path."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def failing(df):
+    """The same rows, except that computing them raises an error."""
+    return df.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())

@@ -1,13 +1,21 @@
 """Scratch space, task counts and parallel stages."""
 
 import time
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from placewise.concurrency import in_parallel, stage
 from placewise.session import task_count
-from placewise.storage.scratch import CHECKPOINT_DIR, work_folder
+from placewise.storage.scratch import (
+    CHECKPOINT_DIR,
+    run_folder,
+    scratch_table,
+    temporary_table,
+    work_folder,
+)
 
 
 def cluster_session(settings):
@@ -22,6 +30,14 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder():
     assert first != second and first.startswith("hdfs:///shared/placewise-")
 
 
+def test_scratch_tables_lie_in_one_folder_and_temporary_ones_are_removed(spark):
+    kept = scratch_table(spark.range(3))
+    with temporary_table(spark.range(2)) as temporary:
+        paths = [Path(urlparse(own.inputFiles()[0]).path) for own in (kept, temporary)]
+    assert {path.parent.parent for path in paths} == {Path(run_folder(spark))}
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         work_folder(cluster_session({}))
