@@ -89,7 +89,7 @@ def approximate_neighbourhood_match(
 ) -> DataFrame:
     """Match typed neighbourhoods against the whole national directory, at a stated recall."""
     run = open_run(spark, data_dir)
-    typed = matching.typed_neighbourhoods(run.listings)
+    typed = matching.typed_neighbourhoods(run.listings).select("bairro")
     names = harvest(run.source("directory_pages"))
     return matching.match_approximately(typed, "bairro", names, recall)
 

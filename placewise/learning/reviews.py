@@ -38,7 +38,8 @@ def match_examples(run: Normalization, reviews: DataFrame) -> DataFrame:
     """One `(field, month, distance, is_right)` row per match of a reviewed listing."""
     listings = run.listings.select("row_idx", "delivered_at", "cidade", "bairro")
     reviewed = materialize(reviewed_listings(listings, reviews))
-    neighbourhoods = match_neighbourhoods(typed_neighbourhoods(reviewed), run.neighbourhood_matcher)
+    typed = typed_neighbourhoods(reviewed).select("bairro")
+    neighbourhoods = match_neighbourhoods(typed, run.neighbourhood_matcher)
     matched = lookup_join(
         run.with_city(reviewed, "city_key", F.col("distance").alias("city_distance")),
         materialize(neighbourhoods),

@@ -17,9 +17,10 @@ from placewise.functions.columns import quoted
 from placewise.functions.text import spelling, transliterate
 from placewise.operators.approximate import approximate_nearest_join
 from placewise.operators.dictionaries import restore_spelling
-from placewise.operators.lookup import Lookup, lookup_join, lookup_joins
+from placewise.operators.lookup import Lookup, lookup_join
 from placewise.operators.nearest import VECTOR, Candidates, Search
 from placewise.operators.sizes import measured, no_larger_than
+from placewise.operators.skew import USES, skew_joins
 from placewise.session import spread
 from placewise.storage.scratch import materialize
 
@@ -69,9 +70,10 @@ def typed_cities(listings: DataFrame, rules: ListingRules = LISTING_RULES) -> Da
 
 
 def typed_neighbourhoods(listings: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:
-    """Each distinct non-null `bairro` of cleaned listings."""
+    """Each distinct non-null `bairro` of cleaned listings with its `n_listings`."""
     name = F.col(quoted(rules.neighbourhood_column))
-    return listings.where(name.isNotNull()).select(name.alias("bairro")).distinct()
+    named = listings.where(name.isNotNull()).groupBy(name.alias("bairro"))
+    return named.agg(F.count("*").alias("n_listings"))
 
 
 def typed_places(listings: DataFrame, rules: ListingRules = LISTING_RULES) -> DataFrame:
@@ -138,9 +140,9 @@ def distinct_cities(city_matches: DataFrame) -> DataFrame:
 
 
 def official_cities(city_matches: DataFrame, city_dictionary: DataFrame) -> DataFrame:
-    """Each typed `cidade` with its match in the official spelling, as `cidade_estimada`."""
+    """Each typed `cidade` with `n_listings` and, as `cidade_estimada`, its official match."""
     official = restore_spelling(city_matches, city_dictionary, transliterate("city_key"))
-    return official.select("cidade", F.col("city").alias("cidade_estimada"))
+    return official.select("cidade", "n_listings", F.col("city").alias("cidade_estimada"))
 
 
 def add_estimates(
@@ -149,14 +151,17 @@ def add_estimates(
     neighbourhoods: DataFrame,
     rules: ListingRules = LISTING_RULES,
 ) -> DataFrame:
-    """Append `cidade_estimada` and `bairro_estimado` from stored tables of the typed names."""
+    """Append `cidade_estimada` and `bairro_estimado` from stored tables of the typed names.
+
+    The listings are read once. The tables' `n_listings` spread the hot names if they are shuffled.
+    """
 
     def lookup(matches: DataFrame, typed: str, column: str, estimate: str) -> Lookup:
-        narrow = matches.select(F.col(typed).alias(column), estimate)
+        narrow = matches.select(typed, "n_listings", estimate).toDF(column, USES, estimate)
         return no_larger_than(narrow, matches), [column]
 
     lookups = [
         lookup(cities, "cidade", rules.city_column, "cidade_estimada"),
         lookup(neighbourhoods, "bairro", rules.neighbourhood_column, "bairro_estimado"),
     ]
-    return lookup_joins(listings.drop(*ESTIMATES), lookups)
+    return skew_joins(listings.drop(*ESTIMATES), lookups, rules.row_column)

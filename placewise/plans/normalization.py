@@ -6,7 +6,7 @@
     listings -> clean -> distinct typed neighbourhoods ---------------------------+-> matches
 
 Only distinct names are shuffled, embedded and searched. The listings are scanned for their name
-columns, and once more in full to be joined to the matches and written.
+columns, and once in full to be joined to the matches and written, however many matches there are.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ from placewise.operators.matching import NameMatcher
 from placewise.operators.matrices import VECTOR
 from placewise.operators.sizes import measured
 from placewise.plans.canon import Canon
+from placewise.plans.corrections import StoredResult
 from placewise.session import spread
 from placewise.sources.directory import city_pages, listed_names, pages_until_empty, state_pages
 from placewise.sources.gazetteer import municipalities
 from placewise.sources.tables import Tables
-from placewise.storage.files import write_table
 from placewise.storage.scratch import materialize
 from placewise.storage.store import Store
 
@@ -81,8 +81,11 @@ class Normalization:
         return self.raw.sparkSession
 
     def write(self, path: str) -> DataFrame:
-        """Write the result, replacing earlier output, and return the written table."""
-        return write_table(self.result(), path)
+        """Write the result and return it as stored. It replaces earlier output only once complete.
+
+        Corrections that reviewers gave for the output at `path` are applied again.
+        """
+        return StoredResult(self.spark, path, self.rules.row_column).replace(self.result())
 
     def result(self) -> DataFrame:
         """The `normalized` listings without the columns that hold no value."""
@@ -91,6 +94,10 @@ class Normalization:
         )
         return normalized.drop(*empty)
 
+    def with_estimates(self, listings: DataFrame) -> DataFrame:
+        """Append `cidade_estimada` and `bairro_estimado` to some of the cleaned listings."""
+        return matching.add_estimates(listings, *self._estimates, self.rules)
+
     def with_city(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """Append columns of `city_matches` to rows that have a `cidade`."""
         return lookup_join(rows, self.city_matches.select("cidade", *columns), "cidade")
@@ -101,7 +108,7 @@ class Normalization:
 
     def with_matches(self, rows: DataFrame) -> DataFrame:
         """Append `city_key`, `city_distance`, `bairro_estimado` and its `distance` to rows."""
-        neighbourhoods = self.neighbourhood_matches
+        neighbourhoods = self.neighbourhood_matches.drop("n_listings")
         distance = F.col("distance").alias("city_distance")
         cities = self.city_matches.select("cidade", "city_key", distance)
         return lookup_joins(rows, [(cities, ["cidade"]), (neighbourhoods, ["bairro"])])
@@ -151,10 +158,10 @@ class Normalization:
 
     @stage
     def typed_neighbourhoods(self) -> DataFrame:
-        """`(bairro, vector)` for each distinct typed neighbourhood."""
+        """`(bairro, n_listings, vector)` for each distinct typed neighbourhood."""
         if self.single_scan:
             names = self._typed_places.where("not is_city")
-            return names.select(F.col("name").alias("bairro"), VECTOR)
+            return names.select(F.col("name").alias("bairro"), "n_listings", VECTOR)
         return self._embedded(matching.typed_neighbourhoods(self.listings, self.rules), "bairro")
 
     def nearest_cities(self, k: int) -> DataFrame:
@@ -199,7 +206,7 @@ class Normalization:
 
     @stage
     def neighbourhood_matches(self) -> DataFrame:
-        """`(bairro, bairro_estimado, distance)` for each distinct typed neighbourhood.
+        """`(bairro, n_listings, bairro_estimado, distance)` for each distinct typed neighbourhood.
 
         All names of the dictionary compete, whatever the listing's own city.
         """
@@ -210,17 +217,19 @@ class Normalization:
 
     @stage
     def normalized(self) -> DataFrame:
-        """The cleaned listings with `cidade_estimada` and `bairro_estimado`.
+        """The cleaned listings with `cidade_estimada` and `bairro_estimado`."""
+        return self.with_estimates(self.listings)
 
-        New dictionaries are stored while the names are being matched.
-        """
+    @stage
+    def _estimates(self) -> tuple[DataFrame, DataFrame]:
+        """The estimates by typed name. New dictionaries are stored while the names are matched."""
         cities, neighbourhoods, _ = in_parallel(
             self.spark,
             lambda: measured(matching.official_cities(self.city_matches, self._city_canon.entries)),
             lambda: self.neighbourhood_matches,
             self.dictionaries,
         )
-        return matching.add_estimates(self.listings, cities, neighbourhoods, self.rules)
+        return cities, neighbourhoods
 
     @stage
     def _typed_places(self) -> DataFrame:
