@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL constant. Written in hexadecimal, nothing in it needs escaping."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
 def constant(value: object, data_type: str) -> Column:
     """A list or dict as a literal. `F.lit` would call into the JVM once for every element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)

@@ -28,8 +28,14 @@ _VARIANT_KINDS = """map(
     'STRI', 'string', 'BIGI', 'integer', 'VOID', 'null', 'BOOL', 'boolean', 'ARRA', 'array',
     'OBJE', 'object')"""
 
+# A variant sorts its keys. Zipping two maps keeps the order of the first, and aligns them by hash.
+_WRITTEN_KEYS = "text -> array_distinct(json_object_keys(text))"
+_REORDERED = "(keys, sorted) -> map_zip_with(map_from_arrays(keys, keys), sorted, (k, _, x) -> x)"
 
-def with_documents(df: DataFrame, documents: Mapping[str, tuple[str, str]]) -> DataFrame:
+
+def with_documents(
+    df: DataFrame, documents: Mapping[str, tuple[str, str]], ordered: bool = False
+) -> DataFrame:
     """For each `name: (texts, shape)`, add the array of parsed `texts` as the column `name`.
 
     `texts` is the SQL of an array. A text counts only if it is, as a whole, one JSON value of the
@@ -37,10 +43,14 @@ def with_documents(df: DataFrame, documents: Mapping[str, tuple[str, str]]) -> D
 
     Texts are parsed in the JVM, as variants. Those have limits on size, depth and precision, so
     whatever fails there gets a second reading by `parse_unlimited`. Both give the same values.
+    If `ordered`, the shapes are maps, and their keys come in the order of their first appearance.
     """
     first, second = [], {}
     for name, (texts, shape) in documents.items():
-        first.append(F.expr(_parse_variants(texts, shape)).alias(name))
+        parsed = _parse_variants(texts, shape)
+        if ordered:
+            parsed = f"zip_with(transform({texts}, {_WRITTEN_KEYS}), {parsed}, {_REORDERED})"
+        first.append(F.expr(parsed).alias(name))
         failed = F.expr(f"zip_with({texts}, {name}, (text, parsed) -> nvl2(parsed, NULL, text))")
         second[name] = F.zip_with(name, parse_unlimited(failed, shape), F.nvl)
     # Coming from a generator, the first reading is not copied into filters on the result.
@@ -48,7 +58,7 @@ def with_documents(df: DataFrame, documents: Mapping[str, tuple[str, str]]) -> D
 
 
 def parse_unlimited(texts: Column, shape: str) -> Column:
-    """Parse an array of texts in Python. Unlike a variant, this keeps the order of keys."""
+    """Parse an array of texts in Python, keeping the order of keys."""
     data_type = T.DataType.fromDDL(shape)
     arrow_type = to_arrow_type(data_type)
 

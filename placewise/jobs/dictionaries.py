@@ -14,7 +14,7 @@ from placewise.operators.dictionaries import CITIES, apply_edits, city_dictionar
 from placewise.plans.runs import build_cities, build_neighbourhoods
 from placewise.reports import gazetteer
 from placewise.sources.dictionary_files import dictionary_entries, load_entries
-from placewise.sources.gazetteer import municipalities, report_unreadable
+from placewise.sources.gazetteer import load_municipalities, municipalities
 from placewise.sources.tables import Tables
 from placewise.storage.export import write_dictionary_json
 from placewise.storage.scratch import materialize, work_folder
@@ -24,9 +24,8 @@ _PAYLOAD_REPORT = "quarantine/municipality_payloads"
 
 def read_gazetteer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Unpack the municipality downloads in order, and report those that cannot be read."""
-    payloads = _payloads(spark, data_dir)
-    report_unreadable(payloads, f"{work_folder(spark, work_dir)}/{_PAYLOAD_REPORT}")
-    return municipalities(payloads)
+    report_path = f"{work_folder(spark, work_dir)}/{_PAYLOAD_REPORT}"
+    return load_municipalities(_payloads(spark, data_dir), report_path)
 
 
 def read_dictionary_files(

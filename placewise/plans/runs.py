@@ -20,12 +20,13 @@ from placewise.operators.dictionaries import (
     city_dictionary,
     neighbourhood_dictionary,
 )
+from placewise.operators.sizes import no_larger_than
 from placewise.plans.normalization import Normalization
 from placewise.sources.dictionary_files import read_dictionary_export
 from placewise.sources.directory import city_pages, listed_names, pages_until_empty, state_pages
 from placewise.sources.further_fields import discover_fields, expand_fields
-from placewise.sources.gazetteer import municipalities, report_unreadable
-from placewise.sources.listing_files import ExportSchema, load_records, read_export_folder
+from placewise.sources.gazetteer import load_municipalities
+from placewise.sources.listing_files import ExportSchema, load_folder
 from placewise.sources.listings import read_listings
 from placewise.sources.tables import Tables
 from placewise.storage.files import is_within
@@ -49,9 +50,13 @@ def normalize_table(
 
     `sources_path` is the folder with `municipality_payloads.parquet` and `directory_pages.parquet`;
     a run that finds both dictionaries in the store needs none. `options` go to `Normalization`.
+    A run that fails, for instance on a damaged input, leaves earlier output as it was.
     """
     _protect(spark, output_path, input_path, store_path, sources_path)
     raw = read_listings(spark, input_path, input_format, row_column=rules.row_column)
+    if raw.columns == [rules.row_column] and raw.isEmpty():
+        # A file without records cannot show its fields.
+        raw = raw.withColumns({name: F.lit("") for name in rules.required_columns[1:]})
     return _normalize(raw, sources_path, store_path, output_path, rules=rules, **options)
 
 
@@ -65,6 +70,7 @@ def normalize_export_folder(
     sources_path: str | None = None,
     schema: ExportSchema = ALL_FIELDS,
     further_fields: Mapping[str, str] | None = None,
+    most_common: int | None = None,
     rules: ListingRules = LISTING_RULES,
     **options: Any,
 ) -> DataFrame:
@@ -74,17 +80,17 @@ def normalize_export_folder(
     `pos`, and `row_idx` counts all records before cleaning drops any.
 
     If `schema` keeps further fields, each becomes a column. `further_fields` gives their names and
-    types; by default all are found that have a value outside the test records.
+    types; by default all are found that have a value outside the test records, however many. With
+    `most_common`, only that many become columns, and the values of the rest share one map column.
     """
     for target in (output_path, quarantine_path):
         _protect(spark, target, input_folder, store_path, sources_path)
-    files = read_export_folder(spark, input_folder)
-    records = load_records(files, quarantine_path, schema=schema, numbered=True)
+    records = load_folder(spark, input_folder, quarantine_path, schema)
     if schema.keeps_further:
         if further_fields is None:
             real = exclude_ids(records, rules.id_column, rules.excluded_ids)
-            further_fields = discover_fields(real)
-        records = expand_fields(records, further_fields, ESTIMATES)
+            further_fields = discover_fields(real, most_common)
+        records = expand_fields(records, further_fields, ESTIMATES, most_common is not None)
     # Cleaning may drop only declared columns for being empty; the others have been judged.
     judged = tuple(name for name in records.columns if name not in schema.fields)
     rules = replace(rules, loader_columns=judged)
@@ -104,12 +110,8 @@ def load_exported_dictionaries(store: Store, folder: str) -> dict[str, DataFrame
 
 def build_cities(payloads: DataFrame, store: Store, report_path: str) -> DataFrame:
     """Build the city dictionary anew and return it as stored; report unreadable payloads."""
-    stored, _ = in_parallel(
-        store.spark,
-        lambda: store.save(CITIES, city_dictionary(municipalities(payloads))),
-        lambda: report_unreadable(payloads, report_path),
-    )
-    return stored
+    names = load_municipalities(payloads, report_path)
+    return store.save(CITIES, no_larger_than(city_dictionary(names), names))
 
 
 def build_neighbourhoods(

@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from placewise.functions import json_values
 from placewise.operators.dictionaries import edits_dictionary, ordered_dictionary
 from placewise.sources.folders import read_text_files
-from placewise.storage.files import write_table
+from placewise.storage.files import NO_LOCAL_CHECKSUMS
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import scratch_table
 
-# On a local disk Hadoop keeps a checksum beside each file, which an edit by hand would break.
-_NO_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def read_dictionary_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
     """The files of a folder. Unless a `kind` is given, each file's subfolder names its own."""
@@ -45,7 +40,7 @@ def read_dictionary_export(spark: SparkSession, path: str) -> DataFrame:
     Entries count in the order of the file names and lines; any `ord` in them is ignored. A line
     that is neither blank nor an object with the strings `key` and `value` raises a `ValueError`.
     """
-    lines = spark.read.options(**_NO_LOCAL_CHECKSUMS).text(path, lineSep="\n")
+    lines = spark.read.options(**NO_LOCAL_CHECKSUMS).text(path, lineSep="\n")
     place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
     located = lines.select(F.struct(*place).alias("place"), F.col("value").alias("line"))
     shape = f"struct<key {json_values.VALUE}, value {json_values.VALUE}>"
@@ -72,13 +67,14 @@ def dictionary_entries(files: DataFrame) -> DataFrame:
 def load_entries(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Quarantine the files that are not a JSON object, and return the entries of the others."""
     parsed = scratch_table(_parsed(files))
-    write_table(parsed.where(F.isnull("entries")).drop("entries"), quarantine_path)
+    publish_table(parsed.where(F.isnull("entries")).drop("entries"), quarantine_path)
     return _entry_rows(parsed)
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    entries = json_values.parse_unlimited(F.array("body"), json_values.OBJECT)[0]
-    return files.withColumn("entries", entries)
+    documents = {"entries": ("array(body)", json_values.OBJECT)}
+    parsed = json_values.with_documents(files, documents, ordered=True)
+    return parsed.withColumn("entries", F.get("entries", 0))
 
 
 def _entry_rows(parsed: DataFrame) -> DataFrame:

@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.session import task_count
-from placewise.storage.files import input_paths
+from placewise.storage.files import input_paths, literal_path
 from placewise.storage.scratch import materialize
 
 _TASK_INPUT_BYTES = 64 << 20
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str, left_out: Column | bool = False) -> DataFrame:
     """Return `(file_id, subfolder, modified_at, body)` for every file below `folder`.
 
     A file named `<number>.<extension>` has that number as its id, which must be unique. Any other
-    gets a stable hash of its name. `body` is null unless the file is valid UTF-8.
+    gets a stable hash of its name. `body` is null unless the file is valid UTF-8. Files whose
+    `_metadata` meets the condition `left_out` are not opened.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    scan = _scan(spark, folder)
     path, tasks = F.col("_metadata.file_path").alias("path"), task_count(spark)
     sizes = scan.select(path, F.col("_metadata.file_size").alias("bytes"))
-    sizes = materialize(_identified(sizes).coalesce(tasks))
+    sizes = materialize(identified(sizes).coalesce(tasks))
     # Spark charges 4 MB for opening a file, so small files would make thousands of tiny tasks.
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    filled = scan.select(
+    filled = scan.where(~F.lit(left_out)).select(
         path,
         F.col("modificationTime").alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    ).coalesce(max(tasks, total // _TASK_INPUT_BYTES))
+    )
+    filled = filled.coalesce(max(tasks, total // _TASK_INPUT_BYTES))
     # A scan skips files of zero bytes, yet they are failed deliveries that must be reported.
-    listed = _identified(input_paths(scan))
+    listed = identified(input_paths(scan))
     empty = listed.join(sizes, "file_id", "left_anti").withColumn("body", F.lit(""))
-    return _identified(filled).unionByName(empty, allowMissingColumns=True)
+    return identified(filled).unionByName(empty, allowMissingColumns=True)
+
+
+def paths_where(spark: SparkSession, folder: str, condition: Column) -> list[str]:
+    """The few files below `folder` whose `_metadata` meets a condition, as patterns to read."""
+    chosen = _scan(spark, folder).where(condition).select("path")
+    return [literal_path(path) for (path,) in chosen.collect()]
 
 
-def _identified(paths: DataFrame) -> DataFrame:
+def identified(paths: DataFrame) -> DataFrame:
+    """Replace each file's `path` by its `file_id` and its `subfolder`."""
     number = F.regexp_extract("path", r"/(-?[0-9]+)(?:\.[^/]*)?\z", 1).try_cast("bigint")
     short_path = F.substring_index("path", "/", -2)
     return paths.select(
@@ -43,3 +52,7 @@ def _identified(paths: DataFrame) -> DataFrame:
         F.substring_index(short_path, "/", 1).alias("subfolder"),
         *paths.drop("path").columns,
     )
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

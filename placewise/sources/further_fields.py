@@ -1,4 +1,4 @@
-"""Turn the fields that exports have beyond the declared ones into typed columns."""
+"""Turn fields that are not known beforehand into typed columns."""
 
 from __future__ import annotations
 
@@ -8,66 +8,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions import json_values
-from placewise.functions.columns import quoted
+from placewise.functions.columns import quoted, text_literal
 from placewise.sources.listing_files import FURTHER
 
-MAX_FURTHER_FIELDS = 5000
+# The column that holds the fields for which the caller wants no column of their own.
+OTHER_FIELDS = "other_fields"
 
-_READERS = {
-    "string": json_values.as_string,
-    "boolean": json_values.as_boolean,
-    "bigint": json_values.as_integer,
-    "double": json_values.as_number,
+# The kinds of JSON value that a plain type holds. Any other type is read by way of a variant.
+_KINDS = {
+    "string": "'string'",
+    "boolean": "'boolean'",
+    "bigint": "'integer'",
+    "double": "'integer', 'real'",
 }
 
 
-def discover_fields(records: DataFrame) -> dict[str, str]:
+def discover_fields(records: DataFrame, most_common: int | None = None) -> dict[str, str]:
     """The further fields that have a value in any record, each with a type that holds them all.
 
-    A field of objects, arrays or mixed types is a `variant`. An empty string is a value, but has no
-    say in the type. More than `MAX_FURTHER_FIELDS` raise a `ValueError`, as such names are data.
+    There is no limit to their number, unless the caller asks for just the `most_common`.
+    """
+    cells = records.select(F.explode(FURTHER)).where(F.col("value.kind") != "null")
+    fields = cells.groupBy("key").agg(narrowest_type(F.col("value")), F.count("*").alias("count"))
+    if most_common is not None:
+        fields = fields.orderBy(F.desc("count"), "key").limit(most_common)
+    return dict(sorted(fields.drop("count").collect()))
+
+
+def narrowest_type(value: Column) -> Column:
+    """Aggregate a field's values to the name of their type.
+
+    That of objects, arrays or mixed types is `variant`. Null and the empty string have no say.
     """
-    value, kind = F.col("value"), F.col("value.kind")
 
     def always(condition: Column) -> Column:
-        return F.every(F.coalesce(_is_blank(value) | condition, F.lit(False)))
+        return F.every(F.coalesce(_is_missing(value) | condition, F.lit(False)))
 
-    is_exact_double = (kind == "real") | (F.abs(json_values.as_number(value)) < 2**53)
-    data_type = (
-        F.when(always(kind == "string"), "string")
-        .when(always(kind == "boolean"), "boolean")
+    is_exact_double = (value["kind"] == "real") | (F.abs(json_values.as_number(value)) < 2**53)
+    return (
+        F.when(always(value["kind"] == "string"), "string")
+        .when(always(value["kind"] == "boolean"), "boolean")
         .when(always(json_values.as_integer(value).isNotNull()), "bigint")
         .when(always(is_exact_double), "double")
         .otherwise("variant")
     )
-    cells = records.select(F.explode(FURTHER)).where(kind != "null")
-    fields = cells.groupBy("key").agg(data_type).take(MAX_FURTHER_FIELDS + 1)
-    if len(fields) > MAX_FURTHER_FIELDS:
-        raise ValueError(f"The exports have over {MAX_FURTHER_FIELDS} fields; name those to keep.")
-    return dict(sorted(fields))
 
 
 def expand_fields(
-    records: DataFrame, fields: Mapping[str, str], reserved: Iterable[str] = ()
+    records: DataFrame,
+    fields: Mapping[str, str],
+    reserved: Iterable[str] = (),
+    keeps_others: bool = False,
 ) -> DataFrame:
     """Replace the map of further fields by one column for each of `fields`, of the type given.
 
-    A value that is absent, null, the empty string or of another type becomes null. A name that
-    equals, but for case, an earlier column's or a `reserved` one gets underscores appended.
+    A value that is absent, null, the empty string or of another type becomes null. Columns are
+    named by `free_names`. With `keeps_others`, the remaining values stay in `OTHER_FIELDS`, a map
+    of variants: the place for names that are really data, such as dates or ids.
     """
-    kept = records.drop(FURTHER).columns
-    taken, columns = {name.lower() for name in ("", *kept, *reserved)}, []
+    kept, rest = records.drop(FURTHER).columns, [OTHER_FIELDS] if keeps_others else []
+    names = free_names(fields, [*kept, *reserved, *rest])
+    columns = [_typed(field, fields[field], name) for field, name in names.items()]
+    if keeps_others:
+        others = F.map_filter(FURTHER, lambda key, value: ~key.isin(*fields) & ~_is_missing(value))
+        variants = F.transform_values(others, lambda _, value: json_values.as_variant(value))
+        columns.append(variants.alias(OTHER_FIELDS))
+    return records.select(*map(quoted, kept), *columns)
+
+
+def free_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each field. One that is taken, in any case, gets underscores appended."""
+    used, names = {name.lower() for name in ("", *taken)}, {}
     # Names in small letters are the usual ones, so they are the first to keep theirs.
     for field in sorted(fields, key=lambda name: name != name.lower()):
-        name, data_type = field, fields[field]
-        while name.lower() in taken:
+        name = field
+        while name.lower() in used:
             name += "_"
-        taken.add(name.lower())
-        value = F.col(FURTHER)[field]
-        typed = _READERS.get(data_type, json_values.as_variant)(value).try_cast(data_type)
-        columns.append(F.when(~_is_blank(value), typed).alias(name))
-    return records.select(*map(quoted, kept), *columns)
+        used.add(name.lower())
+        names[field] = name
+    return names
+
+
+def _typed(field: str, data_type: str, name: str) -> Column:
+    """Plain types are written as SQL, as thousands of columns take long to build call by call."""
+    value = f"{FURTHER}[{text_literal(field)}]"
+    if data_type in _KINDS:
+        fits = f"{value}.kind IN ({_KINDS[data_type]}) AND {value}.text > ''"
+        return F.expr(f"try_cast(if({fits}, {value}.text, NULL) AS {data_type}) AS {quoted(name)}")
+    typed = json_values.as_variant(F.expr(value)).try_cast(data_type)
+    return F.when(~_is_missing(F.expr(value)), typed).alias(name)
 
 
-def _is_blank(value: Column) -> Column:
-    return value["text"].eqNullSafe("")
+def _is_missing(value: Column) -> Column:
+    return F.nvl(value["text"], F.lit("")) == ""

@@ -10,36 +10,48 @@ from pyspark.sql import functions as F
 from placewise.functions import json_values
 from placewise.functions.columns import quoted
 from placewise.functions.json_values import VALUE
-from placewise.storage.files import write_table
+from placewise.operators.sizes import measured, no_larger_than
+from placewise.storage.outputs import publish_table
 
 log = logging.getLogger(__name__)
 
 
 def municipalities(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
     """One `(payload_id, pos, code, nome, uf)` row per named element, in any readable payload."""
-    element = F.col("element")
+    return _named(_unpacked(payloads, name_field))
+
+
+def load_municipalities(payloads: DataFrame, report_path: str) -> DataFrame:
+    """Like `municipalities`, but also report the payloads that are not a JSON array.
+
+    Each is parsed once. The unreadable ones are written to `report_path`, with a warning.
+    """
+    unpacked = measured(_unpacked(payloads, "nome"))
+    unreadable = unpacked.where(F.isnotnull("unreadable")).select("unreadable.*")
+    if not publish_table(unreadable, report_path).isEmpty():
+        log.warning("Some municipality payloads cannot be read; they are listed in %s", report_path)
+    return no_larger_than(_named(unpacked), unpacked)
+
+
+def _unpacked(payloads: DataFrame, name_field: str) -> DataFrame:
+    """One row for each element, or one with the whole payload if that is `unreadable`."""
+    shape = f"array<struct<id {VALUE}, {quoted(name_field)} {VALUE}, UF struct<sigla {VALUE}>>>"
+    elements, element = F.get("parsed", 0), F.col("element")
+    unreadable = F.when(elements.isNull(), F.struct(*map(quoted, payloads.columns)))
     return (
-        _parsed(payloads, name_field)
-        .select("payload_id", F.posexplode(F.get("parsed", 0)).alias("pos", "element"))
+        json_values.with_documents(payloads, {"parsed": ("array(body)", shape)})
+        .withColumn("unreadable", unreadable)
+        .select("payload_id", "unreadable", F.posexplode_outer(elements).alias("pos", "element"))
         .select(
             "payload_id",
             F.col("pos").cast("bigint"),
             json_values.as_integer(element["id"]).alias("code"),
             json_values.as_string(element[name_field]).alias("nome"),
             json_values.as_string(element["UF"]["sigla"]).alias("uf"),
+            "unreadable",
         )
-        .where(F.isnotnull("nome"))
     )
 
 
-def report_unreadable(payloads: DataFrame, path: str) -> DataFrame:
-    """Write the payloads that are not a JSON array to `path`, and warn if there are any."""
-    report = write_table(_parsed(payloads).where(F.isnull(F.get("parsed", 0))).drop("parsed"), path)
-    if not report.isEmpty():
-        log.warning("Some municipality payloads cannot be read; they are listed in %s", path)
-    return report
-
-
-def _parsed(payloads: DataFrame, name_field: str = "nome") -> DataFrame:
-    shape = f"array<struct<id {VALUE}, {quoted(name_field)} {VALUE}, UF struct<sigla {VALUE}>>>"
-    return json_values.with_documents(payloads, {"parsed": ("array(body)", shape)})
+def _named(unpacked: DataFrame) -> DataFrame:
+    return unpacked.where(F.isnotnull("nome")).drop("unreadable")

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from placewise.functions import csv_values, json_values
 from placewise.functions.arrays import bind
 from placewise.functions.columns import constant, quoted
-from placewise.operators.ordinals import with_row_index
-from placewise.sources.folders import read_text_files
-from placewise.storage.files import write_table
+from placewise.operators.ordinals import with_ordinal, with_row_index
+from placewise.session import TASK_BYTES, size_limit
+from placewise.sources.folders import identified, paths_where, read_text_files
+from placewise.sources.json_arrays import read_json_arrays
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import scratch_table
 
 LAYOUTS = ("records", "columns", "lines", "csv")
@@ -46,6 +48,9 @@ CSV_HEADERS = {
     "descricao": "texto",
 }
 
+# A task that parses a whole file holds several times its size.
+_PARSING_OVERHEAD = 8
+
 _JSON_READERS = {
     "bigint": json_values.as_whole_number,
     "double": json_values.as_number,
@@ -87,10 +92,12 @@ class ExportSchema:
 EXPORT_SCHEMA = ExportSchema()
 
 
-def read_export_folder(spark: SparkSession, folder: str, layout: str | None = None) -> DataFrame:
+def read_export_folder(
+    spark: SparkSession, folder: str, layout: str | None = None, left_out: Column | bool = False
+) -> DataFrame:
     """The files of a folder. Unless a `layout` is given, each file's subfolder names its own."""
-    layout_of_file = F.lit(layout) if layout else F.col("subfolder")
-    return read_text_files(spark, folder).select("file_id", layout_of_file.alias("layout"), "body")
+    layout_of_file = (F.lit(layout) if layout else F.col("subfolder")).alias("layout")
+    return read_text_files(spark, folder, left_out).select("file_id", layout_of_file, "body")
 
 
 def load_records(
@@ -98,16 +105,29 @@ def load_records(
     quarantine_path: str,
     layouts: Collection[str] = LAYOUTS,
     schema: ExportSchema = EXPORT_SCHEMA,
-    numbered: bool = False,
 ) -> DataFrame:
-    """Parse the files once, write what cannot be read to a quarantine, and return the records.
+    """Parse the files once, write what cannot be read to a quarantine, and return the records."""
+    parsed = scratch_table(parse_files(files, layouts, schema))
+    publish_table(rejected(parsed), quarantine_path)
+    return accepted(parsed)
 
-    If `numbered`, they begin with `row_idx`, which counts them by `file_id` and then `pos`.
+
+def load_folder(
+    spark: SparkSession, folder: str, quarantine_path: str, schema: ExportSchema = EXPORT_SCHEMA
+) -> DataFrame:
+    """Like `load_records`, for files laid out as `<layout>/<file_id>.<extension>`.
+
+    The records begin with `row_idx`, which counts them by `file_id` and then `pos`. An array of
+    records that one task should not parse is read in byte ranges, so it may have any size.
     """
-    parsed = scratch_table(parse_files(files, layouts, schema))
-    write_table(rejected(parsed), quarantine_path)
-    if not numbered:
-        return accepted(parsed)
+    is_array = F.col("_metadata.file_path").rlike(r"/records/[^/]*\z")
+    largest = size_limit(spark, TASK_BYTES) // _PARSING_OVERHEAD
+    is_large = is_array & (F.col("_metadata.file_size") > largest)
+    small = read_export_folder(spark, folder, left_out=is_large)
+    parsed = scratch_table(parse_files(small, LAYOUTS, schema))
+    if large := paths_where(spark, folder, is_large):
+        parsed = parsed.union(_typed(_split_large_arrays(spark, large), LAYOUTS, schema))
+    publish_table(rejected(parsed), quarantine_path)
     indexed = with_row_index(parsed.where(F.isnull("problem")), ["file_id"], "_nth")
     return indexed.select("row_idx", *map(quoted, accepted(parsed).columns))
 
@@ -116,19 +136,7 @@ def parse_files(
     files: DataFrame, layouts: Collection[str] = LAYOUTS, schema: ExportSchema = EXPORT_SCHEMA
 ) -> DataFrame:
     """One row per record, rejected record or unreadable file; see `accepted` and `rejected`."""
-    problem = (
-        F.when(~F.col("layout").isin(*layouts), "unknown_layout")
-        .when(F.isnull("pos"), "unreadable_file")
-        .when(F.isnull("record"), "bad_record")
-    )
-    record = F.col("record")
-    fields = [_JSON_READERS[kind](record[name]).alias(name) for name, kind in schema.fields.items()]
-    if schema.keeps_further:
-        further = F.map_filter(record, lambda name, _: ~name.isin(*schema.fields))
-        fields.append(further.alias(FURTHER))
-    raw_text = F.when(record.isNull(), F.col("raw_text")).alias("raw_text")
-    entries = split_files(files, layouts, schema)
-    return entries.select("file_id", "pos", *fields, problem.alias("problem"), raw_text, "_nth")
+    return _typed(split_files(files, layouts, schema), layouts, schema)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -176,6 +184,33 @@ def split_files(
     return parsed.select("file_id", "layout", numbered).select("*", "entry.*").drop("entry")
 
 
+def _split_large_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """What `split_files` gives for files of records, except for the text of unreadable ones."""
+    elements, unreadable = read_json_arrays(spark, paths)
+    if elements.where(F.isnull("record")).isEmpty():
+        elements = elements.withColumn("_nth", F.col("pos"))
+    else:
+        elements = with_ordinal(elements, ["file", F.isnull("record"), "pos"], "_nth")
+    entries = elements.unionByName(unreadable.select("file"), allowMissingColumns=True)
+    constants = {"layout": F.lit("records"), "raw_text": F.lit(None).cast("string")}
+    return identified(entries.withColumnRenamed("file", "path")).withColumns(constants)
+
+
+def _typed(entries: DataFrame, layouts: Collection[str], schema: ExportSchema) -> DataFrame:
+    problem = (
+        F.when(~F.col("layout").isin(*layouts), "unknown_layout")
+        .when(F.isnull("pos"), "unreadable_file")
+        .when(F.isnull("record"), "bad_record")
+    )
+    record = F.col("record")
+    fields = [_JSON_READERS[kind](record[name]).alias(name) for name, kind in schema.fields.items()]
+    if schema.keeps_further:
+        further = F.map_filter(record, lambda name, _: ~name.isin(*schema.fields))
+        fields.append(further.alias(FURTHER))
+    raw_text = F.when(record.isNull(), F.col("raw_text")).alias("raw_text")
+    return entries.select("file_id", "pos", *fields, problem.alias("problem"), raw_text, "_nth")
+
+
 def _entry(pos: Column, record: Column, raw_text: Column | None = None) -> Column:
     return F.struct(pos.alias("pos"), record.alias("record"), F.lit(raw_text).alias("raw_text"))
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from placewise.functions import json_values
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
+from placewise.sources.further_fields import free_names, narrowest_type
+from placewise.sources.json_arrays import read_json_arrays
 from placewise.sources.listing_files import ExportSchema, read_export_folder, split_files
 from placewise.storage.scratch import materialize, scratch_table
 
-# Spark's source and options for the text formats. `json` is an array of records.
+# Spark's source and options for the text formats that it can read itself.
 _TEXT_FORMATS = {
-    "json": ("json", {"multiLine": "true", "mode": "FAILFAST"}),
     "json_lines": ("json", {"mode": "FAILFAST"}),
     "csv": (
         "csv",
@@ -43,7 +44,13 @@ def read_listings(
     Types are inferred unless a `schema` is given. A table without `row_column` gets one that counts
     its rows from 0, by file name and then by position in the file. Damaged input raises an error;
     `listing_files.load_records` is the reader that sets it aside instead.
+
+    A `json` file is one array of records, of any size, and is read by many tasks. An element that
+    is not an object leaves a gap in the count. A field of objects or arrays becomes a `variant`,
+    and one of mixed types holds each value's text.
     """
+    if file_format == "json":
+        return _read_json_records(spark, path, schema, row_column, options)
     if file_format == "json_columns":
         return _read_json_columns(spark, path, schema, row_column)
     source, defaults = _TEXT_FORMATS.get(file_format, (file_format, {}))
@@ -65,6 +72,45 @@ def read_listings(
     return indexed.select(*map(quoted, [row_column, *table.columns]))
 
 
+def _read_json_records(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None,
+    row_column: str,
+    options: dict[str, str],
+) -> DataFrame:
+    elements, unreadable = read_json_arrays(spark, path, **options)
+    if fault := unreadable.first():
+        raise ValueError(f"{fault.file} is not a JSON array: {fault.problem}.")
+    types = {f.name: f.dataType for f in schema} if schema else _infer_fields(elements)
+    index = [] if row_column in types else [row_column]
+    if index:
+        elements = with_row_index(elements, ["file"], "pos", "index")
+    names = free_names(types, index)
+    columns = (_typed(F.col("record")[key], types[key]).alias(names[key]) for key in types)
+    records = elements.where(F.isnotnull("record"))
+    # As columns of their own, the fields can be read one by one.
+    return scratch_table(records.select(*map(F.col("index").alias, index), *columns))
+
+
+def _infer_fields(elements: DataFrame) -> dict[str, DataType]:
+    """Every key of any record, in alphabetical order, with a type that holds all its values."""
+    is_nested = F.every(F.col("value.kind").isin("array", "object", "null"))
+    narrowest = narrowest_type(F.col("value"))
+    data_type = F.when((narrowest != "variant") | is_nested, narrowest).otherwise("string")
+    fields = elements.select(F.explode("record")).groupBy("key").agg(data_type).collect()
+    return {key: DataType.fromDDL(name) for key, name in sorted(fields)}
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    """A value in a column's type. Any value can be a string; otherwise a misfit becomes null."""
+    if isinstance(data_type, (StringType, BooleanType, DoubleType)):
+        return value["text"].try_cast(data_type)
+    if isinstance(data_type, LongType):
+        return json_values.as_whole_number(value)
+    return json_values.as_variant(value).try_cast(data_type)
+
+
 def _read_json_columns(
     spark: SparkSession, path: str, schema: StructType | None, row_column: str
 ) -> DataFrame:
@@ -84,7 +130,8 @@ def _read_json_columns(
 
 def _infer_columns(files: DataFrame) -> StructType:
     """The fields in the order written, each with the narrowest type that holds all its values."""
-    columns = json_values.parse_unlimited(F.array("body"), f"map<string,{json_values.OBJECT}>")[0]
+    documents = {"columns": ("array(body)", f"map<string,{json_values.OBJECT}>")}
+    files, columns = json_values.with_documents(files, documents, ordered=True), F.get("columns", 0)
     kind = F.nullif(json_values.json_type(F.col("value")), F.lit("null"))
     is_integer = F.when(kind.isNotNull(), F.isnotnull(json_values.as_integer(F.col("value"))))
     data_type = (

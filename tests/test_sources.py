@@ -16,7 +16,7 @@ from placewise.sources.dictionary_files import (
     read_dictionary_folder,
 )
 from placewise.sources.further_fields import discover_fields, expand_fields
-from placewise.sources.gazetteer import municipalities, report_unreadable
+from placewise.sources.gazetteer import load_municipalities, municipalities
 from placewise.sources.listing_files import (
     ExportSchema,
     accepted,
@@ -26,22 +26,16 @@ from placewise.sources.listing_files import (
 )
 from placewise.sources.listings import read_listings
 from placewise.storage.export import read_csv, write_csv, write_dictionary_json
+from placewise.storage.scratch import scratch_table
 from placewise.storage.store import Store
 from tests.comparison import assert_same_rows
-from tests.helpers import files_below, plan_of, table
+from tests.helpers import files_below, plan_of, stored_plans, table, write_files
 from tests.odd_tables import DESCRIPTIONS
 from tests.plain import files as plain
 
 FILES = "file_id bigint, layout string, body string"
 
 
-def write_files(folder, contents):
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
-    return str(folder)
-
-
 def assert_read_like_python(spark, files):
     rows = [(number, *file) for number, file in enumerate(files)]
     expected = [(number, *row) for number, *file in rows for row in plain.records(*file)]
@@ -188,6 +182,46 @@ def test_further_fields_lose_no_value(spark):
     assert [row.o.b for row in declared.dropna(subset="o").collect()] == [[1]]
 
 
+def test_a_record_with_thousands_of_fields_loses_none(spark):
+    wide = {f"field {number}'\\": number for number in range(5001)}
+    files = table(spark, [(1, "records", json.dumps([wide]))], FILES)
+    records = accepted(parse_files(files, schema=ExportSchema({}, keeps_further=True)))
+    records = scratch_table(records).drop("file_id", "pos")
+    assert expand_fields(records, discover_fields(records)).first().asDict() == wide
+
+
+def test_rare_fields_can_share_a_map_column(spark):
+    lines = '{"a": 1, "b": "x", "2024": [1]}\n{"a": 2, "other_fields": 0, "c": null, "d": ""}'
+    files = table(spark, [(1, "lines", f'{lines}\n{{"other_fields": 1}}')], FILES)
+    records = accepted(parse_files(files, schema=ExportSchema({}, keeps_further=True)))
+    expanded = expand_fields(records, discover_fields(records, most_common=2), keeps_others=True)
+    assert [json.loads(row) for row in expanded.drop("file_id", "pos").toJSON().collect()] == [
+        {"a": 1, "other_fields": {"b": "x", "2024": [1]}},
+        {"a": 2, "other_fields_": 0, "other_fields": {}},
+        {"other_fields_": 1, "other_fields": {}},
+    ]
+
+
+def test_dictionary_files_keep_their_order_without_leaving_the_jvm(spark, monkeypatch, configure):
+    sent, parse = spark.sparkContext.accumulator(0), json_values.parse_documents
+    monkeypatch.setattr(
+        json_values,
+        "parse_documents",
+        lambda texts, shape: sent.add(len(texts.drop_null())) or parse(texts, shape),
+    )
+    keys = [f"{word}{n}" for n in range(5000, 0, -1) for word in ("São", 'S"Ã\\O', "🏠")]
+    bodies = [json.dumps(dict(zip(keys, keys))), '{"b": "1", "": 2, "a": "3", "b": "4"}', "{}"]
+    files = table(spark, enumerate(bodies), "file_id int, body string")
+    files = files.withColumns({"kind": F.lit("bairros"), "saved_at": F.lit(0)})
+    wanted = [(0, at, key, key) for at, key in enumerate(keys)]
+    wanted += [(1, 0, "b", "4"), (1, 2, "a", "3")]
+    # Spark's parser takes a key that is given twice only if the session allows it.
+    for allows_repeats, refused in [("true", 0), ("false", 1)]:
+        configure({"spark.sql.variant.allowDuplicateKeys": allows_repeats})
+        entries = dictionary_entries(files).select("file_id", "pos", "entry_key", "entry_value")
+        assert sorted(entries.collect()) == wanted and sent.value == refused
+
+
 def test_dictionary_folder(spark, tmp_path):
     contents = {"cidades/nomes antigos.json": '{"b": "1", "a": 2, "B": "3"}', "cidades/2.json": "["}
     files = read_dictionary_folder(spark, write_files(tmp_path / "in", contents))
@@ -196,9 +230,12 @@ def test_dictionary_folder(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").select("file_id").collect() == [(2,)]
 
 
-def test_unreadable_payloads_are_reported(spark, odd, tmp_path, caplog):
+def test_payloads_are_parsed_once_and_unreadable_ones_reported(spark, odd, tmp_path, caplog):
     payloads = spark.read.parquet(f"{odd.folder}/municipality_payloads.parquet")
-    report = report_unreadable(payloads, f"{tmp_path}/report")
+    with stored_plans() as plans:
+        assert load_municipalities(payloads, f"{tmp_path}/report").count() == len(odd.gazetteer)
+    assert "".join(plans).count("parseJson") == 1
+    report = spark.read.parquet(f"{tmp_path}/report")
     assert sorted(row.payload_id for row in report.collect()) == [11, 12, 14, 15]
     assert "cannot be read" in caplog.text
 
