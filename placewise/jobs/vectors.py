@@ -72,7 +72,7 @@ def nearest_other_vector(spark: SparkSession, data_dir: str, width: int = 64) ->
 
 
 def approximate_similar_names(
-    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.8
+    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.9
 ) -> DataFrame:
     """Link each name to about its `k` nearest others, so one correction can serve look-alikes."""
     names = _usable_names(Tables(spark, data_dir))

@@ -135,7 +135,7 @@ def approximate_nearest_join(
 
 
 def approximate_nearest_others(
-    items: DataFrame, id_column: str, width: int, k: int, recall: float = 0.8
+    items: DataFrame, id_column: str, width: int, k: int, recall: float = 0.9
 ) -> DataFrame:
     """Like `nearest_others`, finding at least `recall` of each row's true `k` neighbours."""
     items = materialize(items.select(id_column, VECTOR))

@@ -1,95 +1,68 @@
 """The exact nearest-neighbour self-join, for tables that fit on no single machine.
 
-Rows are divided into cells of about a tile's size around k-means centres. A row first searches its
-own cell. It then visits only the cells whose border is nearer than its last neighbour so far.
+Rows are divided into `Cells`. Each first searches its own cell, which gives it a `reach`: the
+distance of its last neighbour so far. Then any two cells meet once, at the one of them that is the
+pair's host. A row of the other goes there only if it could find a neighbour there, or be one. One
+matrix product serves both directions.
+
+A few *strays* reach much farther than the rest of their cell. They would draw whole cells to their
+own, so they do not count for it, and go by themselves to every cell within their reach.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.operators.kmeans import fit_centres
-from placewise.operators.matrices import VECTOR, nearest_centres, squared_lengths, to_matrix
-from placewise.operators.nearest import Candidates, Search
+from placewise.functions.columns import quoted
+from placewise.operators.cells import Cells, border_distances
+from placewise.operators.lookup import lookup_join
+from placewise.operators.matrices import VECTOR, to_matrix
+from placewise.operators.mutual import Searchers, search_each_other
+from placewise.operators.sizes import measured
+from placewise.operators.tiles import map_tiles
 from placewise.session import TILE_ROWS, size_limit
 from placewise.storage.scratch import materialize, scratch_table
 
-_TRAINING_STEPS = 2
 _CHUNK_ROWS = 256
 
-# Bounds are loosened by this share of the squared lengths, for rounding.
-_SLACK = 1e-8
+# A cell has strays if some squared reach is above this multiple of the median.
+_STRAY_RATIO = 4
 
 
 def nearest_others(items: DataFrame, id_column: str, width: int, k: int = 1) -> DataFrame:
-    """Give each `(id_column, vector)` row its `k` nearest other rows. No rows are broadcast.
+    """Give each `(id_column, vector)` row its `k` nearest other rows; ties go to the least id.
 
     Returns `id_column`, `neighbour_id`, `distance` and `rank`; a row without any has no result.
+    Nothing that is collected or broadcast grows in proportion to the rows.
     """
-    items = materialize(items.select(id_column, VECTOR))
-    candidates = as_neighbours(items, id_column, k)
-    cells = math.ceil(candidates.count() / size_limit(items.sparkSession, TILE_ROWS))
-    if cells <= 1:
-        only_cell = Candidates(candidates, Search(width, ["neighbour_id"]), broadcast=False)
-        return without_self(only_cell.nearest(items, k + 1), id_column, k)
-
-    centres = fit_centres(candidates, width, cells, _TRAINING_STEPS)
-
-    @F.arrow_udf("int")
-    def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(to_matrix(vectors, width), centres)[:, 0])
-
-    placed = materialize(candidates.withColumn("cell", home(VECTOR)))
-    in_cells = Candidates(placed, Search(width, ["neighbour_id"], "cell"), broadcast=False)
-    at_home = scratch_table(in_cells.nearest(items.withColumn("cell", home(VECTOR)), k + 1))
-    reach = F.when(F.count("distance") > k, F.max("distance")).otherwise(math.inf)
-    searched = items.join(at_home.groupBy(id_column, "cell").agg(reach.alias("reach")), id_column)
-    visits = searched.withColumn("cell", F.explode_outer(cells_within_reach(centres)))
-    elsewhere = in_cells.nearest(visits.dropna(subset="cell").drop("reach"), k + 1)
-    return without_self(at_home.unionByName(elsewhere).drop("cell"), id_column, k)
-
-
-def cells_within_reach(centres: np.ndarray) -> Column:
-    """The other cells that may hold a point within the squared distance `reach` of `vector`.
-
-    Any point of another cell lies beyond the plane halfway between its centre and that of `cell`.
-    """
-    lengths = squared_lengths(centres)
-
-    @F.arrow_udf("array<int>")
-    def other_cells(vectors: pa.Array, homes: pa.Array, reaches: pa.Array) -> pa.Array:
-        lists = []
-        for start in range(0, len(vectors), _CHUNK_ROWS):
-            rows = slice(start, start + _CHUNK_ROWS)
-            matrix, home = to_matrix(vectors[rows], centres.shape[1]), homes[rows].to_numpy()
-            slack = _SLACK * (1 + squared_lengths(matrix) + lengths.max())[:, None]
-            scores = lengths - 2 * matrix @ centres.T
-            farther = scores - np.take_along_axis(scores, home[:, None], axis=1) - slack
-            apart = lengths + lengths[home, None] - 2 * centres[home] @ centres.T + slack
-            is_open = farther <= 2 * np.sqrt(apart * (reaches[rows].to_numpy()[:, None] + slack))
-            is_open[np.arange(len(home)), home] = False
-            lists += map(np.flatnonzero, is_open)
-        return pa.array(lists, pa.list_(pa.int32()))
-
-    return other_cells(VECTOR, "cell", "reach")
+    items = items.select(F.col(quoted(id_column)).alias("id"), VECTOR)
+    rows = _first_copies(items, k)
+    count, most_copies = rows.agg(F.count("*"), F.max("copy")).first()
+    if count <= size_limit(rows.sparkSession, TILE_ROWS):
+        best = _first_k(_meet(rows, rows, width, k), k)
+    else:
+        best = _nearest_by_cells(Cells.fit(rows, count, width), width, k)
+
+    if most_copies == k + 1:
+        # Any further copy of a vector has the same neighbours as the last one that took part.
+        best = scratch_table(best)
+        last = rows.where(F.col("copy") == k + 1).select("id", _fingerprint())
+        legacy = measured(last.join(best, "id").withColumnRenamed("id", "last_id"))
+        copies = lookup_join(items.select("id", _fingerprint()), legacy, "fingerprint")
+        best = best.union(copies.where(F.col("id") > F.col("last_id")).select(best.columns))
+    return best.withColumnRenamed("id", id_column)
 
 
 def as_neighbours(items: DataFrame, id_column: str, k: int) -> DataFrame:
     """The candidates of a self-join. Of equal vectors only the first `k + 1` can be chosen."""
-    # Two 64-bit hashes stand for the vector, since sorting many equal arrays is very slow.
-    copies = Window.partitionBy(F.xxhash64(VECTOR), F.xxhash64(F.reverse(VECTOR)))
-    copy_no = F.row_number().over(copies.orderBy("neighbour_id"))
-    return materialize(
-        items.select(F.col(id_column).alias("neighbour_id"), VECTOR)
-        .withColumn("_copy", copy_no)
-        .where(F.col("_copy") <= k + 1)
-        .drop("_copy")
-    )
+    rows = _first_copies(items.select(F.col(id_column).alias("id"), VECTOR), k)
+    return rows.select(F.col("id").alias("neighbour_id"), VECTOR)
 
 
 def without_self(matches: DataFrame, id_column: str, k: int) -> DataFrame:
@@ -100,3 +73,151 @@ def without_self(matches: DataFrame, id_column: str, k: int) -> DataFrame:
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
     )
+
+
+def visits(cells: Cells, searched: DataFrame, width: int) -> DataFrame:
+    """The rows of `searched`, once for each other `cell` that they go to, with their `home_cell`.
+
+    A row is first sent to regions, by their broadcast centres. There it meets the cells' centres.
+    """
+    median, most, greatest = (F.percentile_approx("reach", share) for share in (0.5, 0.9, 1.0))
+    is_even = greatest <= _STRAY_RATIO * median
+    usual = F.when(is_even, greatest).otherwise(F.least(most, _STRAY_RATIO * median))
+    reaches = searched.groupBy("cell").agg(F.nvl(usual, F.lit(-1.0)).alias("cell_reach"))
+    reaches = scratch_table(reaches)
+    centres = scratch_table(cells.centres.join(reaches.hint("merge"), "cell"))
+    by_region = dict(centres.groupBy("region").max("cell_reach").collect())
+    shared = cells.region_centres
+    region_reach = np.array([by_region.get(number, -1.0) for number in range(len(shared.value))])
+
+    @F.arrow_udf("array<int>")
+    def regions_to_visit(rows: pa.Array) -> pa.Array:
+        regions = np.arange(len(region_reach), dtype=np.int32)
+
+        def roles(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            home = chunk["home_region"].to_numpy()[:, None]
+            return _is_host(regions, home) | (regions == home), np.True_
+
+        table = pa.Table.from_struct_array(rows)
+        return _destinations(table, regions, shared.value, region_reach, roles)
+
+    def cells_to_visit(rows: pa.Table, own_cells: pa.Table) -> pa.Table:
+        regions, numbers = (own_cells[name].to_numpy() for name in ("region", "cell"))
+
+        def roles(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            home, cell = (chunk[name].to_numpy()[:, None] for name in ("home_region", "home_cell"))
+            is_host = np.where(regions == home, _is_host(numbers, cell), _is_host(regions, home))
+            return is_host, numbers != cell
+
+        matrix, reach = to_matrix(own_cells[VECTOR], width), own_cells["cell_reach"].to_numpy()
+        rows = rows if len(own_cells) else rows[:0]
+        return rows.append_column("cell", _destinations(rows, numbers, matrix, reach, roles))
+
+    travellers = lookup_join(searched, reaches, "cell").select(
+        "id",
+        VECTOR,
+        "reach",
+        F.col("region").alias("home_region"),
+        F.col("cell").alias("home_cell"),
+        F.nvl(F.col("reach") > F.col("cell_reach"), F.lit(True)).alias("is_stray"),
+    )
+    routed = scratch_table(travellers.withColumn("region", regions_to_visit(F.struct("*"))))
+    in_regions = routed.withColumn("region", F.explode("region"))
+    schema = in_regions.withColumn("cell", F.lit(None).cast("array<int>")).schema
+    keys = {"left_key": ["id"], "right_key": ["cell"], "group": "region"}
+    routed = map_tiles(in_regions, centres, cells_to_visit, schema, **keys)
+    return scratch_table(routed.where(F.size("cell") > 0)).withColumn("cell", F.explode("cell"))
+
+
+def _nearest_by_cells(cells: Cells, width: int, k: int) -> DataFrame:
+    at_home = scratch_table(_first_k(_meet(cells.placed, cells.placed, width, k, "cell"), k))
+    # A row that has fewer than `k` neighbours so far has no limit to its reach, which stays null.
+    reach = at_home.where(F.col("rank") == k).select("id", F.col("distance").alias("reach"))
+    searched = scratch_table(cells.placed.join(reach.hint("merge"), "id", "left"))
+    elsewhere = _meet(visits(cells, searched, width), searched, width, k, "cell")
+    return _first_k(at_home.drop("rank").union(elsewhere), k)
+
+
+def _is_host(number: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Of two different numbers exactly one is the host, and each is that for half of all others."""
+    return (number != other) & ((number > other) == ((number + other) % 2 == 0))
+
+
+def _destinations(
+    rows: pa.Table,
+    numbers: np.ndarray,
+    centres: np.ndarray,
+    their_reach: np.ndarray,
+    roles: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+) -> pa.Array:
+    """For each row, the `numbers` of the regions or cells that it goes to.
+
+    `roles` says for some rows which of those are hosts to them, and which they may go to at all.
+    """
+    counts, chosen = [[0]], [np.empty(0, int)]
+    for start in range(0, len(rows), _CHUNK_ROWS):
+        chunk = rows[start : start + _CHUNK_ROWS]
+        bounds = border_distances(to_matrix(chunk[VECTOR], centres.shape[1]), centres)
+        is_host, is_allowed = roles(chunk)
+        is_stray = chunk["is_stray"].to_numpy()[:, None]
+        may_find, may_be_found = bounds <= _reach_of(chunk)[:, None], bounds <= their_reach
+        goes = is_allowed & np.where(is_host, may_find | may_be_found, may_find & is_stray)
+        counts.append(goes.sum(axis=1))
+        chosen.append(np.nonzero(goes)[1])
+    offsets = np.concatenate(counts).cumsum()
+    return pa.ListArray.from_arrays(offsets, numbers[np.concatenate(chosen)])
+
+
+def _meet(
+    guests: DataFrame, residents: DataFrame, width: int, k: int, group: str | None = None
+) -> DataFrame:
+    """`(id, neighbour_id, distance)`: for the rows of both sides, the best that each tile has."""
+
+    def search_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        tables = left_rows.sort_by("id"), right_rows.sort_by("id")
+        ids = [own["id"] for own in tables]
+        distinct = tables[:1] if ids[0].equals(ids[1]) else tables
+        sides = [Searchers(to_matrix(own[VECTOR], width), _reach_of(own), k) for own in distinct]
+        search_each_other(sides[0], sides[-1])
+        found = zip(ids, ids[::-1], (side.found() for side in sides))
+        return pa.concat_tables(
+            pa.table({"id": own.take(rows), "neighbour_id": other.take(best), "distance": distance})
+            for own, other, (rows, best, distance) in found
+        )
+
+    columns = [name for name in ("id", VECTOR, "reach", group) if name in residents.columns]
+    id_type = residents.schema["id"].dataType.simpleString()
+    return map_tiles(
+        guests.select(columns),
+        residents.select(columns),
+        search_tile,
+        f"id {id_type}, neighbour_id {id_type}, distance double",
+        left_key=["id"],
+        right_key=["id"],
+        group=group,
+        symmetric=guests is residents,
+    )
+
+
+def _reach_of(rows: pa.Table) -> np.ndarray:
+    if "reach" not in rows.column_names:
+        return np.full(len(rows), math.inf)
+    return rows["reach"].fill_null(math.inf).to_numpy()
+
+
+def _first_k(found: DataFrame, k: int) -> DataFrame:
+    """A stray may have met a row twice, so equal findings share their rank and count once."""
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
+
+def _first_copies(items: DataFrame, k: int) -> DataFrame:
+    """The first `k + 1` rows with each vector, and their number as `copy`."""
+    copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
+    numbered = items.select("*", _fingerprint()).withColumn("copy", copy).drop("fingerprint")
+    return materialize(numbered.where(F.col("copy") <= k + 1))
+
+
+def _fingerprint() -> Column:
+    """Two 64-bit hashes stand for the vector, since sorting many equal arrays is very slow."""
+    return F.struct(F.xxhash64(VECTOR), F.xxhash64(F.reverse(VECTOR))).alias("fingerprint")

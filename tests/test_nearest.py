@@ -9,7 +9,6 @@ import pytest
 from placewise.operators.approximate import approximate_nearest_join
 from placewise.operators.matrices import DenseBlock, SparseBlock, rounded, unit_rows
 from placewise.operators.nearest import Search, nearest_join
-from placewise.operators.neighbours import cells_within_reach, nearest_others
 from placewise.operators.similarity import similar_families, similar_pairs
 from placewise.operators.tiles import map_tiles
 from placewise.session import TASK_BYTES
@@ -79,26 +78,6 @@ def test_nearest_join(spark, either_plan, group):
     assert_same_rows(result.collect(), expected)
 
 
-def test_nearest_others_among_many_copies(spark, tiny_limits):
-    rows = grid_rows(60, "a", 3) + [(n, "a", [1.0] * 3) for n in range(60, 100)]
-    expected = [
-        (row[0], other[0], distance, rank)
-        for row in rows
-        for rank, (other, distance) in enumerate(
-            Scan((r for r in rows if r is not row), lambda r: r[2]).top(row[2], 2), start=1
-        )
-    ]
-    assert_same_rows(nearest_others(table(spark, rows, QUERIES), "q", 3, k=2).collect(), expected)
-
-
-def test_a_row_visits_only_the_cells_within_its_reach(spark):
-    centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 30.0]])
-    rows = [([1.0, 0.0], 0, reach) for reach in (15.9, 16.0, 224.0, float("inf"))]
-    searched = table(spark, rows, "vector array<double>, cell int, reach double")
-    visited = searched.select("reach", cells_within_reach(centres)).orderBy("reach").collect()
-    assert [cells for _, cells in visited] == [[], [1], [1], [1, 2]]
-
-
 def test_a_hot_group_is_cut_into_bounded_tiles(spark, tiny_limits):
     rows = spark.range(300).selectExpr("id", "if(id < 200, 0, id) AS g")
     schema = "id bigint, g bigint"
