@@ -3,27 +3,39 @@
 Fetches are `(fetch_id, url, fetched_at, http_status, html)` rows. A place is a pair of `state` and
 `slug`. HTML is bulky and costly to read, so fetches are narrowed down before it is parsed, and it
 is dropped right after.
+
+The scan itself is pruned twice. The fixed beginning of the wanted URLs is pushed down, which skips
+files and row groups of a crawl that is sorted or split by place. And if the crawl has partitions,
+by whatever columns, HTML is read only from those that hold a wanted fetch.
 """
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.config import DIRECTORY, Directory
+from placewise.functions.columns import quoted
 from placewise.functions.html_items import html_items
 from placewise.functions.text import slug
 from placewise.operators.lookup import fits_a_broadcast, lookup_join
 from placewise.operators.sizes import measured, no_larger_than
 from placewise.session import spread
+from placewise.storage.files import partition_columns
+from placewise.storage.outputs import publish_table
 
 PLACE = ("state", "slug")
 PAGE = (*PLACE, "page")
 
+# The column in which a chosen fetch remembers its partition of the crawl.
+_PARTITION = "_partition"
+
 
 def harvest(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     """Every place's current names as `(state, slug, page, pos, name)`."""
@@ -32,8 +44,9 @@ def harvest(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
 
 def state_pages(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     """The `latest_pages` of the state under which cities are looked up."""
-    in_state = place_fetches(fetches, directory).where(F.col("state") == directory.state)
-    return latest_pages(in_state.drop(*PAGE), directory)
+    is_page, parts = _url_parts(directory)
+    in_state = _may_be_in_state(directory) & is_page & (parts["state"] == directory.state)
+    return latest_pages(fetches.where(in_state), directory)
 
 
 def city_pages(
@@ -41,7 +54,25 @@ def city_pages(
 ) -> DataFrame:
     """Parse those of the `latest` pages of the state that belong to a `city_key` of `cities`."""
     wanted = latest.join(cities.select(slug("city_key").alias("slug")), "slug", "left_semi")
-    return read_pages(fetches, no_larger_than(wanted, latest), directory)
+    in_state = fetches.where(_may_be_in_state(directory))
+    return read_pages(in_state, no_larger_than(wanted, latest), directory)
+
+
+def partition_crawl(
+    fetches: DataFrame, path: str, buckets: int, directory: Directory = DIRECTORY
+) -> DataFrame:
+    """Publish all fetches in the layout that prunes best, and return them as stored.
+
+    There is a folder for each `url_state` and, within it, for each `slug_bucket`: a hash of the
+    place, modulo `buckets`. Files are sorted by URL. Both are null for a URL that names no place.
+    """
+    is_page, parts = _url_parts(directory)
+    slug_hash = F.conv(F.left(F.md5(parts["slug"]), F.lit(4)), 16, 10).cast("int")
+    folders = {"url_state": parts["state"], "slug_bucket": slug_hash % buckets}
+    placed = fetches.withColumns({name: F.when(is_page, own) for name, own in folders.items()})
+    # Rebalancing gives a folder with many fetches to many tasks.
+    ordered = placed.hint("rebalance", *folders).sortWithinPartitions(*folders, "url", "fetched_at")
+    return publish_table(ordered, path, list(folders))
 
 
 def pages_for_cities(cities: DataFrame, pages: DataFrame) -> DataFrame:
@@ -60,17 +91,8 @@ def place_fetches(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataF
 
     `page` is null for a number too large for any run of pages to reach.
     """
-    shapes = {"state": "([^/]+)", "slug": "([^/]+)", "page": "([1-9][0-9]*)", None: ""}
-    parts = _template_parts(directory)
-    pattern = "^" + "".join(re.escape(text) + shapes[name] for text, name in parts) + r"\z"
-    values = {
-        name: F.regexp_extract("url", pattern, group)
-        for group, (_, name) in enumerate(parts, start=1)
-        if name
-    }
-    values["page"] = values["page"].try_cast("int")
-    values.setdefault("state", F.lit(directory.state))
-    return fetches.where(F.col("url").rlike(pattern)).withColumns(values)
+    is_page, parts = _url_parts(directory)
+    return fetches.where(is_page).withColumns(parts)
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -82,6 +104,8 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 def latest_pages(fetches: DataFrame, directory: Directory = DIRECTORY) -> DataFrame:
     """The latest fetch of every page of a place, chosen without reading any `html`."""
+    if columns := partition_columns(fetches):
+        fetches = fetches.withColumn(_PARTITION, F.struct(*map(quoted, columns)))
     return measured(place_fetches(latest_fetches(fetches.drop("html")), directory))
 
 
@@ -95,6 +119,9 @@ def read_pages(fetches: DataFrame, pages: DataFrame, directory: Directory = DIRE
 
     Their HTML crosses one shuffle: to all cores if `pages` can be broadcast, else for the join.
     """
+    if _PARTITION in pages.columns:
+        fetches = fetches.where(_in_partitions_of(pages))
+        pages = no_larger_than(pages.drop(_PARTITION), pages)
     html = fetches.select("fetch_id", "html")
     if fits_a_broadcast(pages):
         chosen = spread(html.join(F.broadcast(pages), "fetch_id"))
@@ -160,6 +187,41 @@ def page_urls(cities: DataFrame, max_pages: int, directory: Directory = DIRECTOR
     return pages.withColumn("url", page_url("city_key", F.col("page"), directory))
 
 
+def _url_parts(directory: Directory) -> tuple[Column, dict[str, Column]]:
+    """Whether `url` is a page of a place, and if so its `state`, `slug` and `page`."""
+    shapes = {"state": "([^/]+)", "slug": "([^/]+)", "page": "([1-9][0-9]*)", None: ""}
+    parts = _template_parts(directory)
+    pattern = "^" + "".join(re.escape(text) + shapes[name] for text, name in parts) + r"\z"
+    values = {
+        name: F.regexp_extract("url", pattern, group)
+        for group, (_, name) in enumerate(parts, start=1)
+        if name
+    }
+    values["page"] = values["page"].try_cast("int")
+    values.setdefault("state", F.lit(directory.state))
+    return F.col("url").rlike(pattern), values
+
+
+def _may_be_in_state(directory: Directory) -> Column:
+    """A condition that a scan can use: `url` begins as all pages of the directory's state do."""
+    prefix = ""
+    for text, name in _template_parts(directory):
+        prefix += text + (directory.state if name == "state" else "")
+        if name != "state":
+            break
+    return F.col("url").startswith(prefix)
+
+
+def _in_partitions_of(pages: DataFrame) -> Column:
+    """Collects no more values than the crawl has partitions, which Spark has listed anyway."""
+    partitions = pages.select(f"{_PARTITION}.*").distinct()
+    rows, conditions = partitions.collect(), []
+    for name in partitions.columns:
+        column, values = F.col(quoted(name)), {row[name] for row in rows}
+        conditions.append(column.isin(values - {None}) | (column.isNull() & F.lit(None in values)))
+    return reduce(operator.and_, conditions)
+
+
 def _template_parts(directory: Directory) -> list[tuple[str, str | None]]:
     """The URL template as pairs of fixed text and the placeholder after it."""
     return [(text, name) for text, name, _, _ in Formatter().parse(directory.url_template)]

@@ -664,3 +664,22 @@ def stream_active_listings(data):
     current = (row for row, _ in current_versions(data.kept))
     for key, rows in grouped(current, attrgetter("city_key")).items():
         yield key, len(rows), _columns(rows, "status").count("Ativo")
+
+
+def apply_match_reviews(data):
+    for row in data.normalized:
+        estimates = row.cidade_estimada, row.bairro_estimado
+        review = data.reviews.get(row.row_idx)
+        verdict = review and (review.review_id, review.city_name, review.neighbourhood_name)
+        yield row.row_idx, *estimates, *(verdict or (None, *estimates))
+
+
+def partition_directory_pages(data):
+    def partition(fetch):
+        if not (place := PAGE_URL.fullmatch(fetch.url)):
+            return None, None
+        return place[1], int(hashlib.md5(place[2].encode()).hexdigest()[:4], 16) % 8
+
+    for folder, fetches in grouped(data.table("directory_pages"), partition).items():
+        html_bytes = sum(len((fetch.html or "").encode()) for fetch in fetches)
+        yield *folder, len(fetches), len({fetch.url for fetch in fetches}), html_bytes

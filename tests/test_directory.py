@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,10 +11,18 @@ from placewise.config import Directory
 from placewise.functions import html_items
 from placewise.functions.html_items import page_items
 from placewise.jobs.common import open_run
-from placewise.jobs.directory import extract_directory_items
-from placewise.sources.directory import harvest, page_urls, pages_until_empty
+from placewise.jobs.directory import extract_directory_items, partition_directory_pages
+from placewise.sources.directory import (
+    city_pages,
+    harvest,
+    listed_names,
+    page_urls,
+    pages_until_empty,
+    state_pages,
+)
+from placewise.sources.tables import Tables
 from tests.helpers import plan_of, stored_plans, table
-from tests.odd_tables import START
+from tests.odd_tables import START, page, url
 from tests.plain import files as plain
 
 CARD = '<div class="card-header">'
@@ -97,3 +106,52 @@ def test_only_wanted_pages_are_parsed_after_one_shuffle(spark, odd, monkeypatch,
         names = {row.name for row in open_run(spark, odd.folder).listed_names.collect()}
     assert names == set(odd.neighbourhoods)
     assert len(re.findall(r"\) Exchange\nInput .*\bhtml#", "".join(plans))) == 1
+
+
+def html_scan(plans):
+    """The description of the one scan that reads the pages' HTML."""
+    (scan,) = filter(re.compile("ReadSchema: .*html").search, "\n\n".join(plans).split("\n\n"))
+    return scan
+
+
+def test_the_url_prefix_reaches_the_scan_that_reads_html(spark, odd, configure, either_plan):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with stored_plans() as plans:
+        open_run(spark, odd.folder).listed_names.count()
+    assert "StringStartsWith(url,https://directory.example/mg/)" in html_scan(plans)
+
+
+def test_a_laid_out_crawl_is_read_only_where_the_cities_lie(spark, odd, tmp_path):
+    partition_directory_pages(spark, odd.folder, str(tmp_path))
+    fetches = Tables(spark, str(tmp_path)).read("directory_pages")
+    assert sorted(harvest(fetches).collect()) == sorted(odd.harvest)
+
+    latest, wanted = state_pages(fetches), url("belo-horizonte", 1)
+    others = [p for p in tmp_path.rglob("part-*.parquet") if wanted not in urls_in(p)]
+    for path in others:
+        path.write_text("Reading this file would fail.")
+    cities = table(spark, [("belo horizonte",)], "city_key string")
+    names = listed_names(cities, pages_until_empty(city_pages(cities, fetches, latest)))
+    assert {row.name for row in names.collect()} == set(odd.listed("belo horizonte").items)
+    assert len(others) > 3
+    assert city_pages(cities.limit(0), fetches, latest).collect() == []
+
+
+def urls_in(path):
+    return pq.ParquetFile(path).read(["url"])["url"].to_pylist()
+
+
+def test_any_partitions_prune_even_under_clashing_names(spark, tmp_path):
+    rows = [
+        (1, url("ipira", 1), START, page("Antigo"), "superseded", 1),
+        (2, url("ipira", 1), START, page("Centro"), "done", 2),
+        (3, url("ipira", 2), START, page("Tibery"), None, 2),
+    ]
+    ddl = "fetch_id int, url string, fetched_at timestamp_ntz, html string, state string, crawl int"
+    table(spark, rows, ddl).write.parquet(f"{tmp_path}/crawl", partitionBy=["crawl", "state"])
+    fetches = spark.read.parquet(f"{tmp_path}/crawl")
+    latest = state_pages(fetches)
+    next(tmp_path.glob("crawl/crawl=1/*/*.parquet")).write_text("Reading this file would fail.")
+    pages = city_pages(table(spark, [("ipira",)], "city_key string"), fetches, latest)
+    found = pages.select("state", "page", "items").collect()
+    assert sorted(found) == [("mg", 1, ["Centro"]), ("mg", 2, ["Tibery"])]
