@@ -53,13 +53,13 @@ class Canon:
         if self.store is None or (self._is_new and VECTOR in self._built.columns):
             return NameMatcher(self._built, self.encoder)
         embedded = self.store.with_vectors(self.kind, self.entries, self.encoder)
-        return NameMatcher(no_larger_than(embedded, self.entries), self.encoder)
+        return NameMatcher(embedded, self.encoder)
 
     @stage
     def _built(self) -> DataFrame:
         """New entries; with their vectors if the store has none, so that matching need not wait."""
         entries = self.build()
-        if self.store and not self.store.has_vectors(self.kind, self.encoder):
+        if self.store and not self.store.vectors(self.kind, self.encoder).exists():
             entries = self.encoder.embed(entries, "key")
         return measured(entries, VECTOR)
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-import re
 from collections.abc import Callable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,26 +13,21 @@ from pyspark.sql import functions as F
 from placewise.encoders.base import Encoder
 from placewise.operators.dictionaries import apply_edits, numbered
 from placewise.operators.nearest import VECTOR
-from placewise.storage import files
-from placewise.storage.scratch import materialize
+from placewise.operators.sizes import measure, measured
+from placewise.storage.vectors import FILE_ROWS, VectorTable
 from placewise.storage.versions import SnapshotTable
 
-log = logging.getLogger(__name__)
-
-# What Spark says of files that are damaged, as opposed to out of reach for the moment.
-_DAMAGE = re.compile(
-    "is not a Parquet file|corrupted file|ChecksumException|ParquetDecodingException"
-    "|TProtocolException|FAILED_TO_UNCOMPRESS|UNABLE_TO_INFER_SCHEMA|UNRESOLVED_COLUMN"
-)
-
 
 class Store:
-    """A folder with `dictionaries/<kind>` and `vectors/<kind>/<encoder_id>`."""
+    """A folder with `dictionaries/<kind>` and `vectors/<kind>/<encoder_id>`.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A file of vectors holds at most `file_rows`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> None:
         self.spark = spark
         self.path = path
-        self._sound_vectors: set[str] = set()
+        self._file_rows = file_rows
 
     def dictionary(self, kind: str) -> SnapshotTable:
         """The versions of one dictionary."""
@@ -47,6 +41,21 @@ class Store:
         """Store a dictionary with its entries numbered, and return it as stored."""
         return self.dictionary(kind).replace(numbered(dictionary))
 
+    def extend(self, kind: str, entries: DataFrame) -> None:
+        """Append, in their order, the entries whose keys the stored dictionary lacks.
+
+        Stored entries are not written again, so giving the same entries twice writes nothing.
+        """
+        if not self.has_dictionary(kind):
+            self.save(kind, entries)
+            return
+        stored = self.dictionary(kind).read()
+        new = measured(entries.join(stored, "key", "left_anti"))
+        if measure(new).rows:
+            origin = {"origin": F.lit("built")} if "origin" in stored.columns else {}
+            placed = numbered(new).withColumns({"ord": F.col("ord") + stored.count(), **origin})
+            self.dictionary(kind).extend(placed)
+
     def load_or_build(
         self, kind: str, build: Callable[[], DataFrame], refresh: bool = False
     ) -> DataFrame:
@@ -63,66 +72,64 @@ class Store:
         own = edits.where(F.col("kind") == kind)
         return self.save(kind, apply_edits(self.dictionary(kind).read(), own))
 
+    def vectors(self, kind: str, encoder: Encoder) -> VectorTable:
+        """One encoder's vectors; those of another encoder are never read."""
+        path = f"{self.path}/vectors/{kind}/{encoder.encoder_id}"
+        return VectorTable(self.spark, path, self._file_rows)
+
     def with_vectors(self, kind: str, dictionary: DataFrame, encoder: Encoder) -> DataFrame:
         """Add the stored `vector` of each key to a dictionary, embedding the keys that have none.
 
         The dictionary decides which keys take part, so the vectors of removed keys do no harm.
+        The result is `measured`, so damage that shows only in reading is repaired here too.
         """
-        vectors = self.refresh_vectors(kind, dictionary, encoder)
-        return dictionary.join(vectors.select("key", VECTOR), "key")
 
-    def has_vectors(self, kind: str, encoder: Encoder) -> bool:
-        """Whether any run has begun to store vectors of this kind and encoder."""
-        return files.exists(self.spark, self.vectors_path(kind, encoder))
+        def joined() -> DataFrame:
+            vectors = self._refreshed(kind, dictionary, encoder, None)
+            return measured(dictionary.join(vectors.select("key", VECTOR), "key"), VECTOR)
 
-    def vectors_path(self, kind: str, encoder: Encoder) -> str:
-        """The folder of one encoder's vectors; those of another encoder are never read."""
-        return f"{self.path}/vectors/{kind}/{encoder.encoder_id}"
+        return self._with_repair(kind, encoder, joined)
 
     def refresh_vectors(
         self, kind: str, keys: DataFrame, encoder: Encoder, added_by: int | None = None
     ) -> DataFrame:
-        """Embed and append those of the distinct `key` values that the store lacks.
+        """Embed and append those of the distinct `key` values that no sound file holds.
 
         Keys that bring their `vector` are not embedded again. Returns all `(key, vector,
-        encoder_id, added_by)` rows. An append that stops midway leaves only whole files, and the
-        next one adds the rest. A damaged table is rebuilt; any other error in reading it is raised
-        and leaves it as it is.
+        encoder_id, added_by)` rows. Of the stored ones, only the keys are read.
         """
-        is_embedded = VECTOR in keys.columns
-        keys = keys.select("key", VECTOR) if is_embedded else keys.select("key")
-
-        def embedded(new_keys: DataFrame) -> DataFrame:
-            labels = {
-                "encoder_id": F.lit(encoder.encoder_id),
-                "added_by": F.lit(added_by).cast("bigint"),
-            }
-            return (new_keys if is_embedded else encoder.embed(new_keys, "key")).withColumns(labels)
-
-        path = self.vectors_path(kind, encoder)
-        stored = self._readable_vectors(path)
-        if stored is None:
-            stored = files.write_table(embedded(keys), path)
-            self._sound_vectors.add(path)
-            return stored
-        missing = materialize(keys.join(stored, "key", "left_anti"))
-        if missing.isEmpty():
-            return stored
-        embedded(missing).write.parquet(path, mode="append")
-        return self.spark.read.schema(stored.schema).parquet(path)
-
-    def _readable_vectors(self, path: str) -> DataFrame | None:
-        """The stored vectors unless they are absent or damaged. Each table is checked once."""
-        if not files.exists(self.spark, path):
-            return None
+        refreshed = partial(self._refreshed, kind, keys, encoder, added_by)
+        return self._with_repair(kind, encoder, refreshed)
+
+    def repair_vectors(self, kind: str, encoder: Encoder) -> list[str]:
+        """Check every file against its checksum, and embed the keys of the damaged ones again.
+
+        Returns the paths of those files, which no longer belong to the store.
+        """
+        damaged = self.vectors(kind, encoder).drop_damaged(thorough=True)
+        self.refresh_vectors(kind, self.dictionary(kind).read(), encoder)
+        return damaged
+
+    def _with_repair(self, kind: str, encoder: Encoder, step: Callable[[], DataFrame]) -> DataFrame:
+        """If a step fails and the checksums reveal damage, try it again without those files."""
         try:
-            stored = self.spark.read.parquet(path)
-            if path not in self._sound_vectors:
-                stored.select("key", VECTOR).write.format("noop").mode("append").save()
-        except (PySparkException, Py4JJavaError) as error:
-            if not _DAMAGE.search(str(error)):
+            return step()
+        except (PySparkException, Py4JJavaError):
+            if not self.vectors(kind, encoder).drop_damaged(thorough=True):
                 raise
-            log.warning("Rebuilding the unreadable vectors in %s (%s)", path, type(error).__name__)
-            return None
-        self._sound_vectors.add(path)
-        return stored
+        return step()
+
+    def _refreshed(
+        self, kind: str, keys: DataFrame, encoder: Encoder, added_by: int | None
+    ) -> DataFrame:
+        table, is_embedded = self.vectors(kind, encoder), VECTOR in keys.columns
+        missing = keys.select("key", VECTOR) if is_embedded else keys.select("key")
+        table.drop_damaged()
+        if (stored := table.read()) is not None:
+            missing = measured(missing.join(stored, "key", "left_anti"), VECTOR)
+            if not measure(missing, VECTOR).rows:
+                return stored
+        labels = {"encoder_id": F.lit(encoder.encoder_id), "added_by": F.lit(added_by).cast("long")}
+        embedded = missing if is_embedded else encoder.embed(missing, "key")
+        table.append(embedded.withColumns(labels))
+        return table.read()
