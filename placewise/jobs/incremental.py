@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from operator import methodcaller
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.concurrency import in_parallel
 from placewise.config import ESTIMATES
 from placewise.encoders.base import Encoder, weight_rows
 from placewise.encoders.spelling import SPELLING
 from placewise.jobs.common import RESULT_COLUMNS, open_run, open_store
+from placewise.operators.cleaning import clean_rows
 from placewise.operators.dictionaries import CITIES, apply_edits
 from placewise.operators.matching import NameMatcher
 from placewise.plans import incremental
 from placewise.plans.growth import GrowingDictionary
+from placewise.plans.normalization import Normalization
 from placewise.sources.dictionary_files import dictionary_entries
 from placewise.sources.tables import Tables
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import materialize, work_folder
 from placewise.storage.versions import SnapshotTable
 
@@ -37,13 +41,13 @@ def upsert_normalized_listings(
     """Merge each month's deliveries into a table with the current version of every listing."""
     work, run = work_folder(spark, work_dir), open_run(spark, data_dir)
     without_id = run.listings.where(F.isnull("id"))
-    normalized, _ = in_parallel(
-        spark,
-        lambda: run.normalized.select(*RESULT_COLUMNS, "delivered_at", "atualizado_em"),
-        lambda: write_table(without_id, f"{work}/quarantine/listings_without_id"),
-    )
+    publish_table(without_id, f"{work}/quarantine/listings_without_id")
+
+    def normalized(listings: DataFrame) -> DataFrame:
+        return run.with_estimates(listings).select(*RESULT_COLUMNS, "delivered_at", "atualizado_em")
+
     table = incremental.current_listings(spark, f"{work}/current_listings")
-    for load in incremental.monthly_loads(normalized, f"{work}/loads/listings", table.loads()):
+    for load in _loads(run, normalized, f"{work}/loads/listings", table.loads()):
         incremental.upsert_listings(table, load.number, load.rows)
     return table.read().select("id", "row_idx", "id_modalidade", "status", *ESTIMATES, "n_versions")
 
@@ -54,8 +58,8 @@ def extend_match_cache(
     """Grow a table of city matches month by month, so each load matches only unseen names."""
     work, run = work_folder(spark, work_dir), open_run(spark, data_dir)
     cache = incremental.match_cache(spark, f"{work}/match_cache")
-    deliveries = run.listings.select("row_idx", "cidade", "delivered_at")
-    for load in incremental.monthly_loads(deliveries, f"{work}/loads/typed_cities", cache.loads()):
+    narrowed = methodcaller("select", "row_idx", "cidade", "delivered_at")
+    for load in _loads(run, narrowed, f"{work}/loads/typed_cities", cache.loads()):
         incremental.extend_cache(cache, load, run.city_matcher)
     return cache.read()
 
@@ -70,8 +74,8 @@ def grow_neighbourhood_dictionary(
     work = f"{work_folder(spark, work_dir)}/growing"
     run = open_run(spark, data_dir, open_store(spark, work))
     growing = GrowingDictionary(run, work)
-    deliveries = run.listings.select("row_idx", "cidade", "bairro", "delivered_at")
-    for load in incremental.monthly_loads(deliveries, f"{work}/loads", growing.listings.loads()):
+    narrowed = methodcaller("select", "row_idx", "cidade", "bairro", "delivered_at")
+    for load in _loads(run, narrowed, f"{work}/loads", growing.listings.loads()):
         growing.add(*load)
     return growing.result()
 
@@ -87,3 +91,13 @@ def rematch_after_dictionary_change(
     edits = dictionary_entries(run.source("dictionary_files").where(F.col("kind") == CITIES))
     added = apply_edits(run.city_dictionary, edits).where(F.col("origin") == "added")
     return incremental.rematch(matches, NameMatcher(materialize(added.drop("origin"))))
+
+
+def _loads(
+    run: Normalization, prepare: Callable[[DataFrame], DataFrame], folder: str, done: list[int]
+) -> Iterator[incremental.Load]:
+    """The monthly loads of the cleaned and prepared listings that no earlier call has merged."""
+    path = run.sources.path("listings")
+    return incremental.delivered_loads(
+        run.spark, path, lambda raw: prepare(clean_rows(raw)), folder, done
+    )

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.concurrency import in_parallel
 from placewise.operators.dictionaries import NEIGHBOURHOODS, neighbourhood_dictionary
 from placewise.operators.lookup import lookup_join
-from placewise.operators.matching import NameMatcher, match_neighbourhoods, with_city_key
+from placewise.operators.matching import (
+    NameMatcher,
+    match_neighbourhoods,
+    typed_neighbourhoods,
+    with_city_key,
+)
 from placewise.operators.matrices import VECTOR
-from placewise.operators.sizes import measured, no_larger_than
+from placewise.operators.sizes import measure, measured, no_larger_than
+from placewise.operators.skew import USES, skew_joins
 from placewise.plans.normalization import Normalization
-from placewise.storage.versions import AppendTable, MergedTable, latest_by
+from placewise.storage.merged import MergedTable, latest_by
+from placewise.storage.versions import AppendTable
 
 _MATCH = ("bairro", "bairro_estimado", "distance")
 
@@ -24,12 +33,16 @@ class GrowingDictionary:
     `run` lends its city matcher, its directory and its store, but not its listings. The tables in
     `folder` each count a load once, and the last one written marks it as done. So a load that
     stops midway is finished by giving it again.
+
+    A load of known cities and names reads just the buckets of those names, and writes only its
+    listings. Only a name never typed before is compared with the whole dictionary, and only a name
+    new to the dictionary with the stored matches. Nothing that is stored is written again for it.
     """
 
     def __init__(self, run: Normalization, folder: str) -> None:
         self._run = run
         self._cities = AppendTable(run.spark, f"{folder}/cities")
-        self._names = AppendTable(run.spark, f"{folder}/names")
+        self._names = MergedTable(run.spark, f"{folder}/names", ["key"], _first_listed)
         self._matches = MergedTable(run.spark, f"{folder}/matches", ["bairro"], latest_by("bairro"))
         self.listings = AppendTable(run.spark, f"{folder}/listings")
 
@@ -37,19 +50,23 @@ class GrowingDictionary:
         """Take in one load of cleaned listings. One that is done already changes nothing."""
         if load in self.listings.loads():
             return
-        run = self._run
-        matched = with_city_key(listings, run.city_matcher)
-        added = self._harvest_new_cities(load, matched)
-        if not (run.store.has_dictionary(NEIGHBOURHOODS) and added.isEmpty()):
-            run.store.save(NEIGHBOURHOODS, self._names.read())
-
-        typed = matched.select("bairro").dropna().distinct()
-        changes = self._changed_matches(load, typed).withColumn("changed_month", F.lit(month))
-        self._matches.merge(load, changes.withColumn("load", F.lit(load)))
-        estimates = self._matches.read().join(typed, "bairro").select("bairro", "bairro_estimado")
-        rows = lookup_join(matched, measured(estimates), "bairro")
+        matched, typed = in_parallel(
+            self._run.spark,
+            lambda: with_city_key(listings, self._run.city_matcher),
+            lambda: measured(typed_neighbourhoods(listings).toDF("bairro", USES)),
+        )
+        names = no_larger_than(typed.select("bairro"), typed)
+        if load not in self._matches.loads():
+            changes = self._changed_matches(names, self._harvest_new_cities(load, matched))
+            if changes is not None:
+                labels = {"changed_month": F.lit(month), "load": F.lit(load)}
+                self._matches.merge(load, changes.withColumns(labels))
+
+        estimates = self._matches.read_matching(names).select("bairro", "bairro_estimado")
+        lookup = measured(typed.join(estimates, "bairro")), ["bairro"]
         first = F.col("bairro_estimado").alias("first_estimate")
         own_load = F.lit(load).alias("first_load")
+        rows = skew_joins(matched, [lookup], "row_idx")
         self.listings.append(load, rows.select("row_idx", "city_key", "bairro", first, own_load))
 
     def result(self) -> DataFrame:
@@ -59,30 +76,46 @@ class GrowingDictionary:
         columns = ["row_idx", "city_key", "bairro", "first_estimate", "bairro_estimado"]
         return rows.select(*columns, revised.alias("revised_month"))
 
-    def _harvest_new_cities(self, load: int, matched: DataFrame) -> DataFrame:
-        """Record the cities that no earlier load had, and return the names that they add."""
-
-        def unseen(rows: DataFrame, table: AppendTable, key: str) -> DataFrame:
-            earlier = table.read_before(load)
-            return table.append(load, rows.join(earlier, key, "left_anti") if earlier else rows)
-
+    def _harvest_new_cities(self, load: int, matched: DataFrame) -> DataFrame | None:
+        """Store the names that cities never seen before add, and return them with their vectors."""
+        run, earlier = self._run, self._cities.read_before(load)
         cities = matched.groupBy("city_key").agg(F.min("row_idx").alias("first_row")).dropna()
-        listed = self._run.names_listed_by(unseen(cities, self._cities, "city_key"))
-        order = F.struct(F.lit(load).alias("load"), "ord")
-        return unseen(neighbourhood_dictionary(listed).withColumn("ord", order), self._names, "key")
-
-    def _changed_matches(self, load: int, typed: DataFrame) -> DataFrame:
+        unseen = cities.join(earlier, "city_key", "anti") if earlier else cities
+        new = self._cities.append(load, unseen)
+        if earlier and new.isEmpty():
+            return None
+
+        listed = neighbourhood_dictionary(run.names_listed_by(new))
+        listed = measured(listed.withColumn("ord", F.struct(F.lit(load).alias("load"), "ord")))
+        self._names.merge(load, listed)
+        known = self._names.read_matching(no_larger_than(listed.select("key"), listed))
+        added = measured(run.encoder.embed(known.where(F.col("ord.load") == load), "key"), VECTOR)
+        in_parallel(
+            run.spark,
+            lambda: run.store.extend(NEIGHBOURHOODS, no_larger_than(added.drop(VECTOR), added)),
+            lambda: run.store.refresh_vectors(NEIGHBOURHOODS, added, run.encoder),
+        )
+        return added if measure(added, VECTOR).rows else None
+
+    def _changed_matches(self, typed: DataFrame, added: DataFrame | None) -> DataFrame | None:
         """New names meet the whole dictionary; known ones only the added names, which lose ties."""
-        store, encoder = self._run.store, self._run.encoder
-        entries = measured(store.with_vectors(NEIGHBOURHOODS, self._names.read(), encoder), VECTOR)
-        whole = NameMatcher(entries, encoder)
-        if not self._matches.loads():
-            return match_neighbourhoods(typed, whole).select(*_MATCH)
-        known = self._matches.read()
-        new = match_neighbourhoods(typed.join(known, "bairro", "left_anti"), whole)
-        inexact = known.where(~F.col("distance").eqNullSafe(0.0))
-        inexact = inexact.select("bairro", F.col("distance").alias("old_distance"))
-        is_nearer = F.coalesce(F.col("distance") < F.col("old_distance"), F.isnotnull("distance"))
-        added = no_larger_than(entries.where(F.col("ord.load") == load), entries)
-        moved = match_neighbourhoods(inexact, NameMatcher(added, encoder)).where(is_nearer)
-        return new.select(*_MATCH).union(moved.select(*_MATCH))
+        store, encoder, changes = self._run.store, self._run.encoder, []
+        is_first = not self._matches.loads()
+        if not is_first:
+            typed = measured(typed.join(self._matches.read_matching(typed), "bairro", "anti"))
+        if is_first or measure(typed).rows:
+            dictionary = store.dictionary(NEIGHBOURHOODS).read()
+            whole = NameMatcher(store.with_vectors(NEIGHBOURHOODS, dictionary, encoder), encoder)
+            changes.append(match_neighbourhoods(typed, whole).select(*_MATCH))
+        if added and not is_first:
+            inexact = self._matches.read().where(~F.col("distance").eqNullSafe(0.0))
+            inexact = inexact.select("bairro", F.col("distance").alias("old_distance"))
+            is_nearer = F.nvl(F.col("distance") < F.col("old_distance"), F.isnotnull("distance"))
+            rematched = match_neighbourhoods(inexact, NameMatcher(added, encoder))
+            changes.append(rematched.where(is_nearer).select(*_MATCH))
+        return reduce(DataFrame.union, changes) if changes else None
+
+
+def _first_listed(entries: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct("value", "ord"), "ord").alias("first")
+    return entries.groupBy("key").agg(first).select("key", "first.*")

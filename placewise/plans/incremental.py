@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -14,11 +14,14 @@ from placewise.functions.columns import month_of, quoted
 from placewise.functions.text import fold_key
 from placewise.operators.dictionaries import CITIES
 from placewise.operators.matching import NameMatcher, match_cities
+from placewise.operators.sizes import measured, no_larger_than
+from placewise.sources.deliveries import new_deliveries
 from placewise.sources.gazetteer import municipalities
 from placewise.storage.files import write_table
-from placewise.storage.scratch import materialize
+from placewise.storage.merged import MergedTable
+from placewise.storage.scratch import materialize, work_folder
 from placewise.storage.store import Store
-from placewise.storage.versions import AppendTable, MergedTable, SnapshotTable
+from placewise.storage.versions import AppendTable, SnapshotTable
 
 _NO_MONTH = date(1900, 1, 1)
 
@@ -29,6 +32,21 @@ class Load(NamedTuple):
     rows: DataFrame
 
 
+def delivered_loads(
+    spark: SparkSession,
+    path: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    folder: str,
+    done: Collection[int],
+) -> Iterator[Load]:
+    """The `monthly_loads` of the `prepare`d rows of a table, opening only the files that are new.
+
+    The files count as taken in once the last load has been handed out and dealt with.
+    """
+    with new_deliveries(spark, path, f"{folder}/files") as rows:
+        yield from monthly_loads(prepare(rows), folder, done)
+
+
 def monthly_loads(rows: DataFrame, folder: str, done: Collection[int]) -> Iterator[Load]:
     """Split the rows that no earlier load had by the month of `delivered_at`, oldest first.
 
@@ -43,9 +61,12 @@ def monthly_loads(rows: DataFrame, folder: str, done: Collection[int]) -> Iterat
         month = entries.agg(F.max("month")).first()[0] or _NO_MONTH
         yield Load(number, month, rows.join(entries, "row_idx", "left_semi").drop("month"))
 
-    new = rows.join(ledger.read(), "row_idx", "left_anti") if recorded else rows
+    if recorded:
+        # New files mostly continue the row numbers, so the scan skips nearly all of the ledger.
+        ends = rows.agg(F.min("row_idx"), F.max("row_idx")).first()
+        rows = rows.join(ledger.read().where(F.col("row_idx").between(*ends)), "row_idx", "anti")
     # With one folder per month, all loads together read the new rows only once.
-    staged = write_table(new, f"{folder}/staging", "month")
+    staged = write_table(rows, work_folder(rows.sparkSession), "month")
     months = sorted(month for (month,) in staged.select("month").distinct().collect())
     for number, month in enumerate(months if recorded or months else [_NO_MONTH], len(recorded)):
         own = staged.where(F.col("month") == month)
@@ -75,9 +96,9 @@ def current_listings(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, ["id"], current_versions)
 
 
-def upsert_listings(table: MergedTable, load: int, listings: DataFrame) -> DataFrame:
+def upsert_listings(table: MergedTable, load: int, listings: DataFrame) -> None:
     """Merge a load into the `current_listings`. An older version never replaces a newer one."""
-    return table.merge(load, listings.withColumn("n_versions", F.lit(1)))
+    table.merge(load, listings.withColumn("n_versions", F.lit(1)))
 
 
 def match_cache(spark: SparkSession, path: str) -> MergedTable:
@@ -95,18 +116,21 @@ def match_cache(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, ["cidade"], combine)
 
 
-def extend_cache(cache: MergedTable, load: Load, matcher: NameMatcher) -> DataFrame:
+def extend_cache(cache: MergedTable, load: Load, matcher: NameMatcher) -> None:
     """Merge a load of listings into the `match_cache`, matching only the names that it lacks."""
     if load.number in cache.loads():
-        return cache.read()
+        return
     names = load.rows.groupBy("cidade").agg(
         F.lit(load.month).alias("first_month"),
         F.lit(load.month).alias("last_month"),
         F.count("*").alias("n_listings"),
     )
-    new = names.join(cache.read(), "cidade", "left_anti") if cache.loads() else names
-    matches = match_cities(new.select("cidade"), matcher).select("cidade", "city_key", "distance")
-    return cache.merge(load.number, names.join(matches, "cidade", "left"))
+    names = measured(names)
+    new = no_larger_than(names.select("cidade"), names)
+    if cache.loads():
+        new = new.join(cache.read_matching(new), "cidade", "left_anti")
+    matches = match_cities(new, matcher).select("cidade", "city_key", "distance")
+    cache.merge(load.number, names.join(matches, "cidade", "left"))
 
 
 def refresh_city_vectors(store: Store, payloads: DataFrame, encoder: Encoder) -> DataFrame:

@@ -7,20 +7,11 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from placewise.operators.lookup import lookup_filter
 from placewise.storage import files
 
-# A run is rewritten only together with later ones that have this many times its bytes.
-_COMPACTION_RATIO = 3
-
 
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -50,16 +41,27 @@ class _NumberedFolders:
 
 
 class SnapshotTable(_NumberedFolders):
-    """A table of which every load writes a complete new version; the latest one is current."""
+    """A table that is replaced by complete new versions, or extended. The latest one is current."""
 
     def read(self) -> DataFrame:
-        """The current version."""
-        return self._read(self.loads()[-1:])
+        """The current version, with the rows that were added to it."""
+        version, additions = self._read(self.loads()[-1:]), self._additions()
+        if not additions.loads():
+            return version
+        return version.unionByName(additions.read(), allowMissingColumns=True)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the current version and return them as stored."""
         return self._write(max(self.loads(), default=-1) + 1, rows)
 
+    def extend(self, rows: DataFrame) -> None:
+        """Add rows to the current version, without writing its own again."""
+        additions = self._additions()
+        additions.append(len(additions.loads()), rows)
+
+    def _additions(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/added-to-{self.loads()[-1]}")
+
 
 class AppendTable(_NumberedFolders):
     """A table to which every load adds rows."""
@@ -78,115 +80,3 @@ class AppendTable(_NumberedFolders):
         if files.is_committed(self.spark, self.folder(load)):
             return self._read([load])
         return self._write(load, rows)
-
-
-class _Run(NamedTuple):
-    first_load: int
-    last_load: int
-    bytes: int
-
-
-class MergedTable:
-    """A table with one row per `key`, to which a load adds only its own rows.
-
-    `combine` reduces any rows to one per key, and must give the same in any order or grouping. A
-    folder holds a run of loads, and reading combines the runs. Small runs are folded into a later
-    load's once they outweigh the run before them. So their number, and how often a row is written
-    again, grow only with the logarithm of the table's size.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        self.spark, self.path = spark, path
-        self._key, self._combine = key, combine
-        self._fields: dict[str, StructField] = {}
-
-    def loads(self) -> list[int]:
-        """The numbers of the committed loads, ascending."""
-        return sorted(self._first_loads)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._combine(self._rows_of(self._runs))
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a stored table of distinct `keys`, or parts of keys.
-
-        Files are sorted by key, so what lies outside the range of `keys` is not read.
-        """
-        rows = self._rows_of(self._runs)
-        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-        for name, ends in zip(keys.columns, ranges):
-            rows = rows.where(F.col(name).between(*ends))
-        return self._combine(lookup_filter(rows, keys))
-
-    def merge(self, load: int, rows: DataFrame) -> DataFrame:
-        """Add a load, unless it was merged before, and return the table. Numbers must ascend."""
-        if load in self._first_loads:
-            return self.read()
-        if load < (latest := max(self._first_loads, default=load)):
-            raise ValueError(f"Load {load} is older than load {latest} of {self.path}.")
-        kept = self._runs_to_keep()
-        if folded := self._runs[kept:]:
-            rows = self._rows_of(folded).unionByName(rows, allowMissingColumns=True)
-        first_load = folded[0].first_load if folded else load
-        folder = self._folder(first_load, load)
-        written = files.write_table(self._combine(rows).sortWithinPartitions(*self._key), folder)
-        if self._fields or not kept:
-            self._fields |= {field.name: field for field in written.schema}
-        self._runs[kept:] = [_Run(first_load, load, files.stored_bytes(self.spark, folder))]
-        self._first_loads[load] = first_load
-        return self.read()
-
-    @cached_property
-    def _first_loads(self) -> dict[int, int]:
-        """For each committed load, the first load of its run. The folders are listed only once."""
-        markers = files.glob(self.spark, f"{self.path}/loads-*/{files.COMMIT_MARKER}")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return {int(last): int(first) for _, first, last in names}
-
-    @cached_property
-    def _runs(self) -> list[_Run]:
-        """The runs that no later one contains, oldest first."""
-        runs = []
-        for last, first in sorted(self._first_loads.items(), reverse=True):
-            if not runs or last < runs[0].first_load:
-                size = files.stored_bytes(self.spark, self._folder(first, last))
-                runs.insert(0, _Run(first, last, size))
-        return runs
-
-    def _runs_to_keep(self) -> int:
-        later = sum(run.bytes for run in self._runs)
-        for at, run in enumerate(self._runs):
-            later -= run.bytes
-            if later >= _COMPACTION_RATIO * run.bytes:
-                return at
-        return len(self._runs)
-
-    def _folder(self, first_load: int, last_load: int) -> str:
-        return f"{self.path}/loads-{first_load}-{last_load}"
-
-    def _rows_of(self, runs: list[_Run]) -> DataFrame:
-        if not runs:
-            raise FileNotFoundError(f"No complete table is stored at {self.path}.")
-        folders = [self._folder(run.first_load, run.last_load) for run in runs]
-        if not self._fields:
-            every = [self._folder(run.first_load, run.last_load) for run in self._runs]
-            schema = self.spark.read.parquet(*every, mergeSchema=True).schema
-            self._fields = {field.name: field for field in schema}
-        return self.spark.read.schema(StructType([*self._fields.values()])).parquet(*folders)
-
-
-def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """A `combine` function that keeps, for each key, the row with the greatest `load`."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.drop(*key).columns), "load").alias("latest")
-        return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
-
-    return combine

@@ -9,7 +9,7 @@ from placewise.config import DIRECTORY, Directory
 from placewise.operators.sizes import measured
 from placewise.sources import directory as pages
 from placewise.sources.directory import PAGE, PLACE
-from placewise.storage.versions import MergedTable, latest_by
+from placewise.storage.merged import MergedTable, latest_by
 from placewise.streaming.base import StreamJob
 
 
@@ -23,8 +23,8 @@ class DirectoryHarvest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, directory: Directory = DIRECTORY) -> None:
         super().__init__(spark, folder)
         self._directory = directory
-        self._pages = MergedTable(spark, f"{folder}/pages", PAGE, pages.latest_fetches)
-        self._names = MergedTable(spark, f"{folder}/names", PAGE, latest_by(*PAGE))
+        self._pages = MergedTable(spark, f"{folder}/pages", PAGE, pages.latest_fetches, PLACE)
+        self._names = MergedTable(spark, f"{folder}/names", PAGE, latest_by(*PAGE), PLACE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return pages.place_fetches(stream, self._directory).drop(*PAGE)

@@ -1,14 +1,18 @@
 """What survives between runs, and what happens after one stops midway."""
 
+import os
+import re
+import shutil
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from placewise.cli import main
 from placewise.encoders.spelling import SPELLING
 from placewise.jobs.catalog import all_jobs
 from placewise.operators.dictionaries import CITIES
@@ -26,7 +30,7 @@ from placewise.storage.store import Store
 from placewise.storage.versions import SnapshotTable
 from tests import odd_tables
 from tests.comparison import assert_job_result
-from tests.helpers import files_below, table
+from tests.helpers import failing, files_below, stored_plans, table
 from tests.odd_tables import START
 
 VERSIONS = "id int, row_idx int, atualizado_em timestamp_ntz"
@@ -59,10 +63,6 @@ def keys_of(stored):
     return [row.key for row in stored.orderBy("ord").collect()]
 
 
-def failing(df):
-    return df.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())
-
-
 def test_a_dictionary_is_built_once_unless_refreshed(spark, store):
     built = store.load_or_build(CITIES, lambda: dictionary(spark, "b", "a"))
     assert sorted(built.collect()) == [("a", "A", 1), ("b", "B", 0)]
@@ -104,28 +104,102 @@ def test_each_key_is_embedded_once_per_encoder(spark, store):
     assert (first.seen, second.seen) == (["a", "b", "c"], ["a"])
 
 
-def test_damaged_vectors_are_rebuilt(spark, store):
-    entries = dictionary(spark, *"abcd")
-    before = sorted(store.with_vectors(CITIES, entries, SPELLING).collect())
-    # Deliberate damage, made up for this test.
-    max(Path(store.vectors_path(CITIES, SPELLING)).glob("*.parquet")).write_text("not Parquet")
-    next_run = Store(spark, store.path)
-    assert sorted(next_run.with_vectors(CITIES, entries, SPELLING).collect()) == before
+def test_extending_a_dictionary_writes_only_the_new_entries(spark, store, tmp_path):
+    store.extend(CITIES, dictionary(spark, "b", "a"))
+    first = files_below(tmp_path)
+    for keys in ("dac", "dac", "e"):
+        store.extend(CITIES, dictionary(spark, *keys))
+    entries = [(key, key.title(), place) for place, key in enumerate("badce")]
+    assert store.dictionary(CITIES).read().orderBy("ord").collect() == entries
+    assert first.items() < files_below(tmp_path).items()
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 5
+    assert keys_of(store.load_or_build(CITIES, lambda: dictionary(spark, "z"), True)) == ["z"]
+    assert keys_of(store.dictionary(CITIES).read()) == ["z"]
 
 
-def test_a_passing_read_error_leaves_the_vectors_intact(spark, store, tmp_path, monkeypatch):
-    store.refresh_vectors(CITIES, dictionary(spark, *"abcd"), SPELLING)
-    before = files_below(tmp_path)
+@pytest.fixture
+def filled(spark, tmp_path):
+    """A store of twelve vectors in four files, its encoder and its dictionary."""
+    store, encoder = Store(spark, f"{tmp_path}/store", file_rows=3), RecordingEncoder()
+    entries = store.save(CITIES, dictionary(spark, *"abcdefghijkl")).coalesce(1)
+    store.refresh_vectors(CITIES, entries, encoder)
+    encoder.seen.clear()
+    return store, encoder, entries
+
+
+def overwrite_in_place(path, keeps_time):
+    before = path.stat()
+    path.write_bytes(path.read_bytes()[::-1])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns + (0 if keeps_time else 10**9)))
+
+
+# Deliberate damage, made up for the tests.
+DAMAGE = {
+    "lost": Path.unlink,
+    "emptied": lambda path: path.write_bytes(b""),
+    "replaced": lambda path: path.write_text("not Parquet"),
+    "altered": lambda path: overwrite_in_place(path, keeps_time=False),
+    "altered without a trace": lambda path: overwrite_in_place(path, keeps_time=True),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_damage_to_one_file_embeds_only_its_keys_again(spark, filled, damage):
+    store, encoder, entries = filled
+    damaged, *others = map(Path, store.vectors(CITIES, encoder).file_paths())
+    its_keys = sorted(pq.read_table(damaged)["key"].to_pylist())
+    DAMAGE[damage](damaged)
+    repaired = Store(spark, store.path).with_vectors(CITIES, entries, encoder)
+    assert sorted(repaired.collect()) == sorted(SPELLING.embed(entries, "key").collect())
+    assert encoder.seen == its_keys and len(its_keys) == 3
+    assert [*map(Path, store.vectors(CITIES, encoder).file_paths())][:3] == others
+
+
+def test_a_routine_check_reads_no_vector_and_a_repair_reads_all(filled):
+    store, encoder, entries = filled
+    with stored_plans() as plans:
+        store.refresh_vectors(CITIES, entries, encoder)
+    assert not re.search("ReadSchema: .*vector", "".join(plans))
+
+    vectors = store.vectors(CITIES, encoder)
+    damaged = vectors.file_paths()[2]
+    overwrite_in_place(Path(damaged), keeps_time=True)
+    assert vectors.drop_damaged() == []
+    assert store.repair_vectors(CITIES, encoder) == [damaged] and len(encoder.seen) == 3
+    assert vectors.read().count() == 12 and Path(damaged).exists()
+
+
+def test_a_copied_store_and_a_damaged_manifest_cost_no_vector(spark, filled, tmp_path):
+    store, encoder, entries = filled
+    copy = Store(spark, shutil.copytree(store.path, f"{tmp_path}/copy", copy_function=shutil.copy))
+    assert copy.refresh_vectors(CITIES, entries, encoder).count() == 12
+    (manifest,) = Path(copy.path).rglob("1.json")
+    manifest.write_text('{"schema"')
+    assert copy.refresh_vectors(CITIES, entries, encoder).count() == 12 and encoder.seen == []
+
+
+def test_a_failed_append_or_a_passing_error_leaves_the_vectors_intact(spark, filled, monkeypatch):
+    store, encoder, entries = filled
+    before = files_below(Path(store.path))
+    with pytest.raises(Exception, match="is not true"):
+        store.vectors(CITIES, encoder).append(failing(store.vectors(CITIES, encoder).read()))
 
-    def time_out(writer):
+    def time_out(df):
         raise PySparkException("java.net.SocketTimeoutException: Read timed out")
 
-    monkeypatch.setattr(DataFrameWriter, "save", time_out)
-    with pytest.raises(PySparkException, match="timed out"):
-        Store(spark, store.path).refresh_vectors(CITIES, dictionary(spark, "a"), SPELLING)
-    assert files_below(tmp_path) == before
-    # The run that has checked the table once does not read all of it again.
-    assert store.refresh_vectors(CITIES, dictionary(spark, "a"), SPELLING).count() == 4
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="timed out"):
+        patch.setattr(type(entries), "checkpoint", time_out)
+        store.with_vectors(CITIES, entries, encoder)
+    assert files_below(Path(store.path)) == before
+    assert store.with_vectors(CITIES, entries, encoder).count() == 12 and encoder.seen == []
+
+
+def test_the_command_line_repairs_a_store(spark, store, capsys):
+    store.refresh_vectors(CITIES, store.save(CITIES, dictionary(spark, "a")), SPELLING)
+    Path(store.vectors(CITIES, SPELLING).file_paths()[-1]).unlink()
+    main(["repair-vectors", f"--store={store.path}"])
+    assert capsys.readouterr().out == "cidades: 1 damaged files replaced\n"
+    assert store.vectors(CITIES, SPELLING).read().count() == 1
 
 
 @pytest.mark.parametrize("name", ["upsert_normalized_listings", "extend_match_cache"])
@@ -154,7 +228,8 @@ def test_small_loads_leave_the_large_one_alone_and_are_compacted(spark, tmp_path
     upsert_listings(current_listings(spark, str(tmp_path)), 0, versions)
     large = files_below(tmp_path)
     for load in range(1, 10):
-        merged = upsert_listings(current_listings(spark, str(tmp_path)), load, versions.limit(load))
+        upsert_listings(current_listings(spark, str(tmp_path)), load, versions.limit(load))
+    merged = current_listings(spark, str(tmp_path)).read()
     assert merged.agg(F.count("*"), F.sum("n_versions")).first() == (50_000, 50_045)
 
     added = files_below(tmp_path).items() - large.items()
@@ -171,7 +246,8 @@ def test_loads_are_atomic_and_count_once(spark, tmp_path):
     assert current.read().collect() == [(7, 1, START, 1)]
 
     for load, rows in [(3, older), (3, older), (1, newer)]:
-        assert upsert_listings(current, load, rows).collect() == [(7, 1, START, 2)]
+        upsert_listings(current, load, rows)
+        assert current.read().collect() == [(7, 1, START, 2)]
     with pytest.raises(ValueError, match="older than load 3"):
         upsert_listings(current, 2, older)
 
