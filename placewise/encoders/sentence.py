@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from placewise.functions.arrays import usable_or_null
 from placewise.functions.columns import quoted
 from placewise.operators.matrices import unit_rows
 from placewise.operators.nearest import VECTOR
-from placewise.session import TASK_BYTES, size_limit
 from placewise.storage.files import arrow_uri, exists
+from placewise.storage.scratch import work_folder
 
 Model = Callable[[list[str]], np.ndarray]
 
@@ -80,22 +81,38 @@ def onnx_encoder(
 def table_encoder(models: DataFrame, width: int = 384, window_tokens: int = 256) -> ModelEncoder:
     """Like `onnx_encoder`, for the `network` and `tokenizer` of a table's greatest `model_id`.
 
-    The model is broadcast, so it must fit `spark.placewise.taskBytes`.
+    The model reaches the executors through the shared folder, so its size does not matter.
     """
-    spark, size = models.sparkSession, F.octet_length("network") + F.octet_length("tokenizer")
-    model_id, model_bytes = models.agg(F.max("model_id"), F.max_by(size, "model_id")).first()
-    if model_id is None:
-        raise ValueError("The table holds no sentence model.")
-    if model_bytes > size_limit(spark, TASK_BYTES):
-        raise ValueError(f"Model {model_id} exceeds {TASK_BYTES}; give it as a folder of files.")
-    chosen = models.where(F.col("model_id") == model_id).first()
-    contents = bytes(chosen.network), chosen.tokenizer.encode()
-    shared, digest = spark.sparkContext.broadcast(contents), sha256(b"".join(contents)).hexdigest()
+    folder = work_folder(models.sparkSession)
+    export_model(models, folder)
+    return onnx_encoder(models.sparkSession, folder, width, window_tokens)
 
-    def load() -> Model:
-        return _load_onnx(*shared.value, width, window_tokens)
 
-    return ModelEncoder(f"onnx-{digest[:16]}-{window_tokens}", width, load)
+def export_model(models: DataFrame, folder: str) -> None:
+    """Write the files of a table's greatest `model_id` into a new folder, for `onnx_encoder`.
+
+    The task that reads the row writes them. Each appears whole, even if the task is run twice.
+    """
+    model_id = models.agg(F.max("model_id")).first()[0]
+    if model_id is None:
+        raise ValueError("The table holds no sentence model.")
+    if exists(models.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists already.")
+    uri = arrow_uri(models.sparkSession, folder)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            file_system.create_dir(root)
+            for name, contents in zip(_ONNX_FILES, batch.columns):
+                draft = f"{root}/_{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft) as file:
+                    file.write(contents[0].as_buffer())
+                file_system.move(draft, f"{root}/{name}")
+            yield batch.select(["model_id"])
+
+    chosen = models.where(F.col("model_id") == model_id).select("network", "tokenizer", "model_id")
+    chosen.mapInArrow(write_files, chosen.select("model_id").schema).collect()
 
 
 def sentence_transformer_encoder(name: str, width: int = 384) -> ModelEncoder:

@@ -3,9 +3,10 @@
 import numpy as np
 import onnxruntime
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from placewise.encoders.sentence import onnx_encoder, table_encoder
+from placewise.encoders.sentence import export_model, onnx_encoder, table_encoder
 from placewise.jobs.common import RESULT_COLUMNS
 from placewise.jobs.normalize import normalize_with_sentence_model
 from tests.plain.dataset import Dataset
@@ -58,11 +59,21 @@ def test_text_beyond_the_model_window_counts(models):
     assert whole == pytest.approx(first + second, abs=1e-4)
 
 
-def test_an_absent_or_oversized_model_is_refused(models, tiny_limits):
+def test_an_absent_model_or_a_used_folder_is_refused(models, tmp_path):
     with pytest.raises(ValueError, match="no sentence model"):
         table_encoder(models.limit(0))
-    with pytest.raises(ValueError, match="exceeds"):
-        table_encoder(models)
+    with pytest.raises(FileExistsError):
+        export_model(models, str(tmp_path))
+
+
+def test_a_model_beyond_every_limit_is_never_broadcast(
+    spark, models, plain_vectors, tiny_limits, monkeypatch
+):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", pytest.fail)
+    older = models.withColumns({"model_id": F.lit(-1), "network": F.lit(b"superseded")})
+    names = spark.createDataFrame(list(enumerate(TEXTS)), "n int, name string")
+    rows = table_encoder(older.union(models)).embed(names, "name").collect()
+    assert np.array([row.vector for row in rows]) == pytest.approx(plain_vectors(TEXTS), abs=1e-5)
 
 
 def test_the_run_gives_each_name_its_nearest_by_the_model(spark, data, plain_vectors):
