@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from placewise.config import Directory, ListingRules
+from placewise.plans.corrections import StoredResult
 from placewise.plans.normalization import Normalization
 from placewise.plans.runs import normalize_export_folder, normalize_table
 from placewise.sources.tables import Tables
@@ -15,6 +16,7 @@ __all__ = [
     "ListingRules",
     "Normalization",
     "Store",
+    "StoredResult",
     "Tables",
     "normalize_export_folder",
     "normalize_table",

@@ -14,11 +14,12 @@ from placewise.encoders.sentence import onnx_encoder, sentence_transformer_encod
 from placewise.encoders.spelling import SPELLING
 from placewise.jobs.catalog import all_jobs
 from placewise.operators.dictionaries import CITIES, NEIGHBOURHOODS
+from placewise.plans.corrections import StoredResult
 from placewise.plans.runs import load_exported_dictionaries, normalize_table
 from placewise.session import build_session
 from placewise.sources.dictionary_files import read_dictionary
 from placewise.storage.export import write_csv, write_dictionary_json
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.store import Store
 
 
@@ -48,9 +49,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--url-template", default=DIRECTORY.url_template, help="the URL of a directory page")
     option("--state", default=DIRECTORY.state, help="the state to look cities up in")
     option("--csv", help="also export the result, in source order, to this folder")
-    model = normalize.add_mutually_exclusive_group().add_argument
-    model("--model-dir", help="match by this ONNX sentence model instead of by spelling")
-    model("--model-name", help="match by this model of the sentence-transformers package")
+
+    review = commands.add_parser("apply-reviews", help="write reviewers' verdicts into a result")
+    review.set_defaults(command=_apply_reviews)
+    review.add_argument("reviews", help="a Parquet table of reviews")
+    review.add_argument("output", help="the result of an earlier `normalize`")
+    review.add_argument("--row-column", default=LISTING_RULES.row_column)
+
+    repair = commands.add_parser("repair-vectors", help="check all stored vectors and mend them")
+    repair.set_defaults(command=_repair_vectors)
+    repair.add_argument("--store", required=True)
+
+    for command in (normalize, repair):
+        model = command.add_mutually_exclusive_group().add_argument
+        model("--model-dir", help="embed by this ONNX sentence model instead of by spelling")
+        model("--model-name", help="embed by this model of the sentence-transformers package")
 
     load = commands.add_parser("import-dictionary", help="put a JSON dictionary into a store")
     load.set_defaults(command=_import_dictionary)
@@ -106,6 +119,19 @@ def _encoder(spark: SparkSession, arguments: argparse.Namespace) -> Encoder:
     return sentence_transformer_encoder(arguments.model_name) if arguments.model_name else SPELLING
 
 
+def _apply_reviews(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    result = StoredResult(spark, arguments.output, arguments.row_column)
+    result.apply(spark.read.parquet(arguments.reviews))
+
+
+def _repair_vectors(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store)
+    encoder = _encoder(store.spark, arguments)
+    for kind in filter(store.has_dictionary, (CITIES, NEIGHBOURHOODS)):
+        print(f"{kind}: {len(store.repair_vectors(kind, encoder))} damaged files replaced")
+
+
 def _import_dictionary(arguments: argparse.Namespace) -> None:
     spark = build_session()
     Store(spark, arguments.store).save(arguments.kind, read_dictionary(spark, arguments.file))
@@ -131,7 +157,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job}: {error}") from None
     result = job(build_session(arguments.job), arguments.data_dir, **options)
     if arguments.output:
-        write_table(result, arguments.output)
+        publish_table(result, arguments.output)
     else:
         result.show()
 

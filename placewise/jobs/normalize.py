@@ -12,10 +12,13 @@ from placewise.encoders.sentence import onnx_encoder, table_encoder
 from placewise.functions.columns import constant, select_or_null
 from placewise.jobs.common import CORE_COLUMNS, RESULT_COLUMNS, open_store
 from placewise.jobs.dictionaries import merge_dictionary_edits
+from placewise.plans.corrections import CORRECTIONS, StoredResult
 from placewise.plans.runs import ALL_FIELDS, normalize_export_folder, normalize_table
 from placewise.sources.listing_files import EXPORT_SCHEMA, ExportSchema
 from placewise.sources.tables import Tables
 from placewise.storage.export import read_csv, write_csv, write_text_files
+from placewise.storage.files import is_committed
+from placewise.storage.outputs import result_folder
 from placewise.storage.scratch import work_folder
 
 _RECORD_COLUMNS = ("row_idx", "file_id", "pos", *CORE_COLUMNS)
@@ -123,6 +126,22 @@ def normalize_with_sentence_model(
     return result.select(*RESULT_COLUMNS)
 
 
+def apply_match_reviews(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the reviewers' verdicts into the stored result, where they override the estimates.
+
+    The listings are normalised first unless `work_dir` has their result. A listing takes the labels
+    of its latest review, and keeps them when it is normalised again.
+    """
+    work = work_folder(spark, work_dir)
+    path = f"{work}/normalized/listings"
+    if not is_committed(spark, result_folder(spark, path)):
+        _normalize(spark, data_dir, "listings", work)
+    corrected = StoredResult(spark, path).apply(Tables(spark, data_dir).read("match_reviews"))
+    return corrected.select("row_idx", *ESTIMATES, *CORRECTIONS)
+
+
 def export_results_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
