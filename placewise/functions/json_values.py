@@ -81,6 +81,11 @@ def json_type(value: Column) -> Column:
     return F.when(value["kind"].isin(*NUMBER_KINDS), "number").otherwise(value["kind"])
 
 
+def variant_kind(variant: str) -> Column:
+    """The kind of the value in a variant column."""
+    return F.expr(_kind_of(quoted(variant)))
+
+
 def as_string(value: Column) -> Column:
     """A JSON string, decoded; null for any other value."""
     return _text_if(value, "string")
@@ -159,11 +164,14 @@ def _without_variants(value: str, shape: T.DataType) -> str:
             for f in shape
         )
     else:
-        kind = f"{_VARIANT_KINDS}[left(schema_of_variant({value}), 4)]"
-        fields = f"coalesce({kind}, 'real') AS kind, string({value}) AS text"
+        fields = f"{_kind_of(value)} AS kind, string({value}) AS text"
     return f"nvl2({value}, struct({fields}), NULL)"
 
 
+def _kind_of(variant: str) -> str:
+    return f"coalesce({_VARIANT_KINDS}[left(schema_of_variant({variant}), 4)], 'real')"
+
+
 def _has_rounded_number(value: str, shape: T.DataType) -> str:
     """Whether a variant may have made some number whole, or forgotten that it was an integer."""
     if isinstance(shape, T.ArrayType):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Size limits that choose between plans. Each has an exact, distributed plan beyond it.
@@ -42,15 +40,6 @@ def build_session(app_name: str = "placewise") -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
-    """Return a session like `spark` but for some settings, which leaves `spark` as it is."""
-    # `newSession` would forget what has been set since the start, credentials included.
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
 def size_limit(spark: SparkSession, setting: str) -> int:
     """Return the session's value for one of the size limits above."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

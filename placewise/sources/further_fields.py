@@ -29,31 +29,12 @@ def discover_fields(records: DataFrame, most_common: int | None = None) -> dict[
     There is no limit to their number, unless the caller asks for just the `most_common`.
     """
     cells = records.select(F.explode(FURTHER)).where(F.col("value.kind") != "null")
-    fields = cells.groupBy("key").agg(narrowest_type(F.col("value")), F.count("*").alias("count"))
+    fields = cells.groupBy("key").agg(_narrowest_type(F.col("value")), F.count("*").alias("count"))
     if most_common is not None:
         fields = fields.orderBy(F.desc("count"), "key").limit(most_common)
     return dict(sorted(fields.drop("count").collect()))
 
 
-def narrowest_type(value: Column) -> Column:
-    """Aggregate a field's values to the name of their type.
-
-    That of objects, arrays or mixed types is `variant`. Null and the empty string have no say.
-    """
-
-    def always(condition: Column) -> Column:
-        return F.every(F.coalesce(_is_missing(value) | condition, F.lit(False)))
-
-    is_exact_double = (value["kind"] == "real") | (F.abs(json_values.as_number(value)) < 2**53)
-    return (
-        F.when(always(value["kind"] == "string"), "string")
-        .when(always(value["kind"] == "boolean"), "boolean")
-        .when(always(json_values.as_integer(value).isNotNull()), "bigint")
-        .when(always(is_exact_double), "double")
-        .otherwise("variant")
-    )
-
-
 def expand_fields(
     records: DataFrame,
     fields: Mapping[str, str],
@@ -89,6 +70,25 @@ def free_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     return names
 
 
+def _narrowest_type(value: Column) -> Column:
+    """Aggregate a field's values to the name of their type.
+
+    That of objects, arrays or mixed types is `variant`. Null and the empty string have no say.
+    """
+
+    def always(condition: Column) -> Column:
+        return F.every(F.coalesce(_is_missing(value) | condition, F.lit(False)))
+
+    is_exact_double = (value["kind"] == "real") | (F.abs(json_values.as_number(value)) < 2**53)
+    return (
+        F.when(always(value["kind"] == "string"), "string")
+        .when(always(value["kind"] == "boolean"), "boolean")
+        .when(always(json_values.as_integer(value).isNotNull()), "bigint")
+        .when(always(is_exact_double), "double")
+        .otherwise("variant")
+    )
+
+
 def _typed(field: str, data_type: str, name: str) -> Column:
     """Plain types are written as SQL, as thousands of columns take long to build call by call."""
     value = f"{FURTHER}[{text_literal(field)}]"

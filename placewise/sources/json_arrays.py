@@ -7,7 +7,7 @@ that looks like JSON, so nothing in it says what it means. It is therefore read
    a string and as if inside one.
 2. A prefix scan over those few rows tells every range the state in which it really begins, and
    how many elements come before it.
-3. Each task cuts its range into elements and parses them. The two pieces at its ends are joined
+3. Each task cuts its range into elements and checks them. The two pieces at its ends are joined
    with their neighbours' by a small shuffle.
 
 No task holds more than a batch of elements, and only the end pieces are ever shuffled.
@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,8 +31,7 @@ from pyspark.sql.types import StructType
 from placewise.functions import json_values
 from placewise.functions.json_structure import Cursor, cut_at_top_level, summarise
 from placewise.operators.lookup import lookup_flag
-from placewise.session import BROADCAST_BYTES, TASK_BYTES, session_with, size_limit, task_count
-from placewise.storage.files import input_bytes, input_paths
+from placewise.storage.files import input_paths, with_fixed_ranges
 from placewise.storage.scratch import scratch_table
 
 # The text source splits at this byte. It is frequent, and never part of an escape or a character.
@@ -41,49 +40,46 @@ _WHITE_SPACE = r"[ \t\r\n]*"
 _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
 
-_LEAST_RANGE_BYTES = 1 << 20
-_STATE_BYTES = 64
-_FILES_PER_TASK = 32
-
 _READING = "struct<depth long, least_level long, n_least long, has_stray_quote boolean>"
 _SUMMARY = (
     "file string, start long, file_bytes long, opens_array boolean, bytes long, "
     f"has_odd_quotes boolean, outside {_READING}, inside {_READING}"
 )
-_PIECES = "file string, start long, piece long, is_cut boolean, text binary"
+_PIECES = "file string, start long, piece long, is_cut boolean, bytes binary"
 
 
 class JsonArrays(NamedTuple):
     """Two stored tables.
 
-    `elements` has `file`, `pos` and `record` for each element of a well-formed array. `record` maps
-    an object's keys to values as in `json_values`, and is null for any other element. `unreadable`
-    has the `file` and the `problem` of each other file.
+    `elements` has `file`, `pos`, `text` and `is_plain` for each element of a well-formed array. The
+    text is one JSON value, and begins with it. Spark's own parsers read a plain one exactly; any
+    other needs `json_values`. `unreadable` has the `file` and the `problem` of each other file.
     """
 
     elements: DataFrame
     unreadable: DataFrame
 
 
-def read_json_arrays(
-    spark: SparkSession, paths: str | list[str], range_bytes: int | None = None, **options: str
-) -> JsonArrays:
+def read_json_arrays(spark: SparkSession, paths: str | list[str], **options: str) -> JsonArrays:
     """Read UTF-8 files, or folders of them, from any file system that Spark can reach.
 
     A file counts only if it is, as a whole, one JSON array. Numbers, keys, strings and nesting have
     no limit, but each element must fit a task. A compressed file that cannot be split streams
-    through one task. `range_bytes` suits the cores by default. `options` go to the text source.
+    through one task. `spark.sql.files.maxPartitionBytes` limits a range. `options` go to the scan.
     """
-    fragments = _fragments(spark, paths, range_bytes, options)
-    ranges = scratch_table(_with_states(_summaries(fragments)), spark)
-    pieces = scratch_table(_parsed(_pieces(fragments, ranges)), spark)
-    rows = pieces.where("not is_cut").union(scratch_table(_parsed(_rejoined(pieces))))
+    scan = spark.read.options(**options).text(paths, lineSep=_DELIMITER.decode())
+    fragments = _fragments(scan)
+    ranges = scratch_table(_with_states(_summaries(fragments)))
+    pieces = scratch_table(_unwrapped(_pieces(fragments, ranges)))
+    doubtful = pieces.where("not (is_cut or is_plain)").union(_unwrapped(_rejoined(pieces)))
+    rows = pieces.where("is_plain").withColumn("is_sound", F.lit(True))
+    rows = rows.union(scratch_table(doubtful.withColumn("is_sound", _is_well_formed())))
 
     # An array that begins with a comma has lost its element 0.
     first_fault = F.when(F.min("pos") > 0, 0).otherwise(F.min(F.when(~rows.is_sound, rows.pos)))
     fault = F.concat(F.lit("it is malformed at element "), first_fault)
     # A scan skips files without text. Its own paths leave an empty host name out.
-    listed = input_paths(fragments).select(F.regexp_replace("path", ":///", ":/").alias("file"))
+    listed = input_paths(scan).select(F.regexp_replace("path", ":///", ":/").alias("file"))
     problems = (
         ranges.select("file", F.lit(0).alias("order"), "problem")
         .union(rows.groupBy("file").agg(F.lit(1), fault))
@@ -94,34 +90,18 @@ def read_json_arrays(
     unreadable = scratch_table(problems.groupBy("file").agg(first_problem))
     if not unreadable.isEmpty():
         rows = lookup_flag(rows, unreadable.select("file"), "is_out").where("not is_out")
-    return JsonArrays(rows.select("file", "pos", "record"), unreadable)
-
+    return JsonArrays(rows.select("file", "pos", "text", "is_plain"), unreadable)
 
-def _fragments(
-    spark: SparkSession, paths: str | list[str], range_bytes: int | None, options: dict[str, str]
-) -> DataFrame:
-    """The text between each two delimiters, with its `file` and the `start` of its range.
 
-    Spark sizes ranges by the cores that it has at the moment, but both passes must see the same
-    ones. So the scan belongs to a session in which their size is fixed. It is large enough for the
-    states of all ranges to be broadcast.
-    """
-    total = input_bytes(spark.read.options(**options).text(paths))
-    fair_share = max(total // task_count(spark) + 1, _LEAST_RANGE_BYTES)
-    size = range_bytes or min(fair_share, size_limit(spark, TASK_BYTES) // 2)
-    size = max(size, total * _STATE_BYTES // max(size_limit(spark, BROADCAST_BYTES), 1) + 1)
-    fixed = {
-        "spark.sql.files.maxPartitionBytes": size,
-        "spark.sql.files.openCostInBytes": size // _FILES_PER_TASK,
-        "spark.sql.files.minPartitionNum": 1,
-    }
-    reader = session_with(spark, fixed).read.options(**options)
-    return reader.text(paths, lineSep=_DELIMITER.decode()).select(
+def _fragments(scan: DataFrame) -> DataFrame:
+    """The text between each two delimiters, with its `file` and the `start` of its range."""
+    fragments = scan.select(
         F.col("value").cast("binary"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_size").alias("file_bytes"),
     )
+    return with_fixed_ranges(fragments)
 
 
 def _summaries(fragments: DataFrame) -> DataFrame:
@@ -180,10 +160,10 @@ def _pieces(fragments: DataFrame, ranges: DataFrame) -> DataFrame:
                 numbers = np.arange(following, following := following + len(texts))
                 labels = (pa.repeat(value, len(texts)) for value in (file, start))
                 columns = [*labels, numbers, (numbers == first) | is_last, texts.cast(pa.binary())]
-                yield pa.record_batch(columns, names=["file", "start", "piece", "is_cut", "text"])
+                yield pa.record_batch(columns, names=["file", "start", "piece", "is_cut", "bytes"])
 
-    # A file's first range needs no state, so there is at most one for each task. A broadcast join
-    # keeps the fragments in order.
+    # A broadcast join keeps the fragments in order. A file's first range needs no state, so this is
+    # five numbers for each task at most: far less than Spark's own description of that task.
     later = ranges.where("start > 0 AND problem IS NULL")
     states = later.withColumn("file_hash", F.xxhash64("file")).drop("file", "problem")
     return (
@@ -198,43 +178,50 @@ def _pieces(fragments: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _rejoined(pieces: DataFrame) -> DataFrame:
     """The pieces that the ends of ranges cut, made whole."""
-    parts = F.array_sort(F.collect_list(F.struct("start", "text")))
-    whole = F.aggregate(parts, F.lit(b""), lambda before, part: F.concat(before, part.text))
+    parts = F.array_sort(F.collect_list(F.struct("start", "bytes")))
+    whole = F.aggregate(parts, F.lit(b""), lambda before, part: F.concat(before, part.bytes))
     cut = pieces.where("is_cut").groupBy("file", (F.col("pos") + 1).alias("piece"))
-    return cut.agg(F.min("start").alias("start"), F.lit(False).alias("is_cut"), whole.alias("text"))
+    joined = cut.agg(F.min("start").alias("start"), whole.alias("bytes"))
+    return joined.withColumn("is_cut", F.lit(False))
 
 
-def _parsed(pieces: DataFrame) -> DataFrame:
-    """Parse the whole pieces, less those that rightly hold nothing. Cut ones keep their text."""
-    number, text = F.col("piece"), F.col("text").cast("string")
+def _unwrapped(pieces: DataFrame) -> DataFrame:
+    """Take each whole piece's element out, as `text`. Cut pieces keep their `bytes`.
+
+    The text is null where none may stand. Pieces that rightly hold nothing are dropped.
+    """
+    number, piece, text = F.col("piece"), F.col("bytes").cast("string"), F.col("text")
     holds_nothing = (
-        F.when(number == 0, text.rlike(rf"\A{_WHITE_SPACE}\z"))
-        .when(number == 1, text.rlike(rf"\A\[{_WHITE_SPACE}\z"))
-        .otherwise(text.startswith("]") & text.rlike(rf"\A\]{_WHITE_SPACE}\z"))
+        F.when(number == 0, piece.rlike(rf"\A{_WHITE_SPACE}\z"))
+        .when(number == 1, piece.rlike(rf"\A\[{_WHITE_SPACE}\z"))
+        .otherwise(piece.startswith("]") & piece.rlike(rf"\A\]{_WHITE_SPACE}\z"))
     )
-    holds_element = ~F.col("is_cut") & ((number == 1) | ((number > 1) & text.startswith(",")))
-    element = F.try_validate_utf8(F.substr("text", F.lit(2)).cast("string"))
-    elements = (
+    holds_element = ~F.col("is_cut") & ((number == 1) | ((number > 1) & piece.startswith(",")))
+    after_sign = F.regexp_instr(piece, F.lit(r"(?!\A)[^ \t\r\n]"), 0)
+    element = F.try_validate_utf8(F.substr("bytes", F.nullifzero(after_sign)).cast("string"))
+    # Spark's parser ignores what follows a value, but not within brackets. It rounds long integers.
+    is_plain = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return (
         pieces.where(F.col("is_cut") | ~holds_nothing)
-        .withColumn("element", F.when(holds_element, element))
-        .withColumn("is_object", F.ltrim("element", F.lit(" \t\r\n")).startswith("{"))
-    )
-    documents = {
-        "objects": ("array(if(is_object, element, NULL))", json_values.OBJECT),
-        "others": ("array(if(is_object, NULL, element))", json_values.VALUE),
-    }
-    record, other = F.get("objects", 0), F.get("others", 0)
-    return json_values.with_documents(elements, documents).select(
-        "file",
-        "start",
-        (number - 1).alias("pos"),
-        "is_cut",
-        F.when(F.col("is_cut"), F.col("text")).alias("text"),
-        record.alias("record"),
-        (record.isNotNull() | other.isNotNull()).alias("is_sound"),
+        .withColumn("text", F.when(holds_element, element))
+        .select(
+            "file",
+            "start",
+            (number - 1).alias("pos"),
+            "is_cut",
+            F.when(F.col("is_cut"), F.col("bytes")).alias("bytes"),
+            "text",
+            (is_plain & ~text.rlike(rf":{_WHITE_SPACE}-?[0-9]{{19}}")).alias("is_plain"),
+        )
     )
 
 
+def _is_well_formed() -> Column:
+    beyond_spark = F.array(F.when(~F.col("is_plain"), F.col("text")))
+    value = F.get(json_values.parse_unlimited(beyond_spark, json_values.VALUE), 0)
+    return F.col("is_plain") | value.isNotNull()
+
+
 def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
     """For each range of a partition, its columns after `value`, and its bytes in blocks."""
 

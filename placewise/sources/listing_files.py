@@ -126,7 +126,7 @@ def load_folder(
     small = read_export_folder(spark, folder, left_out=is_large)
     parsed = scratch_table(parse_files(small, LAYOUTS, schema))
     if large := paths_where(spark, folder, is_large):
-        parsed = parsed.union(_typed(_split_large_arrays(spark, large), LAYOUTS, schema))
+        parsed = parsed.union(_typed(_split_large_arrays(spark, large, schema), LAYOUTS, schema))
     publish_table(rejected(parsed), quarantine_path)
     indexed = with_row_index(parsed.where(F.isnull("problem")), ["file_id"], "_nth")
     return indexed.select("row_idx", *map(quoted, accepted(parsed).columns))
@@ -184,14 +184,17 @@ def split_files(
     return parsed.select("file_id", "layout", numbered).select("*", "entry.*").drop("entry")
 
 
-def _split_large_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _split_large_arrays(spark: SparkSession, paths: list[str], schema: ExportSchema) -> DataFrame:
     """What `split_files` gives for files of records, except for the text of unreadable ones."""
     elements, unreadable = read_json_arrays(spark, paths)
-    if elements.where(F.isnull("record")).isEmpty():
+    is_no_record = ~F.col("text").startswith("{")
+    if elements.where(is_no_record).isEmpty():
         elements = elements.withColumn("_nth", F.col("pos"))
     else:
-        elements = with_ordinal(elements, ["file", F.isnull("record"), "pos"], "_nth")
-    entries = elements.unionByName(unreadable.select("file"), allowMissingColumns=True)
+        elements = with_ordinal(elements, ["file", is_no_record, "pos"], "_nth")
+    parsed = json_values.with_documents(elements, {"record": ("array(text)", schema.untyped)})
+    records = scratch_table(parsed.withColumn("record", F.get("record", 0)).drop("text"))
+    entries = records.unionByName(unreadable.select("file"), allowMissingColumns=True)
     constants = {"layout": F.lit("records"), "raw_text": F.lit(None).cast("string")}
     return identified(entries.withColumnRenamed("file", "path")).withColumns(constants)
 

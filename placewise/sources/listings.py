@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from placewise.functions import json_values
 from placewise.functions.columns import quoted
 from placewise.operators.ordinals import with_row_index
-from placewise.sources.further_fields import free_names, narrowest_type
+from placewise.sources.further_fields import free_names
 from placewise.sources.json_arrays import read_json_arrays
 from placewise.sources.listing_files import ExportSchema, read_export_folder, split_files
 from placewise.storage.scratch import materialize, scratch_table
@@ -30,6 +31,15 @@ _TEXT_FORMATS = {
     ),
 }
 
+# The types that a JSON field can get, in order of preference, and the kinds of value they hold.
+_JSON_TYPES = {
+    T.StringType(): ["string"],
+    T.BooleanType(): ["boolean"],
+    T.LongType(): ["integer"],
+    T.DoubleType(): ["integer", "real"],
+    T.VariantType(): ["array", "object"],
+}
+
 
 def read_listings(
     spark: SparkSession,
@@ -82,32 +92,56 @@ def _read_json_records(
     elements, unreadable = read_json_arrays(spark, path, **options)
     if fault := unreadable.first():
         raise ValueError(f"{fault.file} is not a JSON array: {fault.problem}.")
-    types = {f.name: f.dataType for f in schema} if schema else _infer_fields(elements)
-    index = [] if row_column in types else [row_column]
-    if index:
-        elements = with_row_index(elements, ["file"], "pos", "index")
-    names = free_names(types, index)
-    columns = (_typed(F.col("record")[key], types[key]).alias(names[key]) for key in types)
-    records = elements.where(F.isnotnull("record"))
+    is_record = F.col("text").startswith("{")
+    # The few records that Spark cannot read exactly are parsed once, into a map of their values.
+    parsed = F.get(json_values.parse_unlimited(F.array("text"), json_values.OBJECT), 0)
+    indexed = with_row_index(elements, ["file"], "pos", "index").where(is_record)
+    plain = indexed.where("is_plain")
+    unusual = scratch_table(indexed.where("not is_plain").select("index", parsed.alias("record")))
+
+    schema = schema or _infer_fields(plain, unusual)
+    index = [] if row_column in schema.names else [row_column]
+    names = free_names(schema.names, index)
+    values = [_typed(F.col("record")[field.name], field.dataType) for field in schema]
+    records = _typed_plain(plain, schema).union(unusual.select("index", *values))
     # As columns of their own, the fields can be read one by one.
-    return scratch_table(records.select(*map(F.col("index").alias, index), *columns))
+    records = records if index else records.drop("index")
+    return scratch_table(records.toDF(*index, *map(names.get, schema.names)))
 
 
-def _infer_fields(elements: DataFrame) -> dict[str, DataType]:
+def _infer_fields(plain: DataFrame, unusual: DataFrame) -> StructType:
     """Every key of any record, in alphabetical order, with a type that holds all its values."""
-    is_nested = F.every(F.col("value.kind").isin("array", "object", "null"))
-    narrowest = narrowest_type(F.col("value"))
-    data_type = F.when((narrowest != "variant") | is_nested, narrowest).otherwise("string")
-    fields = elements.select(F.explode("record")).groupBy("key").agg(data_type).collect()
-    return {key: DataType.fromDDL(name) for key, name in sorted(fields)}
+    cells = plain.select(F.explode_outer(F.parse_json("text").cast("map<string,variant>")))
+    value = F.col("value")
+    is_too_long = (value["kind"] == "integer") & json_values.as_integer(value).isNull()
+    kind = F.when(is_too_long, "string").otherwise(value["kind"])
+    kinds = cells.select("key", json_values.variant_kind("value").alias("kind")).union(
+        unusual.select(F.explode("record")).select("key", kind)
+    )
+    found = dict(kinds.distinct().groupBy("key").agg(F.collect_set("kind")).dropna().collect())
+
+    def holding(own: list[str]) -> T.DataType:
+        fitting = (option for option, held in _JSON_TYPES.items() if {*own} <= {"null", *held})
+        return next(fitting, T.StringType())
+
+    return StructType([T.StructField(key, holding(found[key])) for key in sorted(found)])
+
+
+def _typed_plain(plain: DataFrame, schema: StructType) -> DataFrame:
+    """`index` and one column for each field. They are numbered, as keys may differ only in case."""
+    numbered = StructType([T.StructField(f"_{at}", own.dataType) for at, own in enumerate(schema)])
+    record = F.from_json("text", schema).cast(numbered.toNullable())
+    columns = plain.select("index", record.alias("record")).select("index", "record.*")
+    variants = [field.name for field in numbered if field.dataType == T.VariantType()]
+    return columns.withColumns({n: F.when(~F.is_variant_null(n), F.col(n)) for n in variants})
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
+def _typed(value: Column, data_type: T.DataType) -> Column:
     """A value in a column's type. Any value can be a string; otherwise a misfit becomes null."""
-    if isinstance(data_type, (StringType, BooleanType, DoubleType)):
-        return value["text"].try_cast(data_type)
-    if isinstance(data_type, LongType):
-        return json_values.as_whole_number(value)
+    if data_type == T.StringType():
+        return value["text"]
+    if data_type in (T.BooleanType(), T.LongType(), T.DoubleType()):
+        return F.when(value["kind"].isin(_JSON_TYPES[data_type]), value["text"]).try_cast(data_type)
     return json_values.as_variant(value).try_cast(data_type)
 
 

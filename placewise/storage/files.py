@@ -120,9 +120,14 @@ def input_paths(df: DataFrame) -> DataFrame:
     return DataFrame(table.toDF(), spark).toDF("path")
 
 
-def input_bytes(scan: DataFrame) -> int:
-    """The size of all files that Spark has listed for a scan."""
-    return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
+def with_fixed_ranges(scan: DataFrame) -> DataFrame:
+    """The same rows, read in the same byte ranges however often they are used.
+
+    Spark sizes a scan's ranges anew for each query, by the cores that it has at that moment. This
+    plans them once. The rows stay in the JVM, and are read from the files again for each use.
+    """
+    spark, planned = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
 
 
 def literal_path(path: str) -> str:

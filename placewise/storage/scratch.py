@@ -15,7 +15,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.storage.files import delete_own, save_table, unique_name, write_table
+from placewise.storage.files import delete_own, unique_name, write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -30,15 +30,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def scratch_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, for loops that join a table to itself.
 
     A checkpoint keeps Spark's size estimate, which every such join squares, until the number alone
-    stalls planning. A written table starts again from its real size. It can also be handed to
-    another session, the `reader`.
+    stalls planning. A written table starts again from its real size.
     """
-    save_table(df, path := work_folder(df.sparkSession))
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+    return write_table(df, work_folder(df.sparkSession))
 
 
 @contextmanager

@@ -4,7 +4,9 @@ import gzip
 import json
 import random
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,12 +16,15 @@ from pyspark.sql.types import StructType
 from placewise.functions.json_structure import Cursor, cut_at_top_level, summarise
 from placewise.plans.runs import ALL_FIELDS
 from placewise.session import TASK_BYTES
+from placewise.sources import json_arrays
 from placewise.sources.json_arrays import read_json_arrays
 from placewise.sources.listing_files import load_folder
 from placewise.sources.listings import read_listings
+from placewise.storage.files import with_fixed_ranges
 from tests.helpers import stored_plans, write_files
 from tests.plain.files import load_json
 
+RANGE_BYTES = "spark.sql.files.maxPartitionBytes"
 TRICKY_TEXTS = ['"},{"a":[', "\\", '\\"', "\\\\{", "{{{", "]", "São 🏠\n\u2028", "", "{ " * 90]
 VALUES = st.recursive(
     st.none() | st.integers() | st.text('{}[],"\\é \n'),
@@ -35,6 +40,23 @@ MALFORMED = [
 WELL_FORMED = ["[]", " [ \n] ", "[{}]", "[null]", '["{"]', "[[{}],{}]", '\ufeff[{"a":"{"}]\r\n']
 
 
+@pytest.fixture
+def ranges_of(spark, monkeypatch):
+    """A function that sets the size of the JSON files' ranges, but not that of other scans."""
+
+    def choose(size):
+        def planned(scan):
+            spark.conf.set(RANGE_BYTES, size)
+            try:
+                return with_fixed_ranges(scan).coalesce(12)
+            finally:
+                spark.conf.unset(RANGE_BYTES)
+
+        monkeypatch.setattr(json_arrays, "with_fixed_ranges", planned)
+
+    return choose
+
+
 def made_up_records(count, seed=0):
     rng = random.Random(seed)
     nested = [None, {"a": [{"b": "}"}] * 9}, [[], {}]]
@@ -67,8 +89,10 @@ def test_the_state_after_any_stretch_lets_the_rest_be_cut(elements, indent, plac
     assert before.depth + after.depth == 0 and not (before.has_stray_quote or after.has_stray_quote)
 
 
-def test_any_layout_and_range_size_gives_the_same_rows(spark, tmp_path, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5", TASK_BYTES: "3000"})
+@pytest.mark.parametrize("size", [37, 1500])
+def test_any_layout_and_range_size_gives_the_same_rows(spark, tmp_path, configure, ranges_of, size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    ranges_of(size)
     records = made_up_records(40)
     contents = {
         "1 plain.json": json.dumps(records, separators=(",", ":")),
@@ -85,23 +109,22 @@ def unicode_escape(match):
     return f"\\u{ord(match[1]):04x}" if match[1] in '"\\' else match[0]
 
 
-def test_many_tasks_share_one_file_and_no_record_is_shuffled(spark, tmp_path, configure):
-    # With this, what each task wrote is read back as a partition of its own.
-    configure({"spark.sql.files.openCostInBytes": "1g"})
+def test_many_tasks_share_one_file_and_no_record_is_shuffled(spark, tmp_path, ranges_of):
+    ranges_of(30_000)
     records = made_up_records(3000)
     records[1500]["text"] = "{" * 100_000
     path = write_files(tmp_path, {"all.json": json.dumps(records)})
     with stored_plans() as plans:
-        elements, unreadable = read_json_arrays(spark, path, range_bytes=30_000)
-    sizes = dict(elements.groupBy(F.spark_partition_id()).count().collect()).values()
-    assert unreadable.isEmpty() and len(sizes) > 10 and max(sizes) < 400
-    found = elements.select("pos", "record.n.text", "record.text.text").collect()
-    assert sorted(found) == [(own["n"], str(own["n"]), own["text"]) for own in records]
-    summing, cutting = (plan for plan in plans if "Scan text" in plan)
+        elements, unreadable = read_json_arrays(spark, path)
+    sizes = [pq.read_metadata(urlparse(part).path).num_rows for part in elements.inputFiles()]
+    assert unreadable.isEmpty() and len(sizes) > 10 and max(sizes) < 600
+    found = elements.select("pos", "text").collect()
+    assert sorted(found) == list(enumerate(map(json.dumps, records)))
+    summing, cutting = (plan for plan in plans if "MapInArrow" in plan)
     assert not re.search(r"\) Exchange\nInput .*\bvalue#", summing) and ") Exchange" not in cutting
 
 
-def test_a_file_counts_only_if_python_takes_it_for_an_array(spark, tmp_path):
+def test_a_file_counts_only_if_python_takes_it_for_an_array(spark, tmp_path, ranges_of):
     rng, sound = random.Random(1), json.dumps([{"a": '{"', "b": [{}]}, 7, {"c": {"d": "\\"}}, {}])
     bodies = MALFORMED + WELL_FORMED
     for _ in range(40):
@@ -109,16 +132,16 @@ def test_a_file_counts_only_if_python_takes_it_for_an_array(spark, tmp_path):
         bodies.append(sound[:at] + rng.choice('[]{},"\\ ') + sound[at + rng.randrange(2) :])
     contents = {f"{number}.json": body for number, body in enumerate(bodies)}
     path = write_files(tmp_path, contents | {"-1.json": '[{"a": "á"}]'.encode("latin-1")})
-    elements, unreadable = read_json_arrays(spark, path, range_bytes=24)
+    ranges_of(7)
+    elements, unreadable = read_json_arrays(spark, path)
 
     number = F.regexp_extract("file", r"(-?\d+)\.json$", 1).cast("int")
     arrays = {n: load_json(body.removeprefix("\ufeff"), list) for n, body in enumerate(bodies)}
     refused = [-1, *(n for n, array in arrays.items() if array is None)]
     assert sorted(n for (n,) in unreadable.select(number).collect()) == refused
-    assert sorted(elements.select(number, "pos", F.isnotnull("record")).collect()) == [
-        (n, pos, isinstance(element, dict))
-        for n, array in arrays.items()
-        for pos, element in enumerate(array or [])
+    found = sorted(elements.select(number, "pos", "text").collect())
+    assert [(n, pos, json.loads(text)) for n, pos, text in found] == [
+        (n, *element) for n, array in arrays.items() for element in enumerate(array or [])
     ]
     assert len(MALFORMED) + 10 < len(refused) < len(bodies) - len(WELL_FORMED)
 
@@ -147,7 +170,7 @@ def test_types_are_inferred_or_declared(spark, tmp_path):
     body = """[
         {"n": 1, "x": 1, "mixed": 12, "none": null, "blank": "", "ok": true, "o": {"a": [1]}},
         null,
-        {"n": "", "x": 2.5, "mixed": "doze", "Row_IDX": "taken", "ok": false, "ok": true}
+        {"n": null, "x": 2.5, "mixed": "doze", "Row_IDX": "taken", "ok": false, "ok": true}
     ]"""
     path = write_files(tmp_path, {"a.json": body})
     listings = read_listings(spark, path, "json")
@@ -184,4 +207,4 @@ def test_large_exports_of_a_folder_give_the_same_rows_as_small_ones(spark, tmp_p
     configure({TASK_BYTES: "2000"})
     with stored_plans() as plans:
         assert loaded() == whole and len(whole[1]) == 3
-    assert any("Scan text" in plan for plan in plans)
+    assert any("cut_ranges" in plan for plan in plans)
