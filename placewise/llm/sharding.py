@@ -11,10 +11,12 @@ from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.columns import constant, quoted
+from placewise.llm.arrays import owners_of, spans
 from placewise.operators.ordinals import with_ordinal
 from placewise.storage.scratch import materialize, scratch_table
 
@@ -40,7 +42,8 @@ def shard_documents(
     then by id. A row's size is its text's UTF-8 bytes plus `RECORD_OVERHEAD_BYTES`.
 
     Null texts form a group of their own, with no bytes and the checksum 0. Repeated rows each get
-    a slot, null ids come first, and other columns are ignored. See also `assign_shards`.
+    a slot, null ids come first, and other columns are ignored. A text is never cut, however long.
+    See also `assign_shards`.
     """
     text = F.col(quoted(text_col)).cast("binary")
     manifest = docs.select(
@@ -67,10 +70,10 @@ def assign_shards(
 ) -> DataFrame:
     """Append `shard` and `slot`, which counts a shard's rows from 0 by `group`, then `order`.
 
-    Each shard is a run of whole groups, and no other such split has a smaller largest shard. No two
-    differ by more than the largest group. A group too large for a fair share stands alone, and the
-    rest are balanced among themselves. No shard is empty unless there are fewer groups than shards;
-    an empty table stays empty.
+    Each shard is a run of whole groups, and no other such split has a smaller largest shard. Of
+    those splits, it has the largest smallest shard. A group too large for a fair share stands
+    alone, and the rest are balanced among themselves. No shard is empty unless there are fewer
+    groups than shards; an empty table stays empty.
 
     The null group comes first. A size that is null or below 1 counts as 1. Rows that tie get
     neighbouring slots. Columns named `shard` or `slot` are replaced. No group or shard has to fit
@@ -124,24 +127,22 @@ def _shard_starts(ends: DataFrame, shards: int) -> list[Border]:
     """The border at which each shard starts.
 
     Stretches whose inner borders are not yet known are taken to be divisible anywhere, so the
-    capacity found is never too high. Where the fill cuts such a stretch, `_BORDERS_PER_CUT` of its
-    borders are fetched. Once it cuts none, the capacity is the true least one.
+    capacity found is never too high, nor the floor too low. Where a cut falls into such a stretch,
+    `_BORDERS_PER_CUT` of its borders are fetched. Once none does, both are the true optimum.
     """
     # Only the largest groups can exceed a feasible capacity, and the last one ends at the total.
     largest = ends.orderBy(F.desc("own_size"), "groups").limit(shards)
-    known, sizes = {Border(0, 0, 0)}, [0]
+    known = {Border(0, 0, 0)}
     for end in largest.union(ends.orderBy(F.desc("groups")).limit(1)).collect():
         known.add(Border(end.size, end.groups, end.rows))
         known.add(Border(end.size - end.own_size, end.groups - 1, end.rows - end.own_rows))
-        sizes.append(end.own_size)
     shards = max(1, min(shards, max(known).groups))
 
     while True:
         borders = sorted(known)
         capacity = _least_capacity(borders, shards)
         greedy = _fill(borders, capacity, shards)
-        floor = max(1, capacity - max(size for size in sizes if size <= capacity))
-        cuts = _top_up(borders, greedy, floor, capacity)
+        cuts = _even_cuts(borders, capacity, shards) if shards > 1 else greedy
         before = {cut: _border_before(borders, cut) for cut in greedy + cuts}
         unknown = {at for cut, at in before.items() if borders[at].size < cut}
         if not unknown:
@@ -170,17 +171,59 @@ def _fill(borders: list[Border], capacity: int, shards: int) -> list[int]:
     return cuts
 
 
-def _top_up(borders: list[Border], greedy: list[int], floor: int, capacity: int) -> list[int]:
-    """A greedy fill leaves the last shards short. Move cuts back until each holds `floor`."""
-    cuts = list(greedy)
-    for shard in range(len(cuts) - 1, 0, -1):
-        end = cuts[shard]
-        at = _border_before(borders, start := max(end - floor, 0))
-        if _starts_known_group(borders, at):
-            overflows = end - borders[at].size > capacity and borders[at + 1].size < end
-            start = borders[at + 1].size if overflows else borders[at].size
-        cuts[shard - 1] = min(cuts[shard - 1], start)
-    return cuts
+def _even_cuts(borders: list[Border], capacity: int, shards: int) -> list[int]:
+    """A greedy fill leaves the last shards short. These cuts make the smallest as large as can be.
+
+    They are found on a scale on which a group beyond the capacity just fills a shard.
+    """
+    sizes = np.array([border.size for border in borders])
+    is_group = np.diff([border.groups for border in borders]) == 1
+    steps = np.diff(sizes)
+    scaled = np.append(0, np.where(is_group, steps.clip(max=capacity), steps).cumsum())
+    places = _Spans(scaled[np.append(True, is_group)], scaled[np.append(is_group, True)])
+    total = int(scaled[-1])
+
+    def reachable(floor: int) -> list[_Spans]:
+        """Where each shard can end if none is below `floor` and the rest is to fit."""
+        ends = [_Spans(scaled[:1], scaled[:1])]
+        for later in reversed(range(shards)):
+            reach = ends[-1].moved(floor, capacity).clipped(total - later * capacity, total)
+            ends.append(reach.shared_with(places))
+        return ends
+
+    floor = bisect_left(range(1, capacity + 1), True, key=lambda n: not reachable(n)[-1].lows.size)
+    cuts = [total]
+    for before, ends in reversed(list(enumerate(reachable(floor)[1:-1], start=1))):
+        starts = ends.clipped(cuts[-1] - capacity, cuts[-1] - floor)
+        even = cuts[-1] * before // (before + 1)
+        known = starts.shared_with(_Spans(scaled, scaled))
+        options = np.clip(even, *(known if known.lows.size else starts))
+        cuts.append(int(options[np.abs(options - even).argmin()]))
+    at = scaled.searchsorted(cuts[::-1], "right") - 1
+    return (sizes[at] + cuts[::-1] - scaled[at]).tolist()
+
+
+class _Spans(NamedTuple):
+    """Ascending stretches of whole numbers that do not overlap. Both ends are included."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def moved(self, least: int, most: int) -> _Spans:
+        lows, highs = self.lows + least, self.highs + most
+        is_first = np.append(True, lows[1:] > highs[:-1])[: len(lows)]
+        return _Spans(lows[is_first], highs[np.roll(is_first, -1)])
+
+    def clipped(self, low: int, high: int) -> _Spans:
+        lows, highs = np.maximum(self.lows, low), np.minimum(self.highs, high)
+        return _Spans(lows[lows <= highs], highs[lows <= highs])
+
+    def shared_with(self, other: _Spans) -> _Spans:
+        first = other.highs.searchsorted(self.lows)
+        counts = other.lows.searchsorted(self.highs, "right") - first
+        own, met = owners_of(counts), spans(first, counts)
+        lows = np.maximum(self.lows[own], other.lows[met])
+        return _Spans(lows, np.minimum(self.highs[own], other.highs[met]))
 
 
 def _starts_known_group(borders: list[Border], at: int) -> bool:

@@ -3,8 +3,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import count
+from itertools import accumulate, count
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,16 +15,27 @@ from tests.helpers import table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
-def least_capacity(sizes, shards):
-    """Try every capacity in turn."""
-    for capacity in count(max(*sizes, sum(sizes) // shards)):
-        used, load = 1, 0
-        for size in sizes:
+def least_capacity(sizes, shards, start=None):
+    """Try every capacity in turn. From a low `start`, a group beyond it has a shard to itself."""
+    for capacity in count(start or max(*sizes, sum(sizes) // shards)):
+        used, load = 1, sizes[0]
+        for size in sizes[1:]:
             used, load = (used + 1, size) if load + size > capacity else (used, load + size)
         if used <= shards:
             return capacity
 
 
+def greatest_floor(sizes, shards, capacity):
+    """The largest smallest shard, by dynamic programming over all borders."""
+    borders = np.append(0, np.cumsum(sizes))
+    loads = borders[None, :] - borders[:, None]
+    loads[(loads > capacity) & ~np.eye(len(borders), k=1, dtype=bool)] = 0
+    smallest = loads[0]
+    for _ in range(min(shards, len(sizes)) - 1):
+        smallest = np.minimum(smallest[:, None], loads).max(axis=0)
+    return smallest[-1]
+
+
 def assert_gapless_slots(rows):
     slots = defaultdict(list)
     for row in rows:
@@ -45,7 +57,7 @@ def loads(rows):
 
 
 @pytest.mark.parametrize(("groups", "shards"), [(3000, 40), (500, 7), (41, 40), (5, 40), (9, 1)])
-def test_the_largest_shard_is_minimal(spark, many_partitions, monkeypatch, groups, shards):
+def test_both_extremes_are_optimal(spark, many_partitions, monkeypatch, groups, shards):
     monkeypatch.setattr(sharding, "_BORDERS_PER_CUT", 6)
     rng = random.Random(groups)
     sizes = [int(rng.lognormvariate(3, 1)) + 1 for _ in range(groups)]
@@ -53,10 +65,24 @@ def test_the_largest_shard_is_minimal(spark, many_partitions, monkeypatch, group
     assert [row.shard for row in rows] == sorted(row.shard for row in rows)
     assert set(loads(rows)) == set(range(min(groups, shards)))
     assert max(loads(rows).values()) == least_capacity(sizes, shards)
+    capacity = least_capacity(sizes, shards, start=1)
+    assert min(loads(rows).values()) == greatest_floor(sizes, shards, capacity)
     assert max(loads(rows).values()) - min(loads(rows).values()) <= max(sizes)
     assert_gapless_slots(rows)
 
 
+def test_the_floor_is_optimal_for_any_small_sizes():
+    rng = random.Random(0)
+    for _ in range(1500):
+        sizes = rng.choices([1, 2, 3, 5, 9, 40], k=rng.randint(2, 14))
+        shards, totals = rng.randint(2, len(sizes)), [0, *accumulate(sizes)]
+        capacity = least_capacity(sizes, shards, start=1)
+        borders = [sharding.Border(total, at, at) for at, total in enumerate(totals)]
+        cuts = sharding._even_cuts(borders, capacity, shards)
+        assert len(cuts) == shards and set(cuts) <= set(totals)
+        assert min(np.diff([0, *cuts])) == greatest_floor(sizes, shards, capacity)
+
+
 def test_an_oversized_group_stands_alone_and_the_rest_stay_even(spark):
     totals = loads(assigned(spark, [10] * 200 + [5000] + [10] * 200, 9))
     assert sorted(totals.values()) == [500] * 8 + [5000]
