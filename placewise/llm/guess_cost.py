@@ -7,11 +7,14 @@ from __future__ import annotations
 
 import re
 import string
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from math import log2
+from itertools import accumulate, pairwise
+from math import inf, log2
 from typing import NamedTuple
 
+from placewise.llm.repeats import Run, find_runs
+
 # Stock passwords and the words of placeholders, roughly the likeliest first.
 COMMON_WORDS = """
     password admin secret test changeme example your my here token key api default root user guest
@@ -23,14 +26,14 @@ COMMON_WORDS = """
 # The rows of a US keyboard, without and with shift. A space stands for a key that types nothing.
 _KEY_ROWS = ("`1234567890-=", " qwertyuiop[]\\", " asdfghjkl;'", " zxcvbnm,./")
 _SHIFTED_ROWS = ("~!@#$%^&*()_+", " QWERTYUIOP{}|", ' ASDFGHJKL:"', " ZXCVBNM<>?")
-_KEY_PLACES = {
+KEY_PLACES = {
     key: (row, column)
     for rows in (_KEY_ROWS, _SHIFTED_ROWS)
     for row, keys in enumerate(rows)
     for column, key in enumerate(keys)
     if key != " "
 }
-_KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
 # Capitals, and the digits and signs that are commonly typed in place of letters.
 _PLAIN_LETTERS = str.maketrans(
@@ -50,9 +53,9 @@ _YEAR_BITS = log2(200)
 # The attacker must also guess which of the five patterns each part follows.
 PART_BITS = log2(5)
 
-# Longer walks and repeats are covered by several parts.
-_LONGEST_WALK = 32
-_REPEATS = [re.compile(rf"(.{{1,16}}{lazy})\1{{1,63}}", re.DOTALL) for lazy in ("?", "")]
+# A walk costs its first key and direction. It then goes straight on three times out of four.
+WALK_BITS = log2(len(KEY_PLACES) * len(KEY_STEPS))
+STRAIGHT_BITS, TURN_BITS = log2(4 / 3), log2(4 * (len(KEY_STEPS) - 1))
 
 
 class Part(NamedTuple):
@@ -62,6 +65,10 @@ class Part(NamedTuple):
     bits: float
 
 
+# A part, with the cost of the value up to its end.
+_Offer = tuple[float, Part]
+
+
 class GuessCost:
     """Finds the cheapest way to write a value as words, dates, repeats, walks and brute force."""
 
@@ -87,28 +94,44 @@ class GuessCost:
     def _cheapest_prefixes(self, value: str) -> Iterator[tuple[float, Part]]:
         """The least cost of the first 1, 2, ... characters, and the part that ends them.
 
-        This is dynamic programming in time linear in the length. `ahead` has the best offers for
-        the positions that parts have reached so far. A brute-force span costs the sum of its
-        characters, so only the cheapest one that reaches the current position is carried along.
+        This is dynamic programming in one pass. `ahead` has the best offers for the positions that
+        words and dates have reached so far. Brute force, walks and repeats have no limit to their
+        length, so of each only the beginnings that can still be the cheapest are carried along.
         """
-        ahead: dict[int, tuple[float, Part]] = {}
-        least, before_brute, brute = 0.0, 0.0, Part("brute_force", 0, 0, 0.0)
-        for start, character in enumerate(value):
-            if least < before_brute + brute.bits:
-                before_brute, brute = least, Part("brute_force", start, start, 0.0)
-            brute = Part("brute_force", brute.start, start + 1, brute.bits + brute_bits(character))
-            for part in (brute, *self.patterns_at(value, start)):
-                cost = (before_brute if part is brute else least) + part.bits + PART_BITS
+        ahead: dict[int, _Offer] = {}
+        least, brute, walk = 0.0, _OpenSpan("brute_force"), _OpenSpan("keyboard_walk")
+        coming, repeats, before_last, heading = find_runs(value)[::-1], [], 0.0, None
+        for at, character in enumerate(value):
+            brute.begin(at, least, 0.0)
+            offers = [brute.extend(at + 1, brute_bits(character))]
+
+            heading, earlier = _heading(value, at), heading
+            if heading and earlier:
+                step_bits = STRAIGHT_BITS if heading == earlier else TURN_BITS
+                offers.append(walk.extend(at + 1, step_bits))
+            elif heading:
+                walk = _OpenSpan(walk.pattern)
+            if heading:
+                walk.begin(at - 1, before_last, WALK_BITS)
+
+            units = self.units_at(value, at)
+            offers += [(least + part.bits, part) for part in units]
+            while coming and coming[-1].start == at:
+                repeats.append(_OpenRepeats(value, coming.pop()))
+            for own in (repeats := [own for own in repeats if at < own.run.end]):
+                own.begin(at, least, units)
+                offers += own.ending_at(at + 1)
+
+            for cost, part in offers:
                 if part.end not in ahead or cost < ahead[part.end][0]:
                     ahead[part.end] = cost, part
-            least, last = ahead.pop(start + 1)
+            cost, last = ahead.pop(at + 1)
+            before_last, least = least, cost + PART_BITS
             yield least, last
 
-    def patterns_at(self, value: str, start: int) -> Iterator[Part]:
-        """Every word, date, keyboard walk and repeat that begins at `start`."""
-        units = [*self._words(value, start), *_dates(value, start), *_walks(value, start)]
-        yield from units
-        yield from _repeats(value, start, units)
+    def units_at(self, value: str, start: int) -> list[Part]:
+        """Every word and date that begins at `start`."""
+        return [*self._words(value, start), *_dates(value, start)]
 
     def _words(self, value: str, start: int) -> Iterator[Part]:
         for end in range(start + 1, len(value) + 1):
@@ -144,28 +167,58 @@ def _dates(value: str, start: int) -> Iterator[Part]:
             yield Part("date", start, end, _YEAR_BITS + log2(366) + separator_bits)
 
 
-def _walks(value: str, start: int) -> Iterator[Part]:
-    """A walk costs its first key, its length, and a direction and a place for every turn."""
-    bits, heading = log2(len(_KEY_PLACES)), None
-    for at in range(start + 1, min(start + _LONGEST_WALK, len(value))):
-        here, there = _KEY_PLACES.get(value[at - 1]), _KEY_PLACES.get(value[at])
-        step = here and there and (there[0] - here[0], there[1] - here[1])
-        if step not in _KEY_STEPS:
-            return
-        if step != heading:
-            bits, heading = bits + log2(len(_KEY_STEPS) * (at - start)), step
-        if at - start >= 2:
-            yield Part("keyboard_walk", start, at + 1, bits + log2(at + 1 - start))
-
-
-def _repeats(value: str, start: int, units: list[Part]) -> Iterator[Part]:
-    """The repeats of the shortest and of the longest unit.
-
-    A repeat costs its unit, as one of `units` or by brute force, and its count.
-    """
-    for pattern in _REPEATS:
-        if repeat := pattern.match(value, start):
-            costs = [part.bits for part in units if part.end == repeat.end(1)]
-            unit_bits = min([sum(map(brute_bits, repeat[1])), *costs])
-            count = len(repeat[0]) // len(repeat[1])
-            yield Part("repeat", start, repeat.end(), unit_bits + log2(count))
+def _heading(value: str, at: int) -> tuple[int, int] | None:
+    """The step on the keyboard that leads to this character, if its key touches the one before."""
+    here, there = at and KEY_PLACES.get(value[at - 1]), KEY_PLACES.get(value[at])
+    step = here and there and (there[0] - here[0], there[1] - here[1])
+    return step if step in KEY_STEPS else None
+
+
+class _OpenSpan:
+    """Of parts whose cost is a sum over their characters, the cheapest that reaches a position."""
+
+    def __init__(self, pattern: str) -> None:
+        self.pattern, self._start, self._before, self._bits = pattern, 0, inf, 0.0
+
+    def begin(self, start: int, before: float, bits: float) -> None:
+        if before + bits < self._before + self._bits:
+            self._start, self._before, self._bits = start, before, bits
+
+    def extend(self, end: int, bits: float) -> _Offer:
+        self._bits += bits
+        return self._before + self._bits, Part(self.pattern, self._start, end, self._bits)
+
+
+class _OpenRepeats:
+    """The repeats within one run. Each costs its count, and its unit as any other pattern."""
+
+    def __init__(self, value: str, run: Run) -> None:
+        self.run, self._beginnings = run, defaultdict(list)
+        self._brute_bits = sum(map(brute_bits, value[run.start : run.start + run.period]))
+        # Prefix sums price each rotation as a walk. A gap makes that dearer than brute force.
+        headings = (_heading(value, run.start + at) for at in range(1, 2 * run.period))
+        steps = (
+            (STRAIGHT_BITS if a == b else TURN_BITS) if a and b else self._brute_bits
+            for a, b in pairwise(headings)
+        )
+        self._walked = list(accumulate(steps, initial=0.0))
+
+    def begin(self, start: int, before: float, units: list[Part]) -> None:
+        period, phase = self.run.period, (start - self.run.start) % self.run.period
+        if start + 2 * period <= self.run.end:
+            costs = [self._brute_bits, *(part.bits for part in units if part.end == start + period)]
+            if period > 2:
+                costs.append(WALK_BITS + self._walked[phase + period - 2] - self._walked[phase])
+            self._beginnings[phase].append((start, before, min(costs)))
+
+    def ending_at(self, end: int) -> list[_Offer]:
+        """A logarithm flattens, so a beginning is dropped once an earlier one is as cheap."""
+        period, offers, kept = self.run.period, [], []
+        beginnings = self._beginnings.get((end - self.run.start) % period, [])
+        for start, before, unit_bits in beginnings:
+            bits = unit_bits + log2(count := (end - start) // period)
+            if count == 1 or not offers or before + bits < offers[-1][0]:
+                kept.append((start, before, unit_bits))
+                offers += [(before + bits, Part("repeat", start, end, bits))] * (count > 1)
+        beginnings[:] = kept
+        return offers[-1:]

@@ -66,7 +66,7 @@ _SPANS = pa.list_(
 
 
 class Span(NamedTuple):
-    """Code points `start` up to `end`. `guess_bits` is given for values in a credential's place."""
+    """Code points `start` up to `end`. `guess_bits` is given for a `credential`."""
 
     kind: str
     start: int
@@ -139,7 +139,7 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         spans = [
-            Span(kind, *match.span(1), self._cost.bits(match[1]) if kind == "assign" else None)
+            Span(kind, *match.span(1), None)
             for kind, pattern in _SHAPES.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= _MIN_SHAPE_LENGTH

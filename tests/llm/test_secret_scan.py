@@ -4,16 +4,28 @@ import random
 import re
 import tracemalloc
 from functools import cache
+from itertools import pairwise, product
+from math import log2
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placewise.llm.guess_cost import PART_BITS, GuessCost, brute_bits
+from placewise.llm.guess_cost import (
+    KEY_PLACES,
+    KEY_STEPS,
+    PART_BITS,
+    STRAIGHT_BITS,
+    TURN_BITS,
+    WALK_BITS,
+    GuessCost,
+    brute_bits,
+)
+from placewise.llm.repeats import find_runs
 from placewise.llm.secret_scan import SHAPE_KINDS, Scanner, redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
-COST, SCANNER = GuessCost(["correct", "horse"]), Scanner()
+COST, SCANNER = GuessCost(["correct", "horse", "telecommunications"]), Scanner()
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX, ACCESS = "0123456789abcdef", "AKIA" + "MADEUPMADEUP42"
 FRAGMENTS = ["TOKEN", "api_key", "=", ": ", '"', " ", "é", "abc123", HEX, ACCESS]
@@ -31,6 +43,7 @@ REDACTIONS = {
     "password = ${DB_PASSWORD_X9} token: <paste it> secret = os.environ['SECRET']": None,
     "word " * 200_000 + HEX: "word " * 200_000 + "#",
     "a" * 3001: "#",
+    "pwd=" + "*" * 5000: None,
 }
 
 
@@ -61,19 +74,61 @@ def test_patterns_are_recognised(value, patterns):
     assert "".join(value[part.start : part.end] for part in parts) == value
 
 
-@settings(deadline=None)
-@given(st.lists(st.sampled_from("my K3y 1999 12 qwe a ab ! é".split()), max_size=7))
-def test_no_segmentation_is_cheaper(fragments):
-    value = "".join(fragments)
+def plain_unit_bits(text):
+    """The cost of a whole text as one word, date, keyboard walk or brute-force span."""
+    costs = [part.bits for part in COST.units_at(text, 0) if part.end == len(text)]
+    keys = [KEY_PLACES.get(character, (99, 99)) for character in text]
+    steps = [(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys)]
+    if len(steps) >= 2 and set(steps) <= KEY_STEPS:
+        turns = sum(a != b for a, b in pairwise(steps))
+        costs.append(WALK_BITS + turns * TURN_BITS + (len(steps) - 1 - turns) * STRAIGHT_BITS)
+    return min([sum(map(brute_bits, text)), *costs])
+
+
+def plain_bits(value):
+    """Try every part at every place, with no limit to any length or count."""
 
     @cache
-    def least_from(start):
-        ends = range(start + 1, len(value) + 1)
-        steps = [(end, sum(map(brute_bits, value[start:end]))) for end in ends]
-        steps += [(part.end, part.bits) for part in COST.patterns_at(value, start)] if ends else []
-        return min((bits + PART_BITS + least_from(end) for end, bits in steps), default=0)
+    def part_bits(text):
+        period = (text + text).index(text, 1)
+        return min(plain_unit_bits(text), plain_unit_bits(text[:period]) + log2(len(text) / period))
+
+    least = [0]
+    for end in range(1, len(value) + 1):
+        least.append(PART_BITS + min(least[at] + part_bits(value[at:end]) for at in range(end)))
+    return least[-1]
+
+
+UNITS = st.lists(st.sampled_from("my K3y 1999 12 qwe rfd sa a ab ! é".split()), max_size=3)
 
-    assert COST.bits(value) == pytest.approx(least_from(0))
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.tuples(UNITS, st.integers(1, 4)), max_size=3), st.integers(1, 2))
+def test_no_segmentation_is_cheaper(stretches, copies):
+    value = "".join("".join(unit) * count for unit, count in stretches) * copies
+    assert COST.bits(value) == pytest.approx(plain_bits(value))
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["*" * 192, "telecommunications" * 3, "1234567890poiuytrewqasdfghjkl.,mnbvcxzaq1234567890"],
+)
+def test_repeats_and_walks_of_any_length_are_one_part(value):
+    assert COST.bits(value) == pytest.approx(plain_bits(value)) and len(COST.segment(value)) == 1
+
+
+def test_every_run_is_found():
+    for text in map("".join, product("ab", repeat=12)):
+        wanted = {
+            (*found.span(), period)
+            for period in range(1, 7)
+            for start in range(12)
+            if (found := re.compile(rf"(.{{{period}}})\1+").match(text, start))
+            and (found[1] * 2).index(found[1], 1) == period
+            and not (start and text[start - 1] == found[1][-1])
+        }
+        whole_copies = {(a, b - (b - a) % period, period) for a, b, period in find_runs(text)}
+        assert whole_copies == wanted and len(find_runs(text)) == len(wanted)
 
 
 @settings(deadline=None, max_examples=300)
