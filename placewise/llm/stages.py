@@ -15,8 +15,11 @@ from placewise.storage.scratch import scratch_table
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_GOOD_SCORE
 ) -> DataFrame:
-    """Keep the rows whose `text` reaches `min_score` in `score_quality`, with all their columns."""
-    scored = score_quality(_packed(docs, "text"), model)
+    """Keep the rows whose `text` reaches `min_score` in `score_quality`, with all their columns.
+
+    A null or blank text is like no example, so its score says nothing. It is dropped.
+    """
+    scored = score_quality(_packed(docs.where(F.col("text").rlike(r"\S")), "text"), model)
     return scored.where(F.col("score") >= min_score).select("row.*")
 
 
@@ -24,7 +27,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Of each group of `jaccard_join`, keep the row with the least `doc_id` and all its columns.
 
     Texts without words link with nothing and all stay. Of rows that share an id, the one with the
-    least text stays. Rows with a null id are compared with nothing and all stay.
+    least text stays, and of those the least as JSON. Rows with a null id are compared with nothing
+    and all stay.
     """
     groups = jaccard_join(docs.where(F.isnotnull("doc_id"))).components()
     verdicts = groups.groupBy(F.col("id").alias("doc_id")).agg(
@@ -34,7 +38,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     marked = lookup_join(_packed(docs, "doc_id"), exceptions, "doc_id")
     kept = marked.where(F.isnull("stays")).select("row")
     if not exceptions.where("stays").isEmpty():
-        once = marked.where("stays").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")))
+        least = F.min_by("row", F.struct("row.text", F.to_json("row")))
+        once = marked.where("stays").groupBy("doc_id").agg(least)
         kept = kept.union(once.drop("doc_id"))
     return kept.select("row.*")
 

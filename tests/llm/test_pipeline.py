@@ -1,8 +1,7 @@
 """Each stage's decisions take effect. The junk and the key are made up for the tests."""
 
 import zlib
-
-import pytest
+from itertools import pairwise
 
 import corpus_pipeline
 from placewise.llm import jobs
@@ -54,7 +53,30 @@ def test_deduplication_of_odd_rows(spark):
     assert bag(kept.select("doc_id", "text").collect()) == bag(wanted)
 
 
-@pytest.mark.parametrize(("texts", "pieces"), [([], 0), ([(1, None), (2, "")], 2)])
-def test_tables_without_words_or_labels(spark, tmp_path, texts, pieces):
+def test_the_survivor_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = [(1, "the same text", lang, "web", 13) for lang in ("pt", "en", "fr")]
+    for ordered in (rows, rows[::-1]):
+        assert drop_near_duplicates(table(spark, ordered, COLUMNS)).collect() == [rows[1]]
+
+
+def test_redaction_adds_no_column(spark):
+    docs = table(spark, [(1, "text")], "doc_id long, text string")
+    assert corpus_pipeline.redact(spark, docs, "").columns == docs.columns
+
+
+def test_blank_texts_are_not_packed_and_the_tokens_can_be_written(spark, tmp_path):
+    texts = [(1, None), (2, ""), (3, " \t\n"), (4, prose(3000, 0)), (5, "one more")]
     write_tables(spark, tmp_path, texts, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == pieces
+    sequences = corpus_pipeline.run(spark, str(tmp_path), with_tokens=True).collect()
+    found = [
+        (doc_id, bytes(row.ids[4 * start : 4 * end]))
+        for row in sequences
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, 2048]))
+    ]
+    pieces = plain_pieces(texts[3:], jobs.WORD_VOCABULARY, 2048)
+    assert bag(found) == bag((doc_id, ids) for doc_id, *_, ids in pieces)
+
+
+def test_an_empty_table(spark, tmp_path):
+    write_tables(spark, tmp_path, [], [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
