@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from placewise.llm import jobs
 from placewise.llm.models import tokenizer_file
-from placewise.llm.packing import packing_manifest
+from placewise.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packing_manifest
 from placewise.llm.quality import fit_quality_model
 from placewise.llm.secret_scan import redact_secrets, vocabulary_words
 from placewise.llm.stages import drop_low_quality, drop_near_duplicates
 from placewise.sources.tables import Tables
-from placewise.storage.files import write_table
+from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled neighbours vote down."""
+    """Drop the blank documents, and those that their nearest labelled neighbours vote down."""
     return drop_low_quality(docs, fit_quality_model(docs, jobs.training_labels(spark, sf_dir)))
 
 
@@ -32,9 +32,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, and bring `n_chars` up to date."""
+    """Replace every secret by a mark, and bring `n_chars` up to date if the table has it."""
     words = vocabulary_words(tokenizer_file(jobs.BYTE_VOCABULARY))
-    return redact_secrets(docs, words=words).withColumn("n_chars", F.length("text").cast("long"))
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs, words=words).withColumns(lengths)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_manifest(docs, vocabulary, jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT)
 
 
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like `pack`, but return the training sequences themselves."""
+    vocabulary = tokenizer_file(jobs.WORD_VOCABULARY)
+    pieces = cut_pieces(docs, vocabulary, jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT)
+    return assemble_sequences(pack_pieces(pieces, jobs.SEQUENCE_TOKENS))
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("jaccard_dedup", deduplicate),
@@ -51,9 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to `work_dir` under the stage's name."""
+def run(
+    spark: SparkSession, sf_dir: str, work_dir: str | None = None, with_tokens: bool = False
+) -> DataFrame:
+    """Apply the stages to `documents`, writing each result to `work_dir` under the stage's name.
+
+    The last one says where each piece goes or, `with_tokens`, holds the sequences of token ids.
+    """
     folder, docs = work_folder(spark, work_dir), Tables(spark, sf_dir).read("documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        chosen = pack_tokens if with_tokens and stage is pack else stage
+        docs = publish_table(chosen(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
