@@ -1,35 +1,36 @@
 """Exact BM25 top-k search of a `search_index`: each shard on its own, then one merge.
 
 Every shard scores with the statistics of the whole corpus, so the best of the shards' best are
-exactly the best overall, however the documents were sharded.
+exactly the best overall, however the documents were sharded. The queries wait in blocks in shared
+storage, where each shard's task reads them one by one. So the index is read once and never
+shuffled, and neither the driver's load nor the number of jobs grows with the queries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import offsets_of, slices_within
-from placewise.llm.models import broadcast_model
 from placewise.llm.search_index import LOTS, count_terms
 from placewise.llm.texts import keyed_texts, text_batches
-from placewise.llm.wand import SCORE_UNIT, Bm25, ShardSearcher, best_of
+from placewise.llm.wand import SCORE_UNIT, Bm25, Queries, Rankings, ShardSearcher
 from placewise.operators.lookup import lookup_join
 from placewise.operators.sizes import measured
-from placewise.storage.files import is_committed
-from placewise.storage.scratch import scratch_table
+from placewise.storage.files import arrow_uri, is_committed, save_table
+from placewise.storage.scratch import scratch_table, work_folder
 
 # Lots of shards are searched in waves. What the first finds is the threshold for all the others.
 _WAVES = (0, LOTS // 8, LOTS)
-_BUCKETS_PER_BLOCK = 64
+_BLOCK_QUERIES = 4096
 _HITS = "query_id long, doc_id long, score double"
 
 
@@ -46,8 +47,7 @@ def search(
     """Return `query_id`, `rank` (from 1), `doc_id` and `score` for each query's best `k` documents.
 
     Each distinct term of a query's whole text counts once, and ties go to the lesser `doc_id`.
-    Queries with the same terms share one search. The distinct ones are measured, and broadcast in
-    blocks of at most `block_terms` terms; the index is read once per block and never shuffled.
+    Queries with the same terms share one search. A block has about `block_terms` terms at most.
 
     Only documents that share a term with a query are returned, so a null or blank query, or an
     empty index, gives no rows. Queries with a null id are left out, and of several with one id the
@@ -65,8 +65,7 @@ def search(
     parsed = _query_terms(keyed_texts(queries, id_col, text_col))
     least = (F.min(name).alias(name) for name in ("query_id", "terms"))
     distinct = scratch_table(parsed.groupBy("digest").agg(*least, F.count("*").alias("copies")))
-    blocks = (_QueryBlock.load(block, terms, bm25, k) for block in _blocks(distinct, block_terms))
-    found = reduce(DataFrame.union, [_search_block(shards, block) for block in blocks])
+    found = _search_in_waves(shards, _QueryBlocks.write(distinct, terms, bm25, block_terms), k)
     hits = found.unionByName(_hits_of_copies(found, distinct, parsed))
     return hits.select("query_id", "rank", "doc_id", (F.col("score") * SCORE_UNIT).alias("score"))
 
@@ -95,80 +94,77 @@ def _hits_of_copies(found: DataFrame, searched: DataFrame, queries: DataFrame) -
     return answered.where("query_id != searched_id").select(*found.columns)
 
 
-def _blocks(queries: DataFrame, block_terms: int) -> Iterator[DataFrame]:
-    """Hash the queries into small buckets, and join those into blocks by their measured sizes."""
-    size = F.sum(F.size("terms") + 1)
-    buckets = _BUCKETS_PER_BLOCK * ((queries.agg(size).first()[0] or 0) // block_terms + 1)
-    bucket = F.pmod(F.xxhash64("query_id"), F.lit(buckets))
-    sizes = dict(queries.groupBy(bucket).agg(size).collect())
-    for block in slices_within(np.array([sizes.get(at, 0) for at in range(buckets)]), block_terms):
-        yield queries.where(bucket.between(block.start, block.stop - 1))
-
-
-def _search_block(shards: DataFrame, block: _QueryBlock) -> DataFrame:
-    spark = shards.sparkSession
-    shared, best, thresholds = broadcast_model(spark, block), None, np.zeros(len(block.ids))
+def _search_in_waves(shards: DataFrame, blocks: _QueryBlocks, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    best = floors_uri = None
     for first_lot, end_lot in pairwise(_WAVES):
         if best:
-            last = best.where(F.col("rank") == block.k).toArrow()
-            thresholds[block.ids.searchsorted(last["query_id"])] = last["score"]
-        floors = spark.sparkContext.broadcast(thresholds)
+            last = best.where(F.col("rank") == k)
+            floors_uri = _write_blocks(last.select("query_id", "score", _block(blocks.count)))
         wave = shards.where(F.col("lot").between(first_lot, end_lot - 1))
-        hits = wave.mapInArrow(lambda rows, f=floors: shared.value.search(rows, f.value), _HITS)
+        hits = wave.mapInArrow(partial(blocks.search, k, floors_uri), _HITS)
         hits = hits.unionByName(best.drop("rank")) if best else hits
-        best = scratch_table(hits.withColumn("rank", rank).where(F.col("rank") <= block.k))
-        floors.destroy()
-    shared.destroy()
+        best = scratch_table(hits.withColumn("rank", rank).where(F.col("rank") <= k))
     return best
 
 
 @dataclass(frozen=True)
-class _QueryBlock:
-    """Query `ids[i]` has the terms `terms[codes[offsets[i]:offsets[i + 1]]]`."""
-
-    ids: np.ndarray
-    offsets: np.ndarray
-    codes: np.ndarray
-    terms: np.ndarray
-    idf: np.ndarray
+class _QueryBlocks:
+    """`count` folders below `uri`. Each has a row per `term`, with its `users` and its `n_docs`."""
+
+    uri: str
+    count: int
     bm25: Bm25
-    k: int
 
     @classmethod
-    def load(cls, queries: DataFrame, corpus_terms: DataFrame, bm25: Bm25, k: int) -> _QueryBlock:
-        used = queries.select(F.explode("terms").alias("term")).distinct()
-        known = corpus_terms.join(F.broadcast(used), "term", "left_semi").toArrow()
-        table = queries.select("query_id", "terms").toArrow().sort_by("query_id")
-        lists = table["terms"].combine_chunks()
-        terms, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        idf = np.zeros(len(terms))
-        idf[terms.searchsorted(known["term"].to_numpy())] = bm25.idf(known["n_docs"].to_numpy())
-        ids, offsets = table["query_id"].to_numpy(), offsets_of(lists.value_lengths())
-        return cls(ids, offsets, codes.astype(np.int32), terms, idf, bm25, k)
+    def write(
+        cls, queries: DataFrame, corpus_terms: DataFrame, bm25: Bm25, block_terms: int
+    ) -> _QueryBlocks:
+        load = F.greatest(F.count("*") / _BLOCK_QUERIES, F.sum(F.size("terms")) / block_terms)
+        count = queries.agg(F.ceil(load)).first()[0] or 1
+        uses = queries.select("query_id", _block(count), F.explode("terms").alias("term"))
+        users = uses.groupBy("term", "block").agg(F.collect_list("query_id").alias("users"))
+        return cls(_write_blocks(users.join(corpus_terms, "term")), count, bm25)
 
     def search(
-        self, batches: Iterator[pa.RecordBatch], floors: np.ndarray
+        self, k: int, floors_uri: str | None, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """The best hits in a task's shards. Each shard raises the thresholds for the next."""
-        thresholds, best = floors.copy(), {}
+        """Each query's best hits in each of a task's shards, if they reach the query's floor."""
         for shard in (shard for batch in batches for shard in batch.to_struct_array()):
-            own_terms = pd.Index(shard["terms"].values.to_numpy())
-            list_of, idf = own_terms.get_indexer(self.terms), np.zeros(len(own_terms))
-            idf[list_of[list_of >= 0]] = self.idf[list_of >= 0]
-            searcher = ShardSearcher(shard, idf, self.bm25)
-            for query, (start, end) in enumerate(pairwise(self.offsets.tolist())):
-                lists = list_of[self.codes[start:end]]
-                ids, scores = searcher.top(lists[lists >= 0], self.k, thresholds[query])
-                if not len(ids):
-                    continue
-                if query in best:
-                    ids, scores = best_of(*map(np.append, best[query], (ids, scores)), self.k)
-                best[query] = ids, scores
-                if len(ids) == self.k:
-                    thresholds[query] = scores[-1]
-        if best:
-            ids, scores = zip(*best.values())
-            query_ids = np.repeat(self.ids[list(best)], list(map(len, ids)))
-            hits = [query_ids, np.concatenate(ids), np.concatenate(scores)]
-            yield pa.record_batch(hits, names=["query_id", "doc_id", "score"])
+            searcher = ShardSearcher(shard, self.bm25)
+            for queries, floors in self._read(floors_uri):
+                searcher.search(queries, best := Rankings(floors, k))
+                found = np.nonzero(best.scores)
+                hits = [queries.ids[found[0]], best.doc_ids[found], best.scores[found]]
+                yield pa.record_batch(hits, names=["query_id", "doc_id", "score"])
+
+    def _read(self, floors_uri: str | None) -> Iterator[tuple[Queries, np.ndarray]]:
+        for block in range(self.count):
+            if not (table := _read_block(self.uri, block)):
+                continue
+            users = table["users"].combine_chunks()
+            weights = self.bm25.weight(table["n_docs"].to_numpy())
+            lists = users.value_lengths().to_numpy(), users.flatten().to_numpy()
+            queries = Queries(table["term"].to_numpy(), weights, *lists)
+            floors = np.zeros(len(queries.ids))
+            if floors_uri and (known := _read_block(floors_uri, block)):
+                floors[queries.ids.searchsorted(known["query_id"])] = known["score"]
+            yield queries, floors
+
+
+def _block(count: int) -> Column:
+    return F.pmod(F.xxhash64("query_id"), F.lit(count)).alias("block")
+
+
+def _write_blocks(rows: DataFrame) -> str:
+    """Write a folder for each `block`, and return the URI under which tasks find them."""
+    save_table(rows.repartition("block"), path := work_folder(rows.sparkSession), "block")
+    return arrow_uri(rows.sparkSession, path)
+
+
+def _read_block(uri: str, block: int) -> pa.Table | None:
+    file_system, root = FileSystem.from_uri(uri)
+    found = file_system.get_file_info(FileSelector(f"{root}/block={block}", allow_not_found=True))
+    parts = (file_system.open_input_file(own.path) for own in found if own.extension == "parquet")
+    tables = [pq.ParquetFile(part).read(use_threads=False) for part in parts]
+    return pa.concat_tables(tables) if tables else None

@@ -1,31 +1,31 @@
-"""Block-max WAND over one shard of the index (Ding and Suel, 2011), in array form.
+"""Block-max WAND over one shard of the index (Ding and Suel, 2011), for many queries in step.
 
-The three steps are those of the algorithm: find the pivot list from the lists' maxima, test the
-candidates against the maxima of their blocks, and only then look into the lists before the pivot.
-Each step handles all documents of the shard at once instead of moving cursors one by one.
+All posting lists are cut at the same documents into blocks, which are visited in order. A query's
+pivot is the next block in which the maxima of its lists add up to its threshold. It skips all other
+blocks, in all its lists, and each block that it scores may raise its threshold for the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from placewise.llm.arrays import offsets_of, owners_of, runs
-from placewise.llm.texts import binary_array
+from placewise.llm.arrays import offsets_of, owners_of, runs, slices_within, spans
 
 # A posting's score is a whole multiple of this, so sums are exact in any order and ties are ties.
 SCORE_UNIT = 2.0**-30
 
-_BLOCK_BITS = 6
+BLOCK_DOCS = 64
 
-# Lists before the pivot may use up this share of the threshold. With all of it, nearly every
-# document of the other lists would remain a candidate for a long query.
-_SKIPPED_SHARE = 0.5
-
-# Looking one posting up takes about as long as reading this many in a row.
-_LOOK_UP_COST = 4
+# Adding one posting to one query's score takes as long as this many steps of a matrix product. So
+# the terms that many queries and many documents have are added by such a product.
+_MATRIX_GAIN = 400
+_MAX_MATRIX_TERMS = 1024
+_PAIRS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -37,106 +37,113 @@ class Bm25:
     k1: float
     b: float
 
-    def idf(self, doc_frequency: np.ndarray) -> np.ndarray:
-        return np.log1p((self.n_docs - doc_frequency + 0.5) / (doc_frequency + 0.5))
+    def weight(self, doc_frequency: np.ndarray) -> np.ndarray:
+        """The score, in units, that a term approaches as it is repeated in a document."""
+        idf = np.log1p((self.n_docs - doc_frequency + 0.5) / (doc_frequency + 0.5))
+        return idf * (self.k1 + 1) / SCORE_UNIT
 
     def damping(self, doc_length: np.ndarray) -> np.ndarray:
         return self.k1 * (1 - self.b + self.b * doc_length * self.n_docs / max(self.n_words, 1))
 
 
-class ShardSearcher:
-    """A shard's posting lists with their scores, their maxima and, for long lists, their blocks.
+class Queries:
+    """A block of queries, inverted: term `i` belongs to the next `n_users[i]` of the `user_ids`."""
+
+    def __init__(
+        self, terms: np.ndarray, weights: np.ndarray, n_users: np.ndarray, user_ids: np.ndarray
+    ) -> None:
+        self.terms, self.weights, self.n_users = terms, weights, n_users
+        self.ids, self._users = np.unique(user_ids, return_inverse=True)
+        self._offsets = offsets_of(n_users)
+
+    def users_of(self, terms: np.ndarray, *values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In portions: each query of each of these terms, with the term's `values`."""
+        counts = self.n_users[terms]
+        for part in slices_within(counts, _PAIRS_AT_ONCE):
+            users = self._users[spans(self._offsets[terms[part]], counts[part])]
+            yield users, *(np.repeat(own[part], counts[part]) for own in values)
+
+
+class Rankings:
+    """The best `k` documents so far of each query, and the score that one must reach to count.
 
-    A block is a list's postings among 64 successive documents. `scored` counts the postings that
-    searches have read.
+    `blocks_scored` counts, over all queries, the blocks that were not skipped.
     """
 
-    def __init__(self, shard: pa.StructScalar, idf: np.ndarray, bm25: Bm25) -> None:
-        """`idf` has the weight of each of the shard's terms."""
-        self.doc_ids, doc_lengths, self._lengths = (
-            shard[name].values.to_numpy() for name in ("doc_ids", "doc_lengths", "list_lengths")
-        )
-        self._offsets, self.scored = offsets_of(self._lengths), 0
-        self._docs = np.frombuffer(shard["posted_docs"].as_buffer(), "<i4").astype(np.intp)
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.thresholds, self.blocks_scored = np.maximum(floors, 1), 0
+        self.scores, self.doc_ids = np.zeros((len(floors), k)), np.zeros((len(floors), k), np.int64)
+
+    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in one block's scores, a row for each of the `queries`. Ties go to the lesser id."""
+        self.blocks_scored += len(queries)
+        counts = scores >= self.thresholds[queries, None]
+        gains = counts.any(axis=1)
+        queries, new = queries[gains], scores[gains] * counts[gains]
+        scores = np.hstack([self.scores[queries], new])
+        doc_ids = np.hstack([self.doc_ids[queries], np.broadcast_to(doc_ids, new.shape)])
+        best = np.lexsort((doc_ids, -scores))[:, : self.scores.shape[1]]
+        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
+        self.doc_ids[queries] = np.take_along_axis(doc_ids, best, axis=1)
+        self.thresholds[queries] = np.maximum(self.thresholds[queries], self.scores[queries, -1])
+
+
+class ShardSearcher:
+    """A shard's postings, ordered by block, then term, then document."""
+
+    def __init__(self, shard: pa.StructScalar, bm25: Bm25) -> None:
+        names = "doc_ids", "doc_lengths", "terms", "list_lengths"
+        self._doc_ids, lengths, self._terms, sizes = (shard[n].values.to_numpy() for n in names)
+        docs = np.frombuffer(shard["posted_docs"].as_buffer(), "<i4")
         counts = np.frombuffer(shard["posted_counts"].as_buffer(), "<i4")
-        self._scores = counts / (counts + bm25.damping(doc_lengths)[self._docs])
-        self._scores *= np.repeat(idf * (bm25.k1 + 1) / SCORE_UNIT, self._lengths)
-        np.ceil(self._scores, out=self._scores)
-        self._list_max = np.maximum.reduceat(self._scores, self._offsets[:-1])
-        # As binaries, any choice of lists is gathered by one copy per list.
-        self._doc_lists = binary_array(self._docs, self._offsets)
-        self._score_lists = binary_array(self._scores, self._offsets)
-        self._cut_blocks()
-
-    def _cut_blocks(self) -> None:
-        """Note the maximum, the first posting and the documents of each block of the long lists."""
-        blocks = (len(self.doc_ids) >> _BLOCK_BITS) + 1
-        is_long = self._lengths >= 2 * blocks
-        self._long_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        postings = np.flatnonzero(np.repeat(is_long, self._lengths))
-        docs = self._docs[postings]
-        cells = owners_of(self._lengths[is_long]) * blocks + (docs >> _BLOCK_BITS)
-        firsts, _ = runs(cells)
-
-        def table(values: np.ndarray) -> np.ndarray:
-            filled = np.zeros(is_long.sum() * blocks, values.dtype)
-            filled[cells[firsts]] = values
-            return filled.reshape(-1, blocks)
-
-        self._block_max = table(np.maximum.reduceat(self._scores[postings], firsts))
-        self._block_start = table(postings[firsts])
-        self._block_docs = table(np.bitwise_or.reduceat(_bit(docs), firsts))
-
-    def top(self, lists: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` documents that reach `threshold`, in score units.
-
-        The threshold is the `k`-th best score found so far, or 0 if there is none.
-        """
-        is_long = self._long_row[lists] >= 0
-        short, long = lists[~is_long], lists[is_long]
-        long = long[np.argsort(self._list_max[long] / self._lengths[long])]
-        partial = self._read(short)
-        if not threshold and len(partial) >= k:
-            promising = np.argpartition(partial, -k)[-k:]
-            threshold = (partial[promising] + self._look_up(long, promising)).min()
-        threshold = max(threshold, 1)
-
-        pivot = np.cumsum(self._list_max[long]).searchsorted(_SKIPPED_SHARE * threshold)
-        skipped = long[:pivot]
-        partial += self._read(long[pivot:])
-        block_bounds = self._block_max[self._long_row[skipped]].sum(axis=0)
-        needed = np.repeat(threshold - block_bounds, 1 << _BLOCK_BITS)[: len(partial)]
-        docs = np.flatnonzero(partial >= needed)
-
-        if _LOOK_UP_COST * len(docs) * len(skipped) < self._lengths[skipped].sum():
-            scores = partial[docs] + self._look_up(skipped, docs)
-        else:
-            scores = partial[docs] + self._read(skipped)[docs]
-        return best_of(self.doc_ids[docs[scores >= threshold]], scores[scores >= threshold], k)
-
-    def _read(self, lists: np.ndarray) -> np.ndarray:
-        """What these lists give to every document."""
-        chosen, count = pa.array(lists), self._lengths[lists].sum()
-        docs = np.frombuffer(self._doc_lists.take(chosen).buffers()[-1], np.intp, count)
-        scores = np.frombuffer(self._score_lists.take(chosen).buffers()[-1], np.float64, count)
-        self.scored += count
-        return np.bincount(docs, scores, len(self.doc_ids)).astype(np.float64, copy=False)
-
-    def _look_up(self, long: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What long lists give to a few documents, skipping straight to their blocks."""
-        cells, bit = (self._long_row[long, None], docs >> _BLOCK_BITS), _bit(docs)
-        present = self._block_docs[cells]
-        postings = self._block_start[cells] + np.bitwise_count(present & (bit - np.uint64(1)))
-        self.scored += postings.size
-        return self._scores.take(postings, mode="clip").sum(axis=0, where=present & bit != 0)
-
-
-def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` highest scores in order, ties going to the lesser id."""
-    best = np.lexsort((ids, -scores))[:k]
-    return ids[best], scores[best]
-
-
-def _bit(docs: np.ndarray) -> np.ndarray:
-    """Each document's bit within its block."""
-    return np.uint64(1) << (docs & (1 << _BLOCK_BITS) - 1).astype(np.uint64)
+        blocks = (docs // BLOCK_DOCS).astype(np.min_scalar_type(len(lengths) // BLOCK_DOCS))
+        order = np.argsort(blocks, kind="stable")
+        self._lists, self._docs = owners_of(sizes).astype(np.int32)[order], docs[order]
+        self._shares = (counts / (counts + bm25.damping(lengths)[docs]))[order]
+        self._list_lengths, self._borders = sizes, offsets_of(np.bincount(blocks)).tolist()
+
+    def search(self, queries: Queries, rankings: Rankings) -> None:
+        """Bring the rankings up to date with this shard."""
+        _, lists, known = np.intersect1d(self._terms, queries.terms, True, return_indices=True)
+        term_of_list = np.full(len(self._terms), -1)
+        term_of_list[lists] = known
+        column_of_term, uses = self._matrix_terms(queries, lists, known)
+
+        for block, (start, end) in enumerate(pairwise(self._borders)):
+            postings = start + np.flatnonzero(term_of_list[self._lists[start:end]] >= 0)
+            terms, docs = term_of_list[self._lists[postings]], self._docs[postings] % BLOCK_DOCS
+            scores = np.ceil(self._shares[postings] * queries.weights[terms])
+            doc_ids = self._doc_ids[block * BLOCK_DOCS : (block + 1) * BLOCK_DOCS]
+            matrix, is_rare = np.zeros((uses.shape[1], len(doc_ids))), column_of_term[terms] < 0
+            matrix[column_of_term[terms[~is_rare]], docs[~is_rare]] = scores[~is_rare]
+            terms, docs, scores = terms[is_rare], docs[is_rare], scores[is_rare]
+
+            bounds, (firsts, _) = uses @ matrix.max(axis=1), runs(terms)
+            maxima = np.maximum.reduceat(scores, firsts)
+            for users, maximum in queries.users_of(terms[firsts], maxima):
+                bounds += np.bincount(users, maximum, len(bounds))
+            is_pivot = bounds >= rankings.thresholds
+            if not is_pivot.any():
+                continue
+
+            totals = (uses if is_pivot.all() else uses[is_pivot]) @ matrix
+            first_cell = (np.cumsum(is_pivot) - 1) * len(doc_ids)
+            for users, doc, score in queries.users_of(terms, docs, scores):
+                stays = is_pivot[users]
+                cells = (first_cell[users] + doc)[stays]
+                totals += np.bincount(cells, score[stays], totals.size).reshape(totals.shape)
+            rankings.offer(np.flatnonzero(is_pivot), doc_ids, totals)
+
+    def _matrix_terms(
+        self, queries: Queries, lists: np.ndarray, terms: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's column in the matrix, or -1; and which query has the term of which column."""
+        pairs = self._list_lengths[lists] * queries.n_users[terms]
+        worthwhile = np.flatnonzero(pairs * _MATRIX_GAIN > len(queries.ids) * len(self._doc_ids))
+        chosen = terms[worthwhile[np.argsort(-pairs[worthwhile])[:_MAX_MATRIX_TERMS]]]
+        column_of_term = np.full(len(queries.terms), -1)
+        column_of_term[chosen] = np.arange(len(chosen))
+        uses = np.zeros((len(queries.ids), len(chosen)))
+        for users, columns in queries.users_of(chosen, column_of_term[chosen]):
+            uses[users, columns] = 1
+        return column_of_term, uses

@@ -1,4 +1,4 @@
-"""Search returns the ranking that scoring every document gives, while reading fewer postings."""
+"""Search returns the ranking that scoring every document gives, while skipping blocks."""
 
 import math
 from collections import Counter
@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
-from placewise.llm.search import _search_block, search
+from placewise.llm.search import _hits_of_copies, search
 from placewise.llm.search_index import build_index
-from placewise.llm.wand import Bm25, ShardSearcher
+from placewise.llm.wand import BLOCK_DOCS, Bm25, Queries, Rankings, ShardSearcher
+from tests.helpers import stored_plans
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -56,24 +57,40 @@ def test_queries_with_the_same_terms_share_one_search(spark, tmp_path, either_pl
     texts = ["w1 w2 w3", "W3, w1 w2 w2", "w1 w2", None]
     queries = [(at, texts[at % 4]) for at in range(120)]
     build_index(documents(spark, docs), str(tmp_path))
-    with mock.patch("placewise.llm.search._search_block", wraps=_search_block) as searches:
+    with mock.patch("placewise.llm.search._hits_of_copies", wraps=_hits_of_copies) as handing_on:
         assert searched(spark, tmp_path, queries, 4) == list(plain_search(docs, queries, 4))
-    assert [call.args[1].ids.tolist() for call in searches.call_args_list] == [[0, 2, 3]]
+    assert sorted(row.query_id for row in handing_on.call_args.args[1].collect()) == [0, 2, 3]
 
 
-def test_long_lists_are_skipped(spark, tmp_path):
-    docs = [(at, prose(60, at)) for at in range(3000)]
+def test_more_blocks_of_queries_take_no_more_steps_and_no_broadcast(spark, tmp_path, monkeypatch):
+    docs = [(at, prose(20, at)) for at in range(200)]
+    build_index(documents(spark, docs), str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", pytest.fail)
+    # Of the two texts with the id 0, the greater counts.
+    queries, steps = [(0, "a w1"), *docs[:40]], []
+    for block_terms in (1 << 22, 20):
+        with stored_plans() as plans:
+            found = searched(spark, tmp_path, queries, 3, block_terms=block_terms)
+        assert found == list(plain_search(docs, docs[:40], 3))
+        steps.append(len(plans))
+    assert steps[0] == steps[1]
+
+
+def test_a_rising_threshold_skips_blocks_within_one_shard(spark, tmp_path):
+    docs = [(at, prose(30, at, vocabulary=100_000)) for at in range(200 * BLOCK_DOCS)]
     build_index(documents(spark, docs, 1), str(tmp_path))
     shard = pq.read_table(tmp_path / "shards").to_struct_array()[0]
-    lengths = shard["list_lengths"].values.to_numpy()
-    bm25 = Bm25(3000, 180_000, 1.2, 0.75)
-    by_length = np.argsort(-lengths)
-    lists = np.append(by_length[:6], by_length[300:303])
-
-    pruning, exhaustive = (ShardSearcher(shard, bm25.idf(lengths), bm25) for _ in range(2))
-    best, everything = pruning.top(lists, 10, 0), exhaustive.top(lists, 4000, 0)
-    assert [list(column) for column in best] == [list(column[:10]) for column in everything]
-    assert pruning.scored < exhaustive.scored / 5 and exhaustive.scored == lengths[lists].sum()
+    lengths, bm25 = shard["list_lengths"].values.to_numpy(), Bm25(len(docs), 384_000, 1.2, 0.75)
+    lists = np.argsort(-lengths)[[0, 1, 2, 3, 400, 401]]
+    words, one_each = shard["terms"].values.to_numpy()[lists], np.ones(len(lists), int)
+    query = Queries(words, bm25.weight(lengths[lists]), one_each, one_each)
+
+    pruning, exhaustive = Rankings(np.zeros(1), 3), Rankings(np.zeros(1), len(docs))
+    for rankings in (pruning, exhaustive):
+        ShardSearcher(shard, bm25).search(query, rankings)
+    assert np.array_equal(pruning.doc_ids, exhaustive.doc_ids[:, :3])
+    assert pruning.thresholds[0] == exhaustive.scores[0, 2] > exhaustive.thresholds[0]
+    assert exhaustive.blocks_scored == 200 and pruning.blocks_scored < 130
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, " ... ")]])
