@@ -5,6 +5,8 @@ is one of its points and is also the centre of its first child. The last level i
 
 In depth-first order every node is a stretch of points that begins with its centre. A tree is thus
 stored as just that order and each point's `depth`, the first level at which it is a centre.
+
+To other trees it shows only its `Balls`: one small ball around each of its highest compact nodes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ _MATRIX_CELLS = 1 << 18
 _MIN_MATRIX_CELLS = 256
 _GATHERED_VALUES = 1 << 18
 
+# Unrelated directions lie about 1.4 apart, so two balls much wider than this always touch.
+_WIDEST_BALL = 0.4
+
 
 class Level(NamedTuple):
     """The nodes of one level. `children` counts those that each has on the next."""
@@ -37,6 +42,13 @@ class Level(NamedTuple):
     children: np.ndarray
 
 
+class Balls(NamedTuple):
+    """Bounds on nodes. A centre is a direction in one byte per axis, and its radius is exact."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+
+
 def chord(cosine: float) -> float:
     """The distance between two unit vectors with this cosine."""
     return math.sqrt(2 - 2 * cosine)
@@ -78,6 +90,41 @@ def tree_levels(points: np.ndarray, depths: np.ndarray, threshold: float) -> lis
     return levels
 
 
+def covering_balls(points: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, Balls]:
+    """Cut a stored tree into its highest nodes that fit a small ball: their starts and balls.
+
+    A ball is centred on its node's mean, which lies nearer to the points than any of them does.
+    """
+    level, is_start = 1, depths <= 1
+    while True:
+        starts, ball = np.flatnonzero(is_start), np.cumsum(is_start) - 1
+        sums = np.add.reduceat(points, starts)
+        centres = np.rint(127 * sums / abs(sums).max(axis=1, keepdims=True)).astype(np.int8)
+        distances = np.linalg.norm(points - _directions(centres)[ball], axis=1)
+        radii = np.maximum.reduceat(distances, starts)
+        is_too_wide = (radii > _WIDEST_BALL)[ball] & ~is_start
+        if not is_too_wide.any():
+            return starts, Balls(centres, radii)
+        level += 1
+        is_start |= is_too_wide & (depths <= level)
+
+
+def touching_balls(
+    left: Balls, right: Balls, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of balls that could hold a close pair of points, in portions."""
+    a, b = (_directions(balls.centres).astype(np.float32) for balls in (left, right))
+    width = a.shape[1]
+    floors = least_cosine(threshold, left.radii + right.radii.max(), width).astype(np.float32)
+    for start in range(0, len(a), _CENTRES_AT_ONCE):
+        rows = slice(start, start + _CENTRES_AT_ONCE)
+        cosines = a[rows] @ b.T
+        i, j = np.divmod(np.flatnonzero(cosines >= floors[rows, None]), len(b))
+        radii = left.radii[start + i] + right.radii[j]
+        keep = cosines[i, j] >= least_cosine(threshold, radii, width)
+        yield start + i[keep], j[keep]
+
+
 def close_pairs(left: list[Level], right: list[Level], threshold: float) -> Iterator[Links]:
     """All pairs of points whose cosine reaches the threshold; each once if the trees are one."""
     last, width = len(left) - 1, left[0].centres.shape[1]
@@ -101,6 +148,11 @@ def close_pairs(left: list[Level], right: list[Level], threshold: float) -> Iter
     return descend(1, np.zeros(1, int), np.zeros(1, int))
 
 
+def _directions(centres: np.ndarray) -> np.ndarray:
+    points = centres.astype(np.float64)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def _level_radii(threshold: float) -> list[float]:
     """1, 1/2, 1/4, ... down to a ball so small that all its points are close to each other."""
     radii = [1.0]

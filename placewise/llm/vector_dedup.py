@@ -1,32 +1,47 @@
 """An exact cosine self-join of embeddings, by dual traversal of a forest of cover trees.
 
-Distinct vectors are sorted by orthant, which keeps clusters together, and each run of them becomes
-one tree. Two trees are shuffled to a task only if the balls of their roots can hold a close pair.
-How much is pruned depends on the data: vectors spread evenly over a sphere of many dimensions
-leave nearly all pairs to be multiplied, as they do for any exact metric index.
+The top levels are global: every distinct vector is dealt to its nearest node there, so a cluster
+stays together. Each run of vectors in that order becomes one tree. The traversal of two trees then
+has two halves. Their upper nodes meet as small balls, without their vectors. Only a node whose ball
+touches one of the other tree is shuffled to the task that descends to the points.
+
+Clustered vectors are thus shuffled about once. Vectors spread evenly over a sphere of many
+dimensions are each a node, so all their balls are compared, as in any exact metric index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.arrays import has_direction, is_usable
 from placewise.functions.columns import quoted
-from placewise.llm.cover_tree import build_tree, close_pairs, least_cosine, tree_levels
+from placewise.llm.arrays import offsets_of
+from placewise.llm.cover_tree import (
+    Balls,
+    build_tree,
+    close_pairs,
+    covering_balls,
+    touching_balls,
+    tree_levels,
+)
 from placewise.llm.links import Links, SimilarityJoin, distinct_contents
-from placewise.operators.ordinals import with_ordinal
+from placewise.llm.texts import binary_array, flat_bytes
 from placewise.operators.tiles import map_tiles
 from placewise.storage.scratch import scratch_table
 
 MIN_COSINE = 0.95
 
+_GLOBAL_LEVELS = 2
 _ORTHANT_AXES = 64
+_PLANTED = "tree long, place long, depth long, ball long, centre binary, radius double"
+_VISITS = pa.schema({"ball": pa.int64(), "partner": pa.int64()})
 
 
 def cosine_join(
@@ -35,10 +50,12 @@ def cosine_join(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     tree_rows: int = 4096,
+    top_rows: int = 1024,
 ) -> SimilarityJoin:
     """Link the vectors whose cosine, in double precision, is at least `threshold`.
 
-    The result's rows carry `id`. `tree_rows` sizes the trees and does not change the result.
+    The result's rows carry `id`. `tree_rows` sizes the trees, and the global levels are grown from
+    a sample of at most `top_rows` vectors. Neither changes the result.
 
     A vector that is null, empty or zero, or has a null or non-finite element, links with nothing,
     and neither do two of different widths. A repeated row is repeated in the result but counts
@@ -55,70 +72,150 @@ def cosine_join(
         F.when(can_link, F.unhex(F.concat(*halves))).alias("fingerprint"),
         vector.alias("vector"),
     )
-    forest = _forest(distinct_contents(rows, "vector"), threshold, tree_rows)
-    ends = F.explode(F.array_distinct(F.array("left", "right"))).alias("tree")
-    wanted = _tree_pairs(forest, threshold).select("*", ends)
-    tiles = forest.drop("root_radius").join(wanted, "tree").groupBy("left", "right")
+    dealt = distinct_contents(rows, "vector").withColumn("top", _top_node(rows, top_rows))
+    forest = _forest(dealt, threshold, tree_rows)
+    members = forest.drop("centre", "radius")
+    at_home = members.withColumn("partner", F.col("tree"))
+    seated = at_home.unionByName(members.join(_visits(forest, threshold), "ball"))
+    ends = {"left": F.least("tree", "partner"), "right": F.greatest("tree", "partner")}
+    tiles = seated.withColumns(ends).groupBy("left", "right")
     contents = forest.select("fingerprint", "id", "copies")
     return SimilarityJoin(rows.drop("vector"), contents, tiles, partial(_tile_links, threshold))
 
 
-def _forest(contents: DataFrame, threshold: float, tree_rows: int) -> DataFrame:
-    """Give each vector a `tree`, and its `place` and `depth` there."""
+def _top_node(rows: DataFrame, top_rows: int) -> Column:
+    """The number, in depth-first order, of the global node that is nearest to a `vector`."""
+    share = min(1.0, top_rows / max(1, rows.count()))
+    sample = rows.sample(share, seed=0).where(F.isnotnull("fingerprint")).limit(top_rows)
+    vectors, centres = sample.select("vector").toArrow()["vector"].combine_chunks(), {}
+    for width, own in _by_width(pc.list_value_length(vectors)):
+        points = _unit_vectors(vectors.take(own))
+        order, depths = build_tree(points, MIN_COSINE)
+        centres[width] = points[order[depths <= _GLOBAL_LEVELS]].astype(np.float32)
+
+    @F.arrow_udf("long")
+    def nearest_node(vectors: pa.Array) -> pa.Array:
+        nodes = np.zeros(len(vectors), np.int64)
+        for width, own in _by_width(pc.list_value_length(vectors)):
+            if width in centres:
+                points = _on_grid(_unit_vectors(vectors.take(own)))
+                nodes[own] = (points @ _on_grid(centres[width]).T).argmax(axis=1)
+        return pa.array(nodes)
+
+    return nearest_node("vector")
+
+
+def _on_grid(points: np.ndarray) -> np.ndarray:
+    """Unit vectors as whole numbers. Their products are exact, so a repeated task deals alike."""
+    return np.rint(points * 2048).astype(np.float32)
+
 
-    def plant(run: pa.Table) -> pa.Table:
-        run = run.sort_by("number")
-        points = _unit_vectors(run)
-        order, depths = build_tree(points, threshold)
-        planted = run.select(columns).take(order)
-        added = {
-            "tree": np.full(len(order), run["number"][0].as_py()),
-            "place": np.arange(len(order)),
-            "depth": depths,
-            "root_radius": np.full(len(order), np.linalg.norm(points - points[0], axis=1).max()),
-        }
-        return pa.table(dict(zip(columns, planted.columns)) | added)
+def _forest(dealt: DataFrame, threshold: float, tree_rows: int) -> DataFrame:
+    """Give each vector a `tree`, its `place` and `depth` there, and the `ball` that holds it.
 
-    columns, width = contents.columns, F.size("vector")
+    The first vector of each ball also carries the ball's `centre` and `radius`.
+    """
+    contents = dealt.drop("top")
+    columns = contents.columns
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs_of(tree_rows, batches):
+            for _, own in _by_width(pc.list_value_length(run["vector"])):
+                yield _tree(run.select(columns).take(own), run["number"][own[0]].as_py(), threshold)
+
+    # A global node may stand for many small clusters, which the signs of the axes keep together.
     signs = F.transform(F.slice("vector", 1, _ORTHANT_AXES), lambda x: F.when(x > 0, "+"))
-    keyed = contents.withColumns({"width": width, "orthant": F.array_join(signs, "", "-")})
-    numbered = with_ordinal(keyed, ["width", "orthant", "vector"], "number").drop("orthant")
-    runs = numbered.withColumn("run", F.call_function("div", "number", F.lit(tree_rows)))
+    ordered = dealt.orderBy(F.size("vector"), "top", F.array_join(signs, "", "-"), "fingerprint")
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
     own = ", ".join(f"{name} {data_type}" for name, data_type in contents.dtypes)
-    schema = f"{own}, tree long, place long, depth long, root_radius double"
-    return scratch_table(runs.groupBy("width", "run").applyInArrow(plant, schema))
+    return scratch_table(numbered.mapInArrow(plant, f"{own}, {_PLANTED}"))
+
+
+def _runs_of(rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        batch = pa.concat_batches([*waiting, batch])
+        whole = len(batch) // rows * rows
+        yield from (batch.slice(start, rows) for start in range(0, whole, rows))
+        waiting = [batch.slice(whole)]
+    yield from waiting
 
 
-def _tree_pairs(forest: DataFrame, threshold: float) -> DataFrame:
-    """The trees `left <= right` that the bound on their roots cannot keep apart."""
+def _tree(run: pa.RecordBatch, number: int, threshold: float) -> pa.RecordBatch:
+    points = _unit_vectors(run["vector"])
+    order, depths = build_tree(points, threshold)
+    starts, balls = covering_balls(points[order], depths)
+    places = np.arange(len(order))
+    ball = np.searchsorted(starts, places, "right") - 1
+    carried = pa.array(ball, mask=starts[ball] != places)
+    ends = offsets_of(np.full(len(starts), points.shape[1]))
+    added = {
+        "tree": np.full(len(order), number),
+        "place": places,
+        "depth": depths,
+        "ball": number + ball,
+        "centre": binary_array(balls.centres.ravel(), ends).take(carried),
+        "radius": pa.array(balls.radii).take(carried),
+    }
+    return pa.record_batch(dict(zip(run.column_names, run.take(order).columns)) | added)
 
-    def prune(left: pa.Table, right: pa.Table) -> pa.Table:
-        i = j = np.zeros(0, int)
-        if left.num_rows and right.num_rows:
-            radii = np.add.outer(left["root_radius"].to_numpy(), right["root_radius"].to_numpy())
-            a, b = _unit_vectors(left), _unit_vectors(right)
-            i, j = np.nonzero(a @ b.T >= least_cosine(threshold, radii, a.shape[1]))
-        return pa.table({"left": left["tree"].take(i), "right": right["tree"].take(j)})
 
-    width = F.size("vector").alias("width")
-    roots = scratch_table(forest.where("depth = 0").select("tree", width, "vector", "root_radius"))
-    keys = {"left_key": ["tree"], "right_key": ["tree"], "group": "width"}
-    pairs = map_tiles(roots, roots, prune, "left long, right long", **keys)
-    return pairs.where(F.col("left") <= F.col("right"))
+def _visits(forest: DataFrame, threshold: float) -> DataFrame:
+    """Each `ball` with every other tree, its `partner`, that has a ball within its reach."""
+
+    def visit(left: pa.Table, right: pa.Table) -> pa.Table:
+        found, on_right = [_VISITS.empty_table()], dict(_balls_by_width(right))
+        for width, a in _balls_by_width(left):
+            if (b := on_right.get(width)) is not None:
+                for i, j in touching_balls(_as_balls(a), _as_balls(b), threshold):
+                    found += [_visits_between(a, i, b, j), _visits_between(b, j, a, i)]
+        return pa.concat_tables(found)
+
+    balls = forest.where(F.isnotnull("radius")).select("tree", "ball", "centre", "radius")
+    keys = {"left_key": ["ball"], "right_key": ["ball"], "symmetric": True}
+    visits = map_tiles(balls, balls, visit, "ball long, partner long", **keys)
+    return scratch_table(visits.distinct())
+
+
+def _visits_between(guests: pa.Table, i: np.ndarray, hosts: pa.Table, j: np.ndarray) -> pa.Table:
+    partners = hosts["tree"].take(j)
+    visits = pa.table([guests["ball"].take(i), partners], schema=_VISITS)
+    abroad = visits.filter(pc.not_equal(guests["tree"].take(i), partners))
+    return abroad.group_by(_VISITS.names, use_threads=False).aggregate([])
+
+
+def _balls_by_width(balls: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for width, own in _by_width(pc.binary_length(balls["centre"])):
+        yield width, balls.take(own).combine_chunks()
+
+
+def _as_balls(rows: pa.Table) -> Balls:
+    centres, _ = flat_bytes(rows["centre"].combine_chunks())
+    return Balls(centres.view(np.int8).reshape(rows.num_rows, -1), rows["radius"].to_numpy())
 
 
 def _tile_links(threshold: float, tile: pa.Table) -> Iterator[Links]:
-    points, depths, trees = _unit_vectors(tile), tile["depth"].to_numpy(), tile["tree"].to_numpy()
-    by_place = np.argsort(tile["place"].to_numpy())
+    points = _unit_vectors(tile["vector"].combine_chunks())
+    trees, places, depths = (tile[name].to_numpy() for name in ("tree", "place", "depth"))
+    by_place, levels = np.argsort(places), []
     rows = [by_place[trees[by_place] == tree] for tree in np.unique(trees)]
-    levels = [tree_levels(points[own], depths[own], threshold) for own in rows]
+    for own in rows:
+        # A node whose predecessor stayed at home hangs from the root, which is the first point.
+        grafted = np.where(np.diff(places[own]) > 1, 1, depths[own[1:]])
+        levels.append(tree_levels(points[own], np.concatenate(([0], grafted)), threshold))
     for a, b, cosines in close_pairs(levels[0], levels[-1], threshold):
         yield rows[0][a], rows[-1][b], cosines
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    values = rows["vector"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    points = values.reshape(rows.num_rows, -1)
+def _by_width(widths: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width with the positions that have it."""
+    widths = widths.to_numpy()
+    for width in np.unique(widths).tolist():
+        yield width, np.flatnonzero(widths == width)
+
+
+def _unit_vectors(vectors: pa.Array) -> np.ndarray:
+    points = vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
     points = np.ldexp(points, -np.frexp(abs(points).max(axis=1, keepdims=True))[1])
     return points / np.linalg.norm(points, axis=1, keepdims=True)

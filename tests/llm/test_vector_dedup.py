@@ -3,9 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from placewise.llm.cover_tree import build_tree, close_pairs, tree_levels
+from placewise.llm.cover_tree import (
+    build_tree,
+    close_pairs,
+    covering_balls,
+    touching_balls,
+    tree_levels,
+)
 from placewise.llm.vector_dedup import cosine_join
 from tests.helpers import table
 from tests.llm.corpus import bag, linked_groups, with_clashes
@@ -67,7 +74,20 @@ def test_odd_rows_in_many_trees(spark):
     assert bag(found) == bag(linked_groups(rows, are_close))
 
 
-def test_distant_trees_never_meet(spark):
+@pytest.mark.parametrize(("width", "threshold"), [(2, 0.999), (8, 0.95), (64, 0.95), (16, -1)])
+def test_the_balls_of_every_close_pair_touch(width, threshold):
+    points = clustered(900, width, width)
+    order, depths = build_tree(points, threshold)
+    starts, balls = covering_balls(points[order], depths)
+    touches = np.zeros((len(starts), len(starts)), bool)
+    for a, b in touching_balls(balls, balls, threshold):
+        touches[a, b] = True
+    ball = np.searchsorted(starts, np.arange(900), "right") - 1
+    a, b = np.nonzero(points[order] @ points[order].T >= threshold)
+    assert touches[ball[a], ball[b]].all() and balls.radii.max() <= 0.4
+
+
+def test_distant_clusters_never_meet(spark):
     corners = np.repeat([[1, 1, 1], [1, -1, -1], [-1, 1, -1], [-1, -1, 1]], 20, axis=0)
     points = corners + np.random.default_rng(0).normal(0, 0.02, corners.shape)
     join = joined(spark, list(enumerate(points.tolist())), tree_rows=10)
@@ -76,6 +96,28 @@ def test_distant_trees_never_meet(spark):
     assert bag(join.pairs().select("left_id", "right_id").collect()) == bag(pairs)
 
 
+@pytest.mark.parametrize(("clusters", "top_rows"), [(100, 1024), (1000, 16)])
+def test_clustered_vectors_are_shuffled_about_once(spark, clusters, top_rows):
+    rng, count = np.random.default_rng(clusters), 6000
+    points = rng.normal(size=(clusters, 64))[rng.integers(clusters, size=count)]
+    points += rng.normal(0, 0.2, points.shape)
+    vectors = pa.table({"vec_id": np.arange(count), "embedding": points.tolist()})
+    join = cosine_join(spark.createDataFrame(vectors), tree_rows=400, top_rows=top_rows)
+    assert sum(tile["count"] for tile in join.tiles.count().collect()) < 2.5 * count
+
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    wanted = np.argwhere(np.triu(points @ points.T >= 0.95, 1))
+    found = join.pairs().select("left_id", "right_id").orderBy("left_id", "right_id")
+    assert np.array_equal(found.toPandas().to_numpy(), wanted)
+
+
+def test_balls_in_many_tiles_and_trees_in_many_partitions(spark, tiny_limits, many_partitions):
+    rows = list(enumerate(map(tuple, clustered(150, 6, 2).tolist() + clustered(40, 3, 3).tolist())))
+    found = joined(spark, rows, tree_rows=16, top_rows=2).pairs().select("left_id", "right_id")
+    wanted = [(a, b) for b, y in rows for a, x in rows[:b] if are_close(x, y)]
+    assert bag(found.collect()) == bag(wanted)
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert joined(spark, []).groups().collect() == []
     with pytest.raises(ValueError, match="cosine"):
