@@ -6,6 +6,10 @@ many of its shared shingles, a common shingle remains on both sides, and with it
 So a document with too few shared shingles joins no family, and any other joins just those of its
 heaviest labels: for a near copy that is usually one. No link is lost.
 
+Shingles travel as packed arrays, one for each range of the hash space. A large table needs so many
+ranges that an array would hold a single shingle, so there they travel in several hops, each of
+which cuts what it receives into a bounded number of finer ranges.
+
 Hash collisions only make shingles look shared, which adds candidates but never removes one.
 """
 
@@ -13,11 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,8 +36,10 @@ from placewise.storage.scratch import scratch_table
 # The hash space is cut into ranges, each with the shingles of about this much text.
 _RANGE_BYTES = 8 << 20
 _MIN_RANGES = 128
+_FAN_OUT = 4096
+_MAX_TASKS = 200_000
 
-# More holders of a shingle within one batch are sent as a single crowd, so no shingle is hot.
+# At every hop, more holders of a shingle are sent on as a single crowd, so no shingle is hot.
 _MAX_LISTED_HOLDERS = 4
 
 _ROW_BITS = (BATCH_ROWS - 1).bit_length()
@@ -42,7 +50,7 @@ _DOCUMENT = {"id": pa.int64(), "fingerprint": pa.binary(), "n_shingles": pa.int6
 _CROWD = {"crowd": pa.int64(), "batch": pa.int64(), "members": pa.binary()}
 _POSTINGS = {"shingles": pa.binary(), "holders": pa.binary()}
 _TALLY = {"holder": pa.int64(), "label": pa.int64(), "weight": pa.int64()}
-_POSTED = pa.schema({"range": pa.int32()} | _DOCUMENT | _CROWD | _POSTINGS)
+_POSTED = pa.schema({"address": pa.int32()} | _DOCUMENT | _CROWD | _POSTINGS)
 _COUNTED = pa.schema(_DOCUMENT | _CROWD | _TALLY)
 
 
@@ -51,21 +59,52 @@ def holder_of(doc_id: str) -> Column:
     return F.xxhash64(doc_id).bitwiseOR(F.lit(_SIGN))
 
 
+class Hop(NamedTuple):
+    """One shuffle: the hash space is cut into `ranges`, and each is shared out among `lanes`."""
+
+    ranges: int
+    lanes: int
+
+    @property
+    def addresses(self) -> int:
+        return self.ranges * self.lanes
+
+
+def plan_hops(text_bytes: int) -> list[Hop]:
+    """The shuffles for so much text: one up to 32 GiB, two up to 128 TiB, and so on.
+
+    Every address gets about the same load. After the last hop it has all of its range.
+    """
+    addresses = max(_MIN_RANGES, text_bytes // _RANGE_BYTES)
+    hops = [Hop(addresses, 1)]
+    while hops[0].ranges > _FAN_OUT:
+        ranges = -(-hops[0].ranges // _FAN_OUT)
+        hops.insert(0, Hop(ranges, -(-addresses // ranges)))
+    return hops
+
+
 class ShingleCensus:
-    """Counts, in one shuffle of packed arrays, how many shingles each text has under each label."""
+    """Counts, by shuffling packed arrays, how many shingles each text has under each label."""
 
-    def __init__(self, texts: DataFrame, width: int) -> None:
-        """`texts` has `doc_id`, `holder` and `text`."""
-        total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        ranges = max(_MIN_RANGES, total_bytes // _RANGE_BYTES)
+    def __init__(self, texts: DataFrame, width: int, text_bytes: int | None = None) -> None:
+        """`texts` has `doc_id`, `holder` and `text`. It is measured unless its size is given."""
+        if text_bytes is None:
+            text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self._hops = first, *later = plan_hops(text_bytes)
+        tasks = max(task_count(texts.sparkSession), min(text_bytes // _RANGE_BYTES, _MAX_TASKS))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
-                yield from _post(batch, shingle_sets(batch["text"], width), ranges)
+                yield from _post(batch, shingle_sets(batch["text"], width), first)
+
+        def delivered(posted: DataFrame) -> GroupedData:
+            return posted.repartitionById(tasks, "address").groupBy("address")
 
-        tasks = max(task_count(texts.sparkSession), total_bytes // _RANGE_BYTES)
-        posted = texts.mapInArrow(post, from_arrow_schema(_POSTED)).repartitionById(tasks, "range")
-        counted = posted.groupBy("range").applyInArrow(_count_range, from_arrow_schema(_COUNTED))
+        def relayed(posted: DataFrame, hop: Hop) -> DataFrame:
+            return delivered(posted).applyInArrow(lambda rows: _relay(rows, hop), posted.schema)
+
+        posted = reduce(relayed, later, texts.mapInArrow(post, from_arrow_schema(_POSTED)))
+        counted = delivered(posted).applyInArrow(_count_range, from_arrow_schema(_COUNTED))
         self._counted = scratch_table(counted)
 
     def documents(self) -> DataFrame:
@@ -74,21 +113,6 @@ class ShingleCensus:
 
     def families(self, contents: DataFrame, threshold: Fraction) -> DataFrame:
         """Repeat each of the distinct `documents` once for every `label` that it must keep."""
-        tallies = self._counted.where(F.isnotnull("weight")).select(*_TALLY)
-        crowds = self._counted.where(F.isnotnull("crowd")).select(*_CROWD)
-        of_crowds = tallies.where("holder >= 0").groupBy("holder", "label").sum("weight")
-        of_members = (
-            crowds.join(of_crowds.toDF("crowd", "label", "weight"), "crowd")
-            .groupBy("batch")
-            .applyInArrow(_credit_members, from_arrow_schema(pa.schema(_TALLY)))
-        )
-        weights = (
-            tallies.where("holder < 0")
-            .union(of_members)
-            .groupBy("holder", "label")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
         own = Window.partitionBy("holder", "fingerprint")
         shared = F.sum("weight").over(own)
         up_to_here = F.sum("weight").over(own.orderBy("weight", "label"))
@@ -96,17 +120,31 @@ class ShingleCensus:
         is_kept = F.least(shared, 2 * up_to_here) * threshold.denominator >= overlap
         return (
             contents.withColumn("holder", holder_of("id"))
-            .join(weights, "holder")
+            .join(self._weights(), "holder")
             .withColumn("is_kept", is_kept)
             .where("is_kept")
             .drop("is_kept", "weight")
         )
 
-
-def _post(batch: pa.RecordBatch, sets: ShingleSets, ranges: int) -> Iterator[pa.RecordBatch]:
+    def _weights(self) -> DataFrame:
+        """Each document's `weight` under each `label`. Crowds nest as deeply as there are hops."""
+        crowds = self._counted.where(F.isnotnull("crowd")).select(*_CROWD)
+        tallies = [self._counted.where(F.isnotnull("weight")).select(*_TALLY)]
+        for _ in self._hops:
+            of_crowds = tallies[-1].where("holder >= 0").groupBy("holder", "label").sum("weight")
+            tallies.append(
+                crowds.join(of_crowds.toDF("crowd", "label", "weight"), "crowd")
+                .groupBy("batch")
+                .applyInArrow(_credit_members, from_arrow_schema(pa.schema(_TALLY)))
+            )
+        of_documents = reduce(DataFrame.union, tallies).where("holder < 0")
+        return of_documents.groupBy("holder", "label").agg(F.sum("weight").alias("weight"))
+
+
+def _post(batch: pa.RecordBatch, sets: ShingleSets, hop: Hop) -> Iterator[pa.RecordBatch]:
     own, fingerprints = batch["holder"].to_numpy(), sets.fingerprints()
     document = {"id": batch["doc_id"], "fingerprint": fingerprints, "n_shingles": sets.sizes}
-    yield _rows(_POSTED, range=own % ranges, **document)
+    yield _rows(_POSTED, address=own % hop.addresses, **document)
 
     # Of equal sets, only the one with the least id can be a representative and needs labels.
     by_id = pc.sort_indices(batch["doc_id"]).to_numpy()
@@ -116,16 +154,27 @@ def _post(batch: pa.RecordBatch, sets: ShingleSets, ranges: int) -> Iterator[pa.
     # With its row in the lowest bits, one plain sort brings each shingle's holders together.
     entries = sets.hashes >> _ROW_BITS << _ROW_BITS | owners_of(sets.sizes).view(np.uint64)
     entries = np.sort(entries[np.repeat(is_least, sets.sizes)])
-    shingles, rows = entries >> _ROW_BITS, entries.view(np.int64) & (1 << _ROW_BITS) - 1
-    holders, is_sent = own[rows], np.ones(len(rows), bool)
+    yield from _send(entries >> _ROW_BITS, own[entries.view(np.int64) & (1 << _ROW_BITS) - 1], hop)
 
+
+def _relay(posted: pa.Table, hop: Hop) -> pa.Table:
+    """Cut the shingles of one address into the finer ranges of `hop`, and pass other rows on."""
+    shingles, holders = _postings(posted, np.uint64)
+    order = np.argsort(shingles)
+    others = posted.filter(posted["shingles"].is_null()).cast(_POSTED).to_batches()
+    return pa.Table.from_batches([*_send(shingles[order], holders[order], hop), *others])
+
+
+def _send(shingles: np.ndarray, holders: np.ndarray, hop: Hop) -> Iterator[pa.RecordBatch]:
+    """Address sorted shingles and their holders. A repeated task chooses the same addresses."""
+    sender = int((shingles ^ holders.view(np.uint64)).sum() >> 1)
     starts, counts = runs(shingles)
     starts, counts = (column[counts > _MAX_LISTED_HOLDERS] for column in (starts, counts))
-    crowded, firsts = spans(starts, counts), offsets_of(counts)[:-1]
-    members = holders[crowded]
+    members, firsts = holders[spans(starts, counts)], offsets_of(counts)[:-1]
     least = np.minimum.reduceat(members, firsts)
     crowds = (np.add.reduceat(mix(members.view(np.uint64)), firsts) >> 1).view(np.int64)
     # The least holder is still sent, as a possible label. The crowd stands for the others.
+    is_sent = np.ones(len(holders), bool)
     is_sent[spans(starts + 2, counts - 2)] = False
     holders[starts], holders[starts + 1] = least, crowds
 
@@ -134,27 +183,34 @@ def _post(batch: pa.RecordBatch, sets: ShingleSets, ranges: int) -> Iterator[pa.
     others = listed != np.repeat(least[new], counts[new])
     yield _rows(
         _POSTED,
-        range=crowds[new] % ranges,
+        address=crowds[new] % hop.addresses,
         crowd=crowds[new],
-        batch=np.full(len(new), own[0]),
+        batch=np.full(len(new), sender),
         members=binary_array(listed[others], offsets_of(others)[offsets_of(counts[new])]),
     )
 
-    # A shingle's upper bits choose its range, and its lower 32 tell it apart there.
-    in_range = ((entries[is_sent] >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+    # A shingle's upper 32 bits choose its range. After the last hop its lower 32 tell it apart.
+    shingles = shingles[is_sent]
+    in_range = ((shingles >> 32 - _ROW_BITS) * np.uint64(hop.ranges) >> 32).view(np.int64)
     firsts, counts = runs(in_range)
+    carried = shingles.astype(np.uint32) if hop.lanes == 1 else shingles
     yield _rows(
         _POSTED,
-        range=in_range[firsts],
-        shingles=binary_array(shingles[is_sent].astype(np.uint32), offsets_of(counts)),
+        address=in_range[firsts] * hop.lanes + sender % hop.lanes,
+        shingles=binary_array(carried, offsets_of(counts)),
         holders=binary_array(holders[is_sent], offsets_of(counts)),
     )
 
 
+def _postings(posted: pa.Table, shingle_type: type) -> tuple[np.ndarray, np.ndarray]:
+    columns = (posted[name].drop_null().combine_chunks() for name in _POSTINGS)
+    shingles, holders = (flat_bytes(column)[0] for column in columns)
+    return shingles.view(shingle_type), holders.view(np.int64)
+
+
 def _count_range(posted: pa.Table) -> pa.Table:
     """Tally the shared shingles of one range by holder and label, and pass the other rows on."""
-    shingles = flat_bytes(posted["shingles"].drop_null().combine_chunks())[0].view(np.uint32)
-    holders = flat_bytes(posted["holders"].drop_null().combine_chunks())[0].view(np.int64)
+    shingles, holders = _postings(posted, np.uint32)
     entries = np.sort(shingles.astype(np.uint64) << 32 | np.arange(len(shingles), dtype=np.uint64))
     starts, counts = runs(entries >> 32)
     starts, counts = starts[counts > 1], counts[counts > 1]
