@@ -8,6 +8,7 @@ overlap from above (Sandes et al., 2020). Pairs that pass are intersected as sor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -25,13 +26,16 @@ from placewise.llm.links import Links, SimilarityJoin, distinct_contents
 from placewise.llm.shingle_census import ShingleCensus, holder_of
 from placewise.llm.shingles import ShingleSets, shingle_sets
 from placewise.llm.texts import binary_array, flat_bytes, keyed_texts, text_batches
-from placewise.operators.lookup import lookup_join
+from placewise.operators.lookup import lookup_join, lookup_joins
+from placewise.session import task_count
 from placewise.storage.scratch import scratch_table
 
 SHINGLE_WORDS = 5
 MIN_JACCARD = 0.75
 
 _BLOCK_SHINGLES = 1 << 20
+_MIN_BLOCK_ROWS = 64
+_BAND = ["label", "band"]
 
 
 @dataclass(frozen=True)
@@ -43,12 +47,14 @@ class JaccardJoin(SimilarityJoin):
     def components(self) -> DataFrame:
         """The `groups` without their `n_links`, in linear time even for a huge set of near copies.
 
-        Each block first meets only the first block of its band, which connects most of such a
-        group. Links within that component can change nothing, so only the sets outside it then
-        meet all the others.
+        Each block first meets only the first block of its band, which connects most of every such
+        group. Links within a component can change nothing, so the large ones then get blocks of
+        their own, which meet only the sets outside them.
         """
         seats = scratch_table(self.seats)
-        tallies = self._tallies(_tiles(seats, _dealt(F.col("blocks")), F.lit(1)))
+        dealt = seats.withColumn("block", _dealt(F.col("blocks")))
+        all_but_first = F.when(F.col("block") > 0, F.col("blocks") - 1).otherwise(0)
+        tallies = self._tallies(_tiles(dealt, skip_from=F.lit(1), skipped=all_but_first))
         if not (crowded := seats.where("blocks > 1")).isEmpty():
             rest = _unsettled_tiles(crowded, scratch_table(self._components_of(tallies)))
             tallies = tallies.union(self._tallies(rest))
@@ -62,13 +68,16 @@ def jaccard_join(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_rows: int = 1024,
+    text_bytes: int | None = None,
 ) -> JaccardJoin:
     """Link the texts whose sets of `width`-word shingles reach the Jaccard `threshold`.
 
     Words are runs without ASCII white space, with A to Z lower-cased. A text of fewer words has
     one shingle. Shingles are compared by 64-bit hashes, and the threshold in whole numbers, so a
-    pair that just meets it links. The result's rows carry `id` and `n_shingles`. `block_rows`
-    sizes the tiles and does not change the result.
+    pair that just meets it links. The result's rows carry `id` and `n_shingles`.
+
+    The last two parameters only size the tasks. `block_rows` is the most sets in a block, and
+    `text_bytes`, the rough size of all texts, spares the pass that would measure them.
 
     A null or blank text has no shingles and links with nothing, and a long one is compared whole.
     A repeated row is repeated in the result but counts once as a partner. A row with a null id
@@ -79,12 +88,12 @@ def jaccard_join(
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word.")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = keyed_texts(docs, id_col, text_col).withColumn("holder", holder_of("doc_id"))
-    census = ShingleCensus(texts, width)
+    census = ShingleCensus(texts, width, text_bytes)
     contents = scratch_table(distinct_contents(census.documents(), "n_shingles"))
     seated = _seats(census.families(contents, ratio), ratio, block_rows)
     sets = _with_shingles(lookup_join(texts, seated, "holder").where(F.isnotnull("seats")), width)
     seats = sets.select("*", F.col("seats.label").alias("labels"), F.inline("seats")).drop("seats")
-    tiles = _tiles(seats, _dealt(F.col("blocks")), F.col("blocks"))
+    tiles = _tiles(seats.withColumn("block", _dealt(F.col("blocks"))), F.lit(0), F.lit(0))
     return JaccardJoin(census.documents(), contents, tiles, partial(_tile_links, ratio), seats)
 
 
@@ -92,33 +101,41 @@ def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("fingerprint"), blocks)
 
 
-def _tiles(seats: DataFrame, block: Column, open_blocks: Column) -> GroupedData:
-    """Pair each of the first `open_blocks` of a band with all its `blocks`."""
-    partners = F.when(F.col("block") < open_blocks, F.col("blocks")).otherwise(open_blocks)
+def _tiles(seats: DataFrame, skip_from: Column, skipped: Column) -> GroupedData:
+    """Pair each `block` with all `blocks` of its band, except for a stretch that it skips."""
+    partners, number = F.col("blocks") - skipped, F.col("partner")
+    other = F.when(number < skip_from, number).otherwise(number + skipped)
     return (
-        seats.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .groupBy("label", "band", "left", "right")
+        seats.where(partners > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+        .withColumns({"left": F.least("block", other), "right": F.greatest("block", other)})
+        .groupBy(*_BAND, "left", "right")
     )
 
 
 def _unsettled_tiles(seats: DataFrame, components: DataFrame) -> GroupedData:
-    """Tiles for all pairs of a band but those within its largest component."""
-    placed, size = seats.join(components, "fingerprint", "left"), F.col("count")
-    linked = F.when(F.isnotnull("component"), size)
-    settled_blocks = F.max("blocks") * F.coalesce(F.max(linked), F.lit(0)) / F.sum(size)
-    sizes = placed.groupBy("label", "band", "blocks", "component").count()
-    bands = sizes.groupBy("label", "band").agg(
-        F.max_by("component", linked).alias("largest"),
-        F.ceil(F.max("blocks") - settled_blocks).alias("open"),
-        F.ceil(settled_blocks).alias("settled"),
+    """Tiles for all pairs of a band but those within a component that fills half a block.
+
+    Each such component has its `own` blocks from a `first` on. The `open` ones before them hold
+    all other sets.
+    """
+    placed, component = seats.join(components, "fingerprint", "left"), F.col("component")
+    band, own = Window.partitionBy(*_BAND), F.col("own")
+    stretches = scratch_table(
+        placed.groupBy(*_BAND, component)
+        .agg((F.sum("blocks") / F.max("sets")).alias("load"), F.sum("blocks"), F.max("sets"))
+        .groupBy(*_BAND, F.when(F.col("load") >= 0.5, component).alias("component"))
+        .agg(F.ceil(F.sum("sum(blocks)") / F.max("max(sets)")).alias("own"))
+        .withColumn("first", F.sum(own).over(band.orderBy(component.asc_nulls_first())) - own)
     )
-    opened, settled = F.col("open"), F.col("settled")
-    is_settled = F.col("component") == F.col("largest")
-    block = F.when(is_settled, opened + _dealt(settled)).otherwise(_dealt(opened))
-    placed = lookup_join(placed, scratch_table(bands), "label", "band").where(opened > 0)
-    return _tiles(placed.withColumn("blocks", opened + settled), block, opened)
+    bands = stretches.groupBy(*_BAND).agg(
+        F.sum(own).alias("blocks"), F.sum(F.when(F.isnull(component), own)).alias("open")
+    )
+    settled = stretches.where(F.isnotnull(component))
+    lookups = [(scratch_table(bands), _BAND), (settled, [*_BAND, "component"])]
+    block = F.coalesce(F.col("first") + _dealt(own), _dealt(F.col("open")))
+    dealt = lookup_joins(placed.drop("blocks"), lookups).withColumn("block", block)
+    return _tiles(dealt, skip_from=F.zeroifnull("first"), skipped=F.zeroifnull(own))
 
 
 def _band(size: Column) -> Column:
@@ -127,22 +144,28 @@ def _band(size: Column) -> Column:
 
 
 def _seats(families: DataFrame, ratio: Fraction, block_rows: int) -> DataFrame:
-    """For each set that has company, its `seats`: a label, a band and that band's block count.
+    """For each set that has company, its `seats`: a label, a band, its `sets` and `blocks`.
 
     A pair meets in the band of its larger set, so a set also visits the bands just above its own.
+    Blocks are made smaller than `block_rows` where a tile would else exceed one task's share.
     """
     size = F.col("n_shingles")
     largest_partner = F.call_function("div", size * ratio.denominator, F.lit(ratio.numerator))
     visited = F.explode(F.sequence(_band(size), _band(largest_partner)))
     visits = scratch_table(families.withColumn("band", visited))
-    load = F.greatest(F.count("*") / block_rows, F.sum(size) / _BLOCK_SHINGLES)
-    has_pairs = (F.count("*") > 1) & (_band(F.max(size)) == F.col("band"))
-    bands = visits.groupBy("label", "band").agg(F.when(has_pairs, F.ceil(load)).alias("blocks"))
+    bands = scratch_table(
+        visits.groupBy(*_BAND)
+        .agg(F.count("*").alias("sets"), F.sum(size).alias("total"), F.max(size).alias("largest"))
+        .where((F.col("sets") > 1) & (_band(F.col("largest")) == F.col("band")))
+    )
+    pairs = bands.agg(F.sum(F.pow("sets", 2))).first()[0] or 0
+    rows = min(block_rows, max(_MIN_BLOCK_ROWS, math.sqrt(pairs / task_count(bands.sparkSession))))
+    load = F.greatest(F.col("sets") / rows, F.col("total") / _BLOCK_SHINGLES)
     return scratch_table(
-        lookup_join(visits, scratch_table(bands.dropna()), "label", "band")
+        lookup_join(visits, bands.select(*_BAND, "sets", F.ceil(load).alias("blocks")), *_BAND)
         .where(F.isnotnull("blocks"))
         .groupBy("holder", "fingerprint", "id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("label", "band", "blocks"))).alias("seats"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_BAND, "sets", "blocks"))).alias("seats"))
     )
 
 

@@ -5,10 +5,14 @@ from fractions import Fraction
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from placewise.llm import jaccard
+from placewise.llm import jaccard, shingle_census
 from placewise.llm.jaccard import jaccard_join
+from placewise.llm.shingle_census import plan_hops
+from placewise.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, documents, linked_groups, prose
 
 
@@ -73,17 +77,58 @@ def test_a_hot_text_and_a_chain_beyond_every_size_limit(spark, tiny_limits):
     assert_exact(spark, list(enumerate(texts + texts[:1] * 60 + ["other"] * 9)))
 
 
-def test_a_huge_group_of_near_copies_needs_linearly_many_tiles(spark, monkeypatch):
-    rows = [(at, f"{prose(200, 'original')} copy{at}") for at in range(600)]
-    join, counts, tiles_of = jaccard_join(documents(spark, rows), block_rows=20), [], jaccard._tiles
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The rows of every tile, for each set of tiles that is laid out."""
+    sizes, tiles_of = [], jaccard._tiles
+
+    def recording(*arguments, **options):
+        tiles = tiles_of(*arguments, **options)
+        sizes.append([tile["count"] for tile in tiles.count().collect()])
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_tiles", recording)
+    return sizes
 
-    def counting(*arguments):
-        counts.append(tiles_of(*arguments).count().count())
-        return tiles_of(*arguments)
 
-    monkeypatch.setattr(jaccard, "_tiles", counting)
+def test_a_huge_group_of_near_copies_needs_linearly_many_tiles(spark, tile_sizes):
+    rows = [(at, f"{prose(200, 'original')} copy{at}") for at in range(600)]
+    join = jaccard_join(documents(spark, rows), block_rows=20)
     assert {row.component_id for row in join.components().collect()} == {0}
-    assert counts == [30, 0] and join.tiles.count().count() == 30 * 31 // 2
+    assert list(map(len, tile_sizes)) == [30 * 31 // 2, 30, 0]
+
+
+def test_no_large_component_is_compared_within_itself_again(spark, tile_sizes):
+    originals = [f"{prose(150, 'passage')} {prose(30, f'ending {at}')}" for at in range(3)]
+    rows = [(at, f"{originals[at % 3]} copy{at}") for at in range(600)]
+    found = jaccard_join(documents(spark, rows), block_rows=20).components().collect()
+    assert all(row.component_id == row.id % 3 for row in found)
+    # Each group fills ten blocks, which meet only those of the other two groups.
+    assert len(tile_sizes[-1]) == 3 * 10 * 10
+
+
+def test_blocks_shrink_to_give_every_task_a_share(spark, tile_sizes, monkeypatch):
+    monkeypatch.setattr(jaccard, "task_count", lambda spark: 100)
+    jaccard_join(documents(spark, [(at, f"{prose(40, 'one')} copy{at}") for at in range(1000)]))
+    assert len(tile_sizes[0]) == 10 * 11 // 2 and max(tile_sizes[0]) < 260
+
+
+@pytest.mark.parametrize("terabytes", [0.03, 1, 100, 1000])
+def test_a_batch_is_sent_in_few_rows_at_any_size_of_table(terabytes):
+    hops = plan_hops(int(terabytes * 1e12))
+    texts, ids = pa.array([prose(200, at) for at in range(1000)]), np.arange(1000)
+    batch = pa.record_batch({"doc_id": ids, "holder": -1 - ids, "text": texts})
+    *_, postings = shingle_census._post(batch, shingle_sets(texts, 5), hops[0])
+    assert len(postings) <= 4096 and hops[-1].lanes == 1
+    for hop, following in zip(hops, hops[1:]):
+        assert following.ranges <= 4096 * hop.ranges and hop.addresses >= hops[-1].addresses
+
+
+def test_a_census_in_three_hops_with_nested_crowds_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_census, "_FAN_OUT", 3)
+    monkeypatch.setattr(shingle_census, "_MIN_RANGES", 12)
+    assert [hop.ranges for hop in plan_hops(0)] == [2, 4, 12]
+    assert_exact(spark, family_rows() + ODD_ROWS[:4], partitions=12, text_bytes=0)
 
 
 def test_odd_rows(spark):
