@@ -2,9 +2,9 @@
 
 Candidates are divided into cells around k-means centres, and a query searches only the cells
 nearest to it (an inverted-file index; Sivic and Zisserman, 2003). There are as many cells as the
-square root of the number of candidates, and they are fitted to all of them. How many a query must
-search depends on the data, so it is measured against the exact join. Neither size limits nor
-partitioning change the answers.
+square root of the number of candidates. Their centres are fitted to a sample of bounded size, and
+then every candidate is placed. How many cells a query must search depends on the data, so it is
+measured against the exact join. Neither size limits nor partitioning change the answers.
 """
 
 from __future__ import annotations
@@ -20,14 +20,27 @@ from pyspark.sql import functions as F
 
 from placewise.concurrency import in_parallel
 from placewise.functions.columns import quoted
-from placewise.operators.kmeans import fit_centres
-from placewise.operators.matrices import VECTOR, nearest_centres, to_arrays, to_matrix
+from placewise.operators.kmeans import refine_centres
+from placewise.operators.matrices import (
+    VECTOR,
+    first_copies,
+    nearest_centres,
+    to_arrays,
+    to_matrix,
+)
 from placewise.operators.nearest import Search, nearest_join
 from placewise.operators.neighbours import as_neighbours, without_self
+from placewise.operators.sizes import measured
 from placewise.storage.files import is_committed, write_table
 from placewise.storage.scratch import materialize
 
-_TRAINING_STEPS = 3
+SAMPLE_ROWS = 32_768
+
+# A centre is fitted to at least so many rows of the sample, and to no more than the second number.
+_LEAST_PER_CENTRE = 8
+_MOST_PER_CENTRE = 64
+_TRAINING_STEPS = 5
+_DRAWS = 2**40
 _STANDARD_ERRORS = 4
 
 # Recall is measured on this many times the square root of the number of queries.
@@ -51,24 +64,22 @@ class CellIndex:
         k: int,
         recall: float,
         near: float,
+        sample_rows: int = SAMPLE_ROWS,
     ) -> CellIndex:
         """Build the index that `approximate_nearest_join` needs for such queries."""
         size, query_count = in_parallel(queries.sparkSession, candidates.count, queries.count)
-        centres = np.zeros((1, search.width))
-        if size:
-            centres = fit_centres(candidates, search.width, math.isqrt(size), _TRAINING_STEPS)
+        centres = _fit_centres(candidates, size, search.width, sample_rows)
         if size and k > 1:
             # Centres with too few members go, so that any one cell can answer a query in full.
             members = dict(candidates.groupBy(_nearest_cells(centres, 1)[0]).count().collect())
             least = min(k, max(members.values()))
             centres = centres[sorted(cell for cell in members if members[cell] >= least)]
-        placed = materialize(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        placed = measured(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]), VECTOR)
         every_cell = cls(placed, centres, len(centres))
 
-        identity = F.xxhash64(*map(quoted, queries.drop(VECTOR).columns))
         share = _CALIBRATION_FACTOR / math.sqrt(max(query_count, 1))
-        measured = queries.where(F.pmod(identity, F.lit(2**40)) < share * 2**40)
-        return replace(every_cell, probes=every_cell._probes_for(measured, search, k, recall, near))
+        drawn = queries.where(_draw(queries) < share)
+        return replace(every_cell, probes=every_cell._probes_for(drawn, search, k, recall, near))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, width: int) -> CellIndex | None:
@@ -117,18 +128,22 @@ def approximate_nearest_join(
     recall: float = 0.9,
     near: float = math.inf,
     index_path: str | None = None,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Like `nearest_join`, finding at least `recall` of the true matches no farther than `near`.
 
     Distances are always true ones, and a candidate equal to the query is always found. Every
     candidate needs a vector. Both inputs are read more than once, so they should be stored.
 
+    The centres are fitted to at most `sample_rows` candidates, and there are at most an eighth as
+    many of them. That bounds what the driver holds and what it sends to the tasks.
+
     An index at `index_path` is used as it is, and a new one is left there. The caller must give
     other candidates or settings another path.
     """
     index = CellIndex.load(queries.sparkSession, index_path, search.width) if index_path else None
     if index is None:
-        index = CellIndex.fit(queries, candidates, search, k, recall, near)
+        index = CellIndex.fit(queries, candidates, search, k, recall, near, sample_rows)
         if index_path:
             index.save(index_path)
     return index.nearest(queries, search, k)
@@ -144,6 +159,23 @@ def approximate_nearest_others(
     return without_self(matches, id_column, k)
 
 
+def _draw(rows: DataFrame) -> Column:
+    """A number from 0 to 1 that follows from the columns that identify a row."""
+    return F.pmod(F.xxhash64(*map(quoted, rows.drop(VECTOR).columns)), F.lit(_DRAWS)) / _DRAWS
+
+
+def _fit_centres(candidates: DataFrame, size: int, width: int, sample_rows: int) -> np.ndarray:
+    """Centres for a table of `size` candidates, seeded with the first distinct ones drawn."""
+    count = max(1, min(math.isqrt(size), sample_rows // _LEAST_PER_CENTRE))
+    wanted = min(sample_rows, _MOST_PER_CENTRE * count)
+    drawn = candidates.select(_draw(candidates).alias("draw"), VECTOR)
+    first = drawn.where(F.col("draw") * size < wanted).orderBy("draw").limit(wanted)
+    sample = to_matrix(first.toArrow()[VECTOR], width)
+    if not len(sample):
+        return np.zeros((1, width))
+    return refine_centres(sample, sample[first_copies(sample, 1)][:count], _TRAINING_STEPS)
+
+
 def _router(centres: np.ndarray, count: int) -> Callable[[pa.Array], pa.Array]:
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         is_null = vectors.is_null().to_numpy(zero_copy_only=False)

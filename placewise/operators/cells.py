@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.operators.kmeans import refine_centres
 from placewise.operators.matrices import (
     VECTOR,
     nearest_centres,
@@ -123,10 +124,4 @@ def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     while len(seeds) < count and gaps.any():
         seeds.append(rng.choice(len(sample), p=gaps / gaps.sum()))
         gaps = np.minimum(gaps, squared_lengths(sample - sample[seeds[-1]]))
-    centres = sample[seeds]
-    for _ in range(_TRAINING_STEPS):
-        owners = nearest_centres(sample, centres)[:, 0]
-        order = np.argsort(owners, kind="stable")
-        _, starts, sizes = np.unique(owners[order], return_index=True, return_counts=True)
-        centres = np.add.reduceat(sample[order], starts) / sizes[:, None]
-    return centres
+    return refine_centres(sample, sample[seeds], _TRAINING_STEPS)

@@ -1,7 +1,7 @@
-"""The steps of k-means, each one pass over all rows of a table of vectors.
+"""The steps of k-means: on a sample in memory, or each as one pass over a table of vectors.
 
-Only a few rows per centre leave a task. Draws are hashes of the vectors and sums are taken on a
-fixed grid, so the centres do not depend on how the table is partitioned.
+In a pass, only a few rows per centre leave a task. Draws are hashes of the vectors and sums are
+taken on a fixed grid, so the centres do not depend on how the table is partitioned.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from placewise.operators.matrices import (
 _GRID = 2.0**-36
 
 
-def fit_centres(vectors: DataFrame, width: int, count: int, steps: int) -> np.ndarray:
-    """At most `count` centres: distinct vectors, moved by some steps of Lloyd's algorithm."""
-    centres = draw_centres(vectors, np.zeros((0, width)), count)
+def refine_centres(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+    """Move the centres by some steps of Lloyd's algorithm. One that loses all its rows goes."""
     for _ in range(steps):
-        centres, _ = lloyd_step(vectors, centres)
+        owners = nearest_centres(sample, centres)[:, 0]
+        order = np.argsort(owners, kind="stable")
+        _, starts, sizes = np.unique(owners[order], return_index=True, return_counts=True)
+        centres = np.add.reduceat(sample[order], starts) / sizes[:, None]
     return centres
 
 

@@ -81,7 +81,7 @@ def approximate_similar_names(data, rows):
         for link in own:
             assert link.distance == _distance(vectors[vector_id], vectors[link.neighbour_id])
             good += link.distance <= limit * (1 + 1e-12) + 2e-9
-    assert good >= 0.8 * len(rows)
+    assert good >= 0.9 * len(rows)
 
 
 def cluster_name_vectors(data, rows):

@@ -6,7 +6,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from placewise.operators.approximate import approximate_nearest_join
+from placewise.operators.approximate import CellIndex, approximate_nearest_join
 from placewise.operators.matrices import DenseBlock, SparseBlock, rounded, unit_rows
 from placewise.operators.nearest import Search, nearest_join
 from placewise.operators.similarity import similar_families, similar_pairs
@@ -113,6 +113,19 @@ def test_approximate_join_is_the_same_under_any_plan(spark, configure, tmp_path)
     assert len(rows) == len(probes) and unmatched == (len(probes), None, None, None)
 
 
+def test_an_index_fitted_to_a_small_sample_holds_every_row_and_keeps_its_recall(spark):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(4000, 6))
+    probes = points[:1500] + rng.normal(0, 0.3, (1500, 6))
+    candidates = table(spark, enumerate(points.tolist()), "c int, vector array<double>")
+    queries = table(spark, enumerate(probes.tolist()), "q int, vector array<double>")
+    search = Search(6, ["c"])
+    index = CellIndex.fit(queries, candidates, search, 1, 0.9, np.inf, sample_rows=160)
+    assert index.probes < len(index.centres) <= 20 and index.placed.count() == len(points)
+    scan, rows = Scan(range(len(points)), points.__getitem__), index.nearest(queries, search)
+    assert np.mean([row.c == scan.nearest(probes[row.q])[0] for row in rows.collect()]) >= 0.9
+
+
 def test_prefix_filtering_misses_no_pair(spark, either_plan):
     rng = random.Random(5)
     names = sorted({"".join(rng.choices("abC ", k=rng.choice([0, 3, 6, 40]))) for _ in range(250)})
