@@ -47,15 +47,17 @@ class JaccardJoin(SimilarityJoin):
     def components(self) -> DataFrame:
         """The `groups` without their `n_links`, in linear time even for a huge set of near copies.
 
-        Each block first meets only the first block of its band, which connects most of every such
-        group. Links within a component can change nothing, so the large ones then get blocks of
-        their own, which meet only the sets outside them.
+        The sets of a large band first meet only one small block of it, which connects most of every
+        such group. Links within a component can change nothing, so the large ones then get blocks
+        of their own, which meet only the sets outside them.
         """
-        seats = scratch_table(self.seats)
-        dealt = seats.withColumn("block", _dealt(F.col("blocks")))
-        all_but_first = F.when(F.col("block") > 0, F.col("blocks") - 1).otherwise(0)
+        seats, blocks = scratch_table(self.seats), F.col("blocks")
+        small_blocks = F.when(blocks > 1, F.ceil(F.col("sets") / _MIN_BLOCK_ROWS))
+        dealt = seats.withColumn("blocks", F.greatest(blocks, small_blocks))
+        dealt = dealt.withColumn("block", _dealt(blocks))
+        all_but_first = F.when(F.col("block") > 0, blocks - 1).otherwise(0)
         tallies = self._tallies(_tiles(dealt, skip_from=F.lit(1), skipped=all_but_first))
-        if not (crowded := seats.where("blocks > 1")).isEmpty():
+        if not (crowded := seats.where(blocks > 1)).isEmpty():
             rest = _unsettled_tiles(crowded, scratch_table(self._components_of(tallies)))
             tallies = tallies.union(self._tallies(rest))
         return self._groups_of(tallies).drop("n_links")
@@ -121,11 +123,12 @@ def _unsettled_tiles(seats: DataFrame, components: DataFrame) -> GroupedData:
     """
     placed, component = seats.join(components, "fingerprint", "left"), F.col("component")
     band, own = Window.partitionBy(*_BAND), F.col("own")
+    is_large = 2 * F.col("count") * F.col("blocks") >= F.col("sets")
     stretches = scratch_table(
-        placed.groupBy(*_BAND, component)
-        .agg((F.sum("blocks") / F.max("sets")).alias("load"), F.sum("blocks"), F.max("sets"))
-        .groupBy(*_BAND, F.when(F.col("load") >= 0.5, component).alias("component"))
-        .agg(F.ceil(F.sum("sum(blocks)") / F.max("max(sets)")).alias("own"))
+        placed.groupBy(*_BAND, "sets", "blocks", component)
+        .count()
+        .groupBy(*_BAND, F.when(is_large, component).alias("component"))
+        .agg(F.ceil(F.sum("count") * F.max("blocks") / F.max("sets")).alias("own"))
         .withColumn("first", F.sum(own).over(band.orderBy(component.asc_nulls_first())) - own)
     )
     bands = stretches.groupBy(*_BAND).agg(
