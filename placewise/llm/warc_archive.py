@@ -38,8 +38,8 @@ def archive_pages(
     a `response` and the others `revisit` it. Smaller pages are all responses.
 
     A null page is an empty payload and a null URL is `about:blank`. Each repeat of a row gets the
-    same record again. A page without an id is a response to which nothing refers. Other columns
-    are ignored, and an empty table gives an empty archive.
+    same record again. A page without an id is a response to which nothing refers. A page is never
+    cut, however long. Other columns are ignored, and an empty table gives an empty archive.
     """
     payload = F.coalesce(F.col(quoted(html_col)).cast("binary"), F.lit(b""))
     pages = pages.select(

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from placewise.llm import quality
 from placewise.llm.quality import fit_quality_model, score_quality, term_counts
 from tests.helpers import table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashes
@@ -81,3 +82,17 @@ def test_empty_tables(spark, model):
     assert score_quality(documents(spark, []), model).collect() == []
     scored = score_quality(documents(spark, ODD_ROWS), fitted(spark, [], []))
     assert {row.score for row in scored.collect()} == {0.5}
+
+
+def test_the_latent_space_is_that_of_a_plain_singular_value_decomposition():
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    rng = np.random.default_rng(0)
+    topics = rng.poisson(3, (6, 200)) * (rng.random((6, 200)) < 0.2)
+    counts = rng.poisson(topics[rng.integers(6, size=300)] + 0.02)
+    model = quality._fit(np.sqrt(counts).astype(np.float32), np.zeros(300), 6, neighbours=3)
+
+    weighted = unit(np.sqrt(counts) * (1 + np.log(301 / (1 + (counts > 0).sum(axis=0)))))
+    plain = unit(weighted @ np.linalg.svd(weighted).Vh[:6].T)
+    assert np.allclose(model.embed(counts) @ model.examples.T, plain @ plain.T, atol=1e-3)

@@ -62,6 +62,13 @@ def test_queries_with_the_same_terms_share_one_search(spark, tmp_path, either_pl
     assert sorted(row.query_id for row in handing_on.call_args.args[1].collect()) == [0, 2, 3]
 
 
+def test_of_queries_with_one_id_the_greatest_text_counts(spark, tmp_path):
+    docs = [(1, "apple"), (2, "pear"), (3, "apple pear")]
+    build_index(documents(spark, docs), str(tmp_path))
+    found = searched(spark, tmp_path, [(7, "apple"), (7, "pear"), (7, None)], 5)
+    assert found == list(plain_search(docs, [(7, "pear")], 5))
+
+
 def test_more_blocks_of_queries_take_no_more_steps_and_no_broadcast(spark, tmp_path, monkeypatch):
     docs = [(at, prose(20, at)) for at in range(200)]
     build_index(documents(spark, docs), str(tmp_path))
