@@ -151,8 +151,9 @@ def _shard_starts(ends: DataFrame, shards: int) -> list[Border]:
 
 
 def _least_capacity(borders: list[Border], shards: int) -> int:
-    total = borders[-1].size
-    return bisect_left(range(total + 1), total, key=lambda size: _fill(borders, size, shards)[-1])
+    """It is at least 1, even where every group can have a shard to itself."""
+    sizes = range(borders[-1].size + 1)
+    return bisect_left(sizes, sizes[-1], lo=1, key=lambda size: _fill(borders, size, shards)[-1])
 
 
 def _fill(borders: list[Border], capacity: int, shards: int) -> list[int]:

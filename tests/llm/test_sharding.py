@@ -78,6 +78,7 @@ def test_the_floor_is_optimal_for_any_small_sizes():
         shards, totals = rng.randint(2, len(sizes)), [0, *accumulate(sizes)]
         capacity = least_capacity(sizes, shards, start=1)
         borders = [sharding.Border(total, at, at) for at, total in enumerate(totals)]
+        assert sharding._least_capacity(borders, shards) == capacity
         cuts = sharding._even_cuts(borders, capacity, shards)
         assert len(cuts) == shards and set(cuts) <= set(totals)
         assert min(np.diff([0, *cuts])) == greatest_floor(sizes, shards, capacity)
