@@ -37,6 +37,9 @@ def text_batches(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in slices_within(np.maximum(sizes, -(-BATCH_BYTES // max_rows)), BATCH_BYTES):
             yield batch[rows]
+    # A worker outlives its task, and its allocators would sit on what the batches needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
