@@ -7,18 +7,23 @@ within them, and one more for each further nesting.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+
+from placewise.functions.cuts import Cuts
 
 _CLOSER, _COMMA, _OPENER, _QUOTE = range(1, 5)
 _MEANINGS = dict(zip(b']},[{"', (_CLOSER, _CLOSER, _COMMA, _OPENER, _OPENER, _QUOTE)))
 _MEANING_OF_BYTE = bytes(_MEANINGS.get(byte, 0) for byte in range(256))
 _MAY_PRECEDE_A_STRING = np.isin(np.arange(256), list(b"[{,: \t\r\n"))
 
+# Cells are parsed in runs of about this much text.
+_RUN_BYTES = 16 << 10
+
 
 class Marks(NamedTuple):
     """A block's brackets and commas, within strings or not, and the byte before each quote."""
@@ -59,41 +64,65 @@ class Cursor:
 
 
 class Reading(NamedTuple):
-    """What a stretch does, counted from depth 0, if it begins outside or else inside a string."""
+    """What a stretch does, counted from depth 0, if it begins outside or else inside a string.
+
+    `n_least` of its signs have the least level, and `n_next` the level after that.
+    """
 
     depth: int
     least_level: int | None
     n_least: int
+    n_next: int
     has_stray_quote: bool
 
+    @classmethod
+    def of(cls, cursor: Cursor, signs: Counter[int]) -> Reading:
+        least = min(signs, default=None)
+        counts = (0, 0) if least is None else (signs[least], signs[least + 1])
+        return cls(cursor.depth, least, *counts, cursor.has_stray_quote)
+
 
 def summarise(blocks: Iterable[bytes]) -> tuple[int, bool, Reading, Reading]:
     """A stretch's length, whether its quotes are odd in number, and its two possible readings."""
-    length, cursors, least = 0, (Cursor(False), Cursor(True)), [(None, 0), (None, 0)]
+    length, cursors, tallies = 0, (Cursor(False), Cursor(True)), (Counter(), Counter())
     for block in blocks:
         length, marks = length + len(block), Marks.of(block)
-        for which, cursor in enumerate(cursors):
-            (_, levels), (level, count) = cursor.advance(marks), least[which]
-            if len(levels) and (level is None or levels.min() < level):
-                level, count = int(levels.min()), 0
-            least[which] = level, count + np.count_nonzero(levels == level)
-    readings = (Reading(c.depth, *own, c.has_stray_quote) for c, own in zip(cursors, least))
-    return length, cursors[0].in_string, *readings
+        for cursor, signs in zip(cursors, tallies):
+            if len(levels := cursor.advance(marks)[1]):
+                least = int(levels.min())
+                signs.update({at: np.count_nonzero(levels == at) for at in (least, least + 1)})
+    return length, cursors[0].in_string, *map(Reading.of, cursors, tallies)
+
+
+def cut_elements(
+    blocks: Iterable[bytes], in_string: bool, depth: int, piece: int
+) -> Iterator[Cuts]:
+    """Cut a stretch before each sign of level 1, and number those on from `piece`."""
+    cursor = Cursor(in_string, depth)
+    for block in blocks:
+        places, levels = cursor.advance(Marks.of(block))
+        places = places[levels == 1]
+        yield Cuts(block, places, [piece + 1 + np.arange(len(places))])
+        piece += len(places)
 
 
-def cut_at_top_level(blocks: Iterable[bytes], cursor: Cursor) -> Iterator[tuple[pa.Array, bool]]:
-    """Cut a stretch before each sign of level 1, and give the pieces in portions.
+def cut_cells(
+    blocks: Iterable[bytes], in_string: bool, depth: int, piece: int, field: int
+) -> Iterator[Cuts]:
+    """Cut an object of objects into the names of its fields and short runs of their cells.
 
-    Each portion comes with whether it is the last one, whose only piece the stretch leaves open.
+    A piece's labels are those of the sign before which it was cut: its number among the signs of
+    levels 1 and 2, the signs of level 1 so far, and its level.
     """
-    unfinished = []
+    cursor = Cursor(in_string, depth)
     for block in blocks:
         places, levels = cursor.advance(Marks.of(block))
-        if len(cuts := places[levels == 1]):
-            data = b"".join([*unfinished, block[: cuts[-1]]])
-            offsets = np.append(0, cuts + (len(data) - cuts[-1]))
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-            yield pa.Array.from_buffers(pa.large_binary(), len(cuts), buffers), False
-            unfinished, block = [], block[cuts[-1] :]
-        unfinished.append(block)
-    yield pa.array([b"".join(unfinished)], pa.large_binary()), True
+        places, levels = places[levels <= 2], levels[levels <= 2]
+        is_outer = levels == 1
+        labels = np.array([piece + 1 + np.arange(len(places)), field + is_outer.cumsum(), levels])
+        is_bracket = np.frombuffer(block, np.uint8)[places] != ord(",")
+        begins = is_outer | is_bracket | (np.diff(places // _RUN_BYTES, prepend=-1) > 0)
+        # The next range knows the open piece only by the number of the last sign.
+        begins[-1:] = True
+        yield Cuts(block, places[begins], labels[:, begins])
+        piece, field = piece + len(places), field + np.count_nonzero(is_outer)

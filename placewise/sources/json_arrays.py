@@ -1,51 +1,25 @@
 """Read files that each hold one JSON array, however large and however laid out, with many tasks.
 
-Spark's text source cuts a file into byte ranges. A range may begin anywhere, even inside a string
-that looks like JSON, so nothing in it says what it means. It is therefore read twice:
-
-1. Each task sums its range up: its quotes, and its brackets and commas both as if it began outside
-   a string and as if inside one.
-2. A prefix scan over those few rows tells every range the state in which it really begins, and
-   how many elements come before it.
-3. Each task cuts its range into elements and checks them. The two pieces at its ends are joined
-   with their neighbours' by a small shuffle.
-
-No task holds more than a batch of elements, and only the end pieces are ever shuffled.
+The files are shared out as `byte_ranges`. A piece runs from one sign of level 1 to the next, so
+piece 1 holds the first element.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from placewise.functions import json_values
-from placewise.functions.json_structure import Cursor, cut_at_top_level, summarise
-from placewise.operators.lookup import lookup_flag
-from placewise.storage.files import input_paths, with_fixed_ranges
+from placewise.functions.json_structure import cut_elements
+from placewise.sources.byte_ranges import ByteRanges, rejoined
+from placewise.sources.json_ranges import WHITE_SPACE, range_states, unreadable_files, without_files
 from placewise.storage.scratch import scratch_table
 
 # The text source splits at this byte. It is frequent, and never part of an escape or a character.
 _DELIMITER = b"{"
-_WHITE_SPACE = r"[ \t\r\n]*"
-_BYTE_ORDER_MARK_BYTES = 3
-_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
-
-_READING = "struct<depth long, least_level long, n_least long, has_stray_quote boolean>"
-_SUMMARY = (
-    "file string, start long, file_bytes long, opens_array boolean, bytes long, "
-    f"has_odd_quotes boolean, outside {_READING}, inside {_READING}"
-)
-_PIECES = "file string, start long, piece long, is_cut boolean, bytes binary"
+_INITIAL = {"in_string": False, "depth": 0, "piece": 0}
 
 
 class JsonArrays(NamedTuple):
@@ -67,122 +41,20 @@ def read_json_arrays(spark: SparkSession, paths: str | list[str], **options: str
     no limit, but each element must fit a task. A compressed file that cannot be split streams
     through one task. `spark.sql.files.maxPartitionBytes` limits a range. `options` go to the scan.
     """
-    scan = spark.read.options(**options).text(paths, lineSep=_DELIMITER.decode())
-    fragments = _fragments(scan)
-    ranges = scratch_table(_with_states(_summaries(fragments)))
-    pieces = scratch_table(_unwrapped(_pieces(fragments, ranges)))
-    doubtful = pieces.where("not (is_cut or is_plain)").union(_unwrapped(_rejoined(pieces)))
+    ranges = ByteRanges(spark, paths, _DELIMITER, options)
+    states = range_states(ranges, b"[").withColumnRenamed("n_outer", "piece")
+    pieces = scratch_table(_unwrapped(ranges.pieces(cut_elements, states, _INITIAL)))
+    ends = pieces.select("file", "start", (pieces.pos + 1).alias("piece"), "is_cut", "bytes")
+    doubtful = pieces.where("not (is_cut or is_plain)").union(_unwrapped(rejoined(ends)))
     rows = pieces.where("is_plain").withColumn("is_sound", F.lit(True))
     rows = rows.union(scratch_table(doubtful.withColumn("is_sound", _is_well_formed())))
 
     # An array that begins with a comma has lost its element 0.
     first_fault = F.when(F.min("pos") > 0, 0).otherwise(F.min(F.when(~rows.is_sound, rows.pos)))
-    fault = F.concat(F.lit("it is malformed at element "), first_fault)
-    # A scan skips files without text. Its own paths leave an empty host name out.
-    listed = input_paths(scan).select(F.regexp_replace("path", ":///", ":/").alias("file"))
-    problems = (
-        ranges.select("file", F.lit(0).alias("order"), "problem")
-        .union(rows.groupBy("file").agg(F.lit(1), fault))
-        .union(listed.join(ranges, "file", "anti").select("file", F.lit(2), F.lit("it is empty")))
-        .dropna(subset="problem")
-    )
-    first_problem = F.min_by("problem", "order").alias("problem")
-    unreadable = scratch_table(problems.groupBy("file").agg(first_problem))
-    if not unreadable.isEmpty():
-        rows = lookup_flag(rows, unreadable.select("file"), "is_out").where("not is_out")
-    return JsonArrays(rows.select("file", "pos", "text", "is_plain"), unreadable)
-
-
-def _fragments(scan: DataFrame) -> DataFrame:
-    """The text between each two delimiters, with its `file` and the `start` of its range."""
-    fragments = scan.select(
-        F.col("value").cast("binary"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.col("_metadata.file_size").alias("file_bytes"),
-    )
-    return with_fixed_ranges(fragments)
-
-
-def _summaries(fragments: DataFrame) -> DataFrame:
-    """One row for each range."""
-    schema = to_arrow_schema(StructType.fromDDL(_SUMMARY))
-
-    def summarise_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for labels, blocks in _ranges(batches):
-            first = next(blocks)
-            values = *labels, first.lstrip().startswith(b"["), *summarise(chain([first], blocks))
-            rows.append(dict(zip(schema.names, values)))
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return fragments.mapInArrow(summarise_ranges, _SUMMARY)
-
-
-def _with_states(summaries: DataFrame) -> DataFrame:
-    """The prefix scan: the state in which each range begins, and any `problem` of its file.
-
-    A piece runs from one sign of level 1 to the next, so piece 1 holds the first element.
-    """
-    whole_file = Window.partitionBy("file")
-    earlier = whole_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    least_level = F.col("depth") + F.col("reading.least_level")
-    new_pieces = F.when(least_level == 1, F.col("reading.n_least"))
-    states = (
-        summaries.withColumn("in_string", F.count_if("has_odd_quotes").over(earlier) % 2 == 1)
-        .withColumn("reading", F.expr("if(in_string, inside, outside)"))
-        .withColumn("depth", F.zeroifnull(F.sum("reading.depth").over(earlier)))
-        .withColumn("piece", F.zeroifnull(F.sum(new_pieces).over(earlier)))
-    )
-
-    is_array = F.bool_or(F.col("opens_array") & (F.col("start") == 0)).over(whole_file)
-    has_open_string = F.count_if("has_odd_quotes").over(whole_file) % 2 == 1
-    has_stray_quote = F.bool_or("reading.has_stray_quote").over(whole_file)
-    # The text source hides a byte order mark, and a delimiter at the very end.
-    hidden = F.col("file_bytes") - F.sum("bytes").over(whole_file)
-    ends_in_delimiter = hidden.isin(1, 1 + _BYTE_ORDER_MARK_BYTES) & ~states.file.rlike(_COMPRESSED)
-    is_closed = (F.sum("reading.depth").over(whole_file) == 0) & ~ends_in_delimiter
-    problem = (
-        F.when(~is_array, "it does not begin with a square bracket")
-        .when(has_open_string | has_stray_quote, "its quotes do not match")
-        .when(~is_closed | (F.min(least_level).over(whole_file) < 1), "its brackets do not match")
-    )
-    return states.select("file", "start", "in_string", "depth", "piece", problem.alias("problem"))
-
-
-def _pieces(fragments: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The rows of `_PIECES`. One that `is_cut` may go on in the ranges beside its own."""
-
-    def cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start, in_string, depth, first), blocks in _ranges(batches):
-            following = first
-            for texts, is_last in cut_at_top_level(blocks, Cursor(in_string, depth)):
-                numbers = np.arange(following, following := following + len(texts))
-                labels = (pa.repeat(value, len(texts)) for value in (file, start))
-                columns = [*labels, numbers, (numbers == first) | is_last, texts.cast(pa.binary())]
-                yield pa.record_batch(columns, names=["file", "start", "piece", "is_cut", "bytes"])
-
-    # A broadcast join keeps the fragments in order. A file's first range needs no state, so this is
-    # five numbers for each task at most: far less than Spark's own description of that task.
-    later = ranges.where("start > 0 AND problem IS NULL")
-    states = later.withColumn("file_hash", F.xxhash64("file")).drop("file", "problem")
-    return (
-        fragments.withColumn("file_hash", F.xxhash64("file"))
-        .join(F.broadcast(states), ["file_hash", "start"], "left")
-        .where("start = 0 OR piece IS NOT NULL")
-        .fillna({"in_string": False, "depth": 0, "piece": 0})
-        .select("value", "file", "start", "in_string", "depth", "piece")
-        .mapInArrow(cut_ranges, _PIECES)
-    )
-
-
-def _rejoined(pieces: DataFrame) -> DataFrame:
-    """The pieces that the ends of ranges cut, made whole."""
-    parts = F.array_sort(F.collect_list(F.struct("start", "bytes")))
-    whole = F.aggregate(parts, F.lit(b""), lambda before, part: F.concat(before, part.bytes))
-    cut = pieces.where("is_cut").groupBy("file", (F.col("pos") + 1).alias("piece"))
-    joined = cut.agg(F.min("start").alias("start"), whole.alias("bytes"))
-    return joined.withColumn("is_cut", F.lit(False))
+    faults = rows.groupBy("file").agg(F.concat(F.lit("it is malformed at element "), first_fault))
+    unreadable = unreadable_files(ranges, states, faults)
+    elements = without_files(rows, unreadable).select("file", "pos", "text", "is_plain")
+    return JsonArrays(elements, unreadable)
 
 
 def _unwrapped(pieces: DataFrame) -> DataFrame:
@@ -192,9 +64,9 @@ def _unwrapped(pieces: DataFrame) -> DataFrame:
     """
     number, piece, text = F.col("piece"), F.col("bytes").cast("string"), F.col("text")
     holds_nothing = (
-        F.when(number == 0, piece.rlike(rf"\A{_WHITE_SPACE}\z"))
-        .when(number == 1, piece.rlike(rf"\A\[{_WHITE_SPACE}\z"))
-        .otherwise(piece.startswith("]") & piece.rlike(rf"\A\]{_WHITE_SPACE}\z"))
+        F.when(number == 0, piece.rlike(rf"\A{WHITE_SPACE}\z"))
+        .when(number == 1, piece.rlike(rf"\A\[{WHITE_SPACE}\z"))
+        .otherwise(piece.startswith("]") & piece.rlike(rf"\A\]{WHITE_SPACE}\z"))
     )
     holds_element = ~F.col("is_cut") & ((number == 1) | ((number > 1) & piece.startswith(",")))
     after_sign = F.regexp_instr(piece, F.lit(r"(?!\A)[^ \t\r\n]"), 0)
@@ -211,7 +83,7 @@ def _unwrapped(pieces: DataFrame) -> DataFrame:
             "is_cut",
             F.when(F.col("is_cut"), F.col("bytes")).alias("bytes"),
             "text",
-            (is_plain & ~text.rlike(rf":{_WHITE_SPACE}-?[0-9]{{19}}")).alias("is_plain"),
+            (is_plain & ~text.rlike(rf":{WHITE_SPACE}-?[0-9]{{19}}")).alias("is_plain"),
         )
     )
 
@@ -220,23 +92,3 @@ def _is_well_formed() -> Column:
     beyond_spark = F.array(F.when(~F.col("is_plain"), F.col("text")))
     value = F.get(json_values.parse_unlimited(beyond_spark, json_values.VALUE), 0)
     return F.col("is_plain") | value.isNotNull()
-
-
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
-    """For each range of a partition, its columns after `value`, and its bytes in blocks."""
-
-    def restored(start: int, stretches: Iterator[tuple]) -> Iterator[bytes]:
-        for at, (_, block) in enumerate(stretches):
-            yield _DELIMITER + block if start or at else block
-
-    for labels, stretches in groupby(chain.from_iterable(map(_stretches, batches)), itemgetter(0)):
-        yield labels, restored(labels[1], stretches)
-
-
-def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple, bytes]]:
-    files, starts = batch["file"].dictionary_encode().indices.to_numpy(), batch["start"].to_numpy()
-    firsts = np.flatnonzero(np.diff(files, prepend=-1) | np.diff(starts, prepend=-1))
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch["value"])
-    blocks = pc.binary_join(lists, pa.scalar(_DELIMITER, batch["value"].type))
-    labels = zip(*batch.drop_columns("value").take(firsts).to_pydict().values())
-    return zip(labels, blocks.to_pylist())

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from placewise.functions import csv_values, json_values
 from placewise.functions.arrays import bind
 from placewise.functions.columns import constant, quoted
+from placewise.operators.lookup import lookup_join
 from placewise.operators.ordinals import with_ordinal, with_row_index
 from placewise.session import TASK_BYTES, size_limit
 from placewise.sources.folders import identified, paths_where, read_text_files
 from placewise.sources.json_arrays import read_json_arrays
+from placewise.sources.json_columns import ROW_LABEL, read_json_columns
+from placewise.sources.json_ranges import without_files
+from placewise.sources.text_records import can_separate, read_text_records
 from placewise.storage.outputs import publish_table
 from placewise.storage.scratch import scratch_table
 
@@ -91,6 +95,9 @@ class ExportSchema:
 
 EXPORT_SCHEMA = ExportSchema()
 
+# Large files as a table of `file`, `pos`, `record` and `text`, and a table of each unreadable `file`.
+_Split = tuple[DataFrame, DataFrame]
+
 
 def read_export_folder(
     spark: SparkSession, folder: str, layout: str | None = None, left_out: Column | bool = False
@@ -117,16 +124,26 @@ def load_folder(
 ) -> DataFrame:
     """Like `load_records`, for files laid out as `<layout>/<file_id>.<extension>`.
 
-    The records begin with `row_idx`, which counts them by `file_id` and then `pos`. An array of
-    records that one task should not parse is read in byte ranges, so it may have any size.
+    The records begin with `row_idx`, which counts them by `file_id` and then `pos`. A file that one
+    task should not parse is read in byte ranges, so it may have any size.
     """
-    is_array = F.col("_metadata.file_path").rlike(r"/records/[^/]*\z")
+    splitters = {
+        "records": _split_large_arrays,
+        "columns": _split_large_columns,
+        "lines": _split_large_lines,
+    }
+    if can_separate(schema.csv_separator):
+        splitters["csv"] = _split_large_csv
+    can_split = F.col("_metadata.file_path").rlike(rf"/(?:{'|'.join(splitters)})/[^/]*\z")
     largest = size_limit(spark, TASK_BYTES) // _PARSING_OVERHEAD
-    is_large = is_array & (F.col("_metadata.file_size") > largest)
+    is_large = can_split & (F.col("_metadata.file_size") > largest)
     small = read_export_folder(spark, folder, left_out=is_large)
     parsed = scratch_table(parse_files(small, LAYOUTS, schema))
-    if large := paths_where(spark, folder, is_large):
-        parsed = parsed.union(_typed(_split_large_arrays(spark, large, schema), LAYOUTS, schema))
+    large = paths_where(spark, folder, is_large)
+    for layout, split in splitters.items():
+        if paths := [path for path in large if path.split("/")[-2] == layout]:
+            entries = _large_entries(*split(spark, paths, schema), layout)
+            parsed = parsed.union(_typed(entries, LAYOUTS, schema))
     publish_table(rejected(parsed), quarantine_path)
     indexed = with_row_index(parsed.where(F.isnull("problem")), ["file_id"], "_nth")
     return indexed.select("row_idx", *map(quoted, accepted(parsed).columns))
@@ -184,19 +201,61 @@ def split_files(
     return parsed.select("file_id", "layout", numbered).select("*", "entry.*").drop("entry")
 
 
-def _split_large_arrays(spark: SparkSession, paths: list[str], schema: ExportSchema) -> DataFrame:
-    """What `split_files` gives for files of records, except for the text of unreadable ones."""
+def _split_large_arrays(spark: SparkSession, paths: list[str], schema: ExportSchema) -> _Split:
     elements, unreadable = read_json_arrays(spark, paths)
-    is_no_record = ~F.col("text").startswith("{")
-    if elements.where(is_no_record).isEmpty():
-        elements = elements.withColumn("_nth", F.col("pos"))
+    return _json_records(elements, schema).withColumn("text", _no_text()), unreadable
+
+
+def _split_large_columns(spark: SparkSession, paths: list[str], schema: ExportSchema) -> _Split:
+    columns, record = read_json_columns(spark, paths), F.col("record")
+    if not schema.keeps_further:
+        record = F.struct(*(record[name].alias(name) for name in schema.fields))
+    return columns.records().withColumns({"record": record, "text": _no_text()}), columns.unreadable
+
+
+def _split_large_lines(spark: SparkSession, paths: list[str], schema: ExportSchema) -> _Split:
+    lines, unreadable = _as_utf8(read_text_records(spark, paths))
+    return _json_records(lines.where(F.col("text").rlike(r"\S")), schema), unreadable
+
+
+def _split_large_csv(spark: SparkSession, paths: list[str], schema: ExportSchema) -> _Split:
+    lines, unreadable = _as_utf8(read_text_records(spark, paths, schema.csv_separator))
+    header = _csv_header(F.col("text"), schema).alias("header")
+    headers = scratch_table(lines.where("pos = 0").select("file", header))
+    record = _csv_record(F.col("header"), F.col("text"), schema)
+    body = lookup_join(lines.where("pos > 0"), headers, "file")
+    return body.withColumns({"pos": F.col("pos") - 1, "record": record}), unreadable
+
+
+def _json_records(texts: DataFrame, schema: ExportSchema) -> DataFrame:
+    parsed = json_values.with_documents(texts, {"record": ("array(text)", schema.untyped)})
+    return parsed.withColumn("record", F.get("record", 0))
+
+
+def _as_utf8(records: DataFrame) -> _Split:
+    """The records of the files that are valid UTF-8, each with its `text`, and the other files."""
+    records = records.withColumn("text", F.col("bytes").cast("string")).drop("bytes")
+    unreadable = scratch_table(records.where(~F.is_valid_utf8("text")).select("file").distinct())
+    return without_files(records, unreadable), unreadable
+
+
+def _no_text() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _large_entries(found: DataFrame, unreadable: DataFrame, layout: str) -> DataFrame:
+    """What `split_files` gives, except for the text of unreadable files."""
+    is_no_record = F.isnull("record")
+    raw_text = F.when(is_no_record, F.col("text")).alias("raw_text")
+    entries = scratch_table(found.select("file", "pos", "record", raw_text))
+    gaps = (F.max("pos") - F.min("pos") + 1 - F.count("*")).alias("gaps")
+    # Where no record is missing, the positions count them already, and nothing need be sorted.
+    if entries.where(~is_no_record).groupBy("file").agg(gaps).where("gaps > 0").isEmpty():
+        entries = entries.withColumn("_nth", F.col("pos"))
     else:
-        elements = with_ordinal(elements, ["file", is_no_record, "pos"], "_nth")
-    parsed = json_values.with_documents(elements, {"record": ("array(text)", schema.untyped)})
-    records = scratch_table(parsed.withColumn("record", F.get("record", 0)).drop("text"))
-    entries = records.unionByName(unreadable.select("file"), allowMissingColumns=True)
-    constants = {"layout": F.lit("records"), "raw_text": F.lit(None).cast("string")}
-    return identified(entries.withColumnRenamed("file", "path")).withColumns(constants)
+        entries = with_ordinal(entries, ["file", is_no_record, "pos"], "_nth")
+    entries = entries.unionByName(unreadable.select("file"), allowMissingColumns=True)
+    return identified(entries.withColumnRenamed("file", "path")).withColumn("layout", F.lit(layout))
 
 
 def _typed(entries: DataFrame, layouts: Collection[str], schema: ExportSchema) -> DataFrame:
@@ -251,12 +310,30 @@ def _split_columns(columns: Column, schema: ExportSchema) -> Column:
 
     # `flatten` gives null if any field is not an object, which makes the file unreadable.
     labels = F.array_distinct(F.flatten(F.transform(F.map_values(columns), F.map_keys)))
-    numbers = F.filter(labels, lambda label: label.rlike(r"^(?:0|[1-9][0-9]{0,17})\z"))
+    numbers = F.filter(labels, lambda label: label.rlike(ROW_LABEL))
     return bind(F.sort_array(numbers.cast("array<bigint>")), transpose)
 
 
 def _split_csv(body: Column, schema: ExportSchema) -> Column:
-    separator = schema.csv_separator
+    def entries(header: Column, lines: Column) -> Column:
+        def entry(line: Column, pos: Column) -> Column:
+            return _entry(pos, _csv_record(header, line, schema), line)
+
+        return F.transform(F.slice(lines, 2, F.array_size(lines)), entry)
+
+    def with_header(lines: Column) -> Column:
+        return bind(_csv_header(F.get(lines, 0), schema), lambda bound: entries(bound, lines))
+
+    return bind(csv_values.records(body, schema.csv_separator), with_header)
+
+
+def _csv_header(line: Column, schema: ExportSchema) -> Column:
+    written = csv_values.fields(line, schema.csv_separator)
+    return _field_names(F.transform(written, csv_values.as_text), schema)
+
+
+def _csv_record(header: Column, line: Column, schema: ExportSchema) -> Column:
+    """A line's untyped record, or null unless it has as many fields as the header."""
 
     def cell(name: Column, written: Column) -> Column:
         value = json_values.value_of("string", csv_values.as_text(written))
@@ -266,7 +343,7 @@ def _split_csv(body: Column, schema: ExportSchema) -> Column:
             value = F.when(name.isin(typed), number).otherwise(value)
         return value
 
-    def record(header: Column, fields: Column) -> Column:
+    def record(fields: Column) -> Column:
         def own_cell(name: Column) -> Column:
             return cell(name, F.get(fields, F.array_position(header, name) - 1))
 
@@ -274,18 +351,7 @@ def _split_csv(body: Column, schema: ExportSchema) -> Column:
         cells = F.transform(names, own_cell)
         return F.when(F.size(fields) == F.size(header), schema.record(names, cells))
 
-    def entries(header: Column, lines: Column) -> Column:
-        def entry(line: Column, pos: Column) -> Column:
-            fields = csv_values.fields(line, separator)
-            return _entry(pos, bind(fields, lambda bound: record(header, bound)), line)
-
-        return F.transform(F.slice(lines, 2, F.array_size(lines)), entry)
-
-    def with_header(lines: Column) -> Column:
-        header = F.transform(csv_values.fields(F.get(lines, 0), separator), csv_values.as_text)
-        return bind(_field_names(header, schema), lambda bound: entries(bound, lines))
-
-    return bind(csv_values.records(body, separator), with_header)
+    return bind(csv_values.fields(line, schema.csv_separator), record)
 
 
 def _field_names(header: Column, schema: ExportSchema) -> Column:

@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 
 from placewise.functions import json_values
 from placewise.functions.columns import quoted
+from placewise.operators.lookup import lookup_join
 from placewise.operators.ordinals import with_row_index
 from placewise.sources.further_fields import free_names
 from placewise.sources.json_arrays import read_json_arrays
-from placewise.sources.listing_files import ExportSchema, read_export_folder, split_files
-from placewise.storage.scratch import materialize, scratch_table
+from placewise.sources.json_columns import JsonColumns, read_json_columns
+from placewise.sources.text_records import read_csv_rows, takes_csv_options
+from placewise.storage.files import partition_columns
+from placewise.storage.scratch import scratch_table
 
 # Spark's source and options for the text formats that it can read itself.
 _TEXT_FORMATS = {
@@ -58,11 +61,16 @@ def read_listings(
     A `json` file is one array of records, of any size, and is read by many tasks. An element that
     is not an object leaves a gap in the count. A field of objects or arrays becomes a `variant`,
     and one of mixed types holds each value's text.
+
+    A `json_columns` file and `csv` files may have any size too. CSV takes the `options` of Spark's
+    source; those that change where a record ends, such as another `quote`, cost one task a file.
     """
     if file_format == "json":
         return _read_json_records(spark, path, schema, row_column, options)
     if file_format == "json_columns":
-        return _read_json_columns(spark, path, schema, row_column)
+        return _read_json_columns(spark, path, schema, row_column, options)
+    if file_format == "csv" and takes_csv_options(options):
+        return _read_csv(spark, path, schema, row_column, options)
     source, defaults = _TEXT_FORMATS.get(file_format, (file_format, {}))
     table = spark.read.load(path, source, schema, **{**defaults, **options})
     if row_column in table.columns:
@@ -146,42 +154,58 @@ def _typed(value: Column, data_type: T.DataType) -> Column:
 
 
 def _read_json_columns(
-    spark: SparkSession, path: str, schema: StructType | None, row_column: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None,
+    row_column: str,
+    options: dict[str, str],
 ) -> DataFrame:
     """One JSON object from field to row label to value. The labels become the row index."""
-    files = materialize(read_export_folder(spark, path, "columns"))
-    if files.count() != 1:
+    columns = read_json_columns(spark, path, **{"recursiveFileLookup": "true", **options})
+    if fault := columns.unreadable.first():
+        raise ValueError(f"{fault.file} is not a JSON object of columns: {fault.problem}.")
+    if columns.fields.select("file").distinct().count() > 1:
         raise ValueError(f"Row labels are unique within one file only, but {path} is not one file.")
-    schema = schema or _infer_columns(files)
-    declared = ExportSchema({field.name: field.dataType.simpleString() for field in schema})
-    entries = scratch_table(split_files(files, ["columns"], declared))
-    if not entries.where(F.isnull("pos")).isEmpty():
-        raise ValueError(f"{path} is not a JSON object of columns.")
+    if not (schema := schema or _infer_columns(columns)):
+        raise ValueError(f"There are no columns in {path}.")
+    index = [] if row_column in schema.names else [row_column]
+    names = free_names(schema.names, index)
     values = [json_values.as_variant(F.col("record")[field.name]) for field in schema]
-    typed = [value.try_cast(f.dataType).alias(f.name) for value, f in zip(values, schema)]
-    return entries.select(F.col("pos").alias(row_column), *typed)
+    typed = [value.try_cast(f.dataType).alias(names[f.name]) for value, f in zip(values, schema)]
+    return scratch_table(columns.records().select(*map(F.col("pos").alias, index), *typed))
 
 
-def _infer_columns(files: DataFrame) -> StructType:
+def _infer_columns(columns: JsonColumns) -> StructType:
     """The fields in the order written, each with the narrowest type that holds all its values."""
-    documents = {"columns": ("array(body)", f"map<string,{json_values.OBJECT}>")}
-    files, columns = json_values.with_documents(files, documents, ordered=True), F.get("columns", 0)
     kind = F.nullif(json_values.json_type(F.col("value")), F.lit("null"))
     is_integer = F.when(kind.isNotNull(), F.isnotnull(json_values.as_integer(F.col("value"))))
     data_type = (
         F.when(F.every(is_integer), "bigint")
         .when(F.every(kind == "number"), "double")
         .when(F.every(kind == "boolean"), "boolean")
-        .otherwise("string")
     )
-    fields = (
-        files.select(F.posexplode(columns).alias("place", "name", "values"))
-        .select("place", "name", F.explode_outer("values"))
-        .groupBy("name")
-        .agg(F.min("place").alias("place"), data_type.alias("data_type"))
-        .orderBy("place")
-        .collect()
+    types = columns.cells.groupBy("name").agg(data_type.alias("data_type"))
+    fields = columns.fields.join(types, "name", "left").orderBy("place").collect()
+    return StructType(
+        [T.StructField(own.name, T.DataType.fromDDL(own.data_type or "string")) for own in fields]
     )
-    if not fields:
-        raise ValueError("The file is not a JSON object of columns.")
-    return StructType.fromDDL(", ".join(f"{quoted(f.name)} {f.data_type}" for f in fields))
+
+
+def _read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None,
+    row_column: str,
+    options: dict[str, str],
+) -> DataFrame:
+    """The columns of the header, and then those whose values are the names of folders."""
+    rows, columns = read_csv_rows(spark, path, schema, **options), ["row.*"]
+    listed = spark.read.format("binaryFile").load(path)
+    if of_folders := partition_columns(listed):
+        values = F.struct(*map(quoted, of_folders)).alias("folders")
+        folders = listed.select(F.col("_metadata.file_path").alias("file"), values)
+        rows, columns = lookup_join(rows, scratch_table(folders), "file"), [*columns, "folders.*"]
+    if row_column not in rows.select(*columns).columns:
+        rows = with_row_index(rows, ["file"], "pos", "index")
+        columns = [F.col("index").alias(row_column), *columns]
+    return scratch_table(rows.select(*columns))

@@ -8,6 +8,7 @@ from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -120,6 +121,13 @@ def input_paths(df: DataFrame) -> DataFrame:
     return DataFrame(table.toDF(), spark).toDF("path")
 
 
+def csv_schema(records: DataFrame, **options: str) -> StructType:
+    """The schema that Spark's CSV source infers from a column of records, which stay in the JVM."""
+    spark = records.sparkSession
+    texts = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read.options(**options)._jreader.csv(texts), spark).schema
+
+
 def with_fixed_ranges(scan: DataFrame) -> DataFrame:
     """The same rows, read in the same byte ranges however often they are used.
 

@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from placewise.session import BROADCAST_BYTES, TASK_BYTES, TILE_ROWS
+from placewise.sources import byte_ranges
+from placewise.storage.files import with_fixed_ranges
 from tests import odd_tables
 from tests.plain.dataset import Dataset
 
+RANGE_BYTES = "spark.sql.files.maxPartitionBytes"
+
 # Limits so low that even the tests' tables take the plans meant for very large ones.
 TINY_LIMITS = {
     BROADCAST_BYTES: "600",
@@ -89,3 +93,20 @@ def either_plan(request):
     if request.param == "shuffled":
         request.getfixturevalue("tiny_limits")
     return request.param
+
+
+@pytest.fixture
+def ranges_of(spark, monkeypatch):
+    """A function that sets the size of a text file's ranges, but not that of other scans."""
+
+    def choose(size):
+        def planned(scan):
+            spark.conf.set(RANGE_BYTES, size)
+            try:
+                return with_fixed_ranges(scan).coalesce(12)
+            finally:
+                spark.conf.unset(RANGE_BYTES)
+
+        monkeypatch.setattr(byte_ranges, "with_fixed_ranges", planned)
+
+    return choose

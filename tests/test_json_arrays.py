@@ -13,18 +13,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placewise.functions.json_structure import Cursor, cut_at_top_level, summarise
+from placewise.functions.cuts import gather_pieces
+from placewise.functions.json_structure import cut_elements, summarise
 from placewise.plans.runs import ALL_FIELDS
 from placewise.session import TASK_BYTES
-from placewise.sources import json_arrays
 from placewise.sources.json_arrays import read_json_arrays
 from placewise.sources.listing_files import load_folder
 from placewise.sources.listings import read_listings
-from placewise.storage.files import with_fixed_ranges
 from tests.helpers import stored_plans, write_files
 from tests.plain.files import load_json
 
-RANGE_BYTES = "spark.sql.files.maxPartitionBytes"
 TRICKY_TEXTS = ['"},{"a":[', "\\", '\\"', "\\\\{", "{{{", "]", "São 🏠\n\u2028", "", "{ " * 90]
 VALUES = st.recursive(
     st.none() | st.integers() | st.text('{}[],"\\é \n'),
@@ -40,23 +38,6 @@ MALFORMED = [
 WELL_FORMED = ["[]", " [ \n] ", "[{}]", "[null]", '["{"]', "[[{}],{}]", '\ufeff[{"a":"{"}]\r\n']
 
 
-@pytest.fixture
-def ranges_of(spark, monkeypatch):
-    """A function that sets the size of the JSON files' ranges, but not that of other scans."""
-
-    def choose(size):
-        def planned(scan):
-            spark.conf.set(RANGE_BYTES, size)
-            try:
-                return with_fixed_ranges(scan).coalesce(12)
-            finally:
-                spark.conf.unset(RANGE_BYTES)
-
-        monkeypatch.setattr(json_arrays, "with_fixed_ranges", planned)
-
-    return choose
-
-
 def made_up_records(count, seed=0):
     rng = random.Random(seed)
     nested = [None, {"a": [{"b": "}"}] * 9}, [[], {}]]
@@ -80,8 +61,8 @@ def test_the_state_after_any_stretch_lets_the_rest_be_cut(elements, indent, plac
     _, in_string, before, _ = summarise(first)
     after = summarise(rest)[2 + in_string]
     head, tail = (
-        [piece for pieces, _ in cut_at_top_level(*stretch) for piece in pieces.to_pylist()]
-        for stretch in [(first, Cursor()), (rest, Cursor(in_string, before.depth))]
+        [piece for found in gather_pieces(cuts, [0]) for piece in found.texts.to_pylist()]
+        for cuts in [cut_elements(first, False, 0, 0), cut_elements(rest, in_string, before.depth, 0)]
     )
     pieces = [*head[1:-1], head[-1] + tail[0], *tail[1:]]
     assert [json.loads(piece[1:]) for piece in pieces[:-1]] == elements
