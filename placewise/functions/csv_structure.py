@@ -19,8 +19,8 @@ from placewise.functions.cuts import Cuts, stretches_of
 class Lines(NamedTuple):
     """The lines of a block. Without a separator, each one is a record, even if it is empty.
 
-    A line that `opens` ends inside quotes if it begins outside them, and one that `stays` does so if
-    it begins inside.
+    A line that `opens` ends inside quotes if it begins outside them, and one that `stays` does so
+    if it begins inside.
     """
 
     offsets: np.ndarray

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 
 class Cuts(NamedTuple):
-    """A block of text and the places in it where a piece begins. Each label has a number for each."""
+    """A block of text, the places in it where a piece begins, and rows of numbers for those."""
 
     text: bytes
     places: np.ndarray

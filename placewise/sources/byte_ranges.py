@@ -80,14 +80,14 @@ class ByteRanges:
         initial: Mapping[str, int | bool],
         labels: Sequence[str] = ("piece",),
     ) -> DataFrame:
-        """For each piece of `cut(blocks, **state)`: `file`, `start`, `labels`, `is_cut` and `bytes`.
+        """The pieces of `cut(blocks, **state)`: `file`, `start`, `labels`, `is_cut` and `bytes`.
 
         A file begins in the `initial` state. Its later ranges begin as their rows of `states` say,
         and are skipped if they have none. A range's first piece has the labels in its state, or 0.
         """
         numbers = "".join(f"{name} long, " for name in labels)
-        schema = StructType.fromDDL(f"file string, start long, {numbers}is_cut boolean, bytes binary")
-        names, ranges = schema.names, self._ranges
+        ddl = f"file string, start long, {numbers}is_cut boolean, bytes binary"
+        names, ranges = StructType.fromDDL(ddl).names, self._ranges
 
         def cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (file, start, *values), blocks in ranges(batches):
@@ -97,8 +97,8 @@ class ByteRanges:
                     columns = [*where, *found.labels, found.is_cut, found.texts.cast(pa.binary())]
                     yield pa.record_batch(columns, names=names)
 
-        # A broadcast join keeps the fragments in order. A file's first range needs no state, so this
-        # is a few numbers for each task at most: far less than Spark's own description of that task.
+        # A broadcast join keeps the fragments in order. A file's first range needs no state, so
+        # this is a few numbers for each task at most: far less than Spark's description of it.
         file_hash = F.xxhash64("file").alias("file_hash")
         later = states.where("start > 0").select(file_hash, "start", *initial)
         return (
@@ -107,7 +107,7 @@ class ByteRanges:
             .where("start = 0 OR piece IS NOT NULL")
             .fillna(dict(initial))
             .select("value", "file", "start", *initial)
-            .mapInArrow(cut_ranges, schema)
+            .mapInArrow(cut_ranges, ddl)
         )
 
 

@@ -42,8 +42,9 @@ def read_json_arrays(spark: SparkSession, paths: str | list[str], **options: str
     through one task. `spark.sql.files.maxPartitionBytes` limits a range. `options` go to the scan.
     """
     ranges = ByteRanges(spark, paths, _DELIMITER, options)
-    states = range_states(ranges, b"[").withColumnRenamed("n_outer", "piece")
-    pieces = scratch_table(_unwrapped(ranges.pieces(cut_elements, states, _INITIAL)))
+    states = range_states(ranges, b"[")
+    sound = states.where(F.isnull("problem")).withColumnRenamed("n_outer", "piece")
+    pieces = scratch_table(_unwrapped(ranges.pieces(cut_elements, sound, _INITIAL)))
     ends = pieces.select("file", "start", (pieces.pos + 1).alias("piece"), "is_cut", "bytes")
     doubtful = pieces.where("not (is_cut or is_plain)").union(_unwrapped(rejoined(ends)))
     rows = pieces.where("is_plain").withColumn("is_sound", F.lit(True))

@@ -31,8 +31,8 @@ class JsonColumns(NamedTuple):
 
     `fields` has the `file`, `name` and `place` of each field of a well-formed file, and `cells` the
     `file`, `name`, row label (`pos`) and parsed `value` of each cell. Where a cell was written more
-    than once, the greatest `piece` has the last value. `unreadable` has the `file` and the `problem`
-    of each other file.
+    than once, the greatest `piece` has the last value. `unreadable` has the `file` and the
+    `problem` of each other file.
     """
 
     fields: DataFrame
@@ -40,7 +40,7 @@ class JsonColumns(NamedTuple):
     unreadable: DataFrame
 
     def records(self) -> DataFrame:
-        """For each `file` and `pos`, the `record` that maps the names of its cells to their values."""
+        """For each `file` and `pos`, the `record` that maps field names to their values."""
         return (
             self.cells.repartition("file", "pos")
             .groupBy("file", "pos", "name")
@@ -54,14 +54,14 @@ def read_json_columns(spark: SparkSession, paths: str | list[str], **options: st
     """Read UTF-8 files, or folders of them, from any file system that Spark can reach.
 
     A file counts only if it is, as a whole, one JSON object of objects. A field or a label that is
-    given twice keeps its first place and takes its last value. Labels other than whole numbers of at
-    most 18 digits, without sign or leading zeros, are ignored. Only single cells must fit a task.
+    given twice keeps its first place and takes its last value. Labels other than 1 to 18 digits,
+    without leading zeros, are ignored. No column need fit a task, only a row.
     """
     ranges = ByteRanges(spark, paths, _DELIMITER, options)
     states = range_states(ranges, b"{")
     counts = {"piece": F.col("n_outer") + F.col("n_inner"), "field": F.col("n_outer")}
-    labels = "piece", "field", "level"
-    pieces = scratch_table(ranges.pieces(cut_cells, states.withColumns(counts), _INITIAL, labels))
+    sound = states.where(F.isnull("problem")).withColumns(counts)
+    pieces = scratch_table(ranges.pieces(cut_cells, sound, _INITIAL, ["piece", "field", "level"]))
     parsed = scratch_table(_parsed(pieces.where("not is_cut").union(rejoined(pieces))))
 
     written = scratch_table(_written_fields(parsed))
@@ -133,4 +133,5 @@ def _first_fault() -> Column:
     """Aggregate a file's written fields to what is wrong with them, if anything."""
     begins_with_comma = F.bool_or(F.col("is_empty") & F.isnull("name")) & (F.count("name") > 0)
     unsound = F.min(F.when(~F.col("is_sound"), F.col("field") - 1))
-    return F.concat(F.lit("it is malformed at field "), F.when(begins_with_comma, 0).otherwise(unsound))
+    first = F.when(begins_with_comma, 0).otherwise(unsound)
+    return F.concat(F.lit("it is malformed at field "), first)

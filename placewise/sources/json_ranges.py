@@ -31,7 +31,8 @@ def range_states(ranges: ByteRanges, opener: bytes) -> DataFrame:
     """A stored table of the state in which each range begins, and any `problem` of its file.
 
     The state is `in_string`, `depth`, and the number of earlier signs of level 1 (`n_outer`) and of
-    level 2 (`n_inner`). A file must begin with the bracket `opener`.
+    level 2 (`n_inner`). A file must begin with the bracket `opener`. One with a problem should not
+    be cut, as a single piece might hold all the rest of it.
     """
 
     def summary(blocks: Iterator[bytes]) -> tuple:
@@ -84,7 +85,8 @@ def unreadable_files(ranges: ByteRanges, states: DataFrame, faults: DataFrame) -
         .union(empty.select("file", F.lit("it is empty"), F.lit(2)))
         .dropna(subset="problem")
     )
-    return scratch_table(problems.groupBy("file").agg(F.min_by("problem", "order").alias("problem")))
+    first_problem = F.min_by("problem", "order").alias("problem")
+    return scratch_table(problems.groupBy("file").agg(first_problem))
 
 
 def without_files(rows: DataFrame, unreadable: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ class ExportSchema:
 
 EXPORT_SCHEMA = ExportSchema()
 
-# Large files as a table of `file`, `pos`, `record` and `text`, and a table of each unreadable `file`.
+# Large files as a table of `file`, `pos`, `record` and `text`, and one of each unreadable `file`.
 _Split = tuple[DataFrame, DataFrame]
 
 

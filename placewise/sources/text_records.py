@@ -47,8 +47,8 @@ def read_text_records(
     ranges = ByteRanges(spark, paths, b"\n", {}, before_file=b"\n")
     summary = partial(summarise_lines, separator=separator)
     summaries = ranges.summaries(summary, f"outside {_READING}, inside {_READING}")
-    states = scratch_table(_states(summaries))
-    pieces = scratch_table(ranges.pieces(partial(cut_records, separator=separator), states, _INITIAL))
+    states, cut = scratch_table(_states(summaries)), partial(cut_records, separator=separator)
+    pieces = scratch_table(ranges.pieces(cut, states, _INITIAL))
     whole = pieces.where("not is_cut").union(scratch_table(rejoined(pieces)))
     return whole.where("piece > 0").select("file", (F.col("piece") - 1).alias("pos"), "bytes")
 

@@ -60,9 +60,10 @@ def test_the_state_after_any_stretch_lets_the_rest_be_cut(elements, indent, plac
     first, rest = blocks[: place + 1], blocks[place + 1 :]
     _, in_string, before, _ = summarise(first)
     after = summarise(rest)[2 + in_string]
+    stretches = cut_elements(first, False, 0, 0), cut_elements(rest, in_string, before.depth, 0)
     head, tail = (
         [piece for found in gather_pieces(cuts, [0]) for piece in found.texts.to_pylist()]
-        for cuts in [cut_elements(first, False, 0, 0), cut_elements(rest, in_string, before.depth, 0)]
+        for cuts in stretches
     )
     pieces = [*head[1:-1], head[-1] + tail[0], *tail[1:]]
     assert [json.loads(piece[1:]) for piece in pieces[:-1]] == elements

@@ -1,4 +1,4 @@
-"""CSV and lines read in byte ranges, against Python's and Spark's readers. The files are made up."""
+"""CSV and lines in byte ranges, against Python's and Spark's readers. The files are made up."""
 
 import csv
 import gzip
@@ -95,7 +95,8 @@ def test_listings_keep_every_text_at_any_range_size(spark, tmp_path, ranges_of,
 
 
 def test_types_names_and_folder_columns_are_those_of_spark(spark, tmp_path):
-    body = 'n;big;x;ok;day;at;a;A;\n1;3000000000;1.5;true;2024-05-06;2024-05-06 07:08:09;"é\n";-;5"\n'
+    body = "n;big;x;ok;day;at;a;A;\n"
+    body += '1;3000000000;1.5;true;2024-05-06;2024-05-06 07:08:09;"é\n";-;5"\n'
     contents = {"uf=mg/a.csv": body.encode("latin-1"), "uf=sp/a.csv": body.encode("latin-1")}
     path = write_files(tmp_path, contents)
     options = {"sep": ";", "encoding": "iso-8859-1", "nullValue": "-"}
