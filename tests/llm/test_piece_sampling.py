@@ -1,5 +1,6 @@
 """Sampled segmentations follow the lattice's distribution, repeat, and decode losslessly."""
 
+import struct
 from collections import Counter
 
 import numpy as np
@@ -51,6 +52,43 @@ def test_frequencies_match_the_enumerated_distribution(model, library, alpha):
         assert abs(seen[ids] - expected) <= 5 * np.sqrt(expected) + 2
 
 
+def unigram_model(scores):
+    """The file of a unigram model with byte fallback and these made-up pieces, as a protobuf."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    unigram_with_byte_fallback = b"\x18\x01\x98\x02\x01"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    return b"".join(pieces) + field(2, unigram_with_byte_fallback)
+
+
+@pytest.mark.parametrize("alpha", [0.2, 1.0])
+def test_a_unigram_model_is_sampled_by_its_own_scores(tmp_path, alpha):
+    pieces = "▁ a b n ▁b an na ba ▁ba ana nan ▁ban anana ▁a".split()
+    scores = dict(zip(pieces, -np.random.default_rng(0).uniform(1, 5, len(pieces))))
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model(scores))
+    model, library = PieceModel(str(path)), SentencePieceProcessor(model_file=str(path))
+
+    draws, every = 40_000, list(segmentations("▁banana▁ana", library))
+    weights = np.exp([alpha * sum(map(library.get_score, ids)) for ids in every])
+    sampled = model.sample(pa.array(["banana ana"] * draws), np.arange(draws), alpha)
+    seen = Counter(map(tuple, sampled.to_pylist()))
+    assert set(seen) <= set(every) and len(every) > 50
+    for ids, expected in zip(every, draws * weights / weights.sum()):
+        assert abs(seen[ids] - expected) <= 5 * np.sqrt(expected) + 2
+
+    texts = ["banana ana", "nabab é banana"]
+    likeliest = model.sample(pa.array(texts), np.arange(2), 1000)
+    assert likeliest.to_pylist() == library.encode(texts)
+    assert [text.decode() for text in model.decode(likeliest).to_pylist()] == texts
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.text(" ▁\nthe<s>é東"), min_size=1))
 def test_any_text_survives_the_round_trip(model, library, texts):
