@@ -40,12 +40,13 @@ class JsonColumns(NamedTuple):
     unreadable: DataFrame
 
     def records(self) -> DataFrame:
-        """For each `file` and `pos`, the `record` that maps field names to their values."""
+        """For each `pos` and `file`, the `record` that maps field names to their values."""
+        # With the label first, sorting the cells seldom has to compare their files' long names.
         return (
-            self.cells.repartition("file", "pos")
-            .groupBy("file", "pos", "name")
+            self.cells.repartition("pos", "file")
+            .groupBy("pos", "file", "name")
             .agg(F.max_by("value", "piece").alias("value"))
-            .groupBy("file", "pos")
+            .groupBy("pos", "file")
             .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("record"))
         )
 

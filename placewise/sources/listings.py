@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,11 +168,13 @@ def _read_json_columns(
         raise ValueError(f"{fault.file} is not a JSON object of columns: {fault.problem}.")
     if columns.fields.select("file").distinct().count() > 1:
         raise ValueError(f"Row labels are unique within one file only, but {path} is not one file.")
+    # An inferred type fits the text of every value. A declared one may need it converted.
+    read = json_values.as_variant if schema else itemgetter("text")
     if not (schema := schema or _infer_columns(columns)):
         raise ValueError(f"There are no columns in {path}.")
     index = [] if row_column in schema.names else [row_column]
     names = free_names(schema.names, index)
-    values = [json_values.as_variant(F.col("record")[field.name]) for field in schema]
+    values = [read(F.col("record")[field.name]) for field in schema]
     typed = [value.try_cast(f.dataType).alias(names[f.name]) for value, f in zip(values, schema)]
     return scratch_table(columns.records().select(*map(F.col("pos").alias, index), *typed))
 
