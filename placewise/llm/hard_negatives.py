@@ -4,6 +4,9 @@ Vectors are rounded down to integers, so every score is exact and the same in an
 are cut into shards and anchors into blocks. Each tile of one block and one shard runs the threshold
 algorithm, and a window merges the tiles' few results. That is done twice: within each label for the
 positives, and over all rows for the negatives.
+
+The shards are searched in waves of growing size. The `k`th score that a search has reached so far
+is its floor in all later shards, so those stop reading sooner and most of them return nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from placewise.functions.columns import quoted
 from placewise.llm.arrays import owners_of, spans
 from placewise.llm.threshold_search import ScoreWindow, SortedLists
 from placewise.operators.tiles import map_tiles
+from placewise.session import TILE_ROWS, size_limit
 from placewise.storage.scratch import scratch_table
 
 # Between vectors below this squared length, every score fits 64 bits.
@@ -30,6 +35,10 @@ _MAX_SQUARED_LENGTH = 9.2e18
 # A search has a fixed cost in every shard, so small tables are not cut finer than this.
 _LEAST_SHARD_ROWS = 4096
 
+# The first wave has so many shards, and each later one multiplies the shards searched by this. So
+# every wave is expected to return at most so many times `k` rows for a search, whatever its size.
+_WAVE_GROWTH = 16
+
 _FOUND = ("anchor_id", "positive_id", "positive_score", "id", "score")
 
 
@@ -81,18 +90,18 @@ def mine_hard_negatives(
     repeated rows change nothing. Other columns are ignored, and an empty table gives no triples.
     """
     rows = scratch_table(_quantized(embeddings, is_anchor, rules, id_col, vector_col, label_col))
-    anchors, candidates = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
+    anchors, waves = rows.where("is_anchor").drop("is_anchor"), _waves(rows.drop("is_anchor"))
 
     # The search for positives has one window without limits, and no positive to go by yet.
     unknown = F.array(F.struct(F.lit(0).alias("id"), F.lit(0).alias("score")))
     everything = ScoreWindow(-math.inf, math.inf)
     searches = anchors.withColumn("positives", unknown)
-    positives = _search(searches, candidates, lambda _: everything, rules.positives, True)
+    positives = _search(searches, waves, lambda _: everything, rules.positives, True)
 
     listed = F.collect_list(F.struct("id", "score")).alias("positives")
     by_anchor = positives.groupBy("anchor_id").agg(listed).withColumnRenamed("anchor_id", "id")
     searches = scratch_table(anchors.join(by_anchor, "id"))
-    return _search(searches, candidates, rules.window, rules.negatives, False).select(
+    return _search(searches, waves, rules.window, rules.negatives, False).select(
         "anchor_id",
         "positive_id",
         "rank",
@@ -120,9 +129,20 @@ def _quantized(
     )
 
 
+def _waves(candidates: DataFrame) -> list[DataFrame]:
+    """All rows of a stored table, dealt by hash into waves."""
+    shards = math.ceil(candidates.count() / size_limit(candidates.sparkSession, TILE_ROWS)) or 1
+    borders = [0, min(shards, _WAVE_GROWTH)]
+    while borders[-1] < shards:
+        borders.append(min(shards, borders[-1] * _WAVE_GROWTH))
+    # The constant keeps this hash apart from the one that deals a wave into shards.
+    lot = F.pmod(F.xxhash64("id", F.lit("wave")), borders[-1])
+    return [candidates.where((lot >= first) & (lot < end)) for first, end in pairwise(borders)]
+
+
 def _search(
     anchors: DataFrame,
-    candidates: DataFrame,
+    waves: list[DataFrame],
     window_of: Callable[[int], ScoreWindow],
     k: int,
     same_label: bool,
@@ -133,20 +153,38 @@ def _search(
         found = _search_shard(block, shard.sort_by("id"), window_of, k, same_label)
         return pa.table(list(found.T), names=_FOUND)
 
-    found = map_tiles(
-        anchors,
-        candidates,
-        search_tile,
-        ", ".join(f"{name} long" for name in _FOUND),
-        left_key=["id"],
-        right_key=["id"],
-        group="label" if same_label else None,
-        least_block_rows=_LEAST_SHARD_ROWS,
-    )
+    def search_wave(searches: DataFrame, candidates: DataFrame) -> DataFrame:
+        return map_tiles(
+            searches,
+            candidates,
+            search_tile,
+            ", ".join(f"{name} long" for name in _FOUND),
+            left_key=["id"],
+            right_key=["id"],
+            group="label" if same_label else None,
+            least_block_rows=_LEAST_SHARD_ROWS,
+        )
+
+    best = _ranked(search_wave(anchors, waves[0]), k)
+    for candidates in waves[1:]:
+        best = scratch_table(best)
+        found = search_wave(_with_floors(anchors, best, k), candidates)
+        best = _ranked(found.union(best.drop("rank")), k)
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
+def _with_floors(anchors: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The anchors, stored, with `floors`: the `k`th score of each positive that has one."""
+    floors = F.map_from_entries(F.collect_list(F.struct("positive_id", "score"))).alias("floors")
+    reached = best.where(F.col("rank") == k).groupBy(F.col("anchor_id").alias("id")).agg(floors)
+    return scratch_table(anchors.join(reached, "id", "left"))
+
+
 def _search_shard(
     block: pa.Table,
     shard: pa.Table,
@@ -162,12 +200,10 @@ def _search_shard(
         own_labels, labels = np.split(codes, [len(block)])
         vectors, matrix = np.split(_padded(both["vector"].combine_chunks()), [len(block)])
         lists = SortedLists(matrix, np.abs(vectors).sum(axis=1, dtype=float).max())
-        ids, anchors = shard["id"].to_numpy(), block.select(["id", "positives"]).to_pylist()
+        ids, anchors = shard["id"].to_numpy(), block.drop_columns(["label", "vector"]).to_pylist()
 
         for anchor, label, vector in zip(anchors, own_labels, vectors):
-            windows = {tuple(own.values()): window_of(own["score"]) for own in anchor["positives"]}
-            windows = {own: window for own, window in windows.items() if window.low <= window.high}
-            if not windows:
+            if not (windows := _open_windows(anchor, window_of)):
                 continue
             is_eligible = ((labels == label) == same_label) & (ids != anchor["id"])
             hits = lists.search(vector, is_eligible, list(windows.values()), k)
@@ -177,6 +213,19 @@ def _search_shard(
     return np.array(found, np.int64).reshape(-1, len(_FOUND))
 
 
+def _open_windows(
+    anchor: dict, window_of: Callable[[int], ScoreWindow]
+) -> dict[tuple[int, int], ScoreWindow]:
+    """For the id and score of each positive, the scores that can still be among its first."""
+    floors, windows = dict(anchor.get("floors") or ()), {}
+    for positive in anchor["positives"]:
+        low, high = window_of(positive["score"])
+        if low <= high:
+            window = ScoreWindow(floors.get(positive["id"], low), high)
+            windows[positive["id"], positive["score"]] = window
+    return windows
+
+
 def _padded(vectors: pa.ListArray) -> np.ndarray:
     """One row per vector, filled up with zeros to the greatest width."""
     widths = vectors.value_lengths().to_numpy()

@@ -7,8 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from placewise.llm import hard_negatives
 from placewise.llm.hard_negatives import MiningRules, mine_hard_negatives
 from placewise.llm.threshold_search import ScoreWindow, SortedLists
+from placewise.operators.tiles import map_tiles
+from placewise.session import TILE_ROWS
+from placewise.storage.scratch import scratch_table
 from tests.helpers import stored_plans, table
 from tests.llm.corpus import bag
 
@@ -67,7 +71,9 @@ def test_lists_are_read_from_the_end_that_the_anchor_favours_and_only_a_little()
     assert search(matrix, anchor, all_rows, [ScoreWindow(10**5, 10**6)], 5).n_scored < 100
 
 
-def test_triples_equal_brute_force_on_awkward_rows(spark, either_plan):
+def test_triples_equal_brute_force_on_awkward_rows(spark, either_plan, monkeypatch):
+    # Beyond the size limits, these few rows then fill two waves, with ties across them.
+    monkeypatch.setattr(hard_negatives, "_WAVE_GROWTH", 3)
     rng = random.Random(0)
     grid = [-0.5, -0.001, 0.0, 0.25, 0.3, 0.5]
     rows = [(key, rng.choices(grid, k=4), rng.choice([0, 0, 1, 2])) for key in range(-9, 90)]
@@ -85,6 +91,27 @@ def test_triples_equal_brute_force_on_awkward_rows(spark, either_plan):
     assert not any("Cartesian" in plan or "NestedLoop" in plan for plan in plans)
 
 
+def test_later_waves_return_only_what_reaches_the_floor(spark, configure, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(6000, 4)).tolist()
+    rows = [(key, vector, key % 3) for key, vector in enumerate(vectors)]
+    returned = []
+
+    def noting_tiles(*arguments, **options):
+        found = scratch_table(map_tiles(*arguments, **options).coalesce(3))
+        returned.append(found.count())
+        return found
+
+    configure({TILE_ROWS: "200"})
+    monkeypatch.setattr(hard_negatives, "map_tiles", noting_tiles)
+    rules, is_anchor = MiningRules(low_percent=0), F.col("vec_id") % 500 == 0
+    triples = mine_hard_negatives(table(spark, rows, EMBEDDINGS), is_anchor, rules).collect()
+    assert bag(triples) == bag(plain_triples(rows, lambda key: key % 500 == 0, rules))
+    # Without a floor, each shard returns as many negatives as there are triples. The second wave
+    # has 14 shards.
+    first, second = returned[2:]
+    assert len(triples) == 12 * 25 and first >= 16 * len(triples) and second < 2 * len(triples)
+
+
 def test_rules_and_columns_are_parameters(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 16)).tolist()
     rows = [(key, vector, "abc"[key % 3]) for key, vector in enumerate(vectors)]
