@@ -70,6 +70,13 @@ def parse_unlimited(texts: Column, shape: str) -> Column:
     return parse_json(texts)
 
 
+def is_one_variant(text: Column) -> Column:
+    """Whether Spark parses a whole text as one value. On its own it ignores trailing text."""
+    marker = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+    return F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(marker)
+
+
 def value_of(kind: str, content: Column) -> Column:
     """A typed column as a parsed value."""
     value = F.struct(F.lit(kind).alias("kind"), content.cast("string").alias("text"))

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from placewise.functions import json_values
 from placewise.functions.json_structure import cut_elements
 from placewise.sources.byte_ranges import ByteRanges, rejoined
-from placewise.sources.json_ranges import WHITE_SPACE, range_states, unreadable_files, without_files
+from placewise.sources.json_ranges import (
+    LONG_INTEGER,
+    WHITE_SPACE,
+    range_states,
+    unreadable_files,
+    without_files,
+)
 from placewise.storage.scratch import scratch_table
 
 # The text source splits at this byte. It is frequent, and never part of an escape or a character.
@@ -84,7 +90,7 @@ def _unwrapped(pieces: DataFrame) -> DataFrame:
             "is_cut",
             F.when(F.col("is_cut"), F.col("bytes")).alias("bytes"),
             "text",
-            (is_plain & ~text.rlike(rf":{WHITE_SPACE}-?[0-9]{{19}}")).alias("is_plain"),
+            (is_plain & ~text.rlike(LONG_INTEGER)).alias("is_plain"),
         )
     )
 

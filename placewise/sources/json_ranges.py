@@ -15,6 +15,9 @@ from placewise.storage.scratch import scratch_table
 
 WHITE_SPACE = r"[ \t\r\n]*"
 
+# A field whose value Spark's parser might round.
+LONG_INTEGER = rf":{WHITE_SPACE}-?[0-9]{{19}}"
+
 _BRACKETS = {b"[": "square", b"{": "curly"}
 _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"

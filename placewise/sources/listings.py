@@ -16,6 +16,7 @@ from placewise.operators.ordinals import with_row_index
 from placewise.sources.further_fields import free_names
 from placewise.sources.json_arrays import read_json_arrays
 from placewise.sources.json_columns import JsonColumns, read_json_columns
+from placewise.sources.json_lines import read_record_lines
 from placewise.sources.text_records import read_csv_rows, takes_csv_options
 from placewise.storage.files import partition_columns
 from placewise.storage.scratch import scratch_table
@@ -64,11 +65,16 @@ def read_listings(
     is not an object leaves a gap in the count. A field of objects or arrays becomes a `variant`,
     and one of mixed types holds each value's text.
 
+    The records of `json_lines` are typed alike, and blank lines are skipped. With any `options`,
+    such as `allowNonNumericNumbers`, Spark's own source reads them instead, within its limits.
+
     A `json_columns` file and `csv` files may have any size too. CSV takes the `options` of Spark's
     source; those that change where a record ends, such as another `quote`, cost one task a file.
     """
     if file_format == "json":
         return _read_json_records(spark, path, schema, row_column, options)
+    if file_format == "json_lines" and not options:
+        return _typed_json(read_record_lines(spark, path), schema, row_column)
     if file_format == "json_columns":
         return _read_json_columns(spark, path, schema, row_column, options)
     if file_format == "csv" and takes_csv_options(options):
@@ -102,21 +108,31 @@ def _read_json_records(
     elements, unreadable = read_json_arrays(spark, path, **options)
     if fault := unreadable.first():
         raise ValueError(f"{fault.file} is not a JSON array: {fault.problem}.")
-    is_record = F.col("text").startswith("{")
+    indexed = with_row_index(elements, ["file"], "pos", "index")
+    records = indexed.where(F.col("text").startswith("{")).select("index", "text", "is_plain")
+    return _typed_json(records, schema, row_column)
+
+
+def _typed_json(texts: DataFrame, schema: StructType | None, row_column: str) -> DataFrame:
+    """The row index, the fields of each `text`, and any `folders`, which override their names."""
+    carried = texts.drop("text", "is_plain").columns
     # The few records that Spark cannot read exactly are parsed once, into a map of their values.
     parsed = F.get(json_values.parse_unlimited(F.array("text"), json_values.OBJECT), 0)
-    indexed = with_row_index(elements, ["file"], "pos", "index").where(is_record)
-    plain = indexed.where("is_plain")
-    unusual = scratch_table(indexed.where("not is_plain").select("index", parsed.alias("record")))
+    plain = texts.where("is_plain")
+    unusual = scratch_table(texts.where("not is_plain").select(*carried, parsed.alias("record")))
 
     schema = schema or _infer_fields(plain, unusual)
-    index = [] if row_column in schema.names else [row_column]
-    names = free_names(schema.names, index)
     values = [_typed(F.col("record")[field.name], field.dataType) for field in schema]
-    records = _typed_plain(plain, schema).union(unusual.select("index", *values))
+    records = _typed_plain(plain, schema).union(unusual.select(*carried, *values))
+
+    columns = {name: F.col(f"_{at}") for at, name in enumerate(schema.names)}
+    if "folders" in carried:
+        columns |= {name: F.col("folders")[name] for name in texts.select("folders.*").columns}
+    index = [] if row_column in columns else [row_column]
+    names = free_names(list(columns), index)
     # As columns of their own, the fields can be read one by one.
-    records = records if index else records.drop("index")
-    return scratch_table(records.toDF(*index, *map(names.get, schema.names)))
+    fields = (column.alias(names[name]) for name, column in columns.items())
+    return scratch_table(records.select(*map(F.col("index").alias, index), *fields))
 
 
 def _infer_fields(plain: DataFrame, unusual: DataFrame) -> StructType:
@@ -138,10 +154,11 @@ def _infer_fields(plain: DataFrame, unusual: DataFrame) -> StructType:
 
 
 def _typed_plain(plain: DataFrame, schema: StructType) -> DataFrame:
-    """`index` and one column for each field. They are numbered, as keys may differ only in case."""
+    """Replace `text` by a column for each field, numbered, as keys may differ only in case."""
     numbered = StructType([T.StructField(f"_{at}", own.dataType) for at, own in enumerate(schema)])
     record = F.from_json("text", schema).cast(numbered.toNullable())
-    columns = plain.select("index", record.alias("record")).select("index", "record.*")
+    carried = plain.drop("text", "is_plain").columns
+    columns = plain.select(*carried, record.alias("record")).select(*carried, "record.*")
     variants = [field.name for field in numbered if field.dataType == T.VariantType()]
     return columns.withColumns({n: F.when(~F.is_variant_null(n), F.col(n)) for n in variants})
 
