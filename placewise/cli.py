@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from placewise.config import DIRECTORY, LISTING_RULES, Directory, ListingRules
 from placewise.encoders.base import Encoder
@@ -42,6 +43,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--sources", help="the data folder to build absent dictionaries from")
     option("--refresh", action="store_true", help="build the dictionaries even if they are stored")
     option("--format", default="parquet", help="parquet, json, json_lines, json_columns or csv")
+    option("--schema", help="the input's columns, as in 'id long, cidade string'; else inferred")
+    option(
+        "--read-option",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="an option of the reader, such as 'sep=;' or encoding=windows-1252; may be repeated",
+    )
     option("--row-column", default=LISTING_RULES.row_column, help="a unique key; added if absent")
     option("--city-column", default=LISTING_RULES.city_column)
     option("--neighbourhood-column", default=LISTING_RULES.neighbourhood_column)
@@ -93,6 +103,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, sign, value = text.partition("=")
+    if not (key and sign):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _normalize(arguments: argparse.Namespace) -> None:
     spark = build_session()
     columns = arguments.row_column, arguments.city_column, arguments.neighbourhood_column
@@ -104,6 +121,8 @@ def _normalize(arguments: argparse.Namespace) -> None:
         output_path=arguments.output,
         sources_path=arguments.sources,
         input_format=arguments.format,
+        input_schema=StructType.fromDDL(arguments.schema) if arguments.schema else None,
+        input_options=dict(arguments.read_option),
         rules=rules,
         directory=Directory(arguments.url_template, arguments.state),
         encoder=_encoder(spark, arguments),

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placewise.concurrency import in_parallel
 from placewise.config import DIRECTORY, ESTIMATES, LISTING_RULES, Directory, ListingRules
@@ -43,6 +44,8 @@ def normalize_table(
     output_path: str,
     sources_path: str | None = None,
     input_format: str = "parquet",
+    input_schema: StructType | None = None,
+    input_options: Mapping[str, str] | None = None,
     rules: ListingRules = LISTING_RULES,
     **options: Any,
 ) -> DataFrame:
@@ -50,10 +53,13 @@ def normalize_table(
 
     `sources_path` is the folder with `municipality_payloads.parquet` and `directory_pages.parquet`;
     a run that finds both dictionaries in the store needs none. `options` go to `Normalization`.
+    The input's format, schema and options, such as the `sep` of CSV, are those of `read_listings`.
     A run that fails, for instance on a damaged input, leaves earlier output as it was.
     """
     _protect(spark, output_path, input_path, store_path, sources_path)
-    raw = read_listings(spark, input_path, input_format, row_column=rules.row_column)
+    raw = read_listings(
+        spark, input_path, input_format, input_schema, rules.row_column, **(input_options or {})
+    )
     if raw.columns == [rules.row_column] and raw.isEmpty():
         # A file without records cannot show its fields.
         raw = raw.withColumns({name: F.lit("") for name in rules.required_columns[1:]})

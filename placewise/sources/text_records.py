@@ -25,7 +25,10 @@ _INITIAL = {"in_quotes": False, "piece": 0}
 # The options of Spark's CSV source that have no say in where a record ends, and the encodings in
 # which quotes, separators and line breaks are the bytes that they are in ASCII.
 _VALUE_OPTIONS = {"inferSchema", "nullValue", "nanValue", "dateFormat", "timestampFormat", "locale"}
-_ENCODINGS = ("UTF-8", "ISO-8859-1")
+_ENCODINGS = ("UTF-8", "ISO-8859-1", "WINDOWS-1252")
+
+# Spark lacks Windows-1252, in which spreadsheets save. It differs from ISO-8859-1 in these bytes.
+_WINDOWS_SIGNS = bytes(range(0x80, 0xA0))
 
 
 def can_separate(separator: str) -> bool:
@@ -89,8 +92,11 @@ def read_csv_rows(
 
 
 def _decoded(encoded: Column, encoding: str) -> Column:
-    is_utf8 = encoding.upper() == "UTF-8"
-    return F.make_valid_utf8(encoded.cast("string")) if is_utf8 else F.decode(encoded, encoding)
+    if encoding.upper() == "UTF-8":
+        return F.make_valid_utf8(encoded.cast("string"))
+    as_latin, as_meant = (_WINDOWS_SIGNS.decode(own, "replace") for own in ("latin-1", encoding))
+    text = F.decode(encoded, "ISO-8859-1")
+    return text if as_latin == as_meant else F.translate(text, as_latin, as_meant)
 
 
 def _states(summaries: DataFrame) -> DataFrame:

@@ -109,6 +109,21 @@ def test_the_command_line_reuses_the_store_and_replaces_output(spark, folder, re
     ]
 
 
+def test_the_command_line_reads_a_spreadsheet_export(spark, folder, result, tmp_path, capsys):
+    body = "cep;cidade;bairro;valor\r\n01310;pingo-d’água;“Centro”;€ 1,5\r\n"
+    (tmp_path / "in.csv").write_bytes(body.encode("windows-1252"))
+    command = ["normalize", f"{tmp_path}/in.csv", f"{tmp_path}/out", f"--store={folder}/store"]
+    command += ["--format=csv", "--places-only", "--read-option=encoding=windows-1252"]
+    command += ["--schema=cep string, cidade string, bairro string, valor string"]
+    main([*command, "--read-option=sep=;"])
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == [
+        (0, "01310", "pingo-d’água", "“Centro”", "€ 1,5", "Pingo-d'Água", "Centro")
+    ]
+    with pytest.raises(SystemExit):
+        main([*command, "--read-option=sep"])
+    assert "KEY=VALUE" in capsys.readouterr().err
+
+
 def test_dictionaries_kept_as_json_can_be_imported(spark, tmp_path):
     for kind, body in [("cidades", '{"bh": "Belo Horizonte"}'), ("bairros", '{"B": "", "b": ""}')]:
         (tmp_path / f"{kind}.json").write_text(body)
