@@ -42,3 +42,8 @@ def has_direction(vector: Column | str) -> Column:
 def squared_length(vector: Column | str) -> Column:
     """The sum of the squared elements, in double precision."""
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+
+
+def fingerprint(vector: Column | str) -> Column:
+    """Two 64-bit hashes that stand for a vector, since sorting many equal arrays is very slow."""
+    return F.struct(F.xxhash64(vector), F.xxhash64(F.reverse(vector)))

@@ -55,8 +55,8 @@ class Cells:
 
     @classmethod
     def fit(cls, rows: DataFrame, count: int, width: int) -> Cells:
-        """Place a stored table of `count` rows that have a unique `id` and a `vector`."""
-        spark, rows = rows.sparkSession, rows.select("id", VECTOR)
+        """Place a stored table of `count` rows with an `id` and a `vector`. Other columns stay."""
+        spark = rows.sparkSession
         cell_rows = size_limit(spark, TILE_ROWS)
         whole = rows.withColumn("region", F.lit(0))
         regions = _fit_parts(whole, math.sqrt(count * cell_rows), width).toArrow().sort_by("cell")

@@ -2,7 +2,9 @@
 
 Candidates that fit `spark.placewise.taskBytes` are broadcast, and the queries are searched
 where they lie. Otherwise both sides are shuffled into tiles, each tile yields its best matches and
-a window picks the best of those. Both plans give the same rows.
+a window picks the best of those. Where both sides fill many tiles, a Euclidean search of arrays
+first divides the candidates into cells, and a query meets only those that can hold a match
+(`cell_routes`). All plans give the same rows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placewise.functions.columns import quoted
+from placewise.operators.cell_routes import CellRoutes
 from placewise.operators.matrices import (
     VECTOR,
     DenseBlock,
@@ -29,12 +32,15 @@ from placewise.operators.matrices import (
 )
 from placewise.operators.sizes import measure
 from placewise.operators.tiles import map_tiles
-from placewise.session import TASK_BYTES, size_limit
-from placewise.storage.scratch import materialize
+from placewise.session import TASK_BYTES, TILE_ROWS, size_limit
+from placewise.storage.scratch import materialize, scratch_table
 
 # A task holds each element of a candidate in double and in single precision.
 _BYTES_PER_ELEMENT = 12
 
+# Cells cost about this many passes over each side. Plain tiles cost one for each opposite block.
+_CELL_PASSES = 8
+
 
 @dataclass(frozen=True)
 class Search:
@@ -121,29 +127,60 @@ class Candidates:
             queries = materialize(routed).withColumn("_group", F.explode_outer("_group"))
         else:
             queries = materialize(queries)
-        if search.group:
+        if not self._cells_pay(queries):
+            return self._first_k(self._meet(queries, candidates, key, k, schema), key, k)
+
+        routes = CellRoutes(queries, candidates, search.width, search.order_by, k, "_group")
+        found = self._meet(routes.homes(), routes.candidates(), key, k, schema)
+        at_home = scratch_table(self._first_k(found, key, k))
+        visits = routes.visits(at_home.where(F.col("rank") == k))
+        elsewhere = self._meet(visits, routes.candidates(), key, k, schema)
+        return self._first_k(at_home.union(elsewhere), key, k)
+
+    def _cells_pay(self, queries: DataFrame) -> bool:
+        """Maps are left out: sparse vectors are about equally far apart, so no border helps."""
+        if self._search.group or self._search.cosine:
+            return False
+        sides = queries, self._table
+        least = _CELL_PASSES * size_limit(queries.sparkSession, TILE_ROWS)
+        are_arrays = all(isinstance(own.schema[VECTOR].dataType, T.ArrayType) for own in sides)
+        return are_arrays and all(own.where(F.isnotnull(VECTOR)).count() > least for own in sides)
+
+    def _meet(
+        self,
+        queries: DataFrame,
+        candidates: DataFrame,
+        key: list[str],
+        k: int,
+        schema: T.StructType,
+    ) -> DataFrame:
+        """Each query's best in each tile. Where there is a `_group`, only its own rows meet."""
+        search, group = self._search, "_group" if "_group" in candidates.columns else None
+        if group:
             # Wrapped in a struct, a null group is a group too: one that has no candidates.
             queries = queries.withColumn("_group", F.struct("_group"))
             candidates = candidates.where(F.isnotnull("_group"))
             candidates = candidates.withColumn("_group", F.struct("_group"))
         ungrouped = Search(search.width, search.order_by, cosine=search.cosine)
-        spent = ["_group"] if search.group else []
+        spent = [group] if group else []
 
         def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
             searcher = _Searcher(candidate_rows.drop_columns(spent), ungrouped, k)
             return searcher.nearest(query_rows.drop_columns(spent))
 
-        partial = map_tiles(
+        return map_tiles(
             queries,
             candidates,
             search_tile,
             schema,
             left_key=key,
             right_key=search.order_by,
-            group="_group" if search.group else None,
+            group=group,
         )
+
+    def _first_k(self, partial: DataFrame, key: list[str], k: int) -> DataFrame:
         best_first = Window.partitionBy(*map(quoted, key)).orderBy(
-            F.asc_nulls_last("distance"), *search.order_by
+            F.asc_nulls_last("distance"), *self._search.order_by
         )
         matched = F.isnotnull("distance")
         return (

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placewise.functions.arrays import fingerprint
 from placewise.functions.columns import quoted
 from placewise.operators.cells import Cells, border_distances
 from placewise.operators.lookup import lookup_join
@@ -47,7 +48,7 @@ def nearest_others(items: DataFrame, id_column: str, width: int, k: int = 1) ->
     if count <= size_limit(rows.sparkSession, TILE_ROWS):
         best = _first_k(_meet(rows, rows, width, k), k)
     else:
-        best = _nearest_by_cells(Cells.fit(rows, count, width), width, k)
+        best = _nearest_by_cells(Cells.fit(rows.drop("copy"), count, width), width, k)
 
     if most_copies == k + 1:
         # Any further copy of a vector has the same neighbours as the last one that took part.
@@ -219,5 +220,4 @@ def _first_copies(items: DataFrame, k: int) -> DataFrame:
 
 
 def _fingerprint() -> Column:
-    """Two 64-bit hashes stand for the vector, since sorting many equal arrays is very slow."""
-    return F.struct(F.xxhash64(VECTOR), F.xxhash64(F.reverse(VECTOR))).alias("fingerprint")
+    return fingerprint(VECTOR).alias("fingerprint")
