@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from placewise.functions.arrays import has_direction, is_usable, usable_or_null
 from placewise.jobs.common import VECTOR_WIDTH
+from placewise.learning.reviews import reviewed_cities
 from placewise.learning.vectors import Clustering, Reduction
 from placewise.operators.approximate import approximate_nearest_join, approximate_nearest_others
 from placewise.operators.dictionaries import city_dictionary
+from placewise.operators.lookup import lookup_join
 from placewise.operators.matching import FAR
 from placewise.operators.matrices import DECIMALS
 from placewise.operators.nearest import VECTOR, Search, nearest_join
@@ -71,6 +73,21 @@ def nearest_other_vector(spark: SparkSession, data_dir: str, width: int = 64) ->
     return rows.select("vec_id").join(matches, "vec_id", "left")
 
 
+def nearest_reviewed_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each name vector the city that reviews gave to the nearest reviewed name.
+
+    That reaches nicknames and former names, which lie far from their city's own vector. The search
+    is exact, and both of its sides grow with the data. A damaged vector gets nulls.
+    """
+    tables = Tables(spark, data_dir)
+    meanings = materialize(reviewed_cities(tables.read("listings"), tables.read("match_reviews")))
+    names = _usable(tables.read("name_vectors"), "vector_id", "raw_name")
+    names = lookup_join(names.toDF("reviewed_id", "cidade", VECTOR), meanings, "cidade")
+    reviewed = materialize(names.where(F.isnotnull("city_name")).drop("cidade"))
+    search = Search(VECTOR_WIDTH, ["reviewed_id"])
+    return nearest_join(_all_names(tables), reviewed, search).drop("rank")
+
+
 def approximate_similar_names(
     spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.9
 ) -> DataFrame:

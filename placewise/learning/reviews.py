@@ -114,3 +114,19 @@ def majority_aliases(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         .where((F.col("alias") != "") & (F.col("target") != F.col("alias")))
         .where(2 * F.col("n_votes") > F.col("n_total"))
     )
+
+
+def reviewed_cities(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each typed `cidade`, the `city_name` that most reviews give it; of equals, the least.
+
+    Only a listing's latest review counts, and not if it names no city.
+    """
+    most_first = F.struct(-F.col("count"), "city_name")
+    return (
+        reviewed_listings(listings.select("row_idx", "cidade"), reviews)
+        .dropna(subset=["cidade", "city_name"])
+        .groupBy("cidade", "city_name")
+        .count()
+        .groupBy("cidade")
+        .agg(F.min_by("city_name", most_first).alias("city_name"))
+    )

@@ -156,7 +156,8 @@ def _tables():
         "dictionary_files": _dictionary_files(),
         "city_vectors": [(2 * n, key, v) for n, (key, v) in enumerate(zip(keys, cities))],
         "name_vectors": [
-            (n, "nome", v) for n, v in enumerate(near_cities + [cities[1]] * 30 + cities[58:])
+            (n, TYPED_CITIES[n % 16] if n % 3 else "nome", v)
+            for n, v in enumerate(near_cities + [cities[1]] * 30 + cities[58:])
         ],
         "embeddings": [(n, v, 0) for n, v in enumerate(_vectors(rng, 30, 64) + [[0.5] * 64] * 15)],
         "model_pieces": _pieces(rng),

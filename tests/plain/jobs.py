@@ -489,6 +489,18 @@ def nearest_other_vector(data):
         yield row.vec_id, *next(others, (None, None))
 
 
+def nearest_reviewed_name(data):
+    verdicts = ((row.cidade, data.reviews.get(row.row_idx)) for row in data.table("listings"))
+    votes = Counter((text, r.city_name) for text, r in verdicts if r and r.city_name is not None)
+    meanings = dict(sorted(votes, key=lambda vote: (-votes[vote], vote[1]), reverse=True))
+    rows = data.table("name_vectors")
+    reviewed = [row for row in rows if row.raw_name in meanings and is_usable(row.embedding)]
+    scan = Scan(reviewed, attrgetter("embedding"))
+    for row in rows:
+        name, distance = scan.nearest(row.embedding if is_usable(row.embedding) else None)
+        yield row.vector_id, name and name.vector_id, name and meanings[name.raw_name], distance
+
+
 def audit_vector_cache(data):
     cached = grouped(data.table("city_vectors"), attrgetter("city_key"))
     for key in data.cities | cached:
