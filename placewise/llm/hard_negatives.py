@@ -7,6 +7,9 @@ positives, and over all rows for the negatives.
 
 The shards are searched in waves of growing size. The `k`th score that a search has reached so far
 is its floor in all later shards, so those stop reading sooner and most of them return nothing.
+
+Copies tie for every anchor, and the threshold cannot pass a tie without reading all of it. So only
+the first few of them are candidates, which are all that any ranking has room for.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.functions.arrays import squared_length
+from placewise.functions.arrays import fingerprint, squared_length
 from placewise.functions.columns import quoted
 from placewise.llm.arrays import owners_of, spans
 from placewise.llm.threshold_search import ScoreWindow, SortedLists
+from placewise.operators.lookup import lookup_join
 from placewise.operators.tiles import map_tiles
 from placewise.session import TILE_ROWS, size_limit
 from placewise.storage.scratch import scratch_table
@@ -90,7 +94,9 @@ def mine_hard_negatives(
     repeated rows change nothing. Other columns are ignored, and an empty table gives no triples.
     """
     rows = scratch_table(_quantized(embeddings, is_anchor, rules, id_col, vector_col, label_col))
-    anchors, waves = rows.where("is_anchor").drop("is_anchor"), _waves(rows.drop("is_anchor"))
+    anchors = rows.where("is_anchor").drop("is_anchor")
+    # An anchor that is itself among the first copies needs one more for its positives.
+    waves = _waves(_first_copies(rows.drop("is_anchor"), max(rules.positives + 1, rules.negatives)))
 
     # The search for positives has one window without limits, and no positive to go by yet.
     unknown = F.array(F.struct(F.lit(0).alias("id"), F.lit(0).alias("score")))
@@ -129,6 +135,22 @@ def _quantized(
     )
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """A stored table without those rows that have `count` smaller ids of their label and vector.
+
+    The copies are found by a shuffle of fingerprints, to which a task sends few of each.
+    """
+    keyed = rows.withColumn("content", F.struct("label", fingerprint("vector").alias("hashes")))
+    copy = F.row_number().over(Window.partitionBy("content").orderBy("id"))
+    numbered = keyed.select("content", F.col("id").alias("first_spare"), copy.alias("copy"))
+    spares = scratch_table(numbered.where(F.col("copy") == count + 1).drop("copy"))
+    if spares.isEmpty():
+        return rows
+    is_needed = F.isnull("first_spare") | (F.col("id") < F.col("first_spare"))
+    needed = lookup_join(keyed, spares, "content").where(is_needed)
+    return scratch_table(needed.select(rows.columns))
+
+
 def _waves(candidates: DataFrame) -> list[DataFrame]:
     """All rows of a stored table, dealt by hash into waves."""
     shards = math.ceil(candidates.count() / size_limit(candidates.sparkSession, TILE_ROWS)) or 1

@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -112,6 +113,17 @@ def test_later_waves_return_only_what_reaches_the_floor(spark, configure, monkey
     assert len(triples) == 12 * 25 and first >= 16 * len(triples) and second < 2 * len(triples)
 
 
+@pytest.mark.parametrize(("rules", "copies"), [(MiningRules(), 6), (MiningRules(1, 8), 8)])
+def test_a_hot_group_of_copies_gives_few_candidates_but_all_its_anchors(spark, rules, copies):
+    vectors = np.random.default_rng(3).normal(size=(100, 4)).tolist() + [[2.0] * 4] * 900
+    rows = [(key, vector, key % 2) for key, vector in enumerate(vectors)]
+    embeddings, is_anchor = table(spark, rows[::-1], EMBEDDINGS), F.col("vec_id") % 25 == 0
+    with mock.patch.object(hard_negatives, "map_tiles", wraps=map_tiles) as tiles:
+        triples = mine_hard_negatives(embeddings, is_anchor, rules).collect()
+    assert bag(triples) == bag(plain_triples(rows, lambda key: key % 25 == 0, rules))
+    assert [side.count() for side in tiles.call_args.args[:2]] == [40, 100 + 2 * copies]
+
+
 def test_rules_and_columns_are_parameters(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 16)).tolist()
     rows = [(key, vector, "abc"[key % 3]) for key, vector in enumerate(vectors)]
