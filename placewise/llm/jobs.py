@@ -17,7 +17,7 @@ from placewise.llm.piece_sampling import decode_pieces, sample_pieces
 from placewise.llm.quality import MIN_GOOD_SCORE, fit_quality_model, score_quality
 from placewise.llm.search import search
 from placewise.llm.search_index import build_index
-from placewise.llm.secret_scan import SHAPE_KINDS, scan_secrets, vocabulary_words
+from placewise.llm.secret_scan import KINDS, SHAPE_KINDS, scan_secrets, vocabulary_words
 from placewise.llm.sharding import shard_documents
 from placewise.llm.token_counts import count_tokens
 from placewise.llm.vector_dedup import cosine_join
@@ -74,7 +74,8 @@ def related_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's secrets, without repeating them.
 
-    `base_sha256` digests the spans of known shapes, which do not depend on the dictionary.
+    `base_sha256` digests the spans of known shapes, which do not depend on the dictionary. The span
+    of an assignment is its whole match, from the name to the end of the value.
     """
     words = vocabulary_words(tokenizer_file(BYTE_VOCABULARY))
     scanned = scan_secrets(_documents(spark, data_dir), words=words)
@@ -82,9 +83,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span.kind, span.match_start, span.end).alias("text")
+        return F.struct(span.match_start, F.array_position(F.lit(list(KINDS)), span.kind), text)
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(entries, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     return scanned.select(
         "doc_id",

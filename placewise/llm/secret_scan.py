@@ -60,18 +60,28 @@ _ANY_SIGN = f"(?i:{_ASSIGNED}|{_HEADER})|{_URL_USER}|{_ACCESS}|{_HEX}"
 
 _SPANS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64()}
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "guess_bits": pa.float64(),
+            "match_start": pa.int64(),
+        }
     )
 )
 
 
 class Span(NamedTuple):
-    """Code points `start` up to `end`. `guess_bits` is given for a `credential`."""
+    """A secret in the code points `start` up to `end`. `guess_bits` is given for a `credential`.
+
+    The match of an `assign` begins with the name, at `match_start`. Any other begins at `start`.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None
+    match_start: int
 
 
 def scan_secrets(
@@ -139,7 +149,7 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         spans = [
-            Span(kind, *match.span(1), None)
+            Span(kind, *match.span(1), None, match.start())
             for kind, pattern in _SHAPES.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= _MIN_SHAPE_LENGTH
@@ -150,7 +160,7 @@ class Scanner:
             if place in known or _STAND_IN.fullmatch(value):
                 continue
             if (bits := self._cost.bits(value)) >= self._min_bits:
-                spans.append(Span("credential", *place, bits))
+                spans.append(Span("credential", *place, bits, place[0]))
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

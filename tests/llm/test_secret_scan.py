@@ -47,10 +47,10 @@ REDACTIONS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     rules = [(ASSIGN, re.A | re.I, 2, 12), ("AKIA[A-Z0-9]+", 0, 0, 18), ("[0-9a-f]+", 0, 0, 16)]
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(0 if whole_matches else group), kind, match.end(group))
         for kind, (pattern, flags, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= least
