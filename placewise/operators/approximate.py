@@ -32,7 +32,7 @@ from placewise.operators.nearest import Search, nearest_join
 from placewise.operators.neighbours import as_neighbours, without_self
 from placewise.operators.sizes import measured
 from placewise.storage.files import is_committed, write_table
-from placewise.storage.scratch import materialize
+from placewise.storage.scratch import materialize, scratch_table
 
 SAMPLE_ROWS = 32_768
 
@@ -107,11 +107,15 @@ class CellIndex:
         self, queries: DataFrame, search: Search, k: int, recall: float, near: float
     ) -> int:
         """How many cells these queries must search to reach `recall`, with a safety margin."""
-        ranked = queries.withColumn("_ranking", _nearest_cells(self.centres, self.probes))
-        truth = nearest_join(ranked, self.placed, search, k)
+        # A ranking lists every cell, so it joins only the final matches, not those of each tile.
+        number = F.monotonically_increasing_id().alias("_query")
+        ranking = _nearest_cells(self.centres, self.probes).alias("_ranking")
+        ranked = scratch_table(queries.select(number, VECTOR, ranking))
+        truth = nearest_join(ranked.drop("_ranking"), self.placed, search, k)
         inexact = truth.where((F.col("distance") > 0) & (F.col("distance") <= near))
+        matches = inexact.join(ranked.drop(VECTOR).hint("merge"), "_query")
         depth = F.array_position("_ranking", F.col("cell"))
-        matches_by_depth = sorted(inexact.groupBy(depth).count().collect())
+        matches_by_depth = sorted(matches.groupBy(depth).count().collect())
         total, found = sum(count for _, count in matches_by_depth), 0
         wanted = recall * total + _STANDARD_ERRORS * math.sqrt(recall * (1 - recall) * k * total)
         for probes, count in matches_by_depth:

@@ -1,6 +1,7 @@
 """The nearest-neighbour and similarity joins against comparing every pair."""
 
 import random
+import re
 from unittest import mock
 
 import numpy as np
@@ -11,9 +12,9 @@ from placewise.operators.matrices import DenseBlock, SparseBlock, rounded, unit_
 from placewise.operators.nearest import Search, nearest_join
 from placewise.operators.similarity import similar_families, similar_pairs
 from placewise.operators.tiles import map_tiles
-from placewise.session import TASK_BYTES
+from placewise.session import TASK_BYTES, TILE_ROWS
 from tests.comparison import assert_same_rows
-from tests.helpers import files_below, plan_of, table
+from tests.helpers import files_below, plan_of, stored_plans, table
 from tests.plain.text import Scan, spelling_vector
 
 QUERIES = "q int, side string, vector array<double>"
@@ -113,6 +114,28 @@ def test_approximate_join_is_the_same_under_any_plan(spark, configure, tmp_path)
     assert len(rows) == len(probes) and unmatched == (len(probes), None, None, None)
 
 
+def vector_shuffles(*plans):
+    """How many shuffles of these plans move vectors or packed blocks of them."""
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:vector|block|left|right)#", "".join(plans)))
+
+
+def test_a_query_is_not_copied_for_each_cell_that_it_searches(spark, configure):
+    points = np.random.default_rng(7).normal(size=(2, 400, 32)).tolist()
+    queries = table(spark, enumerate([*points[0], None]), "q int, vector array<double>")
+    candidates = table(spark, enumerate(points[1]), "c int, vector array<double>")
+    search = Search(32, ["c"])
+    expected = approximate_nearest_join(queries, candidates, search, k=3).collect()
+
+    configure({TASK_BYTES: "0", TILE_ROWS: "100"})
+    with stored_plans() as plans:
+        matches = approximate_nearest_join(queries, candidates, search, k=3)
+    # Only the candidates move, once, to the blocks of their cells.
+    assert vector_shuffles(*plans, plan_of(matches)) == 1
+    assert_same_rows(matches.collect(), expected)
+    unmatched = approximate_nearest_join(queries, candidates.limit(0), search, k=3)
+    assert sorted(unmatched.collect()) == [(q, None, None, None) for q in range(401)]
+
+
 def test_an_index_fitted_to_a_small_sample_holds_every_row_and_keeps_its_recall(spark):
     rng = np.random.default_rng(6)
     points = rng.normal(size=(4000, 6))
