@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.operators import nearest
+from placewise.operators.cell_routes import expected_visits
 from placewise.operators.cells import Cells
 from placewise.operators.nearest import Search, nearest_join
 from placewise.operators.tiles import map_tiles
 from placewise.session import TASK_BYTES, TILE_ROWS
 from tests.comparison import assert_same_rows
-from tests.helpers import table
-from tests.test_nearest import all_distances
+from tests.helpers import plan_of, stored_plans, table
+from tests.test_nearest import all_distances, vector_shuffles
 
 
 def plain_matches(queries, candidates, k):
@@ -81,3 +82,26 @@ def test_a_small_side_needs_no_cells(spark, configure, n_queries, n_candidates):
     configure({TASK_BYTES: "0", TILE_ROWS: "20"})
     points = np.random.default_rng(3).normal(size=(n_queries + n_candidates, 2))
     assert len(join_and_note_meetings(spark, *np.split(points, [n_queries]), k=1)) == 1
+
+
+def test_vectors_that_no_border_parts_are_not_shuffled_to_every_cell(spark, tiny_limits):
+    queries, candidates = np.random.default_rng(4).normal(size=(2, 300, 48))
+    candidates[::4] = candidates[0]
+    left = table(spark, enumerate([*queries.tolist(), None]), "q int, vector array<double>")
+    right = table(spark, enumerate([*candidates.tolist(), None]), "c int, vector array<double>")
+    with stored_plans() as plans:
+        found = nearest_join(left, right, Search(48, ["c"]), k=2)
+    # Only the candidates move, once, to lose their surplus copies.
+    assert vector_shuffles(*plans, plan_of(found)) == 1
+    unmatched = len(queries), None, None, None
+    assert_same_rows(found.collect(), [*plain_matches(queries, candidates, 2), unmatched])
+
+
+def test_a_trial_tells_clustered_vectors_from_scattered_ones(spark, tiny_limits):
+    def visits(points):
+        sides = (table(spark, zip(own.tolist()), "vector array<double>") for own in points)
+        return expected_visits(*sides, width=32, k=1)
+
+    rng = np.random.default_rng(5)
+    clusters, noise = rng.normal(size=(20, 32)).repeat(20, axis=0), rng.normal(size=(2, 400, 32))
+    assert visits(clusters + noise / 100) < 1 and visits(noise) > 15
