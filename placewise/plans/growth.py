@@ -106,16 +106,20 @@ class GrowingDictionary:
         if is_first or measure(typed).rows:
             dictionary = store.dictionary(NEIGHBOURHOODS).read()
             whole = NameMatcher(store.with_vectors(NEIGHBOURHOODS, dictionary, encoder), encoder)
-            changes.append(match_neighbourhoods(typed, whole).select(*_MATCH))
+            changes.append(_matched(typed, whole).select(*_MATCH))
         if added and not is_first:
             inexact = self._matches.read().where(~F.col("distance").eqNullSafe(0.0))
             inexact = inexact.select("bairro", F.col("distance").alias("old_distance"))
             is_nearer = F.nvl(F.col("distance") < F.col("old_distance"), F.isnotnull("distance"))
-            rematched = match_neighbourhoods(inexact, NameMatcher(added, encoder))
+            rematched = _matched(inexact, NameMatcher(added, encoder))
             changes.append(rematched.where(is_nearer).select(*_MATCH))
         return reduce(DataFrame.union, changes) if changes else None
 
 
+def _matched(names: DataFrame, matcher: NameMatcher) -> DataFrame:
+    return match_neighbourhoods(matcher.embedded(names, "bairro"), matcher)
+
+
 def _first_listed(entries: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("value", "ord"), "ord").alias("first")
     return entries.groupBy("key").agg(first).select("key", "first.*")

@@ -2,14 +2,16 @@
 
 import random
 import re
+import tracemalloc
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placewise.operators.approximate import CellIndex, approximate_nearest_join
 from placewise.operators.matrices import DenseBlock, SparseBlock, rounded, unit_rows
-from placewise.operators.nearest import Search, nearest_join
+from placewise.operators.nearest import Search, _Searcher, nearest_join
 from placewise.operators.similarity import similar_families, similar_pairs
 from placewise.operators.tiles import map_tiles
 from placewise.session import TASK_BYTES, TILE_ROWS
@@ -56,6 +58,25 @@ def test_integer_scores_never_lose_a_match(density, k):
         assert_nearest_among_contenders(SparseBlock(points[:200]), points[200:], k)
 
 
+@pytest.mark.parametrize(
+    ("n_candidates", "n_queries", "is_unlike"), [(20_000, 10_000, False), (400, 2500, True)]
+)
+def test_a_search_of_sparse_vectors_stays_small(n_candidates, n_queries, is_unlike):
+    def rows(name, vectors):
+        maps = pa.array(vectors, pa.map_(pa.int32(), pa.float64()))
+        return pa.table({name: np.arange(len(vectors)), "vector": maps})
+
+    vectors = [[(n % 150, 0.6), (150 + n // 150, 0.8)] for n in range(n_candidates)]
+    candidates = rows("c", vectors)
+    queries = rows("q", [[(383, 1.0)]] * n_queries if is_unlike else vectors[:n_queries])
+    tracemalloc.start()
+    found = _Searcher(candidates, Search(384, ["c"]), 1).nearest(queries)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["c"].to_pylist() == ([0] * n_queries if is_unlike else list(range(n_queries)))
+    assert peak < 50 << 20
+
+
 def test_a_radius_includes_its_border():
     points = np.array([row[2] for row in grid_rows(300, "a", 0)]) / 10 + 5
     found = {pair for pairs in DenseBlock(points).within(points, 0.02) for pair in zip(*pairs)}
