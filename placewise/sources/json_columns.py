@@ -7,6 +7,7 @@ cut into short runs of cells (`byte_ranges`), and one shuffle by row label makes
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from placewise.functions import json_values
 from placewise.functions.json_structure import cut_cells
 from placewise.operators.lookup import lookup_join
+from placewise.session import task_count
 from placewise.sources.byte_ranges import ByteRanges, rejoined
 from placewise.sources.json_ranges import WHITE_SPACE, range_states, unreadable_files, without_files
 from placewise.storage.scratch import scratch_table
@@ -25,6 +27,11 @@ ROW_LABEL = r"^(?:0|[1-9][0-9]{0,17})\z"
 _DELIMITER = b":"
 _INITIAL = {"in_string": False, "depth": 0, "piece": 0, "field": 0}
 
+# The memory that a cell takes in a sort, besides its texts, and the most that one task should sort.
+_CELL_BYTES = 112
+_SORT_BYTES = 64 << 20
+_MAX_TASKS = 200_000
+
 
 class JsonColumns(NamedTuple):
     """What was read from column-keyed files.
@@ -32,18 +39,22 @@ class JsonColumns(NamedTuple):
     `fields` has the `file`, `name` and `place` of each field of a well-formed file, and `cells` the
     `file`, `name`, row label (`pos`) and parsed `value` of each cell. Where a cell was written more
     than once, the greatest `piece` has the last value. `unreadable` has the `file` and the
-    `problem` of each other file.
+    `problem` of each other file. `cell_bytes` is about the memory that all cells would take.
     """
 
     fields: DataFrame
     cells: DataFrame
     unreadable: DataFrame
+    cell_bytes: int
 
     def records(self) -> DataFrame:
         """For each `pos` and `file`, the `record` that maps field names to their values."""
+        # Cells shrink tenfold in a shuffle, so tasks that Spark sized by those bytes would spill.
+        needed = min(math.ceil(self.cell_bytes / _SORT_BYTES), _MAX_TASKS)
+        tasks = max(task_count(self.cells.sparkSession), needed)
         # With the label first, sorting the cells seldom has to compare their files' long names.
         return (
-            self.cells.repartition("pos", "file")
+            self.cells.repartition(tasks, "pos", "file")
             .groupBy("pos", "file", "name")
             .agg(F.max_by("value", "piece").alias("value"))
             .groupBy("pos", "file")
@@ -62,16 +73,21 @@ def read_json_columns(spark: SparkSession, paths: str | list[str], **options: st
     states = range_states(ranges, b"{")
     counts = {"piece": F.col("n_outer") + F.col("n_inner"), "field": F.col("n_outer")}
     sound = states.where(F.isnull("problem")).withColumns(counts)
-    pieces = scratch_table(ranges.pieces(cut_cells, sound, _INITIAL, ["piece", "field", "level"]))
-    parsed = scratch_table(_parsed(pieces.where("not is_cut").union(rejoined(pieces))))
+    parsed = _stored_pieces(ranges.pieces(cut_cells, sound, _INITIAL, ["piece", "field", "level"]))
 
     written = scratch_table(_written_fields(parsed))
     unreadable = unreadable_files(ranges, states, written.groupBy("file").agg(_first_fault()))
     fields = scratch_table(
         without_files(written.where(F.isnotnull("name")), unreadable)
         .groupBy("file", "name")
-        .agg(F.min("field").alias("place"), F.max("field").alias("field"))
+        .agg(
+            F.min("field").alias("place"),
+            F.max("field").alias("field"),
+            F.max_by("cell_bytes", "field").alias("cell_bytes"),
+        )
     )
+    cell_bytes = fields.agg(F.sum("cell_bytes")).first()[0] or 0
+    fields = fields.drop("cell_bytes")
     cells = (
         lookup_join(parsed.where("role = 'cells'"), fields, "file", "field")
         .where(F.isnotnull("name"))
@@ -79,10 +95,20 @@ def read_json_columns(spark: SparkSession, paths: str | list[str], **options: st
         .where(F.col("label").rlike(ROW_LABEL))
         .select("file", "name", F.col("label").try_cast("long").alias("pos"), "value", "piece")
     )
-    return JsonColumns(fields.drop("field"), cells, unreadable)
+    return JsonColumns(fields.drop("field"), cells, unreadable, cell_bytes)
+
+
+def _stored_pieces(pieces: DataFrame) -> DataFrame:
+    """Parse the pieces as they are cut. Only those at the ends of ranges are stored as text."""
+    is_cut = F.col("is_cut")
+    part = F.when(is_cut, F.struct("start", "level", "is_cut", "bytes"))
+    whole = pieces.withColumns({"part": part, "bytes": F.when(~is_cut, F.col("bytes"))})
+    stored = scratch_table(_parsed(whole, "part"))
+    ends = scratch_table(_parsed(rejoined(stored.select("file", "piece", "field", "part.*"))))
+    return stored.where(F.isnull("part")).drop("part").union(ends)
 
 
-def _parsed(pieces: DataFrame) -> DataFrame:
+def _parsed(pieces: DataFrame, *carried: str) -> DataFrame:
     """Give each whole piece its `role`, which is null if it is malformed, and its `members`.
 
     A run of cells is parsed as an object of its own. So is a field's name, with a stand-in value.
@@ -94,6 +120,8 @@ def _parsed(pieces: DataFrame) -> DataFrame:
         "piece",
         "field",
         "level",
+        *carried,
+        F.length("bytes").alias("text_bytes"),
         F.substring("bytes", 1, 1).cast("string").alias("sign"),
         after_sign.alias("text"),
     )
@@ -113,11 +141,11 @@ def _parsed(pieces: DataFrame) -> DataFrame:
         .when(has_members, F.when(level == 1, "name").otherwise("cells"))
     )
     found = role.alias("role"), (opens & (level == 2)).alias("opens"), members.alias("members")
-    return parsed.select("file", "piece", "field", *found)
+    return parsed.select("file", "piece", "field", "text_bytes", *found, *carried)
 
 
 def _written_fields(parsed: DataFrame) -> DataFrame:
-    """Sum up the pieces after each sign of level 1: any `name`, and whether they are sound."""
+    """Sum up the pieces after each sign of level 1: any `name`, their size and their soundness."""
     role = F.col("role")
     name = F.max(F.when(role == "name", F.get(F.map_keys("members"), 0)))
     is_empty = F.count_if(role == "nothing") > 0
@@ -127,7 +155,9 @@ def _written_fields(parsed: DataFrame) -> DataFrame:
         & ~(is_empty & (F.count_if(role == "cells") > 0))
     )
     found = name.alias("name"), is_empty.alias("is_empty"), is_sound.alias("is_sound")
-    return parsed.groupBy("file", "field").agg(*found)
+    per_cell = _CELL_BYTES + F.octet_length("file") + F.octet_length(name)
+    cell_bytes = F.sum("text_bytes") + F.sum(F.array_size(F.map_keys("members"))) * per_cell
+    return parsed.groupBy("file", "field").agg(*found, cell_bytes.alias("cell_bytes"))
 
 
 def _first_fault() -> Column:

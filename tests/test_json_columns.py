@@ -4,6 +4,7 @@ import gzip
 import json
 import random
 import re
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -11,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placewise.sources import json_columns
 from placewise.sources.json_columns import read_json_columns
 from placewise.sources.listings import read_listings
-from tests.helpers import plan_of, write_files
+from placewise.storage.scratch import run_folder
+from tests.helpers import files_below, plan_of, write_files
 from tests.plain.files import load_json
 from tests.test_json_arrays import TRICKY_TEXTS
 
@@ -114,6 +117,25 @@ def test_many_tasks_share_one_column_and_cells_are_shuffled_once(spark, tmp_path
     assert sorted(records.collect()) == [(n, f"cidade: {n}") for n in range(20_000)]
 
 
+def test_a_larger_file_gives_a_task_no_more_cells_to_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_columns, "_SORT_BYTES", 200_000, raising=False)
+    for count in (5000, 20_000):
+        body = json.dumps({"n": {str(n): n for n in range(count)}})
+        found = read_json_columns(spark, write_files(tmp_path / str(count), {"a.json": body}))
+        sizes = dict(found.records().groupBy(F.spark_partition_id()).count().collect()).values()
+        assert sum(sizes) == count and max(sizes) < 1500
+
+
+def test_only_the_ends_of_ranges_are_stored_as_text(spark, tmp_path, ranges_of):
+    ranges_of(500_000)
+    rng, scratch = random.Random(2), Path(run_folder(spark))
+    body = json.dumps({"noise": {str(n): rng.randbytes(500).hex() for n in range(2000)}})
+    earlier = files_below(scratch)
+    found = read_json_columns(spark, write_files(tmp_path, {"a.json": body}))
+    stored = sum(path.stat().st_size for path in files_below(scratch).keys() - earlier.keys())
+    assert stored < 1.5 * len(body) and found.cells.count() == 2000
+
+
 def test_a_label_that_fills_a_column_keeps_its_last_value(spark, tmp_path, ranges_of):
     ranges_of(20_000)
     body = '{"n": {%s}}' % ",".join(f'"5": {n}' for n in range(20_000))
