@@ -64,6 +64,8 @@ class ChunkCache:
         rows[is_new] = len(self._known) + np.arange(len(new))
         added = pa.record_batch([new, computed], schema=self._known.schema)
         self._known = pa.concat_batches([self._known, added])
+        # Each copy outgrows the room that the earlier ones left, so the pool would pile them up.
+        pa.default_memory_pool().release_unused()
         places, order = places[is_new[order]], order[is_new[order]]
         self._hashes = np.insert(self._hashes, places, hashes[order])
         self._rows = np.insert(self._rows, places, rows[order])

@@ -26,6 +26,7 @@ from placewise.llm.texts import (
     keyed_texts,
     split_words,
     text_batches,
+    use_small_batches,
 )
 
 MAX_EXAMPLES = 8192
@@ -119,6 +120,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     or blank text, or one unlike every example, gets the examples' mean label, and a model without
     examples gives 0.5. All rows and columns are kept, except that `score` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("double")

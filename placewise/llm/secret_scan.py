@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from placewise.functions.columns import quoted
 from placewise.llm.guess_cost import GuessCost
 from placewise.llm.models import broadcast_model
-from placewise.llm.texts import as_bytes
+from placewise.llm.texts import as_bytes, use_small_batches
 
 SHAPE_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPE_KINDS, "credential")
@@ -96,6 +96,7 @@ def scan_secrets(
     A null or empty text has no spans, and a long one is scanned whole. All rows and columns are
     kept, except that a column named `secrets` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     scanner = broadcast_model(docs.sparkSession, Scanner(words, min_bits))
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -119,6 +120,7 @@ def redact_secrets(
 
     Texts without a secret, null ones included, stay as they are, as do all rows and other columns.
     """
+    use_small_batches(docs.sparkSession)
     scanner = broadcast_model(docs.sparkSession, Scanner(words, min_bits))
 
     @F.arrow_udf("string")
